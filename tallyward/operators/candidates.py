@@ -1,0 +1,93 @@
+"""Candidates across elections: their records, their swings and the spellings of their names."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions.text import parse_day
+from tallyward.operators.components import with_component
+from tallyward.operators.relational import computed_once, lookup
+from tallyward.operators.tallies import (
+    located_vote_rows,
+    option_totals,
+    vote_rows,
+    with_places,
+    with_vote_share,
+)
+from tallyward.runtime import materialize
+from tallyward.schemas import CONTEST
+
+NOT_CANDIDATES = ["", "yes", "no", "write-in"]
+
+
+def history(results: DataFrame) -> DataFrame:
+    """Contests, wins, votes and years of each candidate, whatever the case and spacing of the name."""
+    years = [F.min("year").alias("first_year"), F.max("year").alias("last_year")]
+    sums = [F.sum("votes").alias("votes"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
+    candidate = F.regexp_replace(F.trim(F.lower("option_name")), " +", " ").alias("candidate")
+    runs = option_totals(vote_rows(results), CONTEST, *years).groupBy(*CONTEST, candidate).agg(*sums)
+    return (
+        with_places(runs, CONTEST)
+        .where(~F.col("candidate").isin(NOT_CANDIDATES))
+        .groupBy("candidate")
+        .agg(F.count("*").alias("contest_count"), F.count_if("is_winner").alias("win_count"), *sums)
+    )
+
+
+def swings(results: DataFrame) -> DataFrame:
+    """The change in a candidate's precinct share since their previous run for the same office."""
+    run = [*CONTEST, "contest_name", "election_day", "precinct_id"]
+    named = located_vote_rows(results).where("contest_name is not null")
+    dated = computed_once(named, election_day=parse_day("election_date")).where("election_day is not null")
+    shares = with_vote_share(option_totals(dated, run), run).where("vote_share is not null")
+    career = Window.partitionBy("precinct_id", "contest_name", "option_name").orderBy("election_day", *CONTEST)
+    return (
+        shares.select(
+            *run,
+            "option_name",
+            "vote_share",
+            F.lag("election_id").over(career).alias("previous_election_id"),
+            F.lag("vote_share").over(career).alias("previous_share"),
+        )
+        .where("previous_election_id is not null")
+        .withColumn("swing", F.expr("vote_share - previous_share"))
+    )
+
+
+def name_core(name: Column | str) -> Column:
+    """A name in lower case without its initials and quoted nicknames."""
+    tokens = F.split(F.lower(name), " ")
+    return F.array_join(F.filter(tokens, lambda token: ~token.rlike(r"""(?s)\A(?:\z|['"]|.\.\z)""")), " ")
+
+
+def _one_edit_patterns(core: Column) -> Column:
+    """Every way to write `core` as a prefix, at most one character, and a suffix.
+
+    Two texts share such a pattern exactly if they are at most one edit apart.
+    """
+
+    def around(cut: Column) -> Column:
+        prefix = F.left(core, cut).alias("prefix")
+        return F.array(*[F.struct(prefix, F.substr(core, cut + step).alias("suffix")) for step in (1, 2)])
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(core)), around)))
+
+
+def name_clusters(results: DataFrame) -> DataFrame:
+    """Cluster the names that share a ward and whose cores are at most one edit apart.
+
+    Names are never compared in pairs: all names with one ward and pattern are linked to the least of them.
+    """
+    seen = materialize(vote_rows(results).select("option_name", "ward").distinct())
+    in_wards = computed_once(seen.where("ward is not null"), core=name_core("option_name")).where("contains(core, ' ')")
+    patterns = in_wards.select("core").distinct().select("core", F.inline(_one_edit_patterns(F.col("core"))))
+    # A pattern has at most one core per character. Only shared ones, and each core's own, can link names.
+    sharers = F.count("*").over(Window.partitionBy("prefix", "suffix"))
+    useful = patterns.withColumn("sharers", sharers).where("sharers > 1 or prefix = core")
+    block = ["ward", "prefix", "suffix"]
+    members = lookup(in_wards, useful, ["core"], "inner").select(*block, "option_name")
+    least = members.groupBy(*block).agg(F.min("option_name").alias("least_name"))
+    links = lookup(members, least, block, "inner").select("option_name", "least_name")
+    names = seen.select("option_name").distinct()
+    return with_component(
+        names, "option_name", links, cluster_name=F.min("option_name"), cluster_size=F.count("*")
+    )

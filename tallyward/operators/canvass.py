@@ -1,0 +1,77 @@
+"""Checks that a canvass board runs before it certifies results."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.operators.numbering import rank_within, with_median
+from tallyward.operators.relational import lookup
+from tallyward.operators.tallies import located_vote_rows, option_totals, precinct_shares
+from tallyward.operators.turnout import precinct_ballots
+from tallyward.schemas import CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
+
+# Published percents have two decimals, so they may be off by just over half of the last one.
+PERCENT_TOLERANCE = 0.00501
+
+# The modified z-score of Iglewicz and Hoaglin, and their threshold for an outlier.
+ROBUST_SCALE = 0.6745
+OUTLIER_SCORE = 3.5
+
+
+def reconcile(results: DataFrame) -> DataFrame:
+    """The precinct results that repeat an option, do not add up, or exceed the ballots cast."""
+    percent_error = F.expr("abs(option_percent - if(total_votes > 0, 100d * option_votes / total_votes, 0))")
+    options = option_totals(
+        located_vote_rows(results),
+        CONTEST_PRECINCT,
+        F.count("*").alias("copies"),
+        F.max("total_votes").alias("stated_total"),
+        F.max(percent_error).alias("percent_error"),
+    )
+    precincts = options.groupBy(*CONTEST_PRECINCT).agg(
+        F.sum("votes").alias("option_sum"),
+        *[F.max(name).alias(name) for name in ("stated_total", "copies", "percent_error")],
+    )
+    flagged = lookup(precincts, precinct_ballots(results), ELECTION_PRECINCT).selectExpr(
+        *CONTEST_PRECINCT,
+        "option_sum",
+        "stated_total",
+        "copies > 1 as has_repeats",
+        "option_sum != stated_total as total_mismatch",
+        f"percent_error > {PERCENT_TOLERANCE}d as percent_mismatch",
+        "coalesce(option_sum > ballots, false) as over_ballots",
+    )
+    return flagged.where("has_repeats or total_mismatch or percent_mismatch or over_ballots")
+
+
+def outlier_shares(results: DataFrame, min_precincts: int = 10, threshold: float = OUTLIER_SCORE) -> DataFrame:
+    """The precinct shares that lie far from their option's median, measured in median distances from it."""
+    centred = (
+        with_median(precinct_shares(results), CONTEST_OPTION, "vote_share", "precinct_id", "median_share")
+        .where(F.col("group_size") >= min_precincts)
+        .withColumn("distance", F.expr("abs(vote_share - median_share)"))
+    )
+    score = F.try_divide(ROBUST_SCALE * F.expr("vote_share - median_share"), "spread")
+    return (
+        with_median(centred, CONTEST_OPTION, "distance", "precinct_id", "spread")
+        .select(*CONTEST_OPTION, "precinct_id", "vote_share", "median_share", score.alias("robust_score"))
+        .where(F.abs("robust_score") > threshold)
+    )
+
+
+def audit_sample(results: DataFrame, one_in: int = 20, seed: str = "audit") -> DataFrame:
+    """Draw one in `one_in` precincts of each election's wards, rounded up, for a hand count.
+
+    A precinct's ticket is the SHA-256 of `<seed>|<election_id>|<precinct_id>` and the least tickets are
+    drawn, so anyone can repeat the draw.
+    """
+    frame = located_vote_rows(results).select(*ELECTION_PRECINCT, "ward").distinct()
+    tickets = (
+        frame.groupBy(*ELECTION_PRECINCT)
+        .agg(F.max("ward").alias("ward"))
+        .withColumn("ticket", F.sha2(F.concat_ws("|", F.lit(seed), *ELECTION_PRECINCT), 256))
+    )
+    return (
+        rank_within(tickets, ["election_id", "ward"], ["ticket"], "draw_order", "stratum_size")
+        .where((F.col("draw_order") - 1) * one_in < F.col("stratum_size"))
+        .select(*ELECTION_PRECINCT, "ward", "stratum_size", F.col("draw_order").cast("int"), "ticket")
+    )

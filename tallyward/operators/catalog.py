@@ -1,0 +1,143 @@
+"""The election catalog: building, correcting and flattening it.
+
+`entries` are rows of election_key and entry_json. `elections` are the same rows parsed: election_key, year,
+election_date, label, and races, a map from race key to race name.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions.json_text import parse_json
+from tallyward.functions.labels import clean_race_name, parse_election_label, rotate_race_prefix
+from tallyward.functions.race_list import extract_race_options
+from tallyward.functions.text import is_digits, parse_count, parse_day, parse_id
+from tallyward.operators.relational import computed_once, keep_first, lookup
+from tallyward.schemas import CONTEST
+
+RACE = ["election_key", "race_key"]
+ELECTION_FIELDS = ["election_key", "year", "election_date", "label"]
+
+
+def parse_entries(entries: DataFrame) -> DataFrame:
+    """Entries as elections. Missing and unreadable fields are null."""
+    fields = "year string, date string, label string, races string"
+    return computed_once(entries, entry=parse_json("entry_json", fields)).select(
+        "election_key",
+        parse_count("entry.year").alias("year"),
+        F.col("entry.date").alias("election_date"),
+        F.col("entry.label").alias("label"),
+        F.from_json("entry.races", "map<string, string>").alias("races"),
+    )
+
+
+def elections_from_pages(pages: DataFrame) -> DataFrame:
+    """An election per saved page, from its label and its list of races."""
+    races = F.transform_values(extract_race_options("html"), lambda _, name: clean_race_name(name))
+    labelled = pages.select(
+        "election_key", parse_election_label("label_text").alias("parts"), races.alias("races")
+    )
+    return labelled.select("election_key", "parts.*", "races")
+
+
+def merge_manual_elections(scraped: DataFrame, manual: DataFrame) -> DataFrame:
+    """Both sets of elections; a manual one wholly replaces the scraped one with its key."""
+    return scraped.join(manual.select("election_key"), "election_key", "left_anti").unionByName(manual)
+
+
+def flatten(elections: DataFrame) -> DataFrame:
+    """A row per election and race. An election without races keeps one row, with null race columns."""
+    return elections.select(*ELECTION_FIELDS, F.explode_outer("races").alias("race_key", "race_name"))
+
+
+def race_names(elections: DataFrame) -> DataFrame:
+    """election_key, race_key and race_name of every race."""
+    return elections.select("election_key", F.explode("races").alias("race_key", "race_name"))
+
+
+def apply_patches(elections: DataFrame, patches: DataFrame) -> DataFrame:
+    """Drop and set races, then rotate prefixes. Incomplete patches and unknown targets are skipped."""
+    races = rotate_prefixes(drop_and_set_races(race_names(elections), patches), patches)
+    nested = races.groupBy("election_key").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("race_key", "race_name")))).alias("races")
+    )
+    patched = elections.drop("races").join(nested, "election_key", "left")
+    return patched.withColumn("races", F.coalesce("races", F.create_map()))
+
+
+def drop_and_set_races(races: DataFrame, patches: DataFrame) -> DataFrame:
+    """Apply the latest `drop` or `set` of each race. Applying them again changes nothing."""
+    complete = patches.where(
+        "race_key is not null and (patch_kind = 'drop' or patch_kind = 'set' and patch_text is not null)"
+    )
+    as_catalogued = races.withColumn("patch_kind", F.lit("set"))
+    wordings = complete.withColumnRenamed("patch_text", "race_name").unionByName(
+        as_catalogued, allowMissingColumns=True
+    )
+    latest = keep_first(wordings, RACE, [F.desc_nulls_last("patch_id")])
+    return latest.where("patch_kind = 'set'").select(*RACE, "race_name")
+
+
+def rotate_prefixes(races: DataFrame, patches: DataFrame) -> DataFrame:
+    """Apply to each race the latest `rotate` patch of its election that its name starts with.
+
+    A name is cut at each length that its election's prefixes have and the cuts are looked up, so races
+    are never compared with all patches.
+    """
+    prefixes = (
+        patches.where("patch_kind = 'rotate' and patch_text is not null")
+        .groupBy("election_key", F.col("patch_text").alias("prefix"))
+        .agg(F.max("patch_id").alias("patch_id"))
+    )
+    lengths = prefixes.groupBy("election_key").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    cuts = F.array_distinct(F.transform("lengths", lambda length: F.left("race_name", length)))
+    beginnings = lookup(races, lengths, ["election_key"]).select(
+        *RACE, "race_name", F.explode_outer(cuts).alias("prefix")
+    )
+    matched = lookup(beginnings, prefixes, ["election_key", "prefix"])
+    rotated = F.when(F.isnotnull("patch_id"), rotate_race_prefix("race_name", "prefix"))
+    latest = keep_first(matched, RACE, [F.desc_nulls_last("patch_id")])
+    return latest.select(*RACE, F.coalesce(rotated, "race_name").alias("race_name"))
+
+
+def summarize(elections: DataFrame) -> DataFrame:
+    """One row: how many elections have a numeric key, and their distinct years."""
+    years = F.array_join(F.sort_array(F.collect_set("year")).cast("array<string>"), ",")
+    return elections.where(is_digits("election_key")).agg(
+        F.count("*").alias("election_count"), years.alias("years")
+    )
+
+
+def typed_contests(elections: DataFrame) -> DataFrame:
+    """The races of elections with a numeric key, with numbers for ids and a real date."""
+    return flatten(elections.where(is_digits("election_key", 18))).select(
+        *RACE,
+        parse_id("election_key").alias("election_id"),
+        parse_id("race_key").alias("contest_id"),
+        "year",
+        parse_day("election_date").alias("election_day"),
+        "label",
+        F.col("race_name").alias("contest_name"),
+    )
+
+
+def delivery_gaps(elections: DataFrame, delivered: DataFrame, results: DataFrame) -> DataFrame:
+    """Contests that are catalogued but have no data, or the reverse. `delivered` has a row per file."""
+    sources = {"catalog": typed_contests(elections), "file": delivered, "stored": results}
+    catalog, files, stored = (
+        rows.select(*CONTEST, F.lit(source).alias("source")) for source, rows in sources.items()
+    )
+    tallies = (
+        catalog.union(files)
+        .union(stored)
+        .dropna()
+        .groupBy(*CONTEST)
+        .agg(
+            F.expr("bool_or(source = 'catalog')").alias("catalogued"),
+            F.expr("count_if(source = 'file')").alias("file_count"),
+            F.expr("count_if(source = 'stored')").alias("stored_rows"),
+        )
+    )
+    gap = F.when(F.col("catalogued"), "no_data").otherwise("not_catalogued")
+    return tallies.where("catalogued = (file_count + stored_rows = 0)").select(
+        *CONTEST, gap.alias("gap"), "file_count", "stored_rows"
+    )

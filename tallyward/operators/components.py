@@ -1,0 +1,96 @@
+"""Connected components of a graph of any size, diameter and degree.
+
+Each pass cuts the links into bounded slices, and each task shrinks every component that it can see to
+one node. What remains are the links between those nodes, and the passes repeat until none is left. Nodes
+are picked by a hash that changes per pass, as in randomised contraction (Bögeholz, Brand and Todor, 2020),
+so the number of passes grows with the logarithm of the size even for one long chain.
+"""
+
+from collections.abc import Iterator
+from itertools import count
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.operators.relational import lookup
+from tallyward.runtime import materialize
+
+LINKS_PER_TASK = 2_000_000
+
+
+def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to `size` - 1, the least node that each is linked to, directly or not."""
+    root = np.arange(size)
+    while True:
+        left, right = root[left], root[right]
+        apart = left != right
+        if not apart.any():
+            return root
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+
+
+def _contract_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    links = pa.Table.from_batches(batches)
+    ends = pa.chunked_array(links["a"].chunks + links["b"].chunks).combine_chunks().dictionary_encode()
+    codes = ends.indices.to_numpy()
+    priority = np.empty(len(ends.dictionary), np.int64)
+    priority[codes] = np.concatenate([links["a_priority"].to_numpy(), links["b_priority"].to_numpy()])
+    by_priority = np.argsort(priority)
+    nodes = ends.dictionary.take(by_priority)
+    root = least_reachable(len(nodes), *np.split(np.argsort(by_priority)[codes], 2))
+    yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+
+def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """`node` and `label` for every node of `links`, a pair of columns of one type.
+
+    Two nodes have the same label exactly if a chain of links joins them. The label is one of those nodes.
+    """
+    node_type = links.schema[0].dataType.simpleString()
+    links = materialize(links.toDF("a", "b").where("a != b"))
+    remaining = links.count()
+    slices = max(ceil(remaining / links_per_task), links.sparkSession.sparkContext.defaultParallelism)
+    steps = []
+    for seed in count():
+        a, b, root = (F.xxhash64(node, F.lit(seed)) for node in ("a", "b", "root"))
+        # Sorting by range keeps nearby ids together, and spreads the links of a hub over several tasks.
+        sliced = links.repartitionByRange(slices, F.when(a > b, F.col("a")).otherwise(F.col("b")), "a", "b")
+        roots = sliced.withColumns({"a_priority": a, "b_priority": b}).mapInArrow(
+            _contract_slice, f"node {node_type}, root {node_type}"
+        )
+        # A node has at most one row per slice.
+        roots = materialize(roots.withColumn("label", F.first("root").over(Window.partitionBy("node").orderBy(root, "root"))))
+        steps.append(roots.select("node", "label").distinct())
+        links = roots.where("root != label").selectExpr("root as a", "label as b").distinct()
+        remaining = links.count() if slices > 1 else 0
+        if not remaining:
+            break
+        slices = ceil(remaining / links_per_task)
+
+    labels = steps.pop()
+    for step in reversed(steps):
+        merged = lookup(step, labels.selectExpr("node as label", "label as merged_label"), ["label"])
+        labels = merged.select("node", F.coalesce("merged_label", "label").alias("label"))
+    return labels
+
+
+def with_label(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
+    """Add to `nodes` the label of each one's component. An unlinked node is a component alone."""
+    labelled = nodes.join(component_labels(links).toDF(node, name), node, "left")
+    return labelled.withColumn(name, F.coalesce(name, node))
+
+
+def with_component(nodes: DataFrame, node: str, links: DataFrame, **summaries: Column) -> DataFrame:
+    """Add to `nodes` the given aggregates over all nodes of each one's component."""
+    labelled = materialize(with_label(nodes, node, links, "_component"))
+    components = labelled.groupBy("_component").agg(*[value.alias(name) for name, value in summaries.items()])
+    return lookup(labelled, components, ["_component"], "inner").drop("_component")

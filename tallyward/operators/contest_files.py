@@ -1,0 +1,178 @@
+"""Wide CSV files whose headers all differ: what each one is, and its records as cells.
+
+`files` have a row per file with file_path and file_text. One plan handles any number of files and
+headers, because headers are arrays in the data and not DataFrame columns.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions.csv_text import join_cells, split_cells, text_lines
+from tallyward.functions.text import parse_id
+from tallyward.operators.catalog import RACE, race_names
+from tallyward.operators.relational import computed_once, lookup
+from tallyward.schemas import BALLOTS, REGISTERED
+
+# Headers that name no option, and the ending of the header that holds an option's percent.
+FIXED_HEADERS = ("precinct_id", "ward", "precinct", "total", "registered", "ballots", "turnout")
+PERCENT_SUFFIX = "Percent"
+
+LOADABLE = ["contest", "turnout"]
+FAILED = ["empty", "no_precinct_id", "no_options"]
+
+# Records are handed to tasks in blocks, so that one very long file does not hold up a load.
+BLOCK_RECORDS = 2000
+BLOCK = ["file_path", "block_no"]
+
+_CONTEST_PATH = r"\Aoutput/([0-9]{1,18})/([^/.]*)(?:\.[^/]*)?\.csv\z"
+
+
+def path_ids(files: DataFrame) -> DataFrame:
+    """Add election_id, race_key and contest_id from `output/<election>/<contest>[.<anything>].csv`."""
+    stem = F.regexp_extract("file_path", _CONTEST_PATH, 2)
+    folder = F.regexp_extract("file_path", _CONTEST_PATH, 1)
+    return files.withColumns({"election_id": parse_id(folder), "race_key": stem, "contest_id": parse_id(stem)})
+
+
+def split_files(files: DataFrame) -> DataFrame:
+    """Replace file_text by `header`, an array of cells, and `records`, an array of lines."""
+    lined = computed_once(files, lines=text_lines("file_text"))
+    headed = computed_once(lined, header=F.coalesce(split_cells(F.get("lines", 0)), F.array()))
+    return headed.withColumn("records", F.slice("lines", 2, F.size("lines"))).drop("file_text", "lines")
+
+
+def option_columns(header: Column | str) -> Column:
+    """The distinct headers that name an option, in file order."""
+    named = F.array_except(header, F.lit(list(FIXED_HEADERS)))
+    return F.filter(named, lambda name: ~name.endswith(PERCENT_SUFFIX))
+
+
+def describe_files(files: DataFrame) -> DataFrame:
+    """As `split_files`, with `options` and `content`: contest, turnout, or why it is neither."""
+    content = F.expr("""
+        case when size(records) = 0 then 'empty'
+             when not array_contains(header, 'precinct_id') then 'no_precinct_id'
+             when array_contains(header, 'registered') and array_contains(header, 'turnout') then 'turnout'
+             when size(options) = 0 then 'no_options'
+             else 'contest' end""")
+    return computed_once(split_files(files), options=option_columns("header")).withColumn("content", content)
+
+
+def attach_election(rows: DataFrame, elections: DataFrame) -> DataFrame:
+    """Add the catalog's year and election_date by election_id; `catalogued` is null without an entry."""
+    entries = elections.select("election_key", "year", "election_date", F.lit(True).alias("catalogued"))
+    return lookup(rows.withColumn("election_key", F.col("election_id").cast("string")), entries, ["election_key"])
+
+
+def attach_contest_name(rows: DataFrame, elections: DataFrame) -> DataFrame:
+    """Add contest_name by election_key and race_key as written; null for a race the catalog lacks."""
+    return lookup(rows, race_names(elections).withColumnRenamed("race_name", "contest_name"), RACE)
+
+
+def classify_files(files: DataFrame, elections: DataFrame) -> DataFrame:
+    """A narrow row per file: its status, its sizes, its ids and its election's year and date."""
+    sizes = {"record_count": F.size("records").cast("bigint"), "option_count": F.size("options")}
+    described = describe_files(files).withColumns(sizes).drop("header", "records", "options")
+    status = F.expr("""
+        case when election_id is null then 'ignored'
+             when catalogued is null then 'unknown_election'
+             when contest_id is null then 'bad_name'
+             else content end""")
+    placed = attach_election(path_ids(described), elections)
+    return placed.withColumn("status", status).drop("content", "catalogued")
+
+
+def file_outcomes(classified: DataFrame) -> DataFrame:
+    """Found, loadable and failed files for each catalogued election."""
+    status = F.col("status")
+    return (
+        classified.where(~status.isin("ignored", "unknown_election"))
+        .groupBy("election_id")
+        .agg(
+            F.count("*").alias("found"),
+            F.count_if(status.isin(LOADABLE)).alias("succeeded"),
+            F.count_if(status.isin(FAILED)).alias("failed"),
+        )
+    )
+
+
+def header_inventory(files: DataFrame) -> DataFrame:
+    """A row per distinct header, with the files and records that use it."""
+    usage = (
+        split_files(files)
+        .where("size(header) > 0")
+        .groupBy("header")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum(F.size("records")).alias("record_count"),
+            F.min("file_path").alias("first_file"),
+        )
+    )
+    return usage.select(
+        join_cells("header").alias("header_line"),
+        F.size("header").alias("column_count"),
+        F.expr("size(array_distinct(header)) < size(header)").alias("has_repeats"),
+        "file_count",
+        "record_count",
+        "first_file",
+    )
+
+
+def cut_blocks(files: DataFrame) -> DataFrame:
+    """The `lines` of contest and turnout files in numbered blocks, each with its file's layout.
+
+    The layout holds the header's width and the index of each cell that is read, -1 where the file lacks
+    the column. A turnout file is laid out as a contest with the two options registered and ballots.
+    """
+
+    def index_of(name: Column | str) -> Column:
+        return (F.array_position("header", name) - 1).cast("int")
+
+    def option(name: Column, percent_name: Column) -> Column:
+        return F.struct(
+            name.alias("name"),
+            index_of(name).alias("votes_at"),
+            percent_name.alias("percent_name"),
+            F.coalesce(index_of(percent_name), F.lit(-1)).alias("percent_at"),
+        )
+
+    is_turnout = F.col("content") == "turnout"
+    voters = F.array(
+        option(F.lit(REGISTERED), F.lit(None).cast("string")), option(F.lit(BALLOTS), F.lit("turnout"))
+    )
+    choices = F.transform("options", lambda name: option(name, F.concat(name, F.lit(f" {PERCENT_SUFFIX}"))))
+    layout = {
+        "width": F.size("header"),
+        **{f"{name}_at": index_of(name) for name in ("precinct_id", "ward", "precinct")},
+        "total_at": F.when(is_turnout, -1).otherwise(index_of("total")),
+        "option_cells": F.when(is_turnout, voters).otherwise(choices),
+    }
+    laid_out = computed_once(describe_files(files).where(F.col("content").isin(LOADABLE)), **layout)
+    starts = F.sequence(F.lit(1), F.size("records"), F.lit(BLOCK_RECORDS))
+    blocks = F.transform(starts, lambda start: F.slice("records", start, BLOCK_RECORDS))
+    return laid_out.select("file_path", *layout, F.posexplode(blocks).alias("block_no", "lines"))
+
+
+def split_records(blocks: DataFrame) -> DataFrame:
+    """A row per record of each block: record_no, `line`, `cells`, and whether it is wider than its header."""
+    lines = blocks.select("*", F.posexplode("lines").alias("line_index", "line")).drop("lines")
+    return computed_once(lines, cells=split_cells("line")).withColumns(
+        {
+            "record_no": F.expr(f"block_no * {BLOCK_RECORDS}L + line_index + 1"),
+            "is_wide": F.expr("size(cells) > width"),
+        }
+    )
+
+
+def loadable_blocks(classified: DataFrame) -> DataFrame:
+    """The rows of loadable files, once for each block_no of the file."""
+    block_no = F.explode(F.expr(f"sequence(0, int((record_count - 1) div {BLOCK_RECORDS}))"))
+    return classified.where(F.col("status").isin(LOADABLE)).withColumn("block_no", block_no)
+
+
+def read_records(files: DataFrame, wanted_blocks: DataFrame) -> DataFrame:
+    """The records of the wanted blocks, with those blocks' columns.
+
+    The blocks are shuffled once, while they are still compact text. All reshaping comes after that.
+    """
+    return split_records(cut_blocks(files).repartition(*BLOCK).join(wanted_blocks, BLOCK))

@@ -1,0 +1,142 @@
+"""Forecasts of turnout and of final shares. Both models are fitted from grouped sums alone."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions.numbers import share
+from tallyward.operators.numbering import rank_within
+from tallyward.operators.profiles import Profiles
+from tallyward.operators.relational import keep_first, lookup
+from tallyward.operators.reports import REPORT_ORDER, latest_reports, usable_reports, with_vote_counts
+from tallyward.operators.tallies import located_vote_rows
+from tallyward.operators.turnout import election_years, precinct_turnout
+from tallyward.operators.voting_patterns import MIN_PRECINCTS, axes
+from tallyward.runtime import materialize, together
+from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
+
+# An election counts half as much towards a precinct's habit for each such span of years that it lies back.
+HABIT_HALF_LIFE = 8
+# Each effect is shrunk towards zero as if it had this many further observations of no effect.
+SHRINKAGE = 0.3
+
+
+def forecast_turnout(results: DataFrame, elections: DataFrame) -> DataFrame:
+    """Actual and predicted turnout of the latest year's precincts, from a model of the years before.
+
+    The log-odds of turnout are an overall level, plus an effect of the kind of election, which is its label
+    without the year, plus the precinct's own habit. Impossible turnouts are not learned from.
+    """
+    kinds = elections.select("election_key", F.regexp_replace("label", r"\A[0-9]+ ", "").alias("kind"))
+    dated = election_years(results).withColumn("election_key", F.col("election_id").cast("string"))
+    about = dated.join(kinds, "election_key", "left").drop("election_key")
+    turnouts = materialize(lookup(precinct_turnout(results), about, ["election_id"], "inner"))
+    target_year = F.lit(turnouts.agg(F.max("year")).first()[0]).cast("int")
+
+    past = turnouts.where((F.col("year") < target_year) & F.expr("turnout > 0 and turnout < 1")).withColumns(
+        {
+            "log_odds": F.expr("ln(turnout / (1 - turnout))"),
+            "weight": F.pow(0.5, (target_year - F.col("year")) / HABIT_HALF_LIFE),
+        }
+    )
+    level = past.agg(F.avg("log_odds")).first()[0] or 0.0
+    residual = F.col("log_odds") - level
+    kind_effects = past.groupBy("kind").agg((F.sum(residual) / (F.count("*") + SHRINKAGE)).alias("kind_effect"))
+    habit = F.sum(F.col("weight") * (residual - F.col("kind_effect"))) / (F.sum("weight") + SHRINKAGE)
+    habits = lookup(past, kind_effects, ["kind"], "inner").groupBy("precinct_id").agg(habit.alias("habit"))
+
+    latest = lookup(lookup(turnouts.where(F.col("year") == target_year), kind_effects, ["kind"]), habits, ["precinct_id"])
+    log_odds = level + F.expr("coalesce(kind_effect, 0) + coalesce(habit, 0)")
+    return latest.select(
+        *ELECTION_PRECINCT,
+        F.col("turnout").alias("actual_turnout"),
+        (1 / (1 + F.exp(-log_odds))).alias("predicted_turnout"),
+    )
+
+
+def _past_precincts(results: DataFrame) -> DataFrame:
+    """Per past election and precinct: the contests that it voted in, and its typical number of votes."""
+    cast = located_vote_rows(results).groupBy(*CONTEST_PRECINCT).agg(F.sum("option_votes").alias("votes"))
+    return cast.groupBy(*ELECTION_PRECINCT).agg(F.count("*").alias("contests"), F.avg("votes").alias("size"))
+
+
+def _with_past_voting(reporting: DataFrame, past: DataFrame, results: DataFrame) -> DataFrame:
+    """Add each precinct's past `size`, and its leanings x and y in the contest's benchmark election.
+
+    Each precinct names the largest past election that it took part in, and a contest's benchmark is the
+    one named most often. The leanings are the scores on that election's principal axes.
+    """
+    extents = past.groupBy("election_id").agg(F.sum("contests").alias("extent"))
+    largest = keep_first(lookup(past, extents, ["election_id"]), ["precinct_id"], [F.desc("extent"), F.desc("election_id")])
+    named = lookup(reporting, largest.selectExpr("precinct_id", "election_id as benchmark"), ["precinct_id"], "inner")
+    benchmarks = materialize(
+        keep_first(named.groupBy(*CONTEST, "benchmark").count(), CONTEST, [F.desc("count"), "benchmark"]).drop("count")
+    )
+    needed = lookup(results, benchmarks.selectExpr("benchmark as election_id").distinct(), ["election_id"], "left_semi")
+    leanings = axes(Profiles.of(needed)).selectExpr("election_id as benchmark", "precinct_id", "score_1 as x", "score_2 as y")
+    sizes = past.selectExpr("election_id as benchmark", "precinct_id", "greatest(size, 1) as size")
+    placed = lookup(reporting, benchmarks, CONTEST)
+    known = sizes.join(leanings, ["benchmark", "precinct_id"], "left")
+    return lookup(placed, known, ["benchmark", "precinct_id"]).fillna(0.0, ["x", "y"])
+
+
+def project_shares(reports: DataFrame, results: DataFrame) -> DataFrame:
+    """Each option's share of the first half of its contest's reports, of all of them, and a projection.
+
+    A ridge regression of the early precincts' shares on their past leanings predicts the shares of the
+    outstanding precincts, and their past sizes predict how many votes are still to come.
+    """
+    counted = with_vote_counts(latest_reports(usable_reports(reports))).where("precinct_votes > 0")
+    ranked, past = together(
+        results.sparkSession,
+        lambda: rank_within(counted, CONTEST, REPORT_ORDER, "arrival", "precincts"),
+        lambda: materialize(_past_precincts(results)),
+    )
+    reporting = ranked.where(F.col("precincts") >= MIN_PRECINCTS).selectExpr("*", "arrival <= precincts div 2 as early")
+    precincts = materialize(_with_past_voting(reporting, past, results))
+
+    def early_mean(value: str) -> str:
+        return f"(sum({value} * precinct_votes) filter (where early) / sum(precinct_votes) filter (where early))"
+
+    def late_mean(value: str) -> str:
+        return f"(sum({value} * size) filter (where not early) / sum(size) filter (where not early))"
+
+    size_ratio = "coalesce(avg(size) filter (where not early) / avg(size) filter (where early), 1)"
+    contests = precincts.groupBy(*CONTEST).agg(
+        F.expr("sum(precinct_votes) filter (where early) as early_votes"),
+        F.expr("sum(precinct_votes) as final_votes"),
+        F.expr("count_if(early) as early_precincts"),
+        F.expr(f"count_if(not early) / count_if(early) * {size_ratio} as still_to_come"),
+        *[F.expr(f"{early_mean(u)} as mean_{u}") for u in "xy"],
+        *[F.expr(f"coalesce({late_mean(u)} - {early_mean(u)}, 0) as shift_{u}") for u in "xy"],
+        *[F.expr(f"{early_mean(f'{u} * {v}')} - {early_mean(u)} * {early_mean(v)} as {u}{v}") for u, v in ("xx", "xy", "yy")],
+    )
+    options = (
+        precincts.selectExpr("*", "inline(counts)")
+        .groupBy(*CONTEST_OPTION)
+        .agg(
+            F.sum("option_votes").alias("final"),
+            F.expr("sum(if(early, option_votes, 0)) as early"),
+            *[F.expr(f"sum(if(early, option_votes * {u}, 0)) as early_{u}") for u in "xy"],
+        )
+    )
+    fitted = (
+        options.join(contests, CONTEST)
+        .selectExpr(
+            "*",
+            "early / early_votes as early_share",
+            f"{SHRINKAGE} * (xx + yy) / early_precincts + 1e-9 as ridge",
+            *[f"(early_{u} - early * mean_{u}) / early_votes as pull_{u}" for u in "xy"],
+        )
+        .selectExpr(
+            "*",
+            """(shift_x * ((yy + ridge) * pull_x - xy * pull_y) + shift_y * ((xx + ridge) * pull_y - xy * pull_x))
+               / ((xx + ridge) * (yy + ridge) - xy * xy) as late_swing""",
+        )
+        .selectExpr("*", "greatest(early_share, 0) + still_to_come * greatest(early_share + late_swing, 0) as expected")
+    )
+    return fitted.select(
+        *CONTEST_OPTION,
+        "early_share",
+        share("final", "final_votes").alias("final_share"),
+        share("expected", F.sum("expected").over(Window.partitionBy(*CONTEST))).alias("projected_share"),
+    )

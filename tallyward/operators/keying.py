@@ -1,0 +1,96 @@
+"""Giving raw contest files the precinct_id that joins results to boundaries."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions.csv_text import join_cells, split_cells
+from tallyward.functions.text import make_precinct_id
+from tallyward.operators.contest_files import split_files
+from tallyward.operators.relational import computed_once
+
+KEY_HEADER = "precinct_id"
+OLD_ID_HEADERS = ["id", "ID"]
+SAMPLE_SIZE = 5
+
+
+def find_column(header: Column | str, word: str) -> Column:
+    """The index of the first header that is `word`, else of the first that contains it, ignoring case.
+
+    The exact name goes first because a candidate named Edward contains "ward" too.
+    """
+
+    def first_matching(pattern: str) -> Column:
+        position = F.array_position(F.transform(header, lambda name: F.rlike(name, F.lit(pattern))), True)
+        return F.nullif(position, F.lit(0))
+
+    return (F.coalesce(first_matching(rf"(?i)\A{word}\z"), first_matching(f"(?i){word}")) - 1).cast("int")
+
+
+def _merely_contains_id(name: Column) -> Column:
+    return name.rlike("(?i)id") & ~name.isin(OLD_ID_HEADERS) & ~name.rlike(rf"(?i)\A{KEY_HEADER}\z")
+
+
+def resolve_keys(raw_files: DataFrame) -> DataFrame:
+    """A row per file with its cells, its key columns, its `status` and, if keyed, each record's `new_ids`."""
+    files = computed_once(split_files(raw_files), rows=F.transform("records", split_cells)).drop("records")
+    files = computed_once(
+        files, id_was_unnamed=F.expr("size(rows) > 0 and forall(rows, cells -> size(cells) = size(header) + 1)")
+    ).withColumn("header", F.expr("if(id_was_unnamed, array_prepend(header, 'id'), header)"))
+    files = computed_once(files, ward_at=find_column("header", "ward"), precinct_at=find_column("header", "precinct"))
+
+    def key_cells(cells: Column) -> list[Column]:
+        return [F.coalesce(F.get(cells, F.col(index)), F.lit("")) for index in ("ward_at", "precinct_at")]
+
+    def is_sound(cells: Column) -> Column:
+        ward, precinct = (cell.rlike(r"\A[0-9]{0,9}\z") for cell in key_cells(cells))
+        return (F.size(cells) <= F.size("header")) & ward & precinct
+
+    status = (
+        F.when(F.expr("ward_at is null or precinct_at is null"), "no_key_columns")
+        .when(F.forall("rows", is_sound), "keyed")
+        .otherwise("bad_record")
+    )
+    new_ids = F.transform("rows", lambda cells: F.coalesce(make_precinct_id(*key_cells(cells)), F.lit("")))
+    return computed_once(computed_once(files, status=status), new_ids=F.when(F.col("status") == "keyed", new_ids))
+
+
+def key_files(raw_files: DataFrame, drop_any_id: bool = False) -> DataFrame:
+    """file_path, status and keyed_text: each file without its old id column and with precinct_id.
+
+    `drop_any_id` also drops every header that merely contains "id", candidates named David included.
+    """
+
+    def stays(index: Column) -> Column:
+        name = F.get("names", index)
+        is_old_id = name.isin(OLD_ID_HEADERS)
+        return ~(is_old_id | _merely_contains_id(name) if drop_any_id else is_old_id)
+
+    def keyed_line(cells: Column, new_id: Column) -> Column:
+        def cell(index: Column) -> Column:
+            return F.when(F.get("names", index) == KEY_HEADER, new_id).otherwise(F.get(cells, index))
+
+        return F.concat(join_cells(F.transform("kept", cell)), F.lit("\n"))
+
+    names = F.concat("header", F.array_except(F.array(F.lit(KEY_HEADER)), "header"))
+    files = computed_once(resolve_keys(raw_files), names=names)
+    files = computed_once(files, kept=F.filter(F.expr("sequence(0, size(names) - 1)"), stays))
+    lines = F.zip_with(F.array_prepend("rows", F.col("names")), F.array_prepend("new_ids", KEY_HEADER), keyed_line)
+    keyed_text = F.when(F.col("status") == "keyed", F.array_join(lines, ""))
+    return files.select("file_path", "status", keyed_text.alias("keyed_text"))
+
+
+def key_report(raw_files: DataFrame) -> DataFrame:
+    """What keying would do to each file that it can key."""
+    return (
+        resolve_keys(raw_files)
+        .where("status = 'keyed'")
+        .select(
+            "file_path",
+            F.get("header", F.col("ward_at")).alias("ward_column"),
+            F.get("header", F.col("precinct_at")).alias("precinct_column"),
+            "id_was_unnamed",
+            F.size(F.filter("header", _merely_contains_id)).alias("columns_at_risk"),
+            F.expr("bigint(size(new_ids) - size(array_remove(new_ids, '')))").alias("keyless_records"),
+            F.array_join(F.slice("new_ids", 1, SAMPLE_SIZE), ",").alias("sample_ids"),
+        )
+    )

@@ -1,0 +1,214 @@
+"""Delivered GeoJSON layers: their features, and what is wrong with them before they are loaded.
+
+`layers` have a row per file with file_path, valid_from_year, valid_to_year and file_text. Whatever is
+decided per file is worked out on that row before its features are exploded, and so needs no shuffle.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions.csv_text import without_byte_order_mark
+from tallyward.functions.json_text import is_json, quote_member_numbers, read_json
+from tallyward.functions.shapes import GEOJSON_TYPES, all_points, if_shape, polygons_from_geojson
+from tallyward.functions.sweeps import crosses_itself
+from tallyward.functions.text import ID_DIGITS, is_digits, join_precinct_id
+from tallyward.operators.relational import computed_once, first_rows, lookup
+
+# The properties that may hold a feature's precinct id, best first. "ward+precinct" needs both.
+ID_FIELDS = ("precinct_id", "PRECINCT_ID", "ward+precinct", "precinct", "PRECINCT", "ID")
+ZERO_ID = "0" * ID_DIGITS
+
+FEATURE = ["file_path", "feature_position"]
+
+
+def read_layers(layers: DataFrame) -> DataFrame:
+    """Replace file_text by geojson_type and `features`; both are null for an unreadable file."""
+    text = without_byte_order_mark("file_text")
+    # Features are first read as text, so that one odd feature cannot spoil the others.
+    document = F.when(is_json(text), read_json(quote_member_numbers(text), "type string, features array<string>"))
+    features = F.transform(
+        "document.features", lambda feature: read_json(feature, "properties map<string, string>, geometry string")
+    )
+    return (
+        computed_once(computed_once(layers, document=document).drop("file_text"), features=features)
+        .withColumn("geojson_type", F.expr("if(features is null, null, document.type)"))
+        .drop("document")
+    )
+
+
+def resolve_ids(layers: DataFrame) -> DataFrame:
+    """As `read_layers`, with each file's id_field, raw_ids, commonest_length, will_pad and any `problem`."""
+
+    def has(field: str) -> Column:
+        return F.size(F.array_except(F.lit(field.split("+")), "names")) == 0
+
+    def raw_id(feature: Column) -> Column:
+        ward, precinct, single = (
+            F.try_element_at(feature.properties, name) for name in (F.lit("ward"), F.lit("precinct"), "id_field")
+        )
+        return F.when(F.expr("id_field = 'ward+precinct'"), join_precinct_id(ward, precinct)).otherwise(single)
+
+    names = F.expr("array_distinct(flatten(array_compact(transform(features, f -> map_keys(f.properties)))))")
+    commonest = """
+        array_min(transform(array_distinct(lengths),
+                            n -> named_struct('others', size(array_remove(lengths, n)), 'length', n))).length"""
+    files = computed_once(read_layers(layers), names=names)
+    files = computed_once(files, id_field=F.coalesce(*[F.when(has(field), field) for field in ID_FIELDS]))
+    files = computed_once(files, raw_ids=F.transform("features", raw_id))
+    files = computed_once(files, lengths=F.array_compact(F.transform("raw_ids", F.length)))
+    files = computed_once(files, commonest_length=F.expr(commonest), all_digits=F.forall("raw_ids", lambda raw: is_digits(raw)))
+    return files.withColumns(
+        {
+            "will_pad": F.expr(f"coalesce(all_digits and commonest_length = {ID_DIGITS - 1}, false)"),
+            "problem": F.expr("case when features is null then 'unreadable' when id_field is null then 'no_id_field' end"),
+        }
+    ).drop("names", "lengths", "all_digits")
+
+
+def explode_features(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
+    """A row per feature of `resolve_ids`, with feature_position, raw_id, properties and geometry."""
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    rows = files.select("*", explode(F.arrays_zip("features", "raw_ids")).alias("index", "feature"))
+    return rows.selectExpr(
+        "* except (features, raw_ids, index, feature)",
+        "index + 1 as feature_position",
+        "feature.raw_ids as raw_id",
+        "feature.features.*",
+    )
+
+
+def identified_features(layers: DataFrame) -> DataFrame:
+    """The features of the readable files that have an id field."""
+    return explode_features(resolve_ids(layers).where("problem is null"))
+
+
+def with_shapes(features: DataFrame) -> DataFrame:
+    """Replace geometry by `polygons` as written, `shape`, is_multi, and shape_problem if it is no shape."""
+    typed = computed_once(features, parts=read_json("geometry", "type string, coordinates string"))
+    kind = F.col("parts.type")
+    drawn = computed_once(typed, polygons=polygons_from_geojson(kind, F.col("parts.coordinates")))
+    problem = (
+        F.when(F.isnull("geometry"), "no_geometry")
+        .when(F.isnull(kind) | ~kind.isin(GEOJSON_TYPES), "wrong_type")
+        .when(F.isnull("shape"), "bad_ring")
+    )
+    return (
+        computed_once(drawn, shape=if_shape(F.col("polygons")))
+        .withColumns({"is_multi": kind == "MultiPolygon", "shape_problem": problem})
+        .drop("geometry", "parts")
+    )
+
+
+def property_text(properties: Column | str) -> Column:
+    """`name=value; ...` in order of name; null without properties."""
+    pairs = F.transform(
+        F.sort_array(F.map_entries(properties)),
+        lambda entry: F.concat(entry.key, F.lit("="), F.coalesce(entry.value, F.lit("null"))),
+    )
+    return F.when(F.size(properties) > 0, F.array_join(pairs, "; "))
+
+
+def profile(layers: DataFrame) -> DataFrame:
+    """Each file's document type, feature count and first feature's properties."""
+    return read_layers(layers).select(
+        "file_path",
+        "geojson_type",
+        F.array_size("features").cast("bigint").alias("feature_count"),
+        property_text(F.expr("get(features, 0).properties")).alias("first_properties"),
+    )
+
+
+def id_problem(precinct_id: str) -> Column:
+    """`empty` for a null or empty id, `zero` for all zeros, else null."""
+    return F.expr(f"case coalesce({precinct_id}, '') when '' then 'empty' when '{ZERO_ID}' then 'zero' end")
+
+
+def audit_keys(layers: DataFrame) -> DataFrame:
+    """A row per file with its counts of repeated, empty and zero ids."""
+    about_file = ["file_path", "problem", "id_field"]
+    ids = (
+        explode_features(resolve_ids(layers), keep_empty_files=True)
+        .groupBy(*about_file, "raw_id")
+        .agg(F.count("feature_position").alias("features"))
+        .withColumn("id_problem", id_problem("raw_id"))
+    )
+    counts = {
+        "duplicate_ids": "count_if(features > 1)",
+        "duplicate_features": "sum(if(features > 1, features, 0))",
+        "empty_ids": "sum(if(id_problem = 'empty', features, 0))",
+        "zero_ids": "sum(if(id_problem = 'zero', features, 0))",
+    }
+    return (
+        ids.groupBy(*about_file)
+        .agg(
+            F.expr("if(problem = 'unreadable', null, sum(features))").alias("feature_count"),
+            *[F.expr(f"if(problem is null, {count}, null)").alias(name) for name, count in counts.items()],
+        )
+        .selectExpr("file_path", "coalesce(problem, 'audited') as status", "id_field", "feature_count", *counts)
+    )
+
+
+def id_lengths(layers: DataFrame) -> DataFrame:
+    """How many raw ids of each length a file has, and whether the load will pad them."""
+    return (
+        identified_features(layers)
+        .groupBy("file_path", F.length("raw_id").alias("id_length"), "commonest_length", "will_pad")
+        .count()
+        .selectExpr(
+            "file_path",
+            "id_length",
+            "count as feature_count",
+            "coalesce(id_length = commonest_length, false) as is_commonest",
+            "will_pad",
+        )
+    )
+
+
+def duplicate_ids(features: DataFrame) -> DataFrame:
+    """The raw ids that several features of one vintage have, within or across its files."""
+    per_file = features.groupBy("valid_from_year", "raw_id", "file_path").agg(
+        F.count("*").alias("features"), F.min("feature_position").alias("position")
+    )
+    return (
+        per_file.groupBy("valid_from_year", "raw_id")
+        .agg(
+            F.sum("features").alias("feature_count"),
+            F.count("*").alias("file_count"),
+            F.min("file_path").alias("first_file"),
+            F.min_by("position", "file_path").alias("first_position"),
+        )
+        .where("feature_count > 1")
+    )
+
+
+def duplicate_features(features: DataFrame, ids_per_file: int | None = None) -> DataFrame:
+    """Every feature whose raw id recurs in its file, the first included, with that id's feature_count.
+
+    With `ids_per_file`, only each file's most repeated ids are kept, numbered in id_rank.
+    """
+    key = ["file_path", "raw_id"]
+    repeated = features.groupBy(*key).agg(F.count("*").alias("feature_count")).where("feature_count > 1")
+    if ids_per_file is not None:
+        most_first = [F.desc("feature_count"), F.asc_nulls_last("raw_id")]
+        repeated = first_rows(repeated, ["file_path"], most_first, ids_per_file, "id_rank")
+    return lookup(features, repeated, key, "inner")
+
+
+def bad_ids(features: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The delivered features and the stored boundaries whose id is empty or all zeros."""
+    delivered = features.withColumns({"origin": F.lit("layer"), "problem": id_problem("raw_id")})
+    stored = boundaries.withColumns({"origin": F.lit("stored"), "problem": id_problem("precinct_id")})
+    return (
+        delivered.unionByName(stored, allowMissingColumns=True)
+        .select("origin", *FEATURE, "precinct_geometry_id", "valid_from_year", "problem")
+        .where("problem is not null")
+    )
+
+
+def audit_shapes(layers: DataFrame) -> DataFrame:
+    """The features whose geometry would not draw properly, each with its first problem."""
+    off_the_globe = F.exists(all_points("shape"), lambda p: (F.abs(p.x) > 180) | (F.abs(p.y) > 90))
+    flaw = F.when(off_the_globe, "out_of_range").when(crosses_itself("shape"), "self_crossing")
+    shapes = with_shapes(explode_features(resolve_ids(layers))).select(*FEATURE, "shape", "shape_problem")
+    findings = computed_once(shapes, problem=F.coalesce("shape_problem", flaw))
+    return findings.where("problem is not null").select(*FEATURE, "problem")

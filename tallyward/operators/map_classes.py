@@ -1,0 +1,108 @@
+"""Colour classes for turnout maps."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.operators.numbering import rank_within
+from tallyward.operators.relational import fan_out, lookup
+from tallyward.operators.turnout import election_years, precinct_turnout
+from tallyward.operators.vintages import periods_in_force, with_boundary
+from tallyward.runtime import materialize
+from tallyward.schemas import ELECTION_PRECINCT
+
+CLASSES = 5
+
+# A histogram bin holds at most 1/_RANK_BINS of an election's distinct turnouts and, up to an absurd
+# turnout, spans at most _BIN_WIDTH. So its size is bounded, and a small election loses nothing.
+_RANK_BINS = 4096
+_BIN_WIDTH = 4e-5
+_ABSURD_TURNOUT = 100
+_FIRST_CUTS = 128
+
+
+def quantile_classes(results: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Each precinct's fifth of its election by turnout, exact and equal for ties, with its boundary."""
+    turnouts = precinct_turnout(results).select(*ELECTION_PRECINCT, "turnout")
+    ranked = rank_within(turnouts, ["election_id"], ["turnout", "precinct_id"], "rank", "precincts")
+    classes = ranked.groupBy("election_id", "turnout").agg(
+        F.expr(f"int(1 + {CLASSES} * (min(rank) - 1) div max(precincts))").alias("map_class")
+    )
+    dated = lookup(lookup(ranked, classes, ["election_id", "turnout"]), election_years(results), ["election_id"])
+    return with_boundary(dated, periods_in_force(boundaries)).select(
+        *ELECTION_PRECINCT, "turnout", "map_class", "precinct_geometry_id"
+    )
+
+
+def _best_cuts(counts: np.ndarray, sums: np.ndarray) -> list[int]:
+    """Where each class of sorted bins ends, for the least squared distance to the class means."""
+    size = len(counts)
+    means = sums / counts
+    weight = np.concatenate([[0], np.cumsum(counts)])
+    moment = np.concatenate([[0], np.cumsum(counts * (means - np.median(means)))])
+
+    def gain(start: np.ndarray | int, end: np.ndarray | int) -> np.ndarray:
+        held = weight[end] - weight[start]
+        return np.where(held > 0, (moment[end] - moment[start]) ** 2 / np.maximum(held, 1), -np.inf)
+
+    # Fisher's exact method over evenly spaced cuts and the widest gaps, which for few bins are all cuts.
+    places = np.union1d(np.linspace(0, size, _FIRST_CUTS).astype(int), np.argsort(np.diff(means))[-_FIRST_CUTS:] + 1)
+    gains = gain(places[:, None], places)
+    best, choices = gains[0], []
+    for _ in range(CLASSES - 1):
+        totals = best[:, None] + gains
+        best = totals.max(0)
+        choices.append(totals.argmax(0))
+    chosen = [len(places) - 1]
+    for choice in reversed(choices):
+        chosen.append(choice[chosen[-1]])
+    cuts = [0, *places[chosen[::-1]]]
+
+    # Then each cut moves to its best place between its neighbours, until none moves.
+    moving = True
+    while moving:
+        moving = False
+        for i in range(1, CLASSES):
+            between = np.arange(cuts[i - 1] + 1, cuts[i + 1])
+            scores = gain(cuts[i - 1], between) + gain(between, cuts[i + 1])
+            if scores.max() > scores[cuts[i] - between[0]]:
+                cuts[i], moving = between[scores.argmax()], True
+    return cuts[1:]
+
+
+def _legends(histograms: pa.Array) -> pa.Array:
+    legends = []
+    for histogram in histograms:
+        tops, counts, sums = (part.to_numpy() for part in histogram.values.flatten())
+        ends = _best_cuts(counts, sums)
+        starts = [0, *ends[:-1]]
+        means = np.add.reduceat(sums, starts) / np.add.reduceat(counts, starts)
+        legends.append([{"top": tops[end - 1], "mean": mean} for end, mean in zip(ends, means)])
+    return pa.array(legends, pa.list_(pa.struct({"top": pa.float64(), "mean": pa.float64()})))
+
+
+def natural_classes(results: DataFrame) -> DataFrame:
+    """Each precinct's natural class of turnout in its election, and that class's mean.
+
+    Breaks are chosen on a histogram, so no task sees all precincts of a large election.
+    """
+    turnouts = materialize(precinct_turnout(results).select(*ELECTION_PRECINCT, "turnout"))
+    values = rank_within(turnouts.groupBy("election_id", "turnout").count(), ["election_id"], ["turnout"], "rank", "distinct_values")
+    bins = (
+        values.where(F.col("distinct_values") >= CLASSES)
+        .groupBy(
+            "election_id",
+            F.expr(f"(rank - 1) * {_RANK_BINS} div distinct_values"),
+            F.floor(F.least("turnout", F.lit(_ABSURD_TURNOUT)) / _BIN_WIDTH),
+        )
+        .agg(F.expr("struct(max(turnout) as top, sum(count) as count, sum(count * turnout) as sum)").alias("bin"))
+    )
+    legend = F.arrow_udf(_legends, "array<struct<top: double, mean: double>>")
+    histograms = fan_out(bins, "election_id").groupBy("election_id").agg(F.sort_array(F.collect_list("bin")).alias("bins"))
+    return (
+        lookup(turnouts, histograms.select("election_id", legend("bins").alias("legend")), ["election_id"], "inner")
+        .withColumn("map_class", F.expr("1 + size(filter(legend.top, top -> top < turnout))"))
+        .withColumn("class_mean", F.expr("element_at(legend, map_class).mean"))
+        .drop("legend")
+    )

@@ -1,0 +1,79 @@
+"""Results read along the graph of neighbouring precincts."""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.operators.components import with_component
+from tallyward.operators.numbering import number_rows
+from tallyward.operators.relational import lookup
+from tallyward.operators.spatial import Shapes
+from tallyward.operators.tallies import located_vote_rows, option_totals, top_two
+from tallyward.operators.topology import neighbours
+from tallyward.operators.turnout import election_years, precinct_turnout
+from tallyward.operators.vintages import periods_in_force, with_boundary
+from tallyward.runtime import materialize
+from tallyward.schemas import CONTEST, CONTEST_PRECINCT
+
+
+@dataclass(frozen=True)
+class PrecinctGraph:
+    """The `periods` in force of the boundaries that have a shape, and the `borders` between those."""
+
+    periods: DataFrame
+    borders: DataFrame
+
+    @classmethod
+    def of(cls, boundaries: DataFrame) -> Self:
+        shapes = Shapes.of(boundaries)
+        periods = periods_in_force(boundaries).join(shapes.members, "precinct_geometry_id", "left_semi")
+        # Copies that are never in force are left out before they are paired.
+        in_force = Shapes(shapes.distinct, materialize(shapes.members.join(periods, "precinct_geometry_id", "left_semi")))
+        borders = neighbours(in_force).selectExpr("geometry_id_a as precinct_geometry_id", "geometry_id_b as other_id")
+        return cls(periods, borders)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """The rows whose precinct_id has a shape in their year, with its precinct_geometry_id."""
+        return with_boundary(rows, self.periods, "inner").drop("year")
+
+    def both_ways(self) -> Self:
+        """The same graph with each border listed from either side."""
+        ends = "stack(2, precinct_geometry_id, other_id, other_id, precinct_geometry_id)"
+        return type(self)(self.periods, self.borders.selectExpr(f"{ends} as (precinct_geometry_id, other_id)"))
+
+    def link(self, units: DataFrame, same: list[str], *columns: str) -> DataFrame:
+        """Each placed unit with each neighbour that agrees in `same`, whose `columns` get the prefix other_."""
+        others = units.selectExpr(*same, "precinct_geometry_id as other_id", *[f"{c} as other_{c}" for c in columns])
+        return lookup(lookup(units, self.borders, ["precinct_geometry_id"], "inner"), others, [*same, "other_id"], "inner")
+
+
+def turnout_autocorrelation(results: DataFrame, graph: PrecinctGraph) -> DataFrame:
+    """Global Moran's I of each election's turnout: above 0 if neighbours are alike."""
+    dated = lookup(precinct_turnout(results), election_years(results), ["election_id"], "inner")
+    units = materialize(graph.place(dated).select("election_id", "precinct_geometry_id", "turnout"))
+    elections = units.groupBy("election_id").agg(
+        F.count("*").alias("precinct_count"),
+        F.avg("turnout").alias("mean"),
+        F.expr("if(min(turnout) < max(turnout), var_pop(turnout), null)").alias("variance"),
+    )
+    links = (
+        lookup(graph.link(units, ["election_id"], "turnout"), elections, ["election_id"], "inner")
+        .groupBy("election_id")
+        .agg(F.count("*").alias("links"), F.expr("avg((turnout - mean) * (other_turnout - mean)) as covariance"))
+    )
+    return elections.join(links, "election_id", "left").selectExpr(
+        "election_id", "precinct_count", "coalesce(links, 0) as link_count", "try_divide(covariance, variance) as morans_i"
+    )
+
+
+def winner_regions(results: DataFrame, graph: PrecinctGraph) -> DataFrame:
+    """Each won precinct with the contiguous region that its winner carried around it."""
+    totals = option_totals(located_vote_rows(results), CONTEST_PRECINCT, F.max("year").alias("option_year"))
+    won = top_two(totals, CONTEST_PRECINCT, year=F.max("option_year")).where("winner is not null")
+    # Numbering by contest and precinct gives neighbours nearby ids, so most regions close in one pass.
+    units = number_rows(graph.place(won.select(*CONTEST_PRECINCT, "winner", "year")), CONTEST_PRECINCT, "unit")
+    links = graph.link(units, [*CONTEST, "winner"], "unit").select("unit", "other_unit")
+    regions = with_component(units, "unit", links, region_id=F.min("precinct_id"), region_size=F.count("*"))
+    return regions.select(*CONTEST_PRECINCT, "winner", "region_id", "region_size")

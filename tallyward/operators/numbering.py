@@ -1,0 +1,80 @@
+"""Gap-free numbers, ranks and medians that never bring a table or a group into one task.
+
+A window sorts each of its partitions in a single task. These functions instead sort by range, which cuts
+even a huge group into even slices, and add to each row's place in its slice the size of the slices before
+it. Only one number per slice is collected. They run their input when called.
+"""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.operators.relational import lookup
+from tallyward.runtime import materialize
+
+Order = Sequence[Column | str]
+
+# `monotonically_increasing_id` counts a partition's rows in its low 33 bits.
+_PLACE_MASK = 2**33 - 1
+
+
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+    """Add the column `name`, counting from `start` in `order`."""
+    slices = _sorted_slices(rows, order)
+    number = _slice_starts(slices, F.count("*"), start) + F.col("_place")
+    return slices.withColumn(name, number).drop("_slice", "_place")
+
+
+def total_before(rows: DataFrame, order: Order, weight: str, name: str, start: int = 0) -> DataFrame:
+    """Add the column `name`: `start` plus the summed `weight` of all rows that come earlier in `order`."""
+    slices = _sorted_slices(rows, order)
+    so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    total = _slice_starts(slices, F.sum(weight), start) + F.sum(weight).over(so_far) - F.col(weight)
+    return slices.withColumn(name, total).drop("_slice", "_place")
+
+
+def rank_within(rows: DataFrame, group: Sequence[str], order: Order, rank: str, size: str) -> DataFrame:
+    """Add `rank`, counting each group's rows from 1 in `order`, and `size`, their number."""
+    numbered = number_rows(rows, [*group, *order], rank)
+    groups = numbered.groupBy(*group).agg((F.min(rank) - 1).alias("_before"), F.count("*").alias(size))
+    ranked = lookup(numbered, groups, group, "inner")
+    return ranked.withColumn(rank, F.col(rank) - F.col("_before")).drop("_before")
+
+
+def with_median(rows: DataFrame, group: Sequence[str], value: str, unique_by: str, name: str) -> DataFrame:
+    """Add the exact median of `value` in each row's group, and the group's size as `group_size`.
+
+    `unique_by` tells a group's rows apart, so that a run of equal values can be cut into slices too.
+    """
+    numbered = number_rows(rows.drop("group_size"), [*group, value, unique_by], "_number")
+    ends = F.min("_number") + F.max("_number")
+    middles = numbered.groupBy(*group).agg(
+        F.array(F.shiftright(ends, 1), F.shiftright(ends + 1, 1)).alias("middles"),
+        F.count("*").alias("group_size"),
+    )
+    middle_rows = numbered.join(middles.select(F.explode("middles").alias("_number"), "group_size"), "_number")
+    medians = middle_rows.groupBy(*group, "group_size").agg(F.avg(value).alias(name))
+    return lookup(numbered.drop("_number"), medians, group, "inner")
+
+
+def with_previous(rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
+    """Add `previous`: the `columns` of the row just before in its group, or null for a group's first."""
+    numbered = number_rows(rows, [*group, *order], "_number")
+    earlier = numbered.select(
+        *group, (F.col("_number") + 1).alias("_number"), F.struct(*columns).alias("previous")
+    )
+    return lookup(numbered, earlier, [*group, "_number"]).drop("_number")
+
+
+def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
+    # Range bounds come from a sample, so the slices are fixed on shared storage before they are measured.
+    return materialize(rows.orderBy(*order).withColumns(places))
+
+
+def _slice_starts(slices: DataFrame, size: Column, start: int) -> Column:
+    sizes = dict(slices.groupBy("_slice").agg(size).collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    return F.expr(f"array({', '.join(f'{first}L' for first in starts)})[_slice]")

@@ -1,0 +1,125 @@
+"""Laying one precinct map over another, so that results compare across redistricting."""
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions import measures
+from tallyward.functions.sweeps import common_area
+from tallyward.operators.components import with_component
+from tallyward.operators.relational import computed_once, fan_out, keep_first, lookup
+from tallyward.operators.spatial import Shapes, join_boxes, shaped, shapes_containing
+from tallyward.operators.tallies import located_vote_rows
+from tallyward.operators.vintages import periods_in_force, vintage_years, with_boundary
+from tallyward.runtime import materialize
+from tallyward.schemas import CONTEST
+
+# Smaller overlaps, as a share of the old shape, come from how the maps were drawn and move no ground.
+MIN_OVERLAP_SHARE = 0.001
+# Two precincts belong to one stable area if they share this much of the smaller one.
+MIN_LINK_SHARE = 0.05
+
+
+def overlaps(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """old_id, new_id, both areas and overlap_area for the distinct shapes with equal `keys` that may overlap."""
+
+    def side(shapes: DataFrame, name: str, *columns: str) -> DataFrame:
+        return shapes.selectExpr(f"shape_id as {name}_id", *[c if c in keys else f"{c} as {name}_{c}" for c in columns])
+
+    near = join_boxes(side(old, "old", *keys, "box"), "old_box", side(new, "new", *keys, "box"), "new_box", keys)
+    pairs = fan_out(near.select("old_id", "new_id"), "old_id", "new_id")
+    pairs = lookup(pairs, side(old, "old", "shape", "area"), ["old_id"], "inner")
+    pairs = lookup(pairs, side(new, "new", "shape", "area"), ["new_id"], "inner")
+    overlap_area = F.least(common_area("old_shape", "new_shape"), "old_area", "new_area")
+    return computed_once(pairs, overlap_area=overlap_area).drop("old_shape", "new_shape")
+
+
+def _consecutive_overlaps(boundaries: DataFrame, shapes: Shapes) -> DataFrame:
+    steps = F.create_map(*[F.lit(year) for step in pairwise(vintage_years(boundaries)) for year in step])
+    surfaces = shapes.distinct.where("area > 0")
+    following = F.try_element_at(steps.cast("map<int, int>"), "valid_from_year")
+    old = surfaces.withColumn("valid_from_year", following).where("valid_from_year is not null")
+    return overlaps(old, surfaces, ["valid_from_year"])
+
+
+def crosswalk(boundaries: DataFrame) -> DataFrame:
+    """How each precinct was divided among those of the next vintage."""
+    shapes = Shapes.of(boundaries)
+    parts = _consecutive_overlaps(boundaries, shapes).where(F.col("overlap_area") >= MIN_OVERLAP_SHARE * F.col("old_area"))
+    return shapes.for_all_copies(parts, "old_id", "new_id").selectExpr(
+        "old_id as old_geometry_id",
+        "new_id as new_geometry_id",
+        "overlap_area",
+        "overlap_area / old_area as old_share",
+        "overlap_area / new_area as new_share",
+    )
+
+
+def stable_areas(boundaries: DataFrame) -> DataFrame:
+    """Group the precincts of all vintages into the smallest areas that no redistricting has cut across."""
+    shapes = Shapes.of(boundaries)
+    large_enough = F.col("overlap_area") >= MIN_LINK_SHARE * F.least("old_area", "new_area")
+    links = materialize(_consecutive_overlaps(boundaries, shapes).where(large_enough).select("old_id", "new_id"))
+    # Copies have the same partners, so they join their shape's area exactly if it has any.
+    linked = links.select(F.explode(F.array("old_id", "new_id")).alias("shape_id")).distinct()
+    copies = lookup(shapes.members, linked, ["shape_id"], "left_semi")
+    surfaces = shapes.distinct.where("area > 0").selectExpr("shape_id as precinct_geometry_id", "valid_from_year")
+    return with_component(
+        shapes.for_all_copies(surfaces, "precinct_geometry_id"),
+        "precinct_geometry_id",
+        links.union(copies),
+        area_id=F.min("precinct_geometry_id"),
+        member_count=F.count("*"),
+        vintage_count=F.count_distinct("valid_from_year").cast("int"),
+    ).drop("valid_from_year")
+
+
+def weights_to_latest(boundaries: DataFrame) -> DataFrame:
+    """precinct_geometry_id, `target` and `weight`: the share of each boundary in each newest precinct id."""
+    shapes = Shapes.of(boundaries)
+    is_latest = F.col("valid_from_year") == max(vintage_years(boundaries), default=None)
+    candidates = boundaries.where(is_latest).selectExpr("precinct_geometry_id", "precinct_id as target")
+    targets = materialize(
+        keep_first(candidates.join(shapes.members, "precinct_geometry_id"), ["target"], [F.desc("precinct_geometry_id")])
+    )
+    sources = materialize(shapes.members.join(targets, "precinct_geometry_id", "left_anti"))
+    surfaces = shapes.distinct.where("area > 0")
+
+    def used_by(rows: DataFrame) -> DataFrame:
+        return surfaces.join(rows.select("shape_id").distinct(), "shape_id", "left_semi")
+
+    parts = overlaps(used_by(sources), surfaces.where(is_latest), []).selectExpr(
+        "old_id", "new_id", "overlap_area / old_area as weight"
+    )
+    parts = parts.where(F.col("weight") >= MIN_OVERLAP_SHARE)
+    parts = lookup(parts, targets.selectExpr("shape_id as new_id", "target"), ["new_id"], "inner")
+    moved = lookup(sources.withColumnRenamed("shape_id", "old_id"), parts, ["old_id"], "inner")
+    unmoved = lookup(targets, surfaces.select("shape_id"), ["shape_id"], "left_semi").withColumn("weight", F.lit(1.0))
+    columns = ["precinct_geometry_id", "target", "weight"]
+    return moved.select(*columns).union(unmoved.select(*columns))
+
+
+def restate_on_latest(results: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Every contest's votes, shared out by area among the precincts of the newest vintage."""
+    weights = periods_in_force(boundaries).join(weights_to_latest(boundaries), "precinct_geometry_id")
+    return (
+        with_boundary(located_vote_rows(results), weights, "inner")
+        .groupBy(*CONTEST, F.col("target").alias("precinct_id"), "option_name")
+        .agg(F.expr("sum(option_votes * weight)").alias("estimated_votes"))
+    )
+
+
+def locate(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The rows that have an area, once per vintage, with the boundary that contains their centroid if any."""
+    sized = computed_once(shaped(rows), area=measures.area("shape")).where("area > 0")
+    centred = materialize(
+        sized.withColumn("point", measures.centroid("shape", F.col("area"))).drop("geometry_wkt", "shape", "area")
+    )
+    shapes = Shapes.of(boundaries).distinct
+    inside = shapes_containing(centred.select("point").distinct(), shapes, [])
+    inside = lookup(inside, shapes.select("shape_id", "valid_from_year", "precinct_id"), ["shape_id"], "inner")
+    spot = ["point", "valid_from_year"]
+    found = keep_first(inside, spot, [F.desc("shape_id")]).withColumnRenamed("shape_id", "precinct_geometry_id")
+    vintage = F.explode(F.lit(vintage_years(boundaries)).cast("array<int>"))
+    return lookup(centred.withColumn("valid_from_year", vintage), found, spot).drop("point")

@@ -1,0 +1,75 @@
+"""Joins and projections that hold up when one key has a large part of all rows."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join `dimension` to `facts`, where one key may have very many facts. Null keys match each other.
+
+    Adaptive execution broadcasts the dimension if it measures small, and otherwise splits oversized
+    partitions of the facts. It can split only when both sides arrive through a shuffle of their own,
+    which a dimension just aggregated by the same keys would skip. Comparing null-safely prevents that.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.equal_null(key, other) for key, other in renamed.items()]
+    condition = reduce(and_, matches if where is None else [*matches, where])
+    return facts.join(dimension.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def first_rows(
+    rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], limit: int, rank: str
+) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1 in the column `rank`.
+
+    Spark applies the limit before the shuffle as well, so a hot group sends only a few rows per task.
+    """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
+
+
+def keep_first(rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group. Unlike `dropDuplicates`, it says which row stays."""
+    return first_rows(rows, group, order, 1, "_rank").drop("_rank")
+
+
+def rows_absent_from(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `new` whose key is not in `stored`: what an insert-if-absent adds."""
+    return lookup(new, stored.select(*keys).distinct(), keys, "left_anti")
+
+
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add costly columns that later steps use several times.
+
+    Catalyst copies an ordinary column's expression into the filters and array lambdas that follow it,
+    so text would be parsed again for each use. It does not look through a generator.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select("*", F.inline_outer(F.array(values)))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Give every core some of a scan that is small in bytes but costly to parse.
+
+    A scan that already has a task per core is returned as it is, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *key)
+
+
+def fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle to the full number of partitions, where rows are small in bytes but costly to work on.
+
+    Adaptive execution would merge such partitions into a few slow tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

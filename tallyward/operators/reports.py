@@ -1,0 +1,202 @@
+"""Election-night reports. Each gives one precinct's whole count so far in one contest.
+
+Up to `overvotes`, these transformations take a stream as well as a table.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions.arrays import array_sum
+from tallyward.operators.numbering import with_previous
+from tallyward.operators.relational import computed_once
+from tallyward.operators.tallies import is_vote, top_two, with_places, with_vote_share
+from tallyward.schemas import BALLOTS, CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
+
+REPORT_ORDER = ["reported_at", "report_id"]
+QUARTER_HOUR = "15 minutes"
+LATE_AFTER_SECONDS = 600
+MATCH_WITHIN_SECONDS = 600
+
+_MICROS = 1_000_000
+
+
+def unusable_reports(reports: DataFrame) -> DataFrame:
+    """The reports that cannot be placed, with the reason."""
+    reason = "case when precinct_id is null then 'no_precinct_id' when reported_at is null then 'no_reported_at' end"
+    return reports.withColumn("reason", F.expr(reason)).where("reason is not null")
+
+
+def usable_reports(reports: DataFrame) -> DataFrame:
+    """The other reports, with `counts` for votes: option_name and option_votes, summed by name."""
+    counts = """
+        transform(array_distinct(entries.option_name), name -> struct(
+            name as option_name,
+            aggregate(entries, 0L, (sum, e) -> sum + if(e.option_name = name, e.option_votes, 0)) as option_votes))"""
+    entries = "filter(coalesce(votes, array()), e -> e.option_name is not null and e.option_votes is not null)"
+    placed = computed_once(reports.dropna(subset=["precinct_id", "reported_at"]), entries=F.expr(entries))
+    return placed.withColumn("counts", F.expr(counts)).drop("votes", "entries")
+
+
+def latest_reports(usable: DataFrame, per: Sequence[str] = tuple(CONTEST_PRECINCT)) -> DataFrame:
+    """The last report of each contest and precinct by the sender's clock, whatever the order of arrival."""
+    latest = F.max_by(F.struct(*REPORT_ORDER, "counts"), F.struct(*REPORT_ORDER))
+    return usable.groupBy(*per).agg(latest.alias("latest")).select(*per, "latest.*")
+
+
+def latest_by_quarter_hour(usable: DataFrame) -> DataFrame:
+    """As `latest_reports`, for each quarter hour; `as_of` is its end."""
+    timed = usable.withColumn("as_of", F.window("reported_at", QUARTER_HOUR).end)
+    return latest_reports(timed, [*CONTEST_PRECINCT, "as_of"])
+
+
+def with_vote_counts(usable: DataFrame) -> DataFrame:
+    """Leave only votes in `counts`, and add their sum as precinct_votes."""
+    voted = computed_once(usable, vote_counts=F.filter("counts", lambda count: is_vote(count.option_name)))
+    voted = voted.drop("counts").withColumnRenamed("vote_counts", "counts")
+    return voted.withColumn("precinct_votes", array_sum(F.col("counts.option_votes"), "bigint"))
+
+
+def precinct_leaders(latest: DataFrame) -> DataFrame:
+    """Each report's sole `leader` if it has one, and precinct_votes, which is null without vote counts."""
+    front = "filter(counts, c -> c.option_votes = array_max(counts.option_votes) and c.option_votes > 0)"
+    return computed_once(with_vote_counts(latest), front=F.expr(front)).selectExpr(
+        *CONTEST_PRECINCT,
+        "if(size(front) = 1, get(front, 0).option_name, null) as leader",
+        "if(size(counts) > 0, precinct_votes, null) as precinct_votes",
+    )
+
+
+def precinct_activity(reports: DataFrame) -> DataFrame:
+    """Per election, quarter hour and precinct: its distinct usable reports and how late they came."""
+    delay = F.unix_micros("received_at") - F.unix_micros("reported_at")
+    return (
+        reports.select("report_id", *ELECTION_PRECINCT, "reported_at", delay.alias("delay"))
+        .dropna()
+        .dropDuplicates(["report_id"])
+        .withColumn("window_start", F.window("reported_at", QUARTER_HOUR).start)
+        .groupBy("election_id", "window_start", "precinct_id")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(F.col("delay") > LATE_AFTER_SECONDS * _MICROS).alias("late_reports"),
+            F.max("delay").alias("max_delay"),
+        )
+    )
+
+
+def overvotes(usable: DataFrame) -> DataFrame:
+    """Each vote report that exceeds the ballots of a turnout report sent at about the same time.
+
+    Time is cut into slots as long as the tolerance and made part of the join key, so a report meets only
+    the reports of three slots and not its precinct's whole history.
+    """
+    tolerance = MATCH_WITHIN_SECONDS * _MICROS
+    slot = f"floor(unix_micros(reported_at) / {tolerance})"
+    votes = (
+        with_vote_counts(usable)
+        .where("size(counts) > 0")
+        .selectExpr(
+            *CONTEST_PRECINCT,
+            "report_id as vote_report_id",
+            "precinct_votes as votes",
+            "unix_micros(reported_at) as voted_at",
+            f"{slot} as slot",
+        )
+        .dropDuplicates(["vote_report_id"])
+    )
+    ballots = (
+        usable.selectExpr("*", "inline(counts)")
+        .where(F.col("option_name") == BALLOTS)
+        .selectExpr(*ELECTION_PRECINCT, "report_id as turnout_report_id", "option_votes as ballots", "reported_at")
+        .dropDuplicates(["turnout_report_id"])
+        .withColumn("slot", F.explode(F.expr(f"sequence({slot} - 1, {slot} + 1)")))
+    )
+    return (
+        votes.join(ballots, [*ELECTION_PRECINCT, "slot"])
+        .where(f"abs(voted_at - unix_micros(reported_at)) <= {tolerance}")
+        .where("vote_report_id != turnout_report_id and votes > ballots")
+        .select("vote_report_id", "turnout_report_id", *CONTEST_PRECINCT, "votes", "ballots")
+    )
+
+
+def reporting_windows(activity: DataFrame) -> DataFrame:
+    """`precinct_activity` summed per election and quarter hour."""
+    return activity.groupBy("election_id", "window_start").agg(
+        F.sum("reports").alias("report_count"),
+        F.count("*").alias("precinct_count"),
+        F.sum("late_reports").alias("late_count"),
+        F.expr(f"(max(max_delay) - pmod(max(max_delay), {_MICROS})) div {_MICROS}").alias("max_delay_seconds"),
+    )
+
+
+def contributions(latest: DataFrame, sign: int) -> DataFrame:
+    """What reports add to the scoreboard, or with `sign` -1 what withdrawing them takes off it.
+
+    Rows hold `votes` and `precincts` per option. The row without an option counts the contest's precincts.
+    """
+    with_contest_row = "array_append(counts, struct(string(null) as option_name, 0L as option_votes))"
+    return (
+        with_vote_counts(latest)
+        .where("size(counts) > 0")
+        .selectExpr(*CONTEST, f"inline({with_contest_row})")
+        .selectExpr(*CONTEST_OPTION, f"{sign} * option_votes as votes", f"{sign}L as precincts")
+    )
+
+
+def scoreboard(totals: DataFrame) -> DataFrame:
+    """Votes, share, precincts reporting and leader, from summed `contributions`."""
+    reporting = F.max("precincts").over(Window.partitionBy(*CONTEST))
+    options = totals.withColumn("precincts_reporting", reporting).where("option_name is not null and precincts > 0")
+    return with_places(with_vote_share(options, CONTEST), CONTEST).selectExpr(
+        *CONTEST_OPTION, "votes", "vote_share", "precincts_reporting", "is_winner as is_leading"
+    )
+
+
+def movements(quarter_hours: DataFrame, sign: int) -> DataFrame:
+    """How precincts' `latest_by_quarter_hour` move each option's `votes` at each as_of, times `sign`.
+
+    A report adds its votes at its own as_of and takes them back at its precinct's next one.
+    """
+    until = F.lead("as_of").over(Window.partitionBy(*CONTEST_PRECINCT).orderBy("as_of"))
+    return (
+        with_vote_counts(quarter_hours)
+        .withColumn("until", until)
+        .selectExpr(*CONTEST, "counts", f"stack(2, as_of, {sign}, until, {-sign}) as (as_of, sign)")
+        .where("as_of is not null")
+        .selectExpr("*", "inline_outer(counts)")
+        .selectExpr(*CONTEST_OPTION, "as_of", "sign * coalesce(option_votes, 0) as votes")
+    )
+
+
+def leaders_over_time(moves: DataFrame) -> DataFrame:
+    """From summed `movements`: each contest's leader at each as_of, and the leader the time before."""
+    in_time = Window.partitionBy(*CONTEST).orderBy("as_of")
+    option_in_time = Window.partitionBy(*CONTEST_OPTION).orderBy("as_of")
+    turns = moves.withColumn("turn", F.dense_rank().over(in_time))
+    # An option's total stands from the turn that moved it until the next such turn.
+    last_turn = F.coalesce(F.lead("turn").over(option_in_time) - 1, F.max("turn").over(Window.partitionBy(*CONTEST)))
+    totals = turns.withColumns({"votes": F.sum("votes").over(option_in_time), "last_turn": last_turn})
+    standing = totals.withColumn("turn", F.explode(F.sequence("turn", "last_turn")))
+    return top_two(standing, [*CONTEST, "turn"], as_of=F.max("as_of")).select(
+        *CONTEST,
+        "as_of",
+        F.col("winner").alias("leader"),
+        F.lag("winner").over(in_time).alias("previous_leader"),
+        F.expr("if(winner is null, null, top_votes)").alias("leader_votes"),
+    )
+
+
+def count_drops(history: DataFrame) -> DataFrame:
+    """Each report with previous_report_id and `drops`: the counts that are lower than in that report."""
+    drops = """
+        filter(
+            map_values(map_zip_with(
+                map_from_entries(previous.counts),
+                map_from_entries(counts),
+                (name, before, now) -> struct(
+                    name as option_name, coalesce(before, 0) as previous_votes, coalesce(now, 0) as option_votes))),
+            change -> change.option_votes < change.previous_votes)"""
+    return with_previous(history, CONTEST_PRECINCT, REPORT_ORDER, ["report_id", "counts"]).selectExpr(
+        "report_id", *CONTEST_PRECINCT, "previous.report_id as previous_report_id", f"{drops} as drops"
+    )

@@ -1,0 +1,86 @@
+"""From wide records to tall results: a row per precinct and option."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyward import schemas
+from tallyward.functions.numbers import COUNT_PATTERN, PERCENT_PATTERN, clean_percent, clean_votes
+from tallyward.functions.text import blank_to_null
+from tallyward.operators.contest_files import loadable_blocks, read_records
+
+WIDE_RECORD = "wide_record"
+OVERFLOW = "overflow"
+
+
+def _cell(index: str) -> Column:
+    return F.get("cells", F.col(index))
+
+
+def unpivot_records(records: DataFrame) -> DataFrame:
+    """A row per record and option, with cleaned counts. `reason` is null unless the row must not load.
+
+    An option's percent comes from its own record, so repeated and missing precinct ids cannot misalign it.
+    """
+    place = {name: blank_to_null(_cell(f"{name}_at")) for name in ("precinct_id", "ward", "precinct")}
+    located = records.withColumns({**place, "total_votes": clean_votes(_cell("total_at"))})
+    rows = located.select("*", F.posexplode("option_cells").alias("option_no", "option")).withColumns(
+        {
+            "option_name": F.col("option.name"),
+            "option_votes": clean_votes(_cell("option.votes_at")),
+            "option_percent": clean_percent(_cell("option.percent_at")),
+        }
+    )
+    overflows = F.expr("total_votes is null or option_votes is null")
+    reason = F.when(F.col("is_wide"), WIDE_RECORD).when(overflows, OVERFLOW)
+    return rows.withColumn("reason", reason).drop("option_cells", "line", "cells", "option", "is_wide")
+
+
+def conform_results(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`rows` with exactly the results table's columns and types, and `keep`. Absent columns are null."""
+    present = set(rows.columns)
+    columns = [
+        (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(schemas.RESULTS)
+    ]
+    return rows.select(*columns, *keep)
+
+
+def union_results(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def lossy_cells(files: DataFrame, classified: DataFrame) -> DataFrame:
+    """Every cell that `unpivot_records` would not take as written, and every record that is too wide."""
+
+    def check(name: Column, index: Column, is_count: bool) -> Column:
+        return F.struct(name.alias("column_name"), index.alias("index"), F.lit(is_count).alias("is_count"))
+
+    checks = F.concat(
+        F.array(check(F.lit("total"), F.col("total_at"), True)),
+        F.transform("option_cells", lambda option: check(option["name"], option.votes_at, True)),
+        F.transform("option_cells", lambda option: check(option.percent_name, option.percent_at, False)),
+    )
+    cells = (
+        read_records(files, loadable_blocks(classified))
+        .select("file_path", "record_no", "is_wide", "cells", F.inline_outer(F.when(~F.col("is_wide"), checks)))
+        .where("is_wide or index >= 0")
+        .withColumn("cell", F.when(~F.col("is_wide"), F.coalesce(_cell("index"), F.lit(""))))
+    )
+    cell, is_count = F.col("cell"), F.col("is_count")
+    as_written = F.when(is_count, cell.rlike(rf"\A{COUNT_PATTERN}\z")).otherwise(
+        cell.rlike(rf"\A{PERCENT_PATTERN}\z")
+    )
+    problem = (
+        F.when(F.col("is_wide"), WIDE_RECORD)
+        .when(cell == "", "empty")
+        .when(~cell.rlike(COUNT_PATTERN), "no_digits")
+        .when(is_count & F.isnull(clean_votes(cell)), OVERFLOW)
+        .when(~as_written, "altered")
+    )
+    findings = cells.select("file_path", "record_no", "column_name", "cell", problem.alias("problem"))
+    return findings.where("problem is not null")

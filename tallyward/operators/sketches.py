@@ -1,0 +1,104 @@
+"""Approximate overviews of the results whose memory does not grow with the archive."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions.numbers import is_finite
+from tallyward.operators.tallies import vote_rows
+from tallyward.runtime import materialize
+from tallyward.schemas import CONTEST, CONTEST_OPTION
+
+# 2^14 registers give a standard error of 0.8% in at most 16 KB.
+SKETCH_PRECISION = 14
+_COUNTED = ("precinct", "contest", "option")
+
+
+def yearly_sketches(results: DataFrame) -> DataFrame:
+    """Per year, the record count and HyperLogLog sketches of the precincts, contests and options."""
+    # Sketches ignore empty text, which is a value here, so each text gets a leading mark.
+    values = (
+        F.concat(F.lit(":"), "precinct_id"),
+        F.xxhash64(*CONTEST),
+        F.concat(F.lit(":"), "option_name"),
+    )
+    sketches = [
+        F.hll_sketch_agg(value, SKETCH_PRECISION).alias(f"{name}_sketch") for name, value in zip(_COUNTED, values)
+    ]
+    return results.groupBy("year").agg(F.count("*").alias("record_count"), *sketches)
+
+
+def distinct_estimates(sketches: DataFrame) -> DataFrame:
+    """Estimates for each year and for all years together, from `yearly_sketches` alone."""
+    merged = [
+        F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate") for name in _COUNTED],
+    ]
+    years = sketches.groupBy("year").agg(*merged).selectExpr("'year' as period_level", "*")
+    overall = sketches.agg(*merged).withColumn("period_level", F.lit("all"))
+    return years.unionByName(overall, allowMissingColumns=True)
+
+
+def share_quantiles(results: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """The range and approximate 10th, 50th and 90th percentile of each option's precinct percents.
+
+    A percentile's rank is off by at most 1 / `accuracy` of the values.
+    """
+    return (
+        vote_rows(results)
+        .where((F.col("total_votes") > 0) & is_finite("option_percent"))
+        .groupBy(*CONTEST_OPTION)
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min("option_percent").alias("min_percent"),
+            F.percentile_approx("option_percent", [0.1, 0.5, 0.9], accuracy).alias("cuts"),
+            F.max("option_percent").alias("max_percent"),
+        )
+        .selectExpr(
+            *CONTEST_OPTION,
+            "value_count",
+            "min_percent",
+            "cuts[0] as p10",
+            "cuts[1] as p50",
+            "cuts[2] as p90",
+            "max_percent",
+        )
+    )
+
+
+def frequent_options(results: DataFrame, min_share: float = 0.002, counters: int = 10_000) -> DataFrame:
+    """The option names with at least `min_share` of all votes.
+
+    Each task keeps a weighted Misra-Gries summary of `counters` names. Such summaries add up (Agarwal et
+    al., 2012), so an estimate falls short by at most 1 / `counters` of all votes and no such name is missed.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"option_name": pa.string(), "votes": pa.int64()})
+        summary, seen = schema.empty_table(), 0
+        for batch in batches:
+            seen += pc.sum(batch["votes"], min_count=0).as_py()
+            both = pa.concat_tables([summary, pa.table(batch.columns, schema=schema)])
+            sums = both.group_by("option_name", use_threads=False).aggregate([("votes", "sum")])
+            votes = sums["votes_sum"].to_numpy()
+            if len(votes) > counters:
+                votes = votes - np.partition(votes, -counters - 1)[-counters - 1]
+            summary = pa.table([sums["option_name"], votes], schema=schema).filter(votes > 0)
+        yield from summary.to_batches()
+        yield pa.record_batch([[None], [seen]], schema=schema)
+
+    weights = vote_rows(results).where("option_votes > 0").selectExpr("option_name", "bigint(option_votes) as votes")
+    # The row without a name carries the exact total.
+    summaries = materialize(weights.mapInArrow(summarize, "option_name string, votes bigint"))
+    all_votes = summaries.where("option_name is null").agg(F.sum("votes")).first()[0] or 0
+    return (
+        summaries.where("option_name is not null")
+        .groupBy("option_name")
+        .agg(F.sum("votes").alias("estimated_votes"))
+        .where(F.col("estimated_votes") >= (min_share - 1 / counters) * all_votes)
+        .withColumn("all_votes", F.lit(all_votes).cast("bigint"))
+    )

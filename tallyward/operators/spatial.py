@@ -1,0 +1,145 @@
+"""Parsed boundaries, and the join that finds which things lie near each other."""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions import measures
+from tallyward.functions.shapes import point_count, shape_from_wkt
+from tallyward.operators.relational import computed_once, fan_out, keep_first, lookup
+from tallyward.runtime import materialize
+
+# The finest grid has cells of 2^-30 degrees, a tenth of a millimetre.
+_FINEST_LEVEL = -30
+
+
+def with_shape(rows: DataFrame) -> DataFrame:
+    """Add `shape`, parsed from geometry_wkt; null where that is no shape."""
+    return computed_once(rows, shape=shape_from_wkt("geometry_wkt"))
+
+
+def shaped(rows: DataFrame) -> DataFrame:
+    """The rows whose geometry_wkt is a shape, with that `shape`."""
+    return with_shape(rows).where("shape is not null")
+
+
+def measure(boundaries: DataFrame) -> DataFrame:
+    """Counts, area, perimeter, centroid, compactness and bounding box of every boundary."""
+    sized = computed_once(
+        with_shape(boundaries),
+        area=measures.area("shape"),
+        perimeter=measures.perimeter("shape"),
+        box=measures.bounding_box("shape"),
+    )
+    return computed_once(sized, centre=measures.centroid("shape", F.col("area"))).select(
+        "precinct_geometry_id",
+        F.array_size("shape").alias("polygon_count"),
+        F.expr("array_size(flatten(shape)) - array_size(shape)").alias("hole_count"),
+        point_count("shape").alias("point_count"),
+        "area",
+        "perimeter",
+        F.expr("centre.x as centroid_lon"),
+        F.expr("centre.y as centroid_lat"),
+        measures.compactness(F.col("area"), F.col("perimeter")).alias("compactness"),
+        F.expr("box.min_x as min_lon"),
+        F.expr("box.min_y as min_lat"),
+        F.expr("box.max_x as max_lon"),
+        F.expr("box.max_y as max_lat"),
+    )
+
+
+@dataclass(frozen=True)
+class Shapes:
+    """Boundaries with the copies of a shape collapsed, so that geometry is worked out once for them all.
+
+    `distinct` has a row per vintage and shape: shape_id, precinct_id, valid_from_year, shape, area and box.
+    A shape takes the ids of its copy with the greatest precinct_geometry_id. `members` maps the
+    precinct_geometry_id of every row that has a shape to its shape_id.
+    """
+
+    distinct: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def of(cls, boundaries: DataFrame) -> Self:
+        digest = F.unhex(F.sha2(F.concat_ws(" ", "valid_from_year", "geometry_wkt"), 256))
+        rows = boundaries.where("geometry_wkt is not null").withColumn("digest", digest)
+        firsts = fan_out(keep_first(rows, ["digest"], [F.desc("precinct_geometry_id")]), "precinct_geometry_id")
+        distinct = materialize(
+            shaped(firsts).select(
+                F.col("precinct_geometry_id").alias("shape_id"),
+                "digest",
+                "precinct_id",
+                "valid_from_year",
+                "shape",
+                measures.area("shape").alias("area"),
+                measures.bounding_box("shape").alias("box"),
+            )
+        )
+        ids = distinct.select("digest", "shape_id")
+        members = lookup(rows.select("precinct_geometry_id", "digest"), ids, ["digest"], "inner")
+        return cls(distinct.drop("digest"), members.drop("digest"))
+
+    def for_all_copies(self, rows: DataFrame, *id_columns: str) -> DataFrame:
+        """Repeat `rows` for each copy, replacing the shape_id in `id_columns` by its precinct_geometry_id."""
+        for column in id_columns:
+            copies = self.members.toDF(column, "_shape_id")
+            rows = lookup(rows.withColumnRenamed(column, "_shape_id"), copies, ["_shape_id"], "inner").select(*rows.columns)
+        return rows
+
+
+def _level(box: str) -> Column:
+    extent = f"greatest({box}.max_x - {box}.min_x, {box}.max_y - {box}.min_y, pow(2, {_FINEST_LEVEL}))"
+    return F.expr(f"int(least(ceil(log2({extent})), 1023))")
+
+
+def _cell(coordinate: str) -> str:
+    return f"floor({coordinate} / pow(2, _level))"
+
+
+def join_boxes(left: DataFrame, left_box: str, right: DataFrame, right_box: str, keys: list[str]) -> DataFrame:
+    """Each pair of rows with equal `keys` whose boxes touch or overlap, once. Both inputs are read twice.
+
+    There is a grid for each power of two. A box lives in the finest grid where it spans at most four
+    cells, and visits the other side's coarser grids. Pairs meet in the grid of the larger box through an
+    equi-join on the cell, so small and huge boxes mix freely and no cell size has to be chosen.
+    """
+    levels = left.select(F.lit("left"), _level(left_box)).union(right.select(F.lit("right"), _level(right_box)))
+    # At most a row per side and power of two.
+    in_use = levels.distinct().collect()
+
+    def cells(rows: DataFrame, box: str, side: str, visits: str) -> DataFrame:
+        others = ", ".join(f"('{host}', {level})" for host, level in sorted(in_use) if host != side)
+        grids = f"""
+            inline(array_append(
+                filter(cast(array({others}) as array<struct<_host string, _level int>>), g -> g._level {visits} _own),
+                struct('{side}' as _host, _own as _level)))"""
+        placed = rows.withColumn("_own", _level(box)).selectExpr("* except (_own)", grids)
+        for axis in "xy":
+            span = f"sequence({_cell(f'{box}.min_{axis}')}, {_cell(f'{box}.max_{axis}')})"
+            placed = placed.selectExpr("*", f"explode({span}) as _{axis}")
+        return placed
+
+    # A pair counts only in the cell that holds the south-west corner of the boxes' common part.
+    meet_here = " and ".join(
+        f"{left_box}.min_{axis} <= {right_box}.max_{axis} and {right_box}.min_{axis} <= {left_box}.max_{axis} "
+        f"and _{axis} = {_cell(f'greatest({left_box}.min_{axis}, {right_box}.min_{axis})')}"
+        for axis in "xy"
+    )
+    grid = ["_host", "_level", "_x", "_y"]
+    pairs = lookup(
+        cells(left, left_box, "left", ">"), cells(right, right_box, "right", ">="), [*keys, *grid], "inner", F.expr(meet_here)
+    )
+    return pairs.drop(*grid)
+
+
+def shapes_containing(points: DataFrame, shapes: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of `points`, once for each shape_id with equal `keys` that contains their `point`."""
+    x, y = F.col("point.x"), F.col("point.y")
+    spots = points.withColumn("spot", measures.make_box(x, y, x, y))
+    near = join_boxes(spots, "spot", shapes.select(*keys, "shape_id", "box"), "box", keys)
+    tried = lookup(fan_out(near, "point"), shapes.select("shape_id", "shape"), ["shape_id"], "inner")
+    inside = computed_once(tried, is_inside=measures.contains("shape", F.col("point"))).where("is_inside")
+    return inside.select(*points.columns, "shape_id")

@@ -1,0 +1,178 @@
+"""Who won where: tallies of the results table by contest, ward and precinct.
+
+Every tally sums before it shuffles. Windows and lists then span only the options of one ballot question,
+so a contest with a third of all rows costs no more than its share.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions.numbers import share
+from tallyward.operators.relational import first_rows, lookup
+from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, TURNOUT_OPTIONS
+
+
+def is_vote(option_name: Column | str = "option_name") -> Column:
+    """Whether an option counts votes, and not voters."""
+    return ~(F.col(option_name) if isinstance(option_name, str) else option_name).isin(TURNOUT_OPTIONS)
+
+
+def vote_rows(results: DataFrame) -> DataFrame:
+    return results.where(is_vote())
+
+
+def located_vote_rows(results: DataFrame) -> DataFrame:
+    """The vote rows that name their precinct."""
+    return vote_rows(results).where("precinct_id is not null")
+
+
+def option_totals(rows: DataFrame, area: Sequence[str], *also: Column) -> DataFrame:
+    """`votes` per area and option, with any further aggregates."""
+    return rows.groupBy(*area, "option_name").agg(F.sum("option_votes").alias("votes"), *also)
+
+
+def with_vote_share(totals: DataFrame, area: Sequence[str]) -> DataFrame:
+    """Add each option's share of its area's votes; null where the area has none."""
+    return totals.withColumn("vote_share", share("votes", F.sum("votes").over(Window.partitionBy(*area))))
+
+
+def with_places(totals: DataFrame, area: Sequence[str]) -> DataFrame:
+    """Add `place`, which ties share, and `is_winner`, which takes votes and first place alone."""
+    by_votes = Window.partitionBy(*area).orderBy(F.desc("votes"))
+    level_or_ahead = F.count("*").over(by_votes)
+    return totals.withColumns(
+        {"place": F.rank().over(by_votes), "is_winner": (level_or_ahead == 1) & (F.col("votes") > 0)}
+    )
+
+
+def top_two(totals: DataFrame, area: Sequence[str], **also: Column) -> DataFrame:
+    """A row per area: leader, runner_up, their votes, area_votes, and `winner` unless it is tied or empty.
+
+    `also` are further aggregates over the area's options.
+    """
+    by_votes = Window.partitionBy(*area).orderBy(F.desc("votes"), "option_name")
+    whole = by_votes.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = totals.select(
+        *area,
+        F.col("option_name").alias("leader"),
+        F.col("votes").alias("top_votes"),
+        F.lead("option_name").over(by_votes).alias("runner_up"),
+        F.lead("votes", 1, 0).over(by_votes).alias("second_votes"),
+        F.sum("votes").over(whole).alias("area_votes"),
+        *[aggregate.over(whole).alias(name) for name, aggregate in also.items()],
+        F.row_number().over(by_votes).alias("_rank"),
+    )
+    winner = F.expr("if(top_votes > greatest(second_votes, 0), leader, null)")
+    return ranked.where("_rank = 1").drop("_rank").withColumn("winner", winner)
+
+
+def precinct_shares(results: DataFrame) -> DataFrame:
+    """vote_share per contest, precinct and option, wherever the precinct cast votes in the contest."""
+    totals = option_totals(located_vote_rows(results), CONTEST_PRECINCT)
+    return with_vote_share(totals, CONTEST_PRECINCT).where("vote_share is not null").drop("votes")
+
+
+def standings(results: DataFrame) -> DataFrame:
+    """Votes, share, place and winner of every contest."""
+    return with_places(with_vote_share(option_totals(vote_rows(results), CONTEST), CONTEST), CONTEST)
+
+
+def precinct_winners(results: DataFrame) -> DataFrame:
+    """Who carried each precinct in each contest, and by what margin."""
+    return top_two(option_totals(located_vote_rows(results), CONTEST_PRECINCT), CONTEST_PRECINCT).select(
+        *CONTEST_PRECINCT,
+        "winner",
+        "top_votes",
+        "second_votes",
+        F.col("area_votes").alias("precinct_votes"),
+        share(F.expr("top_votes - second_votes"), "area_votes").alias("margin"),
+    )
+
+
+def ward_rollup(results: DataFrame) -> DataFrame:
+    """Votes, precincts and share of each option by ward and contest-wide."""
+    totals = (
+        vote_rows(results)
+        .groupingSets([[*CONTEST_OPTION, "ward"], CONTEST_OPTION], *CONTEST_OPTION, "ward")
+        .agg(
+            F.when(F.grouping("ward") == 0, "ward").otherwise("contest").alias("area_level"),
+            F.sum("option_votes").alias("votes"),
+            F.count_distinct("precinct_id").alias("precinct_count"),
+        )
+    )
+    area = [*CONTEST, "area_level", "ward"]
+    return with_vote_share(totals.select(*area, "option_name", "votes", "precinct_count"), area)
+
+
+def referendum_outcomes(results: DataFrame) -> DataFrame:
+    """The outcome of every contest whose options are all yes or no, with the precincts each side carried."""
+    is_yes, is_no = (F.col("option_name").rlike(rf"(?i)\A *{side} *\z") for side in ("yes", "no"))
+    precincts = (
+        vote_rows(results)
+        .groupBy(*CONTEST_PRECINCT)
+        .agg(
+            F.sum(F.when(is_yes, F.col("option_votes")).otherwise(0)).alias("ayes"),
+            F.sum(F.when(is_no, F.col("option_votes")).otherwise(0)).alias("noes"),
+            F.bool_and(is_yes | is_no).alias("is_question"),
+        )
+    )
+    contests = precincts.groupBy(*CONTEST).agg(
+        F.sum("ayes").alias("yes_votes"),
+        F.sum("noes").alias("no_votes"),
+        F.expr("count_if(precinct_id is not null and ayes > noes)").alias("yes_precincts"),
+        F.expr("count_if(precinct_id is not null and noes > ayes)").alias("no_precincts"),
+        F.bool_and("is_question").alias("is_question"),
+    )
+    outcome = "case when yes_votes > no_votes then 'passed' when yes_votes < no_votes then 'failed' else 'tied' end"
+    return contests.where("is_question").select(
+        *CONTEST,
+        "yes_votes",
+        "no_votes",
+        share("yes_votes", F.expr("yes_votes + no_votes")).alias("yes_share"),
+        F.expr(outcome).alias("outcome"),
+        "yes_precincts",
+        "no_precincts",
+    )
+
+
+def closest_contests(results: DataFrame, per_year: int = 10) -> DataFrame:
+    """The contests of each year with the smallest lead, as a share of their votes."""
+    totals = option_totals(vote_rows(results), CONTEST, F.max("year").alias("option_year"))
+    margins = (
+        top_two(totals, CONTEST, year=F.max("option_year"))
+        .where("year is not null and runner_up is not null and area_votes > 0")
+        .withColumn("margin_votes", F.expr("top_votes - second_votes"))
+        .withColumn("margin_share", share("margin_votes", "area_votes"))
+    )
+    return first_rows(margins, ["year"], ["margin_share", *CONTEST], per_year, "closeness_rank").select(
+        "year", "closeness_rank", *CONTEST, "leader", "runner_up", "margin_votes", "margin_share"
+    )
+
+
+def bellwethers(results: DataFrame) -> DataFrame:
+    """How often each precinct backed the overall winner, and how closely it mirrored the winner's share."""
+    decided = (
+        top_two(option_totals(vote_rows(results), CONTEST), CONTEST)
+        .where("runner_up is not null and top_votes > second_votes")
+        .select(*CONTEST, "leader", F.try_divide("top_votes", "area_votes").alias("overall_share"))
+    )
+    local = (
+        lookup(option_totals(located_vote_rows(results), CONTEST_PRECINCT), decided, CONTEST, "inner")
+        .groupBy(*CONTEST_PRECINCT)
+        .agg(
+            F.expr("sum(if(option_name = leader, votes, 0))").alias("leader_votes"),
+            F.expr("max(if(option_name = leader, 0, votes))").alias("rival_votes"),
+            F.sum("votes").alias("precinct_votes"),
+            F.max("overall_share").alias("overall_share"),
+        )
+        .where("precinct_votes > 0")
+    )
+    agreed = F.expr("count_if(leader_votes > rival_votes)")
+    return local.groupBy("precinct_id").agg(
+        F.count("*").alias("contest_count"),
+        agreed.alias("agreed_count"),
+        (agreed / F.count("*")).alias("agreement_rate"),
+        F.expr("avg(abs(leader_votes / precinct_votes - overall_share))").alias("mean_share_gap"),
+    )

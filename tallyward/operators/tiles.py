@@ -1,0 +1,39 @@
+"""Boundaries by web map tile."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions.measures import bounding_box, mercator_x, mercator_y
+from tallyward.operators.relational import computed_once
+from tallyward.operators.spatial import shaped
+
+ZOOMS = (10, 12, 14)
+
+
+def on_web_map(boundaries: DataFrame) -> DataFrame:
+    """The boundaries that lie wholly on the web map, with `shape` and `box`."""
+    boxed = computed_once(shaped(boundaries), box=bounding_box("shape"))
+    return boxed.where("box.min_x > -180 and box.max_x < 180 and box.min_y > -85 and box.max_y < 85")
+
+
+def with_tiles(boxed: DataFrame, zooms: Sequence[int]) -> DataFrame:
+    """Each row once for every zoom, tile_x and tile_y that its `box` covers."""
+
+    def tiles(low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(*[F.floor(end * F.pow(2, "zoom")).cast("int") for end in (low, high)]))
+
+    box = F.col("box")
+    return (
+        boxed.withColumn("zoom", F.explode(F.lit(list(zooms))))
+        .withColumn("tile_x", tiles(mercator_x(box.min_x), mercator_x(box.max_x)))
+        .withColumn("tile_y", tiles(mercator_y(box.max_y), mercator_y(box.min_y)))
+    )
+
+
+def tile_index(boundaries: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+    """The boundaries that a map has to fetch for each tile."""
+    return with_tiles(on_web_map(boundaries), zooms).select(
+        "zoom", "tile_x", "tile_y", "precinct_geometry_id", "valid_from_year"
+    )

@@ -1,0 +1,104 @@
+"""Turnout: ballots cast against voters registered."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.functions.labels import primary_party
+from tallyward.functions.numbers import share
+from tallyward.functions.text import parse_day
+from tallyward.operators.relational import lookup
+from tallyward.operators.tallies import located_vote_rows
+from tallyward.schemas import (
+    BALLOTS,
+    CONTEST,
+    CONTEST_PRECINCT,
+    ELECTION_PRECINCT,
+    REGISTERED,
+    TURNOUT_OPTIONS,
+)
+
+
+def precinct_counts(results: DataFrame, *also: Column) -> DataFrame:
+    """A row per election and precinct with registered, ballots and turnout, each null if it has none."""
+    sums = [
+        F.sum(F.when(F.col("option_name") == name, F.col("option_votes"))).alias(name) for name in TURNOUT_OPTIONS
+    ]
+    counts = results.where("precinct_id is not null").groupBy(*ELECTION_PRECINCT).agg(*sums, *also)
+    return counts.withColumn("turnout", share(BALLOTS, REGISTERED))
+
+
+def precinct_turnout(results: DataFrame, *also: Column) -> DataFrame:
+    """The rows of `precinct_counts` that have a turnout. `also` are aggregates over their turnout rows."""
+    counted = results.where(F.col("option_name").isin(TURNOUT_OPTIONS))
+    return precinct_counts(counted, *also).where("turnout is not null")
+
+
+def precinct_ballots(results: DataFrame) -> DataFrame:
+    """`ballots` per election and precinct, wherever they were counted."""
+    return precinct_counts(results.where(F.col("option_name") == BALLOTS)).select(*ELECTION_PRECINCT, BALLOTS)
+
+
+def election_years(results: DataFrame) -> DataFrame:
+    """Each election's year: the greatest among its rows."""
+    return results.groupBy("election_id").agg(F.max("year").alias("year"))
+
+
+def election_days(results: DataFrame) -> DataFrame:
+    """Each dated election's election_day: the latest real date among its rows."""
+    dates = results.select("election_id", "election_date").distinct()
+    return dates.groupBy("election_id").agg(F.max(parse_day("election_date")).alias("election_day")).dropna()
+
+
+def rollup(results: DataFrame) -> DataFrame:
+    """Registered voters, ballots and turnout of every election, by ward and in total."""
+    totals = (
+        precinct_turnout(results, F.max("ward").alias("ward"))
+        .groupingSets([["election_id", "ward"], ["election_id"]], "election_id", "ward")
+        .agg(
+            F.when(F.grouping("ward") == 0, "ward").otherwise("election").alias("area_level"),
+            F.count("*").alias("precinct_count"),
+            *[F.sum(name).alias(name) for name in TURNOUT_OPTIONS],
+        )
+    )
+    turnout = share(BALLOTS, REGISTERED).alias("turnout")
+    return totals.select("election_id", "area_level", "ward", "precinct_count", *TURNOUT_OPTIONS, turnout)
+
+
+def rolloff(results: DataFrame) -> DataFrame:
+    """For each contest, the share of ballots in its precincts that skipped it."""
+    cast = located_vote_rows(results).groupBy(*CONTEST_PRECINCT).agg(F.sum("option_votes").alias("votes"))
+    return (
+        lookup(cast, precinct_ballots(results).where("ballots > 0"), ELECTION_PRECINCT, "inner")
+        .groupBy(*CONTEST)
+        .agg(F.count("*").alias("precinct_count"), F.sum(BALLOTS).alias(BALLOTS), F.sum("votes").alias("votes"))
+        .withColumn("rolloff", F.expr("(ballots - votes) / ballots"))
+    )
+
+
+def changes(results: DataFrame, moving_span: int = 3) -> DataFrame:
+    """Each precinct's turnout with its change from the election before and a moving average."""
+    history = Window.partitionBy("precinct_id").orderBy("election_day", "election_id")
+    return lookup(precinct_turnout(results), election_days(results), ["election_id"], "inner").select(
+        "precinct_id",
+        "election_id",
+        "election_day",
+        "turnout",
+        F.lag("election_id").over(history).alias("previous_election_id"),
+        (F.col("turnout") - F.lag("turnout").over(history)).alias("turnout_change"),
+        F.avg("turnout").over(history.rowsBetween(1 - moving_span, 0)).alias("moving_turnout"),
+    )
+
+
+def primary_split(results: DataFrame, elections: DataFrame) -> DataFrame:
+    """Each party's share of the ballots that a precinct's voters took in one day's primaries."""
+    primaries = elections.select(
+        "election_key", parse_day("election_date").alias("election_day"), primary_party("label").alias("party")
+    ).dropna()
+    ballots = precinct_ballots(results).withColumn("election_key", F.col("election_id").cast("string"))
+    all_parties = F.sum(BALLOTS).over(Window.partitionBy("election_day", "precinct_id"))
+    return (
+        lookup(ballots, primaries, ["election_key"], "inner")
+        .groupBy("election_day", "precinct_id", "party")
+        .agg(F.sum(BALLOTS).alias(BALLOTS))
+        .withColumn("party_share", share(BALLOTS, all_parties))
+    )

@@ -1,0 +1,41 @@
+"""The merged turnout sheet: a row per precinct with counts and an outline, all delivered as text."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions.numbers import strict_double, strict_int
+from tallyward.functions.shapes import point_count
+from tallyward.operators.overlay import locate
+from tallyward.operators.spatial import with_shape
+
+
+def typed_sheet(sheet: DataFrame) -> DataFrame:
+    """The sheet with typed cells, null where they do not parse. Text that is no shape moves to bad_geometry."""
+    has_shape = F.isnotnull("shape")
+    return with_shape(sheet).select(
+        *[strict_double(name).alias(name) for name in ("shape_leng", "shape_area")],
+        "ward_preci",
+        *[strict_int(name).alias(name) for name in ("ward", "precinct")],
+        F.when(has_shape, F.col("geometry_wkt")).alias("geometry_wkt"),
+        point_count("shape").alias("point_count"),
+        *[strict_int(name).alias(name) for name in ("registered_voters", "ballots_cast")],
+        strict_double("turnout").alias("turnout"),
+        "ward_precinct",
+        F.when(~has_shape, F.col("geometry_wkt")).alias("bad_geometry"),
+    )
+
+
+def turnout_map(typed: DataFrame) -> DataFrame:
+    """What a map of the sheet needs."""
+    return typed.select("ward", "precinct", "turnout", F.col("geometry_wkt").alias("geometry"))
+
+
+def match_by_location(sheet: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The stored precinct under each sheet row in each vintage, and whether their ids agree."""
+    return locate(sheet.select("ward_preci", "geometry_wkt"), boundaries).selectExpr(
+        "ward_preci",
+        "valid_from_year",
+        "precinct_geometry_id",
+        "precinct_id",
+        "coalesce(ward_preci = precinct_id, false) as same_id",
+    )

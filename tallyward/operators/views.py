@@ -1,0 +1,71 @@
+"""The standard overviews of the results table. The three views do not tell same-day elections apart."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAPPING_KEY = ["year", "contest_id", "contest_name", "precinct_id", "ward", "precinct", "option_name"]
+
+
+def in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """`rows` sorted ascending, nulls last."""
+    return rows.orderBy(*map(F.asc_nulls_last, columns))
+
+
+def election_summary(results: DataFrame) -> DataFrame:
+    """Contest ids and precincts per election day."""
+    summary = results.groupBy("year", "election_date").agg(
+        F.count_distinct("contest_id").alias("contest_count"),
+        F.count_distinct("precinct_id").alias("precinct_count"),
+    )
+    return in_order(summary, "year", "election_date")
+
+
+def contest_summary(results: DataFrame) -> DataFrame:
+    """Precincts and summed precinct totals per contest.
+
+    A precinct's total stands on each option's row, so a three-way contest of 25 votes reports 75. Use
+    `tallies.standings` for the votes that were cast.
+    """
+    summary = results.groupBy("contest_id", "contest_name", "year", "election_date").agg(
+        F.count_distinct("precinct_id").alias("precinct_count"), F.sum("total_votes").alias("total_votes")
+    )
+    return in_order(summary, "year", "contest_id")
+
+
+def mapping_totals(results: DataFrame) -> DataFrame:
+    """Votes per year, contest, precinct and option, in no order."""
+    return results.groupBy(*MAPPING_KEY).agg(
+        F.sum("option_votes").alias("total_option_votes"), F.sum("total_votes").alias("precinct_total_votes")
+    )
+
+
+def mapping_data(results: DataFrame) -> DataFrame:
+    """`mapping_totals` in reading order."""
+    return in_order(mapping_totals(results), "year", "contest_id", "precinct_id", "option_name")
+
+
+def load_stats(results: DataFrame) -> DataFrame:
+    """One row: distinct elections, distinct contest ids and records."""
+    contests = results.groupBy("election_id", "contest_id").count()
+    return contests.agg(
+        F.count_distinct("election_id").alias("elections"),
+        F.count_distinct("contest_id").alias("contests"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("records"),
+    )
+
+
+def id_ranges(results: DataFrame) -> DataFrame:
+    """Each election's rows, contests, votes and range of result ids."""
+    return results.groupBy("election_id").agg(
+        F.count("*").alias("result_rows"),
+        F.count_distinct("contest_id").alias("contest_count"),
+        F.sum("option_votes").alias("option_votes"),
+        F.min("result_id").alias("first_result_id"),
+        F.max("result_id").alias("last_result_id"),
+    )
+
+
+def publish_views(results: DataFrame) -> None:
+    """Make the three overviews available to `spark.sql` under their own names."""
+    for view in (election_summary, contest_summary, mapping_data):
+        view(results).createOrReplaceTempView(view.__name__)

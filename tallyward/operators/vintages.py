@@ -1,0 +1,163 @@
+"""Boundaries over time: which one was in force in a year, and how well they cover the results."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.operators.layers import ZERO_ID
+from tallyward.operators.relational import computed_once, first_rows, lookup
+from tallyward.operators.tallies import is_vote
+from tallyward.operators.views import in_order, mapping_totals
+
+_OPEN_END = 2**31 - 1
+_RANGE = ["precinct_id", "first_year", "last_year"]
+
+
+def _year_ranges(boundaries: DataFrame) -> DataFrame:
+    """The boundaries that hold at least one year, with a closed range."""
+    return boundaries.selectExpr(
+        "precinct_geometry_id",
+        "precinct_id",
+        "bigint(valid_from_year) as first_year",
+        f"coalesce(valid_to_year, {_OPEN_END}L) as last_year",
+    ).where("first_year <= last_year")
+
+
+def periods_in_force(boundaries: DataFrame) -> DataFrame:
+    """Each precinct's years, cut into periods that do not overlap, with the precinct_geometry_id in force.
+
+    Where stored ranges overlap, the greatest id is in force. Rows with equal years are merged first, so
+    a precinct's list has one entry per distinct range however often its id is repeated.
+    """
+    ranges = (
+        _year_ranges(boundaries)
+        .groupBy(*_RANGE)
+        .agg(F.max("precinct_geometry_id").alias("id"))
+        .groupBy("precinct_id")
+        .agg(F.collect_list(F.struct("id", "first_year", "last_year")).alias("ranges"))
+    )
+    cuts = "sort_array(array_union(ranges.first_year, transform(ranges.last_year, year -> year + 1)))"
+    periods = """
+        inline(transform(slice(cuts, 2, size(cuts)), (next_cut, i) -> struct(
+            cuts[i] as first_year,
+            next_cut - 1 as last_year,
+            array_max(filter(ranges, r -> r.first_year <= cuts[i] and cuts[i] <= r.last_year)).id
+                as precinct_geometry_id)))"""
+    return (
+        computed_once(ranges, cuts=F.expr(cuts))
+        .selectExpr("precinct_id", periods)
+        .where("precinct_geometry_id is not null")
+    )
+
+
+def with_boundary(rows: DataFrame, periods: DataFrame, how: str = "left") -> DataFrame:
+    """Join rows with a precinct_id and a year to `periods_in_force`. No row can match twice."""
+    in_force = F.expr("first_year <= year and year <= last_year")
+    return lookup(rows, periods, ["precinct_id"], how, where=in_force).drop("first_year", "last_year")
+
+
+def results_with_geometry(results: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Votes per precinct and option, with the boundary of their year if there is one.
+
+    Votes are summed first, so outlines are never shuffled along with them.
+    """
+    outlines = boundaries.select("precinct_geometry_id", "valid_from_year", "geometry_wkt")
+    return with_boundary(mapping_totals(results), periods_in_force(boundaries).join(outlines, "precinct_geometry_id"))
+
+
+def coverage(results: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Per year: the precincts and votes that cannot be mapped, and the boundaries without results."""
+    periods = periods_in_force(boundaries)
+    votes = F.sum(F.when(is_vote(), F.col("option_votes")).otherwise(0))
+    years = (
+        with_boundary(results.groupBy("year", "precinct_id").agg(votes.alias("votes")), periods)
+        .groupBy("year")
+        .agg(
+            F.count("precinct_id").alias("result_precincts"),
+            F.count("precinct_geometry_id").alias("mapped_precincts"),
+            F.expr("sum(if(precinct_geometry_id is null, votes, 0))").alias("unmapped_votes"),
+        )
+    )
+    # One entry per distinct pair of years, however many precincts there are.
+    period_sizes = periods.groupBy("first_year", "last_year").count().agg(F.collect_list(F.struct("*")))
+    in_force = "aggregate(sizes, 0L, (n, p) -> n + if(p.first_year <= year and year <= p.last_year, p.count, 0))"
+    return (
+        years.withColumn("sizes", period_sizes.scalar())
+        .withColumn("unused_boundaries", F.expr(f"{in_force} - mapped_precincts"))
+        .drop("sizes")
+    )
+
+
+def mapped_contests(results: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Per contest: its rows, votes and precincts, and how many of those have a boundary."""
+    contest = ["election_id", "contest_id", "year", "contest_name"]
+    precincts = results.groupBy(*contest, "precinct_id").agg(
+        F.count("*").alias("rows"), F.sum("option_votes").alias("votes"), F.min("result_id").alias("first_id")
+    )
+    return (
+        with_boundary(precincts, periods_in_force(boundaries))
+        .groupBy(*contest)
+        .agg(
+            F.sum("rows").alias("result_rows"),
+            F.sum("votes").alias("option_votes"),
+            F.min("first_id").alias("first_result_id"),
+            F.count("precinct_id").alias("precinct_count"),
+            F.count("precinct_geometry_id").alias("mapped_precincts"),
+        )
+    )
+
+
+def vintage_counts(boundaries: DataFrame) -> DataFrame:
+    """Rows per validity range, and how many of them still have the all-zero id."""
+    year_range = F.expr("concat(valid_from_year, '-', coalesce(string(valid_to_year), 'present'))")
+    counts = boundaries.groupBy("valid_from_year", "valid_to_year").agg(
+        year_range.alias("year_range"),
+        F.count("*").alias("precinct_count"),
+        F.count_if(F.col("precinct_id") == ZERO_ID).alias("zero_id_count"),
+    )
+    return in_order(counts, "valid_from_year", "valid_to_year")
+
+
+def vintage_years(rows: DataFrame) -> list[int]:
+    """The distinct valid_from_year values in order: one per redistricting."""
+    return sorted(year for (year,) in rows.select("valid_from_year").distinct().collect())
+
+
+def stored_ids(boundaries: DataFrame, vintages: Sequence[int]) -> DataFrame:
+    """The ids already stored for some vintages. Only their partitions of the table are read."""
+    return boundaries.where(F.col("valid_from_year").isin(list(vintages))).select(
+        "valid_from_year", "precinct_geometry_id", "precinct_id"
+    )
+
+
+def sample_ids(ids: DataFrame, per_vintage: int) -> DataFrame:
+    """The first few `stored_ids` of each vintage, numbered in sample_no, with the vintage's stored_rows."""
+    sizes = ids.groupBy("valid_from_year").agg(F.count("*").alias("stored_rows"))
+    sample = first_rows(ids, ["valid_from_year"], ["precinct_geometry_id"], per_vintage, "sample_no")
+    return sample.join(sizes, "valid_from_year")
+
+
+def range_conflicts(boundaries: DataFrame) -> DataFrame:
+    """The rows whose years overlap those of another row of the same precinct.
+
+    Ranges are compared instead of rows, each with its size and its two least ids, so an id that is
+    repeated a million times costs no more than one that is repeated twice.
+    """
+    rows = _year_ranges(boundaries)
+    sizes = rows.groupBy(*_RANGE).count()
+    least = first_rows(rows, _RANGE, ["precinct_geometry_id"], 2, "rank").join(sizes, _RANGE)
+    members = F.expr("struct(precinct_geometry_id as id, first_year, last_year, if(rank = 1, count, 0) as rows)")
+    per_precinct = least.groupBy("precinct_id").agg(F.collect_list(members).alias("ranges"))
+    overlapping = F.expr("filter(ranges, r -> r.first_year <= last_year and first_year <= r.last_year)")
+    return (
+        computed_once(lookup(rows, per_precinct, ["precinct_id"], "inner"), overlapping=overlapping)
+        .selectExpr(
+            "precinct_geometry_id",
+            "precinct_id",
+            "int(first_year) as valid_from_year",
+            "aggregate(overlapping.rows, -1L, (n, rows) -> n + rows) as conflict_count",
+            "array_min(array_remove(overlapping.id, precinct_geometry_id)) as first_conflict_id",
+        )
+        .where("conflict_count > 0")
+    )

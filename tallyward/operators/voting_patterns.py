@@ -1,0 +1,190 @@
+"""Patterns in how precincts vote across a ballot: blocs, principal axes and correlations."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyward.operators.profiles import Profiles, Shard, fit_and_score, map_shards, shard_of
+from tallyward.operators.relational import lookup
+from tallyward.runtime import materialize
+
+MIN_PRECINCTS = 20
+BLOCS = 4
+# An axis with less of the variance than this does not exist.
+MIN_EXPLAINED = 1e-6
+
+# Variation this small, relative to the sums it was computed from, is rounding error.
+_ROUNDING = 1e-12
+
+
+class _Blocs:
+    """k-means, started from equal groups along the share that varies most."""
+
+    output_schema = "label int, distance double"
+
+    def __init__(self, shard: Shard) -> None:
+        widest = np.bincount(shard.columns, shard.values**2, shard.width).argmax()
+        order = np.argsort(shard.project(np.eye(1, shard.width, widest))[0], kind="stable")
+        labels = np.argsort(order) * BLOCS // shard.height
+        self.centres = np.zeros((BLOCS, shard.width))
+        self.update(self._sums(shard, labels))
+        self.reopen()
+
+    def reopen(self) -> None:
+        self.settled = False
+
+    def summarize(self, shard: Shard) -> np.ndarray:
+        return self._sums(shard, self._squared_distances(shard, self.centres).argmin(0))
+
+    def update(self, total: np.ndarray) -> None:
+        table = total.reshape(BLOCS, -1)
+        self.sizes, squares, sums = table[:, 0], table[:, 1], table[:, 2:]
+        self.means = sums / np.maximum(self.sizes, 1)[:, None]
+        spreads = squares - self.sizes * (self.means**2).sum(1)
+        shift = self.sizes @ ((self.means - self.centres) ** 2).sum(1)
+        can_fill_a_bloc = self.sizes.min() == 0 and spreads.max() > _ROUNDING * squares.sum()
+        self.settled = bool(not can_fill_a_bloc and shift <= 1e-6 * spreads.sum() + _ROUNDING * squares.sum())
+        if not self.settled:
+            self.centres = self.means.copy()
+        if can_fill_a_bloc:
+            loosest = spreads.argmax()
+            radius = np.sqrt(spreads[loosest] / self.sizes[loosest] / sums.shape[1])
+            nudge = np.random.default_rng(0).normal(0, radius / 100, sums.shape[1])
+            self.centres[[loosest, self.sizes.argmin()]] = self.means[loosest] + [nudge, -nudge]
+
+    def score(self, shard: Shard) -> dict[str, np.ndarray] | None:
+        if self.sizes.min() == 0 or self.sizes.sum() < MIN_PRECINCTS:
+            return None
+        labels = self._squared_distances(shard, self.centres).argmin(0)
+        squared = self._squared_distances(shard, self.means)[labels, np.arange(shard.height)]
+        return {"label": labels, "distance": np.sqrt(np.where(squared > _ROUNDING * shard.squared_lengths, squared, 0))}
+
+    @staticmethod
+    def _squared_distances(shard: Shard, centres: np.ndarray) -> np.ndarray:
+        return shard.squared_lengths - 2 * shard.project(centres) + (centres**2).sum(1)[:, None]
+
+    @staticmethod
+    def _sums(shard: Shard, labels: np.ndarray) -> np.ndarray:
+        members = labels == np.arange(BLOCS)[:, None]
+        return np.column_stack([members.sum(1), members @ shard.squared_lengths, shard.combine(members)]).ravel()
+
+
+def blocs(profiles: Profiles) -> DataFrame:
+    """Each precinct's bloc in its election, numbered by least precinct_id, and its distance from the bloc."""
+    labelled = materialize(fit_and_score(profiles.shards, _Blocs))
+    numbers = (
+        labelled.groupBy("election_id", "label")
+        .agg(F.min("precinct_id").alias("least_id"))
+        .withColumn("bloc", F.row_number().over(Window.partitionBy("election_id").orderBy("least_id")))
+    )
+    numbered = lookup(labelled, numbers, ["election_id", "label"], "inner")
+    return numbered.select("election_id", "precinct_id", "bloc", "distance")
+
+
+class _Axes:
+    """The first two principal axes. A pass multiplies some probes by the covariance matrix.
+
+    An ordinary ballot is probed in all directions at once, which gives the exact answer in one pass. A very
+    long one is searched by restarted block Lanczos, so that its covariance matrix is never formed.
+    """
+
+    output_schema = "score_1 double, score_2 double, explained_1 double, explained_2 double"
+    widest_exact, probe_count, kept_directions = 128, 8, 56
+
+    def __init__(self, shard: Shard) -> None:
+        self.basis = np.linalg.qr(np.random.default_rng(0).normal(size=(shard.width, self.probe_count)))[0].T
+        self.reopen()
+
+    def reopen(self) -> None:
+        width = self.basis.shape[1]
+        self.probes = np.eye(width) if width <= self.widest_exact else self.basis[: self.probe_count]
+        self.basis = self.images = np.zeros((0, width))
+        self.settled = False
+
+    def summarize(self, shard: Shard) -> np.ndarray:
+        images = shard.combine(shard.project(self.probes))
+        return np.concatenate([[shard.height, shard.squared_lengths.sum()], images.ravel()])
+
+    def update(self, total: np.ndarray) -> None:
+        self.precincts, self.variance = total[:2]
+        basis = np.vstack([self.basis, self.probes])
+        images = np.vstack([self.images, total[2:].reshape(self.probes.shape)])
+        variances, mix = np.linalg.eigh(basis @ images.T)
+        strongest = mix.T[::-1][: self.kept_directions]
+        self.basis, self.images, self.variances = strongest @ basis, strongest @ images, variances[::-1]
+        residuals = (self.images - self.variances[: len(strongest), None] * self.basis)[: self.probe_count]
+        self.settled = bool(np.linalg.norm(residuals[:2]) <= 1e-10 * self.variance)
+        self.probes = np.linalg.qr(np.vstack([self.basis, residuals]).T)[0].T[len(strongest) :]
+
+    def score(self, shard: Shard) -> dict[str, np.ndarray] | None:
+        if self.variance == 0 or self.precincts < MIN_PRECINCTS:
+            return None
+        columns = {f"{name}_{axis}": np.zeros(shard.height) for name in ("score", "explained") for axis in (1, 2)}
+        for axis, direction, variance in zip((1, 2), self.basis, self.variances):
+            if variance >= MIN_EXPLAINED * self.variance:
+                facing = np.sign(direction[np.abs(direction).round(9).argmax()])
+                columns[f"score_{axis}"] += shard.project([facing * direction])[0]
+                columns[f"explained_{axis}"] += min(variance / self.variance, 1)
+        return columns
+
+
+def axes(profiles: Profiles) -> DataFrame:
+    """Each precinct's scores on its election's two principal axes, and those axes' shares of the variance."""
+    return fit_and_score(profiles.shards, _Axes)
+
+
+_MOMENTS = ("n", "a", "b", "aa", "bb", "ab")
+_DENSE_CELLS = 1 << 18
+
+
+def _pair_moments(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Iterator[dict]:
+    """For each pair of columns, the sums over the rows that have both. Sparse stretches are halved first."""
+    (_, row), (used, column) = np.unique(rows, return_inverse=True), np.unique(columns, return_inverse=True)
+    height = row.max(initial=0) + 1
+    if height > 1 and len(used) * max(height, len(used)) > max(_DENSE_CELLS, 4 * len(values)):
+        for half in (row < height // 2, row >= height // 2):
+            yield from _pair_moments(rows[half], columns[half], values[half])
+        return
+    has, share = np.zeros((2, height, len(used)))
+    has[row, column], share[row, column] = 1, values
+    counts, sums, squares, products = has.T @ has, share.T @ has, share.T**2 @ has, share.T @ share
+    a, b = np.nonzero(np.triu(counts, 1))
+    moments = (counts[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b])
+    yield {"column_a": used[a], "column_b": used[b], **dict(zip(_MOMENTS, moments))}
+
+
+def correlations(profiles: Profiles, min_precincts: int = MIN_PRECINCTS) -> DataFrame:
+    """The Pearson correlation of precinct shares, for options of different contests in one election.
+
+    Options are not paired per precinct. Each shard is multiplied by itself, and Spark sums the products.
+    """
+
+    def shard_moments(row: pa.StructScalar) -> Iterator[dict]:
+        shard = shard_of(row)
+        return _pair_moments(shard.rows, shard.columns, shard.values)
+
+    schema = f"column_a int, column_b int, {', '.join(f'{name} double' for name in _MOMENTS)}"
+    pairs = (
+        map_shards(profiles.shards, shard_moments, schema)
+        .groupBy("election_id", "column_a", "column_b")
+        .agg(*[F.sum(name).alias(name) for name in _MOMENTS])
+        .selectExpr("*", "aa - a * a / n as spread_a", "bb - b * b / n as spread_b")
+        .where(f"n >= {min_precincts} and spread_a > {_ROUNDING} * aa and spread_b > {_ROUNDING} * bb")
+    )
+    for side in "ab":
+        names = profiles.columns.selectExpr(
+            "election_id", f"column as column_{side}", f"contest_id as contest_{side}", f"option_name as option_{side}"
+        )
+        pairs = lookup(pairs, names, ["election_id", f"column_{side}"], "inner")
+    return pairs.where("contest_a < contest_b").selectExpr(
+        "election_id",
+        "contest_a",
+        "option_a",
+        "contest_b",
+        "option_b",
+        "bigint(n) as precinct_count",
+        "greatest(-1, least(1, (ab - a * b / n) / sqrt(spread_a * spread_b))) as correlation",
+    )
