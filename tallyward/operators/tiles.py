@@ -1,4 +1,4 @@
-"""Boundaries by web map tile."""
+"""Boundaries and results by web map tile."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.measures import bounding_box, mercator_x, mercator_y
-from tallyward.operators.relational import computed_once
+from tallyward.functions.shapes import map_rings
+from tallyward.functions.vector_tile import EXTENT, encode_geometry, encode_layer
+from tallyward.operators.relational import computed_once, fan_out, lookup
 from tallyward.operators.spatial import shaped
+from tallyward.operators.tallies import precinct_winners
+from tallyward.operators.turnout import election_years, precinct_counts
+from tallyward.operators.vintages import periods_in_force, with_boundary
+from tallyward.runtime import materialize, together
+from tallyward.schemas import ELECTION_PRECINCT
 
-ZOOMS = (10, 12, 14)
+INDEX_ZOOMS = (10, 12, 14)
+PYRAMID_ZOOMS = (10, 11, 12, 13)
+FEATURES_PER_LAYER = 20_000
+LAYER_NAME = "precincts"
+
+TILE = ["zoom", "tile_x", "tile_y"]
 
 
 def on_web_map(boundaries: DataFrame) -> DataFrame:
@@ -32,8 +44,83 @@ def with_tiles(boxed: DataFrame, zooms: Sequence[int]) -> DataFrame:
     )
 
 
-def tile_index(boundaries: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+def tile_index(boundaries: DataFrame, zooms: Sequence[int] = INDEX_ZOOMS) -> DataFrame:
     """The boundaries that a map has to fetch for each tile."""
-    return with_tiles(on_web_map(boundaries), zooms).select(
-        "zoom", "tile_x", "tile_y", "precinct_geometry_id", "valid_from_year"
+    return with_tiles(on_web_map(boundaries), zooms).select(*TILE, "precinct_geometry_id", "valid_from_year")
+
+
+def _tile_geometries(boundaries: DataFrame, zooms: Sequence[int]) -> DataFrame:
+    """Each boundary's encoded `geometry` in each tile where some of it can be seen."""
+    scale = F.pow(2, "zoom")
+
+    def in_tile_units(ring: Column) -> Column:
+        xs = F.transform(ring.x, lambda x: (mercator_x(x) * scale - F.col("tile_x")) * EXTENT)
+        ys = F.transform(ring.y, lambda y: (mercator_y(y) * scale - F.col("tile_y")) * EXTENT)
+        return F.array(xs, ys)
+
+    tiled = fan_out(with_tiles(on_web_map(boundaries), zooms).select(*TILE, "precinct_geometry_id", "shape"), *TILE, "precinct_geometry_id")
+    cut = computed_once(tiled, geometry=encode_geometry(map_rings("shape", in_tile_units)))
+    return cut.where("length(geometry) > 0").drop("shape")
+
+
+def _map_properties(results: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Per election and mapped precinct: its id and turnout, and the winner and margin of each contest."""
+    contests = precinct_winners(results).groupBy(*ELECTION_PRECINCT).agg(
+        F.expr("collect_list(struct('winner_' || contest_id as key, winner as value)) as winners"),
+        F.expr("collect_list(struct('margin_' || contest_id as key, round(margin, 3) as value)) as margins"),
     )
+    precincts = lookup(precinct_counts(results), election_years(results), ["election_id"])
+
+    def properties(entries: str, key: str, value: str) -> str:
+        every = f"array_prepend(sort_array(coalesce({entries}, array())), struct('{key}' as key, {value} as value))"
+        return f"map_from_entries(filter({every}, entry -> entry.value is not null))"
+
+    return (
+        with_boundary(precincts, periods_in_force(boundaries), "inner")
+        .join(contests, ELECTION_PRECINCT, "left")
+        .selectExpr(
+            "election_id",
+            "precinct_geometry_id",
+            f"{properties('winners', 'precinct_id', 'precinct_id')} as texts",
+            f"{properties('margins', 'turnout', 'round(turnout, 3)')} as numbers",
+        )
+    )
+
+
+def vector_tiles(
+    results: DataFrame,
+    boundaries: DataFrame,
+    zooms: Sequence[int] = PYRAMID_ZOOMS,
+    features_per_layer: int = FEATURES_PER_LAYER,
+) -> DataFrame:
+    """A row per election, tile and layer, with its feature_count and the layer's bytes as `tile_data`.
+
+    A boundary is cut and encoded once per tile, however many elections use it. A tile has one layer unless
+    it is too crowded for one task, and then has the further layers precincts_1, precincts_2 and so on.
+    """
+    properties, geometries = together(
+        results.sparkSession,
+        lambda: materialize(_map_properties(results, boundaries)),
+        lambda: materialize(_tile_geometries(boundaries, zooms)),
+    )
+    tile = ["election_id", *TILE]
+    features = lookup(properties, geometries, ["precinct_geometry_id"], "inner")
+    crowded = features.groupBy(*tile).agg(F.ceil(F.count("*") / features_per_layer).alias("layers")).where("layers > 1")
+    layer_no = F.nullif(F.pmod(F.xxhash64("precinct_geometry_id"), "layers"), F.lit(0))
+    layered = lookup(features, crowded, tile).withColumn("layer", F.concat_ws("_", F.lit(LAYER_NAME), layer_no))
+    return (
+        fan_out(layered, *tile, "layer")
+        .groupBy(*tile, "layer")
+        .agg(F.expr("collect_list(struct(precinct_geometry_id as order, geometry, texts, numbers)) as features"))
+        .select(
+            *tile,
+            "layer",
+            F.size("features").alias("feature_count"),
+            encode_layer(F.col("layer"), F.col("features")).alias("tile_data"),
+        )
+    )
+
+
+def tile_path() -> Column:
+    """Where a map asks for a tile: `<election>/<zoom>/<x>/<y>.mvt`."""
+    return F.concat(F.concat_ws("/", "election_id", *TILE), F.lit(".mvt")).alias("file_path")

@@ -63,9 +63,3 @@ def id_ranges(results: DataFrame) -> DataFrame:
         F.min("result_id").alias("first_result_id"),
         F.max("result_id").alias("last_result_id"),
     )
-
-
-def publish_views(results: DataFrame) -> None:
-    """Make the three overviews available to `spark.sql` under their own names."""
-    for view in (election_summary, contest_summary, mapping_data):
-        view(results).createOrReplaceTempView(view.__name__)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.loads import boundaries as boundary_loads
 from tallyward.loads import results as result_loads
-from tallyward.operators import catalog, views, vintages
+from tallyward.operators import catalog, vintages
 from tallyward.operators.delivery import Delivery
 from tallyward.runtime import together
 from tallyward.sources.archive import Archive
@@ -49,10 +49,8 @@ def build_election_database(spark: SparkSession, data_dir: str, out_dir: str | N
         _run_once(database, load_results)
 
     together(spark, results_side, lambda: _run_once(database, load_boundaries))
-    results, boundaries = database.results.read(), database.boundaries.read()
-    views.publish_views(results)
-    vintages.results_with_geometry(results, boundaries).createOrReplaceTempView("results_with_geometry")
-    return vintages.mapped_contests(results, boundaries)
+    database.publish_views()
+    return vintages.mapped_contests(database.results.read(), database.boundaries.read())
 
 
 def _run_once(database: Database, stage: Callable[[], DataFrame]) -> None:

@@ -6,6 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.operators import views
+from tallyward.operators.vintages import results_with_geometry
 from tallyward.runtime import new_folder
 from tallyward.sources.catalog_json import scan_catalog, write_catalog
 from tallyward.sources.folders import Folder
@@ -35,6 +37,22 @@ class Database:
         """Replace the table `name`, and return the rows as written."""
         return self.table(name).replace(rows)
 
+    def publish_views(self) -> None:
+        """Make the overviews of the results, and their join to any boundaries, available to `spark.sql`."""
+        results = self.results.read()
+        for view in (views.election_summary, views.contest_summary, views.mapping_data):
+            view(results).createOrReplaceTempView(view.__name__)
+        if self.boundaries.exists:
+            results_with_geometry(results, self.boundaries.read()).createOrReplaceTempView("results_with_geometry")
+
+    def register(self) -> None:
+        """Make every table and view available to `spark.sql` under its name."""
+        for name in Folder(self.spark, self.root).names_in("."):
+            if (table := self.table(name)).exists:
+                table.read().createOrReplaceTempView(name)
+        if self.results.exists:
+            self.publish_views()
+
     def catalog(self) -> DataFrame:
         """The entries of the catalog that was published last."""
         return scan_catalog(self.spark, self.edition("election_catalog"))
