@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import parse_day
-from tallyward.operators.components import with_component
-from tallyward.operators.relational import computed_once, lookup
-from tallyward.operators.tallies import (
+from tallyward.operators.analysis.tallies import (
     located_vote_rows,
     option_totals,
     vote_rows,
     with_places,
     with_vote_share,
 )
+from tallyward.operators.common.components import with_component
+from tallyward.operators.common.relational import computed_once, lookup
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.numbering import rank_within, with_median
-from tallyward.operators.relational import lookup
-from tallyward.operators.tallies import located_vote_rows, option_totals, precinct_shares
-from tallyward.operators.turnout import precinct_ballots
+from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, precinct_shares
+from tallyward.operators.analysis.turnout import precinct_ballots
+from tallyward.operators.common.numbering import rank_within, with_median
+from tallyward.operators.common.relational import lookup
 from tallyward.schemas import CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
 
 # Published percents have two decimals, so they may be off by just over half of the last one.

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.arrays import array_sum
-from tallyward.operators.numbering import with_previous
-from tallyward.operators.relational import computed_once
-from tallyward.operators.tallies import is_vote, top_two, with_places, with_vote_share
+from tallyward.operators.analysis.tallies import is_vote, top_two, with_places, with_vote_share
+from tallyward.operators.common.numbering import with_previous
+from tallyward.operators.common.relational import computed_once
 from tallyward.schemas import BALLOTS, CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
 
 REPORT_ORDER = ["reported_at", "report_id"]

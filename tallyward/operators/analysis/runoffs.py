@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import parse_day
-from tallyward.operators.relational import computed_once, fan_out, lookup
-from tallyward.operators.tallies import located_vote_rows, option_totals, vote_rows
+from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, vote_rows
+from tallyward.operators.common.relational import computed_once, fan_out, lookup
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT
 

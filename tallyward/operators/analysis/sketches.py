@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import is_finite
-from tallyward.operators.tallies import vote_rows
+from tallyward.operators.analysis.tallies import vote_rows
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST, CONTEST_OPTION
 

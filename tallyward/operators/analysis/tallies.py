@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import share
-from tallyward.operators.relational import first_rows, lookup
+from tallyward.operators.common.relational import first_rows, lookup
 from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, TURNOUT_OPTIONS
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.labels import primary_party
 from tallyward.functions.numbers import share
 from tallyward.functions.text import parse_day
-from tallyward.operators.relational import lookup
-from tallyward.operators.tallies import located_vote_rows
+from tallyward.operators.analysis.tallies import located_vote_rows
+from tallyward.operators.common.relational import lookup
 from tallyward.schemas import (
     BALLOTS,
     CONTEST,

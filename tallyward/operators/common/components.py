@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.operators.relational import lookup
+from tallyward.operators.common.relational import lookup
 from tallyward.runtime import materialize
 
 LINKS_PER_TASK = 2_000_000

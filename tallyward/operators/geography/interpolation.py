@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.sweeps import unnest
-from tallyward.operators.components import with_label
-from tallyward.operators.neighbourhoods import PrecinctGraph
-from tallyward.operators.numbering import number_rows
-from tallyward.operators.relational import fan_out, lookup
-from tallyward.operators.turnout import election_years, precinct_counts
+from tallyward.operators.analysis.turnout import election_years, precinct_counts
+from tallyward.operators.common.components import with_label
+from tallyward.operators.common.numbering import number_rows
+from tallyward.operators.common.relational import fan_out, lookup
+from tallyward.operators.geography.neighbourhoods import PrecinctGraph
 from tallyward.runtime import materialize
 from tallyward.schemas import ELECTION_PRECINCT
 

@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.numbering import rank_within
-from tallyward.operators.relational import fan_out, lookup
-from tallyward.operators.turnout import election_years, precinct_turnout
-from tallyward.operators.vintages import periods_in_force, with_boundary
+from tallyward.operators.analysis.turnout import election_years, precinct_turnout
+from tallyward.operators.common.numbering import rank_within
+from tallyward.operators.common.relational import fan_out, lookup
+from tallyward.operators.geography.vintages import periods_in_force, with_boundary
 from tallyward.runtime import materialize
 from tallyward.schemas import ELECTION_PRECINCT
 

@@ -6,14 +6,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.components import with_component
-from tallyward.operators.numbering import number_rows
-from tallyward.operators.relational import lookup
-from tallyward.operators.spatial import Shapes
-from tallyward.operators.tallies import located_vote_rows, option_totals, top_two
-from tallyward.operators.topology import neighbours
-from tallyward.operators.turnout import election_years, precinct_turnout
-from tallyward.operators.vintages import periods_in_force, with_boundary
+from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, top_two
+from tallyward.operators.analysis.turnout import election_years, precinct_turnout
+from tallyward.operators.common.components import with_component
+from tallyward.operators.common.numbering import number_rows
+from tallyward.operators.common.relational import lookup
+from tallyward.operators.geography.spatial import Shapes
+from tallyward.operators.geography.topology import neighbours
+from tallyward.operators.geography.vintages import periods_in_force, with_boundary
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST, CONTEST_PRECINCT
 

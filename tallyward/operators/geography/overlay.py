@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyward.functions import measures
 from tallyward.functions.sweeps import common_area
-from tallyward.operators.components import with_component
-from tallyward.operators.relational import computed_once, fan_out, keep_first, lookup
-from tallyward.operators.spatial import Shapes, join_boxes, shaped, shapes_containing
-from tallyward.operators.tallies import located_vote_rows
-from tallyward.operators.vintages import periods_in_force, vintage_years, with_boundary
+from tallyward.operators.analysis.tallies import located_vote_rows
+from tallyward.operators.common.components import with_component
+from tallyward.operators.common.relational import computed_once, fan_out, keep_first, lookup
+from tallyward.operators.geography.spatial import Shapes, join_boxes, shaped, shapes_containing
+from tallyward.operators.geography.vintages import periods_in_force, vintage_years, with_boundary
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions import measures
 from tallyward.functions.shapes import point_count, shape_from_wkt
-from tallyward.operators.relational import computed_once, fan_out, keep_first, lookup
+from tallyward.operators.common.relational import computed_once, fan_out, keep_first, lookup
 from tallyward.runtime import materialize
 
 # The finest grid has cells of 2^-30 degrees, a tenth of a millimetre.

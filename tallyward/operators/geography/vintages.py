@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.layers import ZERO_ID
-from tallyward.operators.relational import computed_once, first_rows, lookup
-from tallyward.operators.tallies import is_vote
-from tallyward.operators.views import in_order, mapping_totals
+from tallyward.operators.analysis.tallies import is_vote
+from tallyward.operators.analysis.views import in_order, mapping_totals
+from tallyward.operators.common.relational import computed_once, first_rows, lookup
+from tallyward.operators.ingest.layers import ZERO_ID
 
 _OPEN_END = 2**31 - 1
 _RANGE = ["precinct_id", "first_year", "last_year"]

@@ -11,7 +11,7 @@ from tallyward.functions.json_text import parse_json
 from tallyward.functions.labels import clean_race_name, parse_election_label, rotate_race_prefix
 from tallyward.functions.race_list import extract_race_options
 from tallyward.functions.text import is_digits, parse_count, parse_day, parse_id
-from tallyward.operators.relational import computed_once, keep_first, lookup
+from tallyward.operators.common.relational import computed_once, keep_first, lookup
 from tallyward.schemas import CONTEST
 
 RACE = ["election_key", "race_key"]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.csv_text import join_cells, split_cells, text_lines
 from tallyward.functions.text import parse_id
-from tallyward.operators.catalog import RACE, race_names
-from tallyward.operators.relational import computed_once, lookup
+from tallyward.operators.common.relational import computed_once, lookup
+from tallyward.operators.ingest.catalog import RACE, race_names
 from tallyward.schemas import BALLOTS, REGISTERED
 
 # Headers that name no option, and the ending of the header that holds an option's percent.

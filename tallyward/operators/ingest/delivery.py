@@ -6,11 +6,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators import contest_files
-from tallyward.operators.contest_files import BLOCK, BLOCK_RECORDS, LOADABLE
-from tallyward.operators.numbering import total_before
-from tallyward.operators.relational import lookup, rows_absent_from
-from tallyward.operators.reshape import OVERFLOW, conform_results, union_results, unpivot_records
+from tallyward.operators.common.numbering import total_before
+from tallyward.operators.common.relational import lookup, rows_absent_from
+from tallyward.operators.ingest import contest_files
+from tallyward.operators.ingest.contest_files import BLOCK, BLOCK_RECORDS, LOADABLE
+from tallyward.operators.ingest.reshape import OVERFLOW, conform_results, union_results, unpivot_records
 from tallyward.runtime import materialize, together
 from tallyward.schemas import CONTEST, TURNOUT_OPTIONS
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.csv_text import join_cells, split_cells
 from tallyward.functions.text import make_precinct_id
-from tallyward.operators.contest_files import split_files
-from tallyward.operators.relational import computed_once
+from tallyward.operators.common.relational import computed_once
+from tallyward.operators.ingest.contest_files import split_files
 
 KEY_HEADER = "precinct_id"
 OLD_ID_HEADERS = ["id", "ID"]

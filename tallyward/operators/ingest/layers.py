@@ -12,7 +12,7 @@ from tallyward.functions.json_text import is_json, quote_member_numbers, read_js
 from tallyward.functions.shapes import GEOJSON_TYPES, all_points, if_shape, polygons_from_geojson
 from tallyward.functions.sweeps import crosses_itself
 from tallyward.functions.text import ID_DIGITS, is_digits, join_precinct_id
-from tallyward.operators.relational import computed_once, first_rows, lookup
+from tallyward.operators.common.relational import computed_once, first_rows, lookup
 
 # The properties that may hold a feature's precinct id, best first. "ward+precinct" needs both.
 ID_FIELDS = ("precinct_id", "PRECINCT_ID", "ward+precinct", "precinct", "PRECINCT", "ID")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyward import schemas
 from tallyward.functions.numbers import COUNT_PATTERN, PERCENT_PATTERN, clean_percent, clean_votes
 from tallyward.functions.text import blank_to_null
-from tallyward.operators.contest_files import loadable_blocks, read_records
+from tallyward.operators.ingest.contest_files import loadable_blocks, read_records
 
 WIDE_RECORD = "wide_record"
 OVERFLOW = "overflow"

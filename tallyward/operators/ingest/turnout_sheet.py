@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import strict_double, strict_int
 from tallyward.functions.shapes import point_count
-from tallyward.operators.overlay import locate
-from tallyward.operators.spatial import with_shape
+from tallyward.operators.geography.overlay import locate
+from tallyward.operators.geography.spatial import with_shape
 
 
 def typed_sheet(sheet: DataFrame) -> DataFrame:

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import share
-from tallyward.operators.numbering import rank_within
-from tallyward.operators.profiles import Profiles
-from tallyward.operators.relational import keep_first, lookup
-from tallyward.operators.reports import REPORT_ORDER, latest_reports, usable_reports, with_vote_counts
-from tallyward.operators.tallies import located_vote_rows
-from tallyward.operators.turnout import election_years, precinct_turnout
-from tallyward.operators.voting_patterns import MIN_PRECINCTS, axes
+from tallyward.operators.analysis.reports import (
+    REPORT_ORDER,
+    latest_reports,
+    usable_reports,
+    with_vote_counts,
+)
+from tallyward.operators.analysis.tallies import located_vote_rows
+from tallyward.operators.analysis.turnout import election_years, precinct_turnout
+from tallyward.operators.common.numbering import rank_within
+from tallyward.operators.common.relational import keep_first, lookup
+from tallyward.operators.models.profiles import Profiles
+from tallyward.operators.models.voting_patterns import MIN_PRECINCTS, axes
 from tallyward.runtime import materialize, together
 from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
 

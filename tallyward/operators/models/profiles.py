@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.operators.relational import fan_out, keep_first, lookup
-from tallyward.operators.reshape import union_results
-from tallyward.operators.tallies import located_vote_rows, option_totals, with_vote_share
+from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, with_vote_share
+from tallyward.operators.common.relational import fan_out, keep_first, lookup
+from tallyward.operators.ingest.reshape import union_results
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST_OPTION, CONTEST_PRECINCT
 

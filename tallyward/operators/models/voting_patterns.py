@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.operators.profiles import Profiles, Shard, fit_and_score, map_shards, shard_of
-from tallyward.operators.relational import lookup
+from tallyward.operators.common.relational import lookup
+from tallyward.operators.models.profiles import Profiles, Shard, fit_and_score, map_shards, shard_of
 from tallyward.runtime import materialize
 
 MIN_PRECINCTS = 20

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyward.functions.measures import bounding_box, mercator_x, mercator_y
 from tallyward.functions.shapes import map_rings
 from tallyward.functions.vector_tile import EXTENT, encode_geometry, encode_layer
-from tallyward.operators.relational import computed_once, fan_out, lookup
-from tallyward.operators.spatial import shaped
-from tallyward.operators.tallies import precinct_winners
-from tallyward.operators.turnout import election_years, precinct_counts
-from tallyward.operators.vintages import periods_in_force, with_boundary
+from tallyward.operators.analysis.tallies import precinct_winners
+from tallyward.operators.analysis.turnout import election_years, precinct_counts
+from tallyward.operators.common.relational import computed_once, fan_out, lookup
+from tallyward.operators.geography.spatial import shaped
+from tallyward.operators.geography.vintages import periods_in_force, with_boundary
 from tallyward.runtime import materialize, together
 from tallyward.schemas import ELECTION_PRECINCT
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import layers, vintages
+from tallyward.operators.geography import vintages
+from tallyward.operators.ingest import layers
 from tallyward.sources.archive import Archive
 
 

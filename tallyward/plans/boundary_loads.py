@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.shapes import point_count
 from tallyward.loads import boundaries as loads
-from tallyward.operators import turnout_sheet
-from tallyward.operators.boundary_load import LayerDelivery
-from tallyward.operators.relational import spread
-from tallyward.operators.spatial import with_shape
+from tallyward.operators.common.relational import spread
+from tallyward.operators.geography.spatial import with_shape
+from tallyward.operators.ingest import turnout_sheet
+from tallyward.operators.ingest.boundary_load import LayerDelivery
 from tallyward.runtime import materialize, together
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import canvass
+from tallyward.operators.analysis import canvass
 from tallyward.sources.archive import Archive
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import catalog
-from tallyward.operators.contest_files import path_ids
-from tallyward.operators.relational import spread
+from tallyward.operators.common.relational import spread
+from tallyward.operators.ingest import catalog
+from tallyward.operators.ingest.contest_files import path_ids
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import contest_files, keying, reshape, upkeep
-from tallyward.operators.delivery import Delivery
-from tallyward.operators.relational import spread
+from tallyward.operators.common.relational import spread
+from tallyward.operators.ingest import contest_files, keying, reshape, upkeep
+from tallyward.operators.ingest.delivery import Delivery
 from tallyward.sources.archive import Archive
 
 

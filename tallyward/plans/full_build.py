@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.loads import boundaries as boundary_loads
 from tallyward.loads import results as result_loads
-from tallyward.operators import catalog, vintages
-from tallyward.operators.delivery import Delivery
+from tallyward.operators.geography import vintages
+from tallyward.operators.ingest import catalog
+from tallyward.operators.ingest.delivery import Delivery
 from tallyward.runtime import together
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import forecasts, runoffs, voting_patterns
-from tallyward.operators.profiles import Profiles
+from tallyward.operators.analysis import runoffs
+from tallyward.operators.models import forecasts, voting_patterns
+from tallyward.operators.models.profiles import Profiles
 from tallyward.sources.archive import Archive
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import candidates, runoffs, tallies
+from tallyward.operators.analysis import candidates, runoffs, tallies
 from tallyward.sources.archive import Archive
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import sketches, views, vintages
+from tallyward.operators.analysis import sketches, views
+from tallyward.operators.geography import vintages
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
 

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.loads import results as loads
-from tallyward.operators import upkeep, views
-from tallyward.operators.delivery import Delivery
+from tallyward.operators.analysis import views
+from tallyward.operators.ingest import upkeep
+from tallyward.operators.ingest.delivery import Delivery
 from tallyward.runtime import together
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import interpolation, map_classes, turnout
-from tallyward.operators.neighbourhoods import PrecinctGraph, turnout_autocorrelation
+from tallyward.operators.analysis import turnout
+from tallyward.operators.geography import interpolation, map_classes
+from tallyward.operators.geography.neighbourhoods import PrecinctGraph, turnout_autocorrelation
 from tallyward.sources.archive import Archive
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward import schemas
-from tallyward.operators.catalog import parse_entries
-from tallyward.operators.relational import spread
+from tallyward.operators.common.relational import spread
+from tallyward.operators.ingest.catalog import parse_entries
 from tallyward.sources.catalog_json import scan_catalog
 from tallyward.sources.database import Database
 from tallyward.sources.folders import Folder

@@ -6,8 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import views
-from tallyward.operators.vintages import results_with_geometry
+from tallyward.operators.analysis import views
+from tallyward.operators.geography.vintages import results_with_geometry
 from tallyward.runtime import new_folder
 from tallyward.sources.catalog_json import scan_catalog, write_catalog
 from tallyward.sources.folders import Folder

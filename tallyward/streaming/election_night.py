@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward import schemas
-from tallyward.operators import reports
-from tallyward.operators.contest_files import attach_contest_name, attach_election
-from tallyward.operators.vintages import periods_in_force, with_boundary
+from tallyward.operators.analysis import reports
+from tallyward.operators.geography.vintages import periods_in_force, with_boundary
+from tallyward.operators.ingest.contest_files import attach_contest_name, attach_election
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT
 from tallyward.sources.database import Database

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyward import schemas
-from tallyward.operators.delivery import Delivery
+from tallyward.operators.ingest.delivery import Delivery
 from tallyward.runtime import together
 from tallyward.sources.database import Database
 from tallyward.streaming.job import StreamJob

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyward.operators.relational import keep_first, lookup
+from tallyward.operators.common.relational import keep_first, lookup
 from tallyward.sources.tables import Table
 
 COMPACT_AFTER = 16

@@ -7,9 +7,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tallyward.operators import interpolation
-from tallyward.operators.neighbourhoods import PrecinctGraph
-from tallyward.operators.topology import SIMPLIFY_TOLERANCE
+from tallyward.operators.geography import interpolation
+from tallyward.operators.geography.neighbourhoods import PrecinctGraph
+from tallyward.operators.geography.topology import SIMPLIFY_TOLERANCE
 from tallyward.plans import geography, turnout
 from tallyward.sources.archive import Archive
 from tests.support import geometry

@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.operators import forecasts, sketches, voting_patterns
-from tallyward.operators.profiles import CELLS_PER_SHARD, Profiles
+from tallyward.operators.analysis import sketches
+from tallyward.operators.models import forecasts, voting_patterns
+from tallyward.operators.models.profiles import CELLS_PER_SHARD, Profiles
 from tallyward.plans import models, outcomes, overviews, turnout
 from tallyward.plans.common_sql import TURNOUTS, VOTE_ROWS
 from tallyward.plans.models_sql import OPTION_CORRELATIONS

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tallyward.functions.vector_tile import EXTENT, MARGIN
-from tallyward.operators import exports, tiles
+from tallyward.operators.publishing import exports, tiles
 from tallyward.plans import publishing, result_loads
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database

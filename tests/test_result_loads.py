@@ -6,11 +6,11 @@ import pytest
 
 from tallyward.loads import boundaries as boundary_loads
 from tallyward.loads import results as loads
-from tallyward.operators.contest_files import BLOCK_RECORDS
-from tallyward.operators.delivery import Delivery
-from tallyward.operators.keying import key_files
-from tallyward.plans import boundary_loads as boundary_jobs
+from tallyward.operators.ingest.contest_files import BLOCK_RECORDS
+from tallyward.operators.ingest.delivery import Delivery
+from tallyward.operators.ingest.keying import key_files
 from tallyward.plans import catalog, full_build, result_loads, result_loads_sql
+from tallyward.plans import boundary_loads as boundary_jobs
 from tallyward.plans.common_sql import boundary_in_force
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
