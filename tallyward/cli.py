@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--save", metavar="FOLDER", help="write the resulting rows to a new Parquet folder")
     output.add_argument("--show", metavar="N", type=int, default=20, help="rows to print when not saving")
-    output.add_argument("--cores", metavar="N", type=int, help="run on this machine instead of under spark-submit")
+    output.add_argument("--cores", metavar="N", type=int, help="run on this machine, not on a cluster")
 
     parser = argparse.ArgumentParser(prog="tallyward", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

@@ -3,20 +3,32 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Line breaks inside a string can only come from `quote_number_list`, as `is_json` rejects them.
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedControlChars": "true",
+}
 
-# A string and, if it names a number: a quote to reuse, the colon and that number.
-_STRING_AND_NUMBER = r'("(?:[^"\\]++|\\.)*+")(?:(?=\s*+:\s*+[-0-9])(?<=("))(\s*+:\s*+)([-+.0-9eE]++))?'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+_STRING_AND_NUMBER = rf"""(?x)
+    ({_STRING})                  # 1: every string is matched whole, so nothing inside one is changed
+    (?: (?=\s*+:\s*+[-0-9])      # if it names a number:
+        (?<=("))                 # 2: its closing quote, which the replacement uses again
+        (\s*+:\s*+)              # 3: the colon
+        ([-+.0-9eE]++)           # 4: the number
+    )?"""
 
 
 def is_json(text: Column | str) -> Column:
     """Whether `text` is exactly one JSON value, neither cut off nor followed by anything."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
 
 
 def read_json(text: Column | str, schema: str) -> Column:
     """Text already known to be JSON, read with `schema`. Members of another type are null."""
-    return F.from_json(text, schema, _STRICT)
+    return F.from_json(text, schema, _OPTIONS)
 
 
 def parse_json(text: Column | str, schema: str) -> Column:
@@ -27,3 +39,14 @@ def parse_json(text: Column | str, schema: str) -> Column:
 def quote_member_numbers(text: Column | str) -> Column:
     """Turn `"ID": 1.50` into `"ID": "1.50"`, so that it reads as written and not as 1.5."""
     return F.regexp_replace(text, _STRING_AND_NUMBER, "$1$3$2$4$2")
+
+
+def quote_number_list(text: Column | str, member: str) -> Column:
+    """Turn `"<member>": [[1, 2]]` into `"<member>": "[[1, 2]]"`.
+
+    Each time that Spark reads a part of a document as text, it parses and prints every number in it. A
+    string is merely copied.
+    """
+    numbers = r"\[[-+.0123456789eE,\[\] \t\r\n]*\]"
+    at_end_of_member = rf"(?=\s*+(?:\}}|,\s*+{_STRING}\s*+:))"
+    return F.regexp_replace(text, rf'("{member}"\s*+:\s*+)({numbers}){at_end_of_member}', '$1"$2"')

@@ -49,7 +49,7 @@ def if_shape(polygons: Column) -> Column:
 
     def is_ring(ring: Column) -> Column:
         is_closed = F.get(ring, 0) == F.try_element_at(ring, F.lit(-1))
-        return (F.size(ring) >= 4) & is_closed & F.forall(ring, lambda p: is_finite(F.hypot(p.x, p.y)))
+        return (F.size(ring) >= 4) & is_closed & F.forall(ring, lambda p: is_finite(p.x + p.y))
 
     def all_of(parts: Column, test: Callable[[Column], Column]) -> Column:
         return (F.size(parts) > 0) & F.forall(parts, test)
@@ -92,7 +92,7 @@ def polygons_from_geojson(kind: Column, coordinates: Column) -> Column:
 
 def shape_to_wkt(shape: Column | str, is_multi: Column) -> Column:
     """WKT that keeps every coordinate exactly. Only a shape of one polygon may have `is_multi` false."""
-    body = _nested_text(shape, is_multi, "(", ", ", ")", lambda p: F.concat_ws(" ", p.x, p.y))
+    body = _nested_text(shape, is_multi, ("(", ", ", ")"), lambda p: F.concat_ws(" ", p.x, p.y))
     return F.concat(F.when(is_multi, "MULTIPOLYGON ").otherwise("POLYGON "), body)
 
 
@@ -103,13 +103,15 @@ def shape_to_geojson(shape: Column | str, is_multi: Column) -> Column:
         return F.concat(F.lit("["), F.concat_ws(",", p.x, p.y), F.lit("]"))
 
     opening = F.when(is_multi, '{"type":"MultiPolygon"').otherwise('{"type":"Polygon"')
-    coordinates = _nested_text(shape, is_multi, "[", ",", "]", position)
+    coordinates = _nested_text(shape, is_multi, ("[", ",", "]"), position)
     return F.concat(opening, F.lit(',"coordinates":'), coordinates, F.lit("}"))
 
 
 def _nested_text(
-    shape: Column | str, is_multi: Column, left: str, comma: str, right: str, write: Callable[[Column], Column]
+    shape: Column | str, is_multi: Column, marks: tuple[str, str, str], write: Callable[[Column], Column]
 ) -> Column:
+    left, comma, right = marks
+
     def listed(items: Column | str, item: Callable[[Column], Column]) -> Column:
         return F.concat(F.lit(left), F.array_join(F.transform(items, item), comma), F.lit(right))
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 WARD_DIGITS = 2
 PRECINCT_DIGITS = 3
 ID_DIGITS = WARD_DIGITS + PRECINCT_DIGITS
+ZERO_ID = "0" * ID_DIGITS
 
-_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{2}|(?!0000)[0-9]{4})\z"
 
 
 def is_digits(text: Column | str, at_most: int | None = None) -> Column:
@@ -27,8 +28,9 @@ def parse_count(text: Column | str) -> Column:
 
 def parse_day(text: Column | str) -> Column:
     """The calendar day written `M/D/YYYY` or `M/D/YY`, where `YY` lies in the 2000s."""
-    in_full = F.regexp_replace(text, r"/([0-9]{2})\z", "/20$1")
-    return F.when(in_full.rlike(_DATE), F.regexp_replace(in_full, _DATE, "$3-$1-$2").try_cast("date"))
+    year = F.lpad(F.substring_index(text, "/", -1), 4, "20")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    return F.when(F.rlike(text, F.lit(_DATE)), F.concat_ws("-", year, month_and_day).try_cast("date"))
 
 
 def zero_fill(text: Column, width: int) -> Column:

@@ -1,41 +1,92 @@
 """The bytes of a Mapbox Vector Tile, version 2.1: a feature's geometry, and a layer of features."""
 
+import json
 import struct
-from collections.abc import Iterable
-from operator import itemgetter
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyward.functions.arrow_arrays import as_complex, split_like
+
 # A tile's side in its own units, and how far outlines reach past its edges so that strokes join up.
 EXTENT = 4096
 MARGIN = 64
 
-# Codes that the format fixes.
-_MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
-_POLYGON = 3
+# What the format fixes: its version, its drawing commands, and the field numbers of its messages.
 _VERSION = 2
+_POLYGON = 3
+_MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
+_TILE_LAYER = 3
+_LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT, _LAYER_VERSION = 1, 2, 3, 4, 5, 15
+_FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 2, 3, 4
+_VALUE_STRING, _VALUE_DOUBLE = 1, 3
 
 Point = tuple[float, float]
 
 
-def _varints(numbers: Iterable[int]) -> bytes:
-    out = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            out.append(number & 0x7F | 0x80)
-            number >>= 7
-        out.append(number)
-    return bytes(out)
+def encode_geometry(web_shape: Column | str, tile: Column) -> Column:
+    """The drawing commands of a shape in a (zoom, x, y) tile; empty if none of it is visible there.
 
+    The shape's coordinates are those of the web map, from 0 to 1.
+    """
 
-def _number_field(field: int, number: int) -> bytes:
-    return _varints((field << 3, number))
+    @F.arrow_udf("binary")
+    def geometries(shapes: pa.Array, tiles: pa.Array) -> pa.Array:
+        polygons = shapes.flatten()
+        rings = polygons.flatten()
+        nested = as_complex(rings.flatten()).tolist()
+        for level in (rings, polygons, shapes):
+            nested = split_like(nested, level)
+        zooms, xs, ys = (part.to_numpy().tolist() for part in tiles.flatten())
+        return pa.array(map(_geometry, nested, zooms, xs, ys), pa.binary())
 
+    return geometries(web_shape, tile)
 
-def _bytes_field(field: int, content: bytes) -> bytes:
-    return _varints((field << 3 | 2, len(content))) + content
+
+def encode_properties(texts: Column, numbers: Column) -> Column:
+    """A feature's properties, given as two maps by name, in the compact form that `encode_layer` takes."""
+    return F.to_json(F.struct(texts.alias("texts"), numbers.alias("numbers")))
+
+
+def encode_layer(name: Column | str, features: Column | str) -> Column:
+    """A tile of one layer. Tiles with different layer names can be concatenated into one.
+
+    A feature has a `geometry` from `encode_geometry`, and `properties` from `encode_properties`.
+    """
+
+    @F.arrow_udf("binary")
+    def layers(names: pa.Array, feature_lists: pa.Array) -> pa.Array:
+        flat = feature_lists.flatten()
+        pairs = zip(*(flat.field(part).to_numpy(zero_copy_only=False) for part in ("geometry", "properties")))
+        return pa.array(map(_layer, names.to_pylist(), split_like(list(pairs), feature_lists)), pa.binary())
+
+    return layers(name, features)
+
+
+def _geometry(shape: list[list[list[complex]]], zoom: int, tile_x: int, tile_y: int) -> bytes:
+    scale, west, north = EXTENT << zoom, EXTENT * tile_x, EXTENT * tile_y
+    commands, cursor = [], (0, 0)
+    for polygon in shape:
+        for ring_no, points in enumerate(polygon):
+            clipped = _clip([(p.real * scale - west, p.imag * scale - north) for p in points])
+            rounded = [(round(x), round(y)) for x, y in clipped]
+            ring = [p for p, before in zip(rounded, rounded[-1:] + rounded) if p != before]
+            area = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(ring[-1:] + ring, ring))
+            if area == 0 and ring_no == 0:
+                break
+            if area == 0:
+                continue
+            # Outlines must have a positive area and holes a negative one.
+            steps = []
+            for p in ring if (area > 0) == (ring_no == 0) else reversed(ring):
+                steps += (p[0] - cursor[0], p[1] - cursor[1])
+                cursor = p
+            zigzag = [(step << 1) ^ (step >> 31) for step in steps]
+            commands += (_command(_MOVE_TO, 1), *zigzag[:2], _command(_LINE_TO, len(ring) - 1), *zigzag[2:])
+            commands.append(_command(_CLOSE_PATH, 1))
+    return _varints(commands)
 
 
 def _clip(ring: list[Point]) -> list[Point]:
@@ -56,61 +107,44 @@ def _clip(ring: list[Point]) -> list[Point]:
     return ring
 
 
-def _geometry(shape: list[list[list[list[float]]]]) -> bytes:
-    commands, cursor = [], (0, 0)
-    for polygon in shape:
-        for ring_no, (xs, ys) in enumerate(polygon):
-            rounded = [(round(x), round(y)) for x, y in _clip(list(zip(xs, ys)))]
-            ring = [p for p, before in zip(rounded, rounded[-1:] + rounded) if p != before]
-            area = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(ring[-1:] + ring, ring))
-            if area == 0 and ring_no == 0:
-                break
-            if area == 0:
-                continue
-            steps = []
-            for p in ring if (area > 0) == (ring_no == 0) else reversed(ring):
-                steps += (p[0] - cursor[0], p[1] - cursor[1])
-                cursor = p
-            zigzag = [step << 1 ^ step >> 31 for step in steps]
-            commands += (1 << 3 | _MOVE_TO, *zigzag[:2], len(ring) - 1 << 3 | _LINE_TO, *zigzag[2:], 1 << 3 | _CLOSE_PATH)
-    return _varints(commands)
-
+def _layer(name: str, features: list[tuple[bytes, str]]) -> bytes:
+    body = [_number(_LAYER_VERSION, _VERSION), _bytes(_LAYER_NAME, name.encode())]
+    keys, values, is_polygon = {}, {}, _number(_FEATURE_TYPE, _POLYGON)
+    for geometry, properties in features:
+        texts, numbers = json.loads(properties).values()
+        tags = []
+        for key, value in (texts | numbers).items():
+            tags += (keys.setdefault(key, len(keys)), values.setdefault(value, len(values)))
+        feature = _bytes(_FEATURE_TAGS, _varints(tags)) + is_polygon + _bytes(_FEATURE_GEOMETRY, geometry)
+        body.append(_bytes(_LAYER_FEATURE, feature))
+    body += (_bytes(_LAYER_KEY, key.encode()) for key in keys)
+    body += (_bytes(_LAYER_VALUE, _value(value)) for value in values)
+    return _bytes(_TILE_LAYER, b"".join([*body, _number(_LAYER_EXTENT, EXTENT)]))
 
-def encode_geometry(rings: Column) -> Column:
-    """The drawing commands of polygons whose rings are [xs, ys] in tile units; empty if nothing is visible."""
 
-    @F.arrow_udf("binary")
-    def geometries(shapes: pa.Array) -> pa.Array:
-        return pa.array([_geometry(shape) for shape in shapes.to_pylist()], pa.binary())
+def _value(value: str | float) -> bytes:
+    if isinstance(value, str):
+        return _bytes(_VALUE_STRING, value.encode())
+    return struct.pack("<Bd", _VALUE_DOUBLE << 3 | 1, value)
 
-    return geometries(rings)
 
+def _command(code: int, repeats: int) -> int:
+    return repeats << 3 | code
 
-def _layer(name: str, features: list[dict]) -> bytes:
-    keys, values, body = {}, {}, []
-    for feature in features:
-        tags = []
-        for key, value in feature["texts"] + feature["numbers"]:
-            tags += (keys.setdefault(key, len(keys)), values.setdefault(value, len(values)))
-        parts = _bytes_field(2, _varints(tags)) + _number_field(3, _POLYGON) + _bytes_field(4, feature["geometry"])
-        body.append(_bytes_field(2, parts))
-    body += (_bytes_field(3, key.encode()) for key in keys)
-    for value in values:
-        typed = _bytes_field(1, value.encode()) if isinstance(value, str) else struct.pack("<Bd", 3 << 3 | 1, value)
-        body.append(_bytes_field(4, typed))
-    head = _number_field(15, _VERSION) + _bytes_field(1, name.encode()) + _number_field(5, EXTENT)
-    return _bytes_field(3, head + b"".join(body))
 
+def _number(field: int, number: int) -> bytes:
+    return _varints((field << 3, number))
 
-def encode_layer(name: Column, features: Column) -> Column:
-    """A tile of one layer. Tiles with different layer names can be concatenated into one.
 
-    A feature has a unique `order`, a `geometry`, and its properties in the maps `texts` and `numbers`.
-    """
+def _bytes(field: int, content: bytes) -> bytes:
+    return _varints((field << 3 | 2, len(content))) + content
 
-    @F.arrow_udf("binary")
-    def layers(names: pa.Array, feature_lists: pa.Array) -> pa.Array:
-        ordered = (sorted(listed.as_py(), key=itemgetter("order")) for listed in feature_lists)
-        return pa.array(list(map(_layer, names.to_pylist(), ordered)), pa.binary())
 
-    return layers(name, features)
+def _varints(numbers: Sequence[int]) -> bytes:
+    out = bytearray()
+    for number in numbers:
+        while number > 0x7F:
+            out.append(number & 0x7F | 0x80)
+            number >>= 7
+        out.append(number)
+    return bytes(out)

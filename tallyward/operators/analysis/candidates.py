@@ -12,7 +12,7 @@ from tallyward.operators.analysis.tallies import (
     with_vote_share,
 )
 from tallyward.operators.common.components import with_component
-from tallyward.operators.common.relational import computed_once, lookup
+from tallyward.operators.common.relational import computed_once, fan_out, lookup
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST
 
@@ -22,7 +22,11 @@ NOT_CANDIDATES = ["", "yes", "no", "write-in"]
 def history(results: DataFrame) -> DataFrame:
     """Contests, wins, votes and years of each candidate, whatever the case and spacing of the name."""
     years = [F.min("year").alias("first_year"), F.max("year").alias("last_year")]
-    sums = [F.sum("votes").alias("votes"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
+    sums = [
+        F.sum("votes").alias("votes"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    ]
     candidate = F.regexp_replace(F.trim(F.lower("option_name")), " +", " ").alias("candidate")
     runs = option_totals(vote_rows(results), CONTEST, *years).groupBy(*CONTEST, candidate).agg(*sums)
     return (
@@ -39,7 +43,8 @@ def swings(results: DataFrame) -> DataFrame:
     named = located_vote_rows(results).where("contest_name is not null")
     dated = computed_once(named, election_day=parse_day("election_date")).where("election_day is not null")
     shares = with_vote_share(option_totals(dated, run), run).where("vote_share is not null")
-    career = Window.partitionBy("precinct_id", "contest_name", "option_name").orderBy("election_day", *CONTEST)
+    same_office = Window.partitionBy("precinct_id", "contest_name", "option_name")
+    career = same_office.orderBy("election_day", *CONTEST)
     return (
         shares.select(
             *run,
@@ -55,21 +60,25 @@ def swings(results: DataFrame) -> DataFrame:
 
 def name_core(name: Column | str) -> Column:
     """A name in lower case without its initials and quoted nicknames."""
+    empty_quoted_or_initial = r"""(?s)\A(?:\z|['"]|.\.\z)"""
     tokens = F.split(F.lower(name), " ")
-    return F.array_join(F.filter(tokens, lambda token: ~token.rlike(r"""(?s)\A(?:\z|['"]|.\.\z)""")), " ")
+    return F.array_join(F.filter(tokens, lambda token: ~token.rlike(empty_quoted_or_initial)), " ")
 
 
-def _one_edit_patterns(core: Column) -> Column:
-    """Every way to write `core` as a prefix, at most one character, and a suffix.
+def _linking_patterns(cores: DataFrame) -> DataFrame:
+    """The ways to write each `core` as a prefix, at most one character and a suffix, that can link names.
 
-    Two texts share such a pattern exactly if they are at most one edit apart.
+    Two texts share such a pattern exactly if they are at most one edit apart. So a pattern has at most one
+    core per character, and only the shared ones and each core's own are of use.
     """
-
-    def around(cut: Column) -> Column:
-        prefix = F.left(core, cut).alias("prefix")
-        return F.array(*[F.struct(prefix, F.substr(core, cut + step).alias("suffix")) for step in (1, 2)])
-
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(core)), around)))
+    return (
+        fan_out(cores, "core")
+        .selectExpr("core", "explode(sequence(0, length(core))) as cut")
+        .selectExpr("*", "explode(sequence(cut, least(cut + 1, length(core)))) as resume")
+        .selectExpr("core", "left(core, cut) as prefix", "substr(core, resume + 1) as suffix")
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("prefix", "suffix")))
+        .where("sharers > 1 or prefix = core")
+    )
 
 
 def name_clusters(results: DataFrame) -> DataFrame:
@@ -78,16 +87,15 @@ def name_clusters(results: DataFrame) -> DataFrame:
     Names are never compared in pairs: all names with one ward and pattern are linked to the least of them.
     """
     seen = materialize(vote_rows(results).select("option_name", "ward").distinct())
-    in_wards = computed_once(seen.where("ward is not null"), core=name_core("option_name")).where("contains(core, ' ')")
-    patterns = in_wards.select("core").distinct().select("core", F.inline(_one_edit_patterns(F.col("core"))))
-    # A pattern has at most one core per character. Only shared ones, and each core's own, can link names.
-    sharers = F.count("*").over(Window.partitionBy("prefix", "suffix"))
-    useful = patterns.withColumn("sharers", sharers).where("sharers > 1 or prefix = core")
-    block = ["ward", "prefix", "suffix"]
-    members = lookup(in_wards, useful, ["core"], "inner").select(*block, "option_name")
-    least = members.groupBy(*block).agg(F.min("option_name").alias("least_name"))
-    links = lookup(members, least, block, "inner").select("option_name", "least_name")
     names = seen.select("option_name").distinct()
+    cores = computed_once(names, core=name_core("option_name")).where("contains(core, ' ')")
+    patterns = lookup(cores, _linking_patterns(cores.select("core").distinct()), ["core"], "inner")
+
+    block = ["ward", "prefix", "suffix"]
+    in_wards = lookup(seen.where("ward is not null"), patterns, ["option_name"], "inner")
+    members = materialize(in_wards.select(*block, "option_name"))
+    least = members.groupBy(*block).agg(F.min("option_name").alias("least_name"), F.count("*").alias("names"))
+    links = lookup(members, least.where("names > 1"), block, "inner").select("option_name", "least_name")
     return with_component(
-        names, "option_name", links, cluster_name=F.min("option_name"), cluster_size=F.count("*")
+        names, "option_name", links.distinct(), cluster_name=F.min("option_name"), cluster_size=F.count("*")
     )

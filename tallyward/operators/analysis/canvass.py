@@ -1,13 +1,16 @@
 """Checks that a canvass board runs before it certifies results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, precinct_shares
+from tallyward.functions.text import ID_DIGITS, make_precinct_id, zero_fill
+from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, precinct_shares, vote_rows
 from tallyward.operators.analysis.turnout import precinct_ballots
+from tallyward.operators.common.groups import by_group_size
 from tallyward.operators.common.numbering import rank_within, with_median
-from tallyward.operators.common.relational import lookup
-from tallyward.schemas import CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
+from tallyward.operators.common.relational import computed_once, lookup
+from tallyward.operators.ingest.upkeep import latest_stored
+from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
 
 # Published percents have two decimals, so they may be off by just over half of the last one.
 PERCENT_TOLERANCE = 0.00501
@@ -43,16 +46,71 @@ def reconcile(results: DataFrame) -> DataFrame:
     return flagged.where("has_repeats or total_mismatch or percent_mismatch or over_ballots")
 
 
-def outlier_shares(results: DataFrame, min_precincts: int = 10, threshold: float = OUTLIER_SCORE) -> DataFrame:
-    """The precinct shares that lie far from their option's median, measured in median distances from it."""
-    centred = (
-        with_median(precinct_shares(results), CONTEST_OPTION, "vote_share", "precinct_id", "median_share")
-        .where(F.col("group_size") >= min_precincts)
-        .withColumn("distance", F.expr("abs(vote_share - median_share)"))
+def missing_options(results: DataFrame) -> DataFrame:
+    """The contests in which most precincts state a total above the sum of their options.
+
+    That is the trace which a lost column leaves, as when a loose match on "id" drops a candidate named David.
+    """
+    precincts = (
+        latest_stored(vote_rows(results))
+        .groupBy(*CONTEST_PRECINCT)
+        .agg(F.expr("sum(option_votes) as votes"), F.expr("max(total_votes) - sum(option_votes) as lacking"))
+    )
+    return (
+        precincts.groupBy(*CONTEST)
+        .agg(
+            F.expr("count(*) as precinct_count"),
+            F.expr("count_if(lacking > 0) as short_precincts"),
+            F.expr("sum(votes) as counted_votes"),
+            F.expr("sum(greatest(lacking, 0)) as unaccounted_votes"),
+        )
+        .where("2 * short_precincts > precinct_count")
+    )
+
+
+def key_mismatches(results: DataFrame) -> DataFrame:
+    """Each election's precinct ids that are not what their ward and precinct call for, and so map wrongly."""
+    places = results.groupBy("election_id", "ward", "precinct", "precinct_id").agg(
+        F.count("*").alias("result_rows")
+    )
+    precinct_id = F.col("precinct_id")
+    problem = (
+        F.when(precinct_id.isNull(), "missing")
+        .when(zero_fill(precinct_id, ID_DIGITS) == F.col("expected_id"), "lost_zero")
+        .otherwise("different")
     )
+    return (
+        computed_once(places, expected_id=make_precinct_id(F.col("ward"), F.col("precinct")))
+        .where("expected_id is not null and precinct_id is distinct from expected_id")
+        .withColumn("problem", problem)
+    )
+
+
+def outlier_shares(
+    results: DataFrame, min_precincts: int = 10, threshold: float = OUTLIER_SCORE
+) -> DataFrame:
+    """The precinct shares that lie far from their option's median, measured in median distances from it."""
+    distance = F.expr("abs(vote_share - median_share)")
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        option = Window.partitionBy(*CONTEST_OPTION)
+        size, median = F.count("*").over(option), F.median("vote_share").over(option)
+        return (
+            precinct_shares(rows.repartition(*CONTEST))
+            .withColumns({"group_size": size, "median_share": median})
+            .withColumn("spread", F.median(distance).over(option))
+        )
+
+    def hot(rows: DataFrame) -> DataFrame:
+        shares = precinct_shares(rows)
+        centred = with_median(shares, CONTEST_OPTION, "vote_share", "precinct_id", "median_share")
+        apart = centred.withColumn("distance", distance)
+        return with_median(apart, CONTEST_OPTION, "distance", "precinct_id", "spread").drop("distance")
+
     score = F.try_divide(ROBUST_SCALE * F.expr("vote_share - median_share"), "spread")
     return (
-        with_median(centred, CONTEST_OPTION, "distance", "precinct_id", "spread")
+        by_group_size(located_vote_rows(results), CONTEST, ordinary, hot)
+        .where(F.col("group_size") >= min_precincts)
         .select(*CONTEST_OPTION, "precinct_id", "vote_share", "median_share", score.alias("robust_score"))
         .where(F.abs("robust_score") > threshold)
     )

@@ -12,7 +12,14 @@ from tallyward.functions.arrays import array_sum
 from tallyward.operators.analysis.tallies import is_vote, top_two, with_places, with_vote_share
 from tallyward.operators.common.numbering import with_previous
 from tallyward.operators.common.relational import computed_once
-from tallyward.schemas import BALLOTS, CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
+from tallyward.schemas import (
+    BALLOTS,
+    CONTEST,
+    CONTEST_OPTION,
+    CONTEST_PRECINCT,
+    ELECTION_PRECINCT,
+    REPORT_COUNTS,
+)
 
 REPORT_ORDER = ["reported_at", "report_id"]
 QUARTER_HOUR = "15 minutes"
@@ -20,22 +27,26 @@ LATE_AFTER_SECONDS = 600
 MATCH_WITHIN_SECONDS = 600
 
 _MICROS = 1_000_000
+_NEEDED = ["precinct_id", "reported_at", "report_id", *CONTEST]
 
 
 def unusable_reports(reports: DataFrame) -> DataFrame:
     """The reports that cannot be placed, with the reason."""
-    reason = "case when precinct_id is null then 'no_precinct_id' when reported_at is null then 'no_reported_at' end"
-    return reports.withColumn("reason", F.expr(reason)).where("reason is not null")
+    reason = F.coalesce(*[F.when(F.isnull(name), f"no_{name}") for name in _NEEDED])
+    return reports.withColumn("reason", reason).where("reason is not null")
 
 
 def usable_reports(reports: DataFrame) -> DataFrame:
     """The other reports, with `counts` for votes: option_name and option_votes, summed by name."""
-    counts = """
-        transform(array_distinct(entries.option_name), name -> struct(
-            name as option_name,
-            aggregate(entries, 0L, (sum, e) -> sum + if(e.option_name = name, e.option_votes, 0)) as option_votes))"""
-    entries = "filter(coalesce(votes, array()), e -> e.option_name is not null and e.option_votes is not null)"
-    placed = computed_once(reports.dropna(subset=["precinct_id", "reported_at"]), entries=F.expr(entries))
+    entries = "filter(coalesce(votes, array()), e -> isnotnull(e.option_name) and isnotnull(e.option_votes))"
+    counts = f"""
+        if(size(array_distinct(entries.option_name)) = size(entries),
+           cast(entries as {REPORT_COUNTS}),
+           transform(array_distinct(entries.option_name), name -> struct(
+               name as option_name,
+               aggregate(entries, 0L, (sum, e) -> sum + if(e.option_name = name, e.option_votes, 0))
+                   as option_votes)))"""
+    placed = computed_once(reports.dropna(subset=_NEEDED), entries=F.expr(entries))
     return placed.withColumn("counts", F.expr(counts)).drop("votes", "entries")
 
 
@@ -72,8 +83,8 @@ def precinct_activity(reports: DataFrame) -> DataFrame:
     """Per election, quarter hour and precinct: its distinct usable reports and how late they came."""
     delay = F.unix_micros("received_at") - F.unix_micros("reported_at")
     return (
-        reports.select("report_id", *ELECTION_PRECINCT, "reported_at", delay.alias("delay"))
-        .dropna()
+        reports.dropna(subset=_NEEDED)
+        .select("report_id", *ELECTION_PRECINCT, "reported_at", delay.alias("delay"))
         .dropDuplicates(["report_id"])
         .withColumn("window_start", F.window("reported_at", QUARTER_HOUR).start)
         .groupBy("election_id", "window_start", "precinct_id")
@@ -108,7 +119,8 @@ def overvotes(usable: DataFrame) -> DataFrame:
     ballots = (
         usable.selectExpr("*", "inline(counts)")
         .where(F.col("option_name") == BALLOTS)
-        .selectExpr(*ELECTION_PRECINCT, "report_id as turnout_report_id", "option_votes as ballots", "reported_at")
+        .select(*ELECTION_PRECINCT, "report_id", "option_votes", "reported_at")
+        .withColumnsRenamed({"report_id": "turnout_report_id", "option_votes": "ballots"})
         .dropDuplicates(["turnout_report_id"])
         .withColumn("slot", F.explode(F.expr(f"sequence({slot} - 1, {slot} + 1)")))
     )
@@ -126,7 +138,7 @@ def reporting_windows(activity: DataFrame) -> DataFrame:
         F.sum("reports").alias("report_count"),
         F.count("*").alias("precinct_count"),
         F.sum("late_reports").alias("late_count"),
-        F.expr(f"(max(max_delay) - pmod(max(max_delay), {_MICROS})) div {_MICROS}").alias("max_delay_seconds"),
+        F.expr(f"max(max_delay - pmod(max_delay, {_MICROS})) div {_MICROS}").alias("max_delay_seconds"),
     )
 
 
@@ -147,7 +159,8 @@ def contributions(latest: DataFrame, sign: int) -> DataFrame:
 def scoreboard(totals: DataFrame) -> DataFrame:
     """Votes, share, precincts reporting and leader, from summed `contributions`."""
     reporting = F.max("precincts").over(Window.partitionBy(*CONTEST))
-    options = totals.withColumn("precincts_reporting", reporting).where("option_name is not null and precincts > 0")
+    counted = totals.withColumn("precincts_reporting", reporting)
+    options = counted.where("option_name is not null and precincts > 0")
     return with_places(with_vote_share(options, CONTEST), CONTEST).selectExpr(
         *CONTEST_OPTION, "votes", "vote_share", "precincts_reporting", "is_winner as is_leading"
     )
@@ -174,8 +187,9 @@ def leaders_over_time(moves: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*CONTEST).orderBy("as_of")
     option_in_time = Window.partitionBy(*CONTEST_OPTION).orderBy("as_of")
     turns = moves.withColumn("turn", F.dense_rank().over(in_time))
+    final_turn = F.max("turn").over(Window.partitionBy(*CONTEST))
     # An option's total stands from the turn that moved it until the next such turn.
-    last_turn = F.coalesce(F.lead("turn").over(option_in_time) - 1, F.max("turn").over(Window.partitionBy(*CONTEST)))
+    last_turn = F.coalesce(F.lead("turn").over(option_in_time) - 1, final_turn)
     totals = turns.withColumns({"votes": F.sum("votes").over(option_in_time), "last_turn": last_turn})
     standing = totals.withColumn("turn", F.explode(F.sequence("turn", "last_turn")))
     return top_two(standing, [*CONTEST, "turn"], as_of=F.max("as_of")).select(
@@ -195,7 +209,9 @@ def count_drops(history: DataFrame) -> DataFrame:
                 map_from_entries(previous.counts),
                 map_from_entries(counts),
                 (name, before, now) -> struct(
-                    name as option_name, coalesce(before, 0) as previous_votes, coalesce(now, 0) as option_votes))),
+                    name as option_name,
+                    coalesce(before, 0) as previous_votes,
+                    coalesce(now, 0) as option_votes))),
             change -> change.option_votes < change.previous_votes)"""
     return with_previous(history, CONTEST_PRECINCT, REPORT_ORDER, ["report_id", "counts"]).selectExpr(
         "report_id", *CONTEST_PRECINCT, "previous.report_id as previous_report_id", f"{drops} as drops"

@@ -1,13 +1,11 @@
-"""Runoffs: finding each one's first round, and estimating where that round's voters went."""
+"""Runoffs: finding each one's first round, and who came from behind."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import parse_day
 from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, vote_rows
-from tallyward.operators.common.relational import computed_once, fan_out, lookup
+from tallyward.operators.common.relational import lookup
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT
 
@@ -16,7 +14,8 @@ RUNOFF = [f"runoff_{column}" for column in CONTEST]
 PAIR = [*FIRST, *RUNOFF]
 
 
-def _prefixed(rows: DataFrame, prefix: str, shared: list[str]) -> DataFrame:
+def prefixed(rows: DataFrame, prefix: str, shared: list[str]) -> DataFrame:
+    """`rows` with `prefix` before every column's name but those that are `shared`."""
     return rows.toDF(*[column if column in shared else f"{prefix}_{column}" for column in rows.columns])
 
 
@@ -50,15 +49,16 @@ def match_runoffs(results: DataFrame) -> DataFrame:
 
     def places(side: DataFrame, other: DataFrame, prefix: str) -> DataFrame:
         hopeful = lookup(side.select(*CONTEST, *race), other.select(*race).distinct(), race, "left_semi")
-        return _prefixed(lookup(precincts, hopeful, CONTEST, "inner"), prefix, [*race, "precinct_id"])
+        return prefixed(lookup(precincts, hopeful, CONTEST, "inner"), prefix, [*race, "precinct_id"])
 
-    pairs = places(openers, runoffs, "first").join(places(runoffs, openers, "runoff"), [*race, "precinct_id"])
+    first_places, runoff_places = places(openers, runoffs, "first"), places(runoffs, openers, "runoff")
+    pairs = first_places.join(runoff_places, [*race, "precinct_id"])
     details = contests.select(*CONTEST, "day", "options")
     return (
         pairs.select(*PAIR)
         .distinct()
-        .join(_prefixed(details, "first", []), FIRST)
-        .join(_prefixed(details, "runoff", []), RUNOFF)
+        .join(prefixed(details, "first", []), FIRST)
+        .join(prefixed(details, "runoff", []), RUNOFF)
         .where("runoff_day > first_day")
         .where("array_contains(first_options.option_name, get(runoff_options, 1).option_name)")
         .select(*PAIR, "first_options", "runoff_options")
@@ -70,94 +70,14 @@ def finalists(pairs: DataFrame) -> DataFrame:
     rows = pairs.selectExpr(
         *PAIR,
         "map_from_entries(first_options) as opening",
-        "inline(zip_with(runoff_options, reverse(runoff_options), (own, rival) -> struct(own, rival))) as (own, rival)",
+        "inline(arrays_zip(runoff_options, reverse(runoff_options))) as (own, rival)",
     )
+    had_trailed = "opening[own.option_name] < opening[rival.option_name]"
     return rows.selectExpr(
         *PAIR,
         "own.option_name",
         "opening[own.option_name] as first_votes",
         "own.votes as runoff_votes",
         "own.votes > rival.votes as won",
-        "own.votes > rival.votes and opening[own.option_name] < opening[rival.option_name] as came_from_behind",
-    )
-
-
-def _fit_rates(moments: np.ndarray, sweeps: int = 5000) -> tuple[np.ndarray, float]:
-    """The least-squares rates and their squared error, where an option's two rates are shares of 1 or less.
-
-    `moments` are the summed products of the first-round votes and, last, the two finalists' runoff votes.
-    """
-    gram, target, total = moments[:-2, :-2], moments[:-2, -2:], np.trace(moments[-2:, -2:])
-    size = np.sqrt(np.maximum(np.diag(gram), 1))
-    step = 1 / (size**2 * max(np.linalg.eigvalsh(gram / np.outer(size, size))[-1], 1))[:, None]
-    rates = ahead = np.zeros_like(target)
-    # Projected gradient descent with momentum; the duality gap bounds how far the error can still fall.
-    for sweep in range(sweeps):
-        free = ahead - step * (gram @ ahead - target)
-        split = np.clip((1 + free[:, :1] - free[:, 1:]) / 2, 0, 1)
-        free = np.maximum(free, 0)
-        moved = np.where(free.sum(1, keepdims=True) > 1, np.hstack([split, 1 - split]), free)
-        rates, ahead = moved, moved + sweep / (sweep + 3) * (moved - rates)
-        slope = gram @ rates - target
-        error = max(total + np.vdot(rates, slope - target), 0)
-        if 2 * (np.vdot(slope, rates) - slope.min(1, initial=0).sum()) <= 0.01 * (error + 1):
-            break
-    return rates, error
-
-
-def _fit_all(moment_lists: pa.Array) -> pa.Array:
-    fits = []
-    for entry in moment_lists:
-        row, column, value = (part.to_numpy() for part in entry.values.flatten())
-        moments = np.zeros((column.max() + 1,) * 2)
-        moments[row, column] = moments[column, row] = value
-        rates, error = _fit_rates(moments)
-        fits.append({"rates": rates.tolist(), "squared_error": error})
-    return pa.array(fits, pa.struct({"rates": pa.list_(pa.list_(pa.float64())), "squared_error": pa.float64()}))
-
-
-def vote_transfers(results: DataFrame, min_precincts: int = 10) -> DataFrame:
-    """For each pair, the share of each first-round option's voters that went to each finalist.
-
-    Spark sums the products of the options' votes over the precincts. The fit needs nothing else, so its
-    size depends on the ballot alone.
-    """
-    pairs = materialize(match_runoffs(results))
-
-    def precinct_votes(contest: list[str], prefix: str) -> DataFrame:
-        wanted = pairs.select(*contest).toDF(*CONTEST).distinct()
-        totals = option_totals(lookup(located_vote_rows(results), wanted, CONTEST, "left_semi"), CONTEST_PRECINCT)
-        tallies = totals.groupBy(*CONTEST_PRECINCT).agg(
-            F.map_from_entries(F.collect_list(F.struct("option_name", "votes"))).alias("tally")
-        )
-        votes = f"transform({prefix}_options.option_name, name -> coalesce(try_element_at(tally, name), 0d))"
-        paired = lookup(_prefixed(tallies, prefix, ["precinct_id", "tally"]), pairs, contest, "inner")
-        return paired.selectExpr(*PAIR, "precinct_id", f"{votes} as {prefix}_votes")
-
-    shared = precinct_votes(FIRST, "first").join(precinct_votes(RUNOFF, "runoff"), [*PAIR, "precinct_id"])
-    moments = (
-        shared.selectExpr(*PAIR, "concat(first_votes, runoff_votes) as votes")
-        .selectExpr("*", "posexplode(votes) as (i, a)")
-        .selectExpr("*", "posexplode(votes) as (j, b)")
-        .where("i <= j")
-        .groupBy(*PAIR, "i", "j")
-        .agg(F.expr("sum(a * b) as value"), F.count("*").alias("precinct_count"))
-        .where(F.col("precinct_count") >= min_precincts)
-        .groupBy(*PAIR, "precinct_count")
-        .agg(F.collect_list(F.struct("i", "j", "value")).alias("moments"))
-    )
-    fit = F.arrow_udf(_fit_all, "struct<rates: array<array<double>>, squared_error: double>")
-    return (
-        computed_once(fan_out(moments, *PAIR), fit=fit("moments"))
-        .join(pairs, PAIR)
-        .selectExpr("*", "posexplode(first_options.option_name) as (i, from_option)")
-        .selectExpr("*", "posexplode(runoff_options.option_name) as (j, to_option)")
-        .selectExpr(
-            *PAIR,
-            "from_option",
-            "to_option",
-            "precinct_count",
-            "fit.rates[i][j] as transfer_rate",
-            "sqrt(fit.squared_error / (2 * precinct_count)) as fit_error",
-        )
+        f"own.votes > rival.votes and {had_trailed} as came_from_behind",
     )

@@ -27,17 +27,17 @@ def yearly_sketches(results: DataFrame) -> DataFrame:
         F.concat(F.lit(":"), "option_name"),
     )
     sketches = [
-        F.hll_sketch_agg(value, SKETCH_PRECISION).alias(f"{name}_sketch") for name, value in zip(_COUNTED, values)
+        F.hll_sketch_agg(value, SKETCH_PRECISION).alias(f"{name}_sketch")
+        for name, value in zip(_COUNTED, values)
     ]
     return results.groupBy("year").agg(F.count("*").alias("record_count"), *sketches)
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Estimates for each year and for all years together, from `yearly_sketches` alone."""
-    merged = [
-        F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate") for name in _COUNTED],
-    ]
+    merged = [F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count")]
+    for name in _COUNTED:
+        merged.append(F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate"))
     years = sketches.groupBy("year").agg(*merged).selectExpr("'year' as period_level", "*")
     overall = sketches.agg(*merged).withColumn("period_level", F.lit("all"))
     return years.unionByName(overall, allowMissingColumns=True)
@@ -91,7 +91,8 @@ def frequent_options(results: DataFrame, min_share: float = 0.002, counters: int
         yield from summary.to_batches()
         yield pa.record_batch([[None], [seen]], schema=schema)
 
-    weights = vote_rows(results).where("option_votes > 0").selectExpr("option_name", "bigint(option_votes) as votes")
+    cast = vote_rows(results).where("option_votes > 0")
+    weights = cast.selectExpr("option_name", "bigint(option_votes) as votes")
     # The row without a name carries the exact total.
     summaries = materialize(weights.mapInArrow(summarize, "option_name string, votes bigint"))
     all_votes = summaries.where("option_name is null").agg(F.sum("votes")).first()[0] or 0

@@ -125,13 +125,13 @@ def referendum_outcomes(results: DataFrame) -> DataFrame:
         F.expr("count_if(precinct_id is not null and noes > ayes)").alias("no_precincts"),
         F.bool_and("is_question").alias("is_question"),
     )
-    outcome = "case when yes_votes > no_votes then 'passed' when yes_votes < no_votes then 'failed' else 'tied' end"
+    lead = F.col("yes_votes") - F.col("no_votes")
     return contests.where("is_question").select(
         *CONTEST,
         "yes_votes",
         "no_votes",
         share("yes_votes", F.expr("yes_votes + no_votes")).alias("yes_share"),
-        F.expr(outcome).alias("outcome"),
+        F.when(lead > 0, "passed").when(lead < 0, "failed").otherwise("tied").alias("outcome"),
         "yes_precincts",
         "no_precincts",
     )

@@ -7,7 +7,7 @@ from tallyward.functions.labels import primary_party
 from tallyward.functions.numbers import share
 from tallyward.functions.text import parse_day
 from tallyward.operators.analysis.tallies import located_vote_rows
-from tallyward.operators.common.relational import lookup
+from tallyward.operators.common.relational import computed_once, lookup
 from tallyward.schemas import (
     BALLOTS,
     CONTEST,
@@ -20,9 +20,8 @@ from tallyward.schemas import (
 
 def precinct_counts(results: DataFrame, *also: Column) -> DataFrame:
     """A row per election and precinct with registered, ballots and turnout, each null if it has none."""
-    sums = [
-        F.sum(F.when(F.col("option_name") == name, F.col("option_votes"))).alias(name) for name in TURNOUT_OPTIONS
-    ]
+    option, count = F.col("option_name"), F.col("option_votes")
+    sums = [F.sum(F.when(option == name, count)).alias(name) for name in TURNOUT_OPTIONS]
     counts = results.where("precinct_id is not null").groupBy(*ELECTION_PRECINCT).agg(*sums, *also)
     return counts.withColumn("turnout", share(BALLOTS, REGISTERED))
 
@@ -46,7 +45,8 @@ def election_years(results: DataFrame) -> DataFrame:
 def election_days(results: DataFrame) -> DataFrame:
     """Each dated election's election_day: the latest real date among its rows."""
     dates = results.select("election_id", "election_date").distinct()
-    return dates.groupBy("election_id").agg(F.max(parse_day("election_date")).alias("election_day")).dropna()
+    days = computed_once(dates, day=parse_day("election_date"))
+    return days.groupBy("election_id").agg(F.max("day").alias("election_day")).dropna()
 
 
 def rollup(results: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def rolloff(results: DataFrame) -> DataFrame:
     return (
         lookup(cast, precinct_ballots(results).where("ballots > 0"), ELECTION_PRECINCT, "inner")
         .groupBy(*CONTEST)
-        .agg(F.count("*").alias("precinct_count"), F.sum(BALLOTS).alias(BALLOTS), F.sum("votes").alias("votes"))
+        .agg(F.count("*").alias("precinct_count"), *[F.sum(name).alias(name) for name in (BALLOTS, "votes")])
         .withColumn("rolloff", F.expr("(ballots - votes) / ballots"))
     )
 
@@ -91,9 +91,8 @@ def changes(results: DataFrame, moving_span: int = 3) -> DataFrame:
 
 def primary_split(results: DataFrame, elections: DataFrame) -> DataFrame:
     """Each party's share of the ballots that a precinct's voters took in one day's primaries."""
-    primaries = elections.select(
-        "election_key", parse_day("election_date").alias("election_day"), primary_party("label").alias("party")
-    ).dropna()
+    day, party = parse_day("election_date").alias("election_day"), primary_party("label").alias("party")
+    primaries = elections.select("election_key", day, party).dropna()
     ballots = precinct_ballots(results).withColumn("election_key", F.col("election_id").cast("string"))
     all_parties = F.sum(BALLOTS).over(Window.partitionBy("election_day", "precinct_id"))
     return (

@@ -7,7 +7,6 @@ so the number of passes grows with the logarithm of the size even for one long c
 """
 
 from collections.abc import Iterator
-from itertools import count
 from math import ceil
 
 import numpy as np
@@ -15,12 +14,47 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.operators.common.relational import lookup
+from tallyward.operators.common.relational import lookup, never_broadcast
 from tallyward.runtime import materialize
 
 LINKS_PER_TASK = 2_000_000
 
 
+def with_component(nodes: DataFrame, node: str, links: DataFrame, **summaries: Column) -> DataFrame:
+    """Add to `nodes` the given aggregates over all rows of each one's component."""
+    labelled = materialize(with_label(nodes, node, links, "_component"))
+    aggregates = [summary.alias(name) for name, summary in summaries.items()]
+    components = labelled.groupBy("_component").agg(*aggregates)
+    return lookup(labelled, components, ["_component"], "inner").drop("_component")
+
+
+def with_label(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
+    """Add to `nodes` the label of each one's component. An unlinked node is a component alone."""
+    labels = never_broadcast(component_labels(links).toDF(node, name))
+    return nodes.join(labels, node, "left").withColumn(name, F.coalesce(name, node))
+
+
+def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """`node` and `label` for every node of `links`, a pair of columns of one type.
+
+    Two nodes have the same label exactly if a chain of links joins them. The label is one of those nodes.
+    """
+    links = materialize(links.toDF("a", "b").where("a != b"))
+    slices = max(ceil(links.count() / links_per_task), links.sparkSession.sparkContext.defaultParallelism)
+    passes = []
+    while slices:
+        roots = _contract(links, slices, seed=len(passes))
+        passes.append(roots.where("is_first").select("node", "label"))
+        links = roots.where("root != label").selectExpr("root as a", "label as b").distinct()
+        slices = 0 if slices == 1 else ceil(links.count() / links_per_task)
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        merged = lookup(earlier, labels.selectExpr("node as label", "label as merged_label"), ["label"])
+        labels = merged.select("node", F.coalesce("merged_label", "label").alias("label"))
+    return labels
+
+
 def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to `size` - 1, the least node that each is linked to, directly or not."""
     root = np.arange(size)
@@ -35,6 +69,19 @@ def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
             root = above
 
 
+def _contract(links: DataFrame, slices: int, seed: int) -> DataFrame:
+    """A row per node and slice that holds it: its `root` there, and as `label` the best of its roots."""
+    node_type = links.schema[0].dataType.simpleString()
+    priority = {name: F.xxhash64(name, F.lit(seed)) for name in ("a", "b", "root")}
+    ranked = links.withColumns({"a_priority": priority["a"], "b_priority": priority["b"]})
+    # Slicing by range keeps nearby ids together, and spreads the links of a hub over several tasks.
+    sliced = ranked.repartitionByRange(slices, F.expr("if(a_priority > b_priority, a, b)"), "a", "b")
+    roots = sliced.mapInArrow(_contract_slice, f"node {node_type}, root {node_type}")
+    best_first = Window.partitionBy("node").orderBy(priority["root"], "root")
+    choice = {"label": F.first("root").over(best_first), "is_first": F.row_number().over(best_first) == 1}
+    return materialize(roots.withColumns(choice))
+
+
 def _contract_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = [batch for batch in batches if batch.num_rows]
     if not batches:
@@ -48,49 +95,3 @@ def _contract_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     nodes = ends.dictionary.take(by_priority)
     root = least_reachable(len(nodes), *np.split(np.argsort(by_priority)[codes], 2))
     yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
-
-
-def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """`node` and `label` for every node of `links`, a pair of columns of one type.
-
-    Two nodes have the same label exactly if a chain of links joins them. The label is one of those nodes.
-    """
-    node_type = links.schema[0].dataType.simpleString()
-    links = materialize(links.toDF("a", "b").where("a != b"))
-    remaining = links.count()
-    slices = max(ceil(remaining / links_per_task), links.sparkSession.sparkContext.defaultParallelism)
-    steps = []
-    for seed in count():
-        a, b, root = (F.xxhash64(node, F.lit(seed)) for node in ("a", "b", "root"))
-        # Sorting by range keeps nearby ids together, and spreads the links of a hub over several tasks.
-        sliced = links.repartitionByRange(slices, F.when(a > b, F.col("a")).otherwise(F.col("b")), "a", "b")
-        roots = sliced.withColumns({"a_priority": a, "b_priority": b}).mapInArrow(
-            _contract_slice, f"node {node_type}, root {node_type}"
-        )
-        # A node has at most one row per slice.
-        roots = materialize(roots.withColumn("label", F.first("root").over(Window.partitionBy("node").orderBy(root, "root"))))
-        steps.append(roots.select("node", "label").distinct())
-        links = roots.where("root != label").selectExpr("root as a", "label as b").distinct()
-        remaining = links.count() if slices > 1 else 0
-        if not remaining:
-            break
-        slices = ceil(remaining / links_per_task)
-
-    labels = steps.pop()
-    for step in reversed(steps):
-        merged = lookup(step, labels.selectExpr("node as label", "label as merged_label"), ["label"])
-        labels = merged.select("node", F.coalesce("merged_label", "label").alias("label"))
-    return labels
-
-
-def with_label(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
-    """Add to `nodes` the label of each one's component. An unlinked node is a component alone."""
-    labelled = nodes.join(component_labels(links).toDF(node, name), node, "left")
-    return labelled.withColumn(name, F.coalesce(name, node))
-
-
-def with_component(nodes: DataFrame, node: str, links: DataFrame, **summaries: Column) -> DataFrame:
-    """Add to `nodes` the given aggregates over all nodes of each one's component."""
-    labelled = materialize(with_label(nodes, node, links, "_component"))
-    components = labelled.groupBy("_component").agg(*[value.alias(name) for name, value in summaries.items()])
-    return lookup(labelled, components, ["_component"], "inner").drop("_component")

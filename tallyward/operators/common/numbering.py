@@ -11,7 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.operators.common.relational import lookup
+from tallyward.operators.common.groups import by_group_size
+from tallyward.operators.common.relational import lookup, never_broadcast
 from tallyward.runtime import materialize
 
 Order = Sequence[Column | str]
@@ -54,24 +55,30 @@ def with_median(rows: DataFrame, group: Sequence[str], value: str, unique_by: st
         F.array(F.shiftright(ends, 1), F.shiftright(ends + 1, 1)).alias("middles"),
         F.count("*").alias("group_size"),
     )
-    middle_rows = numbered.join(middles.select(F.explode("middles").alias("_number"), "group_size"), "_number")
-    medians = middle_rows.groupBy(*group, "group_size").agg(F.avg(value).alias(name))
+    wanted = middles.select(F.explode("middles").alias("_number"), "group_size")
+    medians = numbered.join(wanted, "_number").groupBy(*group, "group_size").agg(F.avg(value).alias(name))
     return lookup(numbered.drop("_number"), medians, group, "inner")
 
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     """Add `previous`: the `columns` of the row just before in its group, or null for a group's first."""
-    numbered = number_rows(rows, [*group, *order], "_number")
-    earlier = numbered.select(
-        *group, (F.col("_number") + 1).alias("_number"), F.struct(*columns).alias("previous")
-    )
-    return lookup(numbered, earlier, [*group, "_number"]).drop("_number")
+    values = F.struct(*columns)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("previous", F.lag(values).over(Window.partitionBy(*group).orderBy(*order)))
+
+    def hot(rows: DataFrame) -> DataFrame:
+        numbered = number_rows(rows, [*group, *order], "_number")
+        earlier = numbered.select(*group, (F.col("_number") + 1).alias("_number"), values.alias("previous"))
+        return lookup(numbered, never_broadcast(earlier), ["_number", *group]).drop("_number")
+
+    return by_group_size(rows, group, ordinary, hot)
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     # Range bounds come from a sample, so the slices are fixed on shared storage before they are measured.
-    return materialize(rows.orderBy(*order).withColumns(places))
+    return materialize(rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_place": place}))
 
 
 def _slice_starts(slices: DataFrame, size: Column, start: int) -> Column:

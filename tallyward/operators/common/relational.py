@@ -27,6 +27,14 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle `rows`, which grow with the data however small Spark expects them to be.
+
+    Spark sizes exploded rows by the compressed text that they came from, and would broadcast millions.
+    """
+    return rows.hint("merge")
+
+
 def first_rows(
     rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

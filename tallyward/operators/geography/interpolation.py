@@ -1,8 +1,10 @@
 """Filling the gaps of a turnout map, so that each gap has the mean turnout of its neighbours.
 
 That is one sparse linear system per hole, a hole being a connected set of gaps. Holes are packed into
-pieces of bounded size, and a task solves its piece exactly. Only a hole that is larger than a piece has to
+pieces of bounded size, and a task solves its pieces exactly. Only a hole that is larger than a piece has to
 be cut, and then its pieces are solved again with each other's border values until they agree.
+
+A `spot` stands for all precincts of an election that have one shape and either all or none a turnout.
 """
 
 import numpy as np
@@ -10,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.sweeps import unnest
+from tallyward.functions.arrow_arrays import find_rows, unnest
 from tallyward.operators.analysis.turnout import election_years, precinct_counts
 from tallyward.operators.common.components import with_label
+from tallyward.operators.common.groups import by_group_size, map_whole_groups
 from tallyward.operators.common.numbering import number_rows
-from tallyward.operators.common.relational import fan_out, lookup
+from tallyward.operators.common.relational import lookup
 from tallyward.operators.geography.neighbourhoods import PrecinctGraph
 from tallyward.runtime import materialize
 from tallyward.schemas import ELECTION_PRECINCT
@@ -23,94 +26,118 @@ GAPS_PER_PIECE = 250_000
 # Pieces of one hole agree when no estimate moves by more than this.
 TOLERANCE = 1e-10
 
-_UNIT = ["election_id", "precinct_geometry_id"]
+_SPOT = ["election_id", "shape_id"]
 _PIECE = ["election_id", "piece"]
-_KEPT = [*_UNIT, "piece", "precinct_id"]
+_GAP = [*_SPOT, "piece", "weight"]
+_SOLVED = "election_id bigint, shape_id bigint, piece bigint, weight bigint, hops int, turnout double"
+
+
+def fill_turnout(
+    results: DataFrame,
+    graph: PrecinctGraph,
+    gaps_per_piece: int = GAPS_PER_PIECE,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """For each mapped precinct without a turnout: its estimate, and the `hops` to the nearest known one."""
+
+    def ordinary(units: DataFrame) -> DataFrame:
+        spots = _spots(units).withColumn("piece", F.expr("if(turnout is null, 0L, null)"))
+        return _solve(_links_of_gaps(spots, graph))
+
+    def hot(units: DataFrame) -> DataFrame:
+        spots = _pack_holes(materialize(_spots(units)), graph, gaps_per_piece)
+        links = materialize(_links_of_gaps(spots, graph))
+        return _reconcile_pieces(materialize(_solve(links)), links, tolerance)
+
+    dated = lookup(precinct_counts(results), election_years(results), ["election_id"], "inner")
+    placed = materialize(graph.place(dated).select(*_SPOT, "precinct_id", "turnout"))
+    solved = by_group_size(placed, ["election_id"], ordinary, hot)
+    gaps = placed.where("turnout is null").drop("turnout")
+    return lookup(gaps, solved, _SPOT).selectExpr(*ELECTION_PRECINCT, "hops", "turnout as estimated_turnout")
+
+
+def _spots(units: DataFrame) -> DataFrame:
+    """Each spot with its mean `turnout`, and its number of precincts as `weight`."""
+    alike = units.groupBy(*_SPOT, F.isnull("turnout").alias("is_gap"))
+    return alike.agg(F.count("*").alias("weight"), F.avg("turnout").alias("turnout")).drop("is_gap")
+
+
+def _links_of_gaps(spots: DataFrame, graph: PrecinctGraph) -> DataFrame:
+    links = graph.both_ways().link(spots, "turnout", "weight", "piece").where("turnout is null")
+    return links.withColumn("other_hops", F.expr("if(other_turnout is null, null, 0)"))
+
+
+def _solve(links: DataFrame) -> DataFrame:
+    """hops and turnout of each gap, given other_turnout and other_hops of the neighbours beyond its piece."""
+    gaps = links.groupBy(*_GAP).agg(
+        F.expr("sum(coalesce(other_weight * other_turnout, 0)) as outside_sum"),
+        F.expr("sum(if(other_turnout is null, 0, other_weight)) as outside_weight"),
+        F.expr("min(other_hops) as outside_hops"),
+        F.expr("collect_list(if(other_piece = piece, other_id, null)) as inside"),
+    )
+    return map_whole_groups(gaps, _PIECE, _solve_pieces, _SOLVED)
 
 
-def _solve_piece(gaps: pa.Table) -> pa.Table:
-    gaps = gaps.sort_by("precinct_geometry_id")
+def _solve_pieces(gaps: pa.Table) -> pa.Table:
     other_ids, here = unnest(gaps["inside"].combine_chunks())
-    there = np.searchsorted(gaps["precinct_geometry_id"].to_numpy(), other_ids.to_numpy())
-    size = len(gaps)
+    there = find_rows(gaps, gaps.select(["election_id"]).take(here).append_column("shape_id", other_ids))
 
     hops = gaps["outside_hops"].cast(pa.float64()).fill_null(np.inf).to_numpy() + 1
     while (shorter := hops[there] + 1 < hops[here]).any():
         np.minimum.at(hops, here[shorter], hops[there[shorter]] + 1)
+    unreached = np.isinf(hops)
+
+    weight = gaps["weight"].to_numpy().astype(float)
+    outside_weight, outside_sum = (weight * gaps[f"outside_{name}"].to_numpy() for name in ("weight", "sum"))
+    turnout = _means_of_neighbours(here, there, weight[here] * weight[there], outside_weight, outside_sum)
+    return (
+        gaps.select(_GAP)
+        .append_column("hops", pa.array(np.where(unreached, 0, hops), pa.int32(), mask=unreached))
+        .append_column("turnout", pa.array(turnout, mask=unreached))
+    )
 
-    # Conjugate gradients on: degree * value - sum of the values inside = sum of the values outside.
-    degree = gaps["outside_count"].to_numpy() + np.bincount(here, minlength=size)
+
+def _means_of_neighbours(
+    here: np.ndarray, there: np.ndarray, weights: np.ndarray, known_weight: np.ndarray, known_sum: np.ndarray
+) -> np.ndarray:
+    """Conjugate gradients on: degree * value - sum of the unknown neighbours = sum of the known ones."""
+    size = len(known_sum)
+    degree = known_weight + np.bincount(here, weights, size)
     value = np.zeros(size)
-    residual = direction = gaps["outside_sum"].fill_null(0).to_numpy()
+    residual = direction = known_sum
     error = first_error = residual @ residual
     while error > 1e-28 * first_error:
-        image = degree * direction - np.bincount(here, direction[there], size)
+        image = degree * direction - np.bincount(here, weights * direction[there], size)
         step = error / (direction @ image)
         value, residual = value + step * direction, residual - step * image
         error, last_error = residual @ residual, error
         direction = residual + error / last_error * direction
-
-    unreached = np.isinf(hops)
-    solved = gaps.select(_KEPT).append_column("hops", pa.array(np.where(unreached, 0, hops), pa.int32(), mask=unreached))
-    return solved.append_column("turnout", pa.array(value, mask=unreached))
-
-
-def _solve(gaps: DataFrame, links: DataFrame) -> DataFrame:
-    """hops and turnout of each gap, given other_turnout and other_hops of its neighbours outside its piece."""
-    surroundings = links.groupBy(*_UNIT).agg(
-        F.sum("other_turnout").alias("outside_sum"),
-        F.count("other_turnout").alias("outside_count"),
-        F.min("other_hops").alias("outside_hops"),
-        F.expr("collect_list(if(other_piece = piece, other_id, null))").alias("inside"),
-    )
-    rows = gaps.select(*_KEPT).join(surroundings, _UNIT, "left").fillna(0, ["outside_count"])
-    schema = gaps.select(*_KEPT).schema.add("hops", "integer").add("turnout", "double")
-    return fan_out(rows, *_PIECE).groupBy(*_PIECE).applyInArrow(_solve_piece, schema)
+    return value
 
 
-def _pack_holes(units: DataFrame, graph: PrecinctGraph, gaps_per_piece: int) -> DataFrame:
-    """Give each gap a `piece` of at most twice `gaps_per_piece`, cutting only holes that are larger than one."""
-    gaps = units.where("turnout is null").withColumn("node", F.concat_ws(" ", *_UNIT))
-    holes = with_label(gaps, "node", graph.link(gaps, ["election_id"], "node").select("node", "other_node"), "hole")
-    numbered = number_rows(holes, ["hole", "precinct_geometry_id"], "number")
+def _pack_holes(spots: DataFrame, graph: PrecinctGraph, gaps_per_piece: int) -> DataFrame:
+    """Give each gap a `piece` of at most twice `gaps_per_piece`, cutting only holes larger than one."""
+    gaps = spots.where("turnout is null").withColumn("node", F.concat_ws(" ", *_SPOT))
+    holes = with_label(gaps, "node", graph.link(gaps, "node").select("node", "other_node"), "hole")
+    numbered = number_rows(holes, ["hole", "shape_id"], "number")
     extents = numbered.groupBy("hole").agg(F.min("number").alias("first_number"), F.count("*").alias("size"))
     piece = F.expr(f"if(size <= {gaps_per_piece}, first_number, number) div {gaps_per_piece}")
-    packed = lookup(numbered, extents, ["hole"]).select(*units.columns, piece.alias("piece"))
-    return materialize(packed.unionByName(units.where("turnout is not null"), allowMissingColumns=True))
+    packed = lookup(numbered, extents, ["hole"]).select(*spots.columns, piece.alias("piece"))
+    return packed.unionByName(spots.where("turnout is not null"), allowMissingColumns=True)
 
 
 def _reconcile_pieces(solved: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     """Solve the pieces that share a hole again and again, each with the others' latest values."""
-    cut = materialize(links.where("other_piece != piece").select(*_PIECE).distinct())
-    links = materialize(lookup(links, cut, _PIECE, "left_semi"))
-    current = lookup(solved, cut, _PIECE, "left_semi")
-    moved = current
+    across = materialize(links.where("other_piece != piece").drop("other_turnout", "other_hops"))
+    if across.isEmpty():
+        return solved
+    cut = across.select(*_PIECE).distinct()
+    within = materialize(lookup(links, cut, _PIECE, "left_semi").where("nvl(other_piece, piece) = piece"))
+    moved = current = lookup(solved, cut, _PIECE, "left_semi")
     while not moved.isEmpty():
-        borders = current.selectExpr("election_id", "precinct_geometry_id as other_id", "turnout as other_turnout", "hops as other_hops")
-        across = links.where("other_piece != piece").drop("other_turnout", "other_hops").join(borders, ["election_id", "other_id"])
-        known = links.where("other_piece is null or other_piece = piece")
-        before = current.selectExpr(*_UNIT, "turnout as old_turnout", "hops as old_hops")
-        current = materialize(_solve(current, known.unionByName(across)))
-        moved = current.join(before, _UNIT).where(f"hops is distinct from old_hops or abs(turnout - old_turnout) > {tolerance}")
+        before = current.selectExpr(*_SPOT, "turnout as other_turnout", "hops as other_hops")
+        borders = across.join(before.withColumnRenamed("shape_id", "other_id"), ["election_id", "other_id"])
+        current = materialize(_solve(within.unionByName(borders)))
+        has_moved = f"hops is distinct from other_hops or abs(turnout - other_turnout) > {tolerance}"
+        moved = current.join(before, _SPOT).where(has_moved)
     return lookup(solved, cut, _PIECE, "left_anti").unionByName(current)
-
-
-def fill_turnout(
-    results: DataFrame, graph: PrecinctGraph, gaps_per_piece: int = GAPS_PER_PIECE, tolerance: float = TOLERANCE
-) -> DataFrame:
-    """For each mapped precinct without a turnout: its estimate, and the `hops` to the nearest known one."""
-    dated = lookup(precinct_counts(results), election_years(results), ["election_id"], "inner")
-    units = materialize(graph.place(dated).select(*_UNIT, "precinct_id", "turnout"))
-    crowded = units.where("turnout is null").groupBy("election_id").count().where(F.col("count") > gaps_per_piece)
-    a_piece_per_election = crowded.isEmpty()
-    if a_piece_per_election:
-        units = units.withColumn("piece", F.expr("if(turnout is null, 0L, null)"))
-    else:
-        units = _pack_holes(units, graph, gaps_per_piece)
-
-    links = graph.both_ways().link(units, ["election_id"], "turnout", "piece").where("turnout is null")
-    links = links.withColumn("other_hops", F.expr("if(other_turnout is null, null, 0)"))
-    solved = _solve(units.where("turnout is null"), links)
-    if not a_piece_per_election:
-        solved = _reconcile_pieces(materialize(solved), links, tolerance)
-    return solved.select(*ELECTION_PRECINCT, "hops", F.col("turnout").alias("estimated_turnout"))

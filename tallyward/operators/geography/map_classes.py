@@ -29,25 +29,70 @@ def quantile_classes(results: DataFrame, boundaries: DataFrame) -> DataFrame:
     classes = ranked.groupBy("election_id", "turnout").agg(
         F.expr(f"int(1 + {CLASSES} * (min(rank) - 1) div max(precincts))").alias("map_class")
     )
-    dated = lookup(lookup(ranked, classes, ["election_id", "turnout"]), election_years(results), ["election_id"])
+    classed = lookup(ranked, classes, ["election_id", "turnout"])
+    dated = lookup(classed, election_years(results), ["election_id"])
     return with_boundary(dated, periods_in_force(boundaries)).select(
         *ELECTION_PRECINCT, "turnout", "map_class", "precinct_geometry_id"
     )
 
 
+def natural_classes(results: DataFrame) -> DataFrame:
+    """Each precinct's natural class of turnout in its election, and that class's mean.
+
+    Breaks are chosen on a histogram, so no task sees all precincts of a large election.
+    """
+    turnouts = materialize(precinct_turnout(results).select(*ELECTION_PRECINCT, "turnout"))
+    legend = F.arrow_udf(_legends, "array<struct<top: double, mean: double>>")
+    legends = _histograms(turnouts).select("election_id", legend("bins").alias("legend"))
+    return (
+        lookup(turnouts, legends, ["election_id"], "inner")
+        .withColumn("map_class", F.expr("1 + size(filter(legend.top, top -> top < turnout))"))
+        .withColumn("class_mean", F.expr("element_at(legend, map_class).mean"))
+        .drop("legend")
+    )
+
+
+def _histograms(turnouts: DataFrame) -> DataFrame:
+    """The sorted `bins` of each election with enough distinct turnouts: their top, count and sum."""
+    values = turnouts.groupBy("election_id", "turnout").count()
+    by_rank = F.expr(f"(rank - 1) * {_RANK_BINS} div distinct_values")
+    by_value = F.floor(F.least("turnout", F.lit(_ABSURD_TURNOUT)) / _BIN_WIDTH)
+    bins = (
+        rank_within(values, ["election_id"], ["turnout"], "rank", "distinct_values")
+        .where(F.col("distinct_values") >= CLASSES)
+        .groupBy("election_id", by_rank, by_value)
+        .agg(F.expr("struct(max(turnout) as top, sum(count) as count, sum(count * turnout) as sum) as bin"))
+    )
+    in_order = F.sort_array(F.collect_list("bin")).alias("bins")
+    return fan_out(bins, "election_id").groupBy("election_id").agg(in_order)
+
+
+def _legends(histograms: pa.Array) -> pa.Array:
+    """For each histogram, the greatest and the mean turnout of each class."""
+    legends = []
+    for histogram in histograms:
+        tops, counts, sums = (part.to_numpy() for part in histogram.values.flatten())
+        ends = _best_cuts(counts, sums)
+        starts = [0, *ends[:-1]]
+        means = np.add.reduceat(sums, starts) / np.add.reduceat(counts, starts)
+        legends.append([{"top": tops[end - 1], "mean": mean} for end, mean in zip(ends, means)])
+    return pa.array(legends, pa.list_(pa.struct({"top": pa.float64(), "mean": pa.float64()})))
+
+
 def _best_cuts(counts: np.ndarray, sums: np.ndarray) -> list[int]:
     """Where each class of sorted bins ends, for the least squared distance to the class means."""
-    size = len(counts)
     means = sums / counts
     weight = np.concatenate([[0], np.cumsum(counts)])
     moment = np.concatenate([[0], np.cumsum(counts * (means - np.median(means)))])
 
     def gain(start: np.ndarray | int, end: np.ndarray | int) -> np.ndarray:
+        """How much squared distance the bins from `start` to `end` save by having a mean of their own."""
         held = weight[end] - weight[start]
         return np.where(held > 0, (moment[end] - moment[start]) ** 2 / np.maximum(held, 1), -np.inf)
 
     # Fisher's exact method over evenly spaced cuts and the widest gaps, which for few bins are all cuts.
-    places = np.union1d(np.linspace(0, size, _FIRST_CUTS).astype(int), np.argsort(np.diff(means))[-_FIRST_CUTS:] + 1)
+    evenly_spaced = np.linspace(0, len(counts), _FIRST_CUTS).astype(int)
+    places = np.union1d(evenly_spaced, np.argsort(np.diff(means))[-_FIRST_CUTS:] + 1)
     gains = gain(places[:, None], places)
     best, choices = gains[0], []
     for _ in range(CLASSES - 1):
@@ -69,40 +114,3 @@ def _best_cuts(counts: np.ndarray, sums: np.ndarray) -> list[int]:
             if scores.max() > scores[cuts[i] - between[0]]:
                 cuts[i], moving = between[scores.argmax()], True
     return cuts[1:]
-
-
-def _legends(histograms: pa.Array) -> pa.Array:
-    legends = []
-    for histogram in histograms:
-        tops, counts, sums = (part.to_numpy() for part in histogram.values.flatten())
-        ends = _best_cuts(counts, sums)
-        starts = [0, *ends[:-1]]
-        means = np.add.reduceat(sums, starts) / np.add.reduceat(counts, starts)
-        legends.append([{"top": tops[end - 1], "mean": mean} for end, mean in zip(ends, means)])
-    return pa.array(legends, pa.list_(pa.struct({"top": pa.float64(), "mean": pa.float64()})))
-
-
-def natural_classes(results: DataFrame) -> DataFrame:
-    """Each precinct's natural class of turnout in its election, and that class's mean.
-
-    Breaks are chosen on a histogram, so no task sees all precincts of a large election.
-    """
-    turnouts = materialize(precinct_turnout(results).select(*ELECTION_PRECINCT, "turnout"))
-    values = rank_within(turnouts.groupBy("election_id", "turnout").count(), ["election_id"], ["turnout"], "rank", "distinct_values")
-    bins = (
-        values.where(F.col("distinct_values") >= CLASSES)
-        .groupBy(
-            "election_id",
-            F.expr(f"(rank - 1) * {_RANK_BINS} div distinct_values"),
-            F.floor(F.least("turnout", F.lit(_ABSURD_TURNOUT)) / _BIN_WIDTH),
-        )
-        .agg(F.expr("struct(max(turnout) as top, sum(count) as count, sum(count * turnout) as sum)").alias("bin"))
-    )
-    legend = F.arrow_udf(_legends, "array<struct<top: double, mean: double>>")
-    histograms = fan_out(bins, "election_id").groupBy("election_id").agg(F.sort_array(F.collect_list("bin")).alias("bins"))
-    return (
-        lookup(turnouts, histograms.select("election_id", legend("bins").alias("legend")), ["election_id"], "inner")
-        .withColumn("map_class", F.expr("1 + size(filter(legend.top, top -> top < turnout))"))
-        .withColumn("class_mean", F.expr("element_at(legend, map_class).mean"))
-        .drop("legend")
-    )

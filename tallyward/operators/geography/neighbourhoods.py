@@ -1,79 +1,151 @@
-"""Results read along the graph of neighbouring precincts."""
+"""Results read along the graph of neighbouring precincts.
 
-from dataclasses import dataclass
+The graph links distinct shapes and not precincts. However many precincts are stored with the same outline,
+and so are all each other's neighbours, they are never listed in pairs.
+"""
+
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.arrow_arrays import find_rows, unnest
 from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, top_two
 from tallyward.operators.analysis.turnout import election_years, precinct_turnout
-from tallyward.operators.common.components import with_component
-from tallyward.operators.common.numbering import number_rows
-from tallyward.operators.common.relational import lookup
+from tallyward.operators.common.components import least_reachable, with_component
+from tallyward.operators.common.groups import by_group_size, map_whole_groups
+from tallyward.operators.common.relational import lookup, never_broadcast
 from tallyward.operators.geography.spatial import Shapes
-from tallyward.operators.geography.topology import neighbours
+from tallyward.operators.geography.topology import shared_borders
 from tallyward.operators.geography.vintages import periods_in_force, with_boundary
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST, CONTEST_PRECINCT
 
+_CAMP = [*CONTEST, "winner"]
+_WON_PRECINCT = [*CONTEST_PRECINCT, "winner"]
+_REGIONS = (
+    "election_id bigint, contest_id bigint, precinct_id string, winner string, "
+    "region_id string, region_size bigint"
+)
+
 
 @dataclass(frozen=True)
 class PrecinctGraph:
-    """The `periods` in force of the boundaries that have a shape, and the `borders` between those."""
+    """The `periods` in which a precinct had each shape_id, and the `borders` from shape_id to other_id."""
 
     periods: DataFrame
     borders: DataFrame
 
     @classmethod
     def of(cls, boundaries: DataFrame) -> Self:
+        """The graph with each border listed once. A shape also borders on itself."""
         shapes = Shapes.of(boundaries)
-        periods = periods_in_force(boundaries).join(shapes.members, "precinct_geometry_id", "left_semi")
-        # Copies that are never in force are left out before they are paired.
-        in_force = Shapes(shapes.distinct, materialize(shapes.members.join(periods, "precinct_geometry_id", "left_semi")))
-        borders = neighbours(in_force).selectExpr("geometry_id_a as precinct_geometry_id", "geometry_id_b as other_id")
-        return cls(periods, borders)
+        periods = periods_in_force(boundaries).join(shapes.members, "precinct_geometry_id")
+        borders = shared_borders(shapes).select("shape_id", "other_id")
+        return cls(periods.drop("precinct_geometry_id"), borders)
+
+    def both_ways(self) -> Self:
+        """The same graph with each border between two shapes listed from either side."""
+        sides = "explode(array_distinct(array(shape_id, other_id))) as side"
+        borders = self.borders.selectExpr("*", sides).selectExpr(
+            "side as shape_id", "if(side = shape_id, other_id, shape_id) as other_id"
+        )
+        return replace(self, borders=borders)
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """The rows whose precinct_id has a shape in their year, with its precinct_geometry_id."""
+        """The rows whose precinct_id has a shape in their year, with its shape_id."""
         return with_boundary(rows, self.periods, "inner").drop("year")
 
-    def both_ways(self) -> Self:
-        """The same graph with each border listed from either side."""
-        ends = "stack(2, precinct_geometry_id, other_id, other_id, precinct_geometry_id)"
-        return type(self)(self.periods, self.borders.selectExpr(f"{ends} as (precinct_geometry_id, other_id)"))
-
-    def link(self, units: DataFrame, same: list[str], *columns: str) -> DataFrame:
-        """Each placed unit with each neighbour that agrees in `same`, whose `columns` get the prefix other_."""
-        others = units.selectExpr(*same, "precinct_geometry_id as other_id", *[f"{c} as other_{c}" for c in columns])
-        return lookup(lookup(units, self.borders, ["precinct_geometry_id"], "inner"), others, [*same, "other_id"], "inner")
+    def link(self, spots: DataFrame, *columns: str) -> DataFrame:
+        """Each row of an election and shape with each such row next to it, whose `columns` start other_."""
+        renamed = [f"{column} as other_{column}" for column in columns]
+        others = never_broadcast(spots.selectExpr("election_id", "shape_id as other_id", *renamed))
+        facing = lookup(spots, self.borders, ["shape_id"], "inner")
+        return lookup(facing, others, ["election_id", "other_id"], "inner")
 
 
 def turnout_autocorrelation(results: DataFrame, graph: PrecinctGraph) -> DataFrame:
     """Global Moran's I of each election's turnout: above 0 if neighbours are alike."""
     dated = lookup(precinct_turnout(results), election_years(results), ["election_id"], "inner")
-    units = materialize(graph.place(dated).select("election_id", "precinct_geometry_id", "turnout"))
+    units = materialize(graph.place(dated).select("election_id", "shape_id", "turnout"))
     elections = units.groupBy("election_id").agg(
-        F.count("*").alias("precinct_count"),
-        F.avg("turnout").alias("mean"),
-        F.expr("if(min(turnout) < max(turnout), var_pop(turnout), null)").alias("variance"),
+        F.expr("count(*) as precinct_count"),
+        F.expr("avg(turnout) as mean"),
+        F.expr("if(min(turnout) < max(turnout), var_pop(turnout), null) as variance"),
+    )
+    spots = (
+        lookup(units, elections, ["election_id"], "inner")
+        .groupBy("election_id", "shape_id")
+        .agg(
+            F.expr("count(*) as units"),
+            F.expr("sum(turnout - mean) as z"),
+            F.expr("sum((turnout - mean) * (turnout - mean)) as z_squared"),
+        )
     )
     links = (
-        lookup(graph.link(units, ["election_id"], "turnout"), elections, ["election_id"], "inner")
+        graph.link(spots, "units", "z")
+        .withColumn("within", F.expr("shape_id = other_id"))
         .groupBy("election_id")
-        .agg(F.count("*").alias("links"), F.expr("avg((turnout - mean) * (other_turnout - mean)) as covariance"))
+        .agg(
+            F.expr("sum(if(within, units * (units - 1) div 2, units * other_units)) as links"),
+            F.expr("sum(if(within, (z * z - z_squared) / 2, z * other_z)) as products"),
+        )
     )
     return elections.join(links, "election_id", "left").selectExpr(
-        "election_id", "precinct_count", "coalesce(links, 0) as link_count", "try_divide(covariance, variance) as morans_i"
+        "election_id",
+        "precinct_count",
+        "coalesce(links, 0) as link_count",
+        "try_divide(products, links * variance) as morans_i",
     )
 
 
 def winner_regions(results: DataFrame, graph: PrecinctGraph) -> DataFrame:
     """Each won precinct with the contiguous region that its winner carried around it."""
-    totals = option_totals(located_vote_rows(results), CONTEST_PRECINCT, F.max("year").alias("option_year"))
-    won = top_two(totals, CONTEST_PRECINCT, year=F.max("option_year")).where("winner is not null")
-    # Numbering by contest and precinct gives neighbours nearby ids, so most regions close in one pass.
-    units = number_rows(graph.place(won.select(*CONTEST_PRECINCT, "winner", "year")), CONTEST_PRECINCT, "unit")
-    links = graph.link(units, [*CONTEST, "winner"], "unit").select("unit", "other_unit")
-    regions = with_component(units, "unit", links, region_id=F.min("precinct_id"), region_size=F.count("*"))
-    return regions.select(*CONTEST_PRECINCT, "winner", "region_id", "region_size")
+    touches = graph.borders.groupBy("shape_id").agg(F.collect_list("other_id").alias("touches"))
+    periods = materialize(lookup(graph.periods, touches, ["shape_id"]))
+
+    def won_precincts(rows: DataFrame) -> DataFrame:
+        totals = option_totals(rows, CONTEST_PRECINCT, F.max("year").alias("option_year"))
+        won = top_two(totals, CONTEST_PRECINCT, year=F.max("option_year")).where("winner is not null")
+        return with_boundary(won, periods, "inner").select(*_WON_PRECINCT, "shape_id", "touches")
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        won = won_precincts(rows.repartition(*CONTEST))
+        return map_whole_groups(won, CONTEST, _regions_of_whole_contests, _REGIONS)
+
+    def hot(rows: DataFrame) -> DataFrame:
+        return _regions_across_tasks(materialize(won_precincts(rows)))
+
+    return by_group_size(located_vote_rows(results), CONTEST, ordinary, hot)
+
+
+def _regions_of_whole_contests(won: pa.Table) -> pa.Table:
+    won = won.sort_by("precinct_id")
+    touched, here = unnest(won["touches"].combine_chunks())
+    there = find_rows(won, won.select(_CAMP).take(here).append_column("shape_id", touched))
+    first = least_reachable(len(won), here[there >= 0], there[there >= 0])
+    named = won.select(_WON_PRECINCT).append_column("region_id", won["precinct_id"].take(first))
+    return named.append_column("region_size", pa.array(np.bincount(first)[first]))
+
+
+def _regions_across_tasks(won: DataFrame) -> DataFrame:
+    def node(place: Column) -> Column:
+        return F.concat_ws(" ", *CONTEST, place, "winner")
+
+    # Copies of a shape are one node, unless it is a mere point and so has no border to share.
+    place = F.expr("if(touches is null, 'x' || hex(precinct_id), string(shape_id))")
+    nodes = won.withColumn("node", node(place))
+    facing = nodes.withColumn("other_id", F.explode("touches")).where("other_id != shape_id")
+    wanted = facing.select("node", node(F.col("other_id")).alias("other"))
+    present = never_broadcast(nodes.selectExpr("node as other").distinct())
+    regions = with_component(
+        nodes.select("node", *_WON_PRECINCT),
+        "node",
+        lookup(wanted, present, ["other"], "left_semi").distinct(),
+        region_id=F.min("precinct_id"),
+        region_size=F.count("*"),
+    )
+    return regions.drop("node")

@@ -2,17 +2,17 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions import measures
+from tallyward.functions.shapes import point
 from tallyward.functions.sweeps import common_area
 from tallyward.operators.analysis.tallies import located_vote_rows
 from tallyward.operators.common.components import with_component
-from tallyward.operators.common.relational import computed_once, fan_out, keep_first, lookup
-from tallyward.operators.geography.spatial import Shapes, join_boxes, shaped, shapes_containing
+from tallyward.operators.common.relational import computed_once, keep_first, lookup, never_broadcast
+from tallyward.operators.geography.spatial import Shapes, digest, join_boxes, measure, shapes_containing
 from tallyward.operators.geography.vintages import periods_in_force, vintage_years, with_boundary
-from tallyward.runtime import materialize
+from tallyward.runtime import materialize, together
 from tallyward.schemas import CONTEST
 
 # Smaller overlaps, as a share of the old shape, come from how the maps were drawn and move no ground.
@@ -21,32 +21,37 @@ MIN_OVERLAP_SHARE = 0.001
 MIN_LINK_SHARE = 0.05
 
 
-def overlaps(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """old_id, new_id, both areas and overlap_area for the distinct shapes with equal `keys` that may overlap."""
+def overlaps(old: DataFrame, new: DataFrame, keys: list[str], min_area: Column) -> DataFrame:
+    """The pairs of distinct shapes with equal `keys` that have at least `min_area` in common.
 
-    def side(shapes: DataFrame, name: str, *columns: str) -> DataFrame:
-        return shapes.selectExpr(f"shape_id as {name}_id", *[c if c in keys else f"{c} as {name}_{c}" for c in columns])
+    Rows hold old_id, new_id, overlap_area, and old_area and new_area, which `min_area` may refer to. Pairs
+    are found by their boxes alone, and only those that can still qualify fetch their outlines.
+    """
 
-    near = join_boxes(side(old, "old", *keys, "box"), "old_box", side(new, "new", *keys, "box"), "new_box", keys)
-    pairs = fan_out(near.select("old_id", "new_id"), "old_id", "new_id")
-    pairs = lookup(pairs, side(old, "old", "shape", "area"), ["old_id"], "inner")
-    pairs = lookup(pairs, side(new, "new", "shape", "area"), ["new_id"], "inner")
-    overlap_area = F.least(common_area("old_shape", "new_shape"), "old_area", "new_area")
-    return computed_once(pairs, overlap_area=overlap_area).drop("old_shape", "new_shape")
+    def side(shapes: DataFrame, name: str, columns: list[str]) -> DataFrame:
+        renamed = [column if column in keys else f"{column} as {name}_{column}" for column in columns]
+        return shapes.selectExpr(f"shape_id as {name}_id", *renamed)
 
+    def common_extent(axis: str) -> Column:
+        ends = F.least(f"old_box.max_{axis}", f"new_box.max_{axis}")
+        return ends - F.greatest(f"old_box.min_{axis}", f"new_box.min_{axis}")
 
-def _consecutive_overlaps(boundaries: DataFrame, shapes: Shapes) -> DataFrame:
-    steps = F.create_map(*[F.lit(year) for step in pairwise(vintage_years(boundaries)) for year in step])
-    surfaces = shapes.distinct.where("area > 0")
-    following = F.try_element_at(steps.cast("map<int, int>"), "valid_from_year")
-    old = surfaces.withColumn("valid_from_year", following).where("valid_from_year is not null")
-    return overlaps(old, surfaces, ["valid_from_year"])
+    boxed = [*keys, "area", "box"]
+    near = join_boxes(side(old, "old", boxed), side(new, "new", boxed), ("old_box", "new_box"), keys)
+    # The margin keeps rounding from ruling out a pair that only just qualifies.
+    may_qualify = 1.001 * common_extent("x") * common_extent("y") >= min_area
+    pairs = near.where(may_qualify).select("old_id", "new_id", "old_area", "new_area")
+    for name, shapes in (("old", old), ("new", new)):
+        pairs = lookup(pairs, never_broadcast(side(shapes, name, ["shape"])), [f"{name}_id"], "inner")
+    overlap_area = F.least(common_area("old_shape", "new_shape"), "old_area", "new_area")
+    measured = computed_once(pairs, overlap_area=overlap_area).drop("old_shape", "new_shape")
+    return measured.where(F.col("overlap_area") >= min_area)
 
 
 def crosswalk(boundaries: DataFrame) -> DataFrame:
     """How each precinct was divided among those of the next vintage."""
-    shapes = Shapes.of(boundaries)
-    parts = _consecutive_overlaps(boundaries, shapes).where(F.col("overlap_area") >= MIN_OVERLAP_SHARE * F.col("old_area"))
+    shapes, years = _shapes_and_years(boundaries)
+    parts = _consecutive_overlaps(shapes, years, MIN_OVERLAP_SHARE * F.col("old_area"))
     return shapes.for_all_copies(parts, "old_id", "new_id").selectExpr(
         "old_id as old_geometry_id",
         "new_id as new_geometry_id",
@@ -58,44 +63,41 @@ def crosswalk(boundaries: DataFrame) -> DataFrame:
 
 def stable_areas(boundaries: DataFrame) -> DataFrame:
     """Group the precincts of all vintages into the smallest areas that no redistricting has cut across."""
-    shapes = Shapes.of(boundaries)
-    large_enough = F.col("overlap_area") >= MIN_LINK_SHARE * F.least("old_area", "new_area")
-    links = materialize(_consecutive_overlaps(boundaries, shapes).where(large_enough).select("old_id", "new_id"))
+    shapes, years = _shapes_and_years(boundaries)
+    parts = _consecutive_overlaps(shapes, years, MIN_LINK_SHARE * F.least("old_area", "new_area"))
+    links = materialize(parts.select("old_id", "new_id"))
     # Copies have the same partners, so they join their shape's area exactly if it has any.
     linked = links.select(F.explode(F.array("old_id", "new_id")).alias("shape_id")).distinct()
     copies = lookup(shapes.members, linked, ["shape_id"], "left_semi")
-    surfaces = shapes.distinct.where("area > 0").selectExpr("shape_id as precinct_geometry_id", "valid_from_year")
-    return with_component(
-        shapes.for_all_copies(surfaces, "precinct_geometry_id"),
+    surfaces = shapes.distinct.where("area > 0").select("shape_id", "valid_from_year")
+    areas = with_component(
+        lookup(shapes.members, surfaces, ["shape_id"], "inner"),
         "precinct_geometry_id",
         links.union(copies),
         area_id=F.min("precinct_geometry_id"),
         member_count=F.count("*"),
         vintage_count=F.count_distinct("valid_from_year").cast("int"),
-    ).drop("valid_from_year")
+    )
+    return areas.drop("shape_id", "valid_from_year")
 
 
 def weights_to_latest(boundaries: DataFrame) -> DataFrame:
     """precinct_geometry_id, `target` and `weight`: the share of each boundary in each newest precinct id."""
-    shapes = Shapes.of(boundaries)
-    is_latest = F.col("valid_from_year") == max(vintage_years(boundaries), default=None)
-    candidates = boundaries.where(is_latest).selectExpr("precinct_geometry_id", "precinct_id as target")
-    targets = materialize(
-        keep_first(candidates.join(shapes.members, "precinct_geometry_id"), ["target"], [F.desc("precinct_geometry_id")])
-    )
-    sources = materialize(shapes.members.join(targets, "precinct_geometry_id", "left_anti"))
-    surfaces = shapes.distinct.where("area > 0")
+    shapes, years = _shapes_and_years(boundaries)
+    is_latest = F.col("valid_from_year") == max(years, default=None)
+    rows = materialize(boundaries.drop("geometry_wkt").join(shapes.members, "precinct_geometry_id"))
+    targets = keep_first(rows.where(is_latest), ["precinct_id"], [F.desc("precinct_geometry_id")])
+    targets = targets.selectExpr("precinct_geometry_id", "shape_id", "precinct_id as target")
+    sources = materialize(rows.join(targets, "precinct_geometry_id", "left_anti"))
 
-    def used_by(rows: DataFrame) -> DataFrame:
-        return surfaces.join(rows.select("shape_id").distinct(), "shape_id", "left_semi")
-
-    parts = overlaps(used_by(sources), surfaces.where(is_latest), []).selectExpr(
-        "old_id", "new_id", "overlap_area / old_area as weight"
-    )
-    parts = parts.where(F.col("weight") >= MIN_OVERLAP_SHARE)
+    surfaces = shapes.distinct.where("area > 0")
+    moving = surfaces.join(sources.select("shape_id").distinct(), "shape_id", "left_semi")
+    parts = overlaps(moving, surfaces.where(is_latest), [], MIN_OVERLAP_SHARE * F.col("old_area"))
     parts = lookup(parts, targets.selectExpr("shape_id as new_id", "target"), ["new_id"], "inner")
-    moved = lookup(sources.withColumnRenamed("shape_id", "old_id"), parts, ["old_id"], "inner")
-    unmoved = lookup(targets, surfaces.select("shape_id"), ["shape_id"], "left_semi").withColumn("weight", F.lit(1.0))
+    weights = parts.selectExpr("old_id as shape_id", "target", "overlap_area / old_area as weight")
+
+    moved = lookup(sources, weights, ["shape_id"], "inner")
+    unmoved = lookup(targets, surfaces.selectExpr("shape_id", "1d as weight"), ["shape_id"], "inner")
     columns = ["precinct_geometry_id", "target", "weight"]
     return moved.select(*columns).union(unmoved.select(*columns))
 
@@ -111,15 +113,31 @@ def restate_on_latest(results: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 
 def locate(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """The rows that have an area, once per vintage, with the boundary that contains their centroid if any."""
-    sized = computed_once(shaped(rows), area=measures.area("shape")).where("area > 0")
-    centred = materialize(
-        sized.withColumn("point", measures.centroid("shape", F.col("area"))).drop("geometry_wkt", "shape", "area")
+    """The rows that have an area, once per vintage, with any boundary that contains their centroid."""
+    rows = rows.where("geometry_wkt is not null").withColumn("outline", digest("geometry_wkt"))
+    measured = measure(rows.select("outline", "geometry_wkt").distinct(), "outline").where("area > 0")
+    centre = point(F.col("centroid_lon"), F.col("centroid_lat")).alias("point")
+    centres, (shapes, years) = together(
+        rows.sparkSession,
+        lambda: materialize(measured.select("outline", centre)),
+        lambda: _shapes_and_years(boundaries),
     )
-    shapes = Shapes.of(boundaries).distinct
-    inside = shapes_containing(centred.select("point").distinct(), shapes, [])
-    inside = lookup(inside, shapes.select("shape_id", "valid_from_year", "precinct_id"), ["shape_id"], "inner")
-    spot = ["point", "valid_from_year"]
-    found = keep_first(inside, spot, [F.desc("shape_id")]).withColumnRenamed("shape_id", "precinct_geometry_id")
-    vintage = F.explode(F.lit(vintage_years(boundaries)).cast("array<int>"))
-    return lookup(centred.withColumn("valid_from_year", vintage), found, spot).drop("point")
+    spot = ["outline", "valid_from_year"]
+    found = keep_first(shapes_containing(centres, shapes.distinct, []), spot, [F.desc("shape_id")])
+    places = centres.select("outline", F.explode(F.lit(years).cast("array<int>")).alias("valid_from_year"))
+    located = places.join(found, spot, "left").selectExpr(
+        *spot, "shape_id as precinct_geometry_id", "precinct_id"
+    )
+    return lookup(rows, located, ["outline"], "inner").drop("outline")
+
+
+def _shapes_and_years(boundaries: DataFrame) -> list:
+    return together(boundaries.sparkSession, lambda: Shapes.of(boundaries), lambda: vintage_years(boundaries))
+
+
+def _consecutive_overlaps(shapes: Shapes, years: list[int], min_area: Column) -> DataFrame:
+    """The `overlaps` of each vintage with the next."""
+    steps = F.create_map(*[F.lit(year) for step in pairwise(years) for year in step]).cast("map<int, int>")
+    surfaces = shapes.distinct.where("area > 0")
+    moved_on = surfaces.withColumn("valid_from_year", F.try_element_at(steps, "valid_from_year"))
+    return overlaps(moved_on.where("valid_from_year is not null"), surfaces, ["valid_from_year"], min_area)

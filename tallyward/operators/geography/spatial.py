@@ -1,5 +1,6 @@
-"""Parsed boundaries, and the join that finds which things lie near each other."""
+"""Parsed boundaries, their measures, and the join that finds which things lie near each other."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import Self
 
@@ -7,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions import measures
-from tallyward.functions.shapes import point_count, shape_from_wkt
-from tallyward.operators.common.relational import computed_once, fan_out, keep_first, lookup
+from tallyward.functions.numbers import share
+from tallyward.functions.shapes import shape_from_wkt
+from tallyward.operators.common.relational import computed_once, keep_first, lookup, never_broadcast
 from tallyward.runtime import materialize
 
-# The finest grid has cells of 2^-30 degrees, a tenth of a millimetre.
-_FINEST_LEVEL = -30
+# A grid's cells are 2^level wide. The finest are half a millimetre, and each grid is 8 times the last.
+_FINEST_LEVEL = -27
+_LEVEL_STEP = 3
 
 
 def with_shape(rows: DataFrame) -> DataFrame:
@@ -25,28 +28,65 @@ def shaped(rows: DataFrame) -> DataFrame:
     return with_shape(rows).where("shape is not null")
 
 
-def measure(boundaries: DataFrame) -> DataFrame:
-    """Counts, area, perimeter, centroid, compactness and bounding box of every boundary."""
-    sized = computed_once(
-        with_shape(boundaries),
-        area=measures.area("shape"),
-        perimeter=measures.perimeter("shape"),
-        box=measures.bounding_box("shape"),
+def digest(*columns: str) -> Column:
+    """A short stand-in for long text, by which copies can be found."""
+    return F.unhex(F.sha2(F.concat_ws(" ", *columns), 256))
+
+
+def explode_rings(shapes: DataFrame) -> DataFrame:
+    """Replace `shape` by a row per `ring`, with polygon_no and ring_no."""
+    polygons = shapes.selectExpr("* except (shape)", "posexplode(shape) as (polygon_no, polygon)")
+    return polygons.selectExpr("* except (polygon)", "posexplode(polygon) as (ring_no, ring)")
+
+
+def explode_edges(rings: DataFrame) -> DataFrame:
+    """Replace `ring` by a row per pair of consecutive points, `start` and `end`."""
+    pairs = "arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)))"
+    return rings.selectExpr("* except (ring)", f"inline({pairs}) as (start, end)")
+
+
+def measure(rows: DataFrame, key: str = "precinct_geometry_id") -> DataFrame:
+    """Counts, area, perimeter, centroid, compactness and bounding box of each row that has a shape."""
+    # Outlines add their area and holes take it away, whichever way the rings run.
+    sign = F.expr("signum(signed_area) * if(ring_no = 0, 1, -1)")
+    area, perimeter = F.sum(sign * F.col("signed_area")), F.sum("length")
+    return (
+        _measure_rings(shaped(rows).select(key, "shape"), key)
+        .groupBy(key)
+        .agg(
+            F.expr("int(count_if(ring_no = 0)) as polygon_count"),
+            F.expr("int(count_if(ring_no > 0)) as hole_count"),
+            F.expr("int(sum(edges + 1)) as point_count"),
+            area.alias("area"),
+            perimeter.alias("perimeter"),
+            share(F.sum(sign * F.expr("moment_x + x0 * signed_area")), area).alias("centroid_lon"),
+            share(F.sum(sign * F.expr("moment_y + y0 * signed_area")), area).alias("centroid_lat"),
+            measures.compactness(area, perimeter).alias("compactness"),
+            *[F.min(name).alias(name) for name in ("min_lon", "min_lat")],
+            *[F.max(name).alias(name) for name in ("max_lon", "max_lat")],
+        )
     )
-    return computed_once(sized, centre=measures.centroid("shape", F.col("area"))).select(
-        "precinct_geometry_id",
-        F.array_size("shape").alias("polygon_count"),
-        F.expr("array_size(flatten(shape)) - array_size(shape)").alias("hole_count"),
-        point_count("shape").alias("point_count"),
-        "area",
-        "perimeter",
-        F.expr("centre.x as centroid_lon"),
-        F.expr("centre.y as centroid_lat"),
-        measures.compactness(F.col("area"), F.col("perimeter")).alias("compactness"),
-        F.expr("box.min_x as min_lon"),
-        F.expr("box.min_y as min_lat"),
-        F.expr("box.max_x as max_lon"),
-        F.expr("box.max_y as max_lat"),
+
+
+def _measure_rings(shapes: DataFrame, key: str) -> DataFrame:
+    """Sums over the triangles that each edge makes with its ring's first point, (x0, y0)."""
+    rings = explode_rings(shapes).selectExpr("*", "ring[0].x as x0", "ring[0].y as y0")
+    return (
+        explode_edges(rings)
+        .selectExpr("*", "start.x - x0 as ax", "start.y - y0 as ay", "end.x - x0 as bx", "end.y - y0 as by")
+        .selectExpr("*", "(ax * by - bx * ay) / 2 as triangle")
+        .groupBy(key, "polygon_no", "ring_no", "x0", "y0")
+        .agg(
+            F.expr("count(*) as edges"),
+            F.expr("sum(triangle) as signed_area"),
+            F.expr("sum(triangle * (ax + bx)) / 3 as moment_x"),
+            F.expr("sum(triangle * (ay + by)) / 3 as moment_y"),
+            F.expr("sum(hypot(bx - ax, by - ay)) as length"),
+            F.expr("min(end.x) as min_lon"),
+            F.expr("min(end.y) as min_lat"),
+            F.expr("max(end.x) as max_lon"),
+            F.expr("max(end.y) as max_lat"),
+        )
     )
 
 
@@ -64,11 +104,10 @@ class Shapes:
 
     @classmethod
     def of(cls, boundaries: DataFrame) -> Self:
-        digest = F.unhex(F.sha2(F.concat_ws(" ", "valid_from_year", "geometry_wkt"), 256))
-        rows = boundaries.where("geometry_wkt is not null").withColumn("digest", digest)
-        firsts = fan_out(keep_first(rows, ["digest"], [F.desc("precinct_geometry_id")]), "precinct_geometry_id")
+        drawn = boundaries.where("geometry_wkt is not null")
+        rows = drawn.withColumn("digest", digest("valid_from_year", "geometry_wkt"))
         distinct = materialize(
-            shaped(firsts).select(
+            shaped(keep_first(rows, ["digest"], [F.desc("precinct_geometry_id")])).select(
                 F.col("precinct_geometry_id").alias("shape_id"),
                 "digest",
                 "precinct_id",
@@ -78,68 +117,81 @@ class Shapes:
                 measures.bounding_box("shape").alias("box"),
             )
         )
-        ids = distinct.select("digest", "shape_id")
-        members = lookup(rows.select("precinct_geometry_id", "digest"), ids, ["digest"], "inner")
-        return cls(distinct.drop("digest"), members.drop("digest"))
+        members = lookup(rows, distinct.select("digest", "shape_id"), ["digest"], "inner")
+        return cls(distinct.drop("digest"), members.select("precinct_geometry_id", "shape_id"))
 
     def for_all_copies(self, rows: DataFrame, *id_columns: str) -> DataFrame:
         """Repeat `rows` for each copy, replacing the shape_id in `id_columns` by its precinct_geometry_id."""
         for column in id_columns:
-            copies = self.members.toDF(column, "_shape_id")
-            rows = lookup(rows.withColumnRenamed(column, "_shape_id"), copies, ["_shape_id"], "inner").select(*rows.columns)
+            by_shape, copies = rows.withColumnRenamed(column, "_shape"), self.members.toDF(column, "_shape")
+            rows = lookup(by_shape, copies, ["_shape"], "inner").select(*rows.columns)
         return rows
 
 
-def _level(box: str) -> Column:
-    extent = f"greatest({box}.max_x - {box}.min_x, {box}.max_y - {box}.min_y, pow(2, {_FINEST_LEVEL}))"
-    return F.expr(f"int(least(ceil(log2({extent})), 1023))")
-
-
-def _cell(coordinate: str) -> str:
-    return f"floor({coordinate} / pow(2, _level))"
-
-
-def join_boxes(left: DataFrame, left_box: str, right: DataFrame, right_box: str, keys: list[str]) -> DataFrame:
-    """Each pair of rows with equal `keys` whose boxes touch or overlap, once. Both inputs are read twice.
+def join_boxes(left: DataFrame, right: DataFrame, boxes: tuple[str, str], keys: list[str]) -> DataFrame:
+    """Each pair of rows with equal `keys` whose `boxes` touch or overlap, once. Both inputs are read twice.
 
-    There is a grid for each power of two. A box lives in the finest grid where it spans at most four
-    cells, and visits the other side's coarser grids. Pairs meet in the grid of the larger box through an
-    equi-join on the cell, so small and huge boxes mix freely and no cell size has to be chosen.
+    Each box belongs to the grid whose cells are about its size. A pair meets in the grid of its larger box,
+    through an equi-join on the cell. So small and huge boxes mix freely, and no cell size has to be chosen.
     """
-    levels = left.select(F.lit("left"), _level(left_box)).union(right.select(F.lit("right"), _level(right_box)))
-    # At most a row per side and power of two.
+    left_box, right_box = boxes
+    levels = left.select(F.lit(True), _level(left_box)).union(right.select(F.lit(False), _level(right_box)))
+    # At most a row per side and grid.
     in_use = levels.distinct().collect()
-
-    def cells(rows: DataFrame, box: str, side: str, visits: str) -> DataFrame:
-        others = ", ".join(f"('{host}', {level})" for host, level in sorted(in_use) if host != side)
-        grids = f"""
-            inline(array_append(
-                filter(cast(array({others}) as array<struct<_host string, _level int>>), g -> g._level {visits} _own),
-                struct('{side}' as _host, _own as _level)))"""
-        placed = rows.withColumn("_own", _level(box)).selectExpr("* except (_own)", grids)
-        for axis in "xy":
-            span = f"sequence({_cell(f'{box}.min_{axis}')}, {_cell(f'{box}.max_{axis}')})"
-            placed = placed.selectExpr("*", f"explode({span}) as _{axis}")
-        return placed
-
-    # A pair counts only in the cell that holds the south-west corner of the boxes' common part.
-    meet_here = " and ".join(
-        f"{left_box}.min_{axis} <= {right_box}.max_{axis} and {right_box}.min_{axis} <= {left_box}.max_{axis} "
-        f"and _{axis} = {_cell(f'greatest({left_box}.min_{axis}, {right_box}.min_{axis})')}"
-        for axis in "xy"
-    )
-    grid = ["_host", "_level", "_x", "_y"]
+    left_grids, right_grids = defaultdict(set), defaultdict(set)
+    for left_level in (level for is_left, level in in_use if is_left):
+        for right_level in (level for is_left, level in in_use if not is_left):
+            # Naming the larger side keeps small boxes from meeting each other again in a coarse grid.
+            grid = max(left_level, right_level), left_level >= right_level
+            left_grids[left_level].add(grid)
+            right_grids[right_level].add(grid)
+
+    def meet_in_this_cell(axis: str) -> Column:
+        """Of the cells that two boxes share, only the one where their common part begins counts."""
+        begins = f"greatest({left_box}.min_{axis}, {right_box}.min_{axis})"
+        ends = f"least({left_box}.max_{axis}, {right_box}.max_{axis})"
+        return F.expr(f"{begins} <= {ends} and _{axis} = {_cell(begins)}")
+
+    cell = ["_x", "_y", "_size", "_left_is_larger"]
     pairs = lookup(
-        cells(left, left_box, "left", ">"), cells(right, right_box, "right", ">="), [*keys, *grid], "inner", F.expr(meet_here)
+        _in_cells(left, left_box, left_grids),
+        never_broadcast(_in_cells(right, right_box, right_grids)),
+        [*cell, *keys],
+        "inner",
+        where=meet_in_this_cell("x") & meet_in_this_cell("y"),
     )
-    return pairs.drop(*grid)
+    return pairs.drop(*cell)
 
 
 def shapes_containing(points: DataFrame, shapes: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of `points`, once for each shape_id with equal `keys` that contains their `point`."""
-    x, y = F.col("point.x"), F.col("point.y")
-    spots = points.withColumn("spot", measures.make_box(x, y, x, y))
-    near = join_boxes(spots, "spot", shapes.select(*keys, "shape_id", "box"), "box", keys)
-    tried = lookup(fan_out(near, "point"), shapes.select("shape_id", "shape"), ["shape_id"], "inner")
-    inside = computed_once(tried, is_inside=measures.contains("shape", F.col("point"))).where("is_inside")
-    return inside.select(*points.columns, "shape_id")
+    """Each row of `points` with each row of `shapes` that has equal `keys` and contains its `point`."""
+    spots = points.withColumn("spot", measures.box_around(F.col("point"), 0))
+    near = join_boxes(spots, shapes.select(*keys, "shape_id", "box"), ("spot", "box"), keys)
+    outlines = never_broadcast(shapes.drop(*keys, "box"))
+    tried = lookup(near.drop("spot", "box"), outlines, ["shape_id"], "inner")
+    judged = computed_once(tried, is_inside=measures.contains("shape", F.col("point")))
+    return judged.where("is_inside").drop("is_inside", "shape")
+
+
+def _level(box: str) -> Column:
+    extent = f"greatest({box}.max_x - {box}.min_x, {box}.max_y - {box}.min_y, pow(2, {_FINEST_LEVEL}))"
+    return F.expr(f"int(rint(least(log2({extent}), 1020) / {_LEVEL_STEP})) * {_LEVEL_STEP}")
+
+
+def _cell(coordinate: str) -> str:
+    return f"floor({coordinate} / _size)"
+
+
+def _in_cells(rows: DataFrame, box: str, grids: dict[int, set[tuple[int, bool]]]) -> DataFrame:
+    """Each row once for every cell that its box covers, in each of the `grids` of the box's level."""
+    entries = ", ".join(
+        f"{own}, array({', '.join(f'(pow(2, {level}), {larger})' for level, larger in sorted(visited))})"
+        for own, visited in grids.items()
+    )
+    grid_type = "struct<_size double, _left_is_larger boolean>"
+    by_level = F.expr(f"cast(map({entries}) as map<int, array<{grid_type}>>)")
+    placed = rows.select("*", F.inline(F.try_element_at(by_level, _level(box))))
+    for axis in "xy":
+        span = f"sequence({_cell(f'{box}.min_{axis}')}, {_cell(f'{box}.max_{axis}')})"
+        placed = placed.selectExpr("*", f"explode({span}) as _{axis}")
+    return placed

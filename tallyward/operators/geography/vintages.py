@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.text import ZERO_ID
 from tallyward.operators.analysis.tallies import is_vote
 from tallyward.operators.analysis.views import in_order, mapping_totals
-from tallyward.operators.common.relational import computed_once, first_rows, lookup
-from tallyward.operators.ingest.layers import ZERO_ID
+from tallyward.operators.common.relational import computed_once, first_rows, lookup, never_broadcast
 
 _OPEN_END = 2**31 - 1
 _RANGE = ["precinct_id", "first_year", "last_year"]
@@ -63,7 +63,8 @@ def results_with_geometry(results: DataFrame, boundaries: DataFrame) -> DataFram
     Votes are summed first, so outlines are never shuffled along with them.
     """
     outlines = boundaries.select("precinct_geometry_id", "valid_from_year", "geometry_wkt")
-    return with_boundary(mapping_totals(results), periods_in_force(boundaries).join(outlines, "precinct_geometry_id"))
+    periods = periods_in_force(boundaries).join(never_broadcast(outlines), "precinct_geometry_id")
+    return with_boundary(mapping_totals(results), periods)
 
 
 def coverage(results: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def coverage(results: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
     # One entry per distinct pair of years, however many precincts there are.
     period_sizes = periods.groupBy("first_year", "last_year").count().agg(F.collect_list(F.struct("*")))
-    in_force = "aggregate(sizes, 0L, (n, p) -> n + if(p.first_year <= year and year <= p.last_year, p.count, 0))"
+    in_force = """
+        aggregate(sizes, 0L, (n, p) -> n + if(p.first_year <= year and year <= p.last_year, p.count, 0))"""
     return (
         years.withColumn("sizes", period_sizes.scalar())
         .withColumn("unused_boundaries", F.expr(f"{in_force} - mapped_precincts"))
@@ -147,8 +149,8 @@ def range_conflicts(boundaries: DataFrame) -> DataFrame:
     rows = _year_ranges(boundaries)
     sizes = rows.groupBy(*_RANGE).count()
     least = first_rows(rows, _RANGE, ["precinct_geometry_id"], 2, "rank").join(sizes, _RANGE)
-    members = F.expr("struct(precinct_geometry_id as id, first_year, last_year, if(rank = 1, count, 0) as rows)")
-    per_precinct = least.groupBy("precinct_id").agg(F.collect_list(members).alias("ranges"))
+    member = "struct(precinct_geometry_id as id, first_year, last_year, if(rank = 1, count, 0) as rows)"
+    per_precinct = least.groupBy("precinct_id").agg(F.collect_list(F.expr(member)).alias("ranges"))
     overlapping = F.expr("filter(ranges, r -> r.first_year <= last_year and first_year <= r.last_year)")
     return (
         computed_once(lookup(rows, per_precinct, ["precinct_id"], "inner"), overlapping=overlapping)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.csv_text import join_cells, split_cells, text_lines
 from tallyward.functions.text import parse_id
-from tallyward.operators.common.relational import computed_once, lookup
+from tallyward.operators.common.relational import computed_once, lookup, never_broadcast
 from tallyward.operators.ingest.catalog import RACE, race_names
 from tallyward.schemas import BALLOTS, REGISTERED
 
@@ -31,7 +31,8 @@ def path_ids(files: DataFrame) -> DataFrame:
     """Add election_id, race_key and contest_id from `output/<election>/<contest>[.<anything>].csv`."""
     stem = F.regexp_extract("file_path", _CONTEST_PATH, 2)
     folder = F.regexp_extract("file_path", _CONTEST_PATH, 1)
-    return files.withColumns({"election_id": parse_id(folder), "race_key": stem, "contest_id": parse_id(stem)})
+    ids = {"election_id": parse_id(folder), "race_key": stem, "contest_id": parse_id(stem)}
+    return files.withColumns(ids)
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def describe_files(files: DataFrame) -> DataFrame:
 def attach_election(rows: DataFrame, elections: DataFrame) -> DataFrame:
     """Add the catalog's year and election_date by election_id; `catalogued` is null without an entry."""
     entries = elections.select("election_key", "year", "election_date", F.lit(True).alias("catalogued"))
-    return lookup(rows.withColumn("election_key", F.col("election_id").cast("string")), entries, ["election_key"])
+    keyed = rows.withColumn("election_key", F.col("election_id").cast("string"))
+    return lookup(keyed, entries, ["election_key"])
 
 
 def attach_contest_name(rows: DataFrame, elections: DataFrame) -> DataFrame:
@@ -175,4 +177,4 @@ def read_records(files: DataFrame, wanted_blocks: DataFrame) -> DataFrame:
 
     The blocks are shuffled once, while they are still compact text. All reshaping comes after that.
     """
-    return split_records(cut_blocks(files).repartition(*BLOCK).join(wanted_blocks, BLOCK))
+    return split_records(never_broadcast(cut_blocks(files)).join(wanted_blocks, BLOCK))

@@ -21,6 +21,7 @@ _ROWS_PER_RECORD = f"if(status = 'turnout', {len(TURNOUT_OPTIONS)}, option_count
 def rejected_rows(files: DataFrame) -> DataFrame:
     """The rows of contest and turnout files that must not load, each with its reason."""
     records = contest_files.split_records(contest_files.cut_blocks(files))
+    # A count needs ten digits to overflow, so all other records are spared the reshaping.
     suspects = records.where("is_wide or line rlike '[0-9]{10}'")
     return (
         unpivot_records(suspects)
@@ -114,8 +115,12 @@ class Delivery:
             contest_files.loadable_blocks(self.classified)
             .withColumn("option_no", F.explode(F.expr(f"sequence(0, {_ROWS_PER_RECORD} - 1)")))
             .join(skips, run, "left")
-            .selectExpr(*_CONTEST_FIELDS, *run, "skipped", f"{lines} - coalesce(array_size(skipped), 0) as ids")
+            .withColumn("ids", F.expr(f"{lines} - coalesce(array_size(skipped), 0)"))
+            .select(*_CONTEST_FIELDS, *run, "skipped", "ids")
         )
-        started = total_before(runs, [*CONTEST, "file_path", "option_no", "block_no"], "ids", "first_id", first_id)
+        id_order = [*CONTEST, "file_path", "option_no", "block_no"]
+        started = total_before(runs, id_order, "ids", "first_id", first_id)
         in_option_order = F.sort_array(F.collect_list(F.struct("option_no", "first_id", "skipped")))
-        return started.groupBy(*BLOCK, *_CONTEST_FIELDS).agg(in_option_order.alias("runs"))
+        return started.repartition(*BLOCK).groupBy(*BLOCK, *_CONTEST_FIELDS).agg(
+            in_option_order.alias("runs")
+        )

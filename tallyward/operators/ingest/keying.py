@@ -32,11 +32,6 @@ def _merely_contains_id(name: Column) -> Column:
 
 def resolve_keys(raw_files: DataFrame) -> DataFrame:
     """A row per file with its cells, its key columns, its `status` and, if keyed, each record's `new_ids`."""
-    files = computed_once(split_files(raw_files), rows=F.transform("records", split_cells)).drop("records")
-    files = computed_once(
-        files, id_was_unnamed=F.expr("size(rows) > 0 and forall(rows, cells -> size(cells) = size(header) + 1)")
-    ).withColumn("header", F.expr("if(id_was_unnamed, array_prepend(header, 'id'), header)"))
-    files = computed_once(files, ward_at=find_column("header", "ward"), precinct_at=find_column("header", "precinct"))
 
     def key_cells(cells: Column) -> list[Column]:
         return [F.coalesce(F.get(cells, F.col(index)), F.lit("")) for index in ("ward_at", "precinct_at")]
@@ -45,13 +40,24 @@ def resolve_keys(raw_files: DataFrame) -> DataFrame:
         ward, precinct = (cell.rlike(r"\A[0-9]{0,9}\z") for cell in key_cells(cells))
         return (F.size(cells) <= F.size("header")) & ward & precinct
 
+    one_cell_too_many = F.expr("size(rows) > 0 and forall(rows, cells -> size(cells) = size(header) + 1)")
+    key_columns = {f"{word}_at": find_column("header", word) for word in ("ward", "precinct")}
     status = (
         F.when(F.expr("ward_at is null or precinct_at is null"), "no_key_columns")
         .when(F.forall("rows", is_sound), "keyed")
         .otherwise("bad_record")
     )
     new_ids = F.transform("rows", lambda cells: F.coalesce(make_precinct_id(*key_cells(cells)), F.lit("")))
-    return computed_once(computed_once(files, status=status), new_ids=F.when(F.col("status") == "keyed", new_ids))
+    return (
+        split_files(raw_files)
+        .transform(computed_once, rows=F.transform("records", split_cells))
+        .transform(computed_once, id_was_unnamed=one_cell_too_many)
+        .withColumn("header", F.expr("if(id_was_unnamed, array_prepend(header, 'id'), header)"))
+        .transform(computed_once, **key_columns)
+        .transform(computed_once, status=status)
+        .transform(computed_once, new_ids=F.when(F.col("status") == "keyed", new_ids))
+        .drop("records")
+    )
 
 
 def key_files(raw_files: DataFrame, drop_any_id: bool = False) -> DataFrame:
@@ -74,8 +80,9 @@ def key_files(raw_files: DataFrame, drop_any_id: bool = False) -> DataFrame:
     names = F.concat("header", F.array_except(F.array(F.lit(KEY_HEADER)), "header"))
     files = computed_once(resolve_keys(raw_files), names=names)
     files = computed_once(files, kept=F.filter(F.expr("sequence(0, size(names) - 1)"), stays))
-    lines = F.zip_with(F.array_prepend("rows", F.col("names")), F.array_prepend("new_ids", KEY_HEADER), keyed_line)
-    keyed_text = F.when(F.col("status") == "keyed", F.array_join(lines, ""))
+    # The header is written like a record whose id is the key's own name.
+    rows, ids = F.array_prepend("rows", F.col("names")), F.array_prepend("new_ids", KEY_HEADER)
+    keyed_text = F.when(F.col("status") == "keyed", F.array_join(F.zip_with(rows, ids, keyed_line), ""))
     return files.select("file_path", "status", keyed_text.alias("keyed_text"))
 
 

@@ -8,27 +8,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.csv_text import without_byte_order_mark
-from tallyward.functions.json_text import is_json, quote_member_numbers, read_json
+from tallyward.functions.json_text import is_json, quote_member_numbers, quote_number_list, read_json
 from tallyward.functions.shapes import GEOJSON_TYPES, all_points, if_shape, polygons_from_geojson
 from tallyward.functions.sweeps import crosses_itself
-from tallyward.functions.text import ID_DIGITS, is_digits, join_precinct_id
+from tallyward.functions.text import ID_DIGITS, ZERO_ID, is_digits, join_precinct_id
 from tallyward.operators.common.relational import computed_once, first_rows, lookup
 
 # The properties that may hold a feature's precinct id, best first. "ward+precinct" needs both.
 ID_FIELDS = ("precinct_id", "PRECINCT_ID", "ward+precinct", "precinct", "PRECINCT", "ID")
-ZERO_ID = "0" * ID_DIGITS
 
 FEATURE = ["file_path", "feature_position"]
 
+# GeoJSON is read one level at a time, so that an odd feature or geometry cannot spoil the others.
+_COLLECTION_SCHEMA = "type string, features array<string>"
+_FEATURE_SCHEMA = "properties map<string, string>, geometry string"
+_GEOMETRY_SCHEMA = "type string, coordinates string"
+
 
 def read_layers(layers: DataFrame) -> DataFrame:
     """Replace file_text by geojson_type and `features`; both are null for an unreadable file."""
     text = without_byte_order_mark("file_text")
-    # Features are first read as text, so that one odd feature cannot spoil the others.
-    document = F.when(is_json(text), read_json(quote_member_numbers(text), "type string, features array<string>"))
-    features = F.transform(
-        "document.features", lambda feature: read_json(feature, "properties map<string, string>, geometry string")
-    )
+    numbers_as_text = quote_member_numbers(quote_number_list(text, "coordinates"))
+    document = F.when(is_json(text), read_json(numbers_as_text, _COLLECTION_SCHEMA))
+    features = F.transform("document.features", lambda feature: read_json(feature, _FEATURE_SCHEMA))
     return (
         computed_once(computed_once(layers, document=document).drop("file_text"), features=features)
         .withColumn("geojson_type", F.expr("if(features is null, null, document.type)"))
@@ -43,26 +45,27 @@ def resolve_ids(layers: DataFrame) -> DataFrame:
         return F.size(F.array_except(F.lit(field.split("+")), "names")) == 0
 
     def raw_id(feature: Column) -> Column:
-        ward, precinct, single = (
-            F.try_element_at(feature.properties, name) for name in (F.lit("ward"), F.lit("precinct"), "id_field")
-        )
-        return F.when(F.expr("id_field = 'ward+precinct'"), join_precinct_id(ward, precinct)).otherwise(single)
+        ward, precinct = (F.try_element_at(feature.properties, F.lit(name)) for name in ("ward", "precinct"))
+        from_pair = F.when(F.expr("id_field = 'ward+precinct'"), join_precinct_id(ward, precinct))
+        return from_pair.otherwise(F.try_element_at(feature.properties, "id_field"))
 
     names = F.expr("array_distinct(flatten(array_compact(transform(features, f -> map_keys(f.properties)))))")
     commonest = """
         array_min(transform(array_distinct(lengths),
-                            n -> named_struct('others', size(array_remove(lengths, n)), 'length', n))).length"""
-    files = computed_once(read_layers(layers), names=names)
-    files = computed_once(files, id_field=F.coalesce(*[F.when(has(field), field) for field in ID_FIELDS]))
-    files = computed_once(files, raw_ids=F.transform("features", raw_id))
-    files = computed_once(files, lengths=F.array_compact(F.transform("raw_ids", F.length)))
-    files = computed_once(files, commonest_length=F.expr(commonest), all_digits=F.forall("raw_ids", lambda raw: is_digits(raw)))
-    return files.withColumns(
-        {
-            "will_pad": F.expr(f"coalesce(all_digits and commonest_length = {ID_DIGITS - 1}, false)"),
-            "problem": F.expr("case when features is null then 'unreadable' when id_field is null then 'no_id_field' end"),
-        }
-    ).drop("names", "lengths", "all_digits")
+                            n -> struct(size(array_remove(lengths, n)) as others, n as length))).length"""
+    all_digits = F.forall("raw_ids", lambda raw: is_digits(raw))
+    will_pad = F.coalesce(all_digits & (F.col("commonest_length") == ID_DIGITS - 1), F.lit(False))
+    problem = F.when(F.isnull("features"), "unreadable").when(F.isnull("id_field"), "no_id_field")
+    return (
+        read_layers(layers)
+        .transform(computed_once, names=names)
+        .transform(computed_once, id_field=F.coalesce(*[F.when(has(field), field) for field in ID_FIELDS]))
+        .transform(computed_once, raw_ids=F.transform("features", raw_id))
+        .transform(computed_once, lengths=F.array_compact(F.transform("raw_ids", F.length)))
+        .transform(computed_once, commonest_length=F.expr(commonest))
+        .transform(computed_once, will_pad=will_pad, problem=problem)
+        .drop("names", "lengths")
+    )
 
 
 def explode_features(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -84,7 +87,7 @@ def identified_features(layers: DataFrame) -> DataFrame:
 
 def with_shapes(features: DataFrame) -> DataFrame:
     """Replace geometry by `polygons` as written, `shape`, is_multi, and shape_problem if it is no shape."""
-    typed = computed_once(features, parts=read_json("geometry", "type string, coordinates string"))
+    typed = computed_once(features, parts=read_json("geometry", _GEOMETRY_SCHEMA))
     kind = F.col("parts.type")
     drawn = computed_once(typed, polygons=polygons_from_geojson(kind, F.col("parts.coordinates")))
     problem = (
@@ -144,7 +147,8 @@ def audit_keys(layers: DataFrame) -> DataFrame:
             F.expr("if(problem = 'unreadable', null, sum(features))").alias("feature_count"),
             *[F.expr(f"if(problem is null, {count}, null)").alias(name) for name, count in counts.items()],
         )
-        .selectExpr("file_path", "coalesce(problem, 'audited') as status", "id_field", "feature_count", *counts)
+        .withColumn("status", F.coalesce("problem", F.lit("audited")))
+        .select("file_path", "status", "id_field", "feature_count", *counts)
     )
 
 

@@ -1,6 +1,5 @@
 """From wide records to tall results: a row per precinct and option."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,14 +38,14 @@ def unpivot_records(records: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).drop("option_cells", "line", "cells", "option", "is_wide")
 
 
-def conform_results(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`rows` with exactly the results table's columns and types, and `keep`. Absent columns are null."""
+def conform_results(rows: DataFrame) -> DataFrame:
+    """`rows` with exactly the results table's columns and types. Absent columns are null."""
     present = set(rows.columns)
     columns = [
         (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
         for field in StructType.fromDDL(schemas.RESULTS)
     ]
-    return rows.select(*columns, *keep)
+    return rows.select(*columns)
 
 
 def union_results(*frames: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def lossy_cells(files: DataFrame, classified: DataFrame) -> DataFrame:
     )
     cells = (
         read_records(files, loadable_blocks(classified))
-        .select("file_path", "record_no", "is_wide", "cells", F.inline_outer(F.when(~F.col("is_wide"), checks)))
+        .select("*", F.inline_outer(F.when(~F.col("is_wide"), checks)))
         .where("is_wide or index >= 0")
         .withColumn("cell", F.when(~F.col("is_wide"), F.coalesce(_cell("index"), F.lit(""))))
     )

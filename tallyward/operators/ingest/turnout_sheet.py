@@ -10,7 +10,7 @@ from tallyward.operators.geography.spatial import with_shape
 
 
 def typed_sheet(sheet: DataFrame) -> DataFrame:
-    """The sheet with typed cells, null where they do not parse. Text that is no shape moves to bad_geometry."""
+    """The sheet with typed cells, null where they do not parse. An unreadable outline is in bad_geometry."""
     has_shape = F.isnotnull("shape")
     return with_shape(sheet).select(
         *[strict_double(name).alias(name) for name in ("shape_leng", "shape_area")],

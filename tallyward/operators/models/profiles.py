@@ -1,121 +1,118 @@
 """Each precinct's vote shares across an election's ballot, as a sparse matrix cut into bounded shards.
 
-A share is centred on its option's mean, so a precinct that lacks it is simply a zero. A small election is
-one shard, and a model of it is fitted inside a single task. A large one is many shards, and the same model
-is fitted by passes in which every shard contributes a vector and Spark sums them.
+A share is centred on its option's mean, so a precinct that lacks it is simply a zero. An ordinary election
+is one shard. A hot one is many, and each carries the `ballot`: what holds for an option in all of them.
 """
 
-import pickle
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, with_vote_share
-from tallyward.operators.common.relational import fan_out, keep_first, lookup
-from tallyward.operators.ingest.reshape import union_results
+from tallyward.operators.analysis.tallies import option_totals, with_vote_share
+from tallyward.operators.common.groups import hot_rows
+from tallyward.operators.common.relational import fan_out, lookup
 from tallyward.runtime import materialize
-from tallyward.schemas import CONTEST_OPTION, CONTEST_PRECINCT
+from tallyward.schemas import CONTEST_PRECINCT
+
+# Fewer precincts than this say too little to fit a model to.
+MIN_PRECINCTS = 20
+# Variation this small, relative to the sums it was computed from, is rounding error.
+ROUNDING = 1e-12
 
-CELLS_PER_SHARD = 50_000
 _ROWS_PER_BATCH = 50_000
+_SHARD = ["election_id", "shard"]
+_BALLOT = "array<struct<option string, mean double, precincts bigint>>"
 
 
-@dataclass(frozen=True)
-class Profiles:
-    """`columns` numbers each election's options. `shards` has a row per election and shard, with its cells."""
-
-    columns: DataFrame
-    shards: DataFrame
-
-    @classmethod
-    def of(cls, results: DataFrame, cells_per_shard: int = CELLS_PER_SHARD) -> Self:
-        shares = with_vote_share(option_totals(located_vote_rows(results), CONTEST_PRECINCT), CONTEST_PRECINCT)
-        # The mean of equal shares can be off by a rounding error, which would look like variation.
-        mean = F.expr("if(min(vote_share) = max(vote_share), min(vote_share), avg(vote_share)) as mean")
-        ballot = Window.partitionBy("election_id")
-        columns = (
-            shares.groupBy(*CONTEST_OPTION)
-            .agg(mean, F.count("*").alias("cells"))
-            .select(
-                *CONTEST_OPTION,
-                "mean",
-                (F.row_number().over(ballot.orderBy("contest_id", "option_name")) - 1).alias("column"),
-                F.count("*").over(ballot).alias("width"),
-                F.ceil(F.sum("cells").over(ballot) / cells_per_shard).alias("shard_count"),
-            )
-        )
-        cells = lookup(shares, columns, CONTEST_OPTION, "inner").selectExpr(
-            "election_id",
-            "pmod(xxhash64(precinct_id), shard_count) as shard",
-            "shard_count",
-            "width",
-            "struct(precinct_id, column, vote_share - mean as value) as cell",
-        )
-        shards = (
-            fan_out(cells, "election_id", "shard")
-            .groupBy("election_id", "shard", "shard_count", "width")
-            .agg(F.collect_list("cell").alias("cells"))
-        )
-        return cls(columns, shards)
+def whole_shards(vote_rows: DataFrame) -> DataFrame:
+    """A shard per election, for elections that fit into one task."""
+    totals = option_totals(fan_out(vote_rows, "election_id"), CONTEST_PRECINCT)
+    shards = with_vote_share(totals, CONTEST_PRECINCT).groupBy("election_id").agg(_cells())
+    return shards.withColumn("ballot", F.lit(None).cast(_BALLOT))
 
 
-class Shard:
-    """The profiles of some precincts of one election: a row per precinct, in order of precinct_id."""
-
-    def __init__(self, cells: pa.StructArray, width: int) -> None:
-        precinct_ids, columns, values = pa.Table.from_struct_array(cells).sort_by(
-            [("precinct_id", "ascending"), ("column", "ascending")]
-        ).columns
-        coded = precinct_ids.combine_chunks().dictionary_encode()
-        values = values.to_numpy()
-        has_share = ~np.isnan(values)
-        self.precinct_ids = coded.dictionary
-        self.height, self.width = len(self.precinct_ids), width
-        self.rows = coded.indices.to_numpy()[has_share].astype(np.intp)
-        self.columns = columns.to_numpy()[has_share].astype(np.intp)
-        self.values = values[has_share]
-        self.squared_lengths = np.bincount(self.rows, self.values**2, self.height)
+def split_shards(vote_rows: DataFrame) -> DataFrame:
+    """Shards for elections of any size."""
+    cells_per_shard = max(hot_rows(vote_rows.sparkSession) // 4, 1)
+    sizes = vote_rows.groupBy("election_id").agg(F.ceil(F.count("*") / cells_per_shard).alias("shards"))
+    # Ids that differ only in their last two digits stay together, as they share their local contests.
+    shard = F.expr("pmod(xxhash64(left(precinct_id, length(precinct_id) - 2)), shards)")
+    shares = with_vote_share(option_totals(vote_rows, CONTEST_PRECINCT), CONTEST_PRECINCT)
+    placed = lookup(shares, sizes, ["election_id"]).withColumn("shard", shard)
+    shards = materialize(fan_out(placed, *_SHARD).groupBy(*_SHARD).agg(_cells()))
 
-    def project(self, directions: np.ndarray) -> np.ndarray:
-        """For each direction, its dot product with every profile."""
-        return np.array([np.bincount(self.rows, self.values * d[self.columns], self.height) for d in directions])
+    # The mean of equal shares can be off by a rounding error, which would look like variation.
+    mean = "if(min(vote_share) = max(vote_share), min(vote_share), avg(vote_share))"
+    ballots = (
+        shards.select("election_id", F.inline("cells"))
+        .groupBy("election_id", "option")
+        .agg(F.expr(f"struct(option, {mean} as mean, count(vote_share) as precincts) as entry"))
+        .groupBy("election_id")
+        .agg(F.sort_array(F.collect_list("entry")).alias("ballot"))
+    )
+    return fan_out(lookup(shards, ballots, ["election_id"]), *_SHARD)
 
-    def combine(self, weights: np.ndarray) -> np.ndarray:
-        """For each row of weights, the weighted sum of the profiles."""
-        return np.array([np.bincount(self.columns, self.values * w[self.rows], self.width) for w in weights], float)
 
+def split_option(column: str) -> Column:
+    """A struct of the contest_id and the option_name that one of a shard's `options` stands for."""
+    contest_id = F.substring_index(column, " ", 1)
+    option_name = F.substr(column, F.length(contest_id) + 2)
+    return F.struct(contest_id.cast("bigint").alias("contest_id"), option_name.alias("option_name"))
 
-class Model(Protocol):
-    """A model of one election that learns from sums over its shards. It is built from any one of them."""
 
-    output_schema: str
-    settled: bool
+def _cells() -> Column:
+    option = F.concat_ws(" ", "contest_id", "option_name").alias("option")
+    return F.collect_list(F.struct("precinct_id", option, "vote_share")).alias("cells")
 
-    def __init__(self, shard: Shard) -> None: ...
 
-    def summarize(self, shard: Shard) -> np.ndarray:
-        """What this shard adds to the current pass."""
+class Shard:
+    """A shard inside a task: a row per precinct in order of precinct_id, and a column per option."""
+
+    def __init__(self, row: pa.StructScalar) -> None:
+        cells, ballot = row["cells"].values.sort(), row["ballot"].values
+        precinct_ids, options, shares = cells.flatten()
+        precincts, shares = precinct_ids.dictionary_encode(), shares.to_numpy(zero_copy_only=False)
+        self.precinct_ids = precincts.dictionary
+        self.options = options.unique() if ballot is None else ballot.field("option")
+        self.height, self.width = len(self.precinct_ids), len(self.options)
+
+        has_share = ~np.isnan(shares)
+        self.rows = precincts.indices.to_numpy()[has_share].astype(np.intp)
+        self.columns = pc.index_in(options, self.options).to_numpy()[has_share].astype(np.intp)
+        if ballot is None:
+            self.option_precincts = np.bincount(self.columns, minlength=self.width)
+            means = self._column_means(shares[has_share])
+        else:
+            self.option_precincts = ballot.field("precincts").to_numpy()
+            means = ballot.field("mean").to_numpy(zero_copy_only=False)
+        self.values = shares[has_share] - means[self.columns]
+        self.squared_lengths = np.bincount(self.rows, self.values**2, self.height)
 
-    def update(self, total: np.ndarray) -> None:
-        """Learn from the sum of all shards' summaries."""
+    def project(self, directions: np.ndarray) -> np.ndarray:
+        """For each direction, its dot product with every profile."""
+        products = (self.values * direction[self.columns] for direction in directions)
+        return np.array([np.bincount(self.rows, product, self.height) for product in products], float)
 
-    def reopen(self) -> None:
-        """Keep what one shard taught as the start for a fit to all of them."""
+    def combine(self, weights: np.ndarray) -> np.ndarray:
+        """For each row of weights, the weighted sum of the profiles."""
+        products = (self.values * weight[self.rows] for weight in weights)
+        return np.array([np.bincount(self.columns, product, self.width) for product in products], float)
 
-    def score(self, shard: Shard) -> dict[str, np.ndarray] | None:
-        """The output columns for the shard's precincts, or None if the election has no such model."""
+    def _column_means(self, shares: np.ndarray) -> np.ndarray:
+        # Measured from one of the column's own shares, the mean of equal shares is exactly that share.
+        origin = np.zeros(self.width)
+        origin[self.columns] = shares
+        offsets = np.bincount(self.columns, shares - origin[self.columns], self.width)
+        return origin + offsets / np.maximum(self.option_precincts, 1)
 
 
-def map_shards(
-    rows: DataFrame, work: Callable[[pa.StructScalar], Iterable[dict]], schema: str
-) -> DataFrame:
+def map_shards(rows: DataFrame, work: Callable[[pa.StructScalar], Iterable[dict]], schema: str) -> DataFrame:
     """The tables that `work` makes of each row, as dicts of arrays, with the row's election_id in front."""
     output = StructType.fromDDL(f"election_id bigint, {schema}")
     arrow_schema = to_arrow_schema(output)
@@ -135,80 +132,3 @@ def map_shards(
             yield pa.concat_batches(waiting)
 
     return rows.mapInArrow(run, output)
-
-
-def shard_of(row: pa.StructScalar) -> Shard:
-    return Shard(row["cells"].values, row["width"].as_py())
-
-
-def _fit_to(shard: Shard, kind: type[Model]) -> Model:
-    model = kind(shard)
-    while not model.settled:
-        model.update(model.summarize(shard))
-    return model
-
-
-def _scores(model: Model, shard: Shard) -> list[dict]:
-    columns = model.score(shard)
-    return [] if columns is None else [{"precinct_id": shard.precinct_ids, **columns}]
-
-
-def fit_and_score(shards: DataFrame, kind: type[Model]) -> DataFrame:
-    """Fit a model of `kind` to each election, and return its output for every precinct."""
-    shards = materialize(shards)
-    output = f"precinct_id string, {kind.output_schema}"
-
-    def fit_whole(row: pa.StructScalar) -> list[dict]:
-        shard = shard_of(row)
-        return _scores(_fit_to(shard, kind), shard)
-
-    small = map_shards(shards.where("shard_count = 1"), fit_whole, output)
-    large = shards.where("shard_count > 1")
-    if large.isEmpty():
-        return small
-    fitted = lookup(large, _fit_in_passes(large, kind), ["election_id"], "inner")
-    return small.union(map_shards(fitted, lambda row: _scores(_restore(row, kind), shard_of(row)), output))
-
-
-def _restore(row: pa.StructScalar, kind: type[Model]) -> Model:
-    model = object.__new__(kind)
-    vars(model).update(pickle.loads(row["state"].as_py()))
-    return model
-
-
-def _fit_in_passes(shards: DataFrame, kind: type[Model]) -> DataFrame:
-    """election_id and the settled model's `state`. An election leaves the loop as soon as it settles."""
-    saved = "settled boolean, state binary"
-
-    def save(model: Model) -> list[dict]:
-        return [{"settled": [model.settled], "state": [pickle.dumps(vars(model))]}]
-
-    def start(row: pa.StructScalar) -> list[dict]:
-        model = _fit_to(shard_of(row), kind)
-        model.reopen()
-        return save(model)
-
-    def summarize(row: pa.StructScalar) -> list[dict]:
-        part = _restore(row, kind).summarize(shard_of(row))
-        index = np.union1d(np.flatnonzero(part), len(part) - 1)
-        return [{"index": index, "part": part[index]}]
-
-    def update(row: pa.StructScalar) -> list[dict]:
-        model = _restore(row, kind)
-        index, part = (column.to_numpy() for column in row["total"].values.flatten())
-        model.update(np.bincount(index, part))
-        return save(model)
-
-    models = materialize(map_shards(keep_first(shards, ["election_id"], ["shard"]), start, saved))
-    finished = []
-    while not (pending := models.where("not settled")).isEmpty():
-        totals = (
-            map_shards(lookup(shards, pending, ["election_id"], "inner"), summarize, "index bigint, part double")
-            .groupBy("election_id", "index")
-            .agg(F.sum("part").alias("part"))
-            .groupBy("election_id")
-            .agg(F.collect_list(F.struct("index", "part")).alias("total"))
-        )
-        models = materialize(map_shards(pending.join(totals, "election_id"), update, saved))
-        finished.append(models.where("settled"))
-    return union_results(*finished)

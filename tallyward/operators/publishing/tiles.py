@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.measures import bounding_box, mercator_x, mercator_y
-from tallyward.functions.shapes import map_rings
-from tallyward.functions.vector_tile import EXTENT, encode_geometry, encode_layer
+from tallyward.functions.shapes import map_rings, point
+from tallyward.functions.vector_tile import encode_geometry, encode_layer, encode_properties
 from tallyward.operators.analysis.tallies import precinct_winners
 from tallyward.operators.analysis.turnout import election_years, precinct_counts
-from tallyward.operators.common.relational import computed_once, fan_out, lookup
+from tallyward.operators.common.relational import computed_once, fan_out, lookup, never_broadcast
 from tallyward.operators.geography.spatial import shaped
 from tallyward.operators.geography.vintages import periods_in_force, with_boundary
 from tallyward.runtime import materialize, together
@@ -49,51 +49,13 @@ def tile_index(boundaries: DataFrame, zooms: Sequence[int] = INDEX_ZOOMS) -> Dat
     return with_tiles(on_web_map(boundaries), zooms).select(*TILE, "precinct_geometry_id", "valid_from_year")
 
 
-def _tile_geometries(boundaries: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    """Each boundary's encoded `geometry` in each tile where some of it can be seen."""
-    scale = F.pow(2, "zoom")
-
-    def in_tile_units(ring: Column) -> Column:
-        xs = F.transform(ring.x, lambda x: (mercator_x(x) * scale - F.col("tile_x")) * EXTENT)
-        ys = F.transform(ring.y, lambda y: (mercator_y(y) * scale - F.col("tile_y")) * EXTENT)
-        return F.array(xs, ys)
-
-    tiled = fan_out(with_tiles(on_web_map(boundaries), zooms).select(*TILE, "precinct_geometry_id", "shape"), *TILE, "precinct_geometry_id")
-    cut = computed_once(tiled, geometry=encode_geometry(map_rings("shape", in_tile_units)))
-    return cut.where("length(geometry) > 0").drop("shape")
-
-
-def _map_properties(results: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Per election and mapped precinct: its id and turnout, and the winner and margin of each contest."""
-    contests = precinct_winners(results).groupBy(*ELECTION_PRECINCT).agg(
-        F.expr("collect_list(struct('winner_' || contest_id as key, winner as value)) as winners"),
-        F.expr("collect_list(struct('margin_' || contest_id as key, round(margin, 3) as value)) as margins"),
-    )
-    precincts = lookup(precinct_counts(results), election_years(results), ["election_id"])
-
-    def properties(entries: str, key: str, value: str) -> str:
-        every = f"array_prepend(sort_array(coalesce({entries}, array())), struct('{key}' as key, {value} as value))"
-        return f"map_from_entries(filter({every}, entry -> entry.value is not null))"
-
-    return (
-        with_boundary(precincts, periods_in_force(boundaries), "inner")
-        .join(contests, ELECTION_PRECINCT, "left")
-        .selectExpr(
-            "election_id",
-            "precinct_geometry_id",
-            f"{properties('winners', 'precinct_id', 'precinct_id')} as texts",
-            f"{properties('margins', 'turnout', 'round(turnout, 3)')} as numbers",
-        )
-    )
-
-
 def vector_tiles(
     results: DataFrame,
     boundaries: DataFrame,
     zooms: Sequence[int] = PYRAMID_ZOOMS,
     features_per_layer: int = FEATURES_PER_LAYER,
 ) -> DataFrame:
-    """A row per election, tile and layer, with its feature_count and the layer's bytes as `tile_data`.
+    """A row per election, tile and layer: its feature_count, its bytes as `tile_data`, and its file_path.
 
     A boundary is cut and encoded once per tile, however many elections use it. A tile has one layer unless
     it is too crowded for one task, and then has the further layers precincts_1, precincts_2 and so on.
@@ -103,24 +65,64 @@ def vector_tiles(
         lambda: materialize(_map_properties(results, boundaries)),
         lambda: materialize(_tile_geometries(boundaries, zooms)),
     )
-    tile = ["election_id", *TILE]
-    features = lookup(properties, geometries, ["precinct_geometry_id"], "inner")
-    crowded = features.groupBy(*tile).agg(F.ceil(F.count("*") / features_per_layer).alias("layers")).where("layers > 1")
+    crowding = geometries.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_layer).alias("layers"))
     layer_no = F.nullif(F.pmod(F.xxhash64("precinct_geometry_id"), "layers"), F.lit(0))
-    layered = lookup(features, crowded, tile).withColumn("layer", F.concat_ws("_", F.lit(LAYER_NAME), layer_no))
+    layered = lookup(geometries, crowding.where("layers > 1"), TILE).withColumn(
+        "layer", F.concat_ws("_", F.lit(LAYER_NAME), layer_no)
+    )
+    layer = ["election_id", *TILE, "layer"]
+    feature = F.struct("precinct_geometry_id", "geometry", "properties")
     return (
-        fan_out(layered, *tile, "layer")
-        .groupBy(*tile, "layer")
-        .agg(F.expr("collect_list(struct(precinct_geometry_id as order, geometry, texts, numbers)) as features"))
+        fan_out(lookup(properties, never_broadcast(layered), ["precinct_geometry_id"], "inner"), *layer)
+        .groupBy(*layer)
+        .agg(F.sort_array(F.collect_list(feature)).alias("features"))
         .select(
-            *tile,
-            "layer",
+            *layer,
             F.size("features").alias("feature_count"),
-            encode_layer(F.col("layer"), F.col("features")).alias("tile_data"),
+            F.concat(F.concat_ws("/", "election_id", *TILE), F.lit(".mvt")).alias("file_path"),
+            encode_layer("layer", "features").alias("tile_data"),
         )
     )
 
 
-def tile_path() -> Column:
-    """Where a map asks for a tile: `<election>/<zoom>/<x>/<y>.mvt`."""
-    return F.concat(F.concat_ws("/", "election_id", *TILE), F.lit(".mvt")).alias("file_path")
+def _tile_geometries(boundaries: DataFrame, zooms: Sequence[int]) -> DataFrame:
+    """Each boundary's encoded `geometry` in each tile where some of it can be seen."""
+
+    def projected(ring: Column) -> Column:
+        return F.transform(ring, lambda p: point(mercator_x(p.x), mercator_y(p.y)))
+
+    shapes = computed_once(on_web_map(boundaries), web_shape=map_rings("shape", projected))
+    piece = [*TILE, "precinct_geometry_id"]
+    # A vast precinct lies in very many tiles, so its pieces are spread over the tasks.
+    pieces = fan_out(with_tiles(shapes, zooms).select(*piece, "web_shape"), *piece)
+    cut = computed_once(pieces, geometry=encode_geometry("web_shape", F.struct(*TILE)))
+    return cut.where("length(geometry) > 0").drop("web_shape")
+
+
+def _map_properties(results: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Per election and mapped precinct: its id and turnout, and the winner and margin of each contest."""
+
+    def as_map(own: str, of_contest: str) -> Column:
+        return F.expr(f"""
+            map_from_entries(filter(
+                array_prepend(
+                    transform(coalesce(contests, array()),
+                              c -> struct('{of_contest}_' || c.contest_id as name, c.{of_contest} as value)),
+                    struct('{own}' as name, {own} as value)),
+                entry -> entry.value is not null))""")
+
+    outcome = F.expr("struct(contest_id, winner, rint(1000 * margin) / 1000 as margin)")
+    contests = (
+        precinct_winners(results)
+        .repartition(*ELECTION_PRECINCT)
+        .groupBy(*ELECTION_PRECINCT)
+        .agg(F.sort_array(F.collect_list(outcome)).alias("contests"))
+    )
+    precincts = lookup(precinct_counts(results), election_years(results), ["election_id"])
+    properties = encode_properties(as_map("precinct_id", "winner"), as_map("turnout", "margin"))
+    return (
+        with_boundary(precincts, periods_in_force(boundaries), "inner")
+        .join(never_broadcast(contests), ELECTION_PRECINCT, "left")
+        .withColumn("turnout", F.round("turnout", 3))
+        .select("election_id", "precinct_geometry_id", properties.alias("properties"))
+    )

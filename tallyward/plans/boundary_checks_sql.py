@@ -4,11 +4,13 @@ from tallyward.plans.common_sql import zero_filled
 
 FEATURES = f"""
 documents as (
-    select * exclude (file_text), if(json_valid(file_text), file_text, '{{}}') as document from boundary_layers),
+    select * exclude (file_text), if(json_valid(file_text), file_text, '{{}}') as document
+    from boundary_layers),
 any_features as (
     select file_path, feature_position::int as feature_position, feature -> 'properties' as properties
     from documents, unnest(document -> '$.features[*]') with ordinality as f(feature, feature_position)),
-property_names as (select file_path, flatten(list(json_keys(properties))) as names from any_features group by all),
+property_names as (select file_path, flatten(list(json_keys(properties))) as names from any_features
+                   group by all),
 files as (
     select documents.*, coalesce(json_type(document, '$.features') = 'ARRAY', false) as is_readable,
            case when 'precinct_id' in names then 'precinct_id'
@@ -70,7 +72,8 @@ from lengths join verdicts using (file_path)"""
 DUPLICATE_BOUNDARY_IDS = f"""
 with {FEATURES}
 select valid_from_year, raw_id, count(*) as feature_count, count(distinct file_path) as file_count,
-       min(file_path) as first_file, first(feature_position order by file_path, feature_position) as first_position
+       min(file_path) as first_file,
+       first(feature_position order by file_path, feature_position) as first_position
 from features group by all having count(*) > 1"""
 
 DUPLICATE_BOUNDARY_FEATURES = f"""
@@ -91,7 +94,8 @@ where id_rank <= 5"""
 BAD_BOUNDARY_IDS = f"""
 with {FEATURES},
 ids as (
-    select 'layer' as origin, file_path, feature_position, null::bigint as precinct_geometry_id, valid_from_year, raw_id
+    select 'layer' as origin, file_path, feature_position, null::bigint as precinct_geometry_id,
+           valid_from_year, raw_id
     from features
     union all
     select 'stored', null, null, precinct_geometry_id, valid_from_year, precinct_id from precinct_geometries)

@@ -62,4 +62,5 @@ def load_turnout_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def turnout_map_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give ward, precinct, turnout and outline of each row of the turnout sheet, without storing anything."""
-    return turnout_sheet.turnout_map(turnout_sheet.typed_sheet(spread(Archive(spark, data_dir).turnout_sheet())))
+    sheet = spread(Archive(spark, data_dir).turnout_sheet())
+    return turnout_sheet.turnout_map(turnout_sheet.typed_sheet(sheet))

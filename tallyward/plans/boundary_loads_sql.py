@@ -1,4 +1,5 @@
 """What the boundary table holds after a rebuild, in DuckDB SQL."""
 
 REBUILD_BOUNDARY_TABLE = """
-select precinct_geometry_id, precinct_id, valid_from_year, valid_to_year, geometry_wkt from precinct_geometries"""
+select precinct_geometry_id, precinct_id, valid_from_year, valid_to_year, geometry_wkt
+from precinct_geometries"""

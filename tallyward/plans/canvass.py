@@ -11,6 +11,16 @@ def reconcile_precinct_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return canvass.reconcile(Archive(spark, data_dir).results())
 
 
+def missing_option_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find contests that seem to have lost an option, as most of their totals exceed the votes listed."""
+    return canvass.missing_options(Archive(spark, data_dir).results())
+
+
+def precinct_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored precinct ids that are missing, unpadded or at odds with their ward and precinct."""
+    return canvass.key_mismatches(Archive(spark, data_dir).results())
+
+
 def outlier_precinct_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find precinct shares far from the rest of their contest, as when columns were swapped."""
     return canvass.outlier_shares(Archive(spark, data_dir).results())

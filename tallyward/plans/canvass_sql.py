@@ -1,19 +1,45 @@
 """What the canvass checks return, in DuckDB SQL."""
 
-from tallyward.plans.common_sql import PRECINCT_VOTES, TURNOUTS, VOTE_ROWS
+from tallyward.plans.common_sql import PRECINCT_VOTES, TURNOUTS, VOTE_ROWS, number_of, zero_filled
 
 RECONCILE_PRECINCT_TOTALS = f"""
 with {VOTE_ROWS}, {TURNOUTS}
-select election_id, contest_id, precinct_id, sum(option_votes)::bigint as option_sum, max(total_votes) as stated_total,
+select election_id, contest_id, precinct_id, sum(option_votes)::bigint as option_sum,
+       max(total_votes) as stated_total,
        count(*) > count(distinct option_name) as has_repeats, option_sum != stated_total as total_mismatch,
-       bool_or(abs(option_percent - if(total_votes > 0, 100 * option_votes::double / total_votes, 0)) > 0.00501)
-           as percent_mismatch,
+       bool_or(abs(option_percent - if(total_votes > 0, 100 * option_votes::double / total_votes, 0))
+               > 0.00501) as percent_mismatch,
        coalesce(option_sum > max(ballots), false) as over_ballots
 from vote_rows left join voters using (election_id, precinct_id)
 where precinct_id is not null
 group by election_id, contest_id, precinct_id
 having has_repeats or total_mismatch or percent_mismatch or over_ballots"""
 
+MISSING_OPTION_AUDIT = f"""
+with {VOTE_ROWS},
+latest as (
+    select * from vote_rows where precinct_id is not null
+    qualify result_id = max(result_id) over (partition by election_id, contest_id, precinct_id, option_name)),
+precincts as (
+    select election_id, contest_id, precinct_id, sum(option_votes) as votes, max(total_votes) as stated
+    from latest group by all)
+select election_id, contest_id, count(*) as precinct_count,
+       count(*) filter (stated > votes) as short_precincts, sum(votes)::bigint as counted_votes,
+       sum(stated - votes) filter (stated > votes)::bigint as unaccounted_votes
+from precincts group by all having short_precincts > precinct_count / 2"""
+
+PRECINCT_KEY_MISMATCHES = f"""
+with numbered as (
+    select *, {number_of("ward", 9)}::varchar as w, {number_of("precinct", 9)}::varchar as p
+    from election_results),
+expected as (select *, {zero_filled("w", 2)} || {zero_filled("p", 3)} as expected_id from numbered)
+select election_id, ward, precinct, precinct_id, count(*) as result_rows, expected_id,
+       case when precinct_id is null then 'missing'
+            when {zero_filled("precinct_id", 5)} = expected_id then 'lost_zero'
+            else 'different' end as problem
+from expected where coalesce(precinct_id, '') != expected_id
+group by all"""
+
 OUTLIER_PRECINCT_SHARES = f"""
 with {PRECINCT_VOTES},
 medians as (
@@ -31,7 +57,8 @@ where spread > 0 and abs(robust_score) > 3.5"""
 AUDIT_PRECINCT_SAMPLE = f"""
 with {VOTE_ROWS},
 frame as (
-    select election_id, precinct_id, max(ward) as ward, sha256('audit|' || election_id || '|' || precinct_id) as ticket
+    select election_id, precinct_id, max(ward) as ward,
+           sha256('audit|' || election_id || '|' || precinct_id) as ticket
     from vote_rows where precinct_id is not null group by election_id, precinct_id)
 select election_id, precinct_id, ward, count(*) over (partition by election_id, ward) as stratum_size,
        row_number() over (partition by election_id, ward order by ticket)::int as draw_order, ticket

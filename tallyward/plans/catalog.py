@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.common.relational import spread
 from tallyward.operators.ingest import catalog
 from tallyward.operators.ingest.contest_files import path_ids
 from tallyward.sources.archive import Archive
@@ -12,7 +11,7 @@ from tallyward.sources.database import Database
 def build_election_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the catalog from saved result pages and hand-written entries, and publish it as JSON."""
     archive, database = Archive(spark, data_dir), Database(spark, out_dir)
-    scraped = catalog.elections_from_pages(spread(archive.pages(), "election_key"))
+    scraped = catalog.elections_from_pages(archive.pages())
     manual = catalog.parse_entries(archive.manual_elections())
     database.publish_catalog(catalog.merge_manual_elections(scraped, manual))
     return catalog.flatten(catalog.parse_entries(database.catalog()))

@@ -23,7 +23,8 @@ from elections left join prefixed using (election_key)"""
 
 CATALOG_SUMMARY = f"""
 with {ELECTIONS}
-select count(*) as election_count, coalesce(array_to_string(list_sort(list_distinct(list(year))), ','), '') as years
+select count(*) as election_count,
+       coalesce(array_to_string(list_sort(list_distinct(list(year))), ','), '') as years
 from elections where regexp_full_match(election_key, '[0-9]+')"""
 
 CATALOG_CONTESTS = f"""
@@ -45,5 +46,7 @@ files as (
 stored as (select election_id, contest_id, count(*) as records from election_results group by all)
 select election_id, contest_id, if(listed, 'no_data', 'not_catalogued') as gap,
        coalesce(files, 0) as file_count, coalesce(records, 0) as stored_rows
-from catalogued full join files using (election_id, contest_id) full join stored using (election_id, contest_id)
-where election_id is not null and contest_id is not null and (listed is null or file_count + stored_rows = 0)"""
+from catalogued full join files using (election_id, contest_id)
+full join stored using (election_id, contest_id)
+where election_id is not null and contest_id is not null
+    and (listed is null or file_count + stored_rows = 0)"""

@@ -25,7 +25,8 @@ def csv_cell(text: str) -> str:
 
 
 ELECTIONS = f"""
-entries as (select election_key, if(json_valid(entry_json), entry_json, '{{}}') as entry from election_catalog),
+entries as (select election_key, if(json_valid(entry_json), entry_json, '{{}}') as entry
+            from election_catalog),
 elections as (
     select election_key, {number_of("(entry ->> 'year')", 9)}::int as year,
            entry ->> 'date' as election_date, entry ->> 'label' as label
@@ -35,12 +36,14 @@ races as (
     from entries, json_each(entry, '$.races') as race
     where json_type(entry, '$.races') = 'OBJECT')"""
 
-VOTE_ROWS = "vote_rows as (select * from election_results where option_name not in ('registered', 'ballots'))"
+VOTE_ROWS = """
+vote_rows as (select * from election_results where option_name not in ('registered', 'ballots'))"""
 
 PRECINCT_VOTES = f"""{VOTE_ROWS},
 precinct_options as (
     select election_id, contest_id, precinct_id, option_name, sum(option_votes)::bigint as votes,
-           sum(sum(option_votes)) over (partition by election_id, contest_id, precinct_id)::bigint as all_votes
+           sum(sum(option_votes)) over (partition by election_id, contest_id, precinct_id)::bigint
+               as all_votes
     from vote_rows where precinct_id is not null
     group by election_id, contest_id, precinct_id, option_name),
 shares as (select *, votes / all_votes as vote_share from precinct_options where all_votes > 0)"""
@@ -53,7 +56,8 @@ voters as (
     from election_results
     where precinct_id is not null and option_name in ('registered', 'ballots')
     group by all),
-turnouts as (select *, ballots / registered as turnout from voters where registered > 0 and ballots is not null),
+turnouts as (select *, ballots / registered as turnout from voters
+             where registered > 0 and ballots is not null),
 election_years as (select election_id, max(year) as year from election_results group by all)"""
 
 
@@ -87,7 +91,8 @@ segments as (
     from rings)"""
 
 BORDERS = f"""{SEGMENTS},
-owned as (select distinct id, valid_from_year, least(a, b) as a, greatest(a, b) as b from segments where a != b),
+owned as (select distinct id, valid_from_year, least(a, b) as a, greatest(a, b) as b from segments
+          where a != b),
 borders as (
     select one.id as geometry_id_a, two.id as geometry_id_b, valid_from_year,
            count(*) as shared_segments, sum(list_distance(a, b)) as shared_length

@@ -18,7 +18,8 @@ def classify_contest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_outcomes_by_election(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each election's found, loadable and failed files."""
     archive = Archive(spark, data_dir)
-    return contest_files.file_outcomes(contest_files.classify_files(archive.contest_files(), archive.elections()))
+    classified = contest_files.classify_files(archive.contest_files(), archive.elections())
+    return contest_files.file_outcomes(classified)
 
 
 def lossy_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +41,16 @@ def contest_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_file_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the keying of raw files: the columns it would use, sample ids, and columns that look like ids."""
+    """Preview the keying of raw files: its key columns, sample ids, and the columns that look like ids."""
     return keying.key_report(spread(Archive(spark, data_dir).raw_contest_files(), "file_path"))
 
 
+def repeated_delivery_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the precincts that a delivery repeats within a contest, and the votes that this would add."""
+    archive = Archive(spark, data_dir)
+    return upkeep.repeated_precincts(Delivery.of(archive.contest_files(), archive.elections()).rows())
+
+
 def recount_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the counts that a delivery would add, remove or change in contests that are already stored."""
     archive = Archive(spark, data_dir)

@@ -6,7 +6,8 @@ from tallyward.plans.common_sql import ELECTIONS, csv_cell, number_of, zero_fill
 def _csv_lines(table: str) -> str:
     return rf"""
 texts as (
-    select file_path, regexp_split_to_array(regexp_replace(coalesce(file_text, ''), '^\x{{FEFF}}', ''), '\r?\n') as all_lines
+    select file_path, regexp_split_to_array(regexp_replace(coalesce(file_text, ''), '^\x{{FEFF}}', ''),
+                            '\r?\n') as all_lines
     from {table}),
 lines as (
     select file_path, line_no - 1 as record_no,
@@ -27,7 +28,8 @@ placed as (
               {number_of("split(file_path, '/')[2]", 18)}, null) as election_id,
            {number_of("stem", 18)} as contest_id,
            [name for name, i in header if list_position(header, name) = i and name not like '%Percent'
-            and name not in ('precinct_id', 'ward', 'precinct', 'total', 'registered', 'ballots', 'turnout')] as options
+            and name not in ('precinct_id', 'ward', 'precinct', 'total', 'registered', 'ballots', 'turnout')]
+                as options
     from headers),
 classified as (
     select placed.*, year, election_date, race_name as contest_name,
@@ -43,7 +45,8 @@ classified as (
     left join elections e on e.election_key = election_id::varchar
     left join races r on r.election_key = e.election_key and r.race_key = stem),
 loadable as (
-    select * exclude (file_text) replace (if(status = 'turnout', ['registered', 'ballots'], options) as options),
+    select * exclude (file_text)
+             replace (if(status = 'turnout', ['registered', 'ballots'], options) as options),
            len(cells) > len(header) as is_wide
     from classified join records using (file_path)
     where status in ('contest', 'turnout'))"""
@@ -57,18 +60,21 @@ def _count(name: str) -> str:
     return f"try_cast(coalesce(nullif(regexp_extract({_cell(name)}, '[0-9]+'), ''), '0') as int)"
 
 
-_PERCENT_HEADER = "if(status = 'contest', option_name || ' Percent', if(option_name = 'ballots', 'turnout', null))"
+_PERCENT_HEADER = """
+    if(status = 'contest', option_name || ' Percent', if(option_name = 'ballots', 'turnout', null))"""
 
 DELIVERED = rf"""{_CLASSIFIED},
 delivered as (
-    select file_path, modified_at, record_no, option_no, year, election_date, election_id, contest_id, contest_name,
+    select file_path, modified_at, record_no, option_no, year, election_date, election_id, contest_id,
+           contest_name,
            nullif({_cell("'precinct_id'")}, '') as precinct_id,
            nullif({_cell("'ward'")}, '') as ward,
            nullif({_cell("'precinct'")}, '') as precinct,
            if(status = 'turnout', 0, {_count("'total'")}) as total_votes,
            option_name,
            {_count("option_name")} as option_votes,
-           coalesce(try_cast(regexp_extract({_cell(_PERCENT_HEADER)}, '[0-9]+\.?[0-9]*') as double), 0) as option_percent
+           coalesce(try_cast(regexp_extract({_cell(_PERCENT_HEADER)}, '[0-9]+\.?[0-9]*') as double), 0)
+               as option_percent
     from loadable, unnest(options) with ordinality as o(option_name, option_no)
     where not is_wide and total_votes is not null and option_votes is not null),
 newest as (
@@ -89,16 +95,19 @@ def _key_part(column: str, width: int) -> str:
 KEYED = f"""{_csv_lines("raw_contest_files")},
 unnamed as (
     select file_path, header,
-           coalesce((select bool_and(len(cells) = len(header) + 1) from records r where r.file_path = h.file_path),
+           coalesce((select bool_and(len(cells) = len(header) + 1) from records r
+                     where r.file_path = h.file_path),
                     false) as id_was_unnamed
     from headers h),
 named as (select *, if(id_was_unnamed, ['id'] || header, header) as names from unnamed),
-key_columns as (select *, {_key_column("ward")} as ward_at, {_key_column("precinct")} as precinct_at from named),
+key_columns as (select *, {_key_column("ward")} as ward_at, {_key_column("precinct")} as precinct_at
+                from named),
 keyed_records as (
     select file_path, record_no, cells,
            coalesce({_key_part("ward_at", 2)} || {_key_part("precinct_at", 3)}, '') as new_id,
            len(cells) > len(names)
-               or not regexp_full_match(concat(cells[ward_at], '/', cells[precinct_at]), '[0-9]{{0,9}}/[0-9]{{0,9}}') as is_bad
+               or not regexp_full_match(concat(cells[ward_at], '/', cells[precinct_at]),
+                                       '[0-9]{{0,9}}/[0-9]{{0,9}}') as is_bad
     from key_columns join records using (file_path)),
 keyed as (
     select *, case when ward_at is null or precinct_at is null then 'no_key_columns'
@@ -122,14 +131,16 @@ with {_CLASSIFIED},
 checked as (
     select file_path, record_no, column_name, coalesce(cells[i], '') as cell,
            list_contains(options, column_name) or status = 'contest' and column_name = 'total' as is_count,
-           list_contains(if(status = 'turnout', ['turnout'], [o || ' Percent' for o in options]), column_name) as is_percent
+           list_contains(if(status = 'turnout', ['turnout'], [o || ' Percent' for o in options]), column_name)
+               as is_percent
     from loadable, unnest(header) with ordinality as h(column_name, i)
     where not is_wide and i = list_position(header, column_name))
 select file_path, record_no, column_name, cell,
        case when cell = '' then 'empty'
             when not regexp_matches(cell, '[0-9]') then 'no_digits'
             when is_count and try_cast(regexp_extract(cell, '[0-9]+') as int) is null then 'overflow'
-            when not regexp_full_match(cell, if(is_count, '[0-9]+', '[0-9]+\.?[0-9]*')) then 'altered' end as problem
+            when not regexp_full_match(cell, if(is_count, '[0-9]+', '[0-9]+\.?[0-9]*')) then 'altered' end
+                as problem
 from checked where (is_count or is_percent) and problem is not null
 union all
 select file_path, record_no, null, null, 'wide_record' from loadable where is_wide"""
@@ -164,6 +175,16 @@ select file_path, names[ward_at] as ward_column, names[precinct_at] as precinct_
 from keyed left join ids using (file_path)
 where status = 'keyed'"""
 
+REPEATED_DELIVERY_PRECINCTS = f"""
+with {DELIVERED},
+repeats as (
+    select election_id, contest_id, precinct_id, option_name, list(option_votes) as counts
+    from delivered where precinct_id is not null group by all having count(*) > 1)
+select election_id, contest_id, precinct_id, max(len(counts)) as copies,
+       sum(list_sum(counts) - list_max(counts))::bigint as surplus_votes,
+       max(list_unique(counts)) > 1 as counts_differ
+from repeats group by all"""
+
 RECOUNT_CHANGES = f"""
 with {DELIVERED},
 stored as (

@@ -3,11 +3,13 @@
 import json
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.loads import boundaries as boundary_loads
 from tallyward.loads import results as result_loads
+from tallyward.operators.common.relational import rows_absent_from
 from tallyward.operators.geography import vintages
 from tallyward.operators.ingest import catalog
 from tallyward.operators.ingest.delivery import Delivery
@@ -26,19 +28,21 @@ def build_election_database(spark: SparkSession, data_dir: str, out_dir: str | N
     again with the same `out_dir` skips the finished ones.
     """
     archive, database = Archive(spark, data_dir), Database(spark, out_dir)
+    run_once = partial(_run_once, database)
 
     def patch_catalog() -> DataFrame:
         database.publish_catalog(catalog.apply_patches(archive.elections(), archive.patches()))
         return database.catalog()
 
     def key_raw_files() -> DataFrame:
-        keyed = result_loads.publish_keyed_files(database, archive.raw_contest_files()).where("status = 'keyed'")
+        outcomes = result_loads.publish_keyed_files(database, archive.raw_contest_files())
+        keyed = outcomes.where("status = 'keyed'")
         # The load reads this packed copy, which is far cheaper than opening each published file.
         return database.save("keyed_file_texts", keyed.selectExpr("file_path", "keyed_text as file_text"))
 
     def load_results() -> DataFrame:
         delivered = archive.contest_files().select("file_path", "file_text")
-        keyed = database.table("keyed_file_texts").read().join(delivered.select("file_path"), "file_path", "left_anti")
+        keyed = rows_absent_from(database.table("keyed_file_texts").read(), delivered, ["file_path"])
         delivery = Delivery.of(delivered.union(keyed), catalog.parse_entries(database.catalog()))
         return result_loads.refresh(database, delivery.inspected())
 
@@ -46,10 +50,10 @@ def build_election_database(spark: SparkSession, data_dir: str, out_dir: str | N
         return boundary_loads.load(database, archive.layers())
 
     def results_side() -> None:
-        together(spark, lambda: _run_once(database, patch_catalog), lambda: _run_once(database, key_raw_files))
-        _run_once(database, load_results)
+        together(spark, lambda: run_once(patch_catalog), lambda: run_once(key_raw_files))
+        run_once(load_results)
 
-    together(spark, results_side, lambda: _run_once(database, load_boundaries))
+    together(spark, results_side, lambda: run_once(load_boundaries))
     database.publish_views()
     return vintages.mapped_contests(database.results.read(), database.boundaries.read())
 

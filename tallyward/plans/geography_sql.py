@@ -5,11 +5,12 @@ from tallyward.plans.common_sql import BORDERS, SEGMENTS
 BOUNDARY_MEASURES = f"""
 with {SEGMENTS},
 triangles as (
-    select *, ((a[1] - origin[1]) * (b[2] - origin[2]) - (b[1] - origin[1]) * (a[2] - origin[2])) / 2 as signed_area
+    select *, ((a[1] - origin[1]) * (b[2] - origin[2]) - (b[1] - origin[1]) * (a[2] - origin[2])) / 2
+               as signed_area
     from segments),
 weighted as (
-    select *, signed_area * if(ring_no = 1, 1, -1) * sign(sum(signed_area) over (partition by id, polygon_no, ring_no))
-                  as weight
+    select *, signed_area * if(ring_no = 1, 1, -1)
+              * sign(sum(signed_area) over (partition by id, polygon_no, ring_no)) as weight
     from triangles),
 measured as (
     select id, max(polygon_no)::int as polygon_count,

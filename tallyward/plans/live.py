@@ -1,4 +1,8 @@
-"""Recorded arrivals, replayed through the streaming jobs to rehearse or to backfill."""
+"""The streaming jobs, each run until it has caught up with what has arrived.
+
+Run again with the same `out_dir`, a job resumes from its checkpoint and reads only what is new. To keep one
+running instead, call `start` on its class in `tallyward.streaming`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,47 +16,47 @@ def stream_contest_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Append contest files to a results table as they arrive, each exactly once."""
     archive = Archive(spark, data_dir)
     job = FileIngest(Database(spark, out_dir), archive.elections())
-    return job.replay(archive.contest_files(), "modified_at")
+    return job.catch_up(archive.arriving_contest_files(job.inbox))
 
 
 def stream_latest_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of each precinct's current counts on election night."""
     job = election_night.LatestReports(Database(spark, out_dir))
-    return job.replay(Archive(spark, data_dir).reports(), "received_at")
+    return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))
 
 
 def stream_live_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a scoreboard in which a precinct's new report replaces its earlier one."""
     job = election_night.LiveTotals(Database(spark, out_dir))
-    return job.replay(Archive(spark, data_dir).reports(), "received_at")
+    return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))
 
 
 def stream_live_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a winner map: each precinct's current leader, with contest name and boundary."""
     archive = Archive(spark, data_dir)
     job = election_night.LiveMap(Database(spark, out_dir), archive.elections(), archive.boundaries())
-    return job.replay(archive.reports(), "received_at")
+    return job.catch_up(archive.arriving_reports(job.inbox))
 
 
 def stream_lead_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a timeline of the quarter hours in which each contest's lead changed."""
     job = election_night.LeadChanges(Database(spark, out_dir))
-    return job.replay(Archive(spark, data_dir).reports(), "received_at")
+    return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))
 
 
 def stream_report_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert whenever a precinct's count is lower than in its report before."""
     job = election_night.Corrections(Database(spark, out_dir))
-    return job.replay(Archive(spark, data_dir).reports(), "received_at")
+    return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))
 
 
 def stream_reporting_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the reports, precincts and late arrivals of each election and quarter hour."""
     job = election_night.ReportingWindows(Database(spark, out_dir))
-    return job.replay(Archive(spark, data_dir).reports(), "received_at")
+    return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))
 
 
 def stream_overvote_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert whenever a precinct reports more votes in a contest than ballots cast."""
     job = election_night.OvervoteAlerts(Database(spark, out_dir))
-    return job.replay(Archive(spark, data_dir).reports(), "received_at")
+    return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))

@@ -11,7 +11,8 @@ usable as (
 reports as (
     select * exclude (votes), time_bucket(interval 15 minutes, reported_at) as quarter_hour,
            lag(report_id) over history as previous_report_id, lead(reported_at) over history as superseded_at
-    from usable window history as (partition by election_id, contest_id, precinct_id order by reported_at, report_id)),
+    from usable
+    window history as (partition by election_id, contest_id, precinct_id order by reported_at, report_id)),
 latest as (select * from reports where superseded_at is null),
 counts as (
     select report_id, entry.option_name, sum(entry.option_votes)::bigint as option_votes
@@ -35,10 +36,13 @@ from latest join counts using (report_id)"""
 STREAM_LIVE_TOTALS = f"""
 with {_REPORTS},
 standing as (select * from latest join vote_counts using (report_id)),
-totals as (select election_id, contest_id, option_name, sum(option_votes)::bigint as votes from standing group by all),
+totals as (select election_id, contest_id, option_name, sum(option_votes)::bigint as votes from standing
+           group by all),
 contests as (
-    select election_id, contest_id, sum(votes) as all_votes, {_sole_leader("votes")} as leader from totals group by all),
-reporting as (select election_id, contest_id, count(distinct precinct_id) as precincts from standing group by all)
+    select election_id, contest_id, sum(votes) as all_votes, {_sole_leader("votes")} as leader from totals
+    group by all),
+reporting as (select election_id, contest_id, count(distinct precinct_id) as precincts from standing
+              group by all)
 select totals.*, if(all_votes > 0, votes / all_votes, null) as vote_share, precincts as precincts_reporting,
        option_name is not distinct from leader as is_leading
 from totals join contests using (election_id, contest_id) join reporting using (election_id, contest_id)"""
@@ -57,7 +61,8 @@ left join races r on r.election_key = e.election_key and race_key = contest_id::
 
 STREAM_LEAD_CHANGES = f"""
 with {_REPORTS},
-judgements as (select distinct election_id, contest_id, quarter_hour + interval 15 minutes as as_of from reports),
+judgements as (select distinct election_id, contest_id, quarter_hour + interval 15 minutes as as_of
+               from reports),
 totals as (
     select election_id, contest_id, as_of, option_name, sum(option_votes)::bigint as votes
     from judgements join reports using (election_id, contest_id) left join vote_counts using (report_id)
@@ -86,7 +91,8 @@ group by all having sum(now) < sum(was)"""
 
 STREAM_REPORTING_WINDOWS = f"""
 with {_REPORTS}
-select election_id, quarter_hour as window_start, count(*) as report_count, count(distinct precinct_id) as precinct_count,
+select election_id, quarter_hour as window_start, count(*) as report_count,
+       count(distinct precinct_id) as precinct_count,
        count(*) filter (delay > 600e6) as late_count, floor(max(delay) / 1e6)::bigint as max_delay_seconds
 from reports group by all"""
 
@@ -95,7 +101,8 @@ with {_REPORTS},
 cast_votes as (select report_id, sum(option_votes)::bigint as votes from vote_counts group by all),
 vote_reports as (select * from reports join cast_votes using (report_id)),
 turnout_reports as (select * from reports join counts using (report_id) where option_name = 'ballots')
-select v.report_id as vote_report_id, t.report_id as turnout_report_id, election_id, v.contest_id, precinct_id,
+select v.report_id as vote_report_id, t.report_id as turnout_report_id, election_id, v.contest_id,
+       precinct_id,
        votes, option_votes as ballots
 from vote_reports v join turnout_reports t using (election_id, precinct_id)
 where v.report_id != t.report_id and abs(epoch_us(v.reported_at) - epoch_us(t.reported_at)) <= 600e6

@@ -2,39 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.analysis import runoffs
-from tallyward.operators.models import forecasts, voting_patterns
-from tallyward.operators.models.profiles import Profiles
+from tallyward.operators.models import axes, blocs, correlations, projection, transfers, turnout_forecast
 from tallyward.sources.archive import Archive
 
 
 def option_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the precinct shares of options in different contests of one election."""
-    return voting_patterns.correlations(Profiles.of(Archive(spark, data_dir).results()))
+    return correlations.correlations(Archive(spark, data_dir).results())
 
 
 def cluster_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each election's precincts into four blocs that vote alike across the ballot."""
-    return voting_patterns.blocs(Profiles.of(Archive(spark, data_dir).results()))
+    return blocs.blocs(Archive(spark, data_dir).results())
 
 
 def precinct_voting_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each election's precincts on the two axes along which their votes differ most."""
-    return voting_patterns.axes(Profiles.of(Archive(spark, data_dir).results()))
+    return axes.axes(Archive(spark, data_dir).results())
 
 
 def runoff_vote_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from precinct counts where each first-round option's voters went in the runoff."""
-    return runoffs.vote_transfers(Archive(spark, data_dir).results())
+    return transfers.vote_transfers(Archive(spark, data_dir).results())
 
 
 def predict_precinct_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the latest year's precinct turnouts from earlier years, next to the actual ones."""
     archive = Archive(spark, data_dir)
-    return forecasts.forecast_turnout(archive.results(), archive.elections())
+    return turnout_forecast.forecast_turnout(archive.results(), archive.elections())
 
 
 def project_final_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each contest's final shares from its first half of reports, allowing for who reports early."""
     archive = Archive(spark, data_dir)
-    return forecasts.project_shares(archive.reports(), archive.results())
+    return projection.project_shares(archive.reports(), archive.results())

@@ -3,7 +3,8 @@
 from tallyward.plans.common_sql import boundary_in_force
 
 ELECTION_SUMMARY = """
-select year, election_date, count(distinct contest_id) as contest_count, count(distinct precinct_id) as precinct_count
+select year, election_date, count(distinct contest_id) as contest_count,
+       count(distinct precinct_id) as precinct_count
 from election_results group by all order by year"""
 
 CONTEST_SUMMARY = """
@@ -21,7 +22,8 @@ select count(distinct election_id) as elections, count(distinct contest_id) as c
 from election_results"""
 
 RESULTS_WITH_GEOMETRY = f"""
-with placed as (select *, {boundary_in_force("m.precinct_id", "m.year")} as precinct_geometry_id from ({MAPPING_DATA}) m)
+with placed as (select *, {boundary_in_force("m.precinct_id", "m.year")} as precinct_geometry_id
+                from ({MAPPING_DATA}) m)
 select placed.*, valid_from_year, geometry_wkt
 from placed left join precinct_geometries using (precinct_geometry_id)"""
 
@@ -30,7 +32,8 @@ with placed as (select *, {boundary_in_force("r.precinct_id", "r.year")} as boun
 years as (
     select year, count(distinct precinct_id) as result_precincts,
            count(distinct precinct_id) filter (boundary is not null) as mapped_precincts,
-           coalesce(sum(option_votes) filter (boundary is null and option_name not in ('registered', 'ballots')), 0)::bigint
+           coalesce(sum(option_votes)
+                        filter (boundary is null and option_name not in ('registered', 'ballots')), 0)::bigint
                as unmapped_votes
     from placed group by all)
 select *, (select count(distinct precinct_id) from precinct_geometries g

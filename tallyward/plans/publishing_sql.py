@@ -12,7 +12,8 @@ latest as (
 options as (select distinct election_id, contest_id, option_name from latest),
 precincts as (
     select election_id, contest_id, precinct_id,
-           arg_max({csv_cell("ward")} || ',' || {csv_cell("precinct")} || ',' || total_votes, result_id) as opening
+           arg_max({csv_cell("ward")} || ',' || {csv_cell("precinct")} || ',' || total_votes, result_id)
+               as opening
     from latest group by election_id, contest_id, precinct_id)
 select election_id, contest_id, 0::bigint as line_no,
        'ward,precinct,total,'

@@ -20,7 +20,9 @@ def _delivery(archive: Archive) -> Delivery:
 def _seeded(archive: Archive, out_dir: str | None) -> tuple[Database, Delivery]:
     """The database, given a copy of the archive's results if it has none yet, and the delivery for it."""
     database = Database(archive.spark, out_dir)
-    delivery, _ = together(archive.spark, lambda: _delivery(archive), lambda: database.results.seed(archive.results))
+    delivery, _ = together(
+        archive.spark, lambda: _delivery(archive), lambda: database.results.seed(archive.results)
+    )
     return database, delivery
 
 

@@ -16,7 +16,8 @@ layouts as (
     from keyed where status = 'keyed'),
 new_lines as (
     select file_path, record_no,
-           [if(name = 'precinct_id', new_id, cells[i]) for name, i in names if name not in ('id', 'ID')] as new_cells
+           [if(name = 'precinct_id', new_id, cells[i]) for name, i in names if name not in ('id', 'ID')]
+               as new_cells
     from (select file_path, record_no, cells, new_id from keyed_records
           union all select file_path, 0, names, 'precinct_id' from layouts)
     join layouts using (file_path)),
@@ -33,7 +34,8 @@ select {_LOAD_NUMBER} as result_id, {_VALUES} from delivered"""
 
 RESUME_RESULTS_LOAD = f"""
 select election_id, count(*) as result_rows, count(distinct contest_id) as contest_count,
-       sum(option_votes)::bigint as option_votes, min(result_id) as first_result_id, max(result_id) as last_result_id
+       sum(option_votes)::bigint as option_votes, min(result_id) as first_result_id,
+       max(result_id) as last_result_id
 from ({LOAD_ELECTION_RESULTS})
 group by all"""
 

@@ -10,13 +10,15 @@ placed as (
 TURNOUT_ROLLUP = f"""
 with {TURNOUTS}
 select election_id, area_level, if(area_level = 'ward', ward, null) as ward, count(*) as precinct_count,
-       sum(registered)::bigint as registered, sum(ballots)::bigint as ballots, sum(ballots) / sum(registered) as turnout
+       sum(registered)::bigint as registered, sum(ballots)::bigint as ballots,
+       sum(ballots) / sum(registered) as turnout
 from turnouts, (values ('ward'), ('election')) as levels(area_level)
 group by all"""
 
 BALLOT_ROLLOFF = f"""
 with {VOTE_ROWS}, {TURNOUTS},
-precincts as (select election_id, contest_id, precinct_id, sum(option_votes) as votes from vote_rows group by all)
+precincts as (select election_id, contest_id, precinct_id, sum(option_votes) as votes from vote_rows
+              group by all)
 select election_id, contest_id, count(*) as precinct_count, sum(ballots)::bigint as ballots,
        sum(votes)::bigint as votes, (sum(ballots) - sum(votes)) / sum(ballots) as rolloff
 from precincts join voters using (election_id, precinct_id)
@@ -25,7 +27,8 @@ group by all"""
 
 TURNOUT_CHANGE = f"""
 with {TURNOUTS},
-days as (select election_id, max({day_of("election_date")}) as election_day from election_results group by all)
+days as (select election_id, max({day_of("election_date")}) as election_day from election_results
+         group by all)
 select precinct_id, election_id, election_day, turnout, lag(election_id) over history as previous_election_id,
        turnout - lag(turnout) over history as turnout_change, avg(turnout) over history as moving_turnout
 from turnouts join days using (election_id)

@@ -1,8 +1,11 @@
 """Declared schemas of the archive's tables. Nothing is inferred, so an id such as 09021 keeps its zero."""
 
 CATALOG_ENTRIES = "election_key string, entry_json string"
-ELECTION_PAGES = "election_key string, label_text string, html string"
-CATALOG_PATCHES = "patch_id bigint, election_key string, patch_kind string, race_key string, patch_text string"
+PAGE_LABELS = "election_key string, label_text string"
+ELECTION_PAGES = f"{PAGE_LABELS}, html string"
+CATALOG_PATCHES = (
+    "patch_id bigint, election_key string, patch_kind string, race_key string, patch_text string"
+)
 
 RAW_CONTEST_FILES = "file_path string, file_text string"
 CONTEST_FILES = "file_path string, modified_at timestamp, file_text string"
@@ -14,6 +17,7 @@ PRECINCT_REPORTS = (
     "report_id bigint, election_id bigint, contest_id bigint, precinct_id string, reported_at timestamp, "
     "received_at timestamp, votes array<struct<option_name string, option_votes int>>"
 )
+REPORT_COUNTS = "array<struct<option_name string, option_votes bigint>>"
 
 RESULTS = (
     "result_id bigint, year int, election_date string, election_id bigint, contest_id bigint, "

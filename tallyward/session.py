@@ -4,31 +4,51 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins leave the choice of broadcast, and the splitting of hot keys, to measured sizes.
+    # Results compress so well that file sizes understate them. Beyond a low limit, a join's strategy
+    # and the splitting of its hot keys are therefore left to the sizes that Spark measures as it runs.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No report is ever too late, so streaming state is kept for good and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
+    # Tasks small enough that a modest archive keeps all cores busy.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One process needs no class loader per session, and a local disk no checksum files.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for whatever cluster `spark-submit` names, with `settings` laid over the defaults."""
-    return SparkSession.builder.appName("tallyward").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("tallyward")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with tasks small enough that a modest archive keeps all cores busy."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    }
-    return build_session({**local, **(settings or {})})
+    """A session on `cores` cores of this machine."""
+    machine = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **machine, **(settings or {})})

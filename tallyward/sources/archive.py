@@ -1,38 +1,30 @@
 """The input folder of a job."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward import schemas
 from tallyward.operators.common.relational import spread
 from tallyward.operators.ingest.catalog import parse_entries
+from tallyward.sources import native
 from tallyward.sources.catalog_json import scan_catalog
 from tallyward.sources.database import Database
 from tallyward.sources.folders import Folder
+from tallyward.sources.replay import replay
 from tallyward.sources.tables import no_rows
-from tallyward.sources.text_files import scan_text_files
+from tallyward.sources.text_files import scan_text_files, watch_text_files
 
-LAYER_YEARS_FILE = "vintages.csv"
-
-
-def scan_layers(spark: SparkSession, root: str) -> DataFrame:
-    """The GeoJSON files that `vintages.csv` in `root` lists with their years; missing ones have no text."""
-    years = spark.read.csv(f"{root}/{LAYER_YEARS_FILE}", schemas.LAYER_YEARS, header=True, mode="FAILFAST")
-    return years.join(scan_text_files(spark, root, "*json").drop("modified_at"), "file_path", "left")
-
-
-def scan_turnout_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of the published turnout sheet as text, found by header."""
-    sheet = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    return sheet.select(*[F.col(header).alias(name) for name, header in schemas.TURNOUT_SHEET_HEADERS.items()])
+Scan = Callable[[SparkSession, str], DataFrame]
 
 
 class Archive:
     """Each input is read from `<name>.parquet` if that exists, and otherwise from its native form.
 
-    The output folder of one job is an archive too, so reports can run straight on a built database.
+    Loose files are what offices deliver. Packed into Parquet, a row per file, millions of them can be read
+    without listing or opening each. The output folder of a job is an archive too, so reports can run
+    straight on a built database.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -42,17 +34,19 @@ class Archive:
 
     def has(self, name: str) -> bool:
         """Whether the archive holds the table `name`, in either form."""
-        return self._folder.has(name) or self._folder.has(f"{name}.parquet")
+        return self._folder.has(name) or self._is_packed(name)
 
     def results(self) -> DataFrame:
         """The stored results: a row per election, contest, precinct and option."""
-        return self._read("election_results", schemas.RESULTS, lambda _: self._database().results.read())
+        if self._is_packed("election_results"):
+            return self._packed("election_results", schemas.RESULTS)
+        return Database(self.spark, self.root).results.read()
 
     def boundaries(self) -> DataFrame:
         """The stored boundaries: a row per precinct and vintage."""
-        return self._read(
-            "precinct_geometries", schemas.BOUNDARIES, lambda _: self._database().boundaries.read()
-        )
+        if self._is_packed("precinct_geometries"):
+            return self._packed("precinct_geometries", schemas.BOUNDARIES)
+        return Database(self.spark, self.root).boundaries.read()
 
     def boundary_shapes(self) -> DataFrame:
         """The stored boundaries, spread over all cores for jobs that parse their outlines."""
@@ -60,12 +54,9 @@ class Archive:
 
     def catalog(self) -> DataFrame:
         """The catalog's entries. Native form: `election_catalog.json`, or the catalog that a job wrote."""
-
-        def scan(path: str) -> DataFrame:
-            as_document = self._folder.has("election_catalog.json")
-            return scan_catalog(self.spark, f"{path}.json") if as_document else self._database().catalog()
-
-        return self._read("election_catalog", schemas.CATALOG_ENTRIES, scan)
+        if self._is_packed("election_catalog") or self._folder.has("election_catalog.json"):
+            return self._read("election_catalog", schemas.CATALOG_ENTRIES, scan_catalog, ".json")
+        return Database(self.spark, self.root).catalog()
 
     def elections(self) -> DataFrame:
         """The catalog, parsed."""
@@ -73,50 +64,61 @@ class Archive:
 
     def manual_elections(self) -> DataFrame:
         """Hand-written catalog entries, if there are any. Native form: `manual_elections.json`."""
-        if self._folder.has("manual_elections.json"):
-            return scan_catalog(self.spark, f"{self.root}/manual_elections.json")
-        return self._optional("manual_elections", schemas.CATALOG_ENTRIES)
+        return self._read_if_present("manual_elections", schemas.CATALOG_ENTRIES, scan_catalog, ".json")
 
     def patches(self) -> DataFrame:
-        """Corrections to the catalog, if there are any."""
-        return self._optional("catalog_patches", schemas.CATALOG_PATCHES)
+        """Corrections to the catalog, if there are any. Native form: `catalog_patches.csv`."""
+        scan = partial(native.scan_list, schema=schemas.CATALOG_PATCHES)
+        return self._read_if_present("catalog_patches", schemas.CATALOG_PATCHES, scan, ".csv")
 
     def pages(self) -> DataFrame:
-        """Saved pages of the results website."""
-        return self._read("election_pages", schemas.ELECTION_PAGES)
+        """Saved pages of the results website. Native form: `election_pages/`, see `native.scan_pages`."""
+        return spread(self._read("election_pages", schemas.ELECTION_PAGES, native.scan_pages), "election_key")
 
     def contest_files(self) -> DataFrame:
         """Keyed wide CSV files. Native form: `contest_files/output/<election>/<contest>.csv`."""
-        return self._files("contest_files", schemas.CONTEST_FILES, scan_text_files)
+        return self._read("contest_files", schemas.CONTEST_FILES, scan_text_files)
 
     def raw_contest_files(self) -> DataFrame:
         """Wide CSV files that still lack the precinct key, laid out like `contest_files`."""
-        return self._files("raw_contest_files", schemas.RAW_CONTEST_FILES, scan_text_files).drop("modified_at")
+        return self._read("raw_contest_files", schemas.RAW_CONTEST_FILES, scan_text_files).drop("modified_at")
 
     def layers(self) -> DataFrame:
-        """Delivered GeoJSON files with their years. Native form: see `scan_layers`."""
-        return spread(self._files("boundary_layers", schemas.BOUNDARY_LAYERS, scan_layers), "file_path")
+        """GeoJSON files with their years. Native form: `boundary_layers/`, see `native.scan_layers`."""
+        return spread(self._read("boundary_layers", schemas.BOUNDARY_LAYERS, native.scan_layers), "file_path")
 
     def turnout_sheet(self) -> DataFrame:
         """The merged turnout sheet. Native form: `turnout_sheet.csv`."""
-        return self._read(
-            "turnout_sheet", schemas.TURNOUT_SHEET, lambda path: scan_turnout_csv(self.spark, f"{path}.csv")
-        )
+        return self._read("turnout_sheet", schemas.TURNOUT_SHEET, native.scan_turnout_csv, ".csv")
 
     def reports(self) -> DataFrame:
-        """Recorded election-night messages."""
-        return self._read("precinct_reports", schemas.PRECINCT_REPORTS)
-
-    def _read(self, name: str, schema: str, native: Callable[[str], DataFrame] | None = None) -> DataFrame:
-        if native is None or self._folder.has(f"{name}.parquet"):
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
-        return native(f"{self.root}/{name}")
-
-    def _optional(self, name: str, schema: str) -> DataFrame:
-        return self._read(name, schema, lambda _: no_rows(self.spark, schema))
-
-    def _files(self, name: str, schema: str, scan: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        return self._read(name, schema, lambda path: scan(self.spark, path))
-
-    def _database(self) -> Database:
-        return Database(self.spark, self.root)
+        """Election-night messages. Native form: `precinct_reports/`, with one JSON object per line."""
+        return self._read("precinct_reports", schemas.PRECINCT_REPORTS, native.scan_reports)
+
+    def arriving_contest_files(self, inbox: str) -> DataFrame:
+        """`contest_files` as a stream. A folder is watched, and a packed table replayed through `inbox`."""
+        if self._is_packed("contest_files"):
+            return replay(self.contest_files(), "modified_at", inbox)
+        return watch_text_files(self.spark, f"{self.root}/contest_files")
+
+    def arriving_reports(self, inbox: str) -> DataFrame:
+        """`reports` as a stream. A folder is watched, and a packed table replayed through `inbox`."""
+        if self._is_packed("precinct_reports"):
+            return replay(self.reports(), "received_at", inbox)
+        return native.watch_reports(self.spark, f"{self.root}/precinct_reports")
+
+    def _is_packed(self, name: str) -> bool:
+        return self._folder.has(f"{name}.parquet")
+
+    def _packed(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
+
+    def _read(self, name: str, schema: str, scan: Scan, extension: str = "") -> DataFrame:
+        if self._is_packed(name):
+            return self._packed(name, schema)
+        return scan(self.spark, f"{self.root}/{name}{extension}")
+
+    def _read_if_present(self, name: str, schema: str, scan: Scan, extension: str) -> DataFrame:
+        if self._is_packed(name) or self._folder.has(name + extension):
+            return self._read(name, schema, scan, extension)
+        return no_rows(self.spark, schema)

@@ -12,8 +12,11 @@ def scan_catalog(spark: SparkSession, path: str) -> DataFrame:
 
     A path ending in `.json` holds one whole document. Any other holds a document per line.
     """
-    documents = spark.read.text(path, wholetext=path.endswith(".json"))
-    unreadable = F.raise_error(F.lit(f"The catalog at {path} is not a JSON object"))
+    is_one_document, complaint = path.endswith(".json"), f"The catalog at {path} is not a JSON object"
+    documents = spark.read.text(path, wholetext=is_one_document)
+    if is_one_document and documents.isEmpty():
+        raise ValueError(complaint)
+    unreadable = F.raise_error(F.lit(complaint))
     entries = F.coalesce(parse_json(without_byte_order_mark("value"), "map<string, string>"), unreadable)
     return documents.select(F.explode(entries).alias("election_key", "entry_json"))
 

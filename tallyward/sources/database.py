@@ -43,7 +43,8 @@ class Database:
         for view in (views.election_summary, views.contest_summary, views.mapping_data):
             view(results).createOrReplaceTempView(view.__name__)
         if self.boundaries.exists:
-            results_with_geometry(results, self.boundaries.read()).createOrReplaceTempView("results_with_geometry")
+            mapped = results_with_geometry(results, self.boundaries.read())
+            mapped.createOrReplaceTempView("results_with_geometry")
 
     def register(self) -> None:
         """Make every table and view available to `spark.sql` under its name."""

@@ -8,6 +8,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from tallyward.sources.folders import Folder
 Frame = tuple[str, str, str]
 NO_FRAME = ("", "", "")
 
+# A stream takes a file however long before the newest one it was last modified.
+ANY_FILE_AGE = "36500d"
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -36,9 +40,8 @@ def scan_text_files(spark: SparkSession, root: str, pattern: str = "*") -> DataF
 def watch_text_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of non-empty files that arrive under `root`, with the columns of `scan_text_files`."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    # A file counts however long before the newest one it was last modified.
     arriving = spark.readStream.load(
-        root, "binaryFile", _BINARY_FILES, recursiveFileLookup=True, maxFileAge="36500d", **limit
+        root, "binaryFile", _BINARY_FILES, recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **limit
     )
     return _as_text(arriving, _relative_path(spark, root))
 
@@ -75,15 +78,15 @@ def write_text_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME) -> i
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = fs.FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        runs = (run for batch in batches for run in _joined_runs(batch, separator))
         written = 0
-        for file_path, file_rows in groupby(rows, itemgetter(0)):
+        for file_path, file_runs in groupby(runs, itemgetter(0)):
             target = f"{base}/{file_path}"
             parent = target.rpartition("/")[0]
             draft = f"{parent}/.{uuid.uuid4().hex}"
             files.create_dir(parent)
             with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as out:
-                for index, (_, text) in enumerate(file_rows):
+                for index, (_, text) in enumerate(file_runs):
                     out.write((separator if index else opening) + text)
                 out.write(closing)
             files.move(draft, target)
@@ -99,3 +102,11 @@ def write_text_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME) -> i
     total = counts.agg(F.sum("files")).first()[0] or 0
     folder.add_note("_SUCCESS", "")
     return total
+
+
+def _joined_runs(batch: pa.RecordBatch, separator: bytes) -> Iterator[tuple[str, bytes]]:
+    """The path and the joined pieces of each run of rows that belong to one file."""
+    runs = pc.run_end_encode(batch["file_path"])
+    pieces = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+    joined = pc.binary_join(pieces, pa.scalar(separator, batch["text"].type))
+    return zip(runs.values.to_pylist(), joined.to_pylist())

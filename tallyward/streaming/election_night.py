@@ -13,21 +13,18 @@ from tallyward.operators.analysis import reports
 from tallyward.operators.geography.vintages import periods_in_force, with_boundary
 from tallyward.operators.ingest.contest_files import attach_contest_name, attach_election
 from tallyward.runtime import materialize
-from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT
+from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
 from tallyward.sources.database import Database
 from tallyward.streaming.job import StreamJob
 from tallyward.streaming.live_table import LiveTable, StagedBatch, replaced_by, summed_by
 
 _CONTEST = "election_id bigint, contest_id bigint"
 _PRECINCT = f"{_CONTEST}, precinct_id string"
-_REPORT = (
-    f"{_PRECINCT}, reported_at timestamp, report_id bigint, "
-    "counts array<struct<option_name string, option_votes bigint>>"
-)
+_REPORT = f"{_PRECINCT}, reported_at timestamp, report_id bigint, counts {schemas.REPORT_COUNTS}"
 
 
 class ReportJob(StreamJob):
-    """A job that keeps the output of its streaming plan in `log`, and may `publish` further tables from it."""
+    """A job that keeps the output of its streaming plan in `log`, and may `publish` more tables from it."""
 
     log: LiveTable
 
@@ -100,12 +97,12 @@ class LiveMap(_LatestReportJob):
         super().__init__(database)
         self._elections = materialize(elections)
         self._periods = materialize(periods_in_force(boundaries))
-        schema = f"{_PRECINCT}, contest_name string, precinct_geometry_id bigint, leader string, precinct_votes bigint"
-        self._map = self._table("map", schema, replaced_by(CONTEST_PRECINCT))
+        shown = "contest_name string, precinct_geometry_id bigint, leader string, precinct_votes bigint"
+        self._map = self._table("map", f"{_PRECINCT}, {shown}", replaced_by(CONTEST_PRECINCT))
 
     def publish(self, batch: StagedBatch) -> None:
         leaders = attach_election(reports.precinct_leaders(batch.rows), self._elections).where("catalogued")
-        named = attach_contest_name(leaders.withColumn("race_key", F.col("contest_id").cast("string")), self._elections)
+        named = attach_contest_name(leaders.selectExpr("*", "string(contest_id) race_key"), self._elections)
         self._map.apply(with_boundary(named, self._periods), batch.batch_id)
 
     def result(self) -> DataFrame:
@@ -120,11 +117,12 @@ class LeadChanges(ReportJob):
 
     def __init__(self, database: Database) -> None:
         super().__init__(database)
-        self.log = self._table("quarter_hours", f"{_REPORT}, as_of timestamp", replaced_by([*CONTEST_PRECINCT, "as_of"]))
+        latest = f"{_REPORT}, as_of timestamp"
+        self.log = self._table("quarter_hours", latest, replaced_by([*CONTEST_PRECINCT, "as_of"]))
         moves = f"{_CONTEST}, option_name string, as_of timestamp, votes bigint"
         self._moves = self._table("movements", moves, summed_by([*CONTEST_OPTION, "as_of"]))
-        change = "struct<as_of timestamp, leader string, previous_leader string, leader_votes bigint>"
-        self._timelines = self._table("timelines", f"{_CONTEST}, changes array<{change}>", replaced_by(CONTEST))
+        changes = "array<struct<as_of timestamp, leader string, previous_leader string, leader_votes bigint>>"
+        self._timelines = self._table("timelines", f"{_CONTEST}, changes {changes}", replaced_by(CONTEST))
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         return reports.latest_by_quarter_hour(reports.usable_reports(arrivals))
@@ -136,7 +134,8 @@ class LeadChanges(ReportJob):
 
         leaders = reports.leaders_over_time(self._moves.read(only=batch.rows.select(*CONTEST)))
         change = "if(leader <=> previous_leader, null, struct(as_of, leader, previous_leader, leader_votes))"
-        self._timelines.apply(leaders.groupBy(*CONTEST).agg(F.expr(f"collect_list({change}) as changes")), batch.batch_id)
+        timelines = leaders.groupBy(*CONTEST).agg(F.expr(f"collect_list({change}) as changes"))
+        self._timelines.apply(timelines, batch.batch_id)
 
     def result(self) -> DataFrame:
         return self._timelines.read().selectExpr(*CONTEST, "inline(changes)")
@@ -158,7 +157,8 @@ class Corrections(ReportJob):
         return reports.usable_reports(arrivals).dropDuplicates(["report_id"])
 
     def publish(self, batch: StagedBatch) -> None:
-        compared = reports.count_drops(self.log.read(only=batch.rows.select(*CONTEST_PRECINCT), including=batch))
+        precincts = batch.rows.select(*CONTEST_PRECINCT)
+        compared = reports.count_drops(self.log.read(only=precincts, including=batch))
         # Only a new report and the one right after it can have changed.
         involved = compared.where("previous_report_id is not null").selectExpr(
             "*", "explode(array(report_id, previous_report_id)) as involved_id"
@@ -167,13 +167,13 @@ class Corrections(ReportJob):
         self._alerts.apply(involved.join(new_ids, "involved_id", "left_semi"), batch.batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read().selectExpr("*", "inline(drops)").select(
-            "report_id", "option_name", *CONTEST_PRECINCT, "previous_report_id", "previous_votes", "option_votes"
-        )
+        drops = self._alerts.read().selectExpr("*", "inline(drops)")
+        counts = ["previous_votes", "option_votes"]
+        return drops.select("report_id", "option_name", *CONTEST_PRECINCT, "previous_report_id", *counts)
 
 
 class ReportingWindows(ReportJob):
-    """The flow of reports per election and quarter hour. State is per precinct, so no election is a hot key."""
+    """The flow of reports per election and quarter hour. State is per precinct, so that no key is hot."""
 
     name = "reporting_windows"
     output_mode = "update"
@@ -184,7 +184,7 @@ class ReportingWindows(ReportJob):
             "election_id bigint, window_start timestamp, precinct_id string, "
             "reports bigint, late_reports bigint, max_delay bigint"
         )
-        self.log = self._table("activity", schema, replaced_by(["election_id", "window_start", "precinct_id"]))
+        self.log = self._table("activity", schema, replaced_by([*ELECTION_PRECINCT, "window_start"]))
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         return reports.precinct_activity(arrivals)

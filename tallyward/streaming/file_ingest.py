@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyward import schemas
 from tallyward.operators.ingest.delivery import Delivery
-from tallyward.runtime import together
+from tallyward.runtime import materialize, together
 from tallyward.sources.database import Database
 from tallyward.streaming.job import StreamJob
 
@@ -15,19 +15,19 @@ _QUARANTINE = "file_path string, record_no bigint, option_name string, reason st
 class FileIngest(StreamJob):
     """Appends each arriving file's rows once, under the rules of the batch load, and quarantines the rest.
 
-    Feed it `sources.text_files.watch_text_files`, or any stream with file_path and file_text.
+    It takes any stream with file_path and file_text, such as `Archive.arriving_contest_files`.
     """
 
     name = "file_ingest"
 
     def __init__(self, database: Database, elections: DataFrame) -> None:
         super().__init__(database)
-        self._elections = elections
+        self._elections = materialize(elections)
         self._results = self._table("results", _ROWS)
         self.quarantine = self._table("quarantine", _QUARANTINE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = Delivery.of(batch, self._elections).inspected()
+        delivery = Delivery.of(batch, self._elections)
         together(
             self.database.spark,
             lambda: self.quarantine.apply(delivery.quarantine(), batch_id),

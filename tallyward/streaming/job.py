@@ -1,14 +1,11 @@
 """What all streaming jobs share."""
 
-import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyward.sources.database import Database
-from tallyward.sources.folders import Folder
 from tallyward.streaming.live_table import LiveTable, Merge, appended
 
 
@@ -24,6 +21,7 @@ class StreamJob(ABC):
     def __init__(self, database: Database) -> None:
         self.database = database
         self.root = f"{database.root}/{self.name}"
+        self.inbox = f"{self.root}/inbox"
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         """The streaming plan whose micro-batches reach `apply`."""
@@ -31,19 +29,19 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date. It may be called again with the same batch."""
+        """Bring the tables up to date. After a failure, it is called again with the same batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
     def start(self, arrivals: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start on the stream `arrivals`. `trigger` goes to `DataStreamWriter.trigger`."""
+        """Start or resume on the stream `arrivals`. `trigger` goes to `DataStreamWriter.trigger`."""
         writer = self.changes(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         return [self._launch(writer, "checkpoint", trigger)]
 
-    def catch_up(self, arrivals: DataFrame) -> None:
-        """Work off everything that has arrived since the last run, and stop."""
+    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+        """Work off everything that has arrived since the last run, stop, and return the result."""
         queries = self.start(arrivals, availableNow=True)
         try:
             for query in queries:
@@ -51,25 +49,6 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-
-    def replay(self, recorded: DataFrame, arrived_at: str, deliveries: int = 3) -> DataFrame:
-        """Feed recorded rows to the job in order of arrival, to rehearse or backfill, and return the result.
-
-        The job is stopped and resumed between deliveries. Running the same replay again changes nothing.
-        """
-        spark, folder = self.database.spark, Folder(self.database.spark, self.root)
-        arrival = F.unix_micros(arrived_at)
-        if not folder.has("delivery_ends.json"):
-            shares = [(number + 1) / deliveries for number in range(deliveries)]
-            ends = recorded.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-            folder.add_note("delivery_ends.json", json.dumps(ends[:-1]))
-        ends = json.loads(folder.read_note("delivery_ends.json"))
-        delivery = sum(((arrival > end).cast("int") for end in ends), F.lit(0))
-        for number in range(len(ends) + 1):
-            if not folder.has(f"inbox/{number}/_SUCCESS"):
-                recorded.where(delivery == number).write.parquet(f"{self.root}/inbox/{number}", mode="append")
-            reader = spark.readStream.schema(recorded.schema)
-            self.catch_up(reader.parquet(f"{self.root}/inbox", recursiveFileLookup=True))
         return self.result()
 
     def _table(self, name: str, schema: str, merge: Merge = appended) -> LiveTable:

@@ -50,7 +50,9 @@ class LiveTable:
     The batch id is committed together with the rows, so a batch that is run again after a failure is skipped.
     """
 
-    def __init__(self, table: Table, schema: str, merge: Merge = appended, compact_after: int = COMPACT_AFTER) -> None:
+    def __init__(
+        self, table: Table, schema: str, merge: Merge = appended, compact_after: int = COMPACT_AFTER
+    ) -> None:
         self._table = table
         self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
         self._merge = merge
@@ -61,7 +63,8 @@ class LiveTable:
 
     def read(self, only: DataFrame | None = None, including: StagedBatch | None = None) -> DataFrame:
         """The current rows, optionally `only` those that match a row of a frame, and `including` a batch."""
-        changes = self._table.scan(self._table.version.folders + (including.folders if including else []), self._schema)
+        staged = including.folders if including else []
+        changes = self._table.scan(self._table.version.folders + staged, self._schema)
         if only is not None:
             changes = lookup(changes, only.distinct(), only.columns, "left_semi")
         return self._merge(changes).drop("batch_id")

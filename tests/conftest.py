@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyward.operators.common.groups import HOT_ROWS_SETTING
 from tallyward.session import local_session
 from tests.support import awkward
 from tests.support.archives import write_archive
@@ -17,9 +18,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         "spark.log.level": "FATAL",
     }
-    session = local_session(4, settings)
+    session = local_session(8, settings)
     yield session
     session.stop()
 
@@ -34,7 +37,9 @@ def samples():
 def archive(request, samples, tmp_path_factory):
     """The smallest sample archive, with awkward rows added to every table."""
     chosen = request.config.getoption("--archive", None)
-    return chosen or write_archive(tmp_path_factory.mktemp("archive"), samples / "sf0.001", **awkward.tables())
+    return chosen or write_archive(
+        tmp_path_factory.mktemp("archive"), samples / "sf0.001", **awkward.tables()
+    )
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +54,13 @@ def build(tmp_path_factory):
     return lambda **tables: write_archive(tmp_path_factory.mktemp("archive"), None, **tables)
 
 
+@pytest.fixture
+def hot_above(spark):
+    """Sets the number of rows above which a group is hot, so that small inputs go the way of large ones."""
+    yield lambda rows: spark.conf.set(HOT_ROWS_SETTING, str(rows))
+    spark.conf.unset(HOT_ROWS_SETTING)
+
+
 @pytest.fixture
 def out(tmp_path):
     """A new database folder."""

@@ -37,7 +37,9 @@ COLUMNS = {
         "option_percent": pa.float64(),
     },
     "boundary_layers": {"file_path": _TEXT, **_YEARS, "file_text": _TEXT},
-    "precinct_geometries": {"precinct_geometry_id": _LONG, "precinct_id": _TEXT, **_YEARS, "geometry_wkt": _TEXT},
+    "precinct_geometries": {
+        "precinct_geometry_id": _LONG, "precinct_id": _TEXT, **_YEARS, "geometry_wkt": _TEXT
+    },
     "turnout_sheet": dict.fromkeys([*_SHEET.split(), "geometry_wkt"], _TEXT),
     "precinct_reports": {
         **dict.fromkeys(["report_id", "election_id", "contest_id"], _LONG),
@@ -55,7 +57,9 @@ def evening(seconds: float) -> datetime:
 
 
 def arrow_table(name: str, rows) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(COLUMNS[name], row, strict=True)) for row in rows], pa.schema(COLUMNS[name]))
+    return pa.Table.from_pylist(
+        [dict(zip(COLUMNS[name], row, strict=True)) for row in rows], pa.schema(COLUMNS[name])
+    )
 
 
 def write_archive(folder: Path, base: Path | None, **tables) -> str:
@@ -69,6 +73,13 @@ def write_archive(folder: Path, base: Path | None, **tables) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def read(archive: str, name: str) -> list[dict]:
     return pq.read_table(f"{archive}/{name}.parquet").to_pylist()
 
@@ -108,7 +119,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000)
         return left == right
 
-    actual, expected = (sorted(rows if isinstance(rows, list) else tuples(rows), key=order) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else tuples(rows), key=order) for rows in (actual, expected)
+    )
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(same, found, wanted)), f"{found} is not {wanted}"
     assert len(actual) == len(expected)

@@ -9,9 +9,25 @@ from itertools import count, product
 from tests.support.archives import evening
 from tests.support.geometry import box, feature, layer, wkt
 
-PRECINCTS = {f"9{column}00{row + 1}": (10 + column / 8, 40 + row / 8) for column, row in product(range(6), repeat=2)}
-NAMES = ['Ann "Nan" Lee', "ANN  LEE", "Ann B. Lee", "Anne Lee", "Anna Lea", "Anna Lee", "Bo, Jr.", "Émile Ó", "𝒵oe Ó", "ﬀ x", ""]
-CELLS = ["0", "7", "007", "120", "", "n/a", "1,204", "45.6%", " 3", "-5", ".5", "12.", "2147483647", "2147483648"]
+PRECINCTS = {
+    f"9{column}00{row + 1}": (10 + column / 8, 40 + row / 8) for column, row in product(range(6), repeat=2)
+}
+NAMES = [
+    'Ann "Nan" Lee',
+    "ANN  LEE",
+    "Ann B. Lee",
+    "Anne Lee",
+    "Anna Lea",
+    "Anna Lee",
+    "Bo, Jr.",
+    "Émile Ó",
+    "𝒵oe Ó",
+    "ﬀ x",
+    "",
+]
+CELLS = [
+    "0", "7", "007", "120", "", "n/a", "1,204", "45.6%", " 3", "-5", ".5", "12.", "2147483647", "2147483648"
+]
 
 
 def tables() -> dict[str, list[tuple]]:
@@ -30,16 +46,30 @@ def tables() -> dict[str, list[tuple]]:
 
 
 def _catalog():
-    races = {"1": "Mayor", "2": "Alderperson 1st Ward", "3": "Levy", "007": "Padded", "x": 'Odd "key"', "4": "Alder"}
+    races = {
+        "1": "Mayor",
+        "2": "Alderperson 1st Ward",
+        "3": "Levy",
+        "007": "Padded",
+        "x": 'Odd "key"',
+        "4": "Alder",
+    }
     entries = {
-        "801": {"year": 2012, "date": "2/29/12", "label": "2012 Primary - Green - Primary - 2", "races": races},
+        "801": {
+            "year": 2012, "date": "2/29/12", "label": "2012 Primary - Green - Primary - 2", "races": races
+        },
         "802": {"year": "2012", "date": "02/29/2012", "label": "2012 Primary - ", "races": races},
         "803": {"year": 2016.0, "date": "2/30/2016", "label": "2016 Primary - Blue", "races": {}},
         "804": {"year": 2023, "date": "3/7/23\n", "races": ["no", "map"]},
         "0805": {"year": "1234567890", "label": None, "races": {"1": "Padded election"}},
         "1234567890123456789": {"year": 1999},
     }
-    damaged = [("806", "[1]"), ("807", '{"year": 2001, "races": {"1": "Cut'), ("808", '{"year": 2002} x'), ("809", "")]
+    damaged = [
+        ("806", "[1]"),
+        ("807", '{"year": 2001, "races": {"1": "Cut'),
+        ("808", '{"year": 2002} x'),
+        ("809", ""),
+    ]
     return [(key, json.dumps(entry)) for key, entry in entries.items()] + damaged
 
 
@@ -82,13 +112,21 @@ def _contest_files(rng):
         rng.shuffle(header)
         rows = [header]
         for _ in range(rng.randint(0, 9)):
-            row = [rng.choice(["90001", "90002", "9001", ""] if name == "precinct_id" else CELLS) for name in header]
-            rows += [(row + ["1"])[: len(row) + rng.choice([0, 0, 0, 0, -1, 1])]] + [[]] * (rng.random() < 0.1)
+            row = [
+                rng.choice(["90001", "90002", "9001", ""] if name == "precinct_id" else CELLS)
+                for name in header
+            ]
+            rows += [
+                (row + ["1"])[: len(row) + rng.choice([0, 0, 0, 0, -1, 1])]
+            ] + [[]] * (rng.random() < 0.1)
         text = _csv(rows, rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         files.append((f"output/{folder}/{stem}.csv", rng.choice(["", "\ufeff", "\n"]) + text))
     good = "precinct_id,Yes\n90001,4"
     files += [("output/801/60.csv", None), ("output/801/61.csv", "\ufeff"), ("output/801/62.csv", good)]
-    files += [(path, good) for path in ("output/801/a/1.csv", "output/801/1.CSV", "in/output/801/1.csv", "output/801/1.csv\n")]
+    files += [
+        (path, good)
+        for path in ("output/801/a/1.csv", "output/801/1.CSV", "in/output/801/1.csv", "output/801/1.csv\n")
+    ]
     return [(path, evening(rng.randint(0, 2)), text) for path, text in files]
 
 
@@ -126,21 +164,29 @@ def _results(rng):
     for (election, year, date), contests in ballots.items():
         for contest, options in {0: ["registered", "ballots"], **contests}.items():
             for precinct_id in [*PRECINCTS, "9001", "09001", "", None, None]:
-                votes = [rng.randint(0, 6) * rarely(1, 0, 40, -1) + 20 * (name == "registered") for name in options]
+                votes = [
+                    rng.randint(0, 6) * rarely(1, 0, 40, -1) + 20 * (name == "registered") for name in options
+                ]
                 for name, cast in zip(options, votes):
                     percent = rarely(round(100 * cast / (sum(votes) or 1), 2), 0.0, 2.675, float("nan"))
-                    place = (precinct_id, rarely((precinct_id or "90")[:2], None, "9", 'a"b'), rarely("1", None))
+                    place = (
+                        precinct_id, rarely((precinct_id or "90")[:2], None, "9", 'a"b'), rarely("1", None)
+                    )
                     about = (rarely(year, None), rarely(date, None, "1/5/12"), election, contest)
                     race = rarely(f"Race {contest}", None, "A race")
                     for _ in range(rng.choice([0, 1, 1, 1]) if contest == 0 else rarely(1, 0, 2, 3)):
-                        rows.append((next(ids), *about, race, *place, rarely(sum(votes), 0), name, cast, percent))
+                        rows.append(
+                            (next(ids), *about, race, *place, rarely(sum(votes), 0), name, cast, percent)
+                        )
     return rows
 
 
 def _boundaries():
     side = 1 / 8
     rows = [(key, 2010, 2013, wkt([box(x, y, side, side)])) for key, (x, y) in PRECINCTS.items()]
-    rows += [(key, 2014, 2021, wkt([box(x + side / 32, y, side, side)[::-1]])) for key, (x, y) in PRECINCTS.items()]
+    rows += [
+        (key, 2014, 2021, wkt([box(x + side / 32, y, side, side)[::-1]])) for key, (x, y) in PRECINCTS.items()
+    ]
     for key, (x, y) in PRECINCTS.items():
         slanted = [(px + (py - 40) / 4, py) for px, py in box(x, y, side, side)]
         rows.append((key, 2022, None, wkt([slanted[:2] + slanted[1:]])))
@@ -160,15 +206,24 @@ def _boundaries():
         ("GEN901", 2022, None, wkt([[(5, 5), (5.25, 5.25), (5.5, 5.5), (5, 5)]])),
         ("GEN902", 2022, None, wkt([box(0, 84.9, side, side)])),
     ]
-    damaged = ["", "POLYGON EMPTY", "POINT (1 2)", "POLYGON ((0 0, 1 0, 1 1, 0 1))", "POLYGON ((0 0, 1 0, 0 0))"]
-    damaged += ["POLYGON ((0 0, 1 0, 1 1, 0 0)", "POLYGON ((0 0 0, 1 0 0, 1 1 0, 0 0 0))", "POLYGON ((0 0, 1 0, 1 1, 0 0)) x"]
+    damaged = [
+        "", "POLYGON EMPTY", "POINT (1 2)", "POLYGON ((0 0, 1 0, 1 1, 0 1))", "POLYGON ((0 0, 1 0, 0 0))"
+    ]
+    damaged += [
+        "POLYGON ((0 0, 1 0, 1 1, 0 0)",
+        "POLYGON ((0 0 0, 1 0 0, 1 1 0, 0 0 0))",
+        "POLYGON ((0 0, 1 0, 1 1, 0 0)) x",
+    ]
     rows += [(f"9900{number}", 2022, None, text) for number, text in enumerate(damaged)]
     return [(5000 + 2 * number, *row) for number, row in enumerate(rows)]
 
 
 def _layers():
     def features(field, *ids):
-        return [feature({field: value, "note": 'a "b": 1.50'}, box(number, 50)) for number, value in enumerate(ids)]
+        return [
+            feature({field: value, "note": 'a "b": 1.50'}, box(number, 50))
+            for number, value in enumerate(ids)
+        ]
 
     odd_geometries = [
         {"type": "Point", "coordinates": [1, 2]},
@@ -183,17 +238,32 @@ def _layers():
         {"type": "Polygon", "coordinates": [[(0, 0), (1, None), (1, 1), (0, 0)]]},
         {"type": "Polygon", "coordinates": [box(28, -160)]},
         {"type": "Polygon", "coordinates": [[(4, 0), (6, 2), (6, 0), (4, 1), (4, 0)]]},
-        {"type": "Polygon", "coordinates": [[(7.1, 0.1), (7.5, 0.5), (7.5, 2), (7.3, 0.3), (7.1, 2), (7.1, 0.1)]]},
+        {
+            "type": "Polygon",
+            "coordinates": [[(7.1, 0.1), (7.5, 0.5), (7.5, 2), (7.3, 0.3), (7.1, 2), (7.1, 0.1)]],
+        },
         "square",
     ]
     texts = [
         layer(*features("PRECINCT_ID", 9001, "9002", "0000", "90003")),
         layer(*features("ID", "8001", "80002", "80003")),
         layer(*features("precinct", "7001", "700")),
-        layer(*features("precinct_id", "", 0, "GEN002", None, "00000", " 1", "09001", "", "é𝒵"), feature({"ID": "1"}, box(0, 9))),
-        layer(feature({"ward": 6, "precinct": "1234"}, box(0, 7)), feature({"ward": ""}, box(1, 7)), feature(None, box(2, 7))),
+        layer(
+            *features("precinct_id", "", 0, "GEN002", None, "00000", " 1", "09001", "", "é𝒵"),
+            feature({"ID": "1"}, box(0, 9)),
+        ),
+        layer(
+            feature({"ward": 6, "precinct": "1234"}, box(0, 7)),
+            feature({"ward": ""}, box(1, 7)),
+            feature(None, box(2, 7)),
+        ),
         layer(*features("PRECINCT", *"aabbccddeeffgg", None, None, "g")),
-        layer(*({"properties": {"ID": f"S{n}"}, "geometry": geometry} for n, geometry in enumerate(odd_geometries))),
+        layer(
+            *(
+                {"properties": {"ID": f"S{n}"}, "geometry": geometry}
+                for n, geometry in enumerate(odd_geometries)
+            )
+        ),
         layer(*features("name", "No id"), feature({})),
         layer(),
         '{"type": "FeatureCollection", "features": {"not": "a list"}}',
@@ -201,13 +271,24 @@ def _layers():
         "[" + layer(*features("ID", "1")) + "]",
         None,
     ]
-    return [(f"odd/{number:02d}.geojson", 2022 if number < 6 else 1990 + number, None, text) for number, text in enumerate(texts)]
+    return [
+        (f"odd/{number:02d}.geojson", 2022 if number < 6 else 1990 + number, None, text)
+        for number, text in enumerate(texts)
+    ]
 
 
 def _sheet():
-    shapes = [[box(10.01, 40.01, 0.1, 0.1)], [box(20.3, 20.3, 0.1, 0.1)], [box(60, 60)], [box(30, 30, 0.1, 0.1)]]
-    outlines = [*map(wkt, shapes), wkt(shapes[0]), wkt([[(5, 5), (6, 6), (7, 7), (5, 5)]]), "POINT (1 2)", None]
-    return [("90-1", label, "90", "1", "10", "5", "50", "1", "1", text) for text in outlines for label in ("90001", None)]
+    shapes = [
+        [box(10.01, 40.01, 0.1, 0.1)], [box(20.3, 20.3, 0.1, 0.1)], [box(60, 60)], [box(30, 30, 0.1, 0.1)]
+    ]
+    outlines = [
+        *map(wkt, shapes), wkt(shapes[0]), wkt([[(5, 5), (6, 6), (7, 7), (5, 5)]]), "POINT (1 2)", None
+    ]
+    return [
+        ("90-1", label, "90", "1", "10", "5", "50", "1", "1", text)
+        for text in outlines
+        for label in ("90001", None)
+    ]
 
 
 def _reports(rng):
@@ -217,7 +298,17 @@ def _reports(rng):
         votes = [rng.choice([(name, rng.randint(0, 4))] * 8 + [(name, None), None]) for name in names]
         sent = rng.choice([0, 1, 300, 600, 600.000001, 899.999999, 900, 1500, 1800, 5000, 90000])
         precinct_id = rng.choice([*list(PRECINCTS)[:5], "nowhere", None])
-        times = (rng.choice([evening(sent)] * 15 + [None]), evening(sent + rng.choice([-0.5, 5, 600, 600.5, 300000])))
-        row = (report_id, rng.choice([801, 804, 899]), rng.randint(1, 2), precinct_id, *times, rng.choice([votes] * 9 + [None]))
+        times = (
+            rng.choice([evening(sent)] * 15 + [None]),
+            evening(sent + rng.choice([-0.5, 5, 600, 600.5, 300000])),
+        )
+        row = (
+            report_id,
+            rng.choice([801, 804, 899]),
+            rng.randint(1, 2),
+            precinct_id,
+            *times,
+            rng.choice([votes] * 9 + [None]),
+        )
         rows += [row] * rng.choice([1, 1, 1, 2])
     return rows

@@ -18,7 +18,10 @@ def box(x, y, width=1, height=1):
 
 
 def wkt(*polygons):
-    texts = ["(" + ", ".join("(" + ", ".join(f"{x} {y}" for x, y in ring) + ")" for ring in p) + ")" for p in polygons]
+    texts = [
+        "(" + ", ".join("(" + ", ".join(f"{x} {y}" for x, y in ring) + ")" for ring in p) + ")"
+        for p in polygons
+    ]
     return f"POLYGON {texts[0]}" if len(texts) == 1 else f"MULTIPOLYGON ({', '.join(texts)})"
 
 
@@ -34,11 +37,15 @@ def layer(*features):
 def from_geojson(geometry):
     """The shape of a GeoJSON geometry, or None."""
     try:
-        polygons = {"Polygon": [geometry["coordinates"]], "MultiPolygon": geometry["coordinates"]}[geometry["type"]]
+        polygons = {
+            "Polygon": [geometry["coordinates"]], "MultiPolygon": geometry["coordinates"]
+        }[geometry["type"]]
         shape = [[[(x + 0.0, y + 0.0) for x, y in ring] for ring in polygon] for polygon in polygons]
     except (KeyError, TypeError, ValueError):
         return None
-    return shape if shape and all(shape) and all(len(r) >= 4 and r[0] == r[-1] for r in rings(shape)) else None
+    return shape if shape and all(shape) and all(
+        len(r) >= 4 and r[0] == r[-1] for r in rings(shape)
+    ) else None
 
 
 def from_wkt(text):
@@ -82,7 +89,9 @@ def ring_area(ring):
 
 
 def area(shape):
-    return sum(abs(ring_area(outline)) - sum(abs(ring_area(hole)) for hole in holes) for outline, *holes in shape)
+    return sum(
+        abs(ring_area(outline)) - sum(abs(ring_area(hole)) for hole in holes) for outline, *holes in shape
+    )
 
 
 def centroid(shape):
@@ -97,13 +106,17 @@ def centroid(shape):
 
 def contains(shape, point):
     x, y = point
-    crossings = (a[0] + (y - a[1]) / (b[1] - a[1]) * (b[0] - a[0]) for a, b in edges(shape) if (a[1] > y) != (b[1] > y))
+    crossings = (
+        a[0] + (y - a[1]) / (b[1] - a[1]) * (b[0] - a[0]) for a, b in edges(shape) if (a[1] > y) != (b[1] > y)
+    )
     return sum(crossing > x for crossing in crossings) % 2 == 1
 
 
 def _crossing_xs(first, second):
     """Where the edges of two arrays cross, roughly: the edge numbers and the x."""
-    p, r, q, s = first[:, None, 0], (first[:, 1] - first[:, 0])[:, None], second[:, 0], second[:, 1] - second[:, 0]
+    p, r, q, s = first[:, None, 0], (first[:, 1] - first[:, 0])[:, None], second[:, 0], second[:, 1] - second[
+        :, 0
+    ]
 
     def cross(u, v):
         return u[..., 0] * v[..., 1] - u[..., 1] * v[..., 0]
@@ -119,7 +132,9 @@ def crosses_itself(ring):
     sides = np.array(list(pairwise(ring)))
     exact = list(pairwise((Fraction(str(x)), Fraction(str(y))) for x, y in ring))
     suspects = ((exact[i], exact[j]) for i, j in zip(*_crossing_xs(sides, sides)[:2]))
-    return any(turn(a, b, c) * turn(a, b, d) < 0 and turn(c, d, a) * turn(c, d, b) < 0 for (a, b), (c, d) in suspects)
+    return any(
+        turn(a, b, c) * turn(a, b, d) < 0 and turn(c, d, a) * turn(c, d, b) < 0 for (a, b), (c, d) in suspects
+    )
 
 
 def common_area(first, second):
@@ -140,7 +155,9 @@ def common_area(first, second):
 
 def distance_to_segment(p, a, b):
     length = math.dist(a, b) ** 2
-    t = min(max(((p[0] - a[0]) * (b[0] - a[0]) + (p[1] - a[1]) * (b[1] - a[1])) / length, 0), 1) if length else 0
+    t = min(
+        max(((p[0] - a[0]) * (b[0] - a[0]) + (p[1] - a[1]) * (b[1] - a[1])) / length, 0), 1
+    ) if length else 0
     return math.dist(p, (a[0] + t * (b[0] - a[0]), a[1] + t * (b[1] - a[1])))
 
 

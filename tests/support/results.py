@@ -11,7 +11,21 @@ from tests.support.archives import grouped, query, tuples
 def result_rows(*rows, year=2020):
     """Rows of the results table from (election_id, contest_id, precinct_id, option_name, option_votes)."""
     return [
-        (number, year, f"3/{election % 28 + 1}/{year}", election, contest, "Mayor", precinct, "1", "1", 0, name, votes, 0.0)
+        (
+            number,
+            year,
+            f"3/{election % 28 + 1}/{year}",
+            election,
+            contest,
+            "Mayor",
+            precinct,
+            "1",
+            "1",
+            0,
+            name,
+            votes,
+            0.0,
+        )
         for number, (election, contest, precinct, name, votes) in enumerate(rows, 1)
     ]
 
@@ -27,7 +41,9 @@ def turnouts(archive) -> dict[int, dict[str, float]]:
 def precinct_votes(archive) -> dict[tuple[int, int], dict[str, dict[str, int]]]:
     """Votes by contest, precinct and option."""
     found = defaultdict(lambda: defaultdict(dict))
-    for election, contest, precinct, name, votes, _ in tuples(query(archive, f"with {PRECINCT_VOTES} from precinct_options")):
+    for election, contest, precinct, name, votes, _ in tuples(
+        query(archive, f"with {PRECINCT_VOTES} from precinct_options")
+    ):
         found[election, contest][precinct][name] = votes
     return found
 
@@ -43,6 +59,9 @@ def profiles(archive) -> dict[int, tuple[list[str], np.ndarray]]:
                 for name in votes if sum(votes.values()) > 0 else ():
                     columns[contest, name][precinct] = votes[name] / sum(votes.values())
         means = [np.mean(list(shares.values())) for shares in columns.values()]
-        matrix = [[shares.get(precinct, mean) for shares, mean in zip(columns.values(), means)] for precinct in precincts]
+        matrix = [
+            [shares.get(precinct, mean) for shares, mean in zip(columns.values(), means)]
+            for precinct in precincts
+        ]
         found[election] = precincts, np.array(matrix)
     return found

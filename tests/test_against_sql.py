@@ -7,17 +7,40 @@ import pytest
 
 from tallyward.cli import find_jobs
 from tests.support.archives import assert_same_rows, query
+from tests.support.jobs import run_selected
 
+JOBS = find_jobs()
+WITH_A_PATH_FOR_HOT_GROUPS = {
+    "outlier_precinct_shares": 100,
+    "export_contest_files": 100,
+    "option_correlations": 400,
+    "stream_report_corrections": 3,
+}
 
-def sql_for(job):
-    module = f"{job.__module__}_sql"
-    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
+def sql_for(name):
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
-@pytest.mark.parametrize("name", [name for name, job in find_jobs().items() if sql_for(job)])
-def test_job_matches_its_sql(spark, archive, name):
-    job = find_jobs()[name]
-    actual, expected = job(spark, archive).toArrow(), query(archive, sql_for(job))
+
+def check(archive, name, actual):
+    expected = query(archive, sql_for(name))
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
+
+
+@pytest.fixture(scope="module")
+def outputs(request, spark, archive):
+    return run_selected(request, spark, lambda name: JOBS[name](spark, archive).toArrow())
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_for(name)])
+def test_job_matches_its_sql(archive, outputs, name):
+    check(archive, name, outputs[name].result())
+
+
+@pytest.mark.parametrize(("name", "hot_rows"), WITH_A_PATH_FOR_HOT_GROUPS.items())
+def test_hot_groups_give_the_same_rows(spark, archive, hot_above, name, hot_rows):
+    hot_above(hot_rows)
+    check(archive, name, JOBS[name](spark, archive).toArrow())

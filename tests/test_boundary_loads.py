@@ -9,6 +9,7 @@ from itertools import count, islice
 import pytest
 
 from tallyward.loads import boundaries as loads
+from tallyward.operators.ingest.boundary_load import LayerDelivery
 from tallyward.plans import boundary_checks, boundary_loads
 from tallyward.plans.boundary_checks_sql import FEATURES
 from tallyward.sources.archive import Archive
@@ -20,7 +21,9 @@ from tests.support.geometry import Map, box, feature, from_geojson, from_wkt, la
 
 def delivered_features(archive):
     """Each readable file's row and features, in loading order."""
-    for row in sorted(read(archive, "boundary_layers"), key=lambda row: (row["valid_from_year"], row["file_path"])):
+    for row in sorted(
+        read(archive, "boundary_layers"), key=lambda row: (row["valid_from_year"], row["file_path"])
+    ):
         try:
             features = json.loads(row["file_text"])["features"]
         except (KeyError, TypeError, ValueError):
@@ -31,7 +34,8 @@ def delivered_features(archive):
 
 def expected_load(archive):
     """The new rows as (vintage, id) to (end year, shape) in order, and each vintage's tally of repairs."""
-    sql = f"with {FEATURES} select file_path, list(raw_id order by feature_position) from features group by all"
+    sql = f"""with {FEATURES}
+        select file_path, list(raw_id order by feature_position) from features group by all"""
     raw_ids, rows, tallies = dict(tuples(query(archive, sql))), {}, defaultdict(Counter)
     for file, features in delivered_features(archive):
         ids, year = raw_ids.get(file["file_path"], []), file["valid_from_year"]
@@ -52,21 +56,30 @@ def expected_load(archive):
 def test_load_replaces_delivered_vintages_and_keeps_the_others(spark, archive, out):
     stored, (new, tallies) = Map(archive), expected_load(archive)
     found = sorted(tuples(boundary_loads.load_precinct_boundaries(spark, archive, out)))
-    kept = sorted(tuple(row.values()) for row in stored.rows.values() if row["valid_from_year"] not in tallies)
+    kept = sorted(
+        tuple(row.values()) for row in stored.rows.values() if row["valid_from_year"] not in tallies
+    )
     assert [row[:5] for row in found[: len(kept)]] == kept
     assert [(*row[:4], from_wkt(row[4])) for row in found[len(kept) :]] == [
-        (number, key, year, *rest) for number, ((year, key), rest) in zip(count(max(stored.rows) + 1), new.items())
+        (number, key, year, *rest) for number, ((year, key), rest) in zip(
+            count(max(stored.rows) + 1), new.items()
+        )
     ]
     assert all(row[5] == (from_wkt(row[4]) and len(geometry.points(from_wkt(row[4])))) for row in found)
 
-    repairs = [(year, *(tally[n] for n in ("features", "padded", "GEN", "ZERO", "dropped", "new"))) for year, tally in tallies.items()]
+    repairs = [
+        (year, *(tally[n] for n in ("features", "padded", "GEN", "ZERO", "dropped", "new")))
+        for year, tally in tallies.items()
+    ]
     assert_same_rows(Database(spark, out).table("boundary_repairs").read(), repairs)
     assert_same_rows(boundary_loads.boundary_id_repairs(spark, archive), repairs)
 
 
 def test_reload_diff(spark, archive):
     plan, (new, tallies), expected = Map(archive), expected_load(archive), []
-    stored = grouped(sorted(plan.rows), lambda key: (plan.rows[key]["valid_from_year"], plan.rows[key]["precinct_id"]))
+    stored = grouped(
+        sorted(plan.rows), lambda key: (plan.rows[key]["valid_from_year"], plan.rows[key]["precinct_id"])
+    )
     for key in new.keys() | {key for key in stored if key[0] in tallies}:
         if key in new and key in stored:
             change = "same" if plan.shapes.get(stored[key][-1]) == new[key][1] else "reshaped"
@@ -93,20 +106,31 @@ def test_shape_audit(spark, archive):
         for file, features in delivered_features(archive)
         for position, item in enumerate(features, 1)
     ]
-    assert_same_rows(boundary_checks.boundary_shape_audit(spark, archive), [row for row in expected if row[2]])
+    assert_same_rows(
+        boundary_checks.boundary_shape_audit(spark, archive), [row for row in expected if row[2]]
+    )
 
 
 def test_numbers_in_properties_read_as_written_and_odd_features_spoil_nothing(spark, build):
-    text = '{"features": [{"properties": {"ID" : 1.50, "b": -0, "a": 1E3, "c": ": 2.0", "d": "\\": 3", "e": true}}, 5, null]}'
-    profile = boundary_checks.profile_boundary_layers(spark, build(boundary_layers=[("a.geojson", 2020, None, text)]))
+    properties = '{"ID" : 1.50, "b": -0, "a": 1E3, "c": ": 2.0", "d": "\\": 3", "e": true}'
+    text = f'{{"features": [{{"properties": {properties}}}, 5, null]}}'
+    profile = boundary_checks.profile_boundary_layers(
+        spark, build(boundary_layers=[("a.geojson", 2020, None, text)])
+    )
     assert tuples(profile) == [("a.geojson", None, 3, 'ID=1.50; a=1E3; b=-0; c=: 2.0; d=": 3; e=true')]
 
 
 def squares(year, *ids):
-    return f"{year}.geojson", year, None, layer(*(feature({"ID": key}, box(x, 0)) for x, key in enumerate(ids)))
+    return f"{year}.geojson", year, None, layer(
+        *(feature({"ID": key}, box(x, 0)) for x, key in enumerate(ids))
+    )
 
 
-STORED = [(9, "00000", 2010, 2013, None), (4, "old", 2014, 2021, wkt([box(0, 0)])), (5, "old", 2022, None, "POINT (1 2)")]
+STORED = [
+    (9, "00000", 2010, 2013, None),
+    (4, "old", 2014, 2021, wkt([box(0, 0)])),
+    (5, "old", 2022, None, "POINT (1 2)"),
+]
 
 
 def ids_of(rows):
@@ -115,13 +139,26 @@ def ids_of(rows):
 
 def test_first_load_repairs_ids_in_file_order_and_a_reload_renumbers(spark, build, out):
     no_shape = ("x.geojson", 2030, None, layer(feature({"ID": "1"})))
-    archive = build(boundary_layers=[squares(2014, "", 0, "01001", None, "00000", "01001"), no_shape, ("y.geojson", 2030, None, "{")])
+    archive = build(
+        boundary_layers=[
+            squares(2014, "", 0, "01001", None, "00000", "01001"), no_shape, ("y.geojson", 2030, None, "{")
+        ]
+    )
     names = ["GEN001", "ZERO001", "01001", "GEN002", "ZERO002"]
     for first_id in (1, 6):
         loaded = boundary_loads.load_precinct_boundaries(spark, archive, out)
         assert ids_of(loaded) == [(number, name, 2014) for number, name in enumerate(names, first_id)]
     quarantine = Database(spark, out).table("boundary_quarantine").read()
-    assert_same_rows(quarantine, [("x.geojson", 1, 2030, "no_geometry"), ("y.geojson", None, 2030, "unreadable")])
+    assert_same_rows(
+        quarantine, [("x.geojson", 1, 2030, "no_geometry"), ("y.geojson", None, 2030, "unreadable")]
+    )
+
+
+def test_ids_of_mixed_length_are_padded_only_on_request(spark, build):
+    layers = Archive(spark, build(boundary_layers=[squares(2014, "1001", "10001", "10002", "A1")])).layers()
+    for always_pad, first_id in ((False, "1001"), (True, "01001")):
+        loaded = ids_of(LayerDelivery.of(layers, always_pad).new_rows(1))
+        assert [row[1] for row in loaded] == [first_id, "10001", "10002", "A1"]
 
 
 def test_a_stopped_load_leaves_other_vintages_alone_and_a_restart_finishes_them(spark, build, out):
@@ -133,7 +170,9 @@ def test_a_stopped_load_leaves_other_vintages_alone_and_a_restart_finishes_them(
     assert ids_of(Database(spark, out).boundaries.read()) == [(5, "old", 2022), *replaced]
 
     assert ids_of(boundary_loads.load_precinct_boundaries(spark, folder, out)) == [*replaced, (12, "c", 2022)]
-    counts = Database(spark, out).table("vintage_counts").read().select("year_range", "precinct_count", "zero_id_count")
+    counts = Database(spark, out).table("vintage_counts").read().select(
+        "year_range", "precinct_count", "zero_id_count"
+    )
     assert_same_rows(counts, [("2010-2013", 1, 1), ("2014-present", 2, 0), ("2022-present", 1, 0)])
 
 
@@ -157,15 +196,21 @@ def check_turnout_table(spark, archive, out):
     expected = []
     for row in read(archive, "turnout_sheet"):
         shape = from_wkt(row["geometry_wkt"])
-        ward, precinct, *voters = (typed_cell(row[name], True) for name in ("ward", "precinct", "registered_voters", "ballots_cast"))
+        ward, precinct, *voters = (
+            typed_cell(row[name], True) for name in ("ward", "precinct", "registered_voters", "ballots_cast")
+        )
         *sizes, turnout = (typed_cell(row[name]) for name in ("shape_leng", "shape_area", "turnout"))
         outline = (shape and row["geometry_wkt"], shape and len(geometry.points(shape)))
-        expected.append((*sizes, row["ward_preci"], ward, precinct, *outline, *voters, turnout, row["ward_precinct"]))
+        expected.append(
+            (*sizes, row["ward_preci"], ward, precinct, *outline, *voters, turnout, row["ward_precinct"])
+        )
     assert_same_rows(boundary_loads.load_turnout_table(spark, archive, out), expected)
     extract, database = [(row[3], row[4], row[9], row[5]) for row in expected], Database(spark, out)
     assert_same_rows(database.table("turnout_map").read(), extract)
     assert_same_rows(boundary_loads.turnout_map_extract(spark, archive), extract)
-    assert database.table("turnout_geometry_failures").read().count() == sum(row[5] is None for row in expected)
+    assert database.table("turnout_geometry_failures").read().count() == sum(
+        row[5] is None for row in expected
+    )
 
 
 def test_turnout_table(spark, archive, out):
@@ -173,6 +218,33 @@ def test_turnout_table(spark, archive, out):
 
 
 def test_odd_numbers_never_fail_the_turnout_table(spark, build, out):
-    cells = ["12.0", "12.7", "2.5", "-2.5", " +.5 ", "5.", "1e3", "1E-400", "0e400", "1e400", "2147483647.49", "2147483647.5"]
-    cells += ["-2147483648.4", "2.49999999999999999999", "n/a", "1,204", "45.6%", "", "NaN", "Infinity", "1d", "0x10", "\t1", "1\n", "١"]
+    cells = [
+        "12.0",
+        "12.7",
+        "2.5",
+        "-2.5",
+        " +.5 ",
+        "5.",
+        "1e3",
+        "1E-400",
+        "0e400",
+        "1e400",
+        "2147483647.49",
+        "2147483647.5",
+    ]
+    cells += [
+        "-2147483648.4",
+        "2.49999999999999999999",
+        "n/a",
+        "1,204",
+        "45.6%",
+        "",
+        "NaN",
+        "Infinity",
+        "1d",
+        "0x10",
+        "\t1",
+        "1\n",
+        "١",
+    ]
     check_turnout_table(spark, build(turnout_sheet=[(*[cell] * 9, None) for cell in cells]), out)

@@ -3,17 +3,20 @@
 import math
 from collections import Counter, defaultdict
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
+from tallyward.operators.common.groups import DEFAULT_HOT_ROWS
 from tallyward.operators.geography import interpolation
 from tallyward.operators.geography.neighbourhoods import PrecinctGraph
-from tallyward.operators.geography.topology import SIMPLIFY_TOLERANCE
+from tallyward.operators.geography.simplification import SIMPLIFY_TOLERANCE
 from tallyward.plans import geography, turnout
+from tallyward.plans.turnout_sql import TURNOUT_SPATIAL_AUTOCORRELATION
 from tallyward.sources.archive import Archive
 from tests.support import geometry
-from tests.support.archives import assert_same_rows, grouped, read, tuples
+from tests.support.archives import assert_same_rows, grouped, query, read, tuples
 from tests.support.geometry import Map, box, components, from_wkt, wkt
 from tests.support.results import result_rows, turnouts
 
@@ -30,16 +33,26 @@ def overlaps(plan):
 
 
 def vote_rows(archive):
-    return [row for row in read(archive, "election_results") if row["option_name"] not in ("registered", "ballots")]
+    return [
+        row
+        for row in read(archive, "election_results")
+        if row["option_name"] not in ("registered", "ballots")
+    ]
 
 
 def test_crosswalk(spark, archive, plan, overlaps):
-    expected = [(old, new, area, area / plan.areas[old], area / plan.areas[new]) for old, new, area in overlaps]
-    assert_same_rows(geography.vintage_crosswalk(spark, archive), [row for row in expected if row[3] >= 0.001], 1e-7)
+    expected = [
+        (old, new, area, area / plan.areas[old], area / plan.areas[new]) for old, new, area in overlaps
+    ]
+    assert_same_rows(
+        geography.vintage_crosswalk(spark, archive), [row for row in expected if row[3] >= 0.001], 1e-7
+    )
 
 
 def test_stable_areas(spark, archive, plan, overlaps):
-    links = [(old, new) for old, new, area in overlaps if area >= 0.05 * min(plan.areas[old], plan.areas[new])]
+    links = [
+        (old, new) for old, new, area in overlaps if area >= 0.05 * min(plan.areas[old], plan.areas[new])
+    ]
     areas = components([key for key, area in plan.areas.items() if area > 0], links)
     expected = [
         (key, min(area), len(area), len({plan.rows[member]["valid_from_year"] for member in area}))
@@ -49,7 +62,9 @@ def test_stable_areas(spark, archive, plan, overlaps):
 
 
 def test_votes_on_latest_boundaries(spark, archive, plan):
-    targets = {plan.rows[key]["precinct_id"]: key for key in sorted(plan.of_vintage(plan.vintages[-1]))}.values()
+    targets = {
+        plan.rows[key]["precinct_id"]: key for key in sorted(plan.of_vintage(plan.vintages[-1]))
+    }.values()
     weights = defaultdict(list, {key: [(key, 1.0)] for key in targets if plan.areas[key] > 0})
     for source, target, area in plan.overlaps(set(plan.shapes) - set(targets), targets):
         if area / plan.areas[source] >= 0.001:
@@ -71,9 +86,19 @@ def test_sheet_rows_are_located_by_their_centroid(spark, archive, plan):
             x, y = geometry.centroid(shape)
             for year, keys in vintages.items():
                 near = [key for key in keys if plan.bounds[key][0] <= x <= plan.bounds[key][2]]
-                found = max((key for key in near if geometry.contains(plan.shapes[key], (x, y))), default=None)
+                found = max(
+                    (key for key in near if geometry.contains(plan.shapes[key], (x, y))), default=None
+                )
                 precinct_id = found and plan.rows[found]["precinct_id"]
-                expected.append((row["ward_preci"], year, found, precinct_id, bool(found) and precinct_id == row["ward_preci"]))
+                expected.append(
+                    (
+                        row["ward_preci"],
+                        year,
+                        found,
+                        precinct_id,
+                        bool(found) and precinct_id == row["ward_preci"],
+                    )
+                )
     assert_same_rows(geography.locate_turnout_sheet(spark, archive), expected)
 
 
@@ -108,7 +133,9 @@ def test_wards_are_the_union_of_their_precincts(spark, archive, plan):
 )
 def test_dissolve_keeps_holes_and_separates_pieces_that_touch(spark, build, cells, rings_per_polygon):
     squares = [box(x, y) for y, line in enumerate(cells) for x, cell in enumerate(line) if cell == "#"]
-    archive = build(precinct_geometries=[(n, f"01{n:03d}", 2020, None, wkt([ring])) for n, ring in enumerate(squares)])
+    archive = build(
+        precinct_geometries=[(n, f"01{n:03d}", 2020, None, wkt([ring])) for n, ring in enumerate(squares)]
+    )
     (row,) = geography.dissolve_wards(spark, archive).collect()
     shape = from_wkt(row.geometry_wkt)
     assert (list(map(len, shape)), row.area) == (rings_per_polygon, len(squares))
@@ -137,7 +164,11 @@ def test_simplified_boundaries_stay_close_and_keep_fitting(spark, archive, plan)
     allowance = 0
     for keys in map(plan.of_vintage, plan.vintages):
         distinct = set().union(*(geometry.segments(plan.shapes[key]) for key in keys))
-        junctions = {point for point, degree in Counter(p for segment in distinct for p in segment).items() if degree > 2}
+        junctions = {
+            point
+            for point, degree in Counter(p for segment in distinct for p in segment).items()
+            if degree > 2
+        }
         kept, dropped = set(), set()
         for key in keys:
             before, after = plan.shapes[key], from_wkt(rows[key][2])
@@ -147,28 +178,39 @@ def test_simplified_boundaries_stay_close_and_keep_fitting(spark, archive, plan)
                 kept |= set(thinned)
                 dropped |= set(ring) - set(thinned)
                 lines = stretches(ring, set(thinned))
-                assert {(line[0], line[-1]) for line in lines if line[0] != line[-1]} == set(pairwise(thinned))
+                assert {
+                    (line[0], line[-1]) for line in lines if line[0] != line[-1]
+                } == set(pairwise(thinned))
                 for line in lines:
-                    assert max(geometry.distance_to_segment(p, line[0], line[-1]) for p in line) <= SIMPLIFY_TOLERANCE
+                    assert max(
+                        geometry.distance_to_segment(p, line[0], line[-1]) for p in line
+                    ) <= SIMPLIFY_TOLERANCE
                 allowance += 1.25 * sum(map(douglas_peucker_count, stretches(ring, junctions))) + 4
         assert junctions <= kept and not kept & dropped
     assert sum(row[1] for row in rows.values()) <= allowance
 
 
-def test_winner_regions(spark, archive, plan):
+@pytest.mark.parametrize("hot_rows", [DEFAULT_HOT_ROWS, 60])
+def test_winner_regions(spark, archive, plan, hot_above, hot_rows):
+    hot_above(hot_rows)
+    precincts = grouped(vote_rows(archive), itemgetter("election_id", "contest_id", "precinct_id"))
     units = {}
-    for (*contest, precinct_id), rows in grouped(vote_rows(archive), lambda r: (r["election_id"], r["contest_id"], r["precinct_id"])).items():
+    for (*contest, precinct_id), rows in precincts.items():
         votes = Counter()
         for row in rows:
             votes[row["option_name"]] += row["option_votes"]
         (winner, top), *others = votes.most_common()
-        shape = plan.shape_in_force(precinct_id, max((row["year"] for row in rows if row["year"]), default=None))
+        shape = plan.shape_in_force(
+            precinct_id, max((row["year"] for row in rows if row["year"]), default=None)
+        )
         if shape and top > max([0, *(cast for _, cast in others)]):
             units[tuple(contest), winner, shape] = precinct_id
     links = [(unit, (*unit[:2], other)) for unit in units for other in plan.neighbours[unit[2]]]
     regions = components(units, [link for link in links if link[1] in units])
     names = {key: min(map(units.get, region)) for key, region in {id(r): r for r in regions.values()}.items()}
-    expected = [(*unit[0], units[unit], unit[1], names[id(region)], len(region)) for unit, region in regions.items()]
+    expected = [
+        (*unit[0], units[unit], unit[1], names[id(region)], len(region)) for unit, region in regions.items()
+    ]
     assert_same_rows(geography.winner_regions(spark, archive), expected)
 
 
@@ -193,7 +235,11 @@ def filled_turnouts(archive):
                 else:
                     sums[index] += known[election][units[other]]
         values = dict(zip(gaps, np.linalg.solve(matrix, sums).tolist()))
-        expected += [(election, name, hops.get(key), values.get(key)) for key, name in units.items() if hops.get(key) != 0]
+        expected += [
+            (election, name, hops.get(key), values.get(key))
+            for key, name in units.items()
+            if hops.get(key) != 0
+        ]
     return expected
 
 
@@ -201,12 +247,46 @@ def test_missing_turnout_is_the_mean_of_its_neighbours(spark, archive):
     assert_same_rows(turnout.fill_missing_turnout(spark, archive), filled_turnouts(archive))
 
 
-def test_a_hole_too_large_for_one_task_is_solved_in_pieces(spark, build):
+def test_a_hole_too_large_for_one_task_is_solved_in_pieces(spark, build, hot_above):
+    hot_above(3)
     strip = "1....9.5 .."
-    boundaries = [(x, f"{x:05d}", 2020, None, wkt([box(x, 0)])) for x, cell in enumerate(strip, 1) if cell != " "]
+    boundaries = [
+        (x, f"{x:05d}", 2020, None, wkt([box(x, 0)])) for x, cell in enumerate(strip, 1) if cell != " "
+    ]
     counts = [(1, 0, f"{x:05d}", "registered", 10) for x in range(1, len(strip) + 1)]
     counts += [(1, 0, f"{x:05d}", "ballots", int(cell)) for x, cell in enumerate(strip, 1) if cell.isdigit()]
     folder = build(precinct_geometries=boundaries, election_results=result_rows(*counts))
     archive = Archive(spark, folder)
-    filled = interpolation.fill_turnout(archive.results(), PrecinctGraph.of(archive.boundaries()), gaps_per_piece=3, tolerance=1e-4)
+    filled = interpolation.fill_turnout(
+        archive.results(), PrecinctGraph.of(archive.boundaries()), gaps_per_piece=3, tolerance=1e-4
+    )
     assert_same_rows(filled, filled_turnouts(folder), 1e-3)
+
+
+@pytest.fixture
+def stacked(build):
+    """Many precincts stored with one outline, two beside them, and two that are the same mere point."""
+    rings = [box(0, 0)] * 30 + [box(1, 0), box(2, 0)] + [[(9, 9)] * 4] * 2
+    rows = []
+    for number in range(len(rings)):
+        counts = {"registered": 100, "ballots": number**2 % 90} if number % 4 else {}
+        counts |= {"Yes": 5, "No": 9 * (number % 10 == 5)}
+        rows += [(1, 1, f"{number:05d}", name, count) for name, count in counts.items()]
+    boundaries = [(number, f"{number:05d}", 2020, None, wkt([ring])) for number, ring in enumerate(rings)]
+    return build(precinct_geometries=boundaries, election_results=result_rows(*rows))
+
+
+def test_copies_of_an_outline_are_all_each_others_neighbours(spark, stacked):
+    assert_same_rows(turnout.fill_missing_turnout(spark, stacked), filled_turnouts(stacked))
+    found = turnout.turnout_spatial_autocorrelation(spark, stacked).toArrow()
+    # 22 of the 30 copies have a turnout.
+    assert found["link_count"].to_pylist() == [22 * 21 // 2 + 22 + 1]
+    assert_same_rows(found, query(stacked, TURNOUT_SPATIAL_AUTOCORRELATION))
+
+
+@pytest.mark.parametrize("hot_rows", [DEFAULT_HOT_ROWS, 1])
+def test_copies_of_an_outline_form_one_region_unless_it_has_no_border(spark, stacked, hot_above, hot_rows):
+    hot_above(hot_rows)
+    regions = Counter(row[3:] for row in tuples(geography.winner_regions(spark, stacked)))
+    expected = [("Yes", "00000", 29), ("No", "00005", 3), ("Yes", "00032", 1), ("Yes", "00033", 1)]
+    assert regions == {region: region[-1] for region in expected}

@@ -12,19 +12,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.operators.analysis import sketches
-from tallyward.operators.models import forecasts, voting_patterns
-from tallyward.operators.models.profiles import CELLS_PER_SHARD, Profiles
+from tallyward.operators.common.groups import DEFAULT_HOT_ROWS
+from tallyward.operators.models import projection, turnout_forecast
 from tallyward.plans import models, outcomes, overviews, turnout
 from tallyward.plans.common_sql import TURNOUTS, VOTE_ROWS
+from tallyward.plans.live_sql import STREAM_LATEST_REPORTS
 from tallyward.plans.models_sql import OPTION_CORRELATIONS
 from tallyward.plans.outcomes_sql import RUNOFF_PAIRS
-from tallyward.plans.replays_sql import STREAM_LATEST_REPORTS
 from tallyward.sources.archive import Archive
 from tests.support.archives import assert_same_rows, grouped, query, read, tuples
 from tests.support.geometry import components
 from tests.support.results import precinct_votes, profiles, result_rows, turnouts
 
-whole_and_sharded = pytest.mark.parametrize("cells_per_shard", [CELLS_PER_SHARD, 400])
+whole_and_sharded = pytest.mark.parametrize("hot_rows", [DEFAULT_HOT_ROWS, 400])
 
 
 def by_election(rows):
@@ -49,7 +49,9 @@ def check_blocs(archive, found):
     for election, (precincts, matrix) in expected.items():
         _, names, blocs, distances = map(np.array, zip(*found[election]))
         assert list(names) == precincts and list(dict.fromkeys(blocs)) == [1, 2, 3, 4]
-        to_means = np.array([np.linalg.norm(matrix - matrix[blocs == bloc].mean(0), axis=1) for bloc in (1, 2, 3, 4)])
+        to_means = np.array(
+            [np.linalg.norm(matrix - matrix[blocs == bloc].mean(0), axis=1) for bloc in (1, 2, 3, 4)]
+        )
         assert distances == pytest.approx(to_means[blocs - 1, np.arange(len(blocs))], abs=1e-7)
         settled += list(distances <= to_means.min(0) + 1e-7)
         fitted += (distances**2).sum()
@@ -71,16 +73,18 @@ def check_axes(archive, found):
 
 
 @whole_and_sharded
-def test_blocs_settle_and_beat_a_plain_cut(spark, archive, cells_per_shard):
-    found = voting_patterns.blocs(Profiles.of(Archive(spark, archive).results(), cells_per_shard))
-    check_blocs(archive, by_election(found))
+def test_blocs_settle_and_beat_a_plain_cut(spark, archive, hot_above, hot_rows):
+    hot_above(hot_rows)
+    check_blocs(archive, by_election(models.cluster_precincts(spark, archive)))
 
 
 def test_four_blocs_need_four_profiles_however_rare(spark, build):
     rows = []
     for election, rare in ((1, [1, 2, 3]), (2, [1, 2])):
         for number, ayes in enumerate([7] * 30 + rare):
-            rows += [(election, 1, f"{number:05d}", "Yes", ayes), (election, 1, f"{number:05d}", "No", 9 - ayes)]
+            rows += [
+                (election, 1, f"{number:05d}", "Yes", ayes), (election, 1, f"{number:05d}", "No", 9 - ayes)
+            ]
     archive = build(election_results=result_rows(*rows))
     found = by_election(models.cluster_precincts(spark, archive))
     assert list(found) == [1]
@@ -89,21 +93,24 @@ def test_four_blocs_need_four_profiles_however_rare(spark, build):
 
 
 @whole_and_sharded
-def test_axes_are_the_principal_components(spark, archive, cells_per_shard):
-    found = voting_patterns.axes(Profiles.of(Archive(spark, archive).results(), cells_per_shard))
-    check_axes(archive, by_election(found))
+def test_axes_are_the_principal_components(spark, archive, hot_above, hot_rows):
+    hot_above(hot_rows)
+    check_axes(archive, by_election(models.precinct_voting_axes(spark, archive)))
 
 
-def test_a_ballot_of_many_local_contests_is_handled_sparsely(spark, build):
+def test_a_ballot_of_many_local_contests_is_handled_sparsely(spark, build, hot_above):
     rng, rows = random.Random(5), []
     for precinct in range(750):
         lean = rng.randint(0, 30)
         for contest in (0, *range(1 + precinct // 25 * 10, 11 + precinct // 25 * 10)):
-            rows += [(1, contest, f"{precinct:05d}", name, rng.randint(1, 9) + lean * (name == "Yes")) for name in ("Yes", "No")]
+            rows += [
+                (1, contest, f"{precinct:05d}", name, rng.randint(1, 9) + lean * (name == "Yes"))
+                for name in ("Yes", "No")
+            ]
     archive = build(election_results=result_rows(*rows))
-    sharded = Profiles.of(Archive(spark, archive).results(), 6000)
-    check_axes(archive, by_election(voting_patterns.axes(sharded)))
-    assert_same_rows(voting_patterns.correlations(sharded), query(archive, OPTION_CORRELATIONS))
+    hot_above(16_000)
+    check_axes(archive, by_election(models.precinct_voting_axes(spark, archive)))
+    assert_same_rows(models.option_correlations(spark, archive), query(archive, OPTION_CORRELATIONS))
 
 
 def check_breaks(spark, archive):
@@ -121,7 +128,9 @@ def check_breaks(spark, archive):
         if len(values) <= 12:
             best = min(scatter(np.split(values, cuts)) for cuts in combinations(range(1, len(values)), 4))
             assert ((values - means) ** 2).sum() == pytest.approx(best)
-        fitted, baseline = fitted + ((values - means) ** 2).sum(), baseline + scatter(np.array_split(values, 5))
+        fitted, baseline = fitted + ((values - means) ** 2).sum(), baseline + scatter(
+            np.array_split(values, 5)
+        )
     assert fitted <= baseline
 
 
@@ -131,7 +140,11 @@ def test_natural_breaks(spark, archive):
 
 def test_natural_breaks_of_a_large_election_and_of_nearly_equal_turnouts(spark, build):
     rng = random.Random(2)
-    ballots = {1: [int(rng.gauss(500_000, 9000)) for _ in range(9000)] + [2_000_000_000], 2: range(500_000, 500_005), 3: [1, 2, 3, 4, 4]}
+    ballots = {
+        1: [int(rng.gauss(500_000, 9000)) for _ in range(9000)] + [2_000_000_000],
+        2: range(500_000, 500_005),
+        3: [1, 2, 3, 4, 4],
+    }
     rows = [
         (election, 0, f"{number:05d}", name, count)
         for election, counts in ballots.items()
@@ -142,24 +155,36 @@ def test_natural_breaks_of_a_large_election_and_of_nearly_equal_turnouts(spark,
 
 
 def least_error(first, runoff):
-    """Improve one option's pair of rates at a time, by trying the free optimum and each side of the triangle."""
+    """Improve one option's rates at a time, by trying the free optimum and each side of the triangle."""
     rates = np.zeros((first.shape[1], 2))
     for option in list(np.flatnonzero(first.any(0))) * 300:
         column = first[:, option]
         x, y = rates[option] + column @ (runoff - first @ rates) / (column @ column)
         split = min(max((1 + x - y) / 2, 0), 1)
         choices = [(x, y), (min(max(x, 0), 1), 0), (0, min(max(y, 0), 1)), (split, 1 - split)]
-        rates[option] = min((c for c in choices if min(c) >= 0 and sum(c) <= 1), key=lambda c: math.dist(c, (x, y)))
+        rates[option] = min(
+            (c for c in choices if min(c) >= 0 and sum(c) <= 1), key=lambda c: math.dist(c, (x, y))
+        )
     return np.sqrt(((first @ rates - runoff) ** 2).mean())
 
 
 def test_transfer_rates_are_feasible_and_fit_best(spark, archive):
-    votes, found = precinct_votes(archive), grouped(sorted(tuples(models.runoff_vote_transfers(spark, archive))), lambda row: row[:4])
-    shared = {row[:4]: votes[row[:2]].keys() & votes[row[2:4]].keys() for row in tuples(query(archive, RUNOFF_PAIRS))}
+    votes, found = precinct_votes(archive), grouped(
+        sorted(tuples(models.runoff_vote_transfers(spark, archive))), lambda row: row[:4]
+    )
+    shared = {
+        row[:4]: votes[row[:2]].keys() & votes[row[2:4]].keys()
+        for row in tuples(query(archive, RUNOFF_PAIRS))
+    }
     assert found and found.keys() == {pair for pair, precincts in shared.items() if len(precincts) >= 10}
     for pair, rows in found.items():
         first, runoff = (
-            np.array([[votes[contest][precinct].get(name, 0) for name in sorted({row[at] for row in rows})] for precinct in shared[pair]])
+            np.array(
+                [
+                    [votes[contest][precinct].get(name, 0) for name in sorted({row[at] for row in rows})]
+                    for precinct in shared[pair]
+                ]
+            )
             for contest, at in ((pair[:2], 4), (pair[2:], 5))
         )
         rates = np.array([row[7] for row in rows]).reshape(-1, 2)
@@ -170,7 +195,8 @@ def test_transfer_rates_are_feasible_and_fit_best(spark, archive):
 
 
 def test_turnout_forecast_beats_each_precincts_mean(spark, realistic_archive):
-    sql = f"with {TURNOUTS} select year, election_id, precinct_id, turnout from turnouts join election_years using (election_id)"
+    sql = f"""with {TURNOUTS}
+        select year, election_id, precinct_id, turnout from turnouts natural join election_years"""
     known = [row for row in tuples(query(realistic_archive, sql)) if row[0]]
     latest = max(known)[0]
     past = grouped((row for row in known if row[0] < latest), lambda row: row[2])
@@ -179,17 +205,30 @@ def test_turnout_forecast_beats_each_precincts_mean(spark, realistic_archive):
     assert sorted(row[:3] for row in found) == sorted(row[1:] for row in known if row[0] == latest)
     assert all(0 <= row[3] <= 1 for row in found)
     plain = [statistics.mean(r[3] for r in past[row[1]]) if row[1] in past else overall for row in found]
-    errors = [statistics.median(abs(row[2] - guess) for row, guess in zip(found, guesses)) for guesses in ([r[3] for r in found], plain)]
+    errors = [
+        statistics.median(abs(row[2] - guess) for row, guess in zip(found, guesses))
+        for guesses in ([r[3] for r in found], plain)
+    ]
     assert errors[0] <= 0.8 * errors[1]
 
 
 def test_turnout_forecast_does_not_see_its_own_year(spark, archive, build):
     source = Archive(spark, archive)
-    latest = F.col("election_id").isin([row[0] for row in tuples(models.predict_precinct_turnout(spark, archive))])
-    altered = source.results().withColumn("option_votes", F.when(latest & F.expr("option_name != 'registered'"), 1).otherwise(F.col("option_votes")))
-    both = [forecasts.forecast_turnout(rows, source.elections()).drop("actual_turnout") for rows in (source.results(), altered)]
+    latest = F.col("election_id").isin(
+        [row[0] for row in tuples(models.predict_precinct_turnout(spark, archive))]
+    )
+    altered = source.results().withColumn(
+        "option_votes",
+        F.when(latest & F.expr("option_name != 'registered'"), 1).otherwise(F.col("option_votes")),
+    )
+    both = [
+        turnout_forecast.forecast_turnout(rows, source.elections()).drop("actual_turnout")
+        for rows in (source.results(), altered)
+    ]
     assert_same_rows(*both)
-    first_ever = build(election_results=result_rows((1, 0, "01001", "registered", 10), (1, 0, "01001", "ballots", 9)))
+    first_ever = build(
+        election_results=result_rows((1, 0, "01001", "registered", 10), (1, 0, "01001", "ballots", 9))
+    )
     assert tuples(models.predict_precinct_turnout(spark, first_ever)) == [(1, "01001", 0.9, 0.5)]
 
 
@@ -202,9 +241,13 @@ def test_projection_beats_the_early_count_without_seeing_late_reports(spark, rea
     for contest, counts in reports.items():
         order = sorted(key for key, votes in counts.items() if votes.total() > 0)
         if len(order) >= 20:
-            early, final = (sum(map(counts.get, keys), Counter()) for keys in (order[: len(order) // 2], order))
+            early, final = (
+                sum(map(counts.get, keys), Counter()) for keys in (order[: len(order) // 2], order)
+            )
             names = {name for key in order for name in counts[key]}
-            expected += [(*contest, name, early[name] / early.total(), final[name] / final.total()) for name in names]
+            expected += [
+                (*contest, name, early[name] / early.total(), final[name] / final.total()) for name in names
+            ]
             late_ids += [report_id for _, report_id in order[len(order) // 2 :]]
 
     found = tuples(models.project_final_shares(spark, realistic_archive))
@@ -215,8 +258,10 @@ def test_projection_beats_the_early_count_without_seeing_late_reports(spark, rea
 
     source = Archive(spark, realistic_archive)
     squared = "transform(votes, v -> struct(v.option_name, v.option_votes * v.option_votes as option_votes))"
-    altered = source.reports().withColumn("votes", F.expr(f"if(report_id in {tuple(late_ids)}, {squared}, votes)"))
-    again = forecasts.project_shares(altered, source.results()).drop("final_share")
+    altered = source.reports().withColumn(
+        "votes", F.expr(f"if(report_id in {tuple(late_ids)}, {squared}, votes)")
+    )
+    again = projection.project_shares(altered, source.results()).drop("final_share")
     assert_same_rows(again, [(*row[:4], row[5]) for row in found])
 
 
@@ -226,9 +271,16 @@ def test_distinct_estimates(spark, archive):
     found = {row[:2]: row[2:] for row in tuples(overviews.approx_distinct_rollup(spark, archive))}
     assert found.keys() == periods.keys()
     for period, rows in periods.items():
-        values = zip(*((row["precinct_id"], (row["election_id"], row["contest_id"]), row["option_name"]) for row in rows))
+        values = zip(
+            *(
+                (row["precinct_id"], (row["election_id"], row["contest_id"]), row["option_name"])
+                for row in rows
+            )
+        )
         assert found[period][0] == len(rows)
-        assert found[period][1:] == pytest.approx([len(set(column) - {None}) for column in values], rel=0.05, abs=2)
+        assert found[period][1:] == pytest.approx(
+            [len(set(column) - {None}) for column in values], rel=0.05, abs=2
+        )
 
 
 def test_share_quantiles(spark, archive):
@@ -241,16 +293,21 @@ def test_share_quantiles(spark, archive):
         values, slack = expected[key], 0.01 * count + 1
         assert (count, least, greatest) == (len(values), values[0], values[-1]) and cuts == sorted(cuts)
         for share, cut in zip((0.1, 0.5, 0.9), cuts):
-            assert cut in values and bisect_left(values, cut) + 1 - slack <= share * count <= bisect_right(values, cut) + slack
+            assert cut in values and bisect_left(values, cut) + 1 - slack <= share * count <= bisect_right(
+                values, cut
+            ) + slack
 
 
 @pytest.mark.parametrize(("min_share", "counters"), [(0.002, 10_000), (0.05, 40)])
 def test_frequent_options(spark, archive, min_share, counters):
-    sql = f"with {VOTE_ROWS} select option_name, sum(option_votes)::bigint from vote_rows where option_votes > 0 group by all"
+    sql = f"""with {VOTE_ROWS}
+        select option_name, sum(option_votes)::bigint from vote_rows where option_votes > 0 group by all"""
     weights = dict(tuples(query(archive, sql)))
     total = sum(weights.values())
     found = tuples(sketches.frequent_options(Archive(spark, archive).results(), min_share, counters))
-    assert {row[0] for row in found} >= {name for name, weight in weights.items() if weight >= min_share * total} != set()
+    assert {row[0] for row in found} >= {
+        name for name, weight in weights.items() if weight >= min_share * total
+    } != set()
     for name, estimate, all_votes in found:
         assert all_votes == total and 0 <= weights[name] - estimate <= total / counters
         assert weights[name] >= (min_share - 1 / counters) * total

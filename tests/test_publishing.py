@@ -20,12 +20,19 @@ from tests.support.results import result_rows
 
 
 def contents(root):
-    return {str(path.relative_to(root)): path.read_bytes() for path in Path(root).rglob("[!._]*") if path.is_file()}
+    return {
+        str(path.relative_to(root)): path.read_bytes()
+        for path in Path(root).rglob("[!._]*")
+        if path.is_file()
+    }
 
 
 def test_each_contest_becomes_a_csv_file(spark, archive, out):
     lines = grouped(sorted(tuples(publishing.export_contest_files(spark, archive, out))), lambda row: row[:2])
-    expected = {"output/{}/{}.csv".format(*key): "".join(f"{row[3]}\n" for row in rows).encode() for key, rows in lines.items()}
+    expected = {
+        "output/{}/{}.csv".format(*key): "".join(f"{row[3]}\n" for row in rows).encode()
+        for key, rows in lines.items()
+    }
     assert contents(Database(spark, out).edition("contest_csv")) == expected
 
 
@@ -34,7 +41,9 @@ def strip(build):
     """Seven precincts in a row, with made-up candidates."""
     names = ['Ann "Nan" Lee', "Bo, Jr.", "registered", "ballots"]
     votes = [(5, 11, f"0100{n}", name, count) for n in range(7) for name, count in zip(names, (n, 3, 20, 10))]
-    shapes = [wkt([box(n / 100, 0.001, 0.01, 0.02), box(n / 100 + 0.002, 0.005, 0.004, 0.004)]) for n in range(7)]
+    shapes = [
+        wkt([box(n / 100, 0.001, 0.01, 0.02), box(n / 100 + 0.002, 0.005, 0.004, 0.004)]) for n in range(7)
+    ]
     return build(
         election_results=result_rows(*votes),
         precinct_geometries=[(n, f"0100{n}", 2020, None, shape) for n, shape in enumerate(shapes)],
@@ -43,9 +52,16 @@ def strip(build):
 
 def test_a_large_contest_continues_in_files_that_load_back(spark, strip, build, out):
     results = Archive(spark, strip).results()
-    written = contents(Database(spark, out).publish_files("csv", exports.csv_pieces(exports.contest_lines(results), per_file=3)))
+    written = contents(
+        Database(spark, out).publish_files(
+            "csv", exports.csv_pieces(exports.contest_lines(results), per_file=3)
+        )
+    )
     assert set(written) == {"output/5/11.csv", "output/5/11.1.csv", "output/5/11.2.csv"}
-    again = build(election_catalog=[("5", "{}")], contest_files=[(path, evening(0), text.decode()) for path, text in written.items()])
+    again = build(
+        election_catalog=[("5", "{}")],
+        contest_files=[(path, evening(0), text.decode()) for path, text in written.items()],
+    )
     columns = ["election_id", "contest_id", "precinct_id", "ward", "option_name", "option_votes"]
     expected = results.where("option_name not in ('registered', 'ballots')").select(columns)
     assert_same_rows(result_loads.load_election_results(spark, again).select(columns), expected)
@@ -53,9 +69,17 @@ def test_a_large_contest_continues_in_files_that_load_back(spark, strip, build,
 
 def test_geojson_features_and_files(spark, archive, out):
     plan, expected = Map(archive), {}
-    rows = [row for row in read(archive, "election_results") if row["option_name"] not in ("registered", "ballots")]
-    for key, group in grouped(rows, lambda row: (row["election_id"], row["contest_id"], row["precinct_id"])).items():
-        if boundary := plan.shape_in_force(key[2], max((row["year"] for row in group if row["year"]), default=None)):
+    rows = [
+        row
+        for row in read(archive, "election_results")
+        if row["option_name"] not in ("registered", "ballots")
+    ]
+    for key, group in grouped(
+        rows, lambda row: (row["election_id"], row["contest_id"], row["precinct_id"])
+    ).items():
+        if boundary := plan.shape_in_force(
+            key[2], max((row["year"] for row in group if row["year"]), default=None)
+        ):
             expected[key] = boundary, Counter()
             for row in group:
                 expected[key][1][row["option_name"]] += row["option_votes"]
@@ -65,19 +89,25 @@ def test_geojson_features_and_files(spark, archive, out):
     for *key, boundary, option_count, precinct_votes, text in found:
         (wanted, votes), drawn = expected[tuple(key)], json.loads(text)
         assert (boundary, option_count, precinct_votes) == (wanted, len(votes), votes.total())
-        assert (drawn["type"], drawn["properties"]) == ("Feature", {"precinct_id": key[2], "votes": dict(votes)})
+        assert (drawn["type"], drawn["properties"]) == (
+            "Feature", {"precinct_id": key[2], "votes": dict(votes)}
+        )
         assert geometry.from_geojson(drawn["geometry"]) == plan.shapes[boundary]
         assert plan.rows[boundary]["geometry_wkt"].startswith(drawn["geometry"]["type"].upper())
         files[f"maps/{key[0]}/{key[1]}.geojson"].append(text)
     written = contents(Database(spark, out).edition("contest_geojson"))
     assert written.keys() == files.keys()
     for path, features in files.items():
-        assert json.loads(written[path]) == {"type": "FeatureCollection", "features": list(map(json.loads, features))}
+        assert json.loads(written[path]) == {
+            "type": "FeatureCollection", "features": list(map(json.loads, features))
+        }
 
 
 def test_a_large_contest_is_split_into_valid_geojson_files(spark, strip, out):
     archive = Archive(spark, strip)
-    pieces = exports.geojson_pieces(exports.contest_features(archive.results(), archive.boundaries()), per_file=2)
+    pieces = exports.geojson_pieces(
+        exports.contest_features(archive.results(), archive.boundaries(), per_file=2)
+    )
     written = contents(Database(spark, out).publish_files("maps", pieces, exports.FEATURE_COLLECTION))
     assert len(written) > 1 and sum(len(json.loads(text)["features"]) for text in written.values()) == 7
 
@@ -123,7 +153,10 @@ def tile_features(data):
     """The layer name, properties and rings of each feature of a vector tile."""
     for layer in map(message, message(data)[3]):
         assert (layer[15], layer[5]) == ([2], [EXTENT])
-        values = [value[1][0].decode() if value[1] else struct.unpack("<d", value[3][0])[0] for value in map(message, layer[4])]
+        values = [
+            value[1][0].decode() if value[1] else struct.unpack("<d", value[3][0])[0]
+            for value in map(message, layer[4])
+        ]
         for feature in map(message, layer[2]):
             tags = packed(feature[2][0])
             properties = {layer[3][key].decode(): values[value] for key, value in zip(tags[::2], tags[1::2])}
@@ -142,12 +175,20 @@ def test_vector_tiles_show_each_precinct_where_it_lies(spark, strip, out):
         assert all(-MARGIN <= value <= EXTENT + MARGIN for ring in rings for point in ring for value in point)
 
     def seen_at(zoom, lon, lat):
-        x, y = 2**zoom * (lon + 180) / 360, 2**zoom * (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2
+        x, y = 2**zoom * (lon + 180) / 360, 2**zoom * (
+            1 - math.asinh(math.tan(math.radians(lat))) / math.pi
+        ) / 2
         features = decoded[f"5/{zoom}/{int(x)}/{int(y)}.mvt"]
-        return [about for _, about, rings in features if geometry.contains([rings], (x % 1 * EXTENT, y % 1 * EXTENT))]
+        return [
+            about
+            for _, about, rings in features
+            if geometry.contains([rings], (x % 1 * EXTENT, y % 1 * EXTENT))
+        ]
 
     for zoom in tiles.PYRAMID_ZOOMS:
-        assert seen_at(zoom, 0.018, 0.01) == [{"precinct_id": "01001", "turnout": 0.5, "winner_11": "Bo, Jr.", "margin_11": 0.5}]
+        assert seen_at(zoom, 0.018, 0.01) == [
+            {"precinct_id": "01001", "turnout": 0.5, "winner_11": "Bo, Jr.", "margin_11": 0.5}
+        ]
         assert seen_at(zoom, 0.038, 0.01) == [{"precinct_id": "01003", "turnout": 0.5, "margin_11": 0.0}]
         assert [seen_at(zoom, lon, 0.02)[0]["precinct_id"] for lon in (0.041, 0.049)] == ["01004"] * 2
         assert seen_at(zoom, 0.043, 0.007) == seen_at(zoom, 0.045, 0.007) == []
@@ -155,7 +196,9 @@ def test_vector_tiles_show_each_precinct_where_it_lies(spark, strip, out):
 
 def test_a_crowded_tile_keeps_every_feature_in_further_layers(spark, strip):
     archive = Archive(spark, strip)
-    layers = tiles.vector_tiles(archive.results(), archive.boundaries(), zooms=[8], features_per_layer=2).collect()
+    layers = tiles.vector_tiles(
+        archive.results(), archive.boundaries(), zooms=[8], features_per_layer=2
+    ).collect()
     features = list(tile_features(b"".join(row.tile_data for row in layers)))
     assert len({name for name, _, _ in features}) == len(layers) > 1
     assert sorted(about["precinct_id"] for _, about, _ in features) == [f"0100{n}" for n in range(7)]

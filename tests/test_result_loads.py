@@ -18,7 +18,9 @@ from tallyward.sources.tables import Table, ValidationError
 from tests.support.archives import assert_same_rows, evening, query, read, tuples
 from tests.support.results import result_rows
 
-CATALOG = [(str(key), f'{{"year": {2019 + key}, "date": "3/4/20", "races": {{"1": "Levy"}}}}') for key in (1, 2, 3)]
+CATALOG = [
+    (str(key), f'{{"year": {2019 + key}, "date": "3/4/20", "races": {{"1": "Levy"}}}}') for key in (1, 2, 3)
+]
 LEVY = "ward,precinct,total,Yes,Yes Percent,No,No Percent,precinct_id\n9,21,25,20,80.0,5,20.0,09021\n"
 
 
@@ -87,7 +89,10 @@ def test_ids_have_no_gaps_across_the_blocks_of_a_long_file(spark, build):
 
     text = "precinct_id,Yes,No\n" + "\n".join(map(line, range(2 * BLOCK_RECORDS + 1)))
     archive = build(election_catalog=CATALOG, contest_files=files(e1_10=LEVY, e1_9=text, e1_1=LEVY))
-    assert_same_rows(result_loads.load_election_results(spark, archive), query(archive, result_loads_sql.LOAD_ELECTION_RESULTS))
+    assert_same_rows(
+        result_loads.load_election_results(spark, archive),
+        query(archive, result_loads_sql.LOAD_ELECTION_RESULTS),
+    )
 
 
 def test_a_resumed_load_equals_an_unbroken_one(spark, build, out, monkeypatch):
@@ -115,7 +120,9 @@ def recount(build):
     stored = result_rows((1, 1, "09021", "Yes", 1), (1, 1, "09021", "Yes", 2), (1, 1, None, "Yes", 3))
     stored += [(8, *result_rows((7, 1, "01001", "No", 4), year=1999)[0][1:])]
     keyless = LEVY + "9,22,1,1,100,0,0,\n"
-    return build(election_catalog=CATALOG, election_results=stored, contest_files=files(e1_1=keyless, e2_1=LEVY))
+    return build(
+        election_catalog=CATALOG, election_results=stored, contest_files=files(e1_1=keyless, e2_1=LEVY)
+    )
 
 
 def test_appending_rewrites_nothing_and_can_be_repeated(spark, recount, out):
@@ -135,8 +142,12 @@ def test_an_upsert_rewrites_only_touched_years_all_at_once(spark, recount, out,
         result_loads.upsert_delivered_results(spark, recount, out)
     assert Database(spark, out).results.version == table.version
 
-    first, second = (sorted(tuples(result_loads.upsert_delivered_results(spark, recount, out))) for _ in range(2))
-    assert {row[0]: row[-1] for row in first} == {1: "updated", 3: "kept", 8: "kept", **dict.fromkeys([9, 10, 11], "inserted")}
+    first, second = (
+        sorted(tuples(result_loads.upsert_delivered_results(spark, recount, out))) for _ in range(2)
+    )
+    assert {row[0]: row[-1] for row in first} == {
+        1: "updated", 3: "kept", 8: "kept", **dict.fromkeys([9, 10, 11], "inserted")
+    }
     assert [row[:-1] for row in second] == [row[:-1] for row in first]
     database = Database(spark, out)
     assert database.results.folders_outside([2020, 2021]) == table.folders_outside([2020])
@@ -145,19 +156,30 @@ def test_an_upsert_rewrites_only_touched_years_all_at_once(spark, recount, out,
 
 def test_keyed_files_are_written_under_a_new_root(spark, build, out):
     raw = "id,ward,precinct,David\nx,1,2,3\n"
-    archive = build(raw_contest_files=[("output/1/1.csv", raw), ("output/1/2.csv", "id\n"), ("../escape.csv", raw)])
+    archive = build(
+        raw_contest_files=[("output/1/1.csv", raw), ("output/1/2.csv", "id\n"), ("../escape.csv", raw)]
+    )
     result_loads.key_contest_files(spark, archive, out)
     database = Database(spark, out)
     written = {path: path.read_text() for path in Path(out).rglob("*.csv")}
-    assert written == {Path(database.edition("keyed_files"), "output/1/1.csv"): "ward,precinct,David,precinct_id\n1,2,3,01002\n"}
-    assert_same_rows(database.table("keying_failures").read(), [("output/1/2.csv", "no_key_columns"), ("../escape.csv", "unsafe_path")])
+    assert written == {
+        Path(
+            database.edition("keyed_files"), "output/1/1.csv"
+        ): "ward,precinct,David,precinct_id\n1,2,3,01002\n"
+    }
+    assert_same_rows(
+        database.table("keying_failures").read(),
+        [("output/1/2.csv", "no_key_columns"), ("../escape.csv", "unsafe_path")],
+    )
     loose = key_files(Archive(spark, archive).raw_contest_files(), drop_any_id=True).where("status = 'keyed'")
     assert loose.first().keyed_text == "ward,precinct,precinct_id\n1,2,01002\n"
 
 
 def test_a_full_build_equals_its_stages_run_one_by_one(spark, archive, build, out, tmp_path, monkeypatch):
     catalog.patch_election_catalog(spark, archive, str(tmp_path / "catalog"))
-    texts = {path: text for path, _, text in tuples(query(archive, result_loads_sql.KEY_CONTEST_FILES)) if text}
+    texts = {
+        path: text for path, _, text in tuples(query(archive, result_loads_sql.KEY_CONTEST_FILES)) if text
+    }
     texts |= {row["file_path"]: row["file_text"] for row in read(archive, "contest_files")}
     inputs = build(
         election_catalog=tuples(Archive(spark, tmp_path / "catalog").catalog()),
@@ -169,8 +191,9 @@ def test_a_full_build_equals_its_stages_run_one_by_one(spark, archive, build, ou
         precinct_geometries=tuples(boundary_jobs.load_precinct_boundaries(spark, inputs).drop("point_count")),
     )
     report = f"""
-        select election_id, contest_id, year, contest_name, count(*), sum(option_votes)::bigint, min(result_id),
-               count(distinct precinct_id), count(distinct {boundary_in_force("r.precinct_id", "r.year")})
+        select election_id, contest_id, year, contest_name, count(*), sum(option_votes)::bigint,
+               min(result_id), count(distinct precinct_id),
+               count(distinct {boundary_in_force("r.precinct_id", "r.year")})
         from election_results r group by 1, 2, 3, 4"""
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
