@@ -1,74 +1,134 @@
-"""The command line: list the jobs, run one, or query a built database with SQL."""
+"""Run Tallyward's jobs, and query or look after their folders."""
 
 import argparse
 import inspect
+import json
 import logging
-import pkgutil
-from collections.abc import Callable, Sequence
-from importlib import import_module
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward import plans
+from tallyward.jobs import Job, find_jobs, options_of, writes
 from tallyward.session import build_session, local_session
+from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the modules in `plans`, by name."""
-    names = [found.name for found in pkgutil.iter_modules(plans.__path__) if not found.name.endswith("_sql")]
-    return {
-        name: job
-        for module in (import_module(f"{plans.__name__}.{name}") for name in names)
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    }
+class UsageError(Exception):
+    """The arguments do not fit the chosen job."""
 
 
-def writes(job: Callable[..., DataFrame]) -> bool:
-    return "out_dir" in inspect.signature(job).parameters
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyward").setLevel(logging.INFO)
+    try:
+        arguments.command(arguments)
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
+    assignments = {"metavar": "NAME=VALUE", "type": _assignment, "action": "append", "default": []}
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--cores", metavar="N", type=int, help="run on this machine, not on a cluster")
+    session.add_argument("--conf", **assignments, help="a Spark setting that replaces Tallyward's own")
+    output = argparse.ArgumentParser(add_help=False, parents=[session])
     output.add_argument("--save", metavar="FOLDER", help="write the resulting rows to a new Parquet folder")
     output.add_argument("--show", metavar="N", type=int, default=20, help="rows to print when not saving")
-    output.add_argument("--cores", metavar="N", type=int, help="run on this machine, not on a cluster")
+    job = argparse.ArgumentParser(add_help=False)
+    job.add_argument("job", choices=find_jobs(), metavar="job")
 
     parser = argparse.ArgumentParser(prog="tallyward", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs")
-    run = commands.add_parser("run", parents=[output], help="run a job")
-    run.add_argument("job", choices=find_jobs(), metavar="job")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    commands.add_parser("describe", parents=[job], help="explain a job").set_defaults(command=_describe)
+
+    run = commands.add_parser("run", parents=[job, output], help="run a job")
     run.add_argument("archive", help="the input folder")
     run.add_argument("database", nargs="?", help="the output folder of a job that writes")
+    run.add_argument("--set", **assignments, help="an option of the job, as `describe` lists them")
+    run.set_defaults(command=_run)
+
     sql = commands.add_parser("sql", parents=[output], help="query the tables and views of a database")
     sql.add_argument("database")
     sql.add_argument("query")
+    sql.set_defaults(command=_sql)
+
+    pack = commands.add_parser("pack", parents=[session], help="copy an archive's loose files into Parquet")
+    pack.add_argument("archive")
+    pack.add_argument("target")
+    pack.set_defaults(command=_pack)
+
+    unused = commands.add_parser("unused", parents=[session], help="list a database's superseded folders")
+    unused.add_argument("database")
+    unused.set_defaults(command=_list_unused)
     return parser
 
 
-def _rows(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.command == "sql":
-        Database(spark, arguments.database).register()
-        return spark.sql(arguments.query)
-    folders = [arguments.archive, arguments.database] if arguments.database else [arguments.archive]
-    return find_jobs()[arguments.job](spark, *folders)
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in find_jobs().items():
+        print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    arguments = parser.parse_args(argv)
-    if arguments.command == "jobs":
-        for name, job in find_jobs().items():
-            print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    if arguments.command == "run" and writes(find_jobs()[arguments.job]) != bool(arguments.database):
-        parser.error(f"{arguments.job} {'takes no' if arguments.database else 'needs a'} database folder")
+def _describe(arguments: argparse.Namespace) -> None:
+    job = find_jobs()[arguments.job]
+    folders = ["ARCHIVE", "DATABASE"] if writes(job) else ["ARCHIVE"]
+    options = [f"[--set {name}={json.dumps(default)}]" for name, default in options_of(job).items()]
+    print("tallyward run", arguments.job, *folders, *options, end="\n\n")
+    print(inspect.getdoc(job))
 
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("tallyward").setLevel(logging.INFO)
-    rows = _rows(local_session(arguments.cores) if arguments.cores else build_session(), arguments)
+
+def _run(arguments: argparse.Namespace) -> None:
+    job = find_jobs()[arguments.job]
+    if writes(job) != bool(arguments.database):
+        raise UsageError(f"{arguments.job} {'needs a' if writes(job) else 'takes no'} database folder")
+    folders = [arguments.archive, arguments.database] if writes(job) else [arguments.archive]
+    options = {name: _option_value(job, name, text) for name, text in arguments.set}
+    _deliver(job(_session(arguments), *folders, **options), arguments)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    Database(spark, arguments.database).register()
+    _deliver(spark.sql(arguments.query), arguments)
+
+
+def _pack(arguments: argparse.Namespace) -> None:
+    for name in Archive(_session(arguments), arguments.archive).pack(arguments.target):
+        print(f"Packed {name}")
+
+
+def _list_unused(arguments: argparse.Namespace) -> None:
+    for folder in Database(_session(arguments), arguments.database).unused_folders():
+        print(folder)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not NAME=VALUE")
+    return name, value
+
+
+def _option_value(job: Job, name: str, text: str) -> object:
+    """An option that is text is taken as written, and any other as JSON: `true`, `0.5` or `[10, 12]`."""
+    defaults = options_of(job)
+    if name not in defaults:
+        raise UsageError(f"{job.__name__} has no option {name}")
+    try:
+        return text if isinstance(defaults[name], str) else json.loads(text)
+    except json.JSONDecodeError:
+        raise UsageError(f"{name} takes a value such as {json.dumps(defaults[name])}") from None
+
+
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    settings = dict(arguments.conf)
+    return local_session(arguments.cores, settings) if arguments.cores else build_session(settings)
+
+
+def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         rows.write.parquet(arguments.save)
     else:

@@ -1,6 +1,6 @@
 """Candidates across elections: their records, their swings and the spellings of their names."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import parse_day
@@ -12,6 +12,7 @@ from tallyward.operators.analysis.tallies import (
     with_vote_share,
 )
 from tallyward.operators.common.components import with_component
+from tallyward.operators.common.numbering import look_back
 from tallyward.operators.common.relational import computed_once, fan_out, lookup
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST
@@ -39,23 +40,23 @@ def history(results: DataFrame) -> DataFrame:
 
 def swings(results: DataFrame) -> DataFrame:
     """The change in a candidate's precinct share since their previous run for the same office."""
+
+    def previous_run(career: WindowSpec) -> dict[str, Column]:
+        return {
+            "previous_election_id": F.lag("election_id").over(career),
+            "previous_share": F.lag("vote_share").over(career),
+        }
+
     run = [*CONTEST, "contest_name", "election_day", "precinct_id"]
     named = located_vote_rows(results).where("contest_name is not null")
     dated = computed_once(named, election_day=parse_day("election_date")).where("election_day is not null")
-    shares = with_vote_share(option_totals(dated, run), run).where("vote_share is not null")
-    same_office = Window.partitionBy("precinct_id", "contest_name", "option_name")
-    career = same_office.orderBy("election_day", *CONTEST)
-    return (
-        shares.select(
-            *run,
-            "option_name",
-            "vote_share",
-            F.lag("election_id").over(career).alias("previous_election_id"),
-            F.lag("vote_share").over(career).alias("previous_share"),
-        )
-        .where("previous_election_id is not null")
-        .withColumn("swing", F.expr("vote_share - previous_share"))
+    shares = with_vote_share(option_totals(dated, run), run).where("vote_share is not null").drop("votes")
+    same_office = ["precinct_id", "contest_name", "option_name"]
+    runs = look_back(
+        shares, same_office, ["election_day", *CONTEST], previous_run, sized_by=named.select("precinct_id")
     )
+    swing = F.expr("vote_share - previous_share")
+    return runs.where("previous_election_id is not null").withColumn("swing", swing)
 
 
 def name_core(name: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.functions.numbers import PERCENT_TOLERANCE
 from tallyward.functions.text import ID_DIGITS, make_precinct_id, zero_fill
 from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, precinct_shares, vote_rows
 from tallyward.operators.analysis.turnout import precinct_ballots
@@ -12,9 +13,6 @@ from tallyward.operators.common.relational import computed_once, lookup
 from tallyward.operators.ingest.upkeep import latest_stored
 from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
 
-# Published percents have two decimals, so they may be off by just over half of the last one.
-PERCENT_TOLERANCE = 0.00501
-
 # The modified z-score of Iglewicz and Hoaglin, and their threshold for an outlier.
 ROBUST_SCALE = 0.6745
 OUTLIER_SCORE = 3.5
@@ -116,7 +114,7 @@ def outlier_shares(
     )
 
 
-def audit_sample(results: DataFrame, one_in: int = 20, seed: str = "audit") -> DataFrame:
+def audit_sample(results: DataFrame, one_in: int, seed: str) -> DataFrame:
     """Draw one in `one_in` precincts of each election's wards, rounded up, for a hand count.
 
     A precinct's ticket is the SHA-256 of `<seed>|<election_id>|<precinct_id>` and the least tickets are

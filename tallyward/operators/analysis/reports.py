@@ -5,12 +5,12 @@ Up to `overvotes`, these transformations take a stream as well as a table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.arrays import array_sum
 from tallyward.operators.analysis.tallies import is_vote, top_two, with_places, with_vote_share
-from tallyward.operators.common.numbering import with_previous
+from tallyward.operators.common.numbering import look_back
 from tallyward.operators.common.relational import computed_once
 from tallyward.schemas import (
     BALLOTS,
@@ -213,6 +213,10 @@ def count_drops(history: DataFrame) -> DataFrame:
                     coalesce(before, 0) as previous_votes,
                     coalesce(now, 0) as option_votes))),
             change -> change.option_votes < change.previous_votes)"""
-    return with_previous(history, CONTEST_PRECINCT, REPORT_ORDER, ["report_id", "counts"]).selectExpr(
+
+    def previous(in_time: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.lag(F.struct("report_id", "counts")).over(in_time)}
+
+    return look_back(history, CONTEST_PRECINCT, REPORT_ORDER, previous).selectExpr(
         "report_id", *CONTEST_PRECINCT, "previous.report_id as previous_report_id", f"{drops} as drops"
     )

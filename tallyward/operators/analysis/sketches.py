@@ -17,6 +17,9 @@ from tallyward.schemas import CONTEST, CONTEST_OPTION
 SKETCH_PRECISION = 14
 _COUNTED = ("precinct", "contest", "option")
 
+# The share of all votes from which an option name is frequent.
+FREQUENT_SHARE = 0.002
+
 
 def yearly_sketches(results: DataFrame) -> DataFrame:
     """Per year, the record count and HyperLogLog sketches of the precincts, contests and options."""
@@ -70,7 +73,9 @@ def share_quantiles(results: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def frequent_options(results: DataFrame, min_share: float = 0.002, counters: int = 10_000) -> DataFrame:
+def frequent_options(
+    results: DataFrame, min_share: float = FREQUENT_SHARE, counters: int = 10_000
+) -> DataFrame:
     """The option names with at least `min_share` of all votes.
 
     Each task keeps a weighted Misra-Gries summary of `counters` names. Such summaries add up (Agarwal et

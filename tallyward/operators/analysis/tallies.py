@@ -137,7 +137,7 @@ def referendum_outcomes(results: DataFrame) -> DataFrame:
     )
 
 
-def closest_contests(results: DataFrame, per_year: int = 10) -> DataFrame:
+def closest_contests(results: DataFrame, per_year: int) -> DataFrame:
     """The contests of each year with the smallest lead, as a share of their votes."""
     totals = option_totals(vote_rows(results), CONTEST, F.max("year").alias("option_year"))
     margins = (

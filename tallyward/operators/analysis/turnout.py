@@ -1,12 +1,13 @@
 """Turnout: ballots cast against voters registered."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.labels import primary_party
 from tallyward.functions.numbers import share
 from tallyward.functions.text import parse_day
 from tallyward.operators.analysis.tallies import located_vote_rows
+from tallyward.operators.common.numbering import look_back
 from tallyward.operators.common.relational import computed_once, lookup
 from tallyward.schemas import (
     BALLOTS,
@@ -75,17 +76,24 @@ def rolloff(results: DataFrame) -> DataFrame:
     )
 
 
-def changes(results: DataFrame, moving_span: int = 3) -> DataFrame:
+def changes(results: DataFrame, moving_span: int) -> DataFrame:
     """Each precinct's turnout with its change from the election before and a moving average."""
-    history = Window.partitionBy("precinct_id").orderBy("election_day", "election_id")
-    return lookup(precinct_turnout(results), election_days(results), ["election_id"], "inner").select(
-        "precinct_id",
-        "election_id",
-        "election_day",
-        "turnout",
-        F.lag("election_id").over(history).alias("previous_election_id"),
-        (F.col("turnout") - F.lag("turnout").over(history)).alias("turnout_change"),
-        F.avg("turnout").over(history.rowsBetween(1 - moving_span, 0)).alias("moving_turnout"),
+
+    def trend(history: WindowSpec) -> dict[str, Column]:
+        return {
+            "previous_election_id": F.lag("election_id").over(history),
+            "turnout_change": F.col("turnout") - F.lag("turnout").over(history),
+            "moving_turnout": F.avg("turnout").over(history.rowsBetween(1 - moving_span, 0)),
+        }
+
+    dated = lookup(precinct_turnout(results), election_days(results), ["election_id"], "inner")
+    return look_back(
+        dated.select("precinct_id", "election_id", "election_day", "turnout"),
+        ["precinct_id"],
+        ["election_day", "election_id"],
+        trend,
+        reach=max(moving_span - 1, 1),
+        sized_by=results.where(F.col("option_name") == BALLOTS).select("precinct_id").dropna(),
     )
 
 

@@ -22,16 +22,25 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def by_group_size(rows: DataFrame, group: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
+def by_group_size(
+    rows: DataFrame,
+    group: Sequence[str],
+    ordinary: Transform,
+    hot: Transform,
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
     """The result of `ordinary` for the groups that fit into one task, and of `hot` for all others.
 
     Both must compute the same thing. `ordinary` may gather a group whole, which takes a single shuffle,
     while `hot` has to cope with groups of any size. Sizes are counted when this is called. If there are too
     many hot groups to list them, `hot` gets every group.
+
+    Where `rows` are costly sums, their groups can be `counted_in` the rows that they were summed from.
     """
     # Groups that share a hash are counted together, which can only make them count as hot.
     key = F.xxhash64(*group)
-    oversized = rows.groupBy(key.alias("key")).count().where(F.col("count") > hot_rows(rows.sparkSession))
+    sizes = (rows if counted_in is None else counted_in).groupBy(key.alias("key")).count()
+    oversized = sizes.where(F.col("count") > hot_rows(rows.sparkSession))
     hot_keys = [row.key for row in oversized.orderBy("key").take(_MOST_LISTED + 1)]
     if not hot_keys:
         return ordinary(rows)

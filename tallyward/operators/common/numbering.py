@@ -1,18 +1,18 @@
-"""Gap-free numbers, ranks and medians that never bring a table or a group into one task.
+"""Gap-free numbers, ranks, medians and lags that never bring a table or a group into one task.
 
 A window sorts each of its partitions in a single task. These functions instead sort by range, which cuts
 even a huge group into even slices, and add to each row's place in its slice the size of the slices before
 it. Only one number per slice is collected. They run their input when called.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyward.operators.common.groups import by_group_size
-from tallyward.operators.common.relational import lookup, never_broadcast
+from tallyward.operators.common.groups import by_group_size, hot_rows
+from tallyward.operators.common.relational import lookup
 from tallyward.runtime import materialize
 
 Order = Sequence[Column | str]
@@ -60,19 +60,36 @@ def with_median(rows: DataFrame, group: Sequence[str], value: str, unique_by: st
     return lookup(numbered.drop("_number"), medians, group, "inner")
 
 
-def with_previous(rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
-    """Add `previous`: the `columns` of the row just before in its group, or null for a group's first."""
-    values = F.struct(*columns)
+def look_back(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    reach: int = 1,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add `columns` over the window of each group in `order`. They may look back at most `reach` rows.
+
+    A hot group is cut into stretches, each of which is lent the last rows of the one before. `sized_by` can
+    spare computing `rows` twice: some of the group's columns, from rows that are at least as many.
+    """
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("previous", F.lag(values).over(Window.partitionBy(*group).orderBy(*order)))
+        return rows.withColumns(columns(Window.partitionBy(*group).orderBy(*order)))
 
     def hot(rows: DataFrame) -> DataFrame:
-        numbered = number_rows(rows, [*group, *order], "_number")
-        earlier = numbered.select(*group, (F.col("_number") + 1).alias("_number"), values.alias("previous"))
-        return lookup(numbered, never_broadcast(earlier), ["_number", *group]).drop("_number")
-
-    return by_group_size(rows, group, ordinary, hot)
+        length = hot_rows(rows.sparkSession)
+        own, last_reached = f"_number div {length}", f"(_number + {reach}) div {length}"
+        return (
+            number_rows(rows, [*group, *order], "_number")
+            .selectExpr("*", f"explode(sequence({own}, {last_reached})) as _stretch")
+            .withColumns(columns(Window.partitionBy(*group, "_stretch").orderBy("_number")))
+            .where(f"_stretch = {own}")
+            .drop("_number", "_stretch")
+        )
+
+    sizes = rows.select(*group) if sized_by is None else sized_by
+    return by_group_size(rows, sizes.columns, ordinary, hot, counted_in=sizes)
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:

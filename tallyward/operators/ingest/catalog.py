@@ -17,6 +17,12 @@ from tallyward.schemas import CONTEST
 RACE = ["election_key", "race_key"]
 ELECTION_FIELDS = ["election_key", "year", "election_date", "label"]
 
+# Whether a patch has the values that its kind needs; null for an unknown kind.
+_IS_COMPLETE = """
+    case patch_kind when 'drop' then race_key is not null
+                    when 'set' then race_key is not null and patch_text is not null
+                    when 'rotate' then patch_text is not null end"""
+
 
 def parse_entries(entries: DataFrame) -> DataFrame:
     """Entries as elections. Missing and unreadable fields are null."""
@@ -66,9 +72,7 @@ def apply_patches(elections: DataFrame, patches: DataFrame) -> DataFrame:
 
 def drop_and_set_races(races: DataFrame, patches: DataFrame) -> DataFrame:
     """Apply the latest `drop` or `set` of each race. Applying them again changes nothing."""
-    complete = patches.where(
-        "race_key is not null and (patch_kind = 'drop' or patch_kind = 'set' and patch_text is not null)"
-    )
+    complete = patches.where("patch_kind in ('drop', 'set')").where(_IS_COMPLETE)
     as_catalogued = races.withColumn("patch_kind", F.lit("set"))
     wordings = complete.withColumnRenamed("patch_text", "race_name").unionByName(
         as_catalogued, allowMissingColumns=True
@@ -84,7 +88,8 @@ def rotate_prefixes(races: DataFrame, patches: DataFrame) -> DataFrame:
     are never compared with all patches.
     """
     prefixes = (
-        patches.where("patch_kind = 'rotate' and patch_text is not null")
+        patches.where("patch_kind = 'rotate'")
+        .where(_IS_COMPLETE)
         .groupBy("election_key", F.col("patch_text").alias("prefix"))
         .agg(F.max("patch_id").alias("patch_id"))
     )
@@ -99,6 +104,18 @@ def rotate_prefixes(races: DataFrame, patches: DataFrame) -> DataFrame:
     return latest.select(*RACE, F.coalesce(rotated, "race_name").alias("race_name"))
 
 
+def skipped_patches(elections: DataFrame, patches: DataFrame) -> DataFrame:
+    """The patches that `apply_patches` cannot use, each with its `reason`."""
+    is_complete = F.expr(_IS_COMPLETE)
+    reason = (
+        F.when(F.isnull(is_complete), "unknown_kind")
+        .when(~is_complete, "incomplete")
+        .when(F.isnull("catalogued"), "unknown_election")
+    )
+    placed = lookup(patches, elections.selectExpr("election_key", "true as catalogued"), ["election_key"])
+    return placed.withColumn("reason", reason).where("reason is not null").drop("catalogued")
+
+
 def summarize(elections: DataFrame) -> DataFrame:
     """One row: how many elections have a numeric key, and their distinct years."""
     years = F.array_join(F.sort_array(F.collect_set("year")).cast("array<string>"), ",")

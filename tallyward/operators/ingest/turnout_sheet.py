@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.numbers import strict_double, strict_int
+from tallyward.functions.numbers import PERCENT_TOLERANCE, share, strict_double, strict_int
 from tallyward.functions.shapes import point_count
+from tallyward.operators.common.relational import computed_once
 from tallyward.operators.geography.overlay import locate
 from tallyward.operators.geography.spatial import with_shape
 
+_WHOLE_NUMBERS = ["ward", "precinct", "registered_voters", "ballots_cast"]
+_FRACTIONS = ["shape_leng", "shape_area", "turnout"]
+
 
 def typed_sheet(sheet: DataFrame) -> DataFrame:
     """The sheet with typed cells, null where they do not parse. An unreadable outline is in bad_geometry."""
@@ -25,6 +29,28 @@ def typed_sheet(sheet: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_cells(sheet: DataFrame) -> DataFrame:
+    """The number cells that `typed_sheet` would not take as written, or that their own row contradicts."""
+    voters, ballots = strict_int("registered_voters"), strict_int("ballots_cast")
+    cells = sheet.withColumn("counted_turnout", 100 * share(ballots, voters)).unpivot(
+        ["ward_precinct", "ward_preci", "counted_turnout"], _WHOLE_NUMBERS + _FRACTIONS, "column_name", "cell"
+    )
+    column, value, counted = F.col("column_name"), F.col("value"), F.col("counted_turnout")
+    problem = (
+        F.when(F.expr("coalesce(trim(cell), '') = ''"), "empty")
+        .when(F.isnull(value), "not_a_number")
+        .when(column.isin(_WHOLE_NUMBERS) & F.isnull(strict_int("cell")), "overflow")
+        .when(column.isin(_WHOLE_NUMBERS) & (value != F.rint(value)), "rounded")
+        .when((column == "ballots_cast") & (counted > 100), "exceeds_voters")
+        .when((column == "turnout") & (F.abs(value - counted) > PERCENT_TOLERANCE), "mismatch")
+    )
+    return (
+        computed_once(cells, value=strict_double("cell"))
+        .select("ward_precinct", "ward_preci", "column_name", "cell", problem.alias("problem"))
+        .where("problem is not null")
+    )
+
+
 def turnout_map(typed: DataFrame) -> DataFrame:
     """What a map of the sheet needs."""
     return typed.select("ward", "precinct", "turnout", F.col("geometry_wkt").alias("geometry"))

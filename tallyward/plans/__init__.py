@@ -1,5 +1,5 @@
 """Jobs: each takes a session and an archive folder, and returns a DataFrame.
 
 A job that writes also takes `out_dir`, the database folder. Without it, the job writes to a new folder
-under `spark.checkpoint.dir`. No job ever changes its input.
+under `spark.checkpoint.dir`. No job ever changes its input. Keyword-only parameters are a job's options.
 """

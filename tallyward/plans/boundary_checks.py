@@ -8,63 +8,106 @@ from tallyward.sources.archive import Archive
 
 
 def profile_boundary_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each GeoJSON file's document type, feature count and first feature's properties."""
+    """Give each GeoJSON file's document type, feature count and first feature's properties.
+
+    A first look at an unfamiliar delivery, to see which property holds the precinct id. Every file has a row;
+    that of an unreadable file is all null.
+    """
     return layers.profile(Archive(spark, data_dir).layers())
 
 
 def audit_boundary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the repeated, empty and zero precinct ids of each delivered layer."""
+    """Count the repeated, empty and zero precinct ids of each delivered layer.
+
+    Run it before a load, which would drop the repeats and invent ids for the rest. A row per file says which
+    property was taken as the id, and judges the ids as delivered. A file that is unreadable or has no id
+    property is reported in `status` and does not stop the audit.
+    """
     return layers.audit_keys(Archive(spark, data_dir).layers())
 
 
 def boundary_id_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each layer's ids by length, and say whether a load would pad them."""
+    """Count each layer's ids by length, and say whether a load would pad them.
+
+    Tools that store ids as numbers turn 01001 into 1001. A load takes that to have happened if a file's ids
+    are all digits and most of them have four. There is a row per file and length.
+    """
     return layers.id_lengths(Archive(spark, data_dir).layers())
 
 
 def duplicate_boundary_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that recur in a delivered vintage, within one file or across several."""
+    """List the ids that recur in a delivered vintage, within one file or across several.
+
+    A load keeps one feature per id, so each row stands for outlines that would be lost; first_file and
+    first_position point to the first of them. Ids are compared as delivered, and missing ids count as one id.
+    """
     return layers.duplicate_ids(layers.identified_features(Archive(spark, data_dir).layers()))
 
 
 def duplicate_boundary_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every feature whose id recurs in its layer, the first one included."""
+    """List every feature whose id recurs in its layer, the first one included.
+
+    This is the full list to send back to whoever drew the layer. feature_position counts from 1.
+    """
     features = layers.duplicate_features(layers.identified_features(Archive(spark, data_dir).layers()))
     return features.select(*layers.FEATURE, "raw_id", "feature_count")
 
 
-def top_duplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the properties of the features behind each layer's five most repeated ids."""
+def top_duplicate_features(spark: SparkSession, data_dir: str, *, ids_per_file: int = 5) -> DataFrame:
+    """Show the properties of the features behind each layer's five most repeated ids.
+
+    The other properties usually tell whether a repeat is a split precinct or a typing slip. There is a row
+    per feature of the `ids_per_file` most repeated ids; equal counts rank by id.
+    """
     features = layers.identified_features(Archive(spark, data_dir).layers())
     text = layers.property_text("properties").alias("property_text")
-    return layers.duplicate_features(features, ids_per_file=5).select(
+    return layers.duplicate_features(features, ids_per_file).select(
         *layers.FEATURE, "raw_id", "id_rank", "feature_count", text
     )
 
 
 def bad_boundary_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate every empty and all-zero id, in the delivered layers and in the stored table."""
+    """Locate every empty and all-zero id, in the delivered layers and in the stored table.
+
+    No result can ever match such a boundary. Rows of origin `layer` name a file and a position, and rows of
+    origin `stored` a precinct_geometry_id.
+    """
     archive = Archive(spark, data_dir)
     return layers.bad_ids(layers.identified_features(archive.layers()), archive.boundaries())
 
 
 def boundary_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the delivered features whose geometry is missing, malformed, off the globe or self-crossing."""
+    """List the delivered features whose geometry is missing, malformed, off the globe or self-crossing.
+
+    Each is listed once, with its most basic `problem`: no_geometry, wrong_type, bad_ring, out_of_range or
+    self_crossing. A load sets the first three aside, but stores the last two as they are.
+    """
     return layers.audit_shapes(Archive(spark, data_dir).layers())
 
 
 def vintage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored boundaries of each year range, and the all-zero ids among them."""
+    """Count the stored boundaries of each year range, and the all-zero ids among them.
+
+    This is the closing check of a boundary load. Ranges come oldest first, and an open one is shown as
+    `2022-present`.
+    """
     return vintages.vintage_counts(Archive(spark, data_dir).boundaries())
 
 
-def replaced_vintage_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first five stored ids of each vintage that the delivered layers would replace."""
+def replaced_vintage_samples(spark: SparkSession, data_dir: str, *, per_vintage: int = 5) -> DataFrame:
+    """Show the first five stored ids of each vintage that the delivered layers would replace.
+
+    A load replaces a vintage whole, so stored_rows says how much is at stake and the ids show their format.
+    """
     archive = Archive(spark, data_dir)
     years = vintages.vintage_years(archive.layers())
-    return vintages.sample_ids(vintages.stored_ids(archive.boundaries(), years), per_vintage=5)
+    return vintages.sample_ids(vintages.stored_ids(archive.boundaries(), years), per_vintage)
 
 
 def boundary_range_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored boundaries whose years overlap another of their precinct, which would double votes."""
+    """Find stored boundaries whose years overlap another of their precinct, which would double votes.
+
+    Both ends of a range count, and a missing end is open. Each such row comes with the number of rows that it
+    clashes with and the least of their ids.
+    """
     return vintages.range_conflicts(Archive(spark, data_dir).boundaries())

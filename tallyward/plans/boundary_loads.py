@@ -17,17 +17,32 @@ from tallyward.sources.database import Database
 logger = logging.getLogger(__name__)
 
 
-def load_precinct_boundaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the delivered vintages of the boundary table, repairing their ids, and keep the others."""
+def load_precinct_boundaries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, always_pad: bool = False
+) -> DataFrame:
+    """Replace the delivered vintages of the boundary table, repairing their ids, and keep the others.
+
+    Ids that lost their leading zero are padded, per file, or always with `always_pad`. Within a vintage,
+    empty ids then become GEN001, GEN002 and so on, zero ids ZERO001 and so on, and only the first feature of
+    each id stays. New rows are numbered on from the greatest stored id.
+
+    Each vintage is committed on its own, and a rerun after a failure commits the remaining ones. A database
+    without boundaries starts from the archive's. Also writes boundary_quarantine, boundary_repairs and
+    vintage_counts. Returns the whole table, with each outline's point_count.
+    """
     archive, database = Archive(spark, data_dir), Database(spark, out_dir)
     if archive.has("precinct_geometries"):
         database.boundaries.seed(archive.boundaries)
-    loaded = with_shape(loads.load(database, archive.layers()))
+    loaded = with_shape(loads.load(database, archive.layers(), always_pad))
     return loaded.withColumn("point_count", point_count("shape")).drop("shape")
 
 
 def rebuild_boundary_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the boundary table under its declared schema by backup and restore, keeping every row."""
+    """Rebuild the boundary table under its declared schema by backup and restore, keeping every row.
+
+    Use it when the table's definition changes. It can be stopped at any step and run again, and it fails
+    unless the restored table has as many rows as precinct_geometries_backup. Returns the rebuilt table.
+    """
     database = Database(spark, out_dir)
     database.boundaries.seed(Archive(spark, data_dir).boundaries)
     for step in loads.rebuild(database):
@@ -35,19 +50,31 @@ def rebuild_boundary_table(spark: SparkSession, data_dir: str, out_dir: str | No
     return database.boundaries.read()
 
 
-def vintage_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a boundary load: the precincts that it would add, remove, reshape or leave the same."""
+def vintage_reload_diff(spark: SparkSession, data_dir: str, *, always_pad: bool = False) -> DataFrame:
+    """Preview a boundary load: the precincts that it would add, remove, reshape or leave the same.
+
+    There is a row per delivered vintage and precinct id, after the load's repairs. An outline is the same if
+    it has the points of the newest stored row in the same order, however the numbers are written.
+    """
     archive = Archive(spark, data_dir)
-    return LayerDelivery.of(archive.layers()).changes_to(archive.boundaries())
+    return LayerDelivery.of(archive.layers(), always_pad).changes_to(archive.boundaries())
 
 
-def boundary_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a boundary load: how many ids of each vintage it would pad, generate, rename and drop."""
-    return LayerDelivery.of(Archive(spark, data_dir).layers()).repair_counts()
+def boundary_id_repairs(spark: SparkSession, data_dir: str, *, always_pad: bool = False) -> DataFrame:
+    """Preview a boundary load: how many ids of each vintage it would pad, generate, rename and drop.
+
+    Many dropped ids mostly mean that the wrong property serves as the id. Nothing is written.
+    """
+    return LayerDelivery.of(Archive(spark, data_dir).layers(), always_pad).repair_counts()
 
 
 def load_turnout_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the turnout sheet as a typed table, with a map extract and a list of unreadable geometries."""
+    """Load the turnout sheet as a typed table, with a map extract and a list of unreadable geometries.
+
+    No row is lost: a cell that is not plainly a number, and an outline that is no polygon, become null.
+    Counts with a fraction are rounded. Writes precinct_turnout, which is returned, turnout_map and
+    turnout_geometry_failures.
+    """
     database = Database(spark, out_dir)
     typed = materialize(turnout_sheet.typed_sheet(spread(Archive(spark, data_dir).turnout_sheet())))
     unreadable = typed.where("geometry_wkt is null").select("ward_precinct", "ward_preci", "bad_geometry")
@@ -60,7 +87,19 @@ def load_turnout_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table
 
 
+def turnout_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the numbers of the turnout sheet that a load would lose or round, or that cannot be right.
+
+    There is a row per cell. Its `problem` is empty, not_a_number, overflow or rounded; exceeds_voters for
+    more ballots than registered voters; or mismatch for a turnout that is not the ratio of the two.
+    """
+    return turnout_sheet.doubtful_cells(Archive(spark, data_dir).turnout_sheet())
+
+
 def turnout_map_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give ward, precinct, turnout and outline of each row of the turnout sheet, without storing anything."""
+    """Give ward, precinct, turnout and outline of each row of the turnout sheet, without storing anything.
+
+    Cells are typed as in `load_turnout_table`.
+    """
     sheet = spread(Archive(spark, data_dir).turnout_sheet())
     return turnout_sheet.turnout_map(turnout_sheet.typed_sheet(sheet))

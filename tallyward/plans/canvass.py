@@ -7,25 +7,51 @@ from tallyward.sources.archive import Archive
 
 
 def reconcile_precinct_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find precinct results whose votes, total and percents disagree, or that exceed the ballots cast."""
+    """Find precinct results whose votes, total and percents disagree, or that exceed the ballots cast.
+
+    There is a row per contest and precinct that fails any of four checks, with a flag for each: an option
+    stored twice, votes that do not add up to the stated total, a percent that rounding cannot explain, and
+    more votes than ballots.
+    """
     return canvass.reconcile(Archive(spark, data_dir).results())
 
 
 def missing_option_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find contests that seem to have lost an option, as most of their totals exceed the votes listed."""
+    """Find contests that seem to have lost an option, as most of their totals exceed the votes listed.
+
+    A few short precincts are slips, but a whole contest of them points to a column that was dropped from its
+    file. unaccounted_votes is what that column would have held.
+    """
     return canvass.missing_options(Archive(spark, data_dir).results())
 
 
 def precinct_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored precinct ids that are missing, unpadded or at odds with their ward and precinct."""
+    """Find stored precinct ids that are missing, unpadded or at odds with their ward and precinct.
+
+    Their votes land on no boundary or on the wrong one. There is a row per election and place, with the id
+    that it should have and the number of results that are affected.
+    """
     return canvass.key_mismatches(Archive(spark, data_dir).results())
 
 
-def outlier_precinct_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find precinct shares far from the rest of their contest, as when columns were swapped."""
-    return canvass.outlier_shares(Archive(spark, data_dir).results())
+def outlier_precinct_shares(
+    spark: SparkSession, data_dir: str, *, threshold: float = canvass.OUTLIER_SCORE
+) -> DataFrame:
+    """Find precinct shares far from the rest of their contest, as when columns were swapped.
+
+    A share is scored by its distance from its option's median, in median distances, so that the outliers
+    themselves do not widen the yardstick. It is listed if that score is beyond `threshold` either way.
+    Options with fewer than ten precincts, or without any spread, are not judged.
+    """
+    return canvass.outlier_shares(Archive(spark, data_dir).results(), threshold=threshold)
+
 
+def audit_precinct_sample(
+    spark: SparkSession, data_dir: str, *, one_in: int = 20, seed: str = "audit"
+) -> DataFrame:
+    """Draw a twentieth of each ward's precincts for a hand count, in a way that anyone can repeat.
 
-def audit_precinct_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a twentieth of each ward's precincts for a hand count, in a way that anyone can repeat."""
-    return canvass.audit_sample(Archive(spark, data_dir).results())
+    Each precinct of an election gets a SHA-256 ticket made from `seed`, and each ward's lowest tickets are
+    drawn: one in `one_in`, and at least one. The counts themselves have no influence on the draw.
+    """
+    return canvass.audit_sample(Archive(spark, data_dir).results(), one_in, seed)

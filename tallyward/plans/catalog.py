@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.loads.catalog import publish_patched
 from tallyward.operators.ingest import catalog
 from tallyward.operators.ingest.contest_files import path_ids
 from tallyward.sources.archive import Archive
@@ -9,7 +10,12 @@ from tallyward.sources.database import Database
 
 
 def build_election_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the catalog from saved result pages and hand-written entries, and publish it as JSON."""
+    """Build the catalog from saved result pages and hand-written entries, and publish it as JSON.
+
+    Year and date come from each page's label, and the races from its drop-down list, without their party
+    tags. A hand-written entry takes the place of the page with its key. Returns the published catalog with a
+    row per election and race; an election without races keeps one row.
+    """
     archive, database = Archive(spark, data_dir), Database(spark, out_dir)
     scraped = catalog.elections_from_pages(archive.pages())
     manual = catalog.parse_entries(archive.manual_elections())
@@ -18,24 +24,51 @@ def build_election_catalog(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def patch_election_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drop, rename and reword races as the patch table says, and publish the corrected catalog as JSON."""
-    archive, database = Archive(spark, data_dir), Database(spark, out_dir)
-    database.publish_catalog(catalog.apply_patches(archive.elections(), archive.patches()))
-    return catalog.flatten(catalog.parse_entries(database.catalog()))
+    """Drop, rename and reword races as the patch table says, and publish the corrected catalog as JSON.
+
+    For each race the latest `drop` or `set` counts. After that, a `rotate` moves an office from the front of
+    a name to its end, as in "1st Ward Alderperson". Patches that cannot be used go to patch_quarantine.
+    Returns the published catalog with a row per election and race.
+    """
+    archive = Archive(spark, data_dir)
+    entries = publish_patched(Database(spark, out_dir), archive.elections(), archive.patches())
+    return catalog.flatten(catalog.parse_entries(entries))
+
+
+def skipped_catalog_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the patches that can never take effect, so that whoever wrote them can put them right.
+
+    The `reason` is unknown_kind, incomplete or unknown_election. It is the patch_quarantine table of
+    `patch_election_catalog`, without the patching.
+    """
+    archive = Archive(spark, data_dir)
+    return catalog.skipped_patches(archive.elections(), archive.patches())
 
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the catalogued elections and list their years."""
+    """Count the catalogued elections and list their years.
+
+    A quick sign that the right catalog is in place. Only entries with a numeric key count, as only those can
+    match a folder of results.
+    """
     return catalog.summarize(Archive(spark, data_dir).elections())
 
 
 def catalog_contests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the catalog's contests with numeric ids and real dates."""
+    """List the catalog's contests with numeric ids and real dates.
+
+    This is the catalog as a table to join to. There is a row per race of each election with a numeric key,
+    and one for an election without races. A key or date that does not parse gives null.
+    """
     return catalog.typed_contests(Archive(spark, data_dir).elections())
 
 
 def catalog_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find catalogued contests that have no data, and data that the catalog does not name."""
+    """Find catalogued contests that have no data, and data that the catalog does not name.
+
+    The first kind, no_data, has still to be fetched. The second, not_catalogued, would load without a name or
+    not at all. Keyed files, raw files and stored results all count as data, and ids are compared as numbers.
+    """
     archive = Archive(spark, data_dir)
     paths = archive.contest_files().select("file_path").union(archive.raw_contest_files().select("file_path"))
     return catalog.delivery_gaps(archive.elections(), path_ids(paths), archive.results())

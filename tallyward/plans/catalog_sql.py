@@ -21,6 +21,16 @@ select election_key, year, election_date, label, race_key,
        coalesce(substr(race_name, length(prefix) + 2) || ' ' || prefix, race_name) as race_name
 from elections left join prefixed using (election_key)"""
 
+SKIPPED_CATALOG_PATCHES = """
+select patch_id, election_key, patch_kind, race_key, patch_text,
+       case when patch_kind not in ('drop', 'set', 'rotate') then 'unknown_kind'
+            when patch_kind != 'rotate' and race_key is null then 'incomplete'
+            when patch_kind != 'drop' and patch_text is null then 'incomplete'
+            when election_key not in (select election_key from election_catalog) then 'unknown_election'
+       end as reason
+from catalog_patches
+where reason is not null"""
+
 CATALOG_SUMMARY = f"""
 with {ELECTIONS}
 select count(*) as election_count,

@@ -9,50 +9,84 @@ from tallyward.sources.archive import Archive
 
 
 def classify_contest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each delivered file whether it is a contest or a turnout file, or why it will not load."""
+    """Say for each delivered file whether it is a contest or a turnout file, or why it will not load.
+
+    Every file gets a row. Only `contest` and `turnout` load. The other statuses, in the order they are
+    tested, are ignored (not a CSV file in an election's folder), unknown_election, bad_name, empty,
+    no_precinct_id and no_options.
+    """
     archive = Archive(spark, data_dir)
     classified = contest_files.classify_files(archive.contest_files(), archive.elections())
     return classified.select("file_path", "status", "record_count", "option_count")
 
 
 def file_outcomes_by_election(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each election's found, loadable and failed files."""
+    """Count each election's found, loadable and failed files.
+
+    Only catalogued elections are listed. A file whose name is no contest id is found, but neither succeeds
+    nor fails.
+    """
     archive = Archive(spark, data_dir)
     classified = contest_files.classify_files(archive.contest_files(), archive.elections())
     return contest_files.file_outcomes(classified)
 
 
 def lossy_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cells that a load would not take as written, and the records that it would set aside."""
+    """List the cells that a load would not take as written, and the records that it would set aside.
+
+    The load never fails on a cell: it reads "1,204" as 1 and "n/a" as 0. This shows what that costs, with a
+    row per cell that is empty, has no digits, overflows or is altered, and one per record wider than its
+    header.
+    """
     archive = Archive(spark, data_dir)
     files = archive.contest_files()
     return reshape.lossy_cells(files, contest_files.classify_files(files, archive.elections()))
 
 
 def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every file, record and row that a load would set aside, with the reason."""
+    """List every file, record and row that a load would set aside, with the reason.
+
+    It is the results_quarantine table of a load, without the load. record_no is null where a whole file is
+    meant, and option_name where a whole record is.
+    """
     archive = Archive(spark, data_dir)
     return Delivery.of(archive.contest_files(), archive.elections()).quarantine()
 
 
 def contest_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct headers of a delivery, which shows when a source changes its layout."""
+    """List the distinct headers of a delivery, which shows when a source changes its layout.
+
+    Headers are compared cell by cell, so quoting and line ends make no difference. Each comes with its number
+    of files and records, and one file to look at.
+    """
     return contest_files.header_inventory(Archive(spark, data_dir).contest_files())
 
 
 def raw_file_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the keying of raw files: its key columns, sample ids, and the columns that look like ids."""
+    """Preview the keying of raw files: its key columns, sample ids, and the columns that look like ids.
+
+    There is a row per file that `key_contest_files` can key. columns_at_risk counts the headers that merely
+    contain "id", such as a candidate named David, which `drop_any_id` would remove.
+    """
     return keying.key_report(spread(Archive(spark, data_dir).raw_contest_files(), "file_path"))
 
 
 def repeated_delivery_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the precincts that a delivery repeats within a contest, and the votes that this would add."""
+    """Find the precincts that a delivery repeats within a contest, and the votes that this would add.
+
+    A full load keeps repeated records and second copies of a file, so these precincts would count twice.
+    counts_differ tells a correction from a plain copy.
+    """
     archive = Archive(spark, data_dir)
     return upkeep.repeated_precincts(Delivery.of(archive.contest_files(), archive.elections()).rows())
 
 
 def recount_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the counts that a delivery would add, remove or change in contests that are already stored."""
+    """Show the counts that a delivery would add, remove or change in contests that are already stored.
+
+    Each side's newest row per contest, precinct and option is compared, and only differences are listed, with
+    their vote_delta. Rows without a precinct id are not compared. Nothing is written.
+    """
     archive = Archive(spark, data_dir)
     stored = archive.results().where("precinct_id is not null")
     recounts = Delivery.of(archive.contest_files(), archive.elections()).of_contests_in(stored)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.loads import boundaries as boundary_loads
 from tallyward.loads import results as result_loads
+from tallyward.loads.catalog import publish_patched
 from tallyward.operators.common.relational import rows_absent_from
 from tallyward.operators.geography import vintages
 from tallyward.operators.ingest import catalog
@@ -24,24 +25,29 @@ logger = logging.getLogger(__name__)
 def build_election_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Patch the catalog, key the raw files, load results and boundaries, and report what can be mapped.
 
+    The archive may hold keyed files, raw files or both; where both have a path, the keyed file counts.
+    Returns a row per loaded contest with its rows, votes and precincts, and how many of those have a
+    boundary.
+
     Each stage leaves a note with its row count when it is done. A failed stage fails the run, and running
-    again with the same `out_dir` skips the finished ones.
+    again with the same `out_dir` skips the finished ones. So build a changed archive into a new folder.
     """
     archive, database = Archive(spark, data_dir), Database(spark, out_dir)
+    if not archive.has("contest_files") and not archive.has("raw_contest_files"):
+        raise FileNotFoundError(f"{archive.root} has neither contest_files nor raw_contest_files")
     run_once = partial(_run_once, database)
 
     def patch_catalog() -> DataFrame:
-        database.publish_catalog(catalog.apply_patches(archive.elections(), archive.patches()))
-        return database.catalog()
+        return publish_patched(database, archive.elections(), archive.patches())
 
     def key_raw_files() -> DataFrame:
-        outcomes = result_loads.publish_keyed_files(database, archive.raw_contest_files())
+        outcomes = result_loads.publish_keyed_files(database, archive.read_if_present("raw_contest_files"))
         keyed = outcomes.where("status = 'keyed'")
         # The load reads this packed copy, which is far cheaper than opening each published file.
         return database.save("keyed_file_texts", keyed.selectExpr("file_path", "keyed_text as file_text"))
 
     def load_results() -> DataFrame:
-        delivered = archive.contest_files().select("file_path", "file_text")
+        delivered = archive.read_if_present("contest_files").select("file_path", "file_text")
         keyed = rows_absent_from(database.table("keyed_file_texts").read(), delivered, ["file_path"])
         delivery = Delivery.of(delivered.union(keyed), catalog.parse_entries(database.catalog()))
         return result_loads.refresh(database, delivery.inspected())

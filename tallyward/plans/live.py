@@ -13,50 +13,82 @@ from tallyward.streaming.file_ingest import FileIngest
 
 
 def stream_contest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append contest files to a results table as they arrive, each exactly once."""
+    """Append contest files to a results table as they arrive, each exactly once.
+
+    Files are reshaped and quarantined as in `load_election_results`, however late they come. In place of a
+    result_id, each row carries its file_path and record_no.
+    """
     archive = Archive(spark, data_dir)
     job = FileIngest(Database(spark, out_dir), archive.elections())
     return job.catch_up(archive.arriving_contest_files(job.inbox))
 
 
 def stream_latest_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a table of each precinct's current counts on election night."""
+    """Keep a table of each precinct's current counts on election night.
+
+    A precinct's latest report, by the sender's clock, replaces all of its earlier counts in that contest.
+    Reports without a precinct or a time are quarantined. There is a row per contest, precinct and option.
+    """
     job = election_night.LatestReports(Database(spark, out_dir))
     return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))
 
 
 def stream_live_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a scoreboard in which a precinct's new report replaces its earlier one."""
+    """Keep a scoreboard in which a precinct's new report replaces its earlier one.
+
+    There is a row per contest and option, with its votes, its share, whether it leads alone, and how many of
+    the contest's precincts have reported.
+    """
     job = election_night.LiveTotals(Database(spark, out_dir))
     return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))
 
 
 def stream_live_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a winner map: each precinct's current leader, with contest name and boundary."""
+    """Keep a winner map: each precinct's current leader, with contest name and boundary.
+
+    A tied precinct has no leader, and one without a boundary in the election's year stays with a null id.
+    Elections that the catalog lacks are left out.
+    """
     archive = Archive(spark, data_dir)
     job = election_night.LiveMap(Database(spark, out_dir), archive.elections(), archive.boundaries())
     return job.catch_up(archive.arriving_reports(job.inbox))
 
 
 def stream_lead_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a timeline of the quarter hours in which each contest's lead changed."""
+    """Keep a timeline of the quarter hours in which each contest's lead changed.
+
+    A contest is judged at the end of each quarter hour in which it was reported on, and a tie counts as
+    having no leader. A late report rewrites the timeline from its own time on.
+    """
     job = election_night.LeadChanges(Database(spark, out_dir))
     return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))
 
 
 def stream_report_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raise an alert whenever a precinct's count is lower than in its report before."""
+    """Raise an alert whenever a precinct's count is lower than in its report before.
+
+    Counts only grow while ballots are counted, so a drop is a correction that someone should explain. Reports
+    are ordered by the sender's clock, and a late one withdraws the alerts that it proves wrong.
+    """
     job = election_night.Corrections(Database(spark, out_dir))
     return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))
 
 
 def stream_reporting_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the reports, precincts and late arrivals of each election and quarter hour."""
+    """Count the reports, precincts and late arrivals of each election and quarter hour.
+
+    It shows when reporting stalls. A report counts once, in the quarter hour in which it was sent, and is
+    late if it took over ten minutes to arrive.
+    """
     job = election_night.ReportingWindows(Database(spark, out_dir))
     return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))
 
 
 def stream_overvote_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raise an alert whenever a precinct reports more votes in a contest than ballots cast."""
+    """Raise an alert whenever a precinct reports more votes in a contest than ballots cast.
+
+    A vote report is checked against each turnout report that its precinct sent within ten minutes of it. Each
+    such pair gives one alert, as soon as both have arrived.
+    """
     job = election_night.OvervoteAlerts(Database(spark, out_dir))
     return job.catch_up(Archive(spark, data_dir).arriving_reports(job.inbox))

@@ -3,36 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.models import axes, blocs, correlations, projection, transfers, turnout_forecast
+from tallyward.operators.models.profiles import MIN_PRECINCTS
 from tallyward.sources.archive import Archive
 
 
-def option_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the precinct shares of options in different contests of one election."""
-    return correlations.correlations(Archive(spark, data_dir).results())
+def option_correlations(
+    spark: SparkSession, data_dir: str, *, min_precincts: int = MIN_PRECINCTS
+) -> DataFrame:
+    """Correlate the precinct shares of options in different contests of one election.
+
+    A high value means that two candidates or questions draw on the same precincts. There is a row per pair
+    that was on the ballot together in at least `min_precincts` precincts, unless a share never varies.
+    """
+    return correlations.correlations(Archive(spark, data_dir).results(), min_precincts)
 
 
 def cluster_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort each election's precincts into four blocs that vote alike across the ballot."""
+    """Sort each election's precincts into four blocs that vote alike across the ballot.
+
+    This is k-means on each precinct's shares of all options, a missing share standing at its mean. `distance`
+    says how untypical a precinct is of its bloc. Elections need 20 precincts and four different ways of
+    voting.
+    """
     return blocs.blocs(Archive(spark, data_dir).results())
 
 
 def precinct_voting_axes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each election's precincts on the two axes along which their votes differ most."""
+    """Place each election's precincts on the two axes along which their votes differ most.
+
+    The axes are the first two principal components of the precincts' shares of all options, and explained_1
+    and explained_2 their parts of the variance. Elections need 20 precincts that did not all vote alike.
+    """
     return axes.axes(Archive(spark, data_dir).results())
 
 
 def runoff_vote_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from precinct counts where each first-round option's voters went in the runoff."""
+    """Estimate from precinct counts where each first-round option's voters went in the runoff.
+
+    For each of the `runoff_pairs` with ten common precincts, the rates are those that best reproduce the
+    runoff's counts. An option's two rates add up to at most 1, as the rest of its voters stayed home.
+    fit_error is in votes per precinct.
+    """
     return transfers.vote_transfers(Archive(spark, data_dir).results())
 
 
 def predict_precinct_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the latest year's precinct turnouts from earlier years, next to the actual ones."""
+    """Forecast the latest year's precinct turnouts from earlier years, next to the actual ones.
+
+    The forecast combines the kind of election, from its catalog label, with the precinct's own habit. It
+    never sees the latest year's counts, so the two columns make a fair test of it.
+    """
     archive = Archive(spark, data_dir)
     return turnout_forecast.forecast_turnout(archive.results(), archive.elections())
 
 
 def project_final_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each contest's final shares from its first half of reports, allowing for who reports early."""
+    """Project each contest's final shares from its first half of reports, allowing for who reports early.
+
+    The outstanding precincts are predicted from how they voted in the stored results. There is a row per
+    option of each contest with 20 reporting precincts, with the early and the final share to compare the
+    projection with.
+    """
     archive = Archive(spark, data_dir)
     return projection.project_shares(archive.reports(), archive.results())

@@ -7,50 +7,91 @@ from tallyward.sources.archive import Archive
 
 
 def contest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every option's votes, share and place, and mark the winners."""
+    """Give every option's votes, share and place, and mark the winners.
+
+    Votes are summed from all stored rows, so run `repair_stored_results` first if files were loaded twice.
+    Equal votes share a place, and a tied contest has no winner.
+    """
     return tallies.standings(Archive(spark, data_dir).results())
 
 
 def precinct_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say who carried each precinct in each contest, and by what margin."""
+    """Say who carried each precinct in each contest, and by what margin.
+
+    This is the data of a winner map. The margin is the lead over the second option as a share of the
+    precinct's votes. A precinct that is tied or has no votes stays, without a winner.
+    """
     return tallies.precinct_winners(Archive(spark, data_dir).results())
 
 
 def ward_vote_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each option's votes and share by ward and for the whole contest."""
+    """Give each option's votes and share by ward and for the whole contest.
+
+    This is the table of an official canvass. area_level tells a contest's total from a ward that is unknown,
+    as both have a null ward.
+    """
     return tallies.ward_rollup(Archive(spark, data_dir).results())
 
 
 def referendum_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether each yes-or-no question passed, and how many precincts each side carried."""
+    """Say whether each yes-or-no question passed, and how many precincts each side carried.
+
+    A contest is a question if all of its options are yes or no, in any case. A simple majority decides, and
+    equal votes give the outcome `tied`.
+    """
     return tallies.referendum_outcomes(Archive(spark, data_dir).results())
 
 
-def closest_contests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each year's ten closest contests, where a recount is most likely."""
-    return tallies.closest_contests(Archive(spark, data_dir).results())
+def closest_contests(spark: SparkSession, data_dir: str, *, per_year: int = 10) -> DataFrame:
+    """List each year's ten closest contests, where a recount is most likely.
+
+    Closeness is the lead of the first option over the second, as a share of all votes in the contest.
+    Unopposed contests do not count. `per_year` sets the length of each list.
+    """
+    return tallies.closest_contests(Archive(spark, data_dir).results(), per_year)
 
 
 def bellwether_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each precinct by how often it backed the winner and how near it came to the winner's share."""
+    """Score each precinct by how often it backed the winner and how near it came to the winner's share.
+
+    Only contests that were opposed and had a sole winner count, and only where the precinct cast votes. A tie
+    in the precinct is not backing the winner.
+    """
     return tallies.bellwethers(Archive(spark, data_dir).results())
 
 
 def runoff_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each runoff to its first round, and show which winners came from behind."""
+    """Match each runoff to its first round, and show which winners came from behind.
+
+    Nothing in the data links the two. A two-way contest is taken as the runoff of a larger one with the same
+    name, earlier in the same year, that had both finalists and a precinct in common. There is a row per
+    finalist.
+    """
     return runoffs.finalists(runoffs.match_runoffs(Archive(spark, data_dir).results()))
 
 
 def candidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each candidate's contests, wins, votes and years."""
+    """Give each candidate's contests, wins, votes and years.
+
+    Names are compared in lower case and with single spaces; yes, no and write-in are no candidates. A tie is
+    no win.
+    """
     return candidates.history(Archive(spark, data_dir).results())
 
 
 def candidate_swing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by precinct how a candidate's share moved since their last run for the same office."""
+    """Show by precinct how a candidate's share moved since their last run for the same office.
+
+    Runs are matched by precinct id, contest name and option name, and ordered by election day. A first run
+    has no row. After a redistricting, the same id may stand for other ground.
+    """
     return candidates.swings(Archive(spark, data_dir).results())
 
 
 def candidate_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of one candidate's name: capitals, initials, nicknames and slips."""
+    """Group the spellings of one candidate's name: capitals, initials, nicknames and slips.
+
+    Two full names are linked if they stood in the same ward and, without initials and quoted nicknames,
+    differ by at most one character. Every stored name is returned with the least name of its chain of links.
+    """
     return candidates.name_clusters(Archive(spark, data_dir).results())

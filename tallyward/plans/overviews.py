@@ -9,48 +9,85 @@ from tallyward.sources.database import Database
 
 
 def election_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the contests and precincts of each election day."""
+    """Count the contests and precincts of each election day.
+
+    There is a row per year and date as written, oldest year first. Elections of one day, such as two parties'
+    primaries, are counted together.
+    """
     return views.election_summary(Archive(spark, data_dir).results())
 
 
 def contest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each contest's precincts and sum their totals, once per option."""
+    """Count each contest's precincts and sum their totals, once per option.
+
+    There is a row per year, date, contest id and name, in order of year and id. total_votes is not the number
+    of votes cast: a three-way contest of 25 votes reports 75. For that number, use `contest_standings`.
+    """
     return views.contest_summary(Archive(spark, data_dir).results())
 
 
 def mapping_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the votes of each year, contest, precinct and option."""
+    """Sum the votes of each year, contest, precinct and option.
+
+    This is what maps are coloured by, in order of year, contest, precinct and option. Elections of one year
+    are added together where they use the same contest id and name.
+    """
     return views.mapping_data(Archive(spark, data_dir).results())
 
 
 def results_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the elections, contest ids and records of the results table."""
+    """Count the elections, contest ids and records of the results table.
+
+    These are the closing figures of a load, in one row. A contest id that several elections use counts once.
+    """
     return views.load_stats(Archive(spark, data_dir).results())
 
 
 def results_with_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each precinct's votes to the boundary that it had in the election's year."""
+    """Join each precinct's votes to the boundary that it had in the election's year.
+
+    The rows are exactly those of `mapping_data`. One without a boundary stays, with null geometry. Where
+    several boundaries cover its year, the newest is taken, so no vote is ever doubled.
+    """
     archive = Archive(spark, data_dir)
     return vintages.results_with_geometry(archive.results(), archive.boundaries())
 
 
 def results_boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each year's precincts and votes without a boundary, and its boundaries without results."""
+    """Count each year's precincts and votes without a boundary, and its boundaries without results.
+
+    It tells how complete a year's map will be. Many misses on both sides mean that the ids are written
+    differently, or that a vintage has the wrong years.
+    """
     archive = Archive(spark, data_dir)
     return vintages.coverage(archive.results(), archive.boundaries())
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store mergeable sketches per year, and estimate distinct precincts, contests and options from them."""
+    """Store mergeable sketches per year, and estimate distinct precincts, contests and options from them.
+
+    There is a row per year and one, with period_level `all`, that is merged from the stored yearly_sketches
+    without reading the results again. Record counts are exact, and estimates good to about one percent.
+    """
     yearly = sketches.yearly_sketches(Archive(spark, data_dir).results())
     return sketches.distinct_estimates(Database(spark, out_dir).save("yearly_sketches", yearly))
 
 
 def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of each option's precinct percents, for map legends."""
+    """Estimate the spread of each option's precinct percents, for map legends.
+
+    There is a row per contest and option, with the exact range and the approximate 10th, 50th and 90th
+    percentile. Precincts without votes are left out.
+    """
     return sketches.share_quantiles(Archive(spark, data_dir).results())
 
 
-def approx_frequent_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the option names with the most votes in the whole archive, in bounded memory."""
-    return sketches.frequent_options(Archive(spark, data_dir).results())
+def approx_frequent_options(
+    spark: SparkSession, data_dir: str, *, min_share: float = sketches.FREQUENT_SHARE
+) -> DataFrame:
+    """Find the option names with the most votes in the whole archive, in bounded memory.
+
+    Every name with at least `min_share` of all votes is listed. An estimate is never too high, and too low by
+    at most a ten-thousandth of all_votes.
+    """
+    return sketches.frequent_options(Archive(spark, data_dir).results(), min_share)

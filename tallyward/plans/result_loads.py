@@ -26,18 +26,36 @@ def _seeded(archive: Archive, out_dir: str | None) -> tuple[Database, Delivery]:
     return database, delivery
 
 
-def key_contest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish a copy of each raw contest file with the precinct_id join key in place of its old id."""
-    return loads.publish_keyed_files(Database(spark, out_dir), Archive(spark, data_dir).raw_contest_files())
+def key_contest_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, drop_any_id: bool = False
+) -> DataFrame:
+    """Publish a copy of each raw contest file with the precinct_id join key in place of its old id.
+
+    The key is the ward in two digits and the precinct in three, and longer where they are. Their columns are
+    found by name. Columns named id or ID are dropped, and with `drop_any_id` all that contain those letters.
+
+    The copies keep their paths, in a new edition of keyed_files. A file without key columns, or with a record
+    that cannot be keyed, goes to keying_failures. Returns every file's status and new text.
+    """
+    raw_files = Archive(spark, data_dir).raw_contest_files()
+    return loads.publish_keyed_files(Database(spark, out_dir), raw_files, drop_any_id)
 
 
 def load_election_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the results table by the delivered contest and turnout files, reshaped to a row per option."""
+    """Replace the results table by the delivered contest and turnout files, reshaped to a row per option.
+
+    Every file is read against its own header, and gets its year, date and contest name from the catalog. A
+    turnout file gives the two options registered and ballots. Cells are read leniently; see
+    `lossy_cell_audit`. Ids count from 1 by election, contest, file, option and record.
+
+    The new rows are checked before they replace the old ones, so a failed load changes nothing. Also writes
+    results_quarantine and file_outcomes, and publishes the views. Returns the new table.
+    """
     return loads.refresh(Database(spark, out_dir), _delivery(Archive(spark, data_dir)))
 
 
 def resume_results_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Load results a batch of elections at a time, carrying on wherever an earlier run stopped.
 
@@ -52,24 +70,42 @@ def resume_results_load(
 
 
 def append_new_contests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the delivered contests that the results table lacks, and leave the stored ones as they are."""
+    """Add the delivered contests that the results table lacks, and leave the stored ones as they are.
+
+    A contest with even one stored row gets nothing, so a rerun adds nothing. New ids follow the greatest
+    stored one, and no stored file is rewritten. A database without results starts from the archive's. Returns
+    the whole table.
+    """
     return loads.append_new_contests(*_seeded(Archive(spark, data_dir), out_dir))
 
 
 def upsert_delivered_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge recounts and new results into the results table, by contest, precinct and option."""
+    """Merge recounts and new results into the results table, by contest, precinct and option.
+
+    The row that was delivered last wins. It replaces all stored rows with its key and takes their least id,
+    or else gets a new id. Delivered rows without a precinct id are quarantined. A database without results
+    starts from the archive's. Returns the whole table, each row marked as kept, updated or inserted.
+    """
     return loads.upsert(*_seeded(Archive(spark, data_dir), out_dir))
 
 
 def repair_stored_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a copy of the results with leading zeros restored, reloaded rows dropped and names filled in."""
+    """Write a copy of the results with leading zeros restored, reloaded rows dropped and names filled in.
+
+    Of the rows of one contest, precinct and option, the one that was loaded last stays. Rows without a
+    precinct id all stay, and no result_id changes. The copy is the table repaired_results, which is returned.
+    """
     archive = Archive(spark, data_dir)
     repaired = upkeep.repair_results(archive.results(), archive.elections())
     return Database(spark, out_dir).table("repaired_results", partition_by="year").replace(repaired)
 
 
 def normalize_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the results as a narrow fact table with contest, precinct and option dimensions."""
+    """Write the results as a narrow fact table with contest, precinct and option dimensions.
+
+    This is the star schema that reporting tools expect. Keys count from 1 in the order of their values and
+    are never null, so joining the four tables gives the results back exactly. Returns result_facts.
+    """
     results, database = Archive(spark, data_dir).results(), Database(spark, out_dir)
 
     def save(name: str) -> DataFrame:

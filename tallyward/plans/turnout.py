@@ -9,44 +9,78 @@ from tallyward.sources.archive import Archive
 
 
 def turnout_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give registered voters, ballots and turnout by ward and for each whole election."""
+    """Give registered voters, ballots and turnout by ward and for each whole election.
+
+    Only precincts with both counts and at least one registered voter are summed. Turnout is the ratio of the
+    sums, and can exceed 1 where the two were swapped. area_level tells an election's total from an unknown
+    ward.
+    """
     return turnout.rollup(Archive(spark, data_dir).results())
 
 
 def ballot_rolloff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for each contest the share of voters who cast a ballot but skipped it."""
+    """Measure for each contest the share of voters who cast a ballot but skipped it.
+
+    Only the precincts that voted in a contest lend it their ballots, so a district's race is not measured
+    against the whole town. The share is negative where there are more votes than ballots.
+    """
     return turnout.rolloff(Archive(spark, data_dir).results())
 
 
-def turnout_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each precinct's turnout from election to election, with a moving average."""
-    return turnout.changes(Archive(spark, data_dir).results())
+def turnout_change(spark: SparkSession, data_dir: str, *, moving_span: int = 3) -> DataFrame:
+    """Follow each precinct's turnout from election to election, with a moving average.
+
+    Elections are ordered by their day, and undated ones are left out. The average spans the last
+    `moving_span` of them. After a redistricting, the same id may stand for other ground.
+    """
+    return turnout.changes(Archive(spark, data_dir).results(), moving_span)
 
 
 def primary_ballot_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gauge each party's strength in a precinct from the ballots taken in same-day primaries."""
+    """Gauge each party's strength in a precinct from the ballots taken in same-day primaries.
+
+    Each party's primary is an election of its own, which the catalog labels like "2016 Primary - Meadow".
+    There is a row per day, precinct and party.
+    """
     archive = Archive(spark, data_dir)
     return turnout.primary_split(archive.results(), archive.elections())
 
 
 def turnout_map_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each election's precincts into five equally large turnout classes, with their boundaries."""
+    """Put each election's precincts into five equally large turnout classes, with their boundaries.
+
+    Class 1 has the lowest turnout. The classes are exact, and equal turnouts always get the same colour. A
+    precinct without a boundary still counts, and has a null id.
+    """
     archive = Archive(spark, data_dir)
     return map_classes.quantile_classes(archive.results(), archive.boundaries())
 
 
 def natural_turnout_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each election's precincts into the five turnout classes that fit them most tightly."""
+    """Put each election's precincts into the five turnout classes that fit them most tightly.
+
+    Unlike equal classes, these break where the turnouts have gaps, so that alike precincts get one colour.
+    class_mean serves as the legend. Elections with fewer than five different turnouts are left out.
+    """
     return map_classes.natural_classes(Archive(spark, data_dir).results())
 
 
 def turnout_spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for each election how alike the turnouts of neighbouring precincts are."""
+    """Measure for each election how alike the turnouts of neighbouring precincts are.
+
+    The measure is Moran's I over the mapped precincts: near 1 if high and low turnout form regions, and near
+    0 if they are scattered. It is null if no precincts touch or all turnouts are equal.
+    """
     archive = Archive(spark, data_dir)
     return turnout_autocorrelation(archive.results(), PrecinctGraph.of(archive.boundaries()))
 
 
 def fill_missing_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each missing turnout as the mean of its neighbours, known or estimated."""
+    """Estimate each missing turnout as the mean of its neighbours, known or estimated.
+
+    It closes the holes of a turnout map. There is a row per mapped precinct that took part in an election but
+    has no turnout. The fewer its `hops` to a known one, the better the estimate; both are null if none can be
+    reached.
+    """
     archive = Archive(spark, data_dir)
     return interpolation.fill_turnout(archive.results(), PrecinctGraph.of(archive.boundaries()))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,28 @@ from tallyward.sources.replay import replay
 from tallyward.sources.tables import no_rows
 from tallyward.sources.text_files import scan_text_files, watch_text_files
 
-Scan = Callable[[SparkSession, str], DataFrame]
+
+class Input(NamedTuple):
+    """An input's columns when packed, and how to read it from the file or folder `<name><extension>`."""
+
+    schema: str
+    scan: Callable[[SparkSession, str], DataFrame]
+    extension: str = ""
+
+
+INPUTS = {
+    "election_catalog": Input(schemas.CATALOG_ENTRIES, scan_catalog, ".json"),
+    "manual_elections": Input(schemas.CATALOG_ENTRIES, scan_catalog, ".json"),
+    "catalog_patches": Input(
+        schemas.CATALOG_PATCHES, partial(native.scan_list, schema=schemas.CATALOG_PATCHES), ".csv"
+    ),
+    "election_pages": Input(schemas.ELECTION_PAGES, native.scan_pages),
+    "contest_files": Input(schemas.CONTEST_FILES, scan_text_files),
+    "raw_contest_files": Input(schemas.RAW_CONTEST_FILES, scan_text_files),
+    "boundary_layers": Input(schemas.BOUNDARY_LAYERS, native.scan_layers),
+    "turnout_sheet": Input(schemas.TURNOUT_SHEET, native.scan_turnout_csv, ".csv"),
+    "precinct_reports": Input(schemas.PRECINCT_REPORTS, native.scan_reports),
+}
 
 
 class Archive:
@@ -34,7 +56,19 @@ class Archive:
 
     def has(self, name: str) -> bool:
         """Whether the archive holds the table `name`, in either form."""
-        return self._folder.has(name) or self._is_packed(name)
+        extension = INPUTS[name].extension if name in INPUTS else ""
+        return self._is_packed(name) or self._folder.has(name + extension)
+
+    def read_if_present(self, name: str) -> DataFrame:
+        """One of `INPUTS`, which has no rows if the archive lacks it."""
+        return self._read(name) if self.has(name) else no_rows(self.spark, INPUTS[name].schema)
+
+    def pack(self, target: str) -> list[str]:
+        """Write each input that is present to `<target>/<name>.parquet`, which must be new, and list them."""
+        names = [name for name in INPUTS if self.has(name)]
+        for name in names:
+            self._read(name).hint("rebalance").write.parquet(f"{target}/{name}.parquet")
+        return names
 
     def results(self) -> DataFrame:
         """The stored results: a row per election, contest, precinct and option."""
@@ -54,8 +88,8 @@ class Archive:
 
     def catalog(self) -> DataFrame:
         """The catalog's entries. Native form: `election_catalog.json`, or the catalog that a job wrote."""
-        if self._is_packed("election_catalog") or self._folder.has("election_catalog.json"):
-            return self._read("election_catalog", schemas.CATALOG_ENTRIES, scan_catalog, ".json")
+        if self.has("election_catalog"):
+            return self._read("election_catalog")
         return Database(self.spark, self.root).catalog()
 
     def elections(self) -> DataFrame:
@@ -64,36 +98,35 @@ class Archive:
 
     def manual_elections(self) -> DataFrame:
         """Hand-written catalog entries, if there are any. Native form: `manual_elections.json`."""
-        return self._read_if_present("manual_elections", schemas.CATALOG_ENTRIES, scan_catalog, ".json")
+        return self.read_if_present("manual_elections")
 
     def patches(self) -> DataFrame:
         """Corrections to the catalog, if there are any. Native form: `catalog_patches.csv`."""
-        scan = partial(native.scan_list, schema=schemas.CATALOG_PATCHES)
-        return self._read_if_present("catalog_patches", schemas.CATALOG_PATCHES, scan, ".csv")
+        return self.read_if_present("catalog_patches")
 
     def pages(self) -> DataFrame:
         """Saved pages of the results website. Native form: `election_pages/`, see `native.scan_pages`."""
-        return spread(self._read("election_pages", schemas.ELECTION_PAGES, native.scan_pages), "election_key")
+        return spread(self._read("election_pages"), "election_key")
 
     def contest_files(self) -> DataFrame:
         """Keyed wide CSV files. Native form: `contest_files/output/<election>/<contest>.csv`."""
-        return self._read("contest_files", schemas.CONTEST_FILES, scan_text_files)
+        return self._read("contest_files")
 
     def raw_contest_files(self) -> DataFrame:
         """Wide CSV files that still lack the precinct key, laid out like `contest_files`."""
-        return self._read("raw_contest_files", schemas.RAW_CONTEST_FILES, scan_text_files).drop("modified_at")
+        return self._read("raw_contest_files").drop("modified_at")
 
     def layers(self) -> DataFrame:
         """GeoJSON files with their years. Native form: `boundary_layers/`, see `native.scan_layers`."""
-        return spread(self._read("boundary_layers", schemas.BOUNDARY_LAYERS, native.scan_layers), "file_path")
+        return spread(self._read("boundary_layers"), "file_path")
 
     def turnout_sheet(self) -> DataFrame:
         """The merged turnout sheet. Native form: `turnout_sheet.csv`."""
-        return self._read("turnout_sheet", schemas.TURNOUT_SHEET, native.scan_turnout_csv, ".csv")
+        return self._read("turnout_sheet")
 
     def reports(self) -> DataFrame:
         """Election-night messages. Native form: `precinct_reports/`, with one JSON object per line."""
-        return self._read("precinct_reports", schemas.PRECINCT_REPORTS, native.scan_reports)
+        return self._read("precinct_reports")
 
     def arriving_contest_files(self, inbox: str) -> DataFrame:
         """`contest_files` as a stream. A folder is watched, and a packed table replayed through `inbox`."""
@@ -113,12 +146,8 @@ class Archive:
     def _packed(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
 
-    def _read(self, name: str, schema: str, scan: Scan, extension: str = "") -> DataFrame:
+    def _read(self, name: str) -> DataFrame:
+        schema, scan, extension = INPUTS[name]
         if self._is_packed(name):
             return self._packed(name, schema)
         return scan(self.spark, f"{self.root}/{name}{extension}")
-
-    def _read_if_present(self, name: str, schema: str, scan: Scan, extension: str) -> DataFrame:
-        if self._is_packed(name) or self._folder.has(name + extension):
-            return self._read(name, schema, scan, extension)
-        return no_rows(self.spark, schema)

@@ -54,6 +54,22 @@ class Database:
         if self.results.exists:
             self.publish_views()
 
+    def unused_folders(self) -> list[str]:
+        """The superseded and abandoned writes of all tables and file sets, those of streaming jobs included.
+
+        No job removes them, as a reader may still be at work there. Once none is, they can go.
+        """
+        root, unused = Folder(self.spark, self.root), []
+        for name in root.names_in("."):
+            inside = [f"{name}/{child}" for child in root.names_in(name)]
+            if f"{name}/editions" in inside:
+                in_use = {self.edition(name), f"{self.root}/{name}/editions"}
+                unused += {f"{self.root}/{path}" for path in inside} - in_use
+            else:
+                tables = (self.table(path) for path in [name, *inside])
+                unused += (folder for table in tables if table.exists for folder in table.unused_folders())
+        return sorted(unused)
+
     def catalog(self) -> DataFrame:
         """The entries of the catalog that was published last."""
         return scan_catalog(self.spark, self.edition("election_catalog"))

@@ -48,6 +48,8 @@ class LiveTable:
     """A batch writes only its own changes, and readers merge them. Every so often they are compacted.
 
     The batch id is committed together with the rows, so a batch that is run again after a failure is skipped.
+    Compacting joins `compact_after` batches, later that many of those, and so on. A row is thus rewritten
+    only a few times, however long the stream runs.
     """
 
     def __init__(
@@ -80,7 +82,9 @@ class LiveTable:
         return StagedBatch(batch_id, folders, self._table.scan(folders, self._schema).drop("batch_id"))
 
     def commit(self, batch: StagedBatch) -> None:
-        folders = self._table.version.folders + batch.folders
-        if len(folders) > self._compact_after:
-            folders = self._table.stage(self._merge(self._table.scan(folders, self._schema)))
+        folders, commits = self._table.version.folders + batch.folders, self._table.version.number + 1
+        while commits % self._compact_after == 0:
+            older, newest = folders[: -self._compact_after], folders[-self._compact_after :]
+            folders = older + self._table.stage(self._merge(self._table.scan(newest, self._schema)))
+            commits //= self._compact_after
         self._table.commit(folders, self._schema, batch_id=batch.batch_id)

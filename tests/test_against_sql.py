@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from tallyward.cli import find_jobs
+from tallyward.jobs import find_jobs
 from tests.support.archives import assert_same_rows, query
 from tests.support.jobs import run_selected
 
@@ -15,6 +15,8 @@ WITH_A_PATH_FOR_HOT_GROUPS = {
     "export_contest_files": 100,
     "option_correlations": 400,
     "stream_report_corrections": 3,
+    "turnout_change": 5,
+    "candidate_swing": 40,
 }
 
 

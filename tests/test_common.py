@@ -77,9 +77,23 @@ def test_ranks_and_medians_within_groups(rows):
 
 def test_the_previous_row_is_found_in_ordinary_and_hot_groups(rows, hot_above):
     hot_above(50)
-    found = numbering.with_previous(rows, ["team"], ["value", "id"], ["id"]).select("previous.id", "id")
+    found = numbering.look_back(rows, ["team"], ["value", "id"], lambda w: {"before": F.lag("id").over(w)})
     expected = [pair for group in GROUPS.values() for pair in pairwise([None, *(row[2] for row in group)])]
-    assert_same_rows(found.toDF("before", "id"), expected)
+    assert_same_rows(found.select("before", "id"), expected)
+
+
+def test_a_moving_sum_reaches_back_across_several_stretches(rows, hot_above):
+    def last_eight(window):
+        return {"total": F.sum("id").over(window.rowsBetween(-7, 0))}
+
+    hot_above(5)
+    found = numbering.look_back(rows, ["team"], ["value", "id"], last_eight, reach=7)
+    expected = [
+        (*row, sum(earlier[2] for earlier in group[:place][-8:]))
+        for group in GROUPS.values()
+        for place, row in enumerate(group, 1)
+    ]
+    assert_same_rows(found, expected)
 
 
 def test_only_oversized_groups_are_hot_unless_they_are_too_many_to_list(rows, hot_above, monkeypatch):

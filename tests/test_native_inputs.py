@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyward import cli, schemas
+from tallyward.jobs import find_jobs
 from tallyward.operators.ingest.boundary_load import LayerDelivery
 from tallyward.plans import boundary_checks, catalog, deliveries, result_loads
 from tallyward.sources.archive import Archive
@@ -83,7 +84,7 @@ def test_the_turnout_sheet_reads_the_same_from_csv(spark, archive, tmp_path):
 
 
 def test_the_command_line_builds_a_database_and_reports_on_it(spark, loose, out, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     cli.main(["run", "build_election_database", loose, out, "--save", f"{out}.report"])
     report = spark.read.parquet(f"{out}.report").select("contest_name", "option_votes", "mapped_precincts")
     assert sorted(tuples(report)) == [("Levy", 25, 1), ("Mayor", 9, 1)]
@@ -94,9 +95,30 @@ def test_the_command_line_builds_a_database_and_reports_on_it(spark, loose, out,
     assert "passed" in capsys.readouterr().out
 
 
+def test_a_packed_archive_reads_like_its_loose_files(spark, loose, out, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    cli.main(["pack", loose, out])
+    for table in (Archive.catalog, Archive.patches, Archive.pages, Archive.contest_files, Archive.layers):
+        assert_same_rows(table(Archive(spark, out)), table(Archive(spark, loose)))
+
+
+def test_the_command_line_shows_and_sets_options(spark, loose, out, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    cli.main(["describe", "key_contest_files"])
+    assert "ARCHIVE DATABASE [--set drop_any_id=false]" in capsys.readouterr().out
+
+    cli.main(["run", "key_contest_files", loose, out, "--set", "drop_any_id=true"])
+    keyed = Path(Database(spark, out).edition("keyed_files"), "output/7/2.csv").read_text()
+    assert keyed.startswith('ward,precinct,"Bo, Jr.",precinct_id\n')
+    for wrong, complaint in [("drop=true", "has no option drop"), ("drop_any_id=yes", "such as false")]:
+        with pytest.raises(SystemExit):
+            cli.main(["run", "key_contest_files", loose, out, "--set", wrong])
+        assert complaint in capsys.readouterr().err
+
+
 def test_the_command_line_lists_jobs_and_asks_for_a_database_folder(capsys):
     cli.main(["jobs"])
-    assert len(capsys.readouterr().out.splitlines()) == len(cli.find_jobs())
+    assert len(capsys.readouterr().out.splitlines()) == len(find_jobs())
     with pytest.raises(SystemExit):
         cli.main(["run", "load_election_results", "archive"])
     assert "needs a database folder" in capsys.readouterr().err

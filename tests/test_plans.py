@@ -1,10 +1,11 @@
 """What must hold for every job, and for the plans of the central ones."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from tallyward.cli import find_jobs
+from tallyward.jobs import find_jobs
 from tallyward.operators.geography.vintages import stored_ids
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
@@ -37,6 +38,11 @@ def test_job_copes_with_empty_tables_and_has_no_cross_join_or_row_by_row_python(
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
+def test_every_job_is_listed_in_the_documentation():
+    listing = Path(__file__).parents[1].joinpath("docs/jobs.md").read_text()
+    assert sorted(re.findall(r"(?m)^\| `(\w+)` ", listing)) == sorted(JOBS)
+
+
 def test_filters_and_projections_reach_the_scan(spark, archive):
     plan = plan_of(JOBS["turnout_rollup"](spark, archive))
     assert "In(option_name, [ballots,registered])" in plan

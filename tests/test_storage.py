@@ -45,6 +45,20 @@ def test_rows_that_were_read_survive_a_later_replacement(spark, out):
     assert (table.replace(spark.range(2)).count(), before.count()) == (2, 1)
 
 
+def test_only_superseded_tables_and_editions_are_listed_as_unused(spark, out):
+    database = Database(spark, out)
+    pieces = spark.sql("select 'a.txt' as file_path, 0 as piece_no, 'a' as text")
+    old_edition = database.publish_files("texts", pieces)
+    database.save("numbers", spark.range(1))
+    (old_rows,) = Path(out, "numbers/data").iterdir()
+    Path(out, "notes.txt").touch()
+    assert database.unused_folders() == []
+
+    database.publish_files("texts", pieces)
+    database.save("numbers", spark.range(2))
+    assert database.unused_folders() == [str(old_rows), old_edition]
+
+
 def test_files_are_never_overwritten_or_written_outside_their_folder(spark, tmp_path):
     def pieces(path):
         return spark.createDataFrame(

@@ -115,3 +115,14 @@ def test_a_live_table_skips_repeated_batches_and_compacts(spark, out, merge, exp
         live_table.apply(spark.sql(f"select {batch_id % 2}L as key, {batch_id}L as amount"), batch_id)
     assert_same_rows(live_table.read(), expected)
     assert len(table.version.folders) <= 2
+
+
+def test_compacting_leaves_older_rows_alone(spark, out):
+    table = Database(spark, out).table("job/live")
+    live_table, folders = LiveTable(table, "id bigint", compact_after=3), []
+    for batch_id in range(9):
+        live_table.apply(spark.range(batch_id, batch_id + 1), batch_id)
+        folders.append(table.version.folders)
+    assert list(map(len, folders)) == [1, 2, 1, 2, 3, 2, 3, 4, 1] and folders[2][0] == folders[7][0]
+    assert_same_rows(live_table.read(), [(number,) for number in range(9)])
+    assert len(Database(spark, out).unused_folders()) == 9 + 3
