@@ -1,5 +1,6 @@
 """The list of races on a saved results page."""
 
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,8 +21,10 @@ class _RaceList(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.options: dict[str, list[str]] = {}
-        self._open: list[tuple[str, bool]] = []
         self._text: list[str] | None = None
+        # The open elements, each with whether it lies in the list, and where each tag stands among them.
+        self._open: list[tuple[str, bool]] = [("", False)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(reversed(attrs))
@@ -29,32 +32,34 @@ class _RaceList(HTMLParser):
             self._text = None
         if tag in ("input", "select"):
             self.handle_endtag("select")
-        in_list = bool(self._open) and self._open[-1][1]
         if tag == "option":
-            if in_list:
+            if self._in_list:
                 self._text = self.options[(attributes.get("value") or "").strip() or BLANK_RACE_KEY] = []
         elif tag not in _VOID_TAGS:
-            self._open.append((tag, in_list or attributes.get("id") == RACE_LIST_ID))
+            self._depths[tag].append(len(self._open))
+            self._open.append((tag, self._in_list or attributes.get("id") == RACE_LIST_ID))
 
     handle_startendtag = handle_starttag
 
     def handle_endtag(self, tag: str) -> None:
+        own, selects = self._depths[tag], self._depths["select"]
         if tag == "option":
             self._text = None
-            return
-        for depth in reversed(range(len(self._open))):
-            if self._open[depth][0] == tag:
-                del self._open[depth:]
-                if tag in _ENDS_OPTION or not (self._open and self._open[-1][1]):
-                    self._text = None
-                return
-            if self._open[depth][0] == "select":
-                return
+        # An end tag inside a select closes nothing outside it.
+        elif own and not (selects and selects[-1] > own[-1]):
+            for _ in range(len(self._open) - own[-1]):
+                self._depths[self._open.pop()[0]].pop()
+            if tag in _ENDS_OPTION or not self._in_list:
+                self._text = None
 
     def handle_data(self, data: str) -> None:
         if self._text is not None:
             self._text.append(data)
 
+    @property
+    def _in_list(self) -> bool:
+        return self._open[-1][1]
+
 
 def _races(page: str | None) -> list[tuple[str, str]]:
     reader = _RaceList()

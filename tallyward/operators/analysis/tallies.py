@@ -92,18 +92,28 @@ def precinct_winners(results: DataFrame) -> DataFrame:
 
 
 def ward_rollup(results: DataFrame) -> DataFrame:
-    """Votes, precincts and share of each option by ward and contest-wide."""
+    """Votes, precincts and share of each option by ward and contest-wide.
+
+    Counting distinct precincts would shuffle every row once per level. So ids that differ only in their last
+    character are first gathered as the bits of one number, which is exact and far smaller.
+    """
+    last = "(ascii(right(precinct_id, 1)) + int(precinct_id != ''))"
+    id_block = F.expr(f"left(precinct_id, length(precinct_id) - 1) || ' ' || ({last} div 64)")
+    blocks = vote_rows(results).withColumn("id_block", id_block)
+    bits = F.expr(f"bit_or(shiftleft(1L, {last} % 64)) as bits")
+    block, area = [*CONTEST_OPTION, "id_block"], [*CONTEST, "area_level", "ward"]
     totals = (
-        vote_rows(results)
-        .groupingSets([[*CONTEST_OPTION, "ward"], CONTEST_OPTION], *CONTEST_OPTION, "ward")
+        option_totals(blocks, [*CONTEST, "ward", "id_block"], bits)
+        .groupingSets([[*block, "ward"], block], *block, "ward")
         .agg(
             F.when(F.grouping("ward") == 0, "ward").otherwise("contest").alias("area_level"),
-            F.sum("option_votes").alias("votes"),
-            F.count_distinct("precinct_id").alias("precinct_count"),
+            F.sum("votes").alias("votes"),
+            F.zeroifnull(F.bit_count(F.bit_or("bits"))).alias("precincts"),
         )
+        .groupBy(*area, "option_name")
+        .agg(F.sum("votes").alias("votes"), F.sum("precincts").alias("precinct_count"))
     )
-    area = [*CONTEST, "area_level", "ward"]
-    return with_vote_share(totals.select(*area, "option_name", "votes", "precinct_count"), area)
+    return with_vote_share(totals, area)
 
 
 def referendum_outcomes(results: DataFrame) -> DataFrame:

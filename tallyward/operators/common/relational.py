@@ -7,6 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# About 50 MB as a hash table.
+MOST_BROADCAST_KEYS = 500_000
+
 
 def lookup(
     facts: DataFrame,
@@ -35,6 +38,16 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def rows_present_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `rows` that match a row of `wanted`, which holds a few short key columns and is read twice.
+
+    Its distinct keys are counted. If they are few they are broadcast, and `rows` are never shuffled.
+    """
+    keys = wanted.distinct()
+    is_small = keys.count() <= MOST_BROADCAST_KEYS
+    return lookup(rows, F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
+
+
 def first_rows(
     rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
@@ -75,7 +88,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *key)
 
 
-def fan_out(rows: DataFrame, *key: str) -> DataFrame:
+def fan_out(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Shuffle to the full number of partitions, where rows are small in bytes but costly to work on.
 
     Adaptive execution would merge such partitions into a few slow tasks.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.csv_text import join_cells, split_cells, text_lines
 from tallyward.functions.text import parse_id
-from tallyward.operators.common.relational import computed_once, lookup, never_broadcast
+from tallyward.operators.common.relational import computed_once, lookup
 from tallyward.operators.ingest.catalog import RACE, race_names
 from tallyward.schemas import BALLOTS, REGISTERED
 
@@ -23,6 +23,10 @@ FAILED = ["empty", "no_precinct_id", "no_options"]
 # Records are handed to tasks in blocks, so that one very long file does not hold up a load.
 BLOCK_RECORDS = 2000
 BLOCK = ["file_path", "block_no"]
+RECORD_NO = f"block_no * {BLOCK_RECORDS}L + line_index + 1"
+
+# What it takes to read a record: the header's width, and the index of each cell, -1 if there is none.
+LAYOUT = ["width", "precinct_id_at", "ward_at", "precinct_at", "total_at", "option_cells"]
 
 _CONTEST_PATH = r"\Aoutput/([0-9]{1,18})/([^/.]*)(?:\.[^/]*)?\.csv\z"
 
@@ -71,19 +75,24 @@ def attach_contest_name(rows: DataFrame, elections: DataFrame) -> DataFrame:
     return lookup(rows, race_names(elections).withColumnRenamed("race_name", "contest_name"), RACE)
 
 
-def classify_files(files: DataFrame, elections: DataFrame) -> DataFrame:
-    """A narrow row per file: its status, its sizes, its ids and its election's year and date."""
-    sizes = {"record_count": F.size("records").cast("bigint"), "option_count": F.size("options")}
-    described = describe_files(files).withColumns(sizes).drop("header", "records", "options")
+def with_status(rows: DataFrame, elections: DataFrame) -> DataFrame:
+    """Replace the `content` of each row's file by its status, and add its ids, year and election_date."""
     status = F.expr("""
         case when election_id is null then 'ignored'
              when catalogued is null then 'unknown_election'
              when contest_id is null then 'bad_name'
              else content end""")
-    placed = attach_election(path_ids(described), elections)
+    placed = attach_election(path_ids(rows), elections)
     return placed.withColumn("status", status).drop("content", "catalogued")
 
 
+def classify_files(files: DataFrame, elections: DataFrame) -> DataFrame:
+    """A narrow row per file: its status, its sizes, its ids and its election's year and date."""
+    sizes = {"record_count": F.size("records").cast("bigint"), "option_count": F.size("options")}
+    described = describe_files(files).withColumns(sizes).drop("header", "records", "options")
+    return with_status(described, elections)
+
+
 def file_outcomes(classified: DataFrame) -> DataFrame:
     """Found, loadable and failed files for each catalogued election."""
     status = F.col("status")
@@ -121,60 +130,46 @@ def header_inventory(files: DataFrame) -> DataFrame:
 
 
 def cut_blocks(files: DataFrame) -> DataFrame:
-    """The `lines` of contest and turnout files in numbered blocks, each with its file's layout.
+    """Replace file_text by numbered blocks of `lines`, each with its file's `content` and `LAYOUT`.
 
-    The layout holds the header's width and the index of each cell that is read, -1 where the file lacks
-    the column. A turnout file is laid out as a contest with the two options registered and ballots.
+    A turnout file is laid out as a contest with the two options registered and ballots. A file that is
+    neither has one block without lines.
     """
 
-    def index_of(name: Column | str) -> Column:
-        return (F.array_position("header", name) - 1).cast("int")
+    def index_of(name: str) -> str:
+        return f"int(array_position(header, {name})) - 1"
 
-    def option(name: Column, percent_name: Column) -> Column:
-        return F.struct(
-            name.alias("name"),
-            index_of(name).alias("votes_at"),
-            percent_name.alias("percent_name"),
-            F.coalesce(index_of(percent_name), F.lit(-1)).alias("percent_at"),
-        )
+    def option(name: str, percent_name: str) -> str:
+        return f"""struct(
+            {name} as name, {index_of(name)} as votes_at,
+            {percent_name} as percent_name, coalesce({index_of(percent_name)}, -1) as percent_at)"""
 
-    is_turnout = F.col("content") == "turnout"
-    voters = F.array(
-        option(F.lit(REGISTERED), F.lit(None).cast("string")), option(F.lit(BALLOTS), F.lit("turnout"))
-    )
-    choices = F.transform("options", lambda name: option(name, F.concat(name, F.lit(f" {PERCENT_SUFFIX}"))))
+    registered, ballots = option(f"'{REGISTERED}'", "string(null)"), option(f"'{BALLOTS}'", "'turnout'")
+    choice = option("choice", f"choice || ' {PERCENT_SUFFIX}'")
     layout = {
-        "width": F.size("header"),
-        **{f"{name}_at": index_of(name) for name in ("precinct_id", "ward", "precinct")},
-        "total_at": F.when(is_turnout, -1).otherwise(index_of("total")),
-        "option_cells": F.when(is_turnout, voters).otherwise(choices),
+        "width": "size(header)",
+        **{f"{name}_at": index_of(f"'{name}'") for name in ("precinct_id", "ward", "precinct")},
+        "total_at": f"""if(content = 'turnout', -1, {index_of("'total'")})""",
+        "option_cells": f"""
+            if(content = 'turnout',
+               array({registered}, {ballots}),
+               transform(options, choice -> {choice}))""",
     }
-    laid_out = computed_once(describe_files(files).where(F.col("content").isin(LOADABLE)), **layout)
     starts = F.sequence(F.lit(1), F.size("records"), F.lit(BLOCK_RECORDS))
-    blocks = F.transform(starts, lambda start: F.slice("records", start, BLOCK_RECORDS))
-    return laid_out.select("file_path", *layout, F.posexplode(blocks).alias("block_no", "lines"))
-
-
-def split_records(blocks: DataFrame) -> DataFrame:
-    """A row per record of each block: record_no, `line`, `cells`, and whether it is wider than its header."""
-    lines = blocks.select("*", F.posexplode("lines").alias("line_index", "line")).drop("lines")
-    return computed_once(lines, cells=split_cells("line")).withColumns(
-        {
-            "record_no": F.expr(f"block_no * {BLOCK_RECORDS}L + line_index + 1"),
-            "is_wide": F.expr("size(cells) > width"),
-        }
+    cut = F.transform(starts, lambda start: F.slice("records", start, BLOCK_RECORDS))
+    blocks = F.when(F.col("content").isin(LOADABLE), cut).otherwise(F.array(F.array()))
+    return (
+        computed_once(describe_files(files), **{name: F.expr(layout[name]) for name in LAYOUT})
+        .select("*", F.posexplode(blocks).alias("block_no", "lines"))
+        .drop("header", "records", "options")
     )
 
 
-def loadable_blocks(classified: DataFrame) -> DataFrame:
-    """The rows of loadable files, once for each block_no of the file."""
-    block_no = F.explode(F.expr(f"sequence(0, int((record_count - 1) div {BLOCK_RECORDS}))"))
-    return classified.where(F.col("status").isin(LOADABLE)).withColumn("block_no", block_no)
-
-
-def read_records(files: DataFrame, wanted_blocks: DataFrame) -> DataFrame:
-    """The records of the wanted blocks, with those blocks' columns.
+def split_records(blocks: DataFrame, only: Column | None = None) -> DataFrame:
+    """A row per record of each block: record_no, `line`, `cells`, and whether it is wider than its header.
 
-    The blocks are shuffled once, while they are still compact text. All reshaping comes after that.
+    `only` is a condition on the `line`, which spares all others the splitting.
     """
-    return split_records(never_broadcast(cut_blocks(files)).join(wanted_blocks, BLOCK))
+    lines = blocks.selectExpr("* except (lines)", "posexplode(lines) as (line_index, line)")
+    records = computed_once(lines if only is None else lines.where(only), cells=split_cells("line"))
+    return records.selectExpr("*", f"{RECORD_NO} as record_no", "size(cells) > width as is_wide")

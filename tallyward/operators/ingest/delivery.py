@@ -1,126 +1,133 @@
 """A delivery of contest files, inspected once and then turned into result rows."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.common.numbering import total_before
-from tallyward.operators.common.relational import lookup, rows_absent_from
+from tallyward.operators.common.relational import lookup, never_broadcast, rows_absent_from
 from tallyward.operators.ingest import contest_files
-from tallyward.operators.ingest.contest_files import BLOCK, BLOCK_RECORDS, LOADABLE
-from tallyward.operators.ingest.reshape import OVERFLOW, conform_results, union_results, unpivot_records
-from tallyward.runtime import materialize, together
-from tallyward.schemas import CONTEST, TURNOUT_OPTIONS
+from tallyward.operators.ingest.contest_files import BLOCK, LOADABLE, RECORD_NO
+from tallyward.operators.ingest.reshape import OVERFLOW, conform_results, rejects_of_block, unpivot_records
+from tallyward.runtime import materialize
+from tallyward.schemas import CONTEST
 
 _CONTEST_FIELDS = [*CONTEST, "year", "election_date", "contest_name"]
-_ROWS_PER_RECORD = f"if(status = 'turnout', {len(TURNOUT_OPTIONS)}, option_count)"
-
-
-def rejected_rows(files: DataFrame) -> DataFrame:
-    """The rows of contest and turnout files that must not load, each with its reason."""
-    records = contest_files.split_records(contest_files.cut_blocks(files))
-    # A count needs ten digits to overflow, so all other records are spared the reshaping.
-    suspects = records.where("is_wide or line rlike '[0-9]{10}'")
-    return (
-        unpivot_records(suspects)
-        .where("reason is not null")
-        .select(*BLOCK, "line_index", "record_no", "option_no", "option_name", "reason")
-    )
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Files, a narrow row per file that says what it is, and the rare rows that must not load."""
+    """The `blocks` of the files, and a narrow `summary` of each, from which a load is planned and checked.
 
-    files: DataFrame
-    classified: DataFrame
-    rejects: DataFrame
+    A summary row holds its file's status, ids and catalog data, the block's line_count and rows_per_line,
+    and its rare `rejects`.
+    """
+
+    blocks: DataFrame
+    summary: DataFrame
 
     @classmethod
     def of(cls, files: DataFrame, elections: DataFrame) -> Self:
-        classified = contest_files.classify_files(files, elections)
-        return cls(files, contest_files.attach_contest_name(classified, elections), rejected_rows(files))
+        blocks = contest_files.cut_blocks(files)
+        measured = blocks.withColumns(
+            {
+                "line_count": F.size("lines"),
+                "rows_per_line": F.size("option_cells"),
+                "rejects": rejects_of_block(),
+            }
+        )
+        classified = contest_files.with_status(measured.drop("lines", *contest_files.LAYOUT), elections)
+        summary = contest_files.attach_contest_name(classified, elections)
+        return cls(blocks.select(*BLOCK, "lines", *contest_files.LAYOUT), summary)
 
     def inspected(self) -> Self:
-        """The same delivery with its findings computed now, for jobs that use them more than once."""
-        classified, rejects = together(
-            self.files.sparkSession, lambda: materialize(self.classified), lambda: materialize(self.rejects)
-        )
-        return replace(self, classified=classified, rejects=rejects)
+        """The same delivery with its summary computed now, for jobs that use it more than once."""
+        return replace(self, summary=materialize(self.summary))
 
     def of_elections(self, condition: Column) -> Self:
         """The part whose election_id meets `condition`. The other files are not parsed again."""
-        files = contest_files.path_ids(self.files).where(condition).select(*self.files.columns)
-        return replace(self, files=files, classified=self.classified.where(condition))
+        blocks = contest_files.path_ids(self.blocks).where(condition).select(*self.blocks.columns)
+        return replace(self, blocks=blocks, summary=self.summary.where(condition))
 
     def of_contests_in(self, results: DataFrame) -> Self:
         contests = results.select(*CONTEST).distinct()
-        return replace(self, classified=lookup(self.classified, contests, CONTEST, "left_semi"))
+        return replace(self, summary=lookup(self.summary, contests, CONTEST, "left_semi"))
 
     def of_contests_absent_from(self, results: DataFrame) -> Self:
-        return replace(self, classified=rows_absent_from(self.classified, results, CONTEST))
+        return replace(self, summary=rows_absent_from(self.summary, results, CONTEST))
 
     @property
     def loadable(self) -> DataFrame:
-        return self.classified.where(F.col("status").isin(LOADABLE))
+        """The summary of the contest and turnout files."""
+        return self.summary.where(F.col("status").isin(LOADABLE))
+
+    @cached_property
+    def fingerprint(self) -> int | None:
+        """A number that changes if loadable files come, go or change in size, and with them the ids."""
+        block = F.xxhash64(*BLOCK, "line_count", "rows_per_line", "rejects")
+        return self.loadable.agg(F.bit_xor(block)).first()[0]
+
+    def file_outcomes(self) -> DataFrame:
+        return contest_files.file_outcomes(self.summary.where("block_no = 0"))
 
     def quarantine(self) -> DataFrame:
         """file_path, record_no, option_name and reason of each file, record and row that does not load."""
-        bad_files = self.classified.where(~F.col("status").isin(LOADABLE))
-        is_overflow = F.col("reason") == OVERFLOW
-        bad_rows = self._rejects_of_loadable_files().where(is_overflow | (F.col("option_no") == 0))
-        option_name = F.when(is_overflow, F.col("option_name")).alias("option_name")
-        return union_results(
-            bad_rows.select("file_path", "record_no", option_name, "reason"),
-            bad_files.select("file_path", F.col("status").alias("reason")),
+        is_loadable, is_overflow = F.col("status").isin(LOADABLE), F.col("reason") == OVERFLOW
+        is_bad_file = ~is_loadable & (F.col("block_no") == 0)
+        # A wide record is rejected once per option, but reported only once.
+        is_reported = is_bad_file | is_overflow | (F.col("option_no") == 0)
+        return (
+            self.summary.select("*", F.inline_outer(F.when(is_loadable, F.col("rejects"))))
+            .where(is_reported)
+            .select(
+                "file_path",
+                F.expr(RECORD_NO).alias("record_no"),
+                F.when(is_overflow, F.col("option_name")).alias("option_name"),
+                F.coalesce("reason", "status").alias("reason"),
+            )
         )
 
     def row_count(self) -> int:
-        """How many rows have to load, worked out from file sizes without making the rows."""
-        offered = self.loadable.selectExpr(f"record_count * {_ROWS_PER_RECORD} as rows")
-        withheld = self._rejects_of_loadable_files().selectExpr("-1L as rows")
-        return offered.union(withheld).agg(F.sum("rows")).first()[0] or 0
+        """How many rows have to load, worked out from the summary without making the rows."""
+        rows = F.expr("bigint(line_count) * rows_per_line - size(rejects)")
+        return self.loadable.agg(F.sum(rows)).first()[0] or 0
 
     def rows(self) -> DataFrame:
         """The loadable rows without result_id, with their file's columns and their record_no."""
-        return self._rows_of(contest_files.loadable_blocks(self.classified))
+        return self._rows_of(self.loadable.drop("rejects"))
 
     def numbered_rows(self, first_id: int = 1) -> DataFrame:
         """The loadable rows with gap-free ids, by election, contest, file, option and record.
 
         The tall rows are never sorted or shuffled. The rows of one option in one block form a run of ids
-        whose start follows from the file sizes, so each task can number its own rows.
+        whose start follows from the summary, so each task can number its own rows.
         """
         run = F.get("runs", F.col("option_no"))
         line = F.col("line_index")
         skipped_before = F.array_position(F.sort_array(F.array_append(run.skipped, line)), line) - 1
-        result_id = run.first_id + line - F.when(F.isnull(run.skipped), 0).otherwise(skipped_before)
+        result_id = run.first_id + line - F.when(F.size(run.skipped) == 0, 0).otherwise(skipped_before)
         return conform_results(self._rows_of(self._id_runs(first_id)).withColumn("result_id", result_id))
 
-    def _rows_of(self, blocks: DataFrame) -> DataFrame:
-        rows = unpivot_records(contest_files.read_records(self.files, blocks))
-        return rows.where("reason is null").drop("reason")
-
-    def _rejects_of_loadable_files(self) -> DataFrame:
-        return lookup(self.rejects, self.loadable.select("file_path"), ["file_path"], "left_semi")
+    def _rows_of(self, wanted: DataFrame) -> DataFrame:
+        # The blocks are shuffled once, while they are still compact text. All reshaping comes after that.
+        records = contest_files.split_records(never_broadcast(self.blocks).join(wanted, BLOCK))
+        return unpivot_records(records)
 
     def _id_runs(self, first_id: int) -> DataFrame:
         """A row per block with `runs`: for each option, its first id and the lines that it skips."""
-        run = [*BLOCK, "option_no"]
-        skips = self.rejects.groupBy(*run).agg(F.collect_list("line_index").alias("skipped"))
-        lines = f"least(record_count - block_no * {BLOCK_RECORDS}L, {BLOCK_RECORDS})"
         runs = (
-            contest_files.loadable_blocks(self.classified)
-            .withColumn("option_no", F.explode(F.expr(f"sequence(0, {_ROWS_PER_RECORD} - 1)")))
-            .join(skips, run, "left")
-            .withColumn("ids", F.expr(f"{lines} - coalesce(array_size(skipped), 0)"))
-            .select(*_CONTEST_FIELDS, *run, "skipped", "ids")
+            self.loadable.selectExpr("*", "explode(sequence(0, rows_per_line - 1)) as option_no")
+            .selectExpr("*", "filter(rejects, reject -> reject.option_no = option_no).line_index as skipped")
+            .selectExpr(*_CONTEST_FIELDS, *BLOCK, "option_no", "skipped", "line_count - size(skipped) as ids")
         )
         id_order = [*CONTEST, "file_path", "option_no", "block_no"]
-        started = total_before(runs, id_order, "ids", "first_id", first_id)
         in_option_order = F.sort_array(F.collect_list(F.struct("option_no", "first_id", "skipped")))
-        return started.repartition(*BLOCK).groupBy(*BLOCK, *_CONTEST_FIELDS).agg(
-            in_option_order.alias("runs")
+        return (
+            total_before(runs, id_order, "ids", "first_id", first_id)
+            .repartition(*BLOCK)
+            .groupBy(*BLOCK, *_CONTEST_FIELDS)
+            .agg(in_option_order.alias("runs"))
         )

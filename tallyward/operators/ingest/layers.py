@@ -12,12 +12,13 @@ from tallyward.functions.json_text import is_json, quote_member_numbers, quote_n
 from tallyward.functions.shapes import GEOJSON_TYPES, all_points, if_shape, polygons_from_geojson
 from tallyward.functions.sweeps import crosses_itself
 from tallyward.functions.text import ID_DIGITS, ZERO_ID, is_digits, join_precinct_id
-from tallyward.operators.common.relational import computed_once, first_rows, lookup
+from tallyward.operators.common.relational import computed_once, fan_out, first_rows, lookup
 
 # The properties that may hold a feature's precinct id, best first. "ward+precinct" needs both.
 ID_FIELDS = ("precinct_id", "PRECINCT_ID", "ward+precinct", "precinct", "PRECINCT", "ID")
 
 FEATURE = ["file_path", "feature_position"]
+_FEATURES_PER_LOT = 256
 
 # GeoJSON is read one level at a time, so that an odd feature or geometry cannot spoil the others.
 _COLLECTION_SCHEMA = "type string, features array<string>"
@@ -86,8 +87,13 @@ def identified_features(layers: DataFrame) -> DataFrame:
 
 
 def with_shapes(features: DataFrame) -> DataFrame:
-    """Replace geometry by `polygons` as written, `shape`, is_multi, and shape_problem if it is no shape."""
-    typed = computed_once(features, parts=read_json("geometry", _GEOMETRY_SCHEMA))
+    """Replace geometry by `polygons` as written, `shape`, is_multi, and shape_problem if it is no shape.
+
+    Reading coordinates is the costly part, and one file may hold a whole vintage, so its features are first
+    dealt out to all tasks in lots.
+    """
+    lots = fan_out(features, "file_path", F.expr(f"feature_position div {_FEATURES_PER_LOT}"))
+    typed = computed_once(lots, parts=read_json("geometry", _GEOMETRY_SCHEMA))
     kind = F.col("parts.type")
     drawn = computed_once(typed, polygons=polygons_from_geojson(kind, F.col("parts.coordinates")))
     problem = (

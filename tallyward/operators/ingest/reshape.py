@@ -7,35 +7,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward import schemas
+from tallyward.functions.arrays import let
+from tallyward.functions.csv_text import split_cells
 from tallyward.functions.numbers import COUNT_PATTERN, PERCENT_PATTERN, clean_percent, clean_votes
 from tallyward.functions.text import blank_to_null
-from tallyward.operators.ingest.contest_files import loadable_blocks, read_records
+from tallyward.operators.common.relational import computed_once
+from tallyward.operators.ingest.contest_files import LOADABLE, cut_blocks, split_records, with_status
 
 WIDE_RECORD = "wide_record"
 OVERFLOW = "overflow"
 
+_REJECT = "struct<line_index int, option_no int, option_name string, reason string>"
+_WIDEST_PATTERN = 250
+
 
 def _cell(index: str) -> Column:
     return F.get("cells", F.col(index))
 
 
 def unpivot_records(records: DataFrame) -> DataFrame:
-    """A row per record and option, with cleaned counts. `reason` is null unless the row must not load.
+    """A row per record and option, with cleaned counts, apart from those that `rejects_of_block` lists.
 
     An option's percent comes from its own record, so repeated and missing precinct ids cannot misalign it.
     """
     place = {name: blank_to_null(_cell(f"{name}_at")) for name in ("precinct_id", "ward", "precinct")}
-    located = records.withColumns({**place, "total_votes": clean_votes(_cell("total_at"))})
-    rows = located.select("*", F.posexplode("option_cells").alias("option_no", "option")).withColumns(
-        {
-            "option_name": F.col("option.name"),
-            "option_votes": clean_votes(_cell("option.votes_at")),
-            "option_percent": clean_percent(_cell("option.percent_at")),
-        }
+    return (
+        computed_once(records.where("not is_wide"), **place, total_votes=clean_votes(_cell("total_at")))
+        .selectExpr("*", "posexplode(option_cells) as (option_no, option)")
+        .transform(computed_once, option_votes=clean_votes(_cell("option.votes_at")))
+        .where("total_votes is not null and option_votes is not null")
+        .withColumn("option_name", F.col("option.name"))
+        .withColumn("option_percent", clean_percent(_cell("option.percent_at")))
+        .drop("option_cells", "line", "cells", "option", "is_wide")
     )
-    overflows = F.expr("total_votes is null or option_votes is null")
-    reason = F.when(F.col("is_wide"), WIDE_RECORD).when(overflows, OVERFLOW)
-    return rows.withColumn("reason", reason).drop("option_cells", "line", "cells", "option", "is_wide")
+
+
+def rejects_of_block() -> Column:
+    """The rows of a block that must not load: an array of line_index, option_no, option_name and reason."""
+
+    def rejects_of_record(cells: Column, line_index: Column) -> Column:
+        def overflows(index: Column) -> Column:
+            return F.isnull(clean_votes(F.get(cells, index)))
+
+        def judge(option: Column, option_no: Column) -> Column:
+            has_overflow = overflows(F.col("total_at")) | overflows(option.votes_at)
+            reason = F.when(F.size(cells) > F.col("width"), WIDE_RECORD).when(has_overflow, OVERFLOW)
+            return F.struct(line_index, option_no, option["name"], reason).cast(_REJECT)
+
+        return F.filter(F.transform("option_cells", judge), lambda row: F.isnotnull(row.reason))
+
+    def rejects_of_line(line: Column, line_index: Column) -> Column:
+        # Only a line with ten digits in a row, or with a comma too many, is worth splitting.
+        commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+        is_suspect = (commas >= F.col("width")) | line.rlike("[0-9]{10}")
+        return F.when(is_suspect, let(split_cells(line), lambda cells: rejects_of_record(cells, line_index)))
+
+    return F.flatten(F.array_compact(F.transform("lines", rejects_of_line)))
 
 
 def conform_results(rows: DataFrame) -> DataFrame:
@@ -53,20 +80,19 @@ def union_results(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def lossy_cells(files: DataFrame, classified: DataFrame) -> DataFrame:
-    """Every cell that `unpivot_records` would not take as written, and every record that is too wide."""
-
-    def check(name: Column, index: Column, is_count: bool) -> Column:
-        return F.struct(name.alias("column_name"), index.alias("index"), F.lit(is_count).alias("is_count"))
-
-    checks = F.concat(
-        F.array(check(F.lit("total"), F.col("total_at"), True)),
-        F.transform("option_cells", lambda option: check(option["name"], option.votes_at, True)),
-        F.transform("option_cells", lambda option: check(option.percent_name, option.percent_at, False)),
-    )
+def lossy_cells(files: DataFrame, elections: DataFrame) -> DataFrame:
+    """Every cell of a loadable file that would not load as written, and every record that is too wide."""
+    checks = """concat(
+        array(struct('total' as column_name, total_at as index, true as is_count)),
+        transform(option_cells, o -> struct(o.name as column_name, o.votes_at as index, true as is_count)),
+        transform(option_cells, o ->
+            struct(o.percent_name as column_name, o.percent_at as index, false as is_count)))"""
+    blocks = computed_once(cut_blocks(files), clean_line=_clean_line_pattern())
+    records = split_records(blocks, only=~F.rlike("line", "clean_line")).drop("clean_line")
     cells = (
-        read_records(files, loadable_blocks(classified))
-        .select("*", F.inline_outer(F.when(~F.col("is_wide"), checks)))
+        with_status(records, elections)
+        .where(F.col("status").isin(LOADABLE))
+        .selectExpr("*", f"inline_outer(if(is_wide, null, {checks}))")
         .where("is_wide or index >= 0")
         .withColumn("cell", F.when(~F.col("is_wide"), F.coalesce(_cell("index"), F.lit(""))))
     )
@@ -83,3 +109,17 @@ def lossy_cells(files: DataFrame, classified: DataFrame) -> DataFrame:
     )
     findings = cells.select("file_path", "record_no", "column_name", "cell", problem.alias("problem"))
     return findings.where("problem is not null")
+
+
+def _clean_line_pattern() -> Column:
+    """A pattern for the lines of a block in which every count and every percent is a plain number."""
+
+    def cell_pattern(index: Column) -> Column:
+        is_count = (index == F.col("total_at")) | F.array_contains("option_cells.votes_at", index)
+        is_percent = F.array_contains("option_cells.percent_at", index)
+        return F.when(is_count, "[0-9]{1,9}+").when(is_percent, f"(?>{PERCENT_PATTERN})").otherwise('[^,"]*+')
+
+    cells = F.transform(F.expr("sequence(0, width - 1)"), cell_pattern)
+    line = F.concat(F.lit(r"\A"), F.array_join(cells, ","), F.lit(r"\z"))
+    # Matching nests a call per cell, so the lines of a wider file never count as clean and are all split.
+    return F.when(F.col("width") <= _WIDEST_PATTERN, line).otherwise("(?!)")

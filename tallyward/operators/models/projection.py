@@ -17,7 +17,7 @@ from tallyward.operators.analysis.reports import (
 )
 from tallyward.operators.analysis.tallies import located_vote_rows
 from tallyward.operators.common.numbering import rank_within
-from tallyward.operators.common.relational import keep_first, lookup
+from tallyward.operators.common.relational import keep_first, lookup, rows_present_in
 from tallyward.operators.models.axes import axes
 from tallyward.operators.models.profiles import MIN_PRECINCTS
 from tallyward.runtime import materialize, together
@@ -82,9 +82,9 @@ def _benchmarks(reporting: DataFrame, past: DataFrame) -> DataFrame:
 def _with_past_voting(reporting: DataFrame, past: DataFrame, results: DataFrame) -> DataFrame:
     """Add each precinct's `size` in the benchmark election, and as leanings x and y its principal scores."""
     benchmarks = materialize(_benchmarks(reporting, past))
-    needed = benchmarks.selectExpr("benchmark as election_id").distinct()
+    needed = benchmarks.selectExpr("benchmark as election_id")
     votes = located_vote_rows(results).select(*RESULT_KEY, "option_votes")
-    leanings = axes(materialize(lookup(votes, needed, ["election_id"], "left_semi")))
+    leanings = axes(materialize(rows_present_in(votes, needed)))
     known = past.join(leanings, ELECTION_PRECINCT, "left").selectExpr(
         "election_id as benchmark", "precinct_id", "size", "score_1 as x", "score_2 as y"
     )

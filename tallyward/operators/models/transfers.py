@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.analysis.runoffs import FIRST, PAIR, RUNOFF, match_runoffs, prefixed
 from tallyward.operators.analysis.tallies import located_vote_rows, option_totals
-from tallyward.operators.common.relational import computed_once, fan_out, lookup
+from tallyward.operators.common.relational import computed_once, fan_out, lookup, rows_present_in
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST, CONTEST_PRECINCT
 
@@ -53,8 +53,8 @@ def vote_transfers(results: DataFrame, min_precincts: int = 10) -> DataFrame:
 
 def _votes_in_both(results: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per pair and shared precinct, `votes`: those of each first-round option, then of both finalists."""
-    contests = pairs.select(*FIRST).union(pairs.select(*RUNOFF)).toDF(*CONTEST).distinct()
-    rows = lookup(located_vote_rows(results), contests, CONTEST, "left_semi")
+    contests = pairs.select(*FIRST).union(pairs.select(*RUNOFF)).toDF(*CONTEST)
+    rows = rows_present_in(located_vote_rows(results), contests)
     tally = F.map_from_entries(F.collect_list(F.struct("option_name", "votes"))).alias("tally")
     tallies = materialize(option_totals(rows, CONTEST_PRECINCT).groupBy(*CONTEST_PRECINCT).agg(tally))
 

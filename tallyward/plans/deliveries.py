@@ -39,8 +39,7 @@ def lossy_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     header.
     """
     archive = Archive(spark, data_dir)
-    files = archive.contest_files()
-    return reshape.lossy_cells(files, contest_files.classify_files(files, archive.elections()))
+    return reshape.lossy_cells(archive.contest_files(), archive.elections())
 
 
 def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

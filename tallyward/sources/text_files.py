@@ -13,6 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.operators.common.relational import fan_out
 from tallyward.sources.folders import Folder
 
 Frame = tuple[str, str, str]
@@ -95,7 +96,7 @@ def write_text_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME) -> i
 
     refusal = F.raise_error(F.concat(F.lit("Refusing to write outside the output folder: "), "file_path"))
     checked_path = F.when(stays_inside("file_path"), F.col("file_path")).otherwise(refusal)
-    in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", "piece_no")
+    in_order = fan_out(pieces, "file_path").sortWithinPartitions("file_path", "piece_no")
     counts = in_order.select(checked_path.alias("file_path"), F.col("text").cast("binary")).mapInArrow(
         write_partition, "files bigint"
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.operators.common import groups, numbering
+from tallyward.operators.common import groups, numbering, relational
 from tallyward.operators.common.components import component_labels
 from tallyward.operators.common.relational import lookup
 from tallyward.operators.geography.spatial import join_boxes
@@ -166,3 +166,11 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark):
         joined = lookup(facts, facts.groupBy("key").agg(F.count("*").alias("size")), ["key"])
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("most_keys", "is_broadcast"), [(2, True), (1, False)])
+def test_wanted_keys_are_broadcast_only_if_they_are_few(spark, rows, monkeypatch, most_keys, is_broadcast):
+    monkeypatch.setattr(relational, "MOST_BROADCAST_KEYS", most_keys)
+    found = relational.rows_present_in(rows, spark.createDataFrame([(0,), (0,), (None,)], "team int"))
+    assert ("Broadcast" in plan_of(found)) == is_broadcast
+    assert_same_rows(found, GROUPS[0] + GROUPS[None])

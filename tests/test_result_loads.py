@@ -9,8 +9,8 @@ from tallyward.loads import results as loads
 from tallyward.operators.ingest.contest_files import BLOCK_RECORDS
 from tallyward.operators.ingest.delivery import Delivery
 from tallyward.operators.ingest.keying import key_files
-from tallyward.plans import catalog, full_build, result_loads, result_loads_sql
 from tallyward.plans import boundary_loads as boundary_jobs
+from tallyward.plans import catalog, deliveries, full_build, result_loads, result_loads_sql
 from tallyward.plans.common_sql import boundary_in_force
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
@@ -115,6 +115,24 @@ def test_a_resumed_load_equals_an_unbroken_one(spark, build, out, monkeypatch):
     assert Database(spark, out).results.version == finished.version
 
 
+def test_a_load_is_not_resumed_with_other_files(spark, build, out):
+    before, after = (
+        delivery_of(spark, build(election_catalog=CATALOG, contest_files=texts))
+        for texts in (files(), files(e1_1=LEVY))
+    )
+    loads.load_next_batch(Database(spark, out), before, batches=2)
+    with pytest.raises(ValidationError, match="other files"):
+        loads.load_next_batch(Database(spark, out), after, batches=2)
+
+
+def test_a_file_with_thousands_of_columns_is_audited_like_any_other(spark, build):
+    names = ["precinct_id", *(f"Write-in {number}" for number in range(3000))]
+    text = "\n".join(",".join(cells) for cells in (names, ["1"] * 3001, ["1"] * 3000 + ["1.5"]))
+    archive = build(election_catalog=CATALOG, contest_files=files(e1_1=text))
+    found = deliveries.lossy_cell_audit(spark, archive)
+    assert tuples(found) == [("output/1/1.csv", 2, "Write-in 2999", "1.5", "altered")]
+
+
 @pytest.fixture
 def recount(build):
     stored = result_rows((1, 1, "09021", "Yes", 1), (1, 1, "09021", "Yes", 2), (1, 1, None, "Yes", 3))
