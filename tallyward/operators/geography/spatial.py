@@ -153,14 +153,12 @@ def join_boxes(left: DataFrame, right: DataFrame, boxes: tuple[str, str], keys:
         return F.expr(f"{begins} <= {ends} and _{axis} = {_cell(begins)}")
 
     cell = ["_x", "_y", "_size", "_left_is_larger"]
-    pairs = lookup(
-        _in_cells(left, left_box, left_grids),
-        never_broadcast(_in_cells(right, right_box, right_grids)),
-        [*cell, *keys],
-        "inner",
-        where=meet_in_this_cell("x") & meet_in_this_cell("y"),
-    )
-    return pairs.drop(*cell)
+    # One number sorts much faster than the columns that it stands for.
+    cell_id = F.xxhash64(*cell, *keys)
+    left_cells = _in_cells(left, left_box, left_grids).withColumn("_cell", cell_id)
+    right_cells = _in_cells(right, right_box, right_grids).withColumn("_cell", cell_id).drop(*cell, *keys)
+    pairs = left_cells.join(never_broadcast(right_cells), "_cell")
+    return pairs.where(meet_in_this_cell("x") & meet_in_this_cell("y")).drop("_cell", *cell)
 
 
 def shapes_containing(points: DataFrame, shapes: DataFrame, keys: list[str]) -> DataFrame:

@@ -88,9 +88,12 @@ def _fit_rates(moments: np.ndarray, sweeps: int = 5000) -> tuple[np.ndarray, flo
     size = np.sqrt(np.maximum(np.diag(gram), 1))
     step = 1 / (size**2 * max(np.linalg.eigvalsh(gram / np.outer(size, size))[-1], 1))[:, None]
     rates = ahead = np.zeros_like(target)
-    for sweep in range(sweeps):
+    streak = 0
+    for _ in range(sweeps):
         moved = _nearest_feasible(ahead - step * (gram @ ahead - target))
-        rates, ahead = moved, moved + sweep / (sweep + 3) * (moved - rates)
+        # Momentum builds up with each step downhill, and is dropped once it has overshot.
+        streak = streak + 1 if np.vdot((moved - ahead) / step, moved - rates) >= 0 else 0
+        rates, ahead = moved, moved + streak / (streak + 3) * (moved - rates)
         slope = gram @ rates - target
         error = max(total + np.vdot(rates, slope - target), 0)
         duality_gap = 2 * (np.vdot(slope, rates) - slope.min(1, initial=0).sum())

@@ -13,9 +13,10 @@ from tallyward.sources import native
 from tallyward.sources.catalog_json import scan_catalog
 from tallyward.sources.database import Database
 from tallyward.sources.folders import Folder
+from tallyward.sources.large_files import scan_csv_files
 from tallyward.sources.replay import replay
 from tallyward.sources.tables import no_rows
-from tallyward.sources.text_files import scan_text_files, watch_text_files
+from tallyward.sources.text_files import watch_text_files
 
 
 class Input(NamedTuple):
@@ -33,8 +34,8 @@ INPUTS = {
         schemas.CATALOG_PATCHES, partial(native.scan_list, schema=schemas.CATALOG_PATCHES), ".csv"
     ),
     "election_pages": Input(schemas.ELECTION_PAGES, native.scan_pages),
-    "contest_files": Input(schemas.CONTEST_FILES, scan_text_files),
-    "raw_contest_files": Input(schemas.RAW_CONTEST_FILES, scan_text_files),
+    "contest_files": Input(schemas.CONTEST_FILES, scan_csv_files),
+    "raw_contest_files": Input(schemas.RAW_CONTEST_FILES, scan_csv_files),
     "boundary_layers": Input(schemas.BOUNDARY_LAYERS, native.scan_layers),
     "turnout_sheet": Input(schemas.TURNOUT_SHEET, native.scan_turnout_csv, ".csv"),
     "precinct_reports": Input(schemas.PRECINCT_REPORTS, native.scan_reports),

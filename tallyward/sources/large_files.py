@@ -1,0 +1,58 @@
+"""Files that are too large for one task, read line by line and presented as several complete files.
+
+Many tasks share the reading of such a file. Everything downstream then sees only its parts, `11.000000.csv`,
+`11.000001.csv` and so on, which sort in the order of their lines.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyward.operators.common.numbering import rank_within
+from tallyward.operators.common.relational import lookup
+from tallyward.sources.text_files import scan_lines, scan_text_files
+
+LARGEST_WHOLE_FILE = 64 * 2**20
+RECORDS_PER_PART = 50_000
+FEATURES_PER_PART = 2_000
+
+
+def scan_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """As `scan_text_files`, but a large file comes in parts that each repeat its header."""
+    small = scan_text_files(spark, root, at_most_bytes=LARGEST_WHOLE_FILE)
+    lines = scan_lines(spark, root, above_bytes=LARGEST_WHOLE_FILE)
+    if lines.isEmpty():
+        return small
+    numbered = _numbered(lines)
+    headers = numbered.where("line_no = 1").selectExpr("file_path", "line as header")
+    parts = lookup(_parts(numbered.where("line_no > 1"), RECORDS_PER_PART), headers, ["file_path"])
+    return small.union(_as_files(parts, F.concat_ws("\n", "header", "lines")))
+
+
+def scan_feature_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame | None:
+    """Files with one GeoJSON feature per line, as FeatureCollections; None if there are none.
+
+    `source_path` names the file that each part came from.
+    """
+    lines = scan_lines(spark, root, pattern)
+    if lines.isEmpty():
+        return None
+    features = F.array_join("lines", ",")
+    collection = F.concat(F.lit('{"type":"FeatureCollection","features":['), features, F.lit("]}"))
+    parts = _parts(_numbered(lines), FEATURES_PER_PART)
+    return _as_files(parts, collection, F.col("file_path").alias("source_path"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return rank_within(lines, ["file_path"], ["split_start", "place"], "line_no", "line_count")
+
+
+def _parts(numbered: DataFrame, lines_per_part: int) -> DataFrame:
+    """The `lines` of each file in parts of equal size, so that no part is a few stray lines."""
+    part = F.expr(f"(line_no - 1) * ceil(line_count / {lines_per_part}) div line_count").alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line"))).line.alias("lines")
+    return numbered.groupBy("file_path", "modified_at", part).agg(in_order)
+
+
+def _as_files(parts: DataFrame, text: Column, *also: Column) -> DataFrame:
+    path = F.regexp_replace("file_path", r"\.[^./]*\z", F.format_string(".%06d$0", "part"))
+    return parts.select(path.alias("file_path"), "modified_at", text.alias("file_text"), *also)

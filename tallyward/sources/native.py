@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyward import schemas
 from tallyward.sources.folders import Folder
+from tallyward.sources.large_files import scan_feature_lines
 from tallyward.sources.tables import no_rows
 from tallyward.sources.text_files import ANY_FILE_AGE, scan_text_files
 
@@ -20,13 +21,19 @@ def scan_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def scan_layers(spark: SparkSession, root: str) -> DataFrame:
     """Every GeoJSON file under `root`, with its years if `vintages.csv` there lists it.
 
-    A listed file that is missing has no text, and so counts as unreadable.
+    A listed file that is missing has no text, and so counts as unreadable. A `.geojsonl` file has one
+    feature per line and may be of any size.
     """
     if Folder(spark, root).has(LAYER_YEARS_FILE):
         years = scan_list(spark, f"{root}/{LAYER_YEARS_FILE}", schemas.LAYER_YEARS)
     else:
         years = no_rows(spark, schemas.LAYER_YEARS)
-    return years.join(scan_text_files(spark, root, "*json").drop("modified_at"), "file_path", "full")
+    files = scan_text_files(spark, root, "*json").withColumn("source_path", F.col("file_path"))
+    if (parts := scan_feature_lines(spark, root, "*.geojsonl")) is not None:
+        files = files.union(parts)
+    return files.join(years.withColumnRenamed("file_path", "source_path"), "source_path", "full").selectExpr(
+        "coalesce(file_path, source_path) as file_path", "valid_from_year", "valid_to_year", "file_text"
+    )
 
 
 def scan_pages(spark: SparkSession, root: str) -> DataFrame:

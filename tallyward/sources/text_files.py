@@ -25,19 +25,38 @@ ANY_FILE_AGE = "36500d"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def scan_text_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def scan_text_files(
+    spark: SparkSession, root: str, pattern: str = "*", at_most_bytes: int | None = None
+) -> DataFrame:
     """file_path (relative to `root`), modified_at and file_text of every file whose name fits `pattern`."""
     found = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    file_path = _relative_path(spark, root)
     # Spark lists zero-byte files but does not scan them, and an audit has to account for those too.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    listed = listed.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
-    file_path = _relative_path(spark, root)
-    empty = listed.select(file_path).join(found.select(file_path), "file_path", "left_anti")
-    return _as_text(found, file_path).unionByName(
+    paths = listed.select(_path_of("uri")).select(file_path)
+    empty = paths.join(found.select(file_path), "file_path", "left_anti")
+    wanted = found if at_most_bytes is None else found.where(F.col("length") <= at_most_bytes)
+    return _as_text(wanted, file_path).unionByName(
         empty.withColumn("file_text", F.lit("")), allowMissingColumns=True
     )
 
 
+def scan_lines(spark: SparkSession, root: str, pattern: str = "*", above_bytes: int = 0) -> DataFrame:
+    """file_path, modified_at and each non-empty `line` of the files, ordered by split_start and `place`."""
+    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return (
+        lines.where((F.col("_metadata.file_size") > above_bytes) & (F.col("value") != ""))
+        .select("value", "_metadata", _path_of("_metadata.file_path"))
+        .select(
+            _relative_path(spark, root),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.make_valid_utf8("value").alias("line"),
+        )
+    )
+
+
 def watch_text_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of non-empty files that arrive under `root`, with the columns of `scan_text_files`."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
@@ -47,6 +66,10 @@ def watch_text_files(spark: SparkSession, root: str, files_per_batch: int | None
     return _as_text(arriving, _relative_path(spark, root))
 
 
+def _path_of(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
 def _relative_path(spark: SparkSession, root: str) -> Column:
     absolute = F.regexp_replace("path", r"\A[^:/]+:(?://[^/]*)?", "")
     return F.substr(absolute, F.lit(len(Folder(spark, root).plain_path.rstrip("/")) + 2)).alias("file_path")

@@ -2,7 +2,7 @@
 
 import io
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 
 from pyspark import inheritable_thread_target
 
@@ -18,6 +18,19 @@ def run_selected(request, spark, run) -> dict[str, Future]:
         return {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in sorted(names)}
 
 
+@contextmanager
+def settings(spark, values):
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(rows) -> str:
     """The physical plan of a DataFrame, as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -2,7 +2,6 @@
 
 import random
 import statistics
-from contextlib import contextmanager
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -15,19 +14,7 @@ from tallyward.operators.common.relational import lookup
 from tallyward.operators.geography.spatial import join_boxes
 from tests.support.archives import assert_same_rows, grouped, tuples
 from tests.support.geometry import components
-from tests.support.jobs import plan_of
-
-
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+from tests.support.jobs import plan_of, settings
 
 
 @pytest.fixture(autouse=True)
