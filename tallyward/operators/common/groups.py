@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.operators.common.relational import fan_out
+from tallyward.runtime import materialize
 
 HOT_ROWS_SETTING = "spark.tallyward.hotGroupRows"
 DEFAULT_HOT_ROWS = 200_000
 
+# Up to this many hot groups are told apart by a filter, and more by a join.
 _MOST_LISTED = 1000
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -32,8 +34,7 @@ def by_group_size(
     """The result of `ordinary` for the groups that fit into one task, and of `hot` for all others.
 
     Both must compute the same thing. `ordinary` may gather a group whole, which takes a single shuffle,
-    while `hot` has to cope with groups of any size. Sizes are counted when this is called. If there are too
-    many hot groups to list them, `hot` gets every group.
+    while `hot` has to cope with groups of any size. Sizes are counted when this is called.
 
     Where `rows` are costly sums, their groups can be `counted_in` the rows that they were summed from.
     """
@@ -44,10 +45,12 @@ def by_group_size(
     hot_keys = [row.key for row in oversized.orderBy("key").take(_MOST_LISTED + 1)]
     if not hot_keys:
         return ordinary(rows)
-    if len(hot_keys) > _MOST_LISTED:
-        return hot(rows)
-    is_hot = key.isin(hot_keys)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    if len(hot_keys) <= _MOST_LISTED:
+        is_hot = key.isin(hot_keys)
+        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    listed = materialize(oversized.selectExpr("key as _hot_key"))
+    small, large = (rows.join(listed, key == F.col("_hot_key"), how) for how in ("left_anti", "left_semi"))
+    return ordinary(small).unionByName(hot(large))
 
 
 def map_whole_groups(

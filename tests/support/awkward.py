@@ -25,9 +25,8 @@ NAMES = [
     "ﬀ x",
     "",
 ]
-CELLS = [
-    "0", "7", "007", "120", "", "n/a", "1,204", "45.6%", " 3", "-5", ".5", "12.", "2147483647", "2147483648"
-]
+CELLS = ["0", "7", "007", "120", "", "n/a", "1,204", "45.6%", " 3", "-5", ".5", "12."]
+CELLS += [str(2**31 - 1), str(2**31)]
 
 
 def tables() -> dict[str, list[tuple]]:
@@ -116,9 +115,9 @@ def _contest_files(rng):
                 rng.choice(["90001", "90002", "9001", ""] if name == "precinct_id" else CELLS)
                 for name in header
             ]
-            rows += [
-                (row + ["1"])[: len(row) + rng.choice([0, 0, 0, 0, -1, 1])]
-            ] + [[]] * (rng.random() < 0.1)
+            rows.append([*row, "1"][: len(row) + rng.choice([0, 0, 0, 0, -1, 1])])
+            if rng.random() < 0.1:
+                rows.append([])
         text = _csv(rows, rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         files.append((f"output/{folder}/{stem}.csv", rng.choice(["", "\ufeff", "\n"]) + text))
     good = "precinct_id,Yes\n90001,4"
@@ -169,15 +168,13 @@ def _results(rng):
                 ]
                 for name, cast in zip(options, votes):
                     percent = rarely(round(100 * cast / (sum(votes) or 1), 2), 0.0, 2.675, float("nan"))
-                    place = (
-                        precinct_id, rarely((precinct_id or "90")[:2], None, "9", 'a"b'), rarely("1", None)
-                    )
+                    ward = rarely((precinct_id or "90")[:2], None, "9", 'a"b')
+                    place = (precinct_id, ward, rarely("1", None))
                     about = (rarely(year, None), rarely(date, None, "1/5/12"), election, contest)
                     race = rarely(f"Race {contest}", None, "A race")
                     for _ in range(rng.choice([0, 1, 1, 1]) if contest == 0 else rarely(1, 0, 2, 3)):
-                        rows.append(
-                            (next(ids), *about, race, *place, rarely(sum(votes), 0), name, cast, percent)
-                        )
+                        total = rarely(sum(votes), 0)
+                        rows.append((next(ids), *about, race, *place, total, name, cast, percent))
     return rows
 
 
@@ -207,9 +204,11 @@ def _boundaries():
         ("GEN902", 2022, None, wkt([box(0, 84.9, side, side)])),
     ]
     damaged = [
-        "", "POLYGON EMPTY", "POINT (1 2)", "POLYGON ((0 0, 1 0, 1 1, 0 1))", "POLYGON ((0 0, 1 0, 0 0))"
-    ]
-    damaged += [
+        "",
+        "POLYGON EMPTY",
+        "POINT (1 2)",
+        "POLYGON ((0 0, 1 0, 1 1, 0 1))",
+        "POLYGON ((0 0, 1 0, 0 0))",
         "POLYGON ((0 0, 1 0, 1 1, 0 0)",
         "POLYGON ((0 0 0, 1 0 0, 1 1 0, 0 0 0))",
         "POLYGON ((0 0, 1 0, 1 1, 0 0)) x",
@@ -278,12 +277,9 @@ def _layers():
 
 
 def _sheet():
-    shapes = [
-        [box(10.01, 40.01, 0.1, 0.1)], [box(20.3, 20.3, 0.1, 0.1)], [box(60, 60)], [box(30, 30, 0.1, 0.1)]
-    ]
-    outlines = [
-        *map(wkt, shapes), wkt(shapes[0]), wkt([[(5, 5), (6, 6), (7, 7), (5, 5)]]), "POINT (1 2)", None
-    ]
+    outlines = [wkt([box(x, y, 0.1, 0.1)]) for x, y in [(10.01, 40.01), (20.3, 20.3), (30, 30)]]
+    flat = [(5, 5), (6, 6), (7, 7), (5, 5)]
+    outlines += [outlines[0], wkt([box(60, 60)]), wkt([flat]), "POINT (1 2)", None]
     return [
         ("90-1", label, "90", "1", "10", "5", "50", "1", "1", text)
         for text in outlines

@@ -1,33 +1,47 @@
 """Turnout and vote shares of an archive, as plain dictionaries."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from operator import itemgetter
 
 import numpy as np
 
 from tallyward.plans.common_sql import PRECINCT_VOTES, TURNOUTS
-from tests.support.archives import grouped, query, tuples
+from tests.support.archives import grouped, query, read, tuples
 
 
 def result_rows(*rows, year=2020):
     """Rows of the results table from (election_id, contest_id, precinct_id, option_name, option_votes)."""
-    return [
-        (
-            number,
-            year,
-            f"3/{election % 28 + 1}/{year}",
-            election,
-            contest,
-            "Mayor",
-            precinct,
-            "1",
-            "1",
-            0,
-            name,
-            votes,
-            0.0,
-        )
-        for number, (election, contest, precinct, name, votes) in enumerate(rows, 1)
-    ]
+    table = []
+    for number, (election, contest, precinct, name, votes) in enumerate(rows, 1):
+        about = (year, f"3/{election % 28 + 1}/{year}", election, contest, "Mayor")
+        table.append((number, *about, precinct, "1", "1", 0, name, votes, 0.0))
+    return table
+
+
+def vote_rows(archive) -> list[dict]:
+    results = read(archive, "election_results")
+    return [row for row in results if row["option_name"] not in ("registered", "ballots")]
+
+
+def rows_by_precinct(archive) -> dict[tuple, list[dict]]:
+    """The vote rows of each election, contest and precinct."""
+    return grouped(vote_rows(archive), itemgetter("election_id", "contest_id", "precinct_id"))
+
+
+def tally(rows: list[dict]) -> Counter:
+    votes = Counter()
+    for row in rows:
+        votes[row["option_name"]] += row["option_votes"]
+    return votes
+
+
+def sole_winner(votes: Counter) -> str | None:
+    (leader, top), *others = votes.most_common()
+    return leader if top > max([0, *(cast for _, cast in others)]) else None
+
+
+def latest_year(rows: list[dict]) -> int | None:
+    return max((row["year"] for row in rows if row["year"] is not None), default=None)
 
 
 def turnouts(archive) -> dict[int, dict[str, float]]:

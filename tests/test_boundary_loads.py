@@ -1,10 +1,11 @@
-"""Loading, reloading and rebuilding the boundary table, and loading the turnout sheet."""
+"""The boundary table and the turnout sheet. All damaged files and cells here are made up for the tests."""
 
 import json
 import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import count, islice
+from itertools import islice
+from operator import itemgetter
 
 import pytest
 
@@ -21,9 +22,7 @@ from tests.support.geometry import Map, box, feature, from_geojson, from_wkt, la
 
 def delivered_features(archive):
     """Each readable file's row and features, in loading order."""
-    for row in sorted(
-        read(archive, "boundary_layers"), key=lambda row: (row["valid_from_year"], row["file_path"])
-    ):
+    for row in sorted(read(archive, "boundary_layers"), key=itemgetter("valid_from_year", "file_path")):
         try:
             features = json.loads(row["file_text"])["features"]
         except (KeyError, TypeError, ValueError):
@@ -60,11 +59,9 @@ def test_load_replaces_delivered_vintages_and_keeps_the_others(spark, archive, o
         tuple(row.values()) for row in stored.rows.values() if row["valid_from_year"] not in tallies
     )
     assert [row[:5] for row in found[: len(kept)]] == kept
-    assert [(*row[:4], from_wkt(row[4])) for row in found[len(kept) :]] == [
-        (number, key, year, *rest) for number, ((year, key), rest) in zip(
-            count(max(stored.rows) + 1), new.items()
-        )
-    ]
+    numbered = enumerate(new.items(), max(stored.rows) + 1)
+    added = [(number, key, year, *rest) for number, ((year, key), rest) in numbered]
+    assert [(*row[:4], from_wkt(row[4])) for row in found[len(kept) :]] == added
     assert all(row[5] == (from_wkt(row[4]) and len(geometry.points(from_wkt(row[4])))) for row in found)
 
     repairs = [
@@ -106,9 +103,8 @@ def test_shape_audit(spark, archive):
         for file, features in delivered_features(archive)
         for position, item in enumerate(features, 1)
     ]
-    assert_same_rows(
-        boundary_checks.boundary_shape_audit(spark, archive), [row for row in expected if row[2]]
-    )
+    found = boundary_checks.boundary_shape_audit(spark, archive)
+    assert_same_rows(found, [row for row in expected if row[2]])
 
 
 def test_numbers_in_properties_read_as_written_and_odd_features_spoil_nothing(spark, build):
@@ -121,9 +117,8 @@ def test_numbers_in_properties_read_as_written_and_odd_features_spoil_nothing(sp
 
 
 def squares(year, *ids):
-    return f"{year}.geojson", year, None, layer(
-        *(feature({"ID": key}, box(x, 0)) for x, key in enumerate(ids))
-    )
+    features = [feature({"ID": key}, box(x, 0)) for x, key in enumerate(ids)]
+    return f"{year}.geojson", year, None, layer(*features)
 
 
 STORED = [
@@ -139,11 +134,9 @@ def ids_of(rows):
 
 def test_first_load_repairs_ids_in_file_order_and_a_reload_renumbers(spark, build, out):
     no_shape = ("x.geojson", 2030, None, layer(feature({"ID": "1"})))
-    archive = build(
-        boundary_layers=[
-            squares(2014, "", 0, "01001", None, "00000", "01001"), no_shape, ("y.geojson", 2030, None, "{")
-        ]
-    )
+    cut_off = ("y.geojson", 2030, None, "{")
+    odd_ids = squares(2014, "", 0, "01001", None, "00000", "01001")
+    archive = build(boundary_layers=[odd_ids, no_shape, cut_off])
     names = ["GEN001", "ZERO001", "01001", "GEN002", "ZERO002"]
     for first_id in (1, 6):
         loaded = boundary_loads.load_precinct_boundaries(spark, archive, out)
@@ -170,9 +163,8 @@ def test_a_stopped_load_leaves_other_vintages_alone_and_a_restart_finishes_them(
     assert ids_of(Database(spark, out).boundaries.read()) == [(5, "old", 2022), *replaced]
 
     assert ids_of(boundary_loads.load_precinct_boundaries(spark, folder, out)) == [*replaced, (12, "c", 2022)]
-    counts = Database(spark, out).table("vintage_counts").read().select(
-        "year_range", "precinct_count", "zero_id_count"
-    )
+    report = Database(spark, out).table("vintage_counts").read()
+    counts = report.select("year_range", "precinct_count", "zero_id_count")
     assert_same_rows(counts, [("2010-2013", 1, 1), ("2014-present", 2, 0), ("2022-present", 1, 0)])
 
 
@@ -208,9 +200,8 @@ def check_turnout_table(spark, archive, out):
     extract, database = [(row[3], row[4], row[9], row[5]) for row in expected], Database(spark, out)
     assert_same_rows(database.table("turnout_map").read(), extract)
     assert_same_rows(boundary_loads.turnout_map_extract(spark, archive), extract)
-    assert database.table("turnout_geometry_failures").read().count() == sum(
-        row[5] is None for row in expected
-    )
+    failures = database.table("turnout_geometry_failures").read()
+    assert failures.count() == sum(row[5] is None for row in expected)
 
 
 def test_turnout_table(spark, archive, out):
@@ -218,33 +209,23 @@ def test_turnout_table(spark, archive, out):
 
 
 def test_odd_numbers_never_fail_the_turnout_table(spark, build, out):
-    cells = [
-        "12.0",
-        "12.7",
-        "2.5",
-        "-2.5",
-        " +.5 ",
-        "5.",
-        "1e3",
-        "1E-400",
-        "0e400",
-        "1e400",
-        "2147483647.49",
-        "2147483647.5",
-    ]
-    cells += [
-        "-2147483648.4",
-        "2.49999999999999999999",
-        "n/a",
-        "1,204",
-        "45.6%",
-        "",
-        "NaN",
-        "Infinity",
-        "1d",
-        "0x10",
-        "\t1",
-        "1\n",
-        "١",
+    fractions = ["12.0", "12.7", "2.5", "-2.5", " +.5 ", "5.", "2.49999999999999999999"]
+    extremes = ["1e3", "1E-400", "0e400", "1e400", "2147483647.49", "2147483647.5", "-2147483648.4"]
+    no_numbers = ["n/a", "1,204", "45.6%", "", "NaN", "Infinity", "1d", "0x10", "\t1", "1\n", "١"]
+    sheet = [(*[cell] * 9, None) for cell in fractions + extremes + no_numbers]
+    check_turnout_table(spark, build(turnout_sheet=sheet), out)
+
+
+def test_the_sheet_audit_names_each_kind_of_problem(spark, build):
+    row = ("1-2", "01002", " ", "2.5", "10", "12", "12.0", "1,204", "3e9", None)
+    overflowing = ("1-3", "01003", "3e9", "3.0", "0", "12", "50", "1.5", "1.5", None)
+    found = boundary_loads.turnout_sheet_audit(spark, build(turnout_sheet=[row, overflowing]))
+    expected = [
+        ("ward", " ", "empty"),
+        ("precinct", "2.5", "rounded"),
+        ("ballots_cast", "12", "exceeds_voters"),
+        ("turnout", "12.0", "mismatch"),
+        ("shape_leng", "1,204", "not_a_number"),
+        ("ward", "3e9", "overflow"),
     ]
-    check_turnout_table(spark, build(turnout_sheet=[(*[cell] * 9, None) for cell in cells]), out)
+    assert_same_rows(found.select("column_name", "cell", "problem"), expected)

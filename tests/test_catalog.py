@@ -1,6 +1,8 @@
 """Building and correcting the catalog. The pages, damaged ones included, are made up for the tests."""
 
 import json
+import random
+from html import escape
 from pathlib import Path
 
 from tallyward.operators.ingest.catalog import apply_patches, flatten
@@ -47,6 +49,33 @@ def test_pages_are_read_as_a_browser_reads_them(spark, build, out):
     assert_same_rows(found, flat)
 
 
+def messy_page(races, rng):
+    """A page that lists `races`, with a random choice of case, quotes, end tags and distractions."""
+    parts = []
+    for key, name in races.items():
+        tag, quote = rng.choice(["option", "OPTION", "Option"]), rng.choice(['"', "'", ""])
+        parts += [
+            rng.choice(["", f"<option value={key}>Stale name", "<!-- <option value=99>Withdrawn -->"]),
+            f"<{tag} value={quote}{key}{quote}>  {escape(name)}",
+            rng.choice(["", "</b>", " \r\n(vote for one)"]),
+            rng.choice(["", f"</{tag}>"]),
+        ]
+    wards = "<select id=ward><option value=1>Ward 1</select>"
+    return f"<p>Results<p><form>{wards}<select id=race>{''.join(parts)}</select>{wards}"
+
+
+def test_races_survive_being_written_as_messy_pages(spark, build, out):
+    rng = random.Random(6)
+    names = ["Mayor", "Parks & <Trails>", 'The "Levy"', "Clerk's Office", "Émile Ó", "𝒵 &amp; Co"]
+    races = {
+        str(election): {str(key): rng.choice(names) for key in rng.sample(range(1, 50), rng.randint(0, 8))}
+        for election in range(60)
+    }
+    pages = [(key, "2020 General - 1/2/20", messy_page(listed, rng)) for key, listed in races.items()]
+    build_election_catalog(spark, build(election_pages=pages), out)
+    assert {key: entry["races"] for key, entry in published(spark, out).items()} == races
+
+
 def test_a_manual_entry_replaces_its_page_wholly(spark, build):
     page = "<select id=race><option value=1>Mayor<option value=2>Clerk</select>"
     archive = build(

@@ -83,16 +83,19 @@ def test_a_moving_sum_reaches_back_across_several_stretches(rows, hot_above):
     assert_same_rows(found, expected)
 
 
-def test_only_oversized_groups_are_hot_unless_they_are_too_many_to_list(rows, hot_above, monkeypatch):
-    def hot_teams():
-        found = groups.by_group_size(rows, ["team"], lambda ordinary: ordinary.limit(0), lambda hot: hot)
-        return {team for team, _, _ in tuples(found)}
+@pytest.mark.parametrize("most_listed", [1000, 1])
+def test_only_oversized_groups_are_hot_however_many_they_are(rows, hot_above, monkeypatch, most_listed):
+    def marked(is_hot):
+        return lambda part: part.withColumn("is_hot", F.lit(is_hot))
 
-    assert hot_teams() == set()
+    def check(limit):
+        found = groups.by_group_size(rows, ["team"], marked(False), marked(True))
+        assert_same_rows(found, [(*row, len(GROUPS[row[0]]) > limit) for row in ROWS])
+
+    monkeypatch.setattr(groups, "_MOST_LISTED", most_listed)
+    check(groups.DEFAULT_HOT_ROWS)
     hot_above(8)
-    assert hot_teams() == {team for team, group in GROUPS.items() if len(group) > 8}
-    monkeypatch.setattr(groups, "_MOST_LISTED", 1)
-    assert hot_teams() == set(GROUPS)
+    check(8)
 
 
 def test_a_group_is_never_cut_between_two_calls(rows):
@@ -109,9 +112,9 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     links += zip(nodes[800::2], nodes[801::2])
     labels = component_labels(spark.createDataFrame(links, "a bigint, b bigint"), links_per_task=100)
     found = grouped(tuples(labels), lambda row: row[1])
-    assert sorted(sorted(node for node, _ in group) for group in found.values()) == sorted(
-        map(sorted, {frozenset(component) for component in components(nodes, links).values()})
-    )
+    expected = {frozenset(component) for component in components(nodes, links).values()}
+    members = [sorted(node for node, _ in group) for group in found.values()]
+    assert sorted(members) == sorted(map(sorted, expected))
 
 
 def test_boxes_of_all_sizes_meet_exactly_once(spark):
@@ -139,9 +142,8 @@ def test_boxes_of_all_sizes_meet_exactly_once(spark):
 
 
 def test_a_lookup_lets_spark_split_a_hot_key(spark):
-    facts = spark.range(0, 60_000, numPartitions=6).selectExpr(
-        "if(id % 3 = 0, id, 0) as key", "hash(id) as x"
-    )
+    ids = spark.range(0, 60_000, numPartitions=6)
+    facts = ids.selectExpr("if(id % 3 = 0, id, 0) as key", "hash(id) as x")
     as_on_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",

@@ -3,7 +3,6 @@
 import math
 from collections import Counter, defaultdict
 from itertools import pairwise
-from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -18,7 +17,15 @@ from tallyward.sources.archive import Archive
 from tests.support import geometry
 from tests.support.archives import assert_same_rows, grouped, query, read, tuples
 from tests.support.geometry import Map, box, components, from_wkt, wkt
-from tests.support.results import result_rows, turnouts
+from tests.support.results import (
+    latest_year,
+    result_rows,
+    rows_by_precinct,
+    sole_winner,
+    tally,
+    turnouts,
+    vote_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -32,21 +39,12 @@ def overlaps(plan):
     return [overlap for olds, news in steps for overlap in plan.overlaps(olds, news)]
 
 
-def vote_rows(archive):
-    return [
-        row
-        for row in read(archive, "election_results")
-        if row["option_name"] not in ("registered", "ballots")
-    ]
-
-
 def test_crosswalk(spark, archive, plan, overlaps):
     expected = [
         (old, new, area, area / plan.areas[old], area / plan.areas[new]) for old, new, area in overlaps
     ]
-    assert_same_rows(
-        geography.vintage_crosswalk(spark, archive), [row for row in expected if row[3] >= 0.001], 1e-7
-    )
+    found = geography.vintage_crosswalk(spark, archive)
+    assert_same_rows(found, [row for row in expected if row[3] >= 0.001], 1e-7)
 
 
 def test_stable_areas(spark, archive, plan, overlaps):
@@ -62,9 +60,8 @@ def test_stable_areas(spark, archive, plan, overlaps):
 
 
 def test_votes_on_latest_boundaries(spark, archive, plan):
-    targets = {
-        plan.rows[key]["precinct_id"]: key for key in sorted(plan.of_vintage(plan.vintages[-1]))
-    }.values()
+    newest = sorted(plan.of_vintage(plan.vintages[-1]))
+    targets = {plan.rows[key]["precinct_id"]: key for key in newest}.values()
     weights = defaultdict(list, {key: [(key, 1.0)] for key in targets if plan.areas[key] > 0})
     for source, target, area in plan.overlaps(set(plan.shapes) - set(targets), targets):
         if area / plan.areas[source] >= 0.001:
@@ -86,19 +83,11 @@ def test_sheet_rows_are_located_by_their_centroid(spark, archive, plan):
             x, y = geometry.centroid(shape)
             for year, keys in vintages.items():
                 near = [key for key in keys if plan.bounds[key][0] <= x <= plan.bounds[key][2]]
-                found = max(
-                    (key for key in near if geometry.contains(plan.shapes[key], (x, y))), default=None
-                )
+                around = [key for key in near if geometry.contains(plan.shapes[key], (x, y))]
+                found = max(around, default=None)
                 precinct_id = found and plan.rows[found]["precinct_id"]
-                expected.append(
-                    (
-                        row["ward_preci"],
-                        year,
-                        found,
-                        precinct_id,
-                        bool(found) and precinct_id == row["ward_preci"],
-                    )
-                )
+                same_id = bool(found) and precinct_id == row["ward_preci"]
+                expected.append((row["ward_preci"], year, found, precinct_id, same_id))
     assert_same_rows(geography.locate_turnout_sheet(spark, archive), expected)
 
 
@@ -164,11 +153,8 @@ def test_simplified_boundaries_stay_close_and_keep_fitting(spark, archive, plan)
     allowance = 0
     for keys in map(plan.of_vintage, plan.vintages):
         distinct = set().union(*(geometry.segments(plan.shapes[key]) for key in keys))
-        junctions = {
-            point
-            for point, degree in Counter(p for segment in distinct for p in segment).items()
-            if degree > 2
-        }
+        degrees = Counter(point for segment in distinct for point in segment)
+        junctions = {point for point, degree in degrees.items() if degree > 2}
         kept, dropped = set(), set()
         for key in keys:
             before, after = plan.shapes[key], from_wkt(rows[key][2])
@@ -178,13 +164,10 @@ def test_simplified_boundaries_stay_close_and_keep_fitting(spark, archive, plan)
                 kept |= set(thinned)
                 dropped |= set(ring) - set(thinned)
                 lines = stretches(ring, set(thinned))
-                assert {
-                    (line[0], line[-1]) for line in lines if line[0] != line[-1]
-                } == set(pairwise(thinned))
-                for line in lines:
-                    assert max(
-                        geometry.distance_to_segment(p, line[0], line[-1]) for p in line
-                    ) <= SIMPLIFY_TOLERANCE
+                shortcuts = {(line[0], line[-1]) for line in lines if line[0] != line[-1]}
+                assert shortcuts == set(pairwise(thinned))
+                errors = [geometry.distance_to_segment(p, line[0], line[-1]) for line in lines for p in line]
+                assert max(errors) <= SIMPLIFY_TOLERANCE
                 allowance += 1.25 * sum(map(douglas_peucker_count, stretches(ring, junctions))) + 4
         assert junctions <= kept and not kept & dropped
     assert sum(row[1] for row in rows.values()) <= allowance
@@ -193,17 +176,10 @@ def test_simplified_boundaries_stay_close_and_keep_fitting(spark, archive, plan)
 @pytest.mark.parametrize("hot_rows", [DEFAULT_HOT_ROWS, 60])
 def test_winner_regions(spark, archive, plan, hot_above, hot_rows):
     hot_above(hot_rows)
-    precincts = grouped(vote_rows(archive), itemgetter("election_id", "contest_id", "precinct_id"))
     units = {}
-    for (*contest, precinct_id), rows in precincts.items():
-        votes = Counter()
-        for row in rows:
-            votes[row["option_name"]] += row["option_votes"]
-        (winner, top), *others = votes.most_common()
-        shape = plan.shape_in_force(
-            precinct_id, max((row["year"] for row in rows if row["year"]), default=None)
-        )
-        if shape and top > max([0, *(cast for _, cast in others)]):
+    for (*contest, precinct_id), rows in rows_by_precinct(archive).items():
+        winner, shape = sole_winner(tally(rows)), plan.shape_in_force(precinct_id, latest_year(rows))
+        if shape and winner is not None:
             units[tuple(contest), winner, shape] = precinct_id
     links = [(unit, (*unit[:2], other)) for unit in units for other in plan.neighbours[unit[2]]]
     regions = components(units, [link for link in links if link[1] in units])
@@ -217,7 +193,7 @@ def test_winner_regions(spark, archive, plan, hot_above, hot_rows):
 def filled_turnouts(archive):
     plan, known, expected = Map(archive), turnouts(archive), []
     for election, rows in grouped(read(archive, "election_results"), lambda row: row["election_id"]).items():
-        year = max((row["year"] for row in rows if row["year"]), default=None)
+        year = latest_year(rows)
         units = {plan.shape_in_force(name, year): name for name in {row["precinct_id"] for row in rows}}
         units.pop(None, None)
         hops = {key: 0 for key, name in units.items() if name in known[election]}

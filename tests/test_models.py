@@ -82,9 +82,8 @@ def test_four_blocs_need_four_profiles_however_rare(spark, build):
     rows = []
     for election, rare in ((1, [1, 2, 3]), (2, [1, 2])):
         for number, ayes in enumerate([7] * 30 + rare):
-            rows += [
-                (election, 1, f"{number:05d}", "Yes", ayes), (election, 1, f"{number:05d}", "No", 9 - ayes)
-            ]
+            place = (election, 1, f"{number:05d}")
+            rows += [(*place, "Yes", ayes), (*place, "No", 9 - ayes)]
     archive = build(election_results=result_rows(*rows))
     found = by_election(models.cluster_precincts(spark, archive))
     assert list(found) == [1]
@@ -128,9 +127,8 @@ def check_breaks(spark, archive):
         if len(values) <= 12:
             best = min(scatter(np.split(values, cuts)) for cuts in combinations(range(1, len(values)), 4))
             assert ((values - means) ** 2).sum() == pytest.approx(best)
-        fitted, baseline = fitted + ((values - means) ** 2).sum(), baseline + scatter(
-            np.array_split(values, 5)
-        )
+        fitted += ((values - means) ** 2).sum()
+        baseline += scatter(np.array_split(values, 5))
     assert fitted <= baseline
 
 
@@ -169,24 +167,19 @@ def least_error(first, runoff):
 
 
 def test_transfer_rates_are_feasible_and_fit_best(spark, archive):
-    votes, found = precinct_votes(archive), grouped(
-        sorted(tuples(models.runoff_vote_transfers(spark, archive))), lambda row: row[:4]
-    )
+    def counts(contest, precincts, names):
+        return np.array([[votes[contest][at].get(name, 0) for name in sorted(names)] for at in precincts])
+
+    votes = precinct_votes(archive)
+    found = grouped(sorted(tuples(models.runoff_vote_transfers(spark, archive))), lambda row: row[:4])
     shared = {
         row[:4]: votes[row[:2]].keys() & votes[row[2:4]].keys()
         for row in tuples(query(archive, RUNOFF_PAIRS))
     }
     assert found and found.keys() == {pair for pair, precincts in shared.items() if len(precincts) >= 10}
     for pair, rows in found.items():
-        first, runoff = (
-            np.array(
-                [
-                    [votes[contest][precinct].get(name, 0) for name in sorted({row[at] for row in rows})]
-                    for precinct in shared[pair]
-                ]
-            )
-            for contest, at in ((pair[:2], 4), (pair[2:], 5))
-        )
+        first = counts(pair[:2], shared[pair], {row[4] for row in rows})
+        runoff = counts(pair[2:], shared[pair], {row[5] for row in rows})
         rates = np.array([row[7] for row in rows]).reshape(-1, 2)
         ((precincts, error),) = {(row[6], row[8]) for row in rows}
         assert precincts == len(first) and rates.min() >= 0 and rates.sum(1).max() <= 1
@@ -214,9 +207,8 @@ def test_turnout_forecast_beats_each_precincts_mean(spark, realistic_archive):
 
 def test_turnout_forecast_does_not_see_its_own_year(spark, archive, build):
     source = Archive(spark, archive)
-    latest = F.col("election_id").isin(
-        [row[0] for row in tuples(models.predict_precinct_turnout(spark, archive))]
-    )
+    forecast = tuples(models.predict_precinct_turnout(spark, archive))
+    latest = F.col("election_id").isin([row[0] for row in forecast])
     altered = source.results().withColumn(
         "option_votes",
         F.when(latest & F.expr("option_name != 'registered'"), 1).otherwise(F.col("option_votes")),
@@ -271,16 +263,12 @@ def test_distinct_estimates(spark, archive):
     found = {row[:2]: row[2:] for row in tuples(overviews.approx_distinct_rollup(spark, archive))}
     assert found.keys() == periods.keys()
     for period, rows in periods.items():
-        values = zip(
-            *(
-                (row["precinct_id"], (row["election_id"], row["contest_id"]), row["option_name"])
-                for row in rows
-            )
-        )
-        assert found[period][0] == len(rows)
-        assert found[period][1:] == pytest.approx(
-            [len(set(column) - {None}) for column in values], rel=0.05, abs=2
-        )
+        precincts = {row["precinct_id"] for row in rows} - {None}
+        contests = {(row["election_id"], row["contest_id"]) for row in rows}
+        options = {row["option_name"] for row in rows}
+        records, *estimates = found[period]
+        assert records == len(rows)
+        assert estimates == pytest.approx([len(precincts), len(contests), len(options)], rel=0.05, abs=2)
 
 
 def test_share_quantiles(spark, archive):
@@ -293,9 +281,8 @@ def test_share_quantiles(spark, archive):
         values, slack = expected[key], 0.01 * count + 1
         assert (count, least, greatest) == (len(values), values[0], values[-1]) and cuts == sorted(cuts)
         for share, cut in zip((0.1, 0.5, 0.9), cuts):
-            assert cut in values and bisect_left(values, cut) + 1 - slack <= share * count <= bisect_right(
-                values, cut
-            ) + slack
+            first, last = bisect_left(values, cut) + 1, bisect_right(values, cut)
+            assert cut in values and first - slack <= share * count <= last + slack
 
 
 @pytest.mark.parametrize(("min_share", "counters"), [(0.002, 10_000), (0.05, 40)])

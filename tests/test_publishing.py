@@ -3,7 +3,7 @@
 import json
 import math
 import struct
-from collections import Counter, defaultdict
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -16,7 +16,7 @@ from tallyward.sources.database import Database
 from tests.support import geometry
 from tests.support.archives import assert_same_rows, evening, grouped, read, tuples
 from tests.support.geometry import Map, box, wkt
-from tests.support.results import result_rows
+from tests.support.results import latest_year, result_rows, rows_by_precinct, sole_winner, tally, turnouts
 
 
 def contents(root):
@@ -52,11 +52,8 @@ def strip(build):
 
 def test_a_large_contest_continues_in_files_that_load_back(spark, strip, build, out):
     results = Archive(spark, strip).results()
-    written = contents(
-        Database(spark, out).publish_files(
-            "csv", exports.csv_pieces(exports.contest_lines(results), per_file=3)
-        )
-    )
+    pieces = exports.csv_pieces(exports.contest_lines(results), per_file=3)
+    written = contents(Database(spark, out).publish_files("csv", pieces))
     assert set(written) == {"output/5/11.csv", "output/5/11.1.csv", "output/5/11.2.csv"}
     again = build(
         election_catalog=[("5", "{}")],
@@ -69,38 +66,25 @@ def test_a_large_contest_continues_in_files_that_load_back(spark, strip, build,
 
 def test_geojson_features_and_files(spark, archive, out):
     plan, expected = Map(archive), {}
-    rows = [
-        row
-        for row in read(archive, "election_results")
-        if row["option_name"] not in ("registered", "ballots")
-    ]
-    for key, group in grouped(
-        rows, lambda row: (row["election_id"], row["contest_id"], row["precinct_id"])
-    ).items():
-        if boundary := plan.shape_in_force(
-            key[2], max((row["year"] for row in group if row["year"]), default=None)
-        ):
-            expected[key] = boundary, Counter()
-            for row in group:
-                expected[key][1][row["option_name"]] += row["option_votes"]
+    for key, rows in rows_by_precinct(archive).items():
+        if boundary := plan.shape_in_force(key[2], latest_year(rows)):
+            expected[key] = boundary, tally(rows)
 
     found, files = sorted(tuples(publishing.export_contest_geojson(spark, archive, out))), defaultdict(list)
     assert [row[:3] for row in found] == sorted(expected)
     for *key, boundary, option_count, precinct_votes, text in found:
         (wanted, votes), drawn = expected[tuple(key)], json.loads(text)
         assert (boundary, option_count, precinct_votes) == (wanted, len(votes), votes.total())
-        assert (drawn["type"], drawn["properties"]) == (
-            "Feature", {"precinct_id": key[2], "votes": dict(votes)}
-        )
+        assert drawn["type"] == "Feature"
+        assert drawn["properties"] == {"precinct_id": key[2], "votes": dict(votes)}
         assert geometry.from_geojson(drawn["geometry"]) == plan.shapes[boundary]
         assert plan.rows[boundary]["geometry_wkt"].startswith(drawn["geometry"]["type"].upper())
         files[f"maps/{key[0]}/{key[1]}.geojson"].append(text)
     written = contents(Database(spark, out).edition("contest_geojson"))
     assert written.keys() == files.keys()
     for path, features in files.items():
-        assert json.loads(written[path]) == {
-            "type": "FeatureCollection", "features": list(map(json.loads, features))
-        }
+        collection = {"type": "FeatureCollection", "features": list(map(json.loads, features))}
+        assert json.loads(written[path]) == collection
 
 
 def test_a_large_contest_is_split_into_valid_geojson_files(spark, strip, out):
@@ -175,15 +159,10 @@ def test_vector_tiles_show_each_precinct_where_it_lies(spark, strip, out):
         assert all(-MARGIN <= value <= EXTENT + MARGIN for ring in rings for point in ring for value in point)
 
     def seen_at(zoom, lon, lat):
-        x, y = 2**zoom * (lon + 180) / 360, 2**zoom * (
-            1 - math.asinh(math.tan(math.radians(lat))) / math.pi
-        ) / 2
-        features = decoded[f"5/{zoom}/{int(x)}/{int(y)}.mvt"]
-        return [
-            about
-            for _, about, rings in features
-            if geometry.contains([rings], (x % 1 * EXTENT, y % 1 * EXTENT))
-        ]
+        x = 2**zoom * (lon + 180) / 360
+        y = 2**zoom * (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2
+        features, spot = decoded[f"5/{zoom}/{int(x)}/{int(y)}.mvt"], (x % 1 * EXTENT, y % 1 * EXTENT)
+        return [about for _, about, rings in features if geometry.contains([rings], spot)]
 
     for zoom in tiles.PYRAMID_ZOOMS:
         assert seen_at(zoom, 0.018, 0.01) == [
@@ -194,11 +173,35 @@ def test_vector_tiles_show_each_precinct_where_it_lies(spark, strip, out):
         assert seen_at(zoom, 0.043, 0.007) == seen_at(zoom, 0.045, 0.007) == []
 
 
+def test_vector_tiles_carry_every_mapped_precinct_with_its_turnout_and_winners(spark, archive):
+    plan, known, expected = Map(archive), turnouts(archive), {}
+    for election, rows in grouped(read(archive, "election_results"), lambda row: row["election_id"]).items():
+        year = latest_year(rows)
+        for precinct_id in {row["precinct_id"] for row in rows}:
+            if plan.shape_in_force(precinct_id, year):
+                expected[election, precinct_id] = {"turnout": known[election].get(precinct_id)}
+    for (election, contest, precinct_id), rows in rows_by_precinct(archive).items():
+        if about := expected.get((election, precinct_id)):
+            votes = tally(rows)
+            top, second, *_ = [*sorted(votes.values(), reverse=True), 0]
+            about[f"winner_{contest}"] = sole_winner(votes)
+            about[f"margin_{contest}"] = (top - second) / votes.total() if votes.total() > 0 else None
+
+    source = Archive(spark, archive)
+    found = {
+        (layer.election_id, about.pop("precinct_id")): about
+        for layer in tiles.vector_tiles(source.results(), source.boundaries(), zooms=[11]).collect()
+        for _, about, _ in tile_features(layer.tile_data)
+    }
+    assert found.keys() == expected.keys()
+    for key, about in expected.items():
+        stated = {name: value for name, value in about.items() if value is not None}
+        assert found[key] == pytest.approx(stated, abs=0.00051)
+
+
 def test_a_crowded_tile_keeps_every_feature_in_further_layers(spark, strip):
-    archive = Archive(spark, strip)
-    layers = tiles.vector_tiles(
-        archive.results(), archive.boundaries(), zooms=[8], features_per_layer=2
-    ).collect()
+    results, boundaries = Archive(spark, strip).results(), Archive(spark, strip).boundaries()
+    layers = tiles.vector_tiles(results, boundaries, zooms=[8], features_per_layer=2).collect()
     features = list(tile_features(b"".join(row.tile_data for row in layers)))
     assert len({name for name, _, _ in features}) == len(layers) > 1
     assert sorted(about["precinct_id"] for _, about, _ in features) == [f"0100{n}" for n in range(7)]
