@@ -38,6 +38,17 @@ def zero_fill(text: Column, width: int) -> Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit("0"))
 
 
+def restore_leading_zero(precinct_id: Column | str) -> Column:
+    """An id of exactly four digits with the zero that it lost by being read as a number."""
+    return F.regexp_replace(precinct_id, rf"\A[0-9]{{{ID_DIGITS - 1}}}\z", "0$0")
+
+
+def ward_of(precinct_id: Column) -> Column:
+    """The ward's number in a well-formed precinct id; null for generated, unpadded and all-zero ids."""
+    is_sound = precinct_id.rlike(rf"\A[0-9]{{{ID_DIGITS},18}}\z") & (precinct_id != ZERO_ID)
+    return F.when(is_sound, F.left(precinct_id, F.length(precinct_id) - PRECINCT_DIGITS).cast("bigint"))
+
+
 def blank_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 

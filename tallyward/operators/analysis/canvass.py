@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import PERCENT_TOLERANCE
-from tallyward.functions.text import ID_DIGITS, make_precinct_id, zero_fill
-from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, precinct_shares, vote_rows
+from tallyward.functions.text import ID_DIGITS, make_precinct_id, restore_leading_zero, zero_fill
+from tallyward.operators.analysis.tallies import (
+    located_vote_rows,
+    option_totals,
+    precinct_shares,
+    vote_rows,
+    with_places,
+)
 from tallyward.operators.analysis.turnout import precinct_ballots
 from tallyward.operators.common.groups import by_group_size
 from tallyward.operators.common.numbering import rank_within, with_median
@@ -66,6 +72,30 @@ def missing_options(results: DataFrame) -> DataFrame:
     )
 
 
+def double_counts(results: DataFrame) -> DataFrame:
+    """The contests with results that were loaded more than once, and who wins with and without the copies."""
+    padded = vote_rows(results).withColumn("precinct_id", restore_leading_zero("precinct_id"))
+    last = F.max_by("option_votes", "result_id").alias("last")
+    cells = option_totals(padded, CONTEST_PRECINCT, F.count("*").alias("copies"), last)
+    options = cells.groupBy(*CONTEST_OPTION).agg(
+        F.expr("sum(votes) as votes"),
+        F.expr("sum(if(precinct_id is null, 0, copies - 1)) as surplus_rows"),
+        F.expr("sum(if(precinct_id is null, 0, votes - last)) as surplus_votes"),
+    )
+    as_stored = with_places(options, CONTEST).withColumnRenamed("is_winner", "wins_as_stored")
+    return (
+        with_places(as_stored.withColumn("votes", F.expr("votes - surplus_votes")), CONTEST)
+        .groupBy(*CONTEST)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("surplus_rows", "surplus_votes")],
+            F.expr("max(if(wins_as_stored, option_name, null)) as stored_winner"),
+            F.expr("max(if(is_winner, option_name, null)) as repaired_winner"),
+        )
+        .where("surplus_rows > 0")
+        .withColumn("changes_winner", F.expr("stored_winner is distinct from repaired_winner"))
+    )
+
+
 def key_mismatches(results: DataFrame) -> DataFrame:
     """Each election's precinct ids that are not what their ward and precinct call for, and so map wrongly."""
     places = results.groupBy("election_id", "ward", "precinct", "precinct_id").agg(

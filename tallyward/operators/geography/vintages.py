@@ -70,9 +70,8 @@ def results_with_geometry(results: DataFrame, boundaries: DataFrame) -> DataFram
 def coverage(results: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Per year: the precincts and votes that cannot be mapped, and the boundaries without results."""
     periods = periods_in_force(boundaries)
-    votes = F.sum(F.when(is_vote(), F.col("option_votes")).otherwise(0))
     years = (
-        with_boundary(results.groupBy("year", "precinct_id").agg(votes.alias("votes")), periods)
+        with_boundary(_votes_by_place(results), periods)
         .groupBy("year")
         .agg(
             F.count("precinct_id").alias("result_precincts"),
@@ -91,6 +90,33 @@ def coverage(results: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
+def unmapped_precincts(results: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Each year's precinct ids without a boundary in force, with their votes and the likely `cause`."""
+    places = _votes_by_place(results.where("precinct_id is not null"))
+    unmapped = with_boundary(places, periods_in_force(boundaries), "left_anti")
+    ever_mapped = boundaries.selectExpr("precinct_id", "true as known").distinct()
+    known = lookup(unmapped, ever_mapped, ["precinct_id"])
+
+    bare_id = F.ltrim("precinct_id", F.lit("0"))
+    retried = with_boundary(
+        known.withColumns({"stored_id": F.col("precinct_id"), "precinct_id": bare_id}),
+        periods_in_force(boundaries.withColumn("precinct_id", bare_id)),
+    )
+    cause = """
+        case when year is null then 'no_year'
+             when precinct_geometry_id is not null then 'leading_zeros'
+             when known then 'other_years'
+             else 'unknown_id' end as cause"""
+    return retried.selectExpr(
+        "year", "stored_id as precinct_id", "votes", cause, "precinct_geometry_id as likely_geometry_id"
+    )
+
+
+def _votes_by_place(results: DataFrame) -> DataFrame:
+    votes = F.sum(F.when(is_vote(), F.col("option_votes")).otherwise(0))
+    return results.groupBy("year", "precinct_id").agg(votes.alias("votes"))
+
+
 def mapped_contests(results: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Per contest: its rows, votes and precincts, and how many of those have a boundary."""
     contest = ["election_id", "contest_id", "year", "contest_name"]

@@ -25,6 +25,15 @@ def missing_option_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return canvass.missing_options(Archive(spark, data_dir).results())
 
 
+def double_counted_contests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find contests whose results were loaded twice, and whether that changes who won.
+
+    It previews `repair_stored_results`: the rows and votes that it would take out of each such contest, and
+    the winner before and after. A tie has no winner.
+    """
+    return canvass.double_counts(Archive(spark, data_dir).results())
+
+
 def precinct_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored precinct ids that are missing, unpadded or at odds with their ward and precinct.
 

@@ -1,6 +1,7 @@
 """What the canvass checks return, in DuckDB SQL."""
 
 from tallyward.plans.common_sql import PRECINCT_VOTES, TURNOUTS, VOTE_ROWS, number_of, zero_filled
+from tallyward.plans.result_loads_sql import REPAIR_STORED_RESULTS
 
 RECONCILE_PRECINCT_TOTALS = f"""
 with {VOTE_ROWS}, {TURNOUTS}
@@ -63,3 +64,22 @@ frame as (
 select election_id, precinct_id, ward, count(*) over (partition by election_id, ward) as stratum_size,
        row_number() over (partition by election_id, ward order by ticket)::int as draw_order, ticket
 from frame qualify draw_order <= ceil(stratum_size / 20)"""
+
+DOUBLE_COUNTED_CONTESTS = f"""
+with {VOTE_ROWS},
+options as (
+    select election_id, contest_id, option_name, sum(option_votes) as stored,
+           sum(if(stays, option_votes, 0)) as repaired, count(*) - count(stays) as dropped
+    from vote_rows
+    left join (select result_id, true as stays from ({REPAIR_STORED_RESULTS})) using (result_id)
+    group by all),
+contests as (
+    select election_id, contest_id, sum(dropped)::bigint as surplus_rows,
+           sum(stored - repaired)::bigint as surplus_votes,
+           if(max(stored) > greatest(max(stored, 2)[2], 0), arg_max(option_name, stored), null)
+               as stored_winner,
+           if(max(repaired) > greatest(max(repaired, 2)[2], 0), arg_max(option_name, repaired), null)
+               as repaired_winner
+    from options group by all)
+select *, stored_winner is distinct from repaired_winner as changes_winner
+from contests where surplus_rows > 0"""

@@ -41,3 +41,21 @@ select *, (select count(distinct precinct_id) from precinct_geometries g
              and not exists (from election_results r where r.year = y.year and r.precinct_id = g.precinct_id))
           as unused_boundaries
 from years y"""
+
+UNMAPPED_PRECINCTS = f"""
+with places as (
+    select year, precinct_id,
+           sum(if(option_name in ('registered', 'ballots'), 0, option_votes))::bigint as votes
+    from election_results where precinct_id is not null group by all),
+unmapped as (
+    select *, (select max(precinct_geometry_id) from precinct_geometries g
+               where ltrim(g.precinct_id, '0') = ltrim(p.precinct_id, '0')
+                 and year between valid_from_year and coalesce(valid_to_year, year)) as likely_geometry_id
+    from places p where {boundary_in_force("p.precinct_id", "p.year")} is null)
+select year, precinct_id, votes,
+       case when year is null then 'no_year'
+            when likely_geometry_id is not null then 'leading_zeros'
+            when precinct_id in (select precinct_id from precinct_geometries) then 'other_years'
+            else 'unknown_id' end as cause,
+       likely_geometry_id
+from unmapped"""

@@ -195,14 +195,19 @@ class Map:
     def of_vintage(self, year):
         return [key for key in self.shapes if self.rows[key]["valid_from_year"] == year]
 
-    def shape_in_force(self, precinct_id, year):
-        """The id of the boundary in force, if that has a shape."""
+    def in_force(self, precinct_id, year):
+        """The id of the boundary in force."""
         valid = [
             row["precinct_geometry_id"]
             for row in self._by_precinct[precinct_id]
             if year is not None and row["valid_from_year"] <= year <= (row["valid_to_year"] or year)
         ]
-        return max(valid) if max(valid, default=None) in self.shapes else None
+        return max(valid, default=None)
+
+    def shape_in_force(self, precinct_id, year):
+        """The id of the boundary in force, if that has a shape."""
+        boundary = self.in_force(precinct_id, year)
+        return boundary if boundary in self.shapes else None
 
     def overlaps(self, olds, news):
         """old id, new id and common area, for shapes with an area whose boxes overlap."""

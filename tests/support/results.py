@@ -40,6 +40,11 @@ def sole_winner(votes: Counter) -> str | None:
     return leader if top > max([0, *(cast for _, cast in others)]) else None
 
 
+def margin(votes: Counter) -> float | None:
+    top, second, *_ = [*sorted(votes.values(), reverse=True), 0]
+    return (top - second) / votes.total() if votes.total() > 0 else None
+
+
 def latest_year(rows: list[dict]) -> int | None:
     return max((row["year"] for row in rows if row["year"] is not None), default=None)
 

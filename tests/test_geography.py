@@ -19,6 +19,7 @@ from tests.support.archives import assert_same_rows, grouped, query, read, tuple
 from tests.support.geometry import Map, box, components, from_wkt, wkt
 from tests.support.results import (
     latest_year,
+    margin,
     result_rows,
     rows_by_precinct,
     sole_winner,
@@ -110,6 +111,20 @@ def test_wards_are_the_union_of_their_precincts(spark, archive, plan):
             assert perimeter == pytest.approx(sum(math.dist(*segment) for segment in outline))
 
 
+def test_ward_winners_are_drawn_on_the_wards_of_their_year(spark, archive, plan):
+    outlines = {row[:2]: row[-1] for row in tuples(geography.dissolve_wards(spark, archive))}
+    wards, expected = defaultdict(list), []
+    for row in vote_rows(archive):
+        name, boundary = row["precinct_id"], plan.in_force(row["precinct_id"], row["year"])
+        if boundary is not None and name.isdigit() and len(name) >= 5 and name != "00000":
+            ward = plan.rows[boundary]["valid_from_year"], int(name[:-3])
+            wards[row["election_id"], row["contest_id"], *ward].append(row)
+    for key, rows in wards.items():
+        votes = tally(rows)
+        expected.append((*key, sole_winner(votes), votes.total(), margin(votes), outlines.get(key[2:])))
+    assert_same_rows(geography.ward_winner_map(spark, archive), expected)
+
+
 @pytest.mark.parametrize(
     ("cells", "rings_per_polygon"),
     [

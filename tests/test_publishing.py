@@ -16,7 +16,15 @@ from tallyward.sources.database import Database
 from tests.support import geometry
 from tests.support.archives import assert_same_rows, evening, grouped, read, tuples
 from tests.support.geometry import Map, box, wkt
-from tests.support.results import latest_year, result_rows, rows_by_precinct, sole_winner, tally, turnouts
+from tests.support.results import (
+    latest_year,
+    margin,
+    result_rows,
+    rows_by_precinct,
+    sole_winner,
+    tally,
+    turnouts,
+)
 
 
 def contents(root):
@@ -182,10 +190,8 @@ def test_vector_tiles_carry_every_mapped_precinct_with_its_turnout_and_winners(s
                 expected[election, precinct_id] = {"turnout": known[election].get(precinct_id)}
     for (election, contest, precinct_id), rows in rows_by_precinct(archive).items():
         if about := expected.get((election, precinct_id)):
-            votes = tally(rows)
-            top, second, *_ = [*sorted(votes.values(), reverse=True), 0]
-            about[f"winner_{contest}"] = sole_winner(votes)
-            about[f"margin_{contest}"] = (top - second) / votes.total() if votes.total() > 0 else None
+            about[f"winner_{contest}"] = sole_winner(tally(rows))
+            about[f"margin_{contest}"] = margin(tally(rows))
 
     source = Archive(spark, archive)
     found = {
