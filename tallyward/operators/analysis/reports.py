@@ -1,6 +1,6 @@
 """Election-night reports. Each gives one precinct's whole count so far in one contest.
 
-Up to `overvotes`, these transformations take a stream as well as a table.
+Up to `report_totals`, these transformations take a stream as well as a table.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.arrays import array_sum
 from tallyward.operators.analysis.tallies import is_vote, top_two, with_places, with_vote_share
+from tallyward.operators.common.inequality import join_greater
 from tallyward.operators.common.numbering import look_back
 from tallyward.operators.common.relational import computed_once
 from tallyward.schemas import (
@@ -96,39 +97,40 @@ def precinct_activity(reports: DataFrame) -> DataFrame:
     )
 
 
-def overvotes(usable: DataFrame) -> DataFrame:
+def report_totals(usable: DataFrame) -> DataFrame:
+    """Each distinct report's summed `votes` and its `ballots`; either is null if it has no such count."""
+    ballots = F.expr(f"get(filter(counts, c -> c.option_name = '{BALLOTS}'), 0).option_votes")
+    votes = "if(size(counts) > 0, precinct_votes, null) as votes"
+    return (
+        with_vote_counts(usable.withColumn("ballots", ballots))
+        .selectExpr(*CONTEST_PRECINCT, *REPORT_ORDER, votes, "ballots")
+        .dropDuplicates(["report_id"])
+    )
+
+
+def overvotes(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each vote report that exceeds the ballots of a turnout report sent at about the same time.
 
-    Time is cut into slots as long as the tolerance and made part of the join key, so a report meets only
-    the reports of three slots and not its precinct's whole history.
+    Both inputs are `report_totals`, and at least one report of each pair is `new`. Time is cut into slots as
+    long as the tolerance, so that a report meets only those of three slots and not its precinct's history.
     """
     tolerance = MATCH_WITHIN_SECONDS * _MICROS
-    slot = f"floor(unix_micros(reported_at) / {tolerance})"
-    votes = (
-        with_vote_counts(usable)
-        .where("size(counts) > 0")
-        .selectExpr(
-            *CONTEST_PRECINCT,
-            "report_id as vote_report_id",
-            "precinct_votes as votes",
-            "unix_micros(reported_at) as voted_at",
-            f"{slot} as slot",
-        )
-        .dropDuplicates(["vote_report_id"])
+    totals = (
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .withColumn("sent", F.unix_micros("reported_at"))
+        .selectExpr("*", f"floor(sent / {tolerance}) as slot", "struct(report_id, sent, is_new) as report")
     )
-    ballots = (
-        usable.selectExpr("*", "inline(counts)")
-        .where(F.col("option_name") == BALLOTS)
-        .select(*ELECTION_PRECINCT, "report_id", "option_votes", "reported_at")
-        .withColumnsRenamed({"report_id": "turnout_report_id", "option_votes": "ballots"})
-        .dropDuplicates(["turnout_report_id"])
-        .withColumn("slot", F.explode(F.expr(f"sequence({slot} - 1, {slot} + 1)")))
+    votes = totals.where("votes is not null").selectExpr(*CONTEST_PRECINCT, "votes", "report as vote", "slot")
+    ballots = totals.where("ballots is not null").selectExpr(
+        *ELECTION_PRECINCT, "ballots", "report as turnout", "explode(sequence(slot - 1, slot + 1)) as slot"
     )
+    ids = ["vote.report_id as vote_report_id", "turnout.report_id as turnout_report_id"]
     return (
-        votes.join(ballots, [*ELECTION_PRECINCT, "slot"])
-        .where(f"abs(voted_at - unix_micros(reported_at)) <= {tolerance}")
-        .where("vote_report_id != turnout_report_id and votes > ballots")
-        .select("vote_report_id", "turnout_report_id", *CONTEST_PRECINCT, "votes", "ballots")
+        join_greater(votes, ballots, ("votes", "ballots"), [*ELECTION_PRECINCT, "slot"])
+        .where(f"abs(vote.sent - turnout.sent) <= {tolerance} and vote.report_id != turnout.report_id")
+        .where("vote.is_new or turnout.is_new")
+        .selectExpr(*ids, *CONTEST_PRECINCT, "votes", "ballots")
     )
 
 

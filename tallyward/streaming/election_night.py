@@ -20,7 +20,8 @@ from tallyward.streaming.live_table import LiveTable, StagedBatch, replaced_by,
 
 _CONTEST = "election_id bigint, contest_id bigint"
 _PRECINCT = f"{_CONTEST}, precinct_id string"
-_REPORT = f"{_PRECINCT}, reported_at timestamp, report_id bigint, counts {schemas.REPORT_COUNTS}"
+_SENT = f"{_PRECINCT}, reported_at timestamp, report_id bigint"
+_REPORT = f"{_SENT}, counts {schemas.REPORT_COUNTS}"
 
 
 class ReportJob(StreamJob):
@@ -200,11 +201,16 @@ class OvervoteAlerts(ReportJob):
 
     def __init__(self, database: Database) -> None:
         super().__init__(database)
+        self.log = self._table("totals", f"{_SENT}, votes bigint, ballots bigint")
         schema = f"vote_report_id bigint, turnout_report_id bigint, {_PRECINCT}, votes bigint, ballots bigint"
-        self.log = self._table("alerts", schema)
+        self._alerts = self._table("alerts", schema)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return reports.overvotes(reports.usable_reports(arrivals))
+        return reports.report_totals(reports.usable_reports(arrivals))
+
+    def publish(self, batch: StagedBatch) -> None:
+        earlier = self.log.read(only=batch.rows.select(*ELECTION_PRECINCT))
+        self._alerts.apply(reports.overvotes(batch.rows, earlier), batch.batch_id)
 
     def result(self) -> DataFrame:
-        return self.log.read()
+        return self._alerts.read()

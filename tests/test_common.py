@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.common import groups, numbering, relational
 from tallyward.operators.common.components import component_labels
+from tallyward.operators.common.inequality import join_greater
 from tallyward.operators.common.relational import lookup
 from tallyward.operators.geography.spatial import join_boxes
 from tests.support.archives import assert_same_rows, grouped, tuples
@@ -141,6 +142,24 @@ def test_boxes_of_all_sizes_meet_exactly_once(spark):
     assert_same_rows(pairs.select("one", "two"), expected)
 
 
+def test_each_greater_count_meets_each_lesser_one_exactly_once(rows):
+    left = rows.selectExpr("team", "id as one", "value * value * value - 100 as high")
+    right = rows.selectExpr("team", "id as two", "if(value = 3, null, 25 * value - 100) as low")
+    expected = [
+        (one, two)
+        for (team, one, high), (other_team, two, low) in product(tuples(left), tuples(right))
+        if team == other_team and low is not None and high > low
+    ]
+    assert_same_rows(join_greater(left, right, ("high", "low"), ["team"]).select("one", "two"), expected)
+
+
+def test_a_large_group_with_few_greater_counts_is_not_paired_up(spark):
+    size = 300_000
+    left = spark.range(size).selectExpr("1 as team", "if(id = 0, 900, 5) as high")
+    right = spark.range(size).selectExpr("1 as team", "if(id = 0, 0, 5) as low")
+    assert join_greater(left, right, ("high", "low"), ["team"]).count() == 2 * size - 1
+
+
 def test_a_lookup_lets_spark_split_a_hot_key(spark):
     ids = spark.range(0, 60_000, numPartitions=6)
     facts = ids.selectExpr("if(id % 3 = 0, id, 0) as key", "hash(id) as x")
