@@ -49,12 +49,12 @@ def rejects_of_block() -> Column:
         def overflows(index: Column) -> Column:
             return F.isnull(clean_votes(F.get(cells, index)))
 
-        def judge(option: Column, option_no: Column) -> Column:
+        def with_reason(option: Column, option_no: Column) -> Column:
             has_overflow = overflows(F.col("total_at")) | overflows(option.votes_at)
             reason = F.when(F.size(cells) > F.col("width"), WIDE_RECORD).when(has_overflow, OVERFLOW)
             return F.struct(line_index, option_no, option["name"], reason).cast(_REJECT)
 
-        return F.filter(F.transform("option_cells", judge), lambda row: F.isnotnull(row.reason))
+        return F.filter(F.transform("option_cells", with_reason), lambda row: F.isnotnull(row.reason))
 
     def rejects_of_line(line: Column, line_index: Column) -> Column:
         # Only a line with ten digits in a row, or with a comma too many, is worth splitting.

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward import schemas
 from tallyward.loads import results as loads
 from tallyward.operators.analysis import views
 from tallyward.operators.ingest import upkeep
@@ -11,6 +12,7 @@ from tallyward.operators.ingest.delivery import Delivery
 from tallyward.runtime import together
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
+from tallyward.sources.tables import no_rows
 
 
 def _delivery(archive: Archive) -> Delivery:
@@ -18,11 +20,13 @@ def _delivery(archive: Archive) -> Delivery:
 
 
 def _seeded(archive: Archive, out_dir: str | None) -> tuple[Database, Delivery]:
-    """The database, given a copy of the archive's results if it has none yet, and the delivery for it."""
-    database = Database(archive.spark, out_dir)
-    delivery, _ = together(
-        archive.spark, lambda: _delivery(archive), lambda: database.results.seed(archive.results)
-    )
+    """The database, given a copy of any results of the archive if it has none yet, and the delivery."""
+
+    def first_rows() -> DataFrame:
+        return archive.results() if archive.has("election_results") else no_rows(spark, schemas.RESULTS)
+
+    spark, database = archive.spark, Database(archive.spark, out_dir)
+    delivery, _ = together(spark, lambda: _delivery(archive), lambda: database.results.seed(first_rows))
     return database, delivery
 
 
@@ -48,8 +52,8 @@ def load_election_results(spark: SparkSession, data_dir: str, out_dir: str | Non
     turnout file gives the two options registered and ballots. Cells are read leniently; see
     `lossy_cell_audit`. Ids count from 1 by election, contest, file, option and record.
 
-    The new rows are checked before they replace the old ones, so a failed load changes nothing. Also writes
-    results_quarantine and file_outcomes, and publishes the views. Returns the new table.
+    The new rows are checked before they replace the old ones, which a failed load leaves in place. Also
+    writes results_quarantine and file_outcomes, and publishes the views. Returns the new table.
     """
     return loads.refresh(Database(spark, out_dir), _delivery(Archive(spark, data_dir)))
 
@@ -93,11 +97,14 @@ def repair_stored_results(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write a copy of the results with leading zeros restored, reloaded rows dropped and names filled in.
 
     Of the rows of one contest, precinct and option, the one that was loaded last stays. Rows without a
-    precinct id all stay, and no result_id changes. The copy is the table repaired_results, which is returned.
+    precinct id all stay, and no result_id changes. The copy is the results table of a new database, so any
+    report can be run on both and compared. Returns that table.
     """
-    archive = Archive(spark, data_dir)
+    archive, copy = Archive(spark, data_dir), Database(spark, out_dir).results
+    if copy.exists and copy.progress.get("repaired_from") != archive.root:
+        raise FileExistsError(f"{copy.path} holds other results; the repaired ones need a new database")
     repaired = upkeep.repair_results(archive.results(), archive.elections())
-    return Database(spark, out_dir).table("repaired_results", partition_by="year").replace(repaired)
+    return copy.replace(repaired, repaired_from=archive.root)
 
 
 def normalize_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -110,7 +110,12 @@ class Archive:
         return spread(self._read("election_pages"), "election_key")
 
     def contest_files(self) -> DataFrame:
-        """Keyed wide CSV files. Native form: `contest_files/output/<election>/<contest>.csv`."""
+        """Keyed wide CSV files. Native form: `contest_files/output/<election>/<contest>.csv`.
+
+        Without those, it is the files that `key_contest_files` published here.
+        """
+        if not self.has("contest_files") and self.has("keyed_files"):
+            return scan_csv_files(self.spark, Database(self.spark, self.root).edition("keyed_files"))
         return self._read("contest_files")
 
     def raw_contest_files(self) -> DataFrame:

@@ -104,8 +104,9 @@ class Table:
         return [folder for folder in self.version.folders if not folder.endswith(endings)]
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which may be removed once no job is running."""
-        in_use = {folder.partition("/")[0] for folder in self.version.folders}
+        """Superseded and abandoned writes. Those that `progress` lists as `staged` await a restart."""
+        needed = [*self.version.folders, *self.progress.get("staged", [])]
+        in_use = {folder.partition("/")[0] for folder in needed}
         return [f"{self.path}/data/{name}" for name in self._folder.names_in("data") if name not in in_use]
 
     def _latest_version(self) -> Version:

@@ -81,8 +81,8 @@ def _as_text(found: DataFrame, file_path: Column) -> DataFrame:
 
 
 def stays_inside(file_path: Column | str) -> Column:
-    """Whether a relative path names a file below its root: no part of it is empty, `.` or `..`."""
-    return ~F.rlike(file_path, F.lit(r"(?:\A|/)\.{0,2}(?:/|\z)"))
+    """Whether a relative path names a file below its root: no part is empty, `.`, `..` or no file name."""
+    return ~F.rlike(file_path, F.lit(r"(?:\A|/)(?:\.{0,2}(?:/|\z)|[^/]{256})|\x00"))
 
 
 def write_text_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME) -> int:

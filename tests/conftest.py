@@ -44,7 +44,7 @@ def archive(request, samples, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def realistic_archive(request, samples):
-    """An archive that is large enough to judge a model by."""
+    """An archive that is large enough to score a model on."""
     return request.config.getoption("--archive", None) or str(samples / "sf0.01")
 
 

@@ -2,10 +2,12 @@
 
 import json
 import re
+import shutil
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import islice
 from operator import itemgetter
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,6 +17,7 @@ from tallyward.plans import boundary_checks, boundary_loads
 from tallyward.plans.boundary_checks_sql import FEATURES
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
+from tallyward.sources.tables import Table
 from tests.support import geometry
 from tests.support.archives import assert_same_rows, grouped, query, read, tuples
 from tests.support.geometry import Map, box, feature, from_geojson, from_wkt, layer, wkt
@@ -168,6 +171,17 @@ def test_a_stopped_load_leaves_other_vintages_alone_and_a_restart_finishes_them(
     assert_same_rows(counts, [("2010-2013", 1, 1), ("2014-present", 2, 0), ("2022-present", 1, 0)])
 
 
+def test_vintages_that_await_a_restart_are_not_listed_as_unused(spark, build, out, monkeypatch):
+    folder = build(boundary_layers=[squares(2014, "a")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Table, "folders_outside", Mock(side_effect=OSError("made-up failure")))
+        boundary_loads.load_precinct_boundaries(spark, folder, out)
+    assert Database(spark, out).boundaries.read().isEmpty()
+    for unused in Database(spark, out).unused_folders():
+        shutil.rmtree(unused)
+    assert ids_of(boundary_loads.load_precinct_boundaries(spark, folder, out)) == [(1, "a", 2014)]
+
+
 @pytest.mark.parametrize("steps_before_the_stop", [1, 2, 3])
 def test_a_rebuild_loses_nothing_wherever_it_stops(spark, build, out, steps_before_the_stop):
     folder, database = build(precinct_geometries=STORED), Database(spark, out)

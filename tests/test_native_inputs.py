@@ -73,6 +73,15 @@ def test_an_unreadable_catalog_stops_the_load(spark, loose, out, damaged):
     assert not Database(spark, out).results.exists
 
 
+def test_a_prepared_delivery_can_be_appended_to_a_new_database(spark, loose, out):
+    prepared = f"{out}.prepared"
+    catalog.patch_election_catalog(spark, loose, prepared)
+    result_loads.key_contest_files(spark, loose, prepared)
+    rows = result_loads.append_new_contests(spark, prepared, out).where("option_name = 'David'")
+    expected = [(1, "Mayor", "09022", 3), (2, "Mayor", "09023", 1)]
+    assert_same_rows(rows.select("result_id", "contest_name", "precinct_id", "option_votes"), expected)
+
+
 def test_the_turnout_sheet_reads_the_same_from_csv(spark, archive, tmp_path):
     rows = [
         [row[name] or None for name in schemas.TURNOUT_SHEET_HEADERS]

@@ -172,6 +172,22 @@ def test_an_upsert_rewrites_only_touched_years_all_at_once(spark, recount, out,
     assert [row.reason for row in database.table("results_quarantine").read().collect()] == ["keyless"] * 2
 
 
+def test_repaired_results_make_a_database_and_replace_no_others(spark, recount, build, out):
+    for _ in range(2):
+        result_loads.repair_stored_results(spark, recount, out)
+        assert sorted(row[0] for row in tuples(Archive(spark, out).results())) == [2, 3, 8]
+    with pytest.raises(FileExistsError, match="other results"):
+        result_loads.repair_stored_results(spark, build(), out)
+
+
+def test_paths_that_cannot_be_written_do_not_stop_the_keying(spark, build, out):
+    unsafe = ["../1.csv", "/1.csv", "a\0.csv", f"output/{'1' * 300}.csv"]
+    raw_files = [(path, "ward,precinct\n1,2\n") for path in [*unsafe, "output/1/1.csv"]]
+    assert result_loads.key_contest_files(spark, build(raw_contest_files=raw_files), out).count() == 5
+    failures = Database(spark, out).table("keying_failures").read()
+    assert_same_rows(failures, [(path, "unsafe_path") for path in unsafe])
+
+
 def test_keyed_files_are_written_under_a_new_root(spark, build, out):
     raw = "id,ward,precinct,David\nx,1,2,3\n"
     archive = build(
