@@ -40,7 +40,8 @@ def zero_fill(text: Column, width: int) -> Column:
 
 def restore_leading_zero(precinct_id: Column | str) -> Column:
     """An id of exactly four digits with the zero that it lost by being read as a number."""
-    return F.regexp_replace(precinct_id, rf"\A[0-9]{{{ID_DIGITS - 1}}}\z", "0$0")
+    lost_it = (F.octet_length(precinct_id) == ID_DIGITS - 1) & is_digits(precinct_id)
+    return F.concat(F.when(lost_it, "0").otherwise(""), precinct_id)
 
 
 def ward_of(precinct_id: Column) -> Column:
@@ -62,4 +63,8 @@ def join_precinct_id(ward: Column, precinct: Column) -> Column:
 
 def make_precinct_id(ward: Column, precinct: Column) -> Column:
     """The join key from the numbers in two cells, so that ("001", "2") gives 01002."""
-    return join_precinct_id(parse_count(ward).cast("string"), parse_count(precinct).cast("string"))
+
+    def part(cell: Column, width: int) -> Column:
+        return F.when(is_digits(cell, at_most=9), zero_fill(F.ltrim(cell, F.lit("0")), width))
+
+    return F.concat(part(ward, WARD_DIGITS), part(precinct, PRECINCT_DIGITS))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.arrays import array_sum
 from tallyward.operators.analysis.tallies import is_vote, top_two, with_places, with_vote_share
+from tallyward.operators.common.groups import drop_copies
 from tallyward.operators.common.inequality import join_greater
 from tallyward.operators.common.numbering import look_back
 from tallyward.operators.common.relational import computed_once
@@ -86,7 +87,7 @@ def precinct_activity(reports: DataFrame) -> DataFrame:
     return (
         reports.dropna(subset=_NEEDED)
         .select("report_id", *ELECTION_PRECINCT, "reported_at", delay.alias("delay"))
-        .dropDuplicates(["report_id"])
+        .transform(drop_copies, "report_id")
         .withColumn("window_start", F.window("reported_at", QUARTER_HOUR).start)
         .groupBy("election_id", "window_start", "precinct_id")
         .agg(
@@ -104,10 +105,14 @@ def report_totals(usable: DataFrame) -> DataFrame:
     return (
         with_vote_counts(usable.withColumn("ballots", ballots))
         .selectExpr(*CONTEST_PRECINCT, *REPORT_ORDER, votes, "ballots")
-        .dropDuplicates(["report_id"])
+        .transform(drop_copies, "report_id")
     )
 
 
+def _new_and_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    return new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+
+
 def overvotes(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each vote report that exceeds the ballots of a turnout report sent at about the same time.
 
@@ -116,8 +121,7 @@ def overvotes(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """
     tolerance = MATCH_WITHIN_SECONDS * _MICROS
     totals = (
-        new.withColumn("is_new", F.lit(True))
-        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        _new_and_earlier(new, earlier)
         .withColumn("sent", F.unix_micros("reported_at"))
         .selectExpr("*", f"floor(sent / {tolerance}) as slot", "struct(report_id, sent, is_new) as report")
     )
@@ -168,19 +172,25 @@ def scoreboard(totals: DataFrame) -> DataFrame:
     )
 
 
-def movements(quarter_hours: DataFrame, sign: int) -> DataFrame:
-    """How precincts' `latest_by_quarter_hour` move each option's `votes` at each as_of, times `sign`.
+def movements(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """How `new` reports move each option's `votes` at each as_of, given their precincts' `earlier` ones.
 
-    A report adds its votes at its own as_of and takes them back at its precinct's next one.
+    Both are `latest_by_quarter_hour`. A report's votes stand from its own as_of until that of its precinct's
+    next report. So a new report adds its votes for that time, and cuts short the time of the one before it.
     """
-    until = F.lead("as_of").over(Window.partitionBy(*CONTEST_PRECINCT).orderBy("as_of"))
+    in_time = Window.partitionBy(*CONTEST_PRECINCT).orderBy(*REPORT_ORDER, "is_new")
+    among_its_kind = Window.partitionBy(*CONTEST_PRECINCT, "is_new").orderBy(*REPORT_ORDER)
+    stood_until = F.when(F.col("is_new"), F.col("as_of")).otherwise(F.lead("as_of").over(among_its_kind))
     return (
-        with_vote_counts(quarter_hours)
-        .withColumn("until", until)
-        .selectExpr(*CONTEST, "counts", f"stack(2, as_of, {sign}, until, {-sign}) as (as_of, sign)")
+        _new_and_earlier(new, earlier)
+        .withColumn("stands_until", F.lead("as_of").over(in_time))
+        .withColumn("stood_until", stood_until)
+        .where("stands_until is distinct from stood_until")
+        .selectExpr(*CONTEST, "counts", "stack(2, stood_until, 1, stands_until, -1) as (as_of, sign)")
         .where("as_of is not null")
-        .selectExpr("*", "inline_outer(counts)")
-        .selectExpr(*CONTEST_OPTION, "as_of", "sign * coalesce(option_votes, 0) as votes")
+        .selectExpr("*", "inline(counts)")
+        .where(is_vote())
+        .selectExpr(*CONTEST_OPTION, "as_of", "sign * option_votes as votes")
     )
 
 
@@ -203,8 +213,11 @@ def leaders_over_time(moves: DataFrame) -> DataFrame:
     )
 
 
-def count_drops(history: DataFrame) -> DataFrame:
-    """Each report with previous_report_id and `drops`: the counts that are lower than in that report."""
+def count_drops(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """previous_report_id and `drops`, the counts that are lower than in that report.
+
+    Only a `new` report and the one right after it can have changed, so only those get a row.
+    """
     drops = """
         filter(
             map_values(map_zip_with(
@@ -217,8 +230,11 @@ def count_drops(history: DataFrame) -> DataFrame:
             change -> change.option_votes < change.previous_votes)"""
 
     def previous(in_time: WindowSpec) -> dict[str, Column]:
-        return {"previous": F.lag(F.struct("report_id", "counts")).over(in_time)}
+        return {"previous": F.lag(F.struct("report_id", "counts", "is_new")).over(in_time)}
 
-    return look_back(history, CONTEST_PRECINCT, REPORT_ORDER, previous).selectExpr(
-        "report_id", *CONTEST_PRECINCT, "previous.report_id as previous_report_id", f"{drops} as drops"
+    return (
+        look_back(_new_and_earlier(new, earlier), CONTEST_PRECINCT, REPORT_ORDER, previous)
+        .where("previous is not null and (is_new or previous.is_new)")
+        .withColumn("drops", F.expr(drops))
+        .selectExpr("report_id", *CONTEST_PRECINCT, "previous.report_id as previous_report_id", "drops")
     )

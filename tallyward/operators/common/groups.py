@@ -53,6 +53,21 @@ def by_group_size(
     return ordinary(small).unionByName(hot(large))
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """`dropDuplicates` on one non-null column, for a stream that may be flooded with copies of one row.
+
+    On a stream, Spark sends every copy to the task that holds the key's state. So each Arrow batch is first
+    cut down to one row per key.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch[key], return_index=True)
+            yield batch.take(first_copies)
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def map_whole_groups(
     rows: DataFrame, group: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -44,8 +44,11 @@ def rows_present_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     Its distinct keys are counted. If they are few they are broadcast, and `rows` are never shuffled.
     """
     keys = wanted.distinct()
-    is_small = keys.count() <= MOST_BROADCAST_KEYS
-    return lookup(rows, F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
+    count = keys.count()
+    if count == 0:
+        return rows.limit(0)
+    sized = F.broadcast(keys) if count <= MOST_BROADCAST_KEYS else never_broadcast(keys)
+    return lookup(rows, sized, keys.columns, "left_semi")
 
 
 def first_rows(

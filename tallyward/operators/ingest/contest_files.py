@@ -46,6 +46,13 @@ def split_files(files: DataFrame) -> DataFrame:
     return headed.withColumn("records", F.slice("lines", 2, F.size("lines"))).drop("file_text", "lines")
 
 
+def explode_blocks(files: DataFrame) -> DataFrame:
+    """Replace `records` by a row per block, with block_no and `lines`. Every file has at least one block."""
+    starts = f"sequence(1, greatest(size(records), 1), {BLOCK_RECORDS})"
+    blocks = f"transform({starts}, start -> slice(records, start, {BLOCK_RECORDS}))"
+    return files.selectExpr("* except (records)", f"posexplode({blocks}) as (block_no, lines)")
+
+
 def option_columns(header: Column | str) -> Column:
     """The distinct headers that name an option, in file order."""
     named = F.array_except(header, F.lit(list(FIXED_HEADERS)))
@@ -155,13 +162,11 @@ def cut_blocks(files: DataFrame) -> DataFrame:
                array({registered}, {ballots}),
                transform(options, choice -> {choice}))""",
     }
-    starts = F.sequence(F.lit(1), F.size("records"), F.lit(BLOCK_RECORDS))
-    cut = F.transform(starts, lambda start: F.slice("records", start, BLOCK_RECORDS))
-    blocks = F.when(F.col("content").isin(LOADABLE), cut).otherwise(F.array(F.array()))
     return (
         computed_once(describe_files(files), **{name: F.expr(layout[name]) for name in LAYOUT})
-        .select("*", F.posexplode(blocks).alias("block_no", "lines"))
-        .drop("header", "records", "options")
+        .withColumn("records", F.when(F.col("content").isin(LOADABLE), F.col("records")).otherwise(F.array()))
+        .drop("header", "options")
+        .transform(explode_blocks)
     )
 
 

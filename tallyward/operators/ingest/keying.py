@@ -1,12 +1,16 @@
-"""Giving raw contest files the precinct_id that joins results to boundaries."""
+"""Giving raw contest files the precinct_id that joins results to boundaries.
+
+A file's key columns follow from its first two lines. Its records are then keyed in blocks, so that all tasks
+share the work on a very long file.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.csv_text import join_cells, split_cells
 from tallyward.functions.text import make_precinct_id
-from tallyward.operators.common.relational import computed_once
-from tallyward.operators.ingest.contest_files import split_files
+from tallyward.operators.common.relational import computed_once, fan_out
+from tallyward.operators.ingest.contest_files import BLOCK, explode_blocks, split_files
 
 KEY_HEADER = "precinct_id"
 OLD_ID_HEADERS = ["id", "ID"]
@@ -30,33 +34,39 @@ def _merely_contains_id(name: Column) -> Column:
     return name.rlike("(?i)id") & ~name.isin(OLD_ID_HEADERS) & ~name.rlike(rf"(?i)\A{KEY_HEADER}\z")
 
 
-def resolve_keys(raw_files: DataFrame) -> DataFrame:
-    """A row per file with its cells, its key columns, its `status` and, if keyed, each record's `new_ids`."""
-
-    def key_cells(cells: Column) -> list[Column]:
-        return [F.coalesce(F.get(cells, F.col(index)), F.lit("")) for index in ("ward_at", "precinct_at")]
+def resolve_key_columns(raw_files: DataFrame) -> DataFrame:
+    """As `split_files`, with ward_at and precinct_at, and with "id" in front of a header that lacks it.
 
-    def is_sound(cells: Column) -> Column:
-        ward, precinct = (cell.rlike(r"\A[0-9]{0,9}\z") for cell in key_cells(cells))
-        return (F.size(cells) <= F.size("header")) & ward & precinct
-
-    one_cell_too_many = F.expr("size(rows) > 0 and forall(rows, cells -> size(cells) = size(header) + 1)")
+    The first record tells whether the id_was_unnamed. If a later one disagrees, the file fails either way.
+    """
+    first_width = F.array_size(split_cells(F.get("records", 0)))
     key_columns = {f"{word}_at": find_column("header", word) for word in ("ward", "precinct")}
-    status = (
-        F.when(F.expr("ward_at is null or precinct_at is null"), "no_key_columns")
-        .when(F.forall("rows", is_sound), "keyed")
-        .otherwise("bad_record")
-    )
-    new_ids = F.transform("rows", lambda cells: F.coalesce(make_precinct_id(*key_cells(cells)), F.lit("")))
     return (
-        split_files(raw_files)
-        .transform(computed_once, rows=F.transform("records", split_cells))
-        .transform(computed_once, id_was_unnamed=one_cell_too_many)
+        computed_once(split_files(raw_files), id_was_unnamed=first_width.eqNullSafe(F.size("header") + 1))
         .withColumn("header", F.expr("if(id_was_unnamed, array_prepend(header, 'id'), header)"))
         .transform(computed_once, **key_columns)
-        .transform(computed_once, status=status)
-        .transform(computed_once, new_ids=F.when(F.col("status") == "keyed", new_ids))
-        .drop("records")
+    )
+
+
+def _keyed_blocks(raw_files: DataFrame) -> DataFrame:
+    """A row per block with its `lines`, their cells as `rows`, their `new_ids`, and any `problem`."""
+
+    def new_id(cells: Column) -> Column:
+        """Empty for a record without ward or precinct, and null for a bad one."""
+        ward, precinct = (F.get(cells, F.col(index)) for index in ("ward_at", "precinct_at"))
+        is_keyless = F.concat_ws("\n", ward, precinct).rlike(r"\A[0-9]{0,9}(?:\n[0-9]{0,9})?\z")
+        surplus = F.size(cells) - F.size("header")
+        fits = F.when(F.col("id_was_unnamed"), surplus == 0).otherwise(surplus <= 0)
+        return F.when(fits, F.coalesce(make_precinct_id(ward, precinct), F.when(is_keyless, "")))
+
+    problem = """
+        case when ward_at is null or precinct_at is null then 'no_key_columns'
+             when exists(new_ids, id -> id is null) then 'bad_record' end"""
+    return (
+        fan_out(explode_blocks(resolve_key_columns(raw_files)), *BLOCK)
+        .transform(computed_once, rows=F.transform("lines", split_cells))
+        .transform(computed_once, new_ids=F.transform("rows", new_id))
+        .withColumn("problem", F.expr(problem))
     )
 
 
@@ -71,33 +81,48 @@ def key_files(raw_files: DataFrame, drop_any_id: bool = False) -> DataFrame:
         is_old_id = name.isin(OLD_ID_HEADERS)
         return ~(is_old_id | _merely_contains_id(name) if drop_any_id else is_old_id)
 
-    def keyed_line(cells: Column, new_id: Column) -> Column:
-        def cell(index: Column) -> Column:
-            return F.when(F.get("names", index) == KEY_HEADER, new_id).otherwise(F.get(cells, index))
+    def keyed_cells(cells: Column, new_id: Column) -> Column:
+        return F.transform(
+            "kept", lambda at: F.when(F.get("names", at) == KEY_HEADER, new_id).otherwise(F.get(cells, at))
+        )
 
-        return F.concat(join_cells(F.transform("kept", cell)), F.lit("\n"))
+    def keyed_line(line: Column, cells: Column) -> Column:
+        # Only a line that came with quotes can need any.
+        return F.when(line.contains('"'), join_cells(cells)).otherwise(F.array_join(cells, ",", ""))
 
     names = F.concat("header", F.array_except(F.array(F.lit(KEY_HEADER)), "header"))
-    files = computed_once(resolve_keys(raw_files), names=names)
-    files = computed_once(files, kept=F.filter(F.expr("sequence(0, size(names) - 1)"), stays))
-    # The header is written like a record whose id is the key's own name.
-    rows, ids = F.array_prepend("rows", F.col("names")), F.array_prepend("new_ids", KEY_HEADER)
-    keyed_text = F.when(F.col("status") == "keyed", F.array_join(F.zip_with(rows, ids, keyed_line), ""))
-    return files.select("file_path", "status", keyed_text.alias("keyed_text"))
+    header = F.when(F.col("block_no") == 0, join_cells(F.expr("transform(kept, at -> names[at])")))
+    lines = F.zip_with("lines", F.zip_with("rows", "new_ids", keyed_cells), keyed_line)
+    blocks = (
+        computed_once(_keyed_blocks(raw_files), names=names)
+        .transform(computed_once, kept=F.filter(F.expr("sequence(0, size(names) - 1)"), stays))
+        .withColumn("text", F.when(F.isnull("problem"), F.concat_ws("\n", header, lines, F.lit(""))))
+    )
+    problem = F.max("problem")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block_no", "text"))).text, "")
+    return blocks.groupBy("file_path").agg(
+        F.coalesce(problem, F.lit("keyed")).alias("status"),
+        F.when(F.isnull(problem), text).alias("keyed_text"),
+    )
 
 
 def key_report(raw_files: DataFrame) -> DataFrame:
     """What keying would do to each file that it can key."""
+    first_ids = F.when(F.col("block_no") == 0, F.array_join(F.slice("new_ids", 1, SAMPLE_SIZE), ","))
     return (
-        resolve_keys(raw_files)
-        .where("status = 'keyed'")
-        .select(
+        _keyed_blocks(raw_files)
+        .groupBy(
             "file_path",
             F.get("header", F.col("ward_at")).alias("ward_column"),
             F.get("header", F.col("precinct_at")).alias("precinct_column"),
             "id_was_unnamed",
-            F.size(F.filter("header", _merely_contains_id)).alias("columns_at_risk"),
-            F.expr("bigint(size(new_ids) - size(array_remove(new_ids, '')))").alias("keyless_records"),
-            F.array_join(F.slice("new_ids", 1, SAMPLE_SIZE), ",").alias("sample_ids"),
         )
+        .agg(
+            F.max(F.size(F.filter("header", _merely_contains_id))).alias("columns_at_risk"),
+            F.expr("sum(size(new_ids) - size(array_remove(new_ids, '')))").alias("keyless_records"),
+            F.max(first_ids).alias("sample_ids"),
+            F.max("problem").alias("problem"),
+        )
+        .where("problem is null")
+        .drop("problem")
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.common.relational import spread
 from tallyward.operators.ingest import contest_files, keying, reshape, upkeep
 from tallyward.operators.ingest.delivery import Delivery
 from tallyward.sources.archive import Archive
@@ -67,7 +66,7 @@ def raw_file_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     There is a row per file that `key_contest_files` can key. columns_at_risk counts the headers that merely
     contain "id", such as a candidate named David, which `drop_any_id` would remove.
     """
-    return keying.key_report(spread(Archive(spark, data_dir).raw_contest_files(), "file_path"))
+    return keying.key_report(Archive(spark, data_dir).raw_contest_files())
 
 
 def repeated_delivery_precincts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyward import schemas
 from tallyward.operators.analysis import reports
+from tallyward.operators.common.groups import drop_copies
 from tallyward.operators.geography.vintages import periods_in_force, with_boundary
 from tallyward.operators.ingest.contest_files import attach_contest_name, attach_election
 from tallyward.runtime import materialize
@@ -118,8 +119,7 @@ class LeadChanges(ReportJob):
 
     def __init__(self, database: Database) -> None:
         super().__init__(database)
-        latest = f"{_REPORT}, as_of timestamp"
-        self.log = self._table("quarter_hours", latest, replaced_by([*CONTEST_PRECINCT, "as_of"]))
+        self.log = self._table("quarter_hours", f"{_REPORT}, as_of timestamp")
         moves = f"{_CONTEST}, option_name string, as_of timestamp, votes bigint"
         self._moves = self._table("movements", moves, summed_by([*CONTEST_OPTION, "as_of"]))
         changes = "array<struct<as_of timestamp, leader string, previous_leader string, leader_votes bigint>>"
@@ -129,9 +129,8 @@ class LeadChanges(ReportJob):
         return reports.latest_by_quarter_hour(reports.usable_reports(arrivals))
 
     def publish(self, batch: StagedBatch) -> None:
-        precincts = batch.rows.select(*CONTEST_PRECINCT)
-        before, after = self.log.read(only=precincts), self.log.read(only=precincts, including=batch)
-        self._moves.apply(reports.movements(after, 1).union(reports.movements(before, -1)), batch.batch_id)
+        earlier = self.log.read(only=batch.rows.select(*CONTEST_PRECINCT))
+        self._moves.apply(reports.movements(batch.rows, earlier), batch.batch_id)
 
         leaders = reports.leaders_over_time(self._moves.read(only=batch.rows.select(*CONTEST)))
         change = "if(leader <=> previous_leader, null, struct(as_of, leader, previous_leader, leader_votes))"
@@ -155,17 +154,11 @@ class Corrections(ReportJob):
         self._alerts = self._table("alerts", schema, replaced_by(["report_id"]))
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return reports.usable_reports(arrivals).dropDuplicates(["report_id"])
+        return drop_copies(reports.usable_reports(arrivals), "report_id")
 
     def publish(self, batch: StagedBatch) -> None:
-        precincts = batch.rows.select(*CONTEST_PRECINCT)
-        compared = reports.count_drops(self.log.read(only=precincts, including=batch))
-        # Only a new report and the one right after it can have changed.
-        involved = compared.where("previous_report_id is not null").selectExpr(
-            "*", "explode(array(report_id, previous_report_id)) as involved_id"
-        )
-        new_ids = batch.rows.selectExpr("report_id as involved_id")
-        self._alerts.apply(involved.join(new_ids, "involved_id", "left_semi"), batch.batch_id)
+        earlier = self.log.read(only=batch.rows.select(*CONTEST_PRECINCT))
+        self._alerts.apply(reports.count_drops(batch.rows, earlier), batch.batch_id)
 
     def result(self) -> DataFrame:
         drops = self._alerts.read().selectExpr("*", "inline(drops)")

@@ -63,10 +63,9 @@ class LiveTable:
     def holds(self, batch_id: int) -> bool:
         return self._table.progress.get("batch_id", -1) >= batch_id
 
-    def read(self, only: DataFrame | None = None, including: StagedBatch | None = None) -> DataFrame:
-        """The current rows, optionally `only` those that match a row of a frame, and `including` a batch."""
-        staged = including.folders if including else []
-        changes = self._table.scan(self._table.version.folders + staged, self._schema)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, optionally `only` those that match a row of a frame."""
+        changes = self._table.scan(self._table.version.folders, self._schema)
         if only is not None:
             changes = lookup(changes, only.distinct(), only.columns, "left_semi")
         return self._merge(changes).drop("batch_id")
