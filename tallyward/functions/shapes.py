@@ -5,13 +5,14 @@ array of at least four (x, y) points, longitude first. Anything else reads as nu
 """
 
 from collections.abc import Callable
+from math import inf, nan
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyward.functions.arrays import let
 from tallyward.functions.json_text import read_json
-from tallyward.functions.numbers import DECIMAL_PATTERN, is_finite
+from tallyward.functions.numbers import DECIMAL_PATTERN
 
 RING_TYPE = "array<struct<x: double, y: double>>"
 SHAPE_TYPE = f"array<array<{RING_TYPE}>>"
@@ -24,6 +25,7 @@ def _bracketed_list(item: str) -> str:
 
 _POLYGON = _bracketed_list(_bracketed_list(rf"{DECIMAL_PATTERN}\s++{DECIMAL_PATTERN}"))
 _WKT = rf"(?i)\A\s*+(?:POLYGON\s*+{_POLYGON}|MULTIPOLYGON\s*+{_bracketed_list(_POLYGON)})\s*+\z"
+_WKT_POINT = r"([-+.0123456789eE]+)\s+([-+.0123456789eE]+)"
 
 
 def point(x: Column, y: Column) -> Column:
@@ -49,7 +51,9 @@ def if_shape(polygons: Column) -> Column:
 
     def is_ring(ring: Column) -> Column:
         is_closed = F.get(ring, 0) == F.try_element_at(ring, F.lit(-1))
-        return (F.size(ring) >= 4) & is_closed & F.forall(ring, lambda p: is_finite(p.x + p.y))
+        # This is null, and so not true either, if a coordinate is missing.
+        is_finite = ~F.arrays_overlap(F.concat(ring.x, ring.y), F.lit([-inf, inf, nan]))
+        return (F.size(ring) >= 4) & is_closed & is_finite
 
     def all_of(parts: Column, test: Callable[[Column], Column]) -> Column:
         return (F.size(parts) > 0) & F.forall(parts, test)
@@ -60,15 +64,12 @@ def if_shape(polygons: Column) -> Column:
 def shape_from_wkt(wkt: Column | str) -> Column:
     """The shape of a 2-D POLYGON or MULTIPOLYGON."""
 
-    def numbers(ring_text: Column) -> Column:
-        return F.regexp_extract_all(ring_text, F.lit(r"[-+.0-9][-+.0-9eE]*+"), 0).cast("array<double>")
-
-    def ring(values: Column) -> Column:
-        second_of_pair = F.sequence(F.lit(1), F.size(values), F.lit(2))
-        return F.transform(second_of_pair, lambda i: point(F.element_at(values, i), F.get(values, i)))
+    def ring(text: Column) -> Column:
+        xs, ys = (F.regexp_extract_all(text, F.lit(_WKT_POINT), n).cast("array<double>") for n in (1, 2))
+        return F.arrays_zip(xs.alias("x"), ys.alias("y"))
 
     def polygon(text: Column) -> Column:
-        return F.transform(F.transform(F.split(text, r"\)\s*,"), numbers), ring)
+        return F.transform(F.split(text, r"\)\s*,"), ring)
 
     return F.when(F.rlike(wkt, F.lit(_WKT)), if_shape(F.transform(F.split(wkt, r"\)\s*\)\s*,"), polygon)))
 

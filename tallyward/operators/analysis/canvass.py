@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.numbers import PERCENT_TOLERANCE
 from tallyward.functions.text import ID_DIGITS, make_precinct_id, restore_leading_zero, zero_fill
 from tallyward.operators.analysis.tallies import (
+    is_vote,
     located_vote_rows,
     option_totals,
     precinct_shares,
@@ -17,6 +18,7 @@ from tallyward.operators.common.groups import by_group_size
 from tallyward.operators.common.numbering import rank_within, with_median
 from tallyward.operators.common.relational import computed_once, lookup
 from tallyward.operators.ingest.upkeep import latest_stored
+from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
 
 # The modified z-score of Iglewicz and Hoaglin, and their threshold for an outlier.
@@ -72,6 +74,48 @@ def missing_options(results: DataFrame) -> DataFrame:
     )
 
 
+def missing_precincts(results: DataFrame) -> DataFrame:
+    """The precincts that took part in an election but lack a contest that most of their ward has.
+
+    A contest is laid against a ward's precincts only if it has over half of them already. So that join at
+    most doubles the rows, however large the ward.
+    """
+    ward = ["election_id", "ward"]
+    reported = materialize(
+        results.where("precinct_id is not null")
+        .select(*ELECTION_PRECINCT, "ward", F.when(is_vote(), F.col("contest_id")).alias("contest_id"))
+        .distinct()
+    )
+    places = reported.select(*ELECTION_PRECINCT, "ward").where("ward is not null").distinct()
+    precincts = places.groupBy(*ELECTION_PRECINCT).agg(F.max("ward").alias("ward"))
+    voted = reported.where("contest_id is not null").select(*CONTEST_PRECINCT).distinct()
+    incomplete = (
+        lookup(voted, precincts, ELECTION_PRECINCT, "inner")
+        .groupBy(*ward, "contest_id")
+        .agg(F.count("*").alias("reporting_precincts"))
+        .transform(lookup, precincts.groupBy(*ward).agg(F.count("*").alias("ward_precincts")), ward, "inner")
+        .where("reporting_precincts < ward_precincts and ward_precincts < 2 * reporting_precincts")
+    )
+    expected = lookup(precincts, incomplete, ward, "inner")
+    return lookup(expected, voted, CONTEST_PRECINCT, "left_anti").select(
+        *CONTEST_PRECINCT, "ward", "reporting_precincts", "ward_precincts"
+    )
+
+
+def ballot_styles(results: DataFrame) -> DataFrame:
+    """Each election's distinct sets of contests, with the precincts that voted on exactly those."""
+    contest_ids = F.array_join(F.sort_array(F.collect_set("contest_id")).cast("array<string>"), ",")
+    return (
+        located_vote_rows(results)
+        .select(*CONTEST_PRECINCT)
+        .distinct()
+        .groupBy(*ELECTION_PRECINCT)
+        .agg(contest_ids.alias("contest_ids"), F.count("*").alias("contest_count"))
+        .groupBy("election_id", "contest_ids", "contest_count")
+        .agg(F.count("*").alias("precinct_count"), F.min("precinct_id").alias("first_precinct_id"))
+    )
+
+
 def double_counts(results: DataFrame) -> DataFrame:
     """The contests with results that were loaded more than once, and who wins with and without the copies."""
     padded = vote_rows(results).withColumn("precinct_id", restore_leading_zero("precinct_id"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.arrow_arrays import find_rows, unnest
 from tallyward.operators.analysis.tallies import located_vote_rows, option_totals, top_two
-from tallyward.operators.analysis.turnout import election_years, precinct_turnout
 from tallyward.operators.common.components import least_reachable, with_component
 from tallyward.operators.common.groups import by_group_size, map_whole_groups
 from tallyward.operators.common.relational import lookup, never_broadcast
@@ -67,41 +66,6 @@ class PrecinctGraph:
         return lookup(facing, others, ["election_id", "other_id"], "inner")
 
 
-def turnout_autocorrelation(results: DataFrame, graph: PrecinctGraph) -> DataFrame:
-    """Global Moran's I of each election's turnout: above 0 if neighbours are alike."""
-    dated = lookup(precinct_turnout(results), election_years(results), ["election_id"], "inner")
-    units = materialize(graph.place(dated).select("election_id", "shape_id", "turnout"))
-    elections = units.groupBy("election_id").agg(
-        F.expr("count(*) as precinct_count"),
-        F.expr("avg(turnout) as mean"),
-        F.expr("if(min(turnout) < max(turnout), var_pop(turnout), null) as variance"),
-    )
-    spots = (
-        lookup(units, elections, ["election_id"], "inner")
-        .groupBy("election_id", "shape_id")
-        .agg(
-            F.expr("count(*) as units"),
-            F.expr("sum(turnout - mean) as z"),
-            F.expr("sum((turnout - mean) * (turnout - mean)) as z_squared"),
-        )
-    )
-    links = (
-        graph.link(spots, "units", "z")
-        .withColumn("within", F.expr("shape_id = other_id"))
-        .groupBy("election_id")
-        .agg(
-            F.expr("sum(if(within, units * (units - 1) div 2, units * other_units)) as links"),
-            F.expr("sum(if(within, (z * z - z_squared) / 2, z * other_z)) as products"),
-        )
-    )
-    return elections.join(links, "election_id", "left").selectExpr(
-        "election_id",
-        "precinct_count",
-        "coalesce(links, 0) as link_count",
-        "try_divide(products, links * variance) as morans_i",
-    )
-
-
 def winner_regions(results: DataFrame, graph: PrecinctGraph) -> DataFrame:
     """Each won precinct with the contiguous region that its winner carried around it."""
     touches = graph.borders.groupBy("shape_id").agg(F.collect_list("other_id").alias("touches"))

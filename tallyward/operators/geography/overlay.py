@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions import measures
 from tallyward.functions.shapes import point
 from tallyward.functions.sweeps import common_area
 from tallyward.operators.analysis.tallies import located_vote_rows
@@ -19,6 +20,8 @@ from tallyward.schemas import CONTEST
 MIN_OVERLAP_SHARE = 0.001
 # Two precincts belong to one stable area if they share this much of the smaller one.
 MIN_LINK_SHARE = 0.05
+# A precinct counts as lying within another if this much of it does.
+WITHIN_SHARE = 0.95
 
 
 def overlaps(old: DataFrame, new: DataFrame, keys: list[str], min_area: Column) -> DataFrame:
@@ -61,6 +64,50 @@ def crosswalk(boundaries: DataFrame) -> DataFrame:
     )
 
 
+def lineage(boundaries: DataFrame, within: float = WITHIN_SHARE) -> DataFrame:
+    """What the next redistricting did to each boundary with an area, and how much of it kept its id.
+
+    The `successor` is the new boundary with the largest part of it. Shares that agree in six decimals are
+    equal, and of those the greatest id wins.
+    """
+    shapes, years = _shapes_and_years(boundaries)
+    parts = materialize(
+        _consecutive_overlaps(shapes, years, MIN_OVERLAP_SHARE * F.col("old_area")).selectExpr(
+            "old_id", "new_id", "overlap_area / old_area as old_share", "overlap_area / new_area as new_share"
+        )
+    )
+    surfaces = lookup(shapes.members, shapes.distinct.where("area > 0"), ["shape_id"], "left_semi")
+    rows = materialize(boundaries.drop("geometry_wkt").join(surfaces, "precinct_geometry_id"))
+
+    namesakes = rows.groupBy("precinct_id", F.col("valid_from_year").alias("next_year")).agg(
+        F.max_by("shape_id", "precinct_geometry_id").alias("namesake_id")
+    )
+    kept = parts.selectExpr("old_id", "new_id as namesake_id", "old_share as same_id_share")
+    successors = keep_first(parts, ["old_id"], [F.desc(F.round("old_share", 6)), F.desc("new_id")])
+    fate = f"""
+        case when new_id is null then 'retired'
+             when least(old_share, new_share) >= {within} then if(new_id = namesake_id, 'kept', 'renumbered')
+             when old_share >= {within} then 'merged'
+             when new_share >= {within} then 'split'
+             else 'redrawn' end as fate"""
+    return (
+        rows.withColumns({"old_id": F.col("shape_id"), "next_year": _next_vintage(years)})
+        .where("next_year is not null")
+        .transform(lookup, namesakes, ["precinct_id", "next_year"])
+        .transform(lookup, kept, ["old_id", "namesake_id"])
+        .transform(lookup, successors, ["old_id"])
+        .selectExpr(
+            "precinct_geometry_id",
+            "precinct_id",
+            "valid_from_year",
+            fate,
+            "new_id as successor_geometry_id",
+            "coalesce(old_share, 0) as successor_share",
+            "coalesce(same_id_share, 0) as same_id_share",
+        )
+    )
+
+
 def stable_areas(boundaries: DataFrame) -> DataFrame:
     """Group the precincts of all vintages into the smallest areas that no redistricting has cut across."""
     shapes, years = _shapes_and_years(boundaries)
@@ -132,12 +179,20 @@ def locate(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 
 def _shapes_and_years(boundaries: DataFrame) -> list:
-    return together(boundaries.sparkSession, lambda: Shapes.of(boundaries), lambda: vintage_years(boundaries))
+    return together(
+        boundaries.sparkSession,
+        lambda: Shapes.of(boundaries, area=measures.area("shape"), box=measures.bounding_box("shape")),
+        lambda: vintage_years(boundaries),
+    )
+
+
+def _next_vintage(years: list[int]) -> Column:
+    steps = F.create_map(*[F.lit(year) for step in pairwise(years) for year in step]).cast("map<int, int>")
+    return F.try_element_at(steps, "valid_from_year")
 
 
 def _consecutive_overlaps(shapes: Shapes, years: list[int], min_area: Column) -> DataFrame:
     """The `overlaps` of each vintage with the next."""
-    steps = F.create_map(*[F.lit(year) for step in pairwise(years) for year in step]).cast("map<int, int>")
     surfaces = shapes.distinct.where("area > 0")
-    moved_on = surfaces.withColumn("valid_from_year", F.try_element_at(steps, "valid_from_year"))
+    moved_on = surfaces.withColumn("valid_from_year", _next_vintage(years))
     return overlaps(moved_on.where("valid_from_year is not null"), surfaces, ["valid_from_year"], min_area)

@@ -94,16 +94,17 @@ def _measure_rings(shapes: DataFrame, key: str) -> DataFrame:
 class Shapes:
     """Boundaries with the copies of a shape collapsed, so that geometry is worked out once for them all.
 
-    `distinct` has a row per vintage and shape: shape_id, precinct_id, valid_from_year, shape, area and box.
-    A shape takes the ids of its copy with the greatest precinct_geometry_id. `members` maps the
-    precinct_geometry_id of every row that has a shape to its shape_id.
+    `distinct` has a row per vintage and shape: shape_id, precinct_id, valid_from_year and shape. A shape
+    takes the ids of its copy with the greatest precinct_geometry_id. `members` maps the precinct_geometry_id
+    of every row that has a shape to its shape_id.
     """
 
     distinct: DataFrame
     members: DataFrame
 
     @classmethod
-    def of(cls, boundaries: DataFrame) -> Self:
+    def of(cls, boundaries: DataFrame, **also: Column) -> Self:
+        """`also` are further columns of `distinct`, worked out from its shape."""
         drawn = boundaries.where("geometry_wkt is not null")
         rows = drawn.withColumn("digest", digest("valid_from_year", "geometry_wkt"))
         distinct = materialize(
@@ -113,8 +114,7 @@ class Shapes:
                 "precinct_id",
                 "valid_from_year",
                 "shape",
-                measures.area("shape").alias("area"),
-                measures.bounding_box("shape").alias("box"),
+                *[column.alias(name) for name, column in also.items()],
             )
         )
         members = lookup(rows, distinct.select("digest", "shape_id"), ["digest"], "inner")

@@ -25,6 +25,25 @@ def missing_option_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return canvass.missing_options(Archive(spark, data_dir).results())
 
 
+def missing_precinct_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find precincts that lack a contest on which most of their ward voted.
+
+    A record that never arrived leaves no row for any other check to fail. Districts can cut through a ward,
+    so the closer reporting_precincts is to ward_precincts, the likelier the gap is a fault. A precinct with
+    several wards belongs to the greatest, and one without any is not judged.
+    """
+    return canvass.missing_precincts(Archive(spark, data_dir).results())
+
+
+def ballot_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the different ballots of each election: the sets of contests that its precincts voted on.
+
+    They should match the ballots that were printed. A style with a single precinct often means that a record
+    was lost or filed under the wrong contest.
+    """
+    return canvass.ballot_styles(Archive(spark, data_dir).results())
+
+
 def double_counted_contests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find contests whose results were loaded twice, and whether that changes who won.
 

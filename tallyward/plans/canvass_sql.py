@@ -83,3 +83,24 @@ contests as (
     from options group by all)
 select *, stored_winner is distinct from repaired_winner as changes_winner
 from contests where surplus_rows > 0"""
+
+MISSING_PRECINCT_RESULTS = f"""
+with {VOTE_ROWS},
+precincts as (select election_id, precinct_id, max(ward) as ward from election_results
+              where precinct_id is not null and ward is not null group by all),
+voted as (select distinct election_id, contest_id, precinct_id, true as has_result from vote_rows)
+select election_id, contest_id, precinct_id, ward,
+       count(has_result) over in_ward as reporting_precincts, count(*) over in_ward as ward_precincts
+from precincts
+join (select distinct election_id, contest_id from voted) using (election_id)
+left join voted using (election_id, contest_id, precinct_id)
+window in_ward as (partition by election_id, contest_id, ward)
+qualify has_result is null and reporting_precincts > ward_precincts / 2"""
+
+BALLOT_STYLES = f"""
+with {VOTE_ROWS},
+ballots as (select election_id, precinct_id, list_sort(list(distinct contest_id)) as contests
+            from vote_rows where precinct_id is not null group by all)
+select election_id, array_to_string(contests, ',') as contest_ids, len(contests) as contest_count,
+       count(*) as precinct_count, min(precinct_id) as first_precinct_id
+from ballots group by election_id, contests"""

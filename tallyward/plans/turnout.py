@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.analysis import turnout
-from tallyward.operators.geography import interpolation, map_classes
-from tallyward.operators.geography.neighbourhoods import PrecinctGraph, turnout_autocorrelation
+from tallyward.operators.geography import autocorrelation, interpolation, map_classes
+from tallyward.operators.geography.neighbourhoods import PrecinctGraph
 from tallyward.sources.archive import Archive
 
 
@@ -72,7 +72,18 @@ def turnout_spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataF
     0 if they are scattered. It is null if no precincts touch or all turnouts are equal.
     """
     archive = Archive(spark, data_dir)
-    return turnout_autocorrelation(archive.results(), PrecinctGraph.of(archive.boundaries()))
+    return autocorrelation.morans_i(archive.results(), PrecinctGraph.of(archive.boundaries()))
+
+
+def turnout_hot_spots(spark: SparkSession, data_dir: str, *, threshold: float = 1.5) -> DataFrame:
+    """Find where high or low turnout gathers, and the precincts that stand against their surroundings.
+
+    local_i multiplies how far a precinct and the mean of its neighbours lie from the election's mean, both in
+    standard deviations. Above `threshold` it marks a hot or cold spot. Below minus `threshold` it marks an
+    outlier, whose counts deserve a second look. It ranks places, and is no test of significance.
+    """
+    archive = Archive(spark, data_dir)
+    return autocorrelation.hot_spots(archive.results(), PrecinctGraph.of(archive.boundaries()), threshold)
 
 
 def fill_missing_turnout(spark: SparkSession, data_dir: str) -> DataFrame:

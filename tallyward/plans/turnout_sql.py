@@ -70,3 +70,22 @@ select election_id, count(*) as precinct_count, coalesce(links, 0) as link_count
        if(count(distinct turnout) > 1, count(*) / links * products / sum(z * z), null) as morans_i
 from units left join links using (election_id)
 group by election_id, links, products"""
+
+TURNOUT_HOT_SPOTS = f"""
+with {_PLACED}, {BORDERS},
+units as (
+    select *, (turnout - avg(turnout) over election) / stddev_pop(turnout) over election as z
+    from placed where precinct_geometry_id in (select id from rings)
+    window election as (partition by election_id)
+    qualify min(turnout) over election < max(turnout) over election),
+sides as (select geometry_id_a as here, geometry_id_b as there from borders
+          union all select geometry_id_b, geometry_id_a from borders)
+select a.election_id, a.precinct_id, a.turnout, count(*) as neighbour_count,
+       avg(b.turnout) as neighbour_turnout, a.z * avg(b.z) as local_i,
+       case when a.z > 0 and avg(b.z) > 0 then 'hot_spot' when a.z > 0 then 'high_outlier'
+            when avg(b.z) > 0 then 'low_outlier' else 'cold_spot' end as pattern
+from sides
+join units a on a.precinct_geometry_id = here
+join units b on b.precinct_geometry_id = there and b.election_id = a.election_id
+group by a.election_id, a.precinct_id, a.turnout, a.z
+having abs(local_i) > 1.5"""

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -103,12 +104,12 @@ def write_text_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME) -> i
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = fs.FileSystem.from_uri(uri)
         runs = (run for batch in batches for run in _joined_runs(batch, separator))
-        written = 0
+        create_dir, written = lru_cache(1)(files.create_dir), 0
         for file_path, file_runs in groupby(runs, itemgetter(0)):
             target = f"{base}/{file_path}"
             parent = target.rpartition("/")[0]
             draft = f"{parent}/.{uuid.uuid4().hex}"
-            files.create_dir(parent)
+            create_dir(parent)
             with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as out:
                 for index, (_, text) in enumerate(file_runs):
                     out.write((separator if index else opening) + text)

@@ -182,3 +182,8 @@ def test_wanted_keys_are_broadcast_only_if_they_are_few(spark, rows, monkeypatch
     found = relational.rows_present_in(rows, spark.createDataFrame([(0,), (0,), (None,)], "team int"))
     assert ("Broadcast" in plan_of(found)) == is_broadcast
     assert_same_rows(found, GROUPS[0] + GROUPS[None])
+
+
+def test_copies_are_dropped_within_and_across_batches(rows):
+    values = groups.drop_copies(rows.selectExpr("value", "array(value, null) as payload"), "value")
+    assert_same_rows(values, [(value, [value, None]) for value in range(10)])

@@ -48,6 +48,36 @@ def test_crosswalk(spark, archive, plan, overlaps):
     assert_same_rows(found, [row for row in expected if row[3] >= 0.001], 1e-7)
 
 
+def test_lineage_follows_the_largest_overlap(spark, archive, plan, overlaps):
+    shares = defaultdict(dict)
+    for old, new, area in overlaps:
+        if area >= 0.001 * plan.areas[old]:
+            shares[old][new] = area / plan.areas[old]
+    expected = []
+    for olds, news in pairwise(map(plan.of_vintage, plan.vintages)):
+        namesakes = {plan.rows[new]["precinct_id"]: new for new in sorted(news) if plan.areas[new] > 0}
+        for old in (key for key in olds if plan.areas[key] > 0):
+            parts = shares[old]
+            _, successor = max(((round(share, 6), new) for new, share in parts.items()), default=(0, None))
+            namesake = namesakes.get(plan.rows[old]["precinct_id"])
+            expected.append((old, successor, parts.get(successor, 0.0), parts.get(namesake, 0.0)))
+    found = geography.precinct_lineage(spark, archive).drop("precinct_id", "valid_from_year", "fate")
+    assert_same_rows(found, expected, 1e-7)
+
+
+def test_lineage_tells_the_six_fates_apart(spark, build):
+    def strip(west, east):
+        return wkt([[(west, 0), (east, 0), (east, 1), (west, 1), (west, 0)]])
+
+    fates = ["kept", "renumbered", "merged", "split", "redrawn", "retired"]
+    old = [(n, fate, 2010, 2019, strip(10 * n, 10 * n + 4)) for n, fate in enumerate(fates)]
+    spans = dict(kept=(0, 4), a=(10, 14), merged=(20, 28), b=(30, 33), split=(33, 34), c=(42, 46))
+    new = [(n, name, 2020, None, strip(*span)) for n, (name, span) in enumerate(spans.items(), 10)]
+    found = geography.precinct_lineage(spark, build(precinct_geometries=old + new))
+    expected = list(zip(fates, fates, [1.0, 0.0, 1.0, 0.25, 0.0, 0.0]))
+    assert_same_rows(found.select("precinct_id", "fate", "same_id_share"), expected)
+
+
 def test_stable_areas(spark, archive, plan, overlaps):
     links = [
         (old, new) for old, new, area in overlaps if area >= 0.05 * min(plan.areas[old], plan.areas[new])

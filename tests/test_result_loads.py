@@ -10,7 +10,7 @@ from tallyward.operators.ingest.contest_files import BLOCK_RECORDS
 from tallyward.operators.ingest.delivery import Delivery
 from tallyward.operators.ingest.keying import key_files
 from tallyward.plans import boundary_loads as boundary_jobs
-from tallyward.plans import catalog, deliveries, full_build, result_loads, result_loads_sql
+from tallyward.plans import catalog, deliveries, deliveries_sql, full_build, result_loads, result_loads_sql
 from tallyward.plans.common_sql import boundary_in_force
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
@@ -209,6 +209,24 @@ def test_keyed_files_are_written_under_a_new_root(spark, build, out):
     assert loose.first().keyed_text == "ward,precinct,precinct_id\n1,2,01002\n"
 
 
+def test_long_files_are_keyed_in_blocks_but_judged_whole(spark, build):
+    records = [f"{n},{n // 900},{n % 900 or ''},7" for n in range(2 * BLOCK_RECORDS + 1)]
+    files = {
+        "named": ["ID,Ward,Precinct,Yes", *records, '9,1,2,"1,204"', "9,1"],
+        "unnamed": ["ward,precinct,Yes", *records],
+        "bad_at_the_end": ["id,ward,precinct,Yes", *records, "0,Total,,9"],
+        "wide_in_one_block": ["id,ward,precinct,Yes", *records[:BLOCK_RECORDS], "1,2,3,4,5"],
+        "narrow_in_one_block": ["ward,precinct,Yes", *records[:BLOCK_RECORDS], "1,2,3"],
+        "no_keys": ["a,b,c,d", *records],
+    }
+    archive = build(raw_contest_files=[(name, "\n".join(lines)) for name, lines in files.items()])
+    keyed = result_loads.key_contest_files(spark, archive)
+    assert_same_rows(keyed, query(archive, result_loads_sql.KEY_CONTEST_FILES))
+    report = deliveries.raw_file_key_report(spark, archive)
+    assert_same_rows(report, query(archive, deliveries_sql.RAW_FILE_KEY_REPORT))
+    assert_same_rows(report.select("file_path", "keyless_records"), [("named", 6), ("unnamed", 5)])
+
+
 def test_a_full_build_equals_its_stages_run_one_by_one(spark, archive, build, out, tmp_path, monkeypatch):
     catalog.patch_election_catalog(spark, archive, str(tmp_path / "catalog"))
     texts = {
