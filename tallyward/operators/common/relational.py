@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # About 50 MB as a hash table.
 MOST_BROADCAST_KEYS = 500_000
+MOST_BROADCAST_BYTES = 50_000_000
 
 
 def lookup(
@@ -38,6 +39,14 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if(is_small: bool, rows: DataFrame) -> DataFrame:
+    """Have the next join broadcast `rows` if they were measured to be small, and otherwise shuffle them.
+
+    Adaptive execution would decide the same, but only after it has shuffled the other side as well.
+    """
+    return F.broadcast(rows) if is_small else never_broadcast(rows)
+
+
 def rows_present_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `rows` that match a row of `wanted`, which holds a few short key columns and is read twice.
 
@@ -47,8 +56,7 @@ def rows_present_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     count = keys.count()
     if count == 0:
         return rows.limit(0)
-    sized = F.broadcast(keys) if count <= MOST_BROADCAST_KEYS else never_broadcast(keys)
-    return lookup(rows, sized, keys.columns, "left_semi")
+    return lookup(rows, broadcast_if(count <= MOST_BROADCAST_KEYS, keys), keys.columns, "left_semi")
 
 
 def first_rows(

@@ -11,7 +11,13 @@ from tallyward.operators.common.numbering import total_before
 from tallyward.operators.common.relational import lookup, never_broadcast, rows_absent_from
 from tallyward.operators.ingest import contest_files
 from tallyward.operators.ingest.contest_files import BLOCK, LOADABLE, RECORD_NO
-from tallyward.operators.ingest.reshape import OVERFLOW, conform_results, rejects_of_block, unpivot_records
+from tallyward.operators.ingest.reshape import (
+    OVERFLOW,
+    WIDE_RECORD,
+    conform_results,
+    rejects_of_block,
+    unpivot_records,
+)
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST
 
@@ -75,24 +81,22 @@ class Delivery:
 
     def quarantine(self) -> DataFrame:
         """file_path, record_no, option_name and reason of each file, record and row that does not load."""
-        is_loadable, is_overflow = F.col("status").isin(LOADABLE), F.col("reason") == OVERFLOW
-        is_bad_file = ~is_loadable & (F.col("block_no") == 0)
-        # A wide record is rejected once per option, but reported only once.
-        is_reported = is_bad_file | is_overflow | (F.col("option_no") == 0)
+        is_loadable, is_wide = F.col("status").isin(LOADABLE), F.col("is_wide")
+        reason = F.when(~is_loadable, F.col("status")).when(is_wide, WIDE_RECORD).otherwise(OVERFLOW)
         return (
             self.summary.select("*", F.inline_outer(F.when(is_loadable, F.col("rejects"))))
-            .where(is_reported)
+            .where(F.when(is_loadable, F.isnotnull("line_index")).otherwise(F.col("block_no") == 0))
             .select(
                 "file_path",
                 F.expr(RECORD_NO).alias("record_no"),
-                F.when(is_overflow, F.col("option_name")).alias("option_name"),
-                F.coalesce("reason", "status").alias("reason"),
+                F.explode_outer(F.when(~is_wide, F.array_compact("lost"))).alias("option_name"),
+                reason.alias("reason"),
             )
         )
 
     def row_count(self) -> int:
         """How many rows have to load, worked out from the summary without making the rows."""
-        rows = F.expr("bigint(line_count) * rows_per_line - size(rejects)")
+        rows = F.expr("bigint(line_count) * rows_per_line - size(array_compact(flatten(rejects.lost)))")
         return self.loadable.agg(F.sum(rows)).first()[0] or 0
 
     def rows(self) -> DataFrame:
@@ -118,10 +122,13 @@ class Delivery:
 
     def _id_runs(self, first_id: int) -> DataFrame:
         """A row per block with `runs`: for each option, its first id and the lines that it skips."""
+        skipped_lines = """
+            transform(sequence(0, rows_per_line - 1),
+                      option -> filter(rejects, reject -> reject.lost[option] is not null).line_index)"""
         runs = (
-            self.loadable.selectExpr("*", "explode(sequence(0, rows_per_line - 1)) as option_no")
-            .selectExpr("*", "filter(rejects, reject -> reject.option_no = option_no).line_index as skipped")
-            .selectExpr(*_CONTEST_FIELDS, *BLOCK, "option_no", "skipped", "line_count - size(skipped) as ids")
+            self.loadable.selectExpr("*", f"posexplode({skipped_lines}) as (option_no, skipped)")
+            .withColumn("ids", F.expr("line_count - size(skipped)"))
+            .select(*_CONTEST_FIELDS, *BLOCK, "option_no", "skipped", "ids")
         )
         id_order = [*CONTEST, "file_path", "option_no", "block_no"]
         in_option_order = F.sort_array(F.collect_list(F.struct("option_no", "first_id", "skipped")))

@@ -4,7 +4,7 @@
 decided per file is worked out on that row before its features are exploded, and so needs no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.csv_text import without_byte_order_mark
@@ -12,7 +12,7 @@ from tallyward.functions.json_text import is_json, quote_member_numbers, quote_n
 from tallyward.functions.shapes import GEOJSON_TYPES, all_points, if_shape, polygons_from_geojson
 from tallyward.functions.sweeps import crosses_itself
 from tallyward.functions.text import ID_DIGITS, ZERO_ID, is_digits, join_precinct_id
-from tallyward.operators.common.relational import computed_once, fan_out, first_rows, lookup
+from tallyward.operators.common.relational import computed_once, fan_out
 
 # The properties that may hold a feature's precinct id, best first. "ward+precinct" needs both.
 ID_FIELDS = ("precinct_id", "PRECINCT_ID", "ward+precinct", "precinct", "PRECINCT", "ID")
@@ -27,20 +27,23 @@ _GEOMETRY_SCHEMA = "type string, coordinates string"
 
 
 def read_layers(layers: DataFrame) -> DataFrame:
-    """Replace file_text by geojson_type and `features`; both are null for an unreadable file."""
+    """Replace file_text by geojson_type and the JSON text of the `features`; both are null if unreadable."""
     text = without_byte_order_mark("file_text")
     numbers_as_text = quote_member_numbers(quote_number_list(text, "coordinates"))
     document = F.when(is_json(text), read_json(numbers_as_text, _COLLECTION_SCHEMA))
-    features = F.transform("document.features", lambda feature: read_json(feature, _FEATURE_SCHEMA))
-    return (
-        computed_once(computed_once(layers, document=document).drop("file_text"), features=features)
-        .withColumn("geojson_type", F.expr("if(features is null, null, document.type)"))
-        .drop("document")
+    return computed_once(layers, document=document).selectExpr(
+        "* except (file_text, document)",
+        "if(document.features is null, null, document.type) as geojson_type",
+        "document.features",
     )
 
 
+def _read_feature(text: Column) -> Column:
+    return read_json(text, _FEATURE_SCHEMA)
+
+
 def resolve_ids(layers: DataFrame) -> DataFrame:
-    """As `read_layers`, with each file's id_field, raw_ids, commonest_length, will_pad and any `problem`."""
+    """Each file's parsed `features`, id_field, raw_ids, commonest_length, will_pad and any `problem`."""
 
     def has(field: str) -> Column:
         return F.size(F.array_except(F.lit(field.split("+")), "names")) == 0
@@ -59,13 +62,15 @@ def resolve_ids(layers: DataFrame) -> DataFrame:
     problem = F.when(F.isnull("features"), "unreadable").when(F.isnull("id_field"), "no_id_field")
     return (
         read_layers(layers)
+        .withColumnRenamed("features", "texts")
+        .transform(computed_once, features=F.transform("texts", _read_feature))
         .transform(computed_once, names=names)
         .transform(computed_once, id_field=F.coalesce(*[F.when(has(field), field) for field in ID_FIELDS]))
         .transform(computed_once, raw_ids=F.transform("features", raw_id))
         .transform(computed_once, lengths=F.array_compact(F.transform("raw_ids", F.length)))
         .transform(computed_once, commonest_length=F.expr(commonest))
         .transform(computed_once, will_pad=will_pad, problem=problem)
-        .drop("names", "lengths")
+        .drop("texts", "names", "lengths")
     )
 
 
@@ -123,7 +128,7 @@ def profile(layers: DataFrame) -> DataFrame:
         "file_path",
         "geojson_type",
         F.array_size("features").cast("bigint").alias("feature_count"),
-        property_text(F.expr("get(features, 0).properties")).alias("first_properties"),
+        property_text(_read_feature(F.get("features", 0)).properties).alias("first_properties"),
     )
 
 
@@ -194,14 +199,16 @@ def duplicate_ids(features: DataFrame) -> DataFrame:
 def duplicate_features(features: DataFrame, ids_per_file: int | None = None) -> DataFrame:
     """Every feature whose raw id recurs in its file, the first included, with that id's feature_count.
 
-    With `ids_per_file`, only each file's most repeated ids are kept, numbered in id_rank.
+    With `ids_per_file`, only each file's most repeated ids are kept, numbered in id_rank. No window spans
+    more than one file, which was a single row before.
     """
-    key = ["file_path", "raw_id"]
-    repeated = features.groupBy(*key).agg(F.count("*").alias("feature_count")).where("feature_count > 1")
-    if ids_per_file is not None:
-        most_first = [F.desc("feature_count"), F.asc_nulls_last("raw_id")]
-        repeated = first_rows(repeated, ["file_path"], most_first, ids_per_file, "id_rank")
-    return lookup(features, repeated, key, "inner")
+    same_id = Window.partitionBy("file_path", "raw_id")
+    repeated = features.withColumn("feature_count", F.count("*").over(same_id)).where("feature_count > 1")
+    if ids_per_file is None:
+        return repeated
+    most_first = Window.partitionBy("file_path").orderBy(F.desc("feature_count"), F.asc_nulls_last("raw_id"))
+    ranked = repeated.withColumn("id_rank", F.dense_rank().over(most_first))
+    return ranked.where(F.col("id_rank") <= ids_per_file)
 
 
 def bad_ids(features: DataFrame, boundaries: DataFrame) -> DataFrame:

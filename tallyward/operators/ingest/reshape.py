@@ -17,7 +17,7 @@ from tallyward.operators.ingest.contest_files import LOADABLE, cut_blocks, split
 WIDE_RECORD = "wide_record"
 OVERFLOW = "overflow"
 
-_REJECT = "struct<line_index int, option_no int, option_name string, reason string>"
+_REJECT = "struct<line_index int, is_wide boolean, lost array<string>>"
 _WIDEST_PATTERN = 250
 
 
@@ -43,26 +43,28 @@ def unpivot_records(records: DataFrame) -> DataFrame:
 
 
 def rejects_of_block() -> Column:
-    """The rows of a block that must not load: an array of line_index, option_no, option_name and reason."""
+    """The records of a block that do not load whole: an array of line_index, is_wide and `lost`.
 
-    def rejects_of_record(cells: Column, line_index: Column) -> Column:
+    `lost` has an entry per option: its name if its row must not load, and otherwise null.
+    """
+
+    def reject_of_record(cells: Column, line_index: Column) -> Column:
         def overflows(index: Column) -> Column:
             return F.isnull(clean_votes(F.get(cells, index)))
 
-        def with_reason(option: Column, option_no: Column) -> Column:
-            has_overflow = overflows(F.col("total_at")) | overflows(option.votes_at)
-            reason = F.when(F.size(cells) > F.col("width"), WIDE_RECORD).when(has_overflow, OVERFLOW)
-            return F.struct(line_index, option_no, option["name"], reason).cast(_REJECT)
+        def name_if_lost(option: Column) -> Column:
+            return F.when(is_wide | overflows(F.col("total_at")) | overflows(option.votes_at), option["name"])
 
-        return F.filter(F.transform("option_cells", with_reason), lambda row: F.isnotnull(row.reason))
+        is_wide = F.size(cells) > F.col("width")
+        return F.struct(line_index, is_wide, F.transform("option_cells", name_if_lost)).cast(_REJECT)
 
-    def rejects_of_line(line: Column, line_index: Column) -> Column:
+    def reject_of_line(line: Column, line_index: Column) -> Column:
         # Only a line with ten digits in a row, or with a comma too many, is worth splitting.
         commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
         is_suspect = (commas >= F.col("width")) | line.rlike("[0-9]{10}")
-        return F.when(is_suspect, let(split_cells(line), lambda cells: rejects_of_record(cells, line_index)))
+        return F.when(is_suspect, let(split_cells(line), lambda cells: reject_of_record(cells, line_index)))
 
-    return F.flatten(F.array_compact(F.transform("lines", rejects_of_line)))
+    return F.filter(F.transform("lines", reject_of_line), lambda reject: F.exists(reject.lost, F.isnotnull))
 
 
 def conform_results(rows: DataFrame) -> DataFrame:
@@ -82,19 +84,20 @@ def union_results(*frames: DataFrame) -> DataFrame:
 
 def lossy_cells(files: DataFrame, elections: DataFrame) -> DataFrame:
     """Every cell of a loadable file that would not load as written, and every record that is too wide."""
-    checks = """concat(
+    checks = """filter(concat(
         array(struct('total' as column_name, total_at as index, true as is_count)),
         transform(option_cells, o -> struct(o.name as column_name, o.votes_at as index, true as is_count)),
         transform(option_cells, o ->
-            struct(o.percent_name as column_name, o.percent_at as index, false as is_count)))"""
-    blocks = computed_once(cut_blocks(files), clean_line=_clean_line_pattern())
+            struct(o.percent_name as column_name, o.percent_at as index, false as is_count))
+    ), c -> c.index >= 0)"""
+    checked_cells = """
+        transform(checks, c -> struct(c.column_name, c.is_count, nvl(get(cells, c.index), '') as cell))"""
+    blocks = computed_once(cut_blocks(files), clean_line=_clean_line_pattern(), checks=F.expr(checks))
     records = split_records(blocks, only=~F.rlike("line", "clean_line")).drop("clean_line")
     cells = (
         with_status(records, elections)
         .where(F.col("status").isin(LOADABLE))
-        .selectExpr("*", f"inline_outer(if(is_wide, null, {checks}))")
-        .where("is_wide or index >= 0")
-        .withColumn("cell", F.when(~F.col("is_wide"), F.coalesce(_cell("index"), F.lit(""))))
+        .selectExpr("*", f"inline_outer(if(is_wide, null, {checked_cells}))")
     )
     cell, is_count = F.col("cell"), F.col("is_count")
     as_written = F.when(is_count, cell.rlike(rf"\A{COUNT_PATTERN}\z")).otherwise(

@@ -5,7 +5,6 @@ fitted inside a single task. A hot one is fitted by passes in which each shard a
 """
 
 import pickle
-from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.analysis.tallies import located_vote_rows
 from tallyward.operators.common.groups import by_group_size
-from tallyward.operators.common.relational import keep_first, lookup
+from tallyward.operators.common.relational import MOST_BROADCAST_BYTES, broadcast_if, keep_first, lookup
 from tallyward.operators.models.profiles import Shard, map_shards, split_shards, whole_shards
 from tallyward.runtime import materialize
 
@@ -59,7 +58,9 @@ def fit_and_score(results: DataFrame, kind: type[Model]) -> DataFrame:
 
     def hot(rows: DataFrame) -> DataFrame:
         shards = materialize(split_shards(rows))
-        fitted = lookup(shards, _fit_in_passes(shards, kind).select("election_id", "state"), ["election_id"])
+        models = _fit_in_passes(shards, kind)
+        states = broadcast_if(_bytes_of(models) <= MOST_BROADCAST_BYTES, models.drop("settled", "probes"))
+        fitted = lookup(shards, states, ["election_id"])
         return map_shards(fitted, lambda row: _scores(_restore(row, kind), Shard(row)), output)
 
     return by_group_size(located_vote_rows(results), ["election_id"], ordinary, hot)
@@ -73,7 +74,10 @@ def _fit_to(shard: Shard, kind: type[Model]) -> Model:
 
 
 def _fit_in_passes(shards: DataFrame, kind: type[Model]) -> DataFrame:
-    """A settled model per election. An election leaves the loop as soon as it settles."""
+    """A settled model per election. An election leaves the loop as soon as it settles.
+
+    While the models measure small they go to the shards, and a pass shuffles nothing but its sums.
+    """
 
     def start(row: pa.StructScalar) -> list[dict]:
         model = _fit_to(Shard(row), kind)
@@ -94,8 +98,10 @@ def _fit_in_passes(shards: DataFrame, kind: type[Model]) -> DataFrame:
         return _save(model)
 
     largest = keep_first(shards, ["election_id"], [F.desc(F.size("cells")), "shard"])
-    pending, finished = materialize(map_shards(largest, start, _SAVED_MODEL)), []
-    while not finished or not pending.isEmpty():
+    pending = materialize(map_shards(largest, start, _SAVED_MODEL))
+    finished = pending.limit(0)
+    while size := _bytes_of(pending):
+        pending = broadcast_if(size <= MOST_BROADCAST_BYTES, pending)
         probed = lookup(shards, pending.select("election_id", "probes"), ["election_id"], "inner")
         totals = (
             map_shards(probed, summarize, "index bigint, part double")
@@ -105,9 +111,12 @@ def _fit_in_passes(shards: DataFrame, kind: type[Model]) -> DataFrame:
             .agg(F.collect_list(F.struct("index", "part")).alias("total"))
         )
         models = materialize(map_shards(pending.join(totals, "election_id"), update, _SAVED_MODEL))
-        finished.append(models.where("settled"))
-        pending = models.where("not settled")
-    return reduce(lambda earlier, later: earlier.union(later), finished)
+        finished, pending = finished.union(models.where("settled")), models.where("not settled")
+    return finished
+
+
+def _bytes_of(models: DataFrame) -> int:
+    return models.selectExpr("coalesce(sum(length(probes) + length(state)), 0)").first()[0]
 
 
 def _scores(model: Model, shard: Shard) -> list[dict]:

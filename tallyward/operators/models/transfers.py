@@ -1,38 +1,49 @@
 """Estimating from precinct counts where the voters of a first round went in the runoff."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.analysis.runoffs import FIRST, PAIR, RUNOFF, match_runoffs, prefixed
+from tallyward.functions.arrow_arrays import unnest
+from tallyward.operators.analysis.runoffs import FIRST, PAIR, RUNOFF, match_runoffs
 from tallyward.operators.analysis.tallies import located_vote_rows, option_totals
 from tallyward.operators.common.relational import computed_once, fan_out, lookup, rows_present_in
 from tallyward.runtime import materialize
-from tallyward.schemas import CONTEST, CONTEST_PRECINCT
+from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT
 
 # A fit ends when its squared error is provably within this share of the least that is possible.
 _TOLERANCE = 0.01
 
+# A pair's matrix has a row per precinct. Its columns are a constant 1, both finalists, and the first round.
+_FINALISTS, _OPENERS = slice(1, 3), slice(3, None)
+_MOMENTS = f"{', '.join(f'{name} bigint' for name in PAIR)}, i int, j int, value double"
+_DENSE_ROWS = 256
+
 
 def vote_transfers(results: DataFrame, min_precincts: int = 10) -> DataFrame:
     """For each pair, the share of each first-round option's voters that went to each finalist.
 
-    Spark sums the products of the options' votes over the precincts. The fit needs nothing else, so its
-    size depends on the ballot alone.
+    Options are not paired per precinct. Each task multiplies its rows of the matrix by themselves, and Spark
+    sums those moments. The fit needs nothing else, so its size depends on the ballot alone.
     """
     pairs = materialize(match_runoffs(results))
     moments = (
-        _votes_in_both(results, pairs)
-        .selectExpr("*", "posexplode(votes) as (i, a)")
-        .selectExpr("*", "posexplode(votes) as (j, b)")
-        .where("i <= j")
+        _matrix_rows(results, pairs)
+        .sortWithinPartitions(*PAIR)
+        .mapInArrow(_moments_of_rows, _MOMENTS)
         .groupBy(*PAIR, "i", "j")
-        .agg(F.expr("sum(a * b) as value"), F.count("*").alias("precinct_count"))
-        .where(F.col("precinct_count") >= min_precincts)
+        .agg(F.sum("value").alias("value"))
         .transform(fan_out, *PAIR)
-        .groupBy(*PAIR, "precinct_count")
-        .agg(F.collect_list(F.struct("i", "j", "value")).alias("moments"))
+        .groupBy(*PAIR)
+        .agg(
+            F.expr("bigint(max(if(j = 0, value, 0))) as precinct_count"),
+            F.expr("collect_list(struct(i, j, value)) as moments"),
+        )
+        .where(F.col("precinct_count") >= min_precincts)
     )
     fit = F.arrow_udf(_fit_all, "struct<rates: array<array<double>>, squared_error: double>")
     return (
@@ -45,33 +56,54 @@ def vote_transfers(results: DataFrame, min_precincts: int = 10) -> DataFrame:
             "from_option",
             "to_option",
             "precinct_count",
-            "fit.rates[i][j] as transfer_rate",
+            "coalesce(get(fit.rates, i)[j], 0) as transfer_rate",
             "sqrt(fit.squared_error / (2 * precinct_count)) as fit_error",
         )
     )
 
 
-def _votes_in_both(results: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per pair and shared precinct, `votes`: those of each first-round option, then of both finalists."""
+def _matrix_rows(results: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair and precinct that voted in both contests, its `cells`: each a column and its votes."""
+
+    def columns_of(side: str, start: int) -> DataFrame:
+        options = pairs.selectExpr("*", f"posexplode({side}_options.option_name) as (place, option_name)")
+        contest = [f"{side}_{name} as {name}" for name in CONTEST]
+        return options.selectExpr(*PAIR, *contest, "option_name", f"{start} + place as column")
+
     contests = pairs.select(*FIRST).union(pairs.select(*RUNOFF)).toDF(*CONTEST)
-    rows = rows_present_in(located_vote_rows(results), contests)
-    tally = F.map_from_entries(F.collect_list(F.struct("option_name", "votes"))).alias("tally")
-    tallies = materialize(option_totals(rows, CONTEST_PRECINCT).groupBy(*CONTEST_PRECINCT).agg(tally))
+    totals = option_totals(rows_present_in(located_vote_rows(results), contests), CONTEST_PRECINCT)
+    columns = columns_of("runoff", _FINALISTS.start).union(columns_of("first", _OPENERS.start))
+    return (
+        lookup(totals, columns, CONTEST_OPTION, "inner")
+        .groupBy(*PAIR, "precinct_id")
+        .agg(F.expr("collect_list(struct(column, votes)) as cells"))
+        .where(f"array_min(cells.column) < {_OPENERS.start} and {_OPENERS.start} <= array_max(cells.column)")
+        .drop("precinct_id")
+    )
 
-    def side(prefix: str, contest: list[str]) -> DataFrame:
-        votes = f"transform({prefix}_options.option_name, name -> coalesce(try_element_at(tally, name), 0d))"
-        paired = lookup(prefixed(tallies, prefix, ["precinct_id", "tally"]), pairs, contest, "inner")
-        return paired.selectExpr(*PAIR, "precinct_id", f"{votes} as {prefix}_votes")
 
-    shared = side("first", FIRST).join(side("runoff", RUNOFF), [*PAIR, "precinct_id"])
-    return shared.selectExpr(*PAIR, "concat(first_votes, runoff_votes) as votes")
+def _moments_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed products of the columns i <= j, where they are not 0, for each short run of one pair."""
+    for batch in batches:
+        ids = batch.select(PAIR)
+        next_pair = np.flatnonzero(np.diff([column.to_numpy() for column in ids]).any(0)) + 1
+        cuts = sorted({*next_pair, *range(0, len(batch), _DENSE_ROWS), len(batch)})
+        for start, stop in pairwise(cuts):
+            cells, row = unnest(batch["cells"][start:stop])
+            used, column = np.unique(cells.field("column"), return_inverse=True)
+            matrix = np.zeros((stop - start, len(used) + 1))
+            matrix[:, 0], matrix[row, column + 1] = 1, cells.field("votes")
+            products, columns = np.triu(matrix.T @ matrix), np.insert(used, 0, 0)
+            i, j = np.nonzero(products)
+            pair = ids.take(np.full(len(i), start)).columns
+            yield pa.record_batch([*pair, columns[i], columns[j], products[i, j]], [*PAIR, "i", "j", "value"])
 
 
 def _fit_all(moment_lists: pa.Array) -> pa.Array:
     fits = []
     for entry in moment_lists:
         row, column, value = (part.to_numpy() for part in entry.values.flatten())
-        moments = np.zeros((column.max() + 1,) * 2)
+        moments = np.zeros((max(column.max(), _OPENERS.start) + 1,) * 2)
         moments[row, column] = moments[column, row] = value
         rates, error = _fit_rates(moments)
         fits.append({"rates": rates.tolist(), "squared_error": error})
@@ -80,11 +112,9 @@ def _fit_all(moment_lists: pa.Array) -> pa.Array:
 
 
 def _fit_rates(moments: np.ndarray, sweeps: int = 5000) -> tuple[np.ndarray, float]:
-    """The least-squares rates and their squared error, by projected gradient descent with momentum.
-
-    `moments` are the summed products of the first-round votes and, last, the two finalists' runoff votes.
-    """
-    gram, target, total = moments[:-2, :-2], moments[:-2, -2:], np.trace(moments[-2:, -2:])
+    """The least-squares rates and their squared error, by projected gradient descent with momentum."""
+    gram, target = moments[_OPENERS, _OPENERS], moments[_OPENERS, _FINALISTS]
+    total = np.trace(moments[_FINALISTS, _FINALISTS])
     size = np.sqrt(np.maximum(np.diag(gram), 1))
     step = 1 / (size**2 * max(np.linalg.eigvalsh(gram / np.outer(size, size))[-1], 1))[:, None]
     rates = ahead = np.zeros_like(target)

@@ -187,6 +187,21 @@ def test_transfer_rates_are_feasible_and_fit_best(spark, archive):
         assert error <= 1.01 * least_error(first, runoff) + 0.05
 
 
+def test_transfers_are_recovered_among_many_write_ins(spark, build):
+    rng, rows = np.random.default_rng(3), [(1, 1, "00000", "Zed Without Votes", 0)]
+    for number in range(900):
+        ann, bo, cy = (10 * rng.integers(1, 50, 3)).tolist()
+        first = {"Ann": ann, "Bo": bo, "Cy": cy, f"Write-in {number % 200}": 1}
+        runoff = {"Ann": ann + 3 * cy // 10, "Bo": bo + cy // 2}
+        for election, votes in enumerate([first, runoff], 1):
+            rows += [(election, 1, f"{number:05d}", name, count) for name, count in votes.items()]
+    found = tuples(models.runoff_vote_transfers(spark, build(election_results=result_rows(*rows))))
+    rates = {row[4:6]: row[7] for row in found}
+    assert len(rates) == 2 * 204 and {row[6] for row in found} == {900}
+    expected = {("Ann", "Ann"): 1, ("Cy", "Ann"): 0.3, ("Cy", "Bo"): 0.5, ("Zed Without Votes", "Bo"): 0}
+    assert {key: rates[key] for key in expected} == pytest.approx(expected, abs=0.01)
+
+
 def test_turnout_forecast_beats_each_precincts_mean(spark, realistic_archive):
     sql = f"""with {TURNOUTS}
         select year, election_id, precinct_id, turnout from turnouts natural join election_years"""

@@ -209,6 +209,23 @@ def test_keyed_files_are_written_under_a_new_root(spark, build, out):
     assert loose.first().keyed_text == "ward,precinct,precinct_id\n1,2,01002\n"
 
 
+def test_a_very_wide_file_loses_only_its_bad_records_and_cells(spark, build):
+    # The oversized counts and the surplus cells are made up for the test.
+    names = [f"Name {n}" for n in range(400)]
+    lines = [",".join(["precinct_id", "total", *names])]
+    for record in range(30):
+        counts = ["9" * 10 if (record + n) % 7 == 0 else str(n) for n in range(len(names) + 1)]
+        lines.append(",".join([f"01{record:03d}", *counts]) + ",surplus" * (record % 3 == 1))
+    files = [("output/1/1.csv", evening(0), "\n".join(lines))]
+    archive = build(election_catalog=CATALOG, contest_files=files)
+    for job, sql in [
+        (result_loads.load_election_results, result_loads_sql.LOAD_ELECTION_RESULTS),
+        (deliveries.delivery_quarantine, deliveries_sql.DELIVERY_QUARANTINE),
+        (deliveries.lossy_cell_audit, deliveries_sql.LOSSY_CELL_AUDIT),
+    ]:
+        assert_same_rows(job(spark, archive), query(archive, sql))
+
+
 def test_long_files_are_keyed_in_blocks_but_judged_whole(spark, build):
     records = [f"{n},{n // 900},{n % 900 or ''},7" for n in range(2 * BLOCK_RECORDS + 1)]
     files = {
