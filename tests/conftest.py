@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.log.level": "FATAL",
     }
     session = local_session(8, settings)

@@ -3,6 +3,7 @@
 import io
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from threading import Event
 
 from pyspark import inheritable_thread_target
 
@@ -31,6 +32,24 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark, every_seconds: float):
+    """Have Spark forget all shuffle output again and again, as it does with that of a lost executor."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def keep_losing():
+        while not done.wait(every_seconds):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            done.set()
+        losing.result()
+
+
 def plan_of(rows) -> str:
     """The physical plan of a DataFrame, as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

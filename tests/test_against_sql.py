@@ -7,7 +7,7 @@ import pytest
 
 from tallyward.jobs import find_jobs
 from tests.support.archives import assert_same_rows, query
-from tests.support.jobs import run_selected
+from tests.support.jobs import losing_shuffle_output, run_selected
 
 JOBS = find_jobs()
 WITH_A_PATH_FOR_HOT_GROUPS = {
@@ -18,6 +18,16 @@ WITH_A_PATH_FOR_HOT_GROUPS = {
     "turnout_change": 5,
     "candidate_swing": 40,
 }
+THAT_NUMBER_OR_WRITE_ROWS = [
+    "load_election_results",
+    "upsert_delivered_results",
+    "normalize_results",
+    "key_contest_files",
+    "export_contest_files",
+    "audit_precinct_sample",
+    "stream_live_totals",
+    "stream_overvote_alerts",
+]
 
 
 def sql_for(name):
@@ -46,3 +56,14 @@ def test_job_matches_its_sql(archive, outputs, name):
 def test_hot_groups_give_the_same_rows(spark, archive, hot_above, name, hot_rows):
     hot_above(hot_rows)
     check(archive, name, JOBS[name](spark, archive).toArrow())
+
+
+@pytest.fixture(scope="module")
+def outputs_despite_losses(request, spark, archive):
+    with losing_shuffle_output(spark, every_seconds=2):
+        return run_selected(request, spark, lambda name: JOBS[name](spark, archive).toArrow())
+
+
+@pytest.mark.parametrize("name", THAT_NUMBER_OR_WRITE_ROWS)
+def test_stages_that_are_run_again_give_the_same_rows(archive, outputs_despite_losses, name):
+    check(archive, name, outputs_despite_losses[name].result())
