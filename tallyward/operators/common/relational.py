@@ -93,10 +93,12 @@ def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core some of a scan that is small in bytes but costly to parse.
 
-    A scan that already has a task per core is returned as it is, without a shuffle.
+    A scan that has a file per core is returned as it is, without a shuffle. Its tasks are no guide: Spark
+    plans several for a large Parquet file even if that is one row group, which a single task then reads.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *key)
+    # Counted in the JVM, as `DataFrame.inputFiles` would fetch each name.
+    return rows if len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores, *key)
 
 
 def fan_out(rows: DataFrame, *key: Column | str) -> DataFrame:

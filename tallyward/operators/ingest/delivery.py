@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.common.numbering import total_before
-from tallyward.operators.common.relational import lookup, never_broadcast, rows_absent_from
+from tallyward.operators.common.relational import lookup, never_broadcast, rows_absent_from, spread
 from tallyward.operators.ingest import contest_files
 from tallyward.operators.ingest.contest_files import BLOCK, LOADABLE, RECORD_NO
 from tallyward.operators.ingest.reshape import (
@@ -38,7 +38,7 @@ class Delivery:
     @classmethod
     def of(cls, files: DataFrame, elections: DataFrame) -> Self:
         blocks = contest_files.cut_blocks(files)
-        measured = blocks.withColumns(
+        measured = spread(blocks, *BLOCK).withColumns(
             {
                 "line_count": F.size("lines"),
                 "rows_per_line": F.size("option_cells"),

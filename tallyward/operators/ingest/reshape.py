@@ -11,8 +11,8 @@ from tallyward.functions.arrays import let
 from tallyward.functions.csv_text import split_cells
 from tallyward.functions.numbers import COUNT_PATTERN, PERCENT_PATTERN, clean_percent, clean_votes
 from tallyward.functions.text import blank_to_null
-from tallyward.operators.common.relational import computed_once
-from tallyward.operators.ingest.contest_files import LOADABLE, cut_blocks, split_records, with_status
+from tallyward.operators.common.relational import computed_once, spread
+from tallyward.operators.ingest.contest_files import BLOCK, LOADABLE, cut_blocks, split_records, with_status
 
 WIDE_RECORD = "wide_record"
 OVERFLOW = "overflow"
@@ -92,7 +92,8 @@ def lossy_cells(files: DataFrame, elections: DataFrame) -> DataFrame:
     ), c -> c.index >= 0)"""
     checked_cells = """
         transform(checks, c -> struct(c.column_name, c.is_count, nvl(get(cells, c.index), '') as cell))"""
-    blocks = computed_once(cut_blocks(files), clean_line=_clean_line_pattern(), checks=F.expr(checks))
+    blocks = spread(cut_blocks(files), *BLOCK)
+    blocks = computed_once(blocks, clean_line=_clean_line_pattern(), checks=F.expr(checks))
     records = split_records(blocks, only=~F.rlike("line", "clean_line")).drop("clean_line")
     cells = (
         with_status(records, elections)

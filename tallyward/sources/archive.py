@@ -116,7 +116,7 @@ class Archive:
         """
         if not self.has("contest_files") and self.has("keyed_files"):
             return scan_csv_files(self.spark, Database(self.spark, self.root).edition("keyed_files"))
-        return self._read("contest_files")
+        return spread(self._read("contest_files"), "file_path")
 
     def raw_contest_files(self) -> DataFrame:
         """Wide CSV files that still lack the precinct key, laid out like `contest_files`."""
@@ -137,7 +137,7 @@ class Archive:
     def arriving_contest_files(self, inbox: str) -> DataFrame:
         """`contest_files` as a stream. A folder is watched, and a packed table replayed through `inbox`."""
         if self._is_packed("contest_files"):
-            return replay(self.contest_files(), "modified_at", inbox)
+            return replay(self._read("contest_files"), "modified_at", inbox)
         return watch_text_files(self.spark, f"{self.root}/contest_files")
 
     def arriving_reports(self, inbox: str) -> DataFrame:

@@ -187,3 +187,16 @@ def test_wanted_keys_are_broadcast_only_if_they_are_few(spark, rows, monkeypatch
 def test_copies_are_dropped_within_and_across_batches(rows):
     values = groups.drop_copies(rows.selectExpr("value", "array(value, null) as payload"), "value")
     assert_same_rows(values, [(value, [value, None]) for value in range(10)])
+
+
+def test_only_a_scan_of_few_files_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+
+    def spread_scan(files):
+        spark.range(5000, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
+        return relational.spread(spark.read.parquet(f"{tmp_path}/{files}"), "id")
+
+    # The one file is planned as many tasks, though all of its rows are in one row group.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert spread_scan(1).select(F.spark_partition_id()).distinct().count() == cores
+        assert "Exchange" not in plan_of(spread_scan(cores))
