@@ -70,15 +70,18 @@ def _linking_patterns(cores: DataFrame) -> DataFrame:
     """The ways to write each `core` as a prefix, at most one character and a suffix, that can link names.
 
     Two texts share such a pattern exactly if they are at most one edit apart. So a pattern has at most one
-    core per character, and only the shared ones and each core's own are of use.
+    core per character, and only the shared ones and each core's own are of use. A long `pattern` is
+    replaced by its digest, as the patterns of one core would otherwise fill the square of its length.
     """
+    shortened = "if(octet_length(text) > 64, sha2(text, 256), text)"
     return (
         fan_out(cores, "core")
-        .selectExpr("core", "explode(sequence(0, length(core))) as cut")
+        .selectExpr("*", "explode(sequence(0, length(core))) as cut")
         .selectExpr("*", "explode(sequence(cut, least(cut + 1, length(core)))) as resume")
-        .selectExpr("core", "left(core, cut) as prefix", "substr(core, resume + 1) as suffix")
-        .withColumn("sharers", F.count("*").over(Window.partitionBy("prefix", "suffix")))
-        .where("sharers > 1 or prefix = core")
+        .selectExpr("*", "concat(cut, ' ', left(core, cut), substr(core, resume + 1)) as text")
+        .selectExpr("core_id", "cut = length(core) as is_own", f"{shortened} as pattern")
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("pattern")))
+        .where("sharers > 1 or is_own")
     )
 
 
@@ -90,9 +93,10 @@ def name_clusters(results: DataFrame) -> DataFrame:
     seen = materialize(vote_rows(results).select("option_name", "ward").distinct())
     names = seen.select("option_name").distinct()
     cores = computed_once(names, core=name_core("option_name")).where("contains(core, ' ')")
-    patterns = lookup(cores, _linking_patterns(cores.select("core").distinct()), ["core"], "inner")
+    cores = cores.withColumn("core_id", F.unhex(F.sha2("core", 256)))
+    patterns = lookup(cores, _linking_patterns(cores.drop("option_name").distinct()), ["core_id"], "inner")
 
-    block = ["ward", "prefix", "suffix"]
+    block = ["ward", "pattern"]
     in_wards = lookup(seen.where("ward is not null"), patterns, ["option_name"], "inner")
     members = materialize(in_wards.select(*block, "option_name"))
     least = members.groupBy(*block).agg(F.min("option_name").alias("least_name"), F.count("*").alias("names"))

@@ -41,15 +41,22 @@ def unusable_reports(reports: DataFrame) -> DataFrame:
 def usable_reports(reports: DataFrame) -> DataFrame:
     """The other reports, with `counts` for votes: option_name and option_votes, summed by name."""
     entries = "filter(coalesce(votes, array()), e -> isnotnull(e.option_name) and isnotnull(e.option_votes))"
-    counts = f"""
-        if(size(array_distinct(entries.option_name)) = size(entries),
-           cast(entries as {REPORT_COUNTS}),
-           transform(array_distinct(entries.option_name), name -> struct(
-               name as option_name,
-               aggregate(entries, 0L, (sum, e) -> sum + if(e.option_name = name, e.option_votes, 0))
-                   as option_votes)))"""
-    placed = computed_once(reports.dropna(subset=_NEEDED), entries=F.expr(entries))
-    return placed.withColumn("counts", F.expr(counts)).drop("votes", "entries")
+    # Once the entries are sorted, those of one name form a run.
+    run_ends = """
+        filter(sequence(0, size(entries) - 1),
+               i -> entries[i].option_name is distinct from get(entries, i + 1).option_name)"""
+    run_sums = """
+        transform(run_ends, (last, run) -> struct(
+            entries[last].option_name as option_name,
+            aggregate(sequence(coalesce(get(run_ends, run - 1) + 1, 0), last),
+                      0L, (sum, i) -> sum + entries[i].option_votes) as option_votes))"""
+    has_repeats = F.expr("size(array_distinct(entries.option_name)) < size(entries)")
+    return (
+        computed_once(reports.dropna(subset=_NEEDED), entries=F.sort_array(F.expr(entries)))
+        .transform(computed_once, run_ends=F.when(has_repeats, F.expr(run_ends)))
+        .withColumn("counts", F.coalesce(F.expr(run_sums), F.col("entries").cast(REPORT_COUNTS)))
+        .drop("votes", "entries", "run_ends")
+    )
 
 
 def latest_reports(usable: DataFrame, per: Sequence[str] = tuple(CONTEST_PRECINCT)) -> DataFrame:
@@ -73,10 +80,11 @@ def with_vote_counts(usable: DataFrame) -> DataFrame:
 
 def precinct_leaders(latest: DataFrame) -> DataFrame:
     """Each report's sole `leader` if it has one, and precinct_votes, which is null without vote counts."""
-    front = "filter(counts, c -> c.option_votes = array_max(counts.option_votes) and c.option_votes > 0)"
-    return computed_once(with_vote_counts(latest), front=F.expr(front)).selectExpr(
+    leads_alone = "top > 0 and size(array_remove(counts.option_votes, top)) = size(counts) - 1"
+    leader = "element_at(counts.option_name, int(array_position(counts.option_votes, top)))"
+    return computed_once(with_vote_counts(latest), top=F.array_max("counts.option_votes")).selectExpr(
         *CONTEST_PRECINCT,
-        "if(size(front) = 1, get(front, 0).option_name, null) as leader",
+        f"if({leads_alone}, {leader}, null) as leader",
         "if(size(counts) > 0, precinct_votes, null) as precinct_votes",
     )
 

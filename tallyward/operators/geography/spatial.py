@@ -17,6 +17,8 @@ from tallyward.runtime import materialize
 _FINEST_LEVEL = -27
 _LEVEL_STEP = 3
 
+_EDGES_PER_STRETCH = 256
+
 
 def with_shape(rows: DataFrame) -> DataFrame:
     """Add `shape`, parsed from geometry_wkt; null where that is no shape."""
@@ -162,13 +164,30 @@ def join_boxes(left: DataFrame, right: DataFrame, boxes: tuple[str, str], keys:
 
 
 def shapes_containing(points: DataFrame, shapes: DataFrame, keys: list[str]) -> DataFrame:
-    """Each row of `points` with each row of `shapes` that has equal `keys` and contains its `point`."""
+    """Each row of `points`, which must all differ, with each of `shapes` that has its `keys` and `point`.
+
+    A shape has a point if a ray from there to the east crosses its rings an odd number of times.
+    """
     spots = points.withColumn("spot", measures.box_around(F.col("point"), 0))
     near = join_boxes(spots, shapes.select(*keys, "shape_id", "box"), ("spot", "box"), keys)
-    outlines = never_broadcast(shapes.drop(*keys, "box"))
+    outlines = never_broadcast(_in_stretches(shapes.drop(*keys, "box")))
     tried = lookup(near.drop("spot", "box"), outlines, ["shape_id"], "inner")
-    judged = computed_once(tried, is_inside=measures.contains("shape", F.col("point")))
-    return judged.where("is_inside").drop("is_inside", "shape")
+    level_with_point = tried.selectExpr("*", "inline(stretches)").where("point.y between south and north")
+    start, end, point = map(F.col, ("start", "end", "point"))
+    rises = end.y > point.y
+    crosses_ray = ((start.y > point.y) != rises) & ((measures.turn(start, end, point) > 0) == rises)
+    crossings = explode_edges(level_with_point).where(crosses_ray).groupBy(tried.drop("stretches").columns)
+    return crossings.count().where("count % 2 = 1").drop("count")
+
+
+def _in_stretches(shapes: DataFrame) -> DataFrame:
+    """Replace `shape` by `stretches`: short pieces of a `ring`, with how far south and north each reaches."""
+    pieces = f"""
+        flatten(transform(flatten(shape), ring ->
+            transform(sequence(1, size(ring) - 1, {_EDGES_PER_STRETCH}),
+                      start -> slice(ring, start, {_EDGES_PER_STRETCH} + 1))))"""
+    stretch = "struct(piece as ring, array_min(piece.y) as south, array_max(piece.y) as north)"
+    return shapes.selectExpr("* except (shape)", f"transform({pieces}, piece -> {stretch}) as stretches")
 
 
 def _level(box: str) -> Column:

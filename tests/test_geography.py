@@ -122,6 +122,19 @@ def test_sheet_rows_are_located_by_their_centroid(spark, archive, plan):
     assert_same_rows(geography.locate_turnout_sheet(spark, archive), expected)
 
 
+def test_points_are_located_in_a_ring_of_many_stretches(spark, build):
+    def circle(radius):
+        angles = [math.tau * step / 777 for step in [*range(777), 0]]
+        return [(radius * math.cos(angle), radius * math.sin(angle)) for angle in angles]
+
+    corners = [(x, y) for x in range(-12, 12) for y in range(-12, 12)]
+    sheet = [(None, f"{x} {y}", *[None] * 7, wkt([box(x, y)])) for x, y in corners]
+    doughnut = (1, "01001", 2020, None, wkt([circle(10), circle(4)]))
+    found = geography.locate_turnout_sheet(spark, build(turnout_sheet=sheet, precinct_geometries=[doughnut]))
+    expected = [(f"{x} {y}", 1 if 4 < math.hypot(x + 0.5, y + 0.5) < 10 else None) for x, y in corners]
+    assert_same_rows(found.select("ward_preci", "precinct_geometry_id"), expected)
+
+
 def test_wards_are_the_union_of_their_precincts(spark, archive, plan):
     wards = defaultdict(dict)
     for key in sorted(plan.shapes):

@@ -187,6 +187,13 @@ def test_transfer_rates_are_feasible_and_fit_best(spark, archive):
         assert error <= 1.01 * least_error(first, runoff) + 0.05
 
 
+def test_long_names_are_linked_like_short_ones(spark, build):
+    names = [f"Ann {'a' * length}" for length in [*range(55, 70), 900, 901, 903]]
+    results = result_rows(*[(1, 1, "01001", name, 1) for name in names])
+    found = outcomes.candidate_name_clusters(spark, build(election_results=results))
+    assert_same_rows(found.select("option_name", "cluster_size"), list(zip(names, [15] * 15 + [2, 2, 1])))
+
+
 def test_transfers_are_recovered_among_many_write_ins(spark, build):
     rng, rows = np.random.default_rng(3), [(1, 1, "00000", "Zed Without Votes", 0)]
     for number in range(900):

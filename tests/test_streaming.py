@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyward.operators.analysis import reports
 from tallyward.plans import live, live_sql
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
 from tallyward.streaming import election_night
 from tallyward.streaming.live_table import LiveTable, replaced_by, summed_by
-from tests.support.archives import assert_same_rows, query, read, tuples, write_files
+from tests.support.archives import assert_same_rows, evening, query, read, tuples, write_files
 from tests.support.jobs import run_selected
 
 JOBS = {
@@ -82,6 +83,15 @@ def test_reports_that_cannot_be_placed_are_quarantined(archive, after_a_rough_ni
     assert_same_rows(job.quarantine.read().select("report_id", "reason").distinct(), query(archive, unusable))
 
 
+def test_a_report_with_thousands_of_repeated_names_is_summed_by_name(spark, build):
+    votes = [(f"Write-in {n % 2000}", n) for n in range(5000)] + [(None, 1), ("Uncounted", None), None]
+    archive = build(precinct_reports=[(1, 9, 1, "01001", evening(0), evening(1), votes)])
+    usable = reports.usable_reports(Archive(spark, archive).reports())
+    expected = [(f"Write-in {name}", sum(range(name, 5000, 2000))) for name in range(2000)]
+    assert_same_rows(usable.selectExpr("inline(counts)"), expected)
+    assert reports.precinct_leaders(usable).first().leader == "Write-in 999"
+
+
 def test_a_watched_folder_loads_each_file_once_however_old(spark, tmp_path, out):
     first = {
         "election_catalog.json": '{"7": {}}', "contest_files/output/7/1.csv": "precinct_id,Yes\n01001,4\n"
