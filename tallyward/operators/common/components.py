@@ -75,7 +75,8 @@ def _contract(links: DataFrame, slices: int, seed: int) -> DataFrame:
     priority = {name: F.xxhash64(name, F.lit(seed)) for name in ("a", "b", "root")}
     ranked = links.withColumns({"a_priority": priority["a"], "b_priority": priority["b"]})
     # Slicing by range keeps nearby ids together, and spreads the links of a hub over several tasks.
-    sliced = ranked.repartitionByRange(slices, F.expr("if(a_priority > b_priority, a, b)"), "a", "b")
+    order = [F.expr("if(a_priority > b_priority, a, b)"), "a", "b"]
+    sliced = ranked.repartitionByRange(slices, *order) if slices > 1 else ranked.repartition(1)
     roots = sliced.mapInArrow(_contract_slice, f"node {node_type}, root {node_type}")
     best_first = Window.partitionBy("node").orderBy(priority["root"], "root")
     choice = {"label": F.first("root").over(best_first), "is_first": F.row_number().over(best_first) == 1}
