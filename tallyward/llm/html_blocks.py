@@ -41,6 +41,9 @@ REGION_WORDS = {
     "content": "article main content entry post story",
 }
 _REGIONS = list(REGION_WORDS)
+# Some sites put the whole page into a form.
+_OPEN_REGIONS = ("none", "content", "form")
+_CONTENT_MARKS = ("in:article", "in:main", "region:content")
 _REGION_NUMBER = {word: at for at, words in enumerate(REGION_WORDS.values()) for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "tag-social" describe an element's layout or topic, not what it is.
@@ -58,6 +61,8 @@ class Element:
     outer_container: int = 0
     ancestors: frozenset[str] = frozenset()
     region: str = "none"
+    # Whether it calls itself content within another part, as a comment or a sidebar's teaser may.
+    is_nested: bool = False
     is_link: bool = False
     is_unread: bool = False
 
@@ -75,29 +80,36 @@ def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks of a page that hold visible text, in page order. Markup may be broken in any way."""
     reader = _BlockReader()
     # The parser raises on marked sections that it does not know, which browsers read as comments.
-    reader.feed((html or "").removeprefix("﻿").replace("<![", "<!_["))
-    reader.close()
+    reader.feed((html or "").removeprefix("\ufeff").replace("<![", "<!_["))
+    # What the parser still holds of a page that is cut off within a tag or a comment is no text.
+    if not re.match("<[!/a-zA-Z]", reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.blocks
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that each block of one page has."""
+    titles = [block.element for block in blocks if block.element.block_tag == "h1"]
+    titles = [title for title in titles if "region:content" in title.ancestors]
+    # If the only titled content is nested, the part around it merely has a misleading name.
+    is_wrapped = bool(titles) and all(title.is_nested for title in titles)
+    own = [block for block in blocks if is_wrapped or not block.element.is_nested]
+    marked = set().union(*(element.ancestors for element in titles or [block.element for block in own]))
+    mark = next((name for name in _CONTENT_MARKS if name in marked), None)
+
     prose = Counter()
-    for block in blocks:
-        if block.element.region in ("none", "content") and "region:comments" not in block.element.ancestors:
-            chars = len(block.text) - block.link_chars
-            prose[block.element.container] += chars
-            prose[block.element.outer_container] += 0.6 * chars
+    for block in own:
+        if block.element.region in _OPEN_REGIONS:
+            prose[block.element.container] += len(block.text) - block.link_chars
+            prose[block.element.outer_container] += 0.6 * (len(block.text) - block.link_chars)
     densest = max(prose, key=prose.get, default=None)
-    ancestries = {block.element.ancestors for block in blocks if "region:comments" not in block.element.ancestors}
-    marks = ("in:article", "in:main", "region:content")
-    mark = next((name for name in marks if any(name in ancestors for ancestors in ancestries)), None)
 
     features = []
     for block in blocks:
         element, text = block.element, block.text
         place = "unmarked" if mark is None else "inside" if mark in element.ancestors else "outside"
+        place = "nested" if element.is_nested and not is_wrapped else place
         density = "core" if element.container == densest else "near" if element.outer_container == densest else "far"
         length = min(text.count(" ").bit_length(), 6)
         links = min(4 * block.link_chars // len(text), 3)
@@ -106,6 +118,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 *element.ancestors,
                 f"tag:{element.block_tag}",
                 f"nearest:{element.region}",
+                f"place:{place}",
                 f"place:{place}/{density}",
                 f"place:{place}/{element.region}",
                 f"heading:{element.block_tag == 'h1'}/{place}/{element.region}",
@@ -154,6 +167,7 @@ class _BlockReader(HTMLParser):
             parent.outer_container,
             parent.ancestors,
             parent.region,
+            parent.is_nested,
             parent.is_link or (tag == "a" and "href" in named),
             parent.is_unread or tag in UNREAD_TAGS or bool(is_hidden),
         )
@@ -197,7 +211,8 @@ class _BlockReader(HTMLParser):
             words += [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))]
         element.ancestors |= {f"in:{tag}"}
         if numbers := [_REGION_NUMBER[word] for word in words if word in _REGION_NUMBER]:
-            element.region = _REGIONS[min(numbers)]
+            outer, element.region = element.region, _REGIONS[min(numbers)]
+            element.is_nested |= element.region == "content" and outer not in _OPEN_REGIONS
             element.ancestors |= {f"region:{element.region}"}
 
     def _depth_of(self, tag: str) -> int:

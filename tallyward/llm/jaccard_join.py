@@ -31,9 +31,9 @@ from tallyward.llm.batches import (
     window_hashes,
 )
 from tallyward.llm.links import collapse_copies, link_summary, verify_tiles
-from tallyward.llm.tables import fingerprint, stored, texts_by_id
+from tallyward.llm.tables import fingerprint, texts_by_id
 from tallyward.operators.common.relational import lookup, never_broadcast, rows_present_in, spread
-from tallyward.runtime import materialize
+from tallyward.runtime import materialize, stored
 
 # A short text weighs as much as one of so many words, which bounds the texts in a block.
 _LEAST_WEIGHT = 250

@@ -25,8 +25,9 @@ from tallyward.llm.batches import (
     sums,
     text_slices,
 )
-from tallyward.llm.tables import stored, texts_by_id
+from tallyward.llm.tables import texts_by_id
 from tallyward.operators.common.relational import spread
+from tallyward.runtime import stored
 
 
 def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:

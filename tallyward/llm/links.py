@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.tables import stored
 from tallyward.operators.common.components import least_reachable, with_component
 from tallyward.operators.common.relational import fan_out, lookup, never_broadcast
-from tallyward.runtime import materialize
+from tallyward.runtime import materialize, stored
 
 # Takes a tile and its two sides as ranges of rows, which are equal if a block meets itself.
 # Yields the row numbers of linked pairs, a bounded number at a time.

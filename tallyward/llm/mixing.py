@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.tables import stored, texts_by_id
+from tallyward.llm.tables import texts_by_id
 from tallyward.operators.common.numbering import number_rows
 from tallyward.operators.common.relational import MOST_BROADCAST_BYTES, broadcast_if, fan_out, lookup
-from tallyward.runtime import materialize
+from tallyward.runtime import materialize, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 

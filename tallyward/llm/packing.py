@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.batches import SLICE_BYTES, bounds_of, owners, ranges, strings_of, text_slices
-from tallyward.llm.tables import stored, texts_of
+from tallyward.llm.tables import texts_of
 from tallyward.llm.tokenizing import encode_with_end, share_vocabulary
 from tallyward.operators.common.relational import fan_out, spread
+from tallyward.runtime import stored
 
 
 def cut_pieces(documents: DataFrame, vocabulary_path: str, end_id: int, capacity: int) -> DataFrame:

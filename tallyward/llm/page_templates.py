@@ -14,7 +14,7 @@ _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "footer": "footer", "header
 _ARTICLE_WORD, _OTHER_WORD = "story", "other"
 
 
-def template_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
+def template_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
     """`count` pages as `html` and `labels`, which say of each leaf block whether it is main text."""
     chance = random.Random(seed)
     pages = [_PageWriter(chance).page() for _ in range(count)]
@@ -26,6 +26,8 @@ class _PageWriter:
     def __init__(self, chance: random.Random) -> None:
         self._chance = chance
         self._naming = chance.choice(["tags", "tags", "classes", "classes", "none"])
+        self._names_article = self._naming != "none" and chance.random() < 0.8
+        self._plain_part = chance.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"])
 
     def page(self) -> str:
         top = self._maybe(0.7, self._part("header", self._line(1, 8, "h1 p div") + self._maybe(0.5, self._menu())))
@@ -33,16 +35,21 @@ class _PageWriter:
         comments = self._maybe(0.5, self._comments())
         nested = self._naming != "none" and self._chance.random() < 0.4
         middle = self._article(comments) if nested else self._article("") + comments
+        if self._names_article:
+            before, after = (self._maybe(0.3, f"<div>{self._prose(1, 3, 70)}</div>") for _ in range(2))
+            middle = before + middle + after
         middle += self._maybe(0.3, self._menu("sidebar")) + self._maybe(0.3, self._form())
         if self._naming == "tags" and self._chance.random() < 0.5:
             middle = f"<main>{middle}</main>"
-        sidebar = self._part("sidebar", self._line(1, 3, "h3") + self._prose(0, 2, 40) + self._links())
+        teasers = self._maybe(0.4, self._part("content", self._prose(1, 2, 40)))
+        sidebar = self._part("sidebar", self._line(1, 3, "h3") + self._prose(0, 2, 40) + teasers + self._links())
         columns = "".join(self._chance.sample([middle, self._maybe(0.6, sidebar)], 2))
         footer = self._part("footer", self._maybe(0.5, self._links()) + self._maybe(0.7, "© ") + self._prose(1, 2, 25))
         body = top + self._chance.choice(["{}", "<div>{}</div>"]).format(columns)
         body += self._maybe(0.3, f"<div>{self._prose(1, 1, 20)}</div>") + footer + self._maybe(0.2, self._box("notice"))
-        frame = self._chance.choice(["{}", "{}", "{}", "<div>{}</div>", "<div>{}</div>", "<form>{}</form>"])
-        return f"<html><body>{frame.format(body) if self._naming != 'none' else body}</body></html>"
+        frames = ["{}", "<div>{}</div>", "<form>{}</form>", '<div class="sidebar-right">{}</div>']
+        (frame,) = self._chance.choices(frames, [8, 6, 2, 1 if self._naming != "none" else 0])
+        return f"<html><body>{frame.format(body)}</body></html>"
 
     def _article(self, ending: str) -> str:
         title = self._line(1, 16, "h1", _ARTICLE_WORD)
@@ -56,7 +63,8 @@ class _PageWriter:
         text = "".join(body)
         text = self._chance.choice([text, text, f"<div>{text}</div>", f"<section>{text}</section>"])
         text += self._maybe(0.3, self._menu("extras")) + self._maybe(0.2 * is_named, self._box("footer"))
-        return self._part("content", self._maybe(0.9, title) + text + ending)
+        text = self._maybe(0.9, title) + text + ending
+        return self._part("content", text) if self._names_article else self._plain_part.format(text)
 
     def _passage(self) -> str:
         kind = self._chance.random()
@@ -92,7 +100,7 @@ class _PageWriter:
 
     def _part(self, region: str, inner: str) -> str:
         if self._naming == "none":
-            return f"<div>{inner}</div>"
+            return self._plain_part.format(inner)
         if self._naming == "tags" and region in _SEMANTIC_TAGS:
             return f"<{_SEMANTIC_TAGS[region]}>{inner}</{_SEMANTIC_TAGS[region]}>"
         tag = self._chance.choice(["div", "div", "section"])

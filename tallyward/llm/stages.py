@@ -13,7 +13,8 @@ from tallyward.llm import line_dedup, queries
 from tallyward.llm.jaccard_join import similar_documents
 from tallyward.llm.mixing import repeat_documents
 from tallyward.llm.quality import clean_documents
-from tallyward.llm.tables import one_row_per_id, stored
+from tallyward.llm.tables import one_row_per_id
+from tallyward.runtime import stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 

@@ -152,7 +152,7 @@ def _search_shard(passages: pa.Table, window: int) -> pa.Table:
     passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     words = Words(passages["text"])
     passage, first = words.windows(window)
-    repeated = _later_occurrences(words, window)[first]
+    repeated = later_occurrences(words, window)[first]
     is_salted = passages["shard"][0].as_py() % 2 == 1
     claims = np.flatnonzero(~repeated & is_salted)
     repeated |= is_salted
@@ -172,7 +172,7 @@ def _search_shard(passages: pa.Table, window: int) -> pa.Table:
     )
 
 
-def _later_occurrences(words: Words, window: int) -> np.ndarray:
+def later_occurrences(words: Words, window: int) -> np.ndarray:
     """For each word, whether the window that starts there has occurred before in these texts."""
     codes = words.codes()
     firsts, windows = _recurring_phrases(words, codes, window)

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.runtime import new_folder
-
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """`rows` with each `key` once. A row without a key is left out, since no result could refer to it.
@@ -30,13 +28,6 @@ def texts_by_id(documents: DataFrame, *others: Column | str) -> DataFrame:
     return one_row_per_id(texts_of(documents, *others), "doc_id")
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into shared Parquet files, which unlike a checkpoint can be read by column."""
-    folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def fingerprint(value: Column | str) -> Column:
     """A 128-bit hash: wide enough that no two of a trillion different values are expected to share one."""
     return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))

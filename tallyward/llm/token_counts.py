@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.batches import SLICE_BYTES, bounds_of, owners, sums, text_slices
-from tallyward.llm.tables import stored, texts_by_id
+from tallyward.llm.tables import texts_by_id
 from tallyward.llm.tokenizing import Vocabulary, share_vocabulary
 from tallyward.operators.common.relational import never_broadcast, spread
+from tallyward.runtime import stored
 
 _LONGEST_BROADCAST_BYTES = 64
 
