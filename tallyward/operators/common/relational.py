@@ -59,6 +59,12 @@ def rows_present_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, broadcast_if(count <= MOST_BROADCAST_KEYS, keys), keys.columns, "left_semi")
 
 
+def rows_not_in(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The opposite of `rows_present_in`, for `unwanted` keys that are distinct already."""
+    keys = broadcast_if(unwanted.count() <= MOST_BROADCAST_KEYS, unwanted)
+    return lookup(rows, keys, keys.columns, "left_anti")
+
+
 def first_rows(
     rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
@@ -93,10 +99,16 @@ def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core some of a scan that is small in bytes but costly to parse.
 
-    A scan that has a file per core is returned as it is, without a shuffle. Its tasks are no guide: Spark
-    plans several for a large Parquet file even if that is one row group, which a single task then reads.
+    Only a scan with fewer files than cores, and less than a full task's bytes per core, is shuffled, so the
+    parallelism is never lowered. Its tasks are no guide: Spark plans several for a Parquet file even if that
+    is one row group, which a single task then reads.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if scan.nodeName() != "LogicalRelation" or int(scan.stats().sizeInBytes()) >= cores * task_bytes:
+        return rows
     # Counted in the JVM, as `DataFrame.inputFiles` would fetch each name.
     return rows if len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores, *key)
 

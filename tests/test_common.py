@@ -196,7 +196,14 @@ def test_only_a_scan_of_few_files_is_spread(spark, tmp_path):
         spark.range(5000, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
         return relational.spread(spark.read.parquet(f"{tmp_path}/{files}"), "id")
 
-    # The one file is planned as many tasks, though all of its rows are in one row group.
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    # The one file is planned as several tasks, though all of its rows are in one row group.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         assert spread_scan(1).select(F.spark_partition_id()).distinct().count() == cores
         assert "Exchange" not in plan_of(spread_scan(cores))
+
+
+def test_a_large_splittable_file_keeps_its_parallelism(spark, out):
+    spark.range(50_000, numPartitions=1).write.option("parquet.block.size", 10_000).parquet(out)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        scan = relational.spread(spark.read.parquet(out), "id")
+        assert scan.select(F.spark_partition_id()).distinct().count() > 3 * spark.sparkContext.defaultParallelism
