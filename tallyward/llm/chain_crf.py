@@ -15,7 +15,7 @@ Features = Sequence[Sequence[str]]
 
 @dataclass(frozen=True)
 class ChainModel:
-    """A labelling scores the `weights` of the features at its true positions, plus `transitions[from][to]`."""
+    """A labelling scores the `weights` of the features at its true positions and `transitions[from][to]`."""
 
     weights: dict[str, float]
     transitions: list[list[float]]
@@ -58,11 +58,12 @@ def fit_chain(examples: Sequence[tuple[Features, Sequence[bool]]], penalty: floa
         return loss, np.append(by_feature, expected_steps.ravel() - seen_steps) + penalty * parameters
 
     best = _minimize(objective, np.zeros(len(names) + 4))
-    return ChainModel(dict(zip(names.tolist(), best[:-4].tolist(), strict=True)), best[-4:].reshape(2, 2).tolist())
+    weights = dict(zip(names.tolist(), best[:-4].tolist(), strict=True))
+    return ChainModel(weights, best[-4:].reshape(2, 2).tolist())
 
 
 def _forward_backward(scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> tuple:
-    """Over all sequences at once: the log partition, each position's chance of true, and the expected steps."""
+    """For all sequences: the log partition, each position's chance of true, and the expected steps."""
     shift = scores.clip(min=0)
     emission, step = np.exp(np.column_stack([-shift, scores - shift])), np.exp(transitions)
     lengths = np.diff(bounds)

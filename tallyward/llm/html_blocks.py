@@ -7,9 +7,9 @@ from html.parser import HTMLParser
 
 # Elements of the HTML standard, by how they shape the text of a page.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
-    "tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section "
+    "summary table tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD_TAGS = frozenset(
@@ -110,7 +110,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         element, text = block.element, block.text
         place = "unmarked" if mark is None else "inside" if mark in element.ancestors else "outside"
         place = "nested" if element.is_nested and not is_wrapped else place
-        density = "core" if element.container == densest else "near" if element.outer_container == densest else "far"
+        density = {element.outer_container: "near", element.container: "core"}.get(densest, "far")
         length = min(text.count(" ").bit_length(), 6)
         links = min(4 * block.link_chars // len(text), 3)
         features.append(
@@ -180,7 +180,8 @@ class _BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         depth = self._depth_of(tag)
         # The end of a formatting element does not end a block that was opened within it.
-        if tag in BLOCK_TAGS or tag == "a" or self._open[depth].is_unread or self._open[-1].tag not in BLOCK_TAGS:
+        is_formatting = tag not in BLOCK_TAGS and tag != "a" and not self._open[depth].is_unread
+        if not (is_formatting and self._open[-1].tag in BLOCK_TAGS):
             self._close_from(depth)
 
     def handle_data(self, data: str) -> None:

@@ -17,7 +17,7 @@ LARGEST_TRAINING_PAGE = 100_000
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
-    """`page_id`, `url` and the main `text` of each row of `pages`, whatever its id and however often it occurs.
+    """`page_id`, `url` and the main `text` of each row, whatever its id and however often it occurs.
 
     The whole `html` is read. Character references are decoded, white space within a block becomes one space,
     and the chosen blocks are joined by line feeds. A null page, or one without main text, gives ''.
@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     def extract(html: pa.Array) -> pa.Array:
         return pa.array((main_text(page.as_py()) for page in html), pa.string())
 
-    return spread(pages.select("page_id", "url", "html")).select("page_id", "url", extract("html").alias("text"))
+    rows = spread(pages.select("page_id", "url", F.col("html").cast("string")))
+    return rows.select("page_id", "url", extract("html").alias("text"))
 
 
 def train_extractor(labelled: DataFrame, most_pages: int = 1000) -> ChainModel:
@@ -55,11 +56,12 @@ def label_by_markup(pages: DataFrame, most_pages: int = 300) -> DataFrame:
     """
     share = most_pages / max(pages.count(), 1)
     is_drawn = F.pmod(F.xxhash64("html"), F.lit(2**40)) < share * 2**40
-    sample = pages.select("html").where(is_drawn & (F.octet_length("html") <= LARGEST_TRAINING_PAGE)).distinct()
+    is_small = F.octet_length("html") <= LARGEST_TRAINING_PAGE
+    sample = pages.select("html").where(is_drawn & is_small).distinct()
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = [[_is_marked_main(block) for block in leaf_blocks(html)] for html in batch["html"].to_pylist()]
+            labels = [list(map(_is_marked_main, leaf_blocks(html))) for html in batch["html"].to_pylist()]
             marked = pa.array([found if any(found) else None for found in labels], pa.list_(pa.bool_()))
             yield batch.append_column("labels", marked)
 

@@ -116,12 +116,14 @@ class Forest:
             node = np.zeros(len(batch), np.uint64)
             for depth, labels in enumerate(paths.T):
                 node = np.where(depth <= stop, scramble(node + labels + 1), node)
-            yield pa.record_batch({"id": batch["id"], "node": node.view(np.int64)}).filter(is_cut | (company > 1))
+            stops = pa.record_batch({"id": batch["id"], "node": node.view(np.int64)})
+            yield stops.filter(is_cut | (company > 1))
 
     def verify(self, tile: pa.Table, left: slice, right: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The rows of a tile whose sets of shingles are as similar as the threshold."""
         shingles, counts = self.shingles(Words(tile["text"]))
-        shingle, text = np.divmod(np.sort(pd.unique(pd.factorize(shingles)[0] * len(tile) + owners(counts))), len(tile))
+        distinct = pd.unique(pd.factorize(shingles)[0] * len(tile) + owners(counts))
+        shingle, text = np.divmod(np.sort(distinct), len(tile))
         sizes = np.bincount(text, minlength=len(tile))
         shared = _shared_counts(shingle, text, left, right)
         for start in range(0, len(shared), _MATRIX_ROWS):
@@ -146,12 +148,14 @@ def similar_documents(
     signed = spread(texts).withColumn("fingerprint", fingerprint("text")).mapInArrow(
         forest.sign, "id long, fingerprint struct<high: long, low: long>, n_words long, signature binary"
     )
-    items = stored(signed.withColumn("fingerprint", F.expr("if(n_words > 0, fingerprint, null)")), "signatures")
+    linkable = F.when(F.col("n_words") > 0, F.col("fingerprint"))
+    items = stored(signed.withColumn("fingerprint", linkable), "signatures")
     distinct = collapse_copies(items)
 
     seats = materialize(_seats(_blocks(_candidates(distinct, forest), distinct, block_words)))
     needed = rows_present_in(texts, seats.select("id"))
-    members = needed.join(never_broadcast(distinct.select("id", "copies")), "id").join(never_broadcast(seats), "id")
+    copies = never_broadcast(distinct.select("id", "copies"))
+    members = needed.join(copies, "id").join(never_broadcast(seats), "id")
     summary = link_summary(items, distinct, verify_tiles(members, forest.verify))
     return summary.withColumnsRenamed({"id": "doc_id", "component_id": "class_id"})
 
@@ -160,7 +164,8 @@ def _candidates(distinct: DataFrame, forest: Forest) -> DataFrame:
     """`id` and `node` for each tree in which a text may have company."""
     width = 2 * forest.depth
     paths = [
-        f"concat(X'{tree:04x}', substr(signature, {tree * width + 1}, {width}))" for tree in range(forest.trees)
+        f"concat(X'{tree:04x}', substr(signature, {tree * width + 1}, {width}))"
+        for tree in range(forest.trees)
     ]
     tries = distinct.selectExpr("id", f"explode(array({', '.join(paths)})) as path")
     in_order = tries.repartitionByRange("path", "id").sortWithinPartitions("path", "id")

@@ -40,7 +40,8 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:
     `keep_runs` lists the line numbers at which the bit flips: [0, 2, 5, 6] keeps lines 0, 1 and 5.
     """
     hashed = spread(texts_by_id(documents)).mapInArrow(
-        lambda batches: _hash_lines(batches, min_length), "doc_id long, position int, hash binary, n_lines long"
+        lambda batches: _hash_lines(batches, min_length),
+        "doc_id long, position int, hash binary, n_lines long",
     )
     # Range partitioning samples its input first, which would otherwise hash the corpus twice.
     lines = stored(hashed, "line-hashes")
@@ -94,7 +95,8 @@ def _hash_lines(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[
 
         positions = (np.arange(len(lines)) - bounds_of(counts)[text]).astype(np.int32)
         names = ["doc_id", "position", "hash", "n_lines"]
-        per_line = pa.record_batch([ids, positions, hashes.take(key), pa.nulls(len(lines), pa.int64())], names)
+        no_counts = pa.nulls(len(lines), pa.int64())
+        per_line = pa.record_batch([ids, positions, hashes.take(key), no_counts], names)
         yield per_line.filter(is_short[key] | (ids == least[key]))
         blanks = [pa.nulls(len(batch), kind) for kind in (pa.int32(), pa.binary())]
         yield pa.record_batch([batch["doc_id"], *blanks, counts], names)

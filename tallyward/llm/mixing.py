@@ -52,7 +52,7 @@ def mix_sources(
 
     `sizes` has a unique `doc_id`, `source` and `size` in any unit, and `weights` a `weight` per `source`; a
     source without one weighs 0. The sources share `budget` times the summed sizes by weight. No target
-    exceeds `max_copies` times its source; the excess goes to the others by weight, or is left if all are full.
+    exceeds `max_copies` times its source; the excess goes to the others by weight, until all are full.
 
     Returns `doc_id`, `source`, `size`, `source_size`, `target`, `rate`, `copies` (the rate rounded down or
     up) and `taken` (copies times size). A document of size 0, or null, costs nothing and is taken once.
@@ -60,7 +60,9 @@ def mix_sources(
     """
     sizes = sizes.select("doc_id", "source", F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"))
     cells = stored(sizes.groupBy("source", "size").agg(F.count("*").alias("n")), "size-counts")
-    totals = cells.groupBy("source").agg(F.expr("sum(n * size) as source_size"), F.sum("n").alias("n_documents"))
+    totals = cells.groupBy("source").agg(
+        F.sum(F.col("n") * F.col("size")).alias("source_size"), F.sum("n").alias("n_documents")
+    )
     weighed = lookup(totals, weights.groupBy("source").agg(F.sum("weight").alias("weight")), ["source"])
     sources = stored(weighed.withColumn("weight", F.expr("double(greatest(weight, 0))")), "sources")
     table_bytes = sources.agg(F.sum(F.nvl(F.octet_length("source"), F.lit(0)) + _BYTES_PER_SOURCE)).first()[0]
@@ -110,7 +112,7 @@ def _rate(max_copies: int) -> Column:
 
 
 def _solve_dual(cells: DataFrame, targets: DataFrame, max_copies: int, parts: int) -> DataFrame:
-    """Add each source's `tilt`. It is bracketed by `low` and `high`; a step that leaves them bisects instead."""
+    """Add each source's `tilt`. `low` and `high` bracket it, and a step that would leave them bisects."""
     tilt, low, high, gradient = (F.col(name) for name in ("tilt", "low", "high", "gradient"))
     # Sizes are whole numbers, so these tilts take no more than the target and as much as is allowed.
     lowest = F.least(F.nvl(F.log(F.try_divide("target", "source_size")), F.lit(-1000.0)), F.lit(0.0))
@@ -128,9 +130,12 @@ def _solve_dual(cells: DataFrame, targets: DataFrame, max_copies: int, parts: in
         dual = materialize(tilted.groupBy(_DUAL).agg(*derivatives).coalesce(parts))
         if dual.where(~is_solved).isEmpty():
             return dual
-        bracket = {"low": F.when(gradient < 0, tilt).otherwise(low), "high": F.when(gradient > 0, tilt).otherwise(high)}
-        step = F.when(is_solved, tilt).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
-        dual = dual.withColumns(bracket).withColumn("tilt", step)
+        bracket = {
+            "low": F.when(gradient < 0, tilt).otherwise(low),
+            "high": F.when(gradient > 0, tilt).otherwise(high),
+        }
+        step = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+        dual = dual.withColumns(bracket).withColumn("tilt", F.when(is_solved, tilt).otherwise(step))
     raise ArithmeticError(f"The mix did not converge in {_MOST_ITERATIONS} Newton iterations")
 
 

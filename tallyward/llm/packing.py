@@ -21,7 +21,7 @@ from tallyward.runtime import stored
 
 
 def cut_pieces(documents: DataFrame, vocabulary_path: str, end_id: int, capacity: int) -> DataFrame:
-    """Encode each row, append `end_id`, and cut it into pieces of `capacity` tokens; the first may be shorter.
+    """Encode each row, append `end_id`, and cut it into pieces of `capacity` tokens; the first may be short.
 
     Reads `doc_id` and `text`. Returns `doc_id`, `piece` (from 0), `start` (its document's tokens before it),
     `length` and `tokens`, the ids as little-endian unsigned 32-bit integers. An empty text is one piece of
@@ -58,7 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 50_000
     """
     pieces = pieces.drop("sequence_id", "offset")
     # Stored, so that a retried task cannot number the rows differently.
-    numbered = stored(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "pieces")
+    key = F.monotonically_increasing_id()
+    numbered = stored(pieces.select(F.struct("*").alias("row"), key.alias("key")), "pieces")
     lengths = numbered.select("key", F.col("row.length").cast("long").alias("length"))
     # A full piece is a sequence by itself and need not be packed.
     short = lengths.where(~F.col("length").eqNullSafe(capacity))
@@ -72,12 +73,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 50_000
     shards = fan_out(short.withColumn("shard", shard), "shard").groupBy("shard")
     places = shards.applyInArrow(pack, "key long, opener long, offset long")
     return numbered.join(places.hint("shuffle_hash"), "key", "left").select(
-        "row.*", F.coalesce("opener", "key").alias("sequence_id"), F.coalesce("offset", F.lit(0)).alias("offset")
+        "row.*", F.coalesce("opener", "key").alias("sequence_id"), F.zeroifnull("offset").alias("offset")
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence: `sequence_id`, its `tokens`, and the `doc_ids` and `lengths` that mask attention."""
+    """Each sequence's `sequence_id` and `tokens`, with the `doc_ids` and `lengths` that mask attention."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "tokens")))
     return packed.groupBy("sequence_id").agg(in_order.alias("pieces")).selectExpr(
         "sequence_id",
@@ -103,7 +104,7 @@ def best_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int
 
 
 class OpenBins:
-    """Bins by their remaining room. Each node of a segment tree holds the most room that a bin below it has."""
+    """Bins by their remaining room. Each node of a segment tree holds the most room of any bin below it."""
 
     def __init__(self, capacity: int) -> None:
         self._leaves = 1 << capacity.bit_length()

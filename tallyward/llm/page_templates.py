@@ -1,7 +1,7 @@
 """Labelled pages in common site layouts, for training an extractor before anyone has annotated a crawl.
 
-The prose is made up. Each page names its parts by semantic tags, by class names or not at all, so that a model
-learns to use markup where there is some, and the shape of the text where there is none.
+The prose is made up. Each page names its parts by semantic tags, by class names or not at all, so that a
+model learns to use markup where there is some, and the shape of the text where there is none.
 """
 
 import random
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.llm.html_blocks import REGION_WORDS, leaf_blocks
 
-_SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "footer": "footer", "header": "header", "content": "article"}
+_SEMANTIC_TAGS = dict(menu="nav", sidebar="aside", footer="footer", header="header", content="article")
 _ARTICLE_WORD, _OTHER_WORD = "story", "other"
 
 
@@ -27,11 +27,12 @@ class _PageWriter:
         self._chance = chance
         self._naming = chance.choice(["tags", "tags", "classes", "classes", "none"])
         self._names_article = self._naming != "none" and chance.random() < 0.8
-        self._plain_part = chance.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"])
+        self._plain_part = chance.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</table>"])
 
     def page(self) -> str:
-        top = self._maybe(0.7, self._part("header", self._line(1, 8, "h1 p div") + self._maybe(0.5, self._menu())))
-        top += self._maybe(0.7, self._menu()) + self._maybe(0.4, self._box("notice")) + self._maybe(0.4, self._box("advert"))
+        header = self._part("header", self._line(1, 8, "h1 p div") + self._maybe(0.5, self._menu()))
+        top = self._maybe(0.7, header) + self._maybe(0.7, self._menu())
+        top += self._maybe(0.4, self._box("notice")) + self._maybe(0.4, self._box("advert"))
         comments = self._maybe(0.5, self._comments())
         nested = self._naming != "none" and self._chance.random() < 0.4
         middle = self._article(comments) if nested else self._article("") + comments
@@ -42,11 +43,14 @@ class _PageWriter:
         if self._naming == "tags" and self._chance.random() < 0.5:
             middle = f"<main>{middle}</main>"
         teasers = self._maybe(0.4, self._part("content", self._prose(1, 2, 40)))
-        sidebar = self._part("sidebar", self._line(1, 3, "h3") + self._prose(0, 2, 40) + teasers + self._links())
+        widgets = self._line(1, 3, "h3") + self._prose(0, 2, 40) + teasers + self._links()
+        sidebar = self._part("sidebar", widgets)
         columns = "".join(self._chance.sample([middle, self._maybe(0.6, sidebar)], 2))
-        footer = self._part("footer", self._maybe(0.5, self._links()) + self._maybe(0.7, "© ") + self._prose(1, 2, 25))
+        small_print = self._maybe(0.5, self._links()) + self._maybe(0.7, "© ") + self._prose(1, 2, 25)
+        footer = self._part("footer", small_print)
         body = top + self._chance.choice(["{}", "<div>{}</div>"]).format(columns)
-        body += self._maybe(0.3, f"<div>{self._prose(1, 1, 20)}</div>") + footer + self._maybe(0.2, self._box("notice"))
+        body += self._maybe(0.3, f"<div>{self._prose(1, 1, 20)}</div>")
+        body += footer + self._maybe(0.2, self._box("notice"))
         frames = ["{}", "<div>{}</div>", "<form>{}</form>", '<div class="sidebar-right">{}</div>']
         (frame,) = self._chance.choices(frames, [8, 6, 2, 1 if self._naming != "none" else 0])
         return f"<html><body>{frame.format(body)}</body></html>"
@@ -82,7 +86,10 @@ class _PageWriter:
     def _comments(self) -> str:
         shapes = {"tags": ["<article>{}</article>"], "classes": ['<div class="content">{}</div>'], "none": []}
         shape = self._chance.choice(["<div>{}</div>", "<div>{}</div>", *shapes[self._naming]])
-        posts = [shape.format(self._line(1, 3, "div h4") + self._prose(1, 1, 60)) for _ in range(self._chance.randint(1, 4))]
+        posts = [
+            shape.format(self._line(1, 3, "div h4") + self._prose(1, 1, 60))
+            for _ in range(self._chance.randint(1, 4))
+        ]
         return self._part("comments", self._line(1, 3, "h2 h3") + "".join(posts))
 
     def _form(self) -> str:

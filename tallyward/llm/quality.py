@@ -42,9 +42,9 @@ MENU_ITEM = (
     r"|log ?in|log ?out|sign (in|up|out)|about us|contact us|search|page \d+( of \d+)?)\W*$"
 )
 BOILERPLATE = (
-    r"all rights reserved|^\W*(©|copyright (©|\(c\)|\d{4}))|privacy policy|cookie policy|terms of (use|service)"
-    r"|(uses?|accept|use of) cookies|enable javascript|javascript is (disabled|required)|lorem ipsum"
-    r"|subscribe to our newsletter|follow us on|share this (article|page|post)"
+    r"all rights reserved|^\W*(©|copyright (©|\(c\)|\d{4}))|privacy policy|cookie policy"
+    r"|terms of (use|service)|(uses?|accept|use of) cookies|enable javascript|lorem ipsum"
+    r"|javascript is (disabled|required)|subscribe to our newsletter|follow us on|share this (article|post)"
     r"|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
 )
 
@@ -64,7 +64,9 @@ class Limits:
     max_boilerplate_words: int = 30
 
 
-def clean_documents(documents: DataFrame, limits: Limits | None = None, carry: Sequence[str] = ()) -> DataFrame:
+def clean_documents(
+    documents: DataFrame, limits: Limits | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """Measure, clean and judge each row on its own, whatever its `doc_id` is and however often it occurs.
 
     Reads `doc_id` and `text`, and passes on the columns in `carry`. A line with a word is removed under the
@@ -132,7 +134,8 @@ def _failures(lines: pa.Array, words: Words, chars: np.ndarray, limits: Limits)
 
     is_short = words.counts <= limits.max_boilerplate_words
     separators = pc.count_substring_regex(lines, MENU_SEPARATOR).to_numpy()
-    is_menu = (separators > 0) & (words.counts - separators <= limits.max_words_per_menu_item * (separators + 1))
+    words_per_item = (words.counts - separators) / (separators + 1)
+    is_menu = (separators > 0) & (words_per_item <= limits.max_words_per_menu_item)
     marks = _count_of(UNUSUAL_MARKS, words)
     is_noisy = (marks > 2) & (marks > limits.max_unusual_mark_share * chars)
     shouts = (words.counts > 3) & (2 * _count_of(ascii_uppercase, words) > chars)

@@ -62,8 +62,9 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page, by a model trained on stock layouts and on pages that label themselves."""
     pages = read_table(spark, folder, "pages")
-    model = html_extraction.train_extractor(template_pages(spark).union(html_extraction.label_by_markup(pages)))
-    return html_extraction.extract_main_text(pages, model).withColumn("n_chars", F.length("text").cast("long"))
+    labelled = template_pages(spark).union(html_extraction.label_by_markup(pages))
+    articles = html_extraction.extract_main_text(pages, html_extraction.train_extractor(labelled))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def stored_token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +116,8 @@ def weighted_mix(documents: DataFrame) -> DataFrame:
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """The production packing of `documents`, with a checksum in place of each piece's tokens."""
     pieces = packing.cut_pieces(documents, vocabulary_file(TRAINING_VOCABULARY), END_ID, SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), SEQUENCE_TOKENS)
+    digests = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

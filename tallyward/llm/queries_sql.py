@@ -64,7 +64,8 @@ keyed as (
     select *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as key
     from placed),
-judged as (select *, length(key) >= 10 and doc_id > min(doc_id) over (partition by key) as is_dropped from keyed)
+judged as (
+    select *, length(key) >= 10 and doc_id > min(doc_id) over (partition by key) as is_dropped from keyed)
 select doc_id, count(*) as n_lines, count(*) filter (is_dropped) as n_dropped,
     sha256(coalesce(string_agg(line, chr(10) order by place) filter (not is_dropped), '')) as kept_sha256
 from judged group by doc_id"""

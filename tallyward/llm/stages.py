@@ -14,13 +14,14 @@ from tallyward.llm.jaccard_join import similar_documents
 from tallyward.llm.mixing import repeat_documents
 from tallyward.llm.quality import clean_documents
 from tallyward.llm.tables import one_row_per_id
-from tallyward.runtime import stored
+from tallyward.operators.common.relational import rows_not_in
+from tallyward.runtime import materialize, stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def run_stages(spark: SparkSession, folder: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
-    """Apply `stages` to the folder's documents, writing each result to shared storage for the next to read."""
+    """Apply `stages` to the folder's documents. Each result is written as Parquet for the next to read."""
     rows = queries.read_table(spark, folder, "documents")
     for name, stage in stages:
         rows = stored(stage(spark, rows, folder), name)
@@ -28,39 +29,56 @@ def run_stages(spark: SparkSession, folder: str, stages: Sequence[tuple[str, Sta
 
 
 def keep_clean_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove the lines that fail the quality rules, and the documents that those rules reject."""
-    return _with_new_text(clean_documents(_with_row(docs), carry=["row"]).where("kept"))
+    """Remove the lines that fail the quality rules, and the documents that those rules reject.
+
+    Each row is judged alone, whatever its id. A null or empty text is too short to keep.
+    """
+    cleaned = clean_documents(_folded(docs), carry=["row"])
+    return _recounted(_unfolded(cleaned.where("kept")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave each recurring line in its first document only. A document that loses all lines stays, empty."""
-    return _with_new_text(line_dedup.apply_bitmaps(_with_row(docs), line_dedup.keep_bitmaps(docs), carry=["row"]))
+    """Leave each recurring line in its first document only. A document that loses all lines stays, empty.
+
+    From here on each id is one document: rows without one go, and of rows that share one the greatest stays.
+    """
+    remains = line_dedup.apply_bitmaps(_folded(docs), line_dedup.keep_bitmaps(docs), carry=["row"])
+    return _recounted(_unfolded(remains))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each class of near duplicates the document with the least id."""
+    """Keep of each class of near duplicates the document with the least id. Texts without words all stay."""
+    docs = _each_once(docs)
     surplus = similar_documents(docs).where("not kept").select("doc_id")
-    return one_row_per_id(_with_row(docs), "doc_id").join(surplus.hint("shuffle_hash"), "doc_id", "left_anti").select("row.*")
+    return _unfolded(rows_not_in(_folded(docs), materialize(surplus)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. A copy keeps its `doc_id`."""
-    return repeat_documents(one_row_per_id(_with_row(docs), "doc_id").select("row.*"), queries.weighted_mix(docs))
+    """Leave out or repeat documents until each source (null is one) has its share. Copies keep their id."""
+    docs = _each_once(docs)
+    return repeat_documents(docs, queries.weighted_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every piece of every copy in a training sequence."""
+    """Place every piece of every row in a training sequence. An empty text is just its end token."""
     return queries.packed_pieces(docs)
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and all columns once more as the struct `row`, where no name can clash."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _each_once(docs: DataFrame) -> DataFrame:
+    return _unfolded(one_row_per_id(_folded(docs), "doc_id"))
+
+
+def _folded(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text`, and the whole row but for its text in the struct `row`, where no name can clash."""
+    row = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", row.alias("row"))
+
+
+def _unfolded(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _with_new_text(rows: DataFrame) -> DataFrame:
-    fields = rows.schema["row"].dataType
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in fields.names:
-        row = row.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
-    return rows.select(row.alias("row")).select("row.*")
+def _recounted(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

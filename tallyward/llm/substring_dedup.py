@@ -14,7 +14,7 @@ of text goes to the one shard that could match it:
 """
 
 from collections.abc import Callable
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -47,7 +47,8 @@ _PLACE_WORDS = 1024
 _PHRASE_WINDOWS = 256
 _LETTERS_PER_WORD = 3
 
-_RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, stop: long>>, text string"
+_SPANS = "array<struct<start: long, stop: long>>"
+_RESULT = f"doc_id long, n_words long, n_removed long, removed {_SPANS}, text string"
 
 
 def remove_repeated_passages(
@@ -69,7 +70,8 @@ def remove_repeated_passages(
 
     def with_texts(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
         renamed = rows.toDF(*rows.columns).groupBy("block")
-        return dealt.groupBy("block").cogroup(renamed).applyInArrow(lambda a, b: function(a, b, window), schema)
+        paired = dealt.groupBy("block").cogroup(renamed)
+        return paired.applyInArrow(lambda block, others: function(block, others, window), schema)
 
     anchors = dealt.groupBy("block").applyInArrow(
         lambda rows: _count_anchors(rows, window), "block long, anchor long, place long, uses long"
@@ -125,7 +127,8 @@ def _count_anchors(texts: pa.Table, window: int) -> pa.Table:
         "place": document[text] + (first - words.bounds[text]) // _PLACE_WORDS,
         "uses": 1 + (sums(repeats, bounds_of(windows)) > 0),
     }
-    counted = pa.table(runs).group_by("anchor", use_threads=False).aggregate([("place", "min"), ("uses", "sum")])
+    by_anchor = pa.table(runs).group_by("anchor", use_threads=False)
+    counted = by_anchor.aggregate([("place", "min"), ("uses", "sum")])
     block = pa.repeat(texts["block"][0], len(counted))
     return pa.table([block, counted["anchor"], counted["place_min"], counted["uses_sum"]], ["block", *runs])
 
@@ -133,7 +136,8 @@ def _count_anchors(texts: pa.Table, window: int) -> pa.Table:
 def _cut_passages(texts: pa.Table, routes: pa.Table, window: int) -> pa.Table:
     words = Words(texts["text"])
     text, first, windows, anchor = _anchored_runs(words, words.hashes(), window)
-    shard = np.append(routes["shard"].to_numpy(), -1)[pd.Index(routes["anchor"].to_numpy()).get_indexer(anchor)]
+    route = pd.Index(routes["anchor"].to_numpy()).get_indexer(anchor)
+    shard = np.append(routes["shard"].to_numpy(), -1)[route]
     runs = run_bounds(text, shard)
     is_routed = shard[runs[:-1]] >= 0
     heads, sizes = runs[:-1][is_routed], sums(windows, runs)[is_routed] + window - 1
@@ -148,7 +152,7 @@ def _cut_passages(texts: pa.Table, routes: pa.Table, window: int) -> pa.Table:
 
 
 def _search_shard(passages: pa.Table, window: int) -> pa.Table:
-    """The ranges of repeated windows. A salted shard calls all of them repeated, and claims its first ones."""
+    """The ranges of repeated windows. A salted shard calls all repeated, and claims its first ones."""
     passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     words = Words(passages["text"])
     passage, first = words.windows(window)
@@ -185,7 +189,7 @@ def later_occurrences(words: Words, window: int) -> np.ndarray:
     automaton.make_automaton()
 
     found = [
-        np.fromiter(chain.from_iterable(automaton.iter(letters[start:stop])), np.int64).reshape(-1, 2) + (start, 0)
+        np.fromiter(automaton.iter(letters[start:stop]), (np.int64, 2)) + (start, 0)
         for start, stop in pairwise((words.bounds * _LETTERS_PER_WORD).tolist())
     ]
     last_letter, phrase = np.concatenate(found).T
@@ -236,10 +240,12 @@ def _cut_out(texts: pa.Table, findings: pa.Table, window: int) -> pa.Table:
     runs = run_bounds(text, removed)
     starts, stops = (edge[removed[runs[:-1]]] for edge in (runs[:-1], runs[1:]))
     text = text[starts]
-    spans = pa.StructArray.from_arrays([starts - words.bounds[text], stops - words.bounds[text]], ["start", "stop"])
+    origin = words.bounds[text]
+    spans = pa.StructArray.from_arrays([starts - origin, stops - origin], ["start", "stop"])
     spans_per_text = np.bincount(text, minlength=len(texts))
     cut_from = words.starts[starts]
-    cut_bytes = np.minimum(np.append(words.starts, len(words.data))[stops], words.byte_bounds[text + 1]) - cut_from
+    next_word = np.append(words.starts, len(words.data))[stops]
+    cut_bytes = np.minimum(next_word, words.byte_bounds[text + 1]) - cut_from
     remaining = np.diff(words.byte_bounds) - sums(cut_bytes, bounds_of(spans_per_text))
     return pa.table(
         {

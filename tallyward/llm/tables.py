@@ -1,5 +1,7 @@
 """Table-level steps that the corpus operators share."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,13 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    greatest = F.max(F.struct(*[name for name in rows.columns if name != key]))
+    others = rows.drop(key)
+    # Maps and variants have no order of their own.
+    order = [
+        F.col(name).cast("string") if re.search("map<|variant", kind) else name
+        for name, kind in others.dtypes
+    ]
+    greatest = F.max_by(F.struct(*others.columns), F.struct(*order))
     return rows.groupBy(key).agg(greatest.alias("row")).select(key, "row.*").select(*rows.columns)
 
 

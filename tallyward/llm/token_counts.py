@@ -34,7 +34,7 @@ def count_tokens(documents: DataFrame, vocabulary_path: str, most_broadcast: int
     spark = documents.sparkSession
     vocabulary = share_vocabulary(spark, vocabulary_path)
     if not vocabulary.value.has_plain_added_tokens:
-        raise ValueError("Counting by pre-token needs added tokens that match verbatim and hold no white space")
+        raise ValueError("Counting by pre-token needs added tokens that match verbatim and have no spaces")
     texts = spread(texts_by_id(documents))
     pieces = stored(_pieces_per_pre_token(texts, vocabulary), "pre-tokens")
     common = spark.sparkContext.broadcast(_commonest(pieces, most_broadcast))
@@ -43,7 +43,8 @@ def count_tokens(documents: DataFrame, vocabulary_path: str, most_broadcast: int
         for batch in text_slices(batches, 2 * SLICE_BYTES):
             yield from _frequencies(batch, vocabulary.value, common.value)
 
-    terms = stored(texts.mapInArrow(frequencies, "doc_id long, n_bytes long, pre_token string, n long"), "terms")
+    schema = "doc_id long, n_bytes long, pre_token string, n long"
+    terms = stored(texts.mapInArrow(frequencies, schema), "terms")
     rare = terms.join(never_broadcast(pieces), "pre_token").selectExpr("doc_id", "n_bytes", "n * pieces as n")
     summands = terms.where("pre_token is null").drop("pre_token").unionByName(rare)
     return summands.groupBy("doc_id").agg(F.max("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens"))
@@ -55,7 +56,8 @@ def _pieces_per_pre_token(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 * SLICE_BYTES):
             found, _ = vocabulary.value.pre_tokenize(batch["text"])
-            yield pa.record_batch({"pre_token": found.dictionary, "uses": np.bincount(found.indices.to_numpy())})
+            uses = np.bincount(found.indices.to_numpy())
+            yield pa.record_batch({"pre_token": found.dictionary, "uses": uses})
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,7 +78,7 @@ def _commonest(pieces: DataFrame, most: int) -> pa.Table:
 
 
 def _frequencies(batch: pa.RecordBatch, vocabulary: Vocabulary, common: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Per document, a row with the tokens of its common pre-tokens, and one per rare one with its frequency."""
+    """Per document, a row with the tokens of its common pre-tokens, and each rare one with its frequency."""
     found, counts = vocabulary.pre_tokenize(batch["text"])
     kinds, kind = found.dictionary, found.indices.to_numpy()
     known = common["pieces"].take(pc.index_in(kinds, common["pre_token"].cast(pa.string())))
@@ -88,4 +90,5 @@ def _frequencies(batch: pa.RecordBatch, vocabulary: Vocabulary, common: pa.Table
 
     pairs, frequency = np.unique((owners(counts) * len(kinds) + kind)[pieces < 0], return_counts=True)
     text, kind = np.divmod(pairs, max(len(kinds), 1))
-    yield pa.record_batch([batch["doc_id"].take(text), pa.nulls(len(pairs), pa.int64()), kinds.take(kind), frequency], names)
+    no_bytes = pa.nulls(len(pairs), pa.int64())
+    yield pa.record_batch([batch["doc_id"].take(text), no_bytes, kinds.take(kind), frequency], names)

@@ -47,7 +47,8 @@ class Memo:
         known = len(self._keys)
         coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
         new = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        answers = [self._compute(new[at : at + _CHUNKS_PER_CALL]) for at in range(0, len(new), _CHUNKS_PER_CALL)]
+        calls = range(0, len(new), _CHUNKS_PER_CALL)
+        answers = [self._compute(new[first : first + _CHUNKS_PER_CALL]) for first in calls]
         self._keys, self._values = coded.dictionary, pa.concat_arrays([self._values, *answers])
         found = self._values.take(coded.indices[known:])
         # Common strings turn up early, so the older entries are the ones worth keeping.
@@ -74,7 +75,8 @@ class Vocabulary:
         self._ids, self._pre_tokens = Memo(self._encode_chunks), Memo(self._split_chunks)
 
         self.has_plain_added_tokens = not any(
-            token.lstrip or token.rstrip or token.single_word or token.normalized or re.search(r"\s", token.content)
+            any([token.lstrip, token.rstrip, token.single_word, token.normalized])
+            or re.search(r"\s", token.content)
             for token in added
         )
         in_chunks = self._encode_chunks(_cut_after_words(pa.array([_PROBE]))[0].to_pylist()).flatten()
@@ -105,7 +107,9 @@ class Vocabulary:
         return pa.array([len(tokenize(text)) if text else 1 for text in pre_tokens.to_pylist()], pa.int64())
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        return _cut_after_words(texts) if self._may_cut else (texts.cast(pa.string()), np.ones(len(texts), int))
+        if self._may_cut:
+            return _cut_after_words(texts)
+        return texts.cast(pa.string()), np.ones(len(texts), int)
 
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)

@@ -53,5 +53,5 @@ def test_a_large_tile_is_split_without_losing_a_link():
     angles = np.linspace(0, np.pi, 2100)
     matrix = np.column_stack([np.cos(angles), np.sin(angles)])
     everything = slice(0, len(matrix))
-    leaves = list(Grid(np.eye(2), 0.9).join_tile(pa.table({"vector": matrix.tolist()}), everything, everything))
+    leaves = Grid(np.eye(2), 0.9).join_tile(pa.table({"vector": matrix.tolist()}), everything, everything)
     assert sum((one < other).sum() for one, other in leaves) == np.triu(matrix @ matrix.T >= 0.9, 1).sum()

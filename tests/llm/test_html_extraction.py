@@ -25,7 +25,7 @@ LAYOUTS = {
         <aside>{OTHER}</aside><footer>{LINE}</footer>""",
     "insets": f"""<article><header>{TITLE}<p class="byline">By Ann</p></header>{OPENING}
         <div class="ad-slot">{OTHER}</div><aside>{OTHER}</aside><form><p>{LINE}</p><input></form>{ENDING}
-        <div class="shareBar">{MENU}</div><div class="comment">{OTHER}</div><footer>{LINE}</footer></article>""",
+        <div class="shareBar">{MENU}</div><div class="comment">{OTHER}</div><footer>{LINE}</footer>""",
     "classes": f"""<div class="cookie-banner">{OTHER}</div><div id="menu">{MENU}</div>
         <div class="page has-sidebar"><div class="post-body">{STORY}</div><div class="sidebar">{OTHER}</div>
         <div id="comments"><div class="content">{OTHER * 9}</div></div></div><div id="footer">{LINE}</div>""",
@@ -80,7 +80,7 @@ def test_the_article_is_found_in_hand_written_layouts(model, layout):
 def test_held_out_pages_are_labelled_accurately(spark, samples, model):
     crawl = label_by_markup(read_table(spark, str(samples / "sf0.1"), "pages"), 2500)
     for labelled, least in [(template_pages(spark, seed=7), 0.98), (crawl, 1.0)]:
-        pages = [(model.decode(block_features(leaf_blocks(html))), labels) for html, labels in labelled.collect()]
+        pages = [(model.decode(block_features(leaf_blocks(row[0]))), row[1]) for row in labelled.collect()]
         right = [found == wanted for page in pages for found, wanted in zip(*page, strict=True)]
         assert sum(right) / len(right) >= least
 

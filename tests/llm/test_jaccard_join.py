@@ -15,7 +15,9 @@ def brute_force(texts):
         return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
 
     sets = {key: shingles(words_of(text)) for key, text in texts.items()}
-    return summarize_links(sets, lambda a, b: sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
+    return summarize_links(
+        sets, lambda a, b: sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    )
 
 
 def edited(text, seed, edits):

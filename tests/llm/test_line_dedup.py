@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import compress
 
 import pyarrow as pa
 
@@ -15,14 +16,16 @@ def brute_force(texts):
     for key in sorted(texts):
         lines = (texts[key] or "").split("\n")
         keys = [re.sub("[A-Z]", lambda found: found[0].lower(), line.strip(" \t\n\v\f\r")) for line in lines]
-        kept = [line for line, name in zip(lines, keys) if len(name) < 10 or owner.setdefault(name, key) == key]
+        stays = [len(name) < 10 or owner.setdefault(name, key) == key for name in keys]
+        kept = list(compress(lines, stays))
         expected[key] = (len(lines), len(lines) - len(kept), "\n".join(kept))
     return expected
 
 
 def test_remaining_lines_equal_brute_force(spark):
     chance = random.Random(3)
-    pool = [*(prose(seed, 1 + seed % 4) for seed in range(200)), *["The same footer"] * 100, " THE SAME footer\r"]
+    pool = [prose(seed, 1 + seed % 4) for seed in range(200)]
+    pool += ["The same footer"] * 100 + [" THE SAME footer\r"]
     pool += ["", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "🙂" * 9, "🙂" * 10, "\xa0The same footer"]
     found = ["\n".join(chance.choices(pool, k=count)) for count in [*range(1, 20)] * 10 + [100_000]]
     found += ODD_TEXTS * 2

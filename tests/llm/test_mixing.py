@@ -16,7 +16,7 @@ SCHEMA = "doc_id long, text string, source string"
 def test_full_sources_pass_their_excess_on_by_weight(spark):
     # In code point order the weights are 5, 2, 1, 5, 2. Of 1,500 words, "B" can take 200, and "a" then 400.
     sizes = {"B": 100, "a": 200, "b": 300, "é": 0, None: 400}
-    texts = [("w " * 10 if size else None, source) for source, size in sizes.items() for _ in range(size // 10 or 1)]
+    texts = [("w " * 10, source) for source, size in sizes.items() for _ in range(size // 10)] + [(None, "é")]
     rows = [(key, *text) for key, text in enumerate(texts)]
     mix = weighted_mix(table(spark, [*rows, rows[0], (None, "no id", "a")], SCHEMA))
     totals = mix.groupBy("source", "source_size", "target").sum("taken")
@@ -35,8 +35,9 @@ def test_rates_are_tilted_to_the_targets_and_rounded_the_same_way_every_time(spa
     counts = {"hot": 4000, "up": 700, "few": 25, "full": 100, "unweighted": 30}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(key, source, int(chance.lognormvariate(4, 1.4))) for key, source in enumerate(sources)]
-    sizes = spark.createDataFrame([*rows, (-1, "hot", 300_000), (-2, "up", None)], "doc_id long, source string, size long")
-    weights = spark.createDataFrame([("hot", 80), ("up", 30), ("few", 1), ("full", 50)], "source string, weight int")
+    rows += [(-1, "hot", 300_000), (-2, "up", None)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weights = spark.createDataFrame([("hot", 80), ("up", 30), ("few", 1), ("full", 50)], ["source", "weight"])
     mix, rerun = (
         sorted(mixing.mix_sources(dealt, weights, 0.6, 2, documents_per_task=1000).collect())
         for dealt in (sizes, sizes.repartition(7))
@@ -45,7 +46,8 @@ def test_rates_are_tilted_to_the_targets_and_rounded_the_same_way_every_time(spa
     assert all(math.floor(row.rate) <= row.copies <= min(math.ceil(row.rate), 2) for row in mix)
 
     by_source = grouped(mix, lambda row: row.source)
-    assert sum(own[0].target for own in by_source.values()) == pytest.approx(0.6 * sum(row.size for row in mix))
+    budget = 0.6 * sum(row.size for row in mix)
+    assert sum(own[0].target for own in by_source.values()) == pytest.approx(budget)
     assert by_source["unweighted"][0].target == 0
     for own in by_source.values():
         assert sum(row.rate * row.size for row in own) == pytest.approx(own[0].target, rel=2e-6)

@@ -18,7 +18,8 @@ from tests.llm.support import ODD_TEXTS, prose, table, token_ids
 def test_each_item_goes_to_the_tightest_bin_that_holds_it(lengths, capacity):
     used = {}
     for length, opener, offset in zip(lengths, *best_fit(lengths, capacity), strict=True):
-        assert offset == used.get(opener, 0) == max([0, *(n for n in used.values() if n + length <= capacity)])
+        fullest = max((n for n in used.values() if n + length <= capacity), default=0)
+        assert offset == used.get(opener, 0) == fullest
         used[opener] = offset + length
 
 
@@ -29,7 +30,8 @@ def test_a_piece_that_cannot_fit_is_refused():
 
 def test_sequences_hold_every_token_of_every_copy(spark):
     texts = [*ODD_TEXTS, *(" a" * count for count in (62, 63, 64, 127)), prose(0, 20_000)]
-    rows = [*enumerate([*texts, *(prose(seed, seed) for seed in range(50))]), *[(4, "one")] * 40, (None, "no id")]
+    texts += [prose(seed, seed) for seed in range(50)]
+    rows = [*enumerate(texts), *[(4, "one")] * 40, (None, "no id")]
     packed = pack_pieces(cut_pieces(table(spark, rows), vocabulary_file("byte_bpe_50k.json"), 2, 64), 64, 30)
 
     expected = Counter()
@@ -38,7 +40,8 @@ def test_sequences_hold_every_token_of_every_copy(spark):
         stops = range(len(ids), 0, -64)[::-1]
         starts = [0, *stops[:-1]]
         expected.update((key, piece, a, tuple(ids[a:b])) for piece, (a, b) in enumerate(zip(starts, stops)))
-    sequences = {row.sequence_id: np.frombuffer(row.tokens, "<u4") for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.tokens, "<u4") for row in assembled}
     assert expected == Counter(
         (row.doc_id, row.piece, row.start, tuple(sequences[row.sequence_id][row.offset :][: row.length]))
         for row in packed.collect()

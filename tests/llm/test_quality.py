@@ -61,7 +61,8 @@ def test_a_failing_line_goes_under_its_rule_and_the_article_stays(spark):
 def test_a_document_that_loses_too_much_is_rejected(spark):
     article = " ".join(f"w{number:03d}." for number in range(60))
     cleaned = clean_documents(table(spark, [(lost, f"{article}\n{'x' * lost}") for lost in (200, 201)]))
-    assert by_id(cleaned, "lost_chars", "base_failed", "kept") == {200: (200, False, True), 201: (201, False, False)}
+    verdicts = by_id(cleaned, "lost_chars", "base_failed", "kept")
+    assert verdicts == {200: (200, False, True), 201: (201, False, False)}
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, samples):

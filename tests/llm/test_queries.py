@@ -40,7 +40,7 @@ def corpus(samples, tmp_path_factory):
     vectors = [[x + 0.005 * step for x in sample["embeddings"]["embedding"][0].as_py()] for step in range(20)]
     added = {
         "documents": [{"doc_id": -key, "text": text} for key, text in enumerate(ODD_TEXTS * 2, 1)],
-        "embeddings": [{"vec_id": -key, "embedding": vector} for key, vector in enumerate([None, *vectors], 1)],
+        "embeddings": [{"vec_id": -key, "embedding": row} for key, row in enumerate([None, *vectors], 1)],
         "pages": [{"page_id": -1}],
     }
     for name, rows in sample.items():

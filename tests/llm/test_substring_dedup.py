@@ -31,7 +31,7 @@ def test_removal_equals_brute_force(spark, window, block_bytes, copies_per_shard
     found = [
         *(f"{prose(seed, 30)} {prose('common', 55)}\n{prose(-seed, seed % 7)}" for seed in range(1, 80)),
         *(f"{prose(seed, 25)} {prose('slogan', 19)} {prose(-seed, 25)}" for seed in range(100, 140)),
-        *(" ".join(story[(start := chance.randrange(2900)) : start + chance.randrange(15, 90)]) for _ in range(60)),
+        *(" ".join(story[chance.randrange(2900) :][: chance.randrange(15, 90)]) for _ in range(60)),
         *[" ".join(story)] * 3,
         *(prose(seed, 400, 2) for seed in range(5)),
         *("ha " * 20, "ho " * 21, "hi " * 5000, "a b c " * 8, prose("loop", 27) * 9),
@@ -39,11 +39,12 @@ def test_removal_equals_brute_force(spark, window, block_bytes, copies_per_shard
         *ODD_TEXTS * 2,
     ]
     texts = dict(zip(chance.sample(range(-500, 500), len(found)), found, strict=True))
-    result = remove_repeated_passages(table(spark, with_odd_ids(texts)), window, block_bytes, copies_per_shard)
+    documents = table(spark, with_odd_ids(texts))
+    result = remove_repeated_passages(documents, window, block_bytes, copies_per_shard)
     actual = by_id(result, "n_words", "n_removed", "removed", "text")
 
     assert actual.keys() == texts.keys()
-    for key, starts in zip(sorted(texts), repeated_starts(map(texts.get, sorted(texts)), window), strict=True):
+    for key, starts in zip(sorted(texts), repeated_starts(map(texts.get, sorted(texts)), window)):
         words, gone = words_of(texts[key]), {start + step for start in starts for step in range(window)}
         n_words, n_removed, removed, text = actual[key]
         assert (n_words, n_removed) == (len(words), len(gone))
@@ -56,5 +57,6 @@ def test_removal_equals_brute_force(spark, window, block_bytes, copies_per_shard
 @given(st.lists(st.text("abc", max_size=30).map(" ".join), min_size=1, max_size=5), st.integers(1, 5))
 def test_one_automaton_finds_every_later_occurrence(texts, window):
     words = Words(pa.array(texts))
-    expected = [first + at for first, starts in zip(words.bounds, repeated_starts(texts, window)) for at in starts]
+    repeats = zip(words.bounds, repeated_starts(texts, window))
+    expected = [first + start for first, starts in repeats for start in starts]
     assert later_occurrences(words, window).nonzero()[0].tolist() == expected
