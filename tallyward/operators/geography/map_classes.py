@@ -1,5 +1,8 @@
 """Colour classes for turnout maps."""
 
+from functools import reduce
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,11 +17,12 @@ from tallyward.schemas import ELECTION_PRECINCT
 
 CLASSES = 5
 
-# A histogram bin holds at most 1/_RANK_BINS of an election's distinct turnouts and, up to an absurd
-# turnout, spans at most _BIN_WIDTH. So its size is bounded, and a small election loses nothing.
+# A bin of the seeding histogram holds at most 1/_RANK_BINS of an election's distinct turnouts, and spans at
+# most _BIN_WIDTH on a scale that is logarithmic beyond 1. So there are few bins, and outliers have their own.
 _RANK_BINS = 4096
-_BIN_WIDTH = 4e-5
-_ABSURD_TURNOUT = 100
+_BIN_WIDTH = 1e-3
+# Classes have settled once no turnout lies further than this on the wrong side of the middle of two means.
+_SLACK = 4e-5
 _FIRST_CUTS = 128
 
 
@@ -39,24 +43,52 @@ def quantile_classes(results: DataFrame, boundaries: DataFrame) -> DataFrame:
 def natural_classes(results: DataFrame) -> DataFrame:
     """Each precinct's natural class of turnout in its election, and that class's mean.
 
-    Breaks are chosen on a histogram, so no task sees all precincts of a large election.
+    Breaks are seeded from a histogram and then settled by aggregates over the true turnouts, so no task sees
+    all precincts of a large election.
     """
     turnouts = materialize(precinct_turnout(results).select(*ELECTION_PRECINCT, "turnout"))
-    legend = F.arrow_udf(_legends, "array<struct<top: double, mean: double>>")
-    legends = _histograms(turnouts).select("election_id", legend("bins").alias("legend"))
+    breaks = F.arrow_udf(_breaks, "array<double>")
+    seeds = _histograms(turnouts).select("election_id", breaks("bins").alias("breaks"))
     return (
-        lookup(turnouts, legends, ["election_id"], "inner")
+        lookup(turnouts, settle_classes(turnouts, seeds), ["election_id"], "inner")
         .withColumn("map_class", F.expr("1 + size(filter(legend.top, top -> top < turnout))"))
         .withColumn("class_mean", F.expr("element_at(legend, map_class).mean"))
         .drop("legend")
     )
 
 
+def settle_classes(turnouts: DataFrame, pending: DataFrame) -> DataFrame:
+    """Each election's `legend`, the bottom, top and mean of its classes, starting from its `breaks`.
+
+    A pass moves every other break to the middle of its two classes' means, which can empty neither of them.
+    """
+    middle = "(legend[i].mean + legend[i + 1].mean) / 2"
+    each_break = f"sequence(0, {CLASSES - 2})"
+    is_settled = F.expr(
+        f"""forall({each_break},
+                   i -> {middle} between legend[i].top - {_SLACK} and legend[i + 1].bottom + {_SLACK})"""
+    )
+    finished = []
+    for turn in count():
+        legends = materialize(
+            lookup(turnouts, pending, ["election_id"], "inner")
+            .groupBy("election_id", F.expr("size(filter(breaks, top -> top < turnout))"))
+            .agg(F.expr("struct(min(turnout) as bottom, max(turnout) as top, avg(turnout) as mean) as class"))
+            .groupBy("election_id")
+            .agg(F.sort_array(F.collect_list("class")).alias("legend"))
+        )
+        finished.append(legends.where(is_settled))
+        moved = f"transform({each_break}, i -> if((i + {turn}) % 2 = 0, {middle}, legend[i].top)) as breaks"
+        pending = legends.where(~is_settled).selectExpr("election_id", moved)
+        if pending.isEmpty():
+            return reduce(DataFrame.union, finished)
+
+
 def _histograms(turnouts: DataFrame) -> DataFrame:
     """The sorted `bins` of each election with enough distinct turnouts: their top, count and sum."""
     values = turnouts.groupBy("election_id", "turnout").count()
     by_rank = F.expr(f"(rank - 1) * {_RANK_BINS} div distinct_values")
-    by_value = F.floor(F.least("turnout", F.lit(_ABSURD_TURNOUT)) / _BIN_WIDTH)
+    by_value = F.floor(F.asinh("turnout") / _BIN_WIDTH)
     bins = (
         rank_within(values, ["election_id"], ["turnout"], "rank", "distinct_values")
         .where(F.col("distinct_values") >= CLASSES)
@@ -67,16 +99,13 @@ def _histograms(turnouts: DataFrame) -> DataFrame:
     return fan_out(bins, "election_id").groupBy("election_id").agg(in_order)
 
 
-def _legends(histograms: pa.Array) -> pa.Array:
-    """For each histogram, the greatest and the mean turnout of each class."""
-    legends = []
+def _breaks(histograms: pa.Array) -> pa.Array:
+    """For each histogram, the greatest turnout of each class but the last."""
+    breaks = []
     for histogram in histograms:
         tops, counts, sums = (part.to_numpy() for part in histogram.values.flatten())
-        ends = _best_cuts(counts, sums)
-        starts = [0, *ends[:-1]]
-        means = np.add.reduceat(sums, starts) / np.add.reduceat(counts, starts)
-        legends.append([{"top": tops[end - 1], "mean": mean} for end, mean in zip(ends, means)])
-    return pa.array(legends, pa.list_(pa.struct({"top": pa.float64(), "mean": pa.float64()})))
+        breaks.append([tops[end - 1] for end in _best_cuts(counts, sums)[:-1]])
+    return pa.array(breaks, pa.list_(pa.float64()))
 
 
 def _best_cuts(counts: np.ndarray, sums: np.ndarray) -> list[int]:

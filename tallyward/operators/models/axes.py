@@ -29,17 +29,12 @@ class _PrincipalAxes:
 
     output_schema = "score_1 double, score_2 double, explained_1 double, explained_2 double"
 
-    def __init__(self, shard: Shard) -> None:
-        self.width = shard.width
-        self.reopen()
-
-    def reopen(self) -> None:
-        # One shard's axes may be exact but weak axes of the whole, so the search never starts from them.
-        if self.width <= _WIDEST_EXACT:
-            self.probes = np.eye(self.width)
+    def __init__(self, width: int) -> None:
+        if width <= _WIDEST_EXACT:
+            self.probes = np.eye(width)
         else:
-            self.probes = _orthonormal(np.random.default_rng(0).normal(size=(_PROBES, self.width)))
-        self.basis = self.images = np.zeros((0, self.width))
+            self.probes = _orthonormal(np.random.default_rng(0).normal(size=(_PROBES, width)))
+        self.basis = self.images = np.zeros((0, width))
         self.settled = False
 
     @staticmethod

@@ -10,8 +10,12 @@ from tallyward.operators.models.profiles import MIN_PRECINCTS, ROUNDING, Shard
 from tallyward.runtime import materialize
 
 BLOCS = 4
-# Each pass over a hot election is a Spark job, so its fit ends once no more of its precincts would move.
-MAY_MOVE = 0.01
+# A fit ends once no more than this share of an election's precincts would move, whatever its size.
+MAY_MOVE = 0.005
+
+# The starting groups are cut on a grid of so many steps per unit of share. Its edges are irrational, so
+# that no share lies on one.
+_STEPS = 2003
 
 
 def blocs(results: DataFrame) -> DataFrame:
@@ -29,37 +33,51 @@ def blocs(results: DataFrame) -> DataFrame:
 class _KMeans:
     """Lloyd's method, started from equal groups along the share that varies most.
 
-    A precinct belongs to the nearest of `centres`, and `means` are the mean profiles of those blocs.
+    Three passes find that share, its quartiles and the groups' means. After them, a precinct belongs to the
+    nearest of `centres`, and `means` are the mean profiles of those blocs.
     """
 
     output_schema = "label int, distance double"
 
-    def __init__(self, shard: Shard) -> None:
-        widest = np.bincount(shard.columns, shard.values**2, shard.width).argmax()
-        order = np.argsort(shard.project(np.eye(1, shard.width, widest))[0], kind="stable")
-        table = _bloc_sums(shard, np.argsort(order) * BLOCS // shard.height)
-        self.centres = self.means = table[:, 2:] / np.maximum(table[:, :1], 1)
-        self.may_move, self.settled, self.spread = 0.0, False, np.inf
-
-    def reopen(self) -> None:
-        self.may_move, self.settled, self.spread = MAY_MOVE, False, np.inf
-
-    @property
-    def probes(self) -> np.ndarray:
-        return np.vstack([self.centres, self.means])
+    def __init__(self, width: int) -> None:
+        self.probes, self.settled, self.spread = ("variances",), False, np.inf
 
     @staticmethod
-    def summarize(shard: Shard, probes: np.ndarray) -> np.ndarray:
-        labels, next_labels = _squared_distances(shard, probes).reshape(2, BLOCS, -1).argmin(1)
-        return np.append(_bloc_sums(shard, next_labels), np.count_nonzero(labels != next_labels))
+    def summarize(shard: Shard, probes: tuple) -> np.ndarray:
+        match probes:
+            case ("variances",):
+                return np.bincount(shard.columns, shard.values**2, shard.width)
+            case ("quartiles", widest):
+                return np.bincount(_steps_along(shard, widest), minlength=2 * _STEPS + 1).astype(float)
+            case ("groups", widest, cuts):
+                return _bloc_sums(shard, np.searchsorted(cuts, _steps_along(shard, widest))).ravel()
+            case ("blocs", centres):
+                labels, next_labels = _squared_distances(shard, centres).reshape(2, BLOCS, -1).argmin(1)
+                return np.append(_bloc_sums(shard, next_labels), np.count_nonzero(labels != next_labels))
 
     def update(self, total: np.ndarray) -> None:
+        match self.probes:
+            case ("variances",):
+                # The two options of a contest vary equally, and rounding must not choose between them.
+                self.probes = ("quartiles", np.argmax(total >= total.max() * (1 - 1e-9)))
+            case ("quartiles", widest):
+                cuts = np.searchsorted(np.cumsum(total), total.sum() * np.arange(1, BLOCS) / BLOCS)
+                self.probes = ("groups", widest, cuts)
+            case ("groups", *_):
+                table = total.reshape(BLOCS, -1)
+                self.means = table[:, 2:] / np.maximum(table[:, :1], 1)
+                self.probes = ("blocs", np.vstack([self.means, self.means]))
+            case ("blocs", _):
+                self._move_centres(total)
+                self.probes = ("blocs", np.vstack([self.centres, self.means]))
+
+    def _move_centres(self, total: np.ndarray) -> None:
         table, moving = total[:-1].reshape(BLOCS, -1), total[-1]
         sizes, squares = table[:, 0], table[:, 1]
         means = table[:, 2:] / np.maximum(sizes, 1)[:, None]
         spreads = squares - sizes * (means**2).sum(1)
         # `spread` is infinite as long as `means` are only a guess.
-        if self.spread < np.inf and (moving <= self.may_move * sizes.sum() or spreads.sum() >= self.spread):
+        if self.spread < np.inf and (moving <= MAY_MOVE * sizes.sum() or spreads.sum() >= self.spread):
             self.settled = True
             return
         self.centres, self.means, self.sizes, self.spread = self.means, means, sizes, spreads.sum()
@@ -82,6 +100,12 @@ class _KMeans:
         self.spread = np.inf
 
 
+def _steps_along(shard: Shard, option: int) -> np.ndarray:
+    """Each precinct's centred share of one option, as a step from 0 to twice `_STEPS`."""
+    share = shard.project(np.eye(1, shard.width, option))[0].clip(-1, 1)
+    return np.floor((share + 1) * _STEPS + 1 / np.pi).astype(int)
+
+
 def _squared_distances(shard: Shard, centres: np.ndarray) -> np.ndarray:
     return shard.squared_lengths - 2 * shard.project(centres) + (centres**2).sum(1)[:, None]
 

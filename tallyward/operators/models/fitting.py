@@ -5,7 +5,7 @@ fitted inside a single task. A hot one is fitted by passes in which each shard a
 """
 
 import pickle
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.analysis.tallies import located_vote_rows
 from tallyward.operators.common.groups import by_group_size
-from tallyward.operators.common.relational import MOST_BROADCAST_BYTES, broadcast_if, keep_first, lookup
+from tallyward.operators.common.relational import MOST_BROADCAST_BYTES, broadcast_if, lookup
 from tallyward.operators.models.profiles import Shard, map_shards, split_shards, whole_shards
 from tallyward.runtime import materialize
 
@@ -22,25 +22,22 @@ _SAVED_MODEL = "settled boolean, probes binary, state binary"
 
 
 class Model(Protocol):
-    """A model of one election that learns from sums over its shards. It is built from any one of them."""
+    """A model of one election that learns from sums over its shards, and so not from how it is sharded."""
 
     output_schema: str
     settled: bool
-    # All that a shard needs to know for the next pass: some vectors with a number per option.
-    probes: np.ndarray
+    # All that a shard needs to know for the next pass.
+    probes: Any
 
-    def __init__(self, shard: Shard) -> None: ...
+    def __init__(self, width: int) -> None: ...
 
     @staticmethod
-    def summarize(shard: Shard, probes: np.ndarray) -> np.ndarray:
+    def summarize(shard: Shard, probes: Any) -> np.ndarray:
         """What this shard adds to a pass."""
 
     def update(self, total: np.ndarray) -> None:
         """Learn from the sum of all shards' summaries."""
 
-    def reopen(self) -> None:
-        """Having settled on one shard, get ready to be fitted to all of them."""
-
     def score(self, shard: Shard) -> dict[str, np.ndarray] | None:
         """The output columns for the shard's precincts, or None if the election has no such model."""
 
@@ -67,7 +64,7 @@ def fit_and_score(results: DataFrame, kind: type[Model]) -> DataFrame:
 
 
 def _fit_to(shard: Shard, kind: type[Model]) -> Model:
-    model = kind(shard)
+    model = kind(shard.width)
     while not model.settled:
         model.update(kind.summarize(shard, model.probes))
     return model
@@ -80,13 +77,10 @@ def _fit_in_passes(shards: DataFrame, kind: type[Model]) -> DataFrame:
     """
 
     def start(row: pa.StructScalar) -> list[dict]:
-        model = _fit_to(Shard(row), kind)
-        model.reopen()
-        return _save(model)
+        return _save(kind(row["width"].as_py()))
 
     def summarize(row: pa.StructScalar) -> list[dict]:
-        shard = Shard(row)
-        part = kind.summarize(shard, np.frombuffer(row["probes"].as_py()).reshape(-1, shard.width))
+        part = kind.summarize(Shard(row), pickle.loads(row["probes"].as_py()))
         # Zeros are left out, apart from the last entry, which gives the sum its length.
         index = np.union1d(np.flatnonzero(part), len(part) - 1)
         return [{"index": index, "part": part[index]}]
@@ -97,8 +91,8 @@ def _fit_in_passes(shards: DataFrame, kind: type[Model]) -> DataFrame:
         model.update(np.bincount(index, part))
         return _save(model)
 
-    largest = keep_first(shards, ["election_id"], [F.desc(F.size("cells")), "shard"])
-    pending = materialize(map_shards(largest, start, _SAVED_MODEL))
+    widths = shards.select("election_id", F.size("ballot").alias("width")).distinct()
+    pending = materialize(map_shards(widths, start, _SAVED_MODEL))
     finished = pending.limit(0)
     while size := _bytes_of(pending):
         pending = broadcast_if(size <= MOST_BROADCAST_BYTES, pending)
@@ -125,7 +119,7 @@ def _scores(model: Model, shard: Shard) -> list[dict]:
 
 
 def _save(model: Model) -> list[dict]:
-    probes, state = model.probes.tobytes(), pickle.dumps(vars(model))
+    probes, state = pickle.dumps(model.probes), pickle.dumps(vars(model))
     return [{"settled": [model.settled], "probes": [probes], "state": [state]}]
 
 

@@ -79,7 +79,7 @@ class Shard:
         precinct_ids, options, shares = cells.flatten()
         precincts, shares = precinct_ids.dictionary_encode(), shares.to_numpy(zero_copy_only=False)
         self.precinct_ids = precincts.dictionary
-        self.options = options.unique() if ballot is None else ballot.field("option")
+        self.options = options.unique().sort() if ballot is None else ballot.field("option")
         self.height, self.width = len(self.precinct_ids), len(self.options)
 
         has_share = ~np.isnan(shares)

@@ -105,14 +105,17 @@ def _fit_all(moment_lists: pa.Array) -> pa.Array:
         row, column, value = (part.to_numpy() for part in entry.values.flatten())
         moments = np.zeros((max(column.max(), _OPENERS.start) + 1,) * 2)
         moments[row, column] = moments[column, row] = value
-        rates, error = _fit_rates(moments)
+        rates, error = fit_rates(moments)
         fits.append({"rates": rates.tolist(), "squared_error": error})
     number = pa.float64()
     return pa.array(fits, pa.struct({"rates": pa.list_(pa.list_(number)), "squared_error": number}))
 
 
-def _fit_rates(moments: np.ndarray, sweeps: int = 5000) -> tuple[np.ndarray, float]:
-    """The least-squares rates and their squared error, by projected gradient descent with momentum."""
+def fit_rates(moments: np.ndarray, sweeps: int = 1_000_000) -> tuple[np.ndarray, float]:
+    """The least-squares rates and their squared error, by projected gradient descent with momentum.
+
+    Only a fit that the duality gap proves close to the best is returned; failing that, the job fails.
+    """
     gram, target = moments[_OPENERS, _OPENERS], moments[_OPENERS, _FINALISTS]
     total = np.trace(moments[_FINALISTS, _FINALISTS])
     size = np.sqrt(np.maximum(np.diag(gram), 1))
@@ -128,8 +131,8 @@ def _fit_rates(moments: np.ndarray, sweeps: int = 5000) -> tuple[np.ndarray, flo
         error = max(total + np.vdot(rates, slope - target), 0)
         duality_gap = 2 * (np.vdot(slope, rates) - slope.min(1, initial=0).sum())
         if duality_gap <= _TOLERANCE * (error + 1):
-            break
-    return rates, error
+            return rates, error
+    raise ArithmeticError(f"The transfer rates did not converge in {sweeps} sweeps")
 
 
 def _nearest_feasible(rates: np.ndarray) -> np.ndarray:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.analysis import sketches
 from tallyward.operators.common.groups import DEFAULT_HOT_ROWS
-from tallyward.operators.models import projection, turnout_forecast
+from tallyward.operators.geography import map_classes
+from tallyward.operators.models import projection, transfers, turnout_forecast
 from tallyward.plans import models, outcomes, overviews, turnout
 from tallyward.plans.common_sql import TURNOUTS, VOTE_ROWS
 from tallyward.plans.live_sql import STREAM_LATEST_REPORTS
@@ -72,10 +73,11 @@ def check_axes(archive, found):
             assert values[:, axis + 2] == pytest.approx(strengths[axis] ** 2 / (strengths**2).sum(), abs=1e-9)
 
 
-@whole_and_sharded
-def test_blocs_settle_and_beat_a_plain_cut(spark, archive, hot_above, hot_rows):
-    hot_above(hot_rows)
-    check_blocs(archive, by_election(models.cluster_precincts(spark, archive)))
+def test_blocs_settle_beat_a_plain_cut_and_are_the_same_when_sharded(spark, archive, hot_above):
+    whole = models.cluster_precincts(spark, archive).toArrow()
+    check_blocs(archive, by_election(whole))
+    hot_above(400)
+    assert_same_rows(models.cluster_precincts(spark, archive), whole, 1e-6)
 
 
 def test_four_blocs_need_four_profiles_however_rare(spark, build):
@@ -142,6 +144,7 @@ def test_natural_breaks_of_a_large_election_and_of_nearly_equal_turnouts(spark,
         1: [int(rng.gauss(500_000, 9000)) for _ in range(9000)] + [2_000_000_000],
         2: range(500_000, 500_005),
         3: [1, 2, 3, 4, 4],
+        4: [int(rng.gauss(500_000, 99_000)) for _ in range(20_000)] + [120_000_000, 640_000_000, 910_000_000],
     }
     rows = [
         (election, 0, f"{number:05d}", name, count)
@@ -152,6 +155,20 @@ def test_natural_breaks_of_a_large_election_and_of_nearly_equal_turnouts(spark,
     check_breaks(spark, build(election_results=result_rows(*rows)))
 
 
+def test_breaks_settle_on_the_true_turnouts_from_a_poor_seed(spark):
+    values = spark.range(5).selectExpr("1 as election_id", "explode(array(id + 0d, id + 0.1d)) as turnout")
+    seed = spark.sql("select 1 as election_id, array(1d, 1.1d, 2d, 4d) as breaks")
+    legend = map_classes.settle_classes(values, seed).first().legend
+    assert [entry.mean for entry in legend] == pytest.approx([0.05, 1.05, 2.05, 3.05, 4.05])
+
+
+def test_a_fit_that_has_not_converged_is_not_returned():
+    first = np.random.default_rng(1).integers(90, 110, (50, 3))
+    matrix = np.column_stack([np.ones(50), first @ [[1, 0], [0, 1], [0.3, 0.5]], first])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        transfers.fit_rates(matrix.T @ matrix, sweeps=2)
+
+
 def least_error(first, runoff):
     """Improve one option's rates at a time, by trying the free optimum and each side of the triangle."""
     rates = np.zeros((first.shape[1], 2))
