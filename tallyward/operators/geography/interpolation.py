@@ -2,7 +2,7 @@
 
 That is one sparse linear system per hole, a hole being a connected set of gaps. Holes are packed into
 pieces of bounded size, and a task solves its pieces exactly. Only a hole that is larger than a piece has to
-be cut, and then its pieces are solved again with each other's border values until they agree.
+be cut. It is then solved by conjugate gradients across its pieces, with their exact solves as preconditioner.
 
 A `spot` stands for all precincts of an election that have one shape and either all or none a turnout.
 """
@@ -19,17 +19,17 @@ from tallyward.operators.common.groups import by_group_size, map_whole_groups
 from tallyward.operators.common.numbering import number_rows
 from tallyward.operators.common.relational import lookup
 from tallyward.operators.geography.neighbourhoods import PrecinctGraph
-from tallyward.runtime import materialize
+from tallyward.runtime import materialize, together
 from tallyward.schemas import ELECTION_PRECINCT
 
 GAPS_PER_PIECE = 250_000
-# Pieces of one hole agree when no estimate moves by more than this.
+# Pieces of one hole agree when solving them again would move no estimate by more than this.
 TOLERANCE = 1e-10
 
 _SPOT = ["election_id", "shape_id"]
 _PIECE = ["election_id", "piece"]
 _GAP = [*_SPOT, "piece", "weight"]
-_SOLVED = "election_id bigint, shape_id bigint, piece bigint, weight bigint, hops int, turnout double"
+_SOLVED = "election_id bigint, shape_id bigint, hops int, value double"
 
 
 def fill_turnout(
@@ -42,18 +42,24 @@ def fill_turnout(
 
     def ordinary(units: DataFrame) -> DataFrame:
         spots = _spots(units).withColumn("piece", F.expr("if(turnout is null, 0L, null)"))
-        return _solve(_links_of_gaps(spots, graph))
+        return _solve(_equations(_links_of_gaps(spots, graph)))
 
     def hot(units: DataFrame) -> DataFrame:
         spots = _pack_holes(materialize(_spots(units)), graph, gaps_per_piece)
         links = materialize(_links_of_gaps(spots, graph))
-        return _reconcile_pieces(materialize(_solve(links)), links, tolerance)
+        across = materialize(links.where("other_piece != piece").select(*_GAP, "other_id", "other_weight"))
+        if across.isEmpty():
+            return _solve(_equations(links))
+        cut = across.select(*_PIECE).distinct()
+        whole, shared = (_equations(lookup(links, cut, _PIECE, how)) for how in ("left_anti", "left_semi"))
+        return _solve(whole).unionByName(_solve_cut_holes(materialize(shared), across, tolerance))
 
     dated = lookup(precinct_counts(results), election_years(results), ["election_id"], "inner")
     placed = materialize(graph.place(dated).select(*_SPOT, "precinct_id", "turnout"))
     solved = by_group_size(placed, ["election_id"], ordinary, hot)
     gaps = placed.where("turnout is null").drop("turnout")
-    return lookup(gaps, solved, _SPOT).selectExpr(*ELECTION_PRECINCT, "hops", "turnout as estimated_turnout")
+    estimate = "if(hops is null, null, value) as estimated_turnout"
+    return lookup(gaps, solved, _SPOT).selectExpr(*ELECTION_PRECINCT, "hops", estimate)
 
 
 def _spots(units: DataFrame) -> DataFrame:
@@ -63,19 +69,22 @@ def _spots(units: DataFrame) -> DataFrame:
 
 
 def _links_of_gaps(spots: DataFrame, graph: PrecinctGraph) -> DataFrame:
-    links = graph.both_ways().link(spots, "turnout", "weight", "piece").where("turnout is null")
-    return links.withColumn("other_hops", F.expr("if(other_turnout is null, null, 0)"))
+    return graph.both_ways().link(spots, "turnout", "weight", "piece").where("turnout is null")
 
 
-def _solve(links: DataFrame) -> DataFrame:
-    """hops and turnout of each gap, given other_turnout and other_hops of the neighbours beyond its piece."""
-    gaps = links.groupBy(*_GAP).agg(
+def _equations(links: DataFrame) -> DataFrame:
+    """Per gap: its neighbours `inside` its piece, and the weight, known sum and least hops of the others."""
+    return links.groupBy(*_GAP).agg(
         F.expr("sum(coalesce(other_weight * other_turnout, 0)) as outside_sum"),
-        F.expr("sum(if(other_turnout is null, 0, other_weight)) as outside_weight"),
-        F.expr("min(other_hops) as outside_hops"),
+        F.expr("sum(if(other_piece = piece, 0, other_weight)) as outside_weight"),
+        F.expr("min(if(other_turnout is null, null, 0)) as outside_hops"),
         F.expr("collect_list(if(other_piece = piece, other_id, null)) as inside"),
     )
-    return map_whole_groups(gaps, _PIECE, _solve_pieces, _SOLVED)
+
+
+def _solve(equations: DataFrame) -> DataFrame:
+    """`hops` and `value` of each gap, taking what lies outside its piece as given."""
+    return map_whole_groups(equations, _PIECE, _solve_pieces, _SOLVED)
 
 
 def _solve_pieces(gaps: pa.Table) -> pa.Table:
@@ -89,11 +98,11 @@ def _solve_pieces(gaps: pa.Table) -> pa.Table:
 
     weight = gaps["weight"].to_numpy().astype(float)
     outside_weight, outside_sum = (weight * gaps[f"outside_{name}"].to_numpy() for name in ("weight", "sum"))
-    turnout = _means_of_neighbours(here, there, weight[here] * weight[there], outside_weight, outside_sum)
+    value = _means_of_neighbours(here, there, weight[here] * weight[there], outside_weight, outside_sum)
     return (
-        gaps.select(_GAP)
+        gaps.select(_SPOT)
         .append_column("hops", pa.array(np.where(unreached, 0, hops), pa.int32(), mask=unreached))
-        .append_column("turnout", pa.array(turnout, mask=unreached))
+        .append_column("value", pa.array(value))
     )
 
 
@@ -126,18 +135,64 @@ def _pack_holes(spots: DataFrame, graph: PrecinctGraph, gaps_per_piece: int) ->
     return packed.unionByName(spots.where("turnout is not null"), allowMissingColumns=True)
 
 
-def _reconcile_pieces(solved: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """Solve the pieces that share a hole again and again, each with the others' latest values."""
-    across = materialize(links.where("other_piece != piece").drop("other_turnout", "other_hops"))
-    if across.isEmpty():
-        return solved
-    cut = across.select(*_PIECE).distinct()
-    within = materialize(lookup(links, cut, _PIECE, "left_semi").where("nvl(other_piece, piece) = piece"))
-    moved = current = lookup(solved, cut, _PIECE, "left_semi")
-    while not moved.isEmpty():
-        before = current.selectExpr(*_SPOT, "turnout as other_turnout", "hops as other_hops")
-        borders = across.join(before.withColumnRenamed("shape_id", "other_id"), ["election_id", "other_id"])
-        current = materialize(_solve(within.unionByName(borders)))
-        has_moved = f"hops is distinct from other_hops or abs(turnout - other_turnout) > {tolerance}"
-        moved = current.join(before, _SPOT).where(has_moved)
-    return lookup(solved, cut, _PIECE, "left_anti").unionByName(current)
+def _solve_cut_holes(equations: DataFrame, across: DataFrame, tolerance: float) -> DataFrame:
+    hops, values = together(
+        equations.sparkSession,
+        lambda: _hops_across(equations, across),
+        lambda: _values_across(equations, across, tolerance),
+    )
+    return hops.select(*_SPOT, "hops").join(values, _SPOT)
+
+
+def _from_other_pieces(across: DataFrame, solved: DataFrame, aggregate: str) -> DataFrame:
+    """An `aggregate` over each gap's `solved` neighbours in other pieces."""
+    neighbours = across.join(solved.withColumnRenamed("shape_id", "other_id"), ["election_id", "other_id"])
+    return neighbours.groupBy(*_SPOT).agg(F.expr(aggregate))
+
+
+def _hops_across(equations: DataFrame, across: DataFrame) -> DataFrame:
+    """Each pass carries the shortest ways over one more border between pieces."""
+    equations = equations.withColumn("outside_sum", F.lit(0.0))
+    while True:
+        solved = materialize(_solve(equations))
+        offers = _from_other_pieces(across, solved, "min(hops) as offered").join(solved, _SPOT)
+        better = offers.where("offered + 1 < coalesce(hops, offered + 2)")
+        shortcuts = materialize(better.select(*_SPOT, "offered"))
+        if shortcuts.isEmpty():
+            return solved
+        informed = equations.join(shortcuts, _SPOT, "left")
+        least = F.least("outside_hops", "offered")
+        equations = materialize(informed.withColumn("outside_hops", least).drop("offered"))
+
+
+def _values_across(equations: DataFrame, across: DataFrame, tolerance: float) -> DataFrame:
+    """Preconditioned conjugate gradients, in the form of Chronopoulos and Gear with one aggregate a pass.
+
+    outside_sum holds the residual, and solving the pieces for it gives the `correction`. The equations map
+    that to the residual less what the other pieces pull, so only border gaps have to exchange values.
+    """
+    state = equations.withColumns(dict.fromkeys(["estimate", "direction", "direction_image"], F.lit(0.0)))
+    last_error = last_step = np.inf
+    while True:
+        solved = materialize(_solve(state))
+        pulls = _from_other_pieces(across, solved, "sum(other_weight * value) as pull")
+        joined = state.join(solved, _SPOT).join(pulls, _SPOT, "left")
+        state = materialize(
+            joined.selectExpr(*state.columns, "value as correction", "outside_sum - nvl(pull, 0) as image")
+        )
+        error, curvature, largest = state.selectExpr(
+            "sum(weight * correction * outside_sum)",
+            "sum(weight * correction * image)",
+            "max(abs(correction))",
+        ).first()
+        if largest <= tolerance:
+            return state.selectExpr(*_SPOT, "estimate + correction as value")
+        momentum = error / last_error
+        last_error, last_step = error, error / (curvature - momentum * error / last_step)
+        state = (
+            state.withColumn("direction", F.col("correction") + momentum * F.col("direction"))
+            .withColumn("direction_image", F.col("image") + momentum * F.col("direction_image"))
+            .withColumn("estimate", F.col("estimate") + last_step * F.col("direction"))
+            .withColumn("outside_sum", F.col("outside_sum") - last_step * F.col("direction_image"))
+            .drop("correction", "image")
+        )

@@ -283,7 +283,7 @@ def test_missing_turnout_is_the_mean_of_its_neighbours(spark, archive):
 
 def test_a_hole_too_large_for_one_task_is_solved_in_pieces(spark, build, hot_above):
     hot_above(3)
-    strip = "1....9.5 .."
+    strip = "1........9.5 ...."
     boundaries = [
         (x, f"{x:05d}", 2020, None, wkt([box(x, 0)])) for x, cell in enumerate(strip, 1) if cell != " "
     ]
@@ -291,10 +291,9 @@ def test_a_hole_too_large_for_one_task_is_solved_in_pieces(spark, build, hot_abo
     counts += [(1, 0, f"{x:05d}", "ballots", int(cell)) for x, cell in enumerate(strip, 1) if cell.isdigit()]
     folder = build(precinct_geometries=boundaries, election_results=result_rows(*counts))
     archive = Archive(spark, folder)
-    filled = interpolation.fill_turnout(
-        archive.results(), PrecinctGraph.of(archive.boundaries()), gaps_per_piece=3, tolerance=1e-4
-    )
-    assert_same_rows(filled, filled_turnouts(folder), 1e-3)
+    graph = PrecinctGraph.of(archive.boundaries())
+    filled = interpolation.fill_turnout(archive.results(), graph, gaps_per_piece=3)
+    assert_same_rows(filled, filled_turnouts(folder))
 
 
 @pytest.fixture
