@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import PERCENT_TOLERANCE
-from tallyward.functions.text import ID_DIGITS, make_precinct_id, restore_leading_zero, zero_fill
+from tallyward.functions.text import (
+    ID_DIGITS,
+    blank_to_null,
+    is_digits,
+    make_precinct_id,
+    restore_leading_zero,
+    zero_fill,
+)
 from tallyward.operators.analysis.tallies import (
     is_vote,
     located_vote_rows,
@@ -146,15 +153,16 @@ def key_mismatches(results: DataFrame) -> DataFrame:
         F.count("*").alias("result_rows")
     )
     precinct_id = F.col("precinct_id")
+    padded = F.when(is_digits(precinct_id), zero_fill(precinct_id, ID_DIGITS)).otherwise(precinct_id)
     problem = (
-        F.when(precinct_id.isNull(), "missing")
-        .when(zero_fill(precinct_id, ID_DIGITS) == F.col("expected_id"), "lost_zero")
-        .otherwise("different")
+        F.when(F.isnull(blank_to_null(precinct_id)), "missing")
+        .when(padded != F.col("expected_id"), "different")
+        .when(padded != precinct_id, "lost_zero")
     )
     return (
         computed_once(places, expected_id=make_precinct_id(F.col("ward"), F.col("precinct")))
-        .where("expected_id is not null and precinct_id is distinct from expected_id")
         .withColumn("problem", problem)
+        .where("problem is not null")
     )
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.text import ZERO_ID
 from tallyward.operators.analysis.tallies import is_vote
-from tallyward.operators.analysis.views import in_order, mapping_totals
+from tallyward.operators.analysis.views import MAPPING_KEY, in_order, mapping_totals
 from tallyward.operators.common.relational import computed_once, first_rows, lookup, never_broadcast
+from tallyward.operators.geography.spatial import shaped
 
 _OPEN_END = 2**31 - 1
+_IN_FORCE = "first_year <= year and year <= last_year"
 _RANGE = ["precinct_id", "first_year", "last_year"]
 
 
@@ -53,18 +55,21 @@ def periods_in_force(boundaries: DataFrame) -> DataFrame:
 
 def with_boundary(rows: DataFrame, periods: DataFrame, how: str = "left") -> DataFrame:
     """Join rows with a precinct_id and a year to `periods_in_force`. No row can match twice."""
-    in_force = F.expr("first_year <= year and year <= last_year")
-    return lookup(rows, periods, ["precinct_id"], how, where=in_force).drop("first_year", "last_year")
+    return lookup(rows, periods, ["precinct_id"], how, F.expr(_IN_FORCE)).drop("first_year", "last_year")
 
 
 def results_with_geometry(results: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Votes per precinct and option, with the boundary of their year if there is one.
 
-    Votes are summed first, so outlines are never shuffled along with them.
+    Votes are summed first, so outlines are never shuffled along with them. Rows without a precinct id match
+    nothing, and go by a hash of their own so that they do not all meet in one task.
     """
     outlines = boundaries.select("precinct_geometry_id", "valid_from_year", "geometry_wkt")
     periods = periods_in_force(boundaries).join(never_broadcast(outlines), "precinct_geometry_id")
-    return with_boundary(mapping_totals(results), periods)
+    totals = mapping_totals(results).withColumn("lane", F.nvl("precinct_id", F.hex(F.xxhash64(*MAPPING_KEY))))
+    matches = F.expr(f"precinct_id is not null and {_IN_FORCE}")
+    joined = lookup(totals, periods.withColumnRenamed("precinct_id", "lane"), ["lane"], where=matches)
+    return joined.drop("lane", "first_year", "last_year")
 
 
 def coverage(results: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -91,9 +96,12 @@ def coverage(results: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 
 def unmapped_precincts(results: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Each year's precinct ids without a boundary in force, with their votes and the likely `cause`."""
-    places = _votes_by_place(results.where("precinct_id is not null"))
-    unmapped = with_boundary(places, periods_in_force(boundaries), "left_anti")
+    """Each year's precinct ids that no map can draw, with their votes and the likely `cause`."""
+    votes = _votes_by_place(results.where("precinct_id is not null"))
+    places = with_boundary(votes, periods_in_force(boundaries))
+    drawable = shaped(boundaries).select("precinct_id", "precinct_geometry_id")
+    unmapped = lookup(places, drawable, drawable.columns, "left_anti")
+    unmapped = unmapped.withColumnRenamed("precinct_geometry_id", "shapeless_id")
     ever_mapped = boundaries.selectExpr("precinct_id", "true as known").distinct()
     known = lookup(unmapped, ever_mapped, ["precinct_id"])
 
@@ -104,12 +112,12 @@ def unmapped_precincts(results: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
     cause = """
         case when year is null then 'no_year'
+             when shapeless_id is not null then 'no_shape'
              when precinct_geometry_id is not null then 'leading_zeros'
              when known then 'other_years'
              else 'unknown_id' end as cause"""
-    return retried.selectExpr(
-        "year", "stored_id as precinct_id", "votes", cause, "precinct_geometry_id as likely_geometry_id"
-    )
+    likely = "coalesce(shapeless_id, precinct_geometry_id) as likely_geometry_id"
+    return retried.selectExpr("year", "stored_id as precinct_id", "votes", cause, likely)
 
 
 def _votes_by_place(results: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def precinct_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored precinct ids that are missing, unpadded or at odds with their ward and precinct.
 
     Their votes land on no boundary or on the wrong one. There is a row per election and place, with the id
-    that it should have and the number of results that are affected.
+    that it should have and the number of results that are affected. Without a ward or a precinct there is no
+    expected_id, but a missing or unpadded id is still reported.
     """
     return canvass.key_mismatches(Archive(spark, data_dir).results())
 

@@ -35,10 +35,10 @@ with numbered as (
     from election_results),
 expected as (select *, {zero_filled("w", 2)} || {zero_filled("p", 3)} as expected_id from numbered)
 select election_id, ward, precinct, precinct_id, count(*) as result_rows, expected_id,
-       case when precinct_id is null then 'missing'
-            when {zero_filled("precinct_id", 5)} = expected_id then 'lost_zero'
-            else 'different' end as problem
-from expected where coalesce(precinct_id, '') != expected_id
+       case when coalesce(precinct_id, '') = '' then 'missing'
+            when {zero_filled("precinct_id", 5)} != expected_id then 'different'
+            else 'lost_zero' end as problem
+from expected where precinct_id != expected_id or regexp_full_match(coalesce(precinct_id, ''), '[0-9]{{0,4}}')
 group by all"""
 
 OUTLIER_PRECINCT_SHARES = f"""

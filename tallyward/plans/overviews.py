@@ -66,12 +66,12 @@ def results_boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the precincts that are missing from each year's map, and say why.
 
-    The `cause` is no_year if the results have none, and leading_zeros if the boundary likely_geometry_id
-    would match but for those. It is other_years if the id is only on the maps of other years, and else
-    unknown_id.
+    The `cause` is no_year if the results have none. It is no_shape if the boundary likely_geometry_id is in
+    force but has no outline, and leading_zeros if it would match but for those. It is other_years if the id
+    is only on the maps of other years, and else unknown_id.
     """
     archive = Archive(spark, data_dir)
-    return vintages.unmapped_precincts(archive.results(), archive.boundaries())
+    return vintages.unmapped_precincts(archive.results(), archive.boundary_shapes())
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the exact overviews return, in DuckDB SQL."""
 
-from tallyward.plans.common_sql import boundary_in_force
+from tallyward.plans.common_sql import SEGMENTS, boundary_in_force
 
 ELECTION_SUMMARY = """
 select year, election_date, count(distinct contest_id) as contest_count,
@@ -43,19 +43,22 @@ select *, (select count(distinct precinct_id) from precinct_geometries g
 from years y"""
 
 UNMAPPED_PRECINCTS = f"""
-with places as (
+with {SEGMENTS},
+places as (
     select year, precinct_id,
            sum(if(option_name in ('registered', 'ballots'), 0, option_votes))::bigint as votes
     from election_results where precinct_id is not null group by all),
+placed as (select *, {boundary_in_force("p.precinct_id", "p.year")} as in_force from places p),
 unmapped as (
     select *, (select max(precinct_geometry_id) from precinct_geometries g
                where ltrim(g.precinct_id, '0') = ltrim(p.precinct_id, '0')
                  and year between valid_from_year and coalesce(valid_to_year, year)) as likely_geometry_id
-    from places p where {boundary_in_force("p.precinct_id", "p.year")} is null)
+    from placed p where in_force is null or in_force not in (select id from rings))
 select year, precinct_id, votes,
        case when year is null then 'no_year'
+            when in_force is not null then 'no_shape'
             when likely_geometry_id is not null then 'leading_zeros'
             when precinct_id in (select precinct_id from precinct_geometries) then 'other_years'
             else 'unknown_id' end as cause,
-       likely_geometry_id
+       coalesce(in_force, likely_geometry_id) as likely_geometry_id
 from unmapped"""
