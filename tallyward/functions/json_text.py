@@ -1,4 +1,4 @@
-"""Strict reading of JSON text."""
+"""Strict reading of JSON text, and changing a member of an object without disturbing the others."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,20 +10,23 @@ _OPTIONS = {
     "allowUnquotedControlChars": "true",
 }
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Reading a value as text forgets whether it had quotes. This prefix, which no real text has, records that.
+MARK = "\x7f#"
 
-_STRING_AND_NUMBER = rf"""(?x)
-    ({_STRING})                  # 1: every string is matched whole, so nothing inside one is changed
-    (?: (?=\s*+:\s*+[-0-9])      # if it names a number:
-        (?<=("))                 # 2: its closing quote, which the replacement uses again
-        (\s*+:\s*+)              # 3: the colon
-        ([-+.0-9eE]++)           # 4: the number
-    )?"""
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_CONTENT}"'
+_ONLY_PROPER_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z"""
+# Each match goes on from the last and passes over strings whole, so nothing inside one is changed.
+_UP_TO_A_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[-0-9]))*+:\s*+)([-+.0-9eE]++)'
 
 
 def is_json(text: Column | str) -> Column:
-    """Whether `text` is exactly one JSON value, neither cut off nor followed by anything."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+    """Whether `text` is exactly one JSON value, neither cut off nor followed by anything.
+
+    Spark's parser lets single quotes and raw control characters in strings pass, so those are checked apart.
+    """
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+    return is_one_value & F.rlike(text, F.lit(_ONLY_PROPER_STRINGS))
 
 
 def read_json(text: Column | str, schema: str) -> Column:
@@ -37,16 +40,56 @@ def parse_json(text: Column | str, schema: str) -> Column:
 
 
 def quote_member_numbers(text: Column | str) -> Column:
-    """Turn `"ID": 1.50` into `"ID": "1.50"`, so that it reads as written and not as 1.5."""
-    return F.regexp_replace(text, _STRING_AND_NUMBER, "$1$3$2$4$2")
+    """Turn the number in `"ID": 1.50` into a marked string, so that it reads as written and not as 1.5."""
+    return F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{MARK}$2"')
 
 
 def quote_number_list(text: Column | str, member: str) -> Column:
-    """Turn `"<member>": [[1, 2]]` into `"<member>": "[[1, 2]]"`.
+    """Turn the list in `"<member>": [[1, 2]]` into a marked string.
 
     Each time that Spark reads a part of a document as text, it parses and prints every number in it. A
     string is merely copied.
     """
     numbers = r"\[[-+.0123456789eE,\[\] \t\r\n]*\]"
     at_end_of_member = rf"(?=\s*+(?:\}}|,\s*+{_STRING}\s*+:))"
-    return F.regexp_replace(text, rf'("{member}"\s*+:\s*+)({numbers}){at_end_of_member}', '$1"$2"')
+    return F.regexp_replace(text, rf'("{member}"\s*+:\s*+)({numbers}){at_end_of_member}', f'$1"{MARK}$2"')
+
+
+def as_written(value: Column | str) -> Column:
+    """A value that was read as text, with the quoting of its numbers undone at every depth."""
+    return F.regexp_replace(value, rf'\A{MARK}|"{MARK}([^"]*+)"', "$1")
+
+
+def json_members(text: Column | str) -> Column:
+    """The `name` and the `json` text of each member of an object, in order; none for any other value."""
+    strings_marked = F.regexp_replace(text, f'"({_CONTENT})"', f'"{MARK}$1"')
+
+    def member(entry: Column) -> Column:
+        value = entry.value
+        nested = F.regexp_replace(value, f'"{MARK}({_CONTENT})"', '"$1"')
+        json = F.when(value.startswith(MARK), json_string(_unmarked(value))).otherwise(nested)
+        return F.struct(_unmarked(entry.key).alias("name"), F.coalesce(json, F.lit("null")).alias("json"))
+
+    entries = F.map_entries(read_json(strings_marked, "map<string, string>"))
+    return F.coalesce(F.transform(entries, member), F.array())
+
+
+def member_named(members: Column | str, name: str) -> Column:
+    """The JSON text of the last of the `json_members` with that name, or null."""
+    return F.try_element_at(F.filter(members, lambda member: member["name"] == name), F.lit(-1))["json"]
+
+
+def opened_for(members: Column | str, name: str) -> Column:
+    """An object of the `json_members` other than `name`, up to where the value of `name` is to follow."""
+    others = F.filter(members, lambda member: member["name"] != name)
+    written = F.transform(others, lambda other: F.concat_ws(":", json_string(other["name"]), other["json"]))
+    return F.concat(F.lit("{"), F.concat_ws(",", written, F.lit(f'"{name}":')))
+
+
+def json_string(text: Column | str) -> Column:
+    """`text` as a JSON string, or JSON's null."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(MARK) + 1))

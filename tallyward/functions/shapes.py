@@ -78,15 +78,20 @@ def is_multi_wkt(wkt: Column | str) -> Column:
     return F.rlike(wkt, F.lit(r"(?i)\A\s*MULTI"))
 
 
-def polygons_from_geojson(kind: Column, coordinates: Column) -> Column:
-    """The polygons of a GeoJSON geometry as written, whether or not they make a shape."""
+def geojson_positions(kind: Column, coordinates: Column) -> Column:
+    """The coordinates of a GeoJSON polygon or multipolygon, nested as those of the latter."""
     as_multi = F.when(kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))).when(
         kind == "MultiPolygon", coordinates
     )
-    positions = read_json(as_multi, "array<array<array<array<double>>>>")
+    return read_json(as_multi, "array<array<array<array<double>>>>")
 
-    def position(xy: Column) -> Column:
-        return F.when(F.size(xy) == 2, point(F.get(xy, 0), F.get(xy, 1)))
+
+def polygons_of_positions(positions: Column | str, drop_heights: bool = False) -> Column:
+    """The polygons as written, whether or not they make a shape. A point that is not 2-D is null."""
+
+    def position(numbers: Column) -> Column:
+        is_usable = F.size(numbers) >= 2 if drop_heights else F.size(numbers) == 2
+        return F.when(is_usable, point(F.get(numbers, 0), F.get(numbers, 1)))
 
     return map_rings(positions, lambda ring: F.transform(ring, position))
 

@@ -1,6 +1,6 @@
 """The standard overviews of the results table. The three views do not tell same-day elections apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAPPING_KEY = ["year", "contest_id", "contest_name", "precinct_id", "ward", "precinct", "option_name"]
@@ -29,7 +29,7 @@ def contest_summary(results: DataFrame) -> DataFrame:
     summary = results.groupBy("contest_id", "contest_name", "year", "election_date").agg(
         F.count_distinct("precinct_id").alias("precinct_count"), F.sum("total_votes").alias("total_votes")
     )
-    return in_order(summary, "year", "contest_id")
+    return in_order(summary, "year", "contest_id", "election_date", "contest_name")
 
 
 def mapping_totals(results: DataFrame) -> DataFrame:
@@ -44,13 +44,15 @@ def mapping_data(results: DataFrame) -> DataFrame:
     return in_order(mapping_totals(results), "year", "contest_id", "precinct_id", "option_name")
 
 
-def load_stats(results: DataFrame) -> DataFrame:
-    """One row: distinct elections, distinct contest ids and records."""
-    contests = results.groupBy("election_id", "contest_id").count()
+def load_stats(results: DataFrame, **summed: Column) -> DataFrame:
+    """One row: distinct elections, distinct contest ids, records, and the sum of each of `summed`."""
+    sums = [F.sum(value).alias(name) for name, value in summed.items()]
+    contests = results.groupBy("election_id", "contest_id").agg(F.count("*").alias("count"), *sums)
     return contests.agg(
         F.count_distinct("election_id").alias("elections"),
         F.count_distinct("contest_id").alias("contests"),
         F.coalesce(F.sum("count"), F.lit(0)).alias("records"),
+        *[F.sum(name).alias(name) for name in summed],
     )
 
 

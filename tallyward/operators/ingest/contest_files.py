@@ -1,7 +1,8 @@
 """Wide CSV files whose headers all differ: what each one is, and its records as cells.
 
-`files` have a row per file with file_path and file_text. One plan handles any number of files and
-headers, because headers are arrays in the data and not DataFrame columns.
+`files` have file_path and file_text, with a row per file or, as `sources.loose_files` describes, per part of
+one. One plan handles any number of files and headers, because headers are arrays in the data and not
+DataFrame columns. What a file is follows from its first two lines, which each of its parts carries.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,9 @@ FAILED = ["empty", "no_precinct_id", "no_options"]
 
 # Records are handed to tasks in blocks, so that one very long file does not hold up a load.
 BLOCK_RECORDS = 2000
-BLOCK = ["file_path", "block_no"]
-RECORD_NO = f"block_no * {BLOCK_RECORDS}L + line_index + 1"
+BLOCK = ["file_path", "records_before"]
+IS_FIRST_BLOCK = "records_before = 0"
+RECORD_NO = "records_before + line_index + 1"
 
 # What it takes to read a record: the header's width, and the index of each cell, -1 if there is none.
 LAYOUT = ["width", "precinct_id_at", "ward_at", "precinct_at", "total_at", "option_cells"]
@@ -40,17 +42,31 @@ def path_ids(files: DataFrame) -> DataFrame:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace file_text by `header`, an array of cells, and `records`, an array of lines."""
-    lined = computed_once(files, lines=text_lines("file_text"))
-    headed = computed_once(lined, header=F.coalesce(split_cells(F.get("lines", 0)), F.array()))
-    return headed.withColumn("records", F.slice("lines", 2, F.size("lines"))).drop("file_text", "lines")
+    """Replace file_text by the file's `header` cells and first_record, and by the row's `records` as lines.
+
+    records_before counts those of earlier parts. It is 0 in exactly one row of each file.
+    """
+    if "lines_before" not in files.columns:
+        files = files.selectExpr("*", "0L as lines_before", "cast(null as array<string>) as opening_lines")
+    opening = F.coalesce("opening_lines", "lines")
+    header = F.coalesce(split_cells(F.get(opening, 0)), F.array())
+    return (
+        computed_once(files, lines=text_lines("file_text"))
+        .transform(computed_once, header=header, first_record=F.get(opening, 1))
+        .where("lines_before > 0 or size(lines) > 1 or first_record is null")
+        .withColumn("records", F.expr("if(lines_before > 0, lines, slice(lines, 2, size(lines)))"))
+        .withColumn("records_before", F.expr("greatest(lines_before - 1, 0)"))
+        .drop("file_text", "lines", "lines_before", "opening_lines")
+    )
 
 
 def explode_blocks(files: DataFrame) -> DataFrame:
-    """Replace `records` by a row per block, with block_no and `lines`. Every file has at least one block."""
-    starts = f"sequence(1, greatest(size(records), 1), {BLOCK_RECORDS})"
-    blocks = f"transform({starts}, start -> slice(records, start, {BLOCK_RECORDS}))"
-    return files.selectExpr("* except (records)", f"posexplode({blocks}) as (block_no, lines)")
+    """Replace `records` by a row per block of `lines`. Every file has at least one block."""
+    starts = f"sequence(0, greatest(size(records) - 1, 0), {BLOCK_RECORDS})"
+    blocks = f"""
+        transform({starts}, start -> struct(
+            records_before + start as records_before, slice(records, start + 1, {BLOCK_RECORDS}) as lines))"""
+    return files.selectExpr("* except (records, records_before)", f"inline({blocks})")
 
 
 def option_columns(header: Column | str) -> Column:
@@ -62,7 +78,7 @@ def option_columns(header: Column | str) -> Column:
 def describe_files(files: DataFrame) -> DataFrame:
     """As `split_files`, with `options` and `content`: contest, turnout, or why it is neither."""
     content = F.expr("""
-        case when size(records) = 0 then 'empty'
+        case when first_record is null then 'empty'
              when not array_contains(header, 'precinct_id') then 'no_precinct_id'
              when array_contains(header, 'registered') and array_contains(header, 'turnout') then 'turnout'
              when size(options) = 0 then 'no_options'
@@ -95,9 +111,8 @@ def with_status(rows: DataFrame, elections: DataFrame) -> DataFrame:
 
 def classify_files(files: DataFrame, elections: DataFrame) -> DataFrame:
     """A narrow row per file: its status, its sizes, its ids and its election's year and date."""
-    sizes = {"record_count": F.size("records").cast("bigint"), "option_count": F.size("options")}
-    described = describe_files(files).withColumns(sizes).drop("header", "records", "options")
-    return with_status(described, elections)
+    parts = describe_files(files).groupBy("file_path", "content", F.size("options").alias("option_count"))
+    return with_status(parts.agg(F.sum(F.size("records")).alias("record_count")), elections)
 
 
 def file_outcomes(classified: DataFrame) -> DataFrame:
@@ -121,7 +136,7 @@ def header_inventory(files: DataFrame) -> DataFrame:
         .where("size(header) > 0")
         .groupBy("header")
         .agg(
-            F.count("*").alias("file_count"),
+            F.count_if(F.expr(IS_FIRST_BLOCK)).alias("file_count"),
             F.sum(F.size("records")).alias("record_count"),
             F.min("file_path").alias("first_file"),
         )
@@ -137,7 +152,7 @@ def header_inventory(files: DataFrame) -> DataFrame:
 
 
 def cut_blocks(files: DataFrame) -> DataFrame:
-    """Replace file_text by numbered blocks of `lines`, each with its file's `content` and `LAYOUT`.
+    """Replace file_text by blocks of `lines`, each with its file's `content` and `LAYOUT`.
 
     A turnout file is laid out as a contest with the two options registered and ballots. A file that is
     neither has one block without lines.
@@ -165,7 +180,7 @@ def cut_blocks(files: DataFrame) -> DataFrame:
     return (
         computed_once(describe_files(files), **{name: F.expr(layout[name]) for name in LAYOUT})
         .withColumn("records", F.when(F.col("content").isin(LOADABLE), F.col("records")).otherwise(F.array()))
-        .drop("header", "options")
+        .drop("header", "first_record", "options")
         .transform(explode_blocks)
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.operators.common.numbering import total_before
 from tallyward.operators.common.relational import lookup, never_broadcast, rows_absent_from, spread
 from tallyward.operators.ingest import contest_files
-from tallyward.operators.ingest.contest_files import BLOCK, LOADABLE, RECORD_NO
+from tallyward.operators.ingest.contest_files import BLOCK, IS_FIRST_BLOCK, LOADABLE, RECORD_NO
 from tallyward.operators.ingest.reshape import (
     OVERFLOW,
     WIDE_RECORD,
@@ -28,8 +28,8 @@ _CONTEST_FIELDS = [*CONTEST, "year", "election_date", "contest_name"]
 class Delivery:
     """The `blocks` of the files, and a narrow `summary` of each, from which a load is planned and checked.
 
-    A summary row holds its file's status, ids and catalog data, the block's line_count and rows_per_line,
-    and its rare `rejects`.
+    A summary row holds its file's status, ids and catalog data, the block's line_count, rows_per_line,
+    byte_count and content_hash, and its rare `rejects`.
     """
 
     blocks: DataFrame
@@ -42,6 +42,8 @@ class Delivery:
             {
                 "line_count": F.size("lines"),
                 "rows_per_line": F.size("option_cells"),
+                "byte_count": F.octet_length(F.array_join("lines", "\n")),
+                "content_hash": F.xxhash64("lines", *contest_files.LAYOUT),
                 "rejects": rejects_of_block(),
             }
         )
@@ -72,12 +74,12 @@ class Delivery:
 
     @cached_property
     def fingerprint(self) -> int | None:
-        """A number that changes if loadable files come, go or change in size, and with them the ids."""
-        block = F.xxhash64(*BLOCK, "line_count", "rows_per_line", "rejects")
+        """A number that changes with any loadable file's path, header, records or catalog data."""
+        block = F.xxhash64(*BLOCK, "content_hash", F.to_json(F.struct(*_CONTEST_FIELDS)))
         return self.loadable.agg(F.bit_xor(block)).first()[0]
 
     def file_outcomes(self) -> DataFrame:
-        return contest_files.file_outcomes(self.summary.where("block_no = 0"))
+        return contest_files.file_outcomes(self.summary.where(IS_FIRST_BLOCK))
 
     def quarantine(self) -> DataFrame:
         """file_path, record_no, option_name and reason of each file, record and row that does not load."""
@@ -85,7 +87,7 @@ class Delivery:
         reason = F.when(~is_loadable, F.col("status")).when(is_wide, WIDE_RECORD).otherwise(OVERFLOW)
         return (
             self.summary.select("*", F.inline_outer(F.when(is_loadable, F.col("rejects"))))
-            .where(F.when(is_loadable, F.isnotnull("line_index")).otherwise(F.col("block_no") == 0))
+            .where(F.when(is_loadable, F.isnotnull("line_index")).otherwise(F.expr(IS_FIRST_BLOCK)))
             .select(
                 "file_path",
                 F.expr(RECORD_NO).alias("record_no"),
@@ -130,7 +132,7 @@ class Delivery:
             .withColumn("ids", F.expr("line_count - size(skipped)"))
             .select(*_CONTEST_FIELDS, *BLOCK, "option_no", "skipped", "ids")
         )
-        id_order = [*CONTEST, "file_path", "option_no", "block_no"]
+        id_order = [*CONTEST, "file_path", "option_no", "records_before"]
         in_option_order = F.sort_array(F.collect_list(F.struct("option_no", "first_id", "skipped")))
         return (
             total_before(runs, id_order, "ids", "first_id", first_id)

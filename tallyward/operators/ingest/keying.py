@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.csv_text import join_cells, split_cells
 from tallyward.functions.text import make_precinct_id
-from tallyward.operators.common.relational import computed_once, fan_out
-from tallyward.operators.ingest.contest_files import BLOCK, explode_blocks, split_files
+from tallyward.operators.common.relational import computed_once, fan_out, lookup
+from tallyward.operators.ingest.contest_files import BLOCK, IS_FIRST_BLOCK, explode_blocks, split_files
 
 KEY_HEADER = "precinct_id"
 OLD_ID_HEADERS = ["id", "ID"]
@@ -39,7 +39,7 @@ def resolve_key_columns(raw_files: DataFrame) -> DataFrame:
 
     The first record tells whether the id_was_unnamed. If a later one disagrees, the file fails either way.
     """
-    first_width = F.array_size(split_cells(F.get("records", 0)))
+    first_width = F.array_size(split_cells("first_record"))
     key_columns = {f"{word}_at": find_column("header", word) for word in ("ward", "precinct")}
     return (
         computed_once(split_files(raw_files), id_was_unnamed=first_width.eqNullSafe(F.size("header") + 1))
@@ -71,7 +71,7 @@ def _keyed_blocks(raw_files: DataFrame) -> DataFrame:
 
 
 def key_files(raw_files: DataFrame, drop_any_id: bool = False) -> DataFrame:
-    """file_path, status and keyed_text: each file without its old id column and with precinct_id.
+    """The parts of each file without its old id column and with precinct_id, or else with their `problem`.
 
     `drop_any_id` also drops every header that merely contains "id", candidates named David included.
     """
@@ -91,16 +91,38 @@ def key_files(raw_files: DataFrame, drop_any_id: bool = False) -> DataFrame:
         return F.when(line.contains('"'), join_cells(cells)).otherwise(F.array_join(cells, ",", ""))
 
     names = F.concat("header", F.array_except(F.array(F.lit(KEY_HEADER)), "header"))
-    header = F.when(F.col("block_no") == 0, join_cells(F.expr("transform(kept, at -> names[at])")))
+    header = join_cells(F.expr("transform(kept, at -> names[at])"))
     lines = F.zip_with("lines", F.zip_with("rows", "new_ids", keyed_cells), keyed_line)
-    blocks = (
+    text = f"concat_ws('\\n', if({IS_FIRST_BLOCK}, new_header, null), new_lines, '')"
+    return (
         computed_once(_keyed_blocks(raw_files), names=names)
         .transform(computed_once, kept=F.filter(F.expr("sequence(0, size(names) - 1)"), stays))
-        .withColumn("text", F.when(F.isnull("problem"), F.concat_ws("\n", header, lines, F.lit(""))))
+        .transform(computed_once, new_header=header, new_lines=F.when(F.isnull("problem"), lines))
+        .selectExpr(
+            "file_path",
+            f"if(problem is null, {text}, null) as file_text",
+            f"if({IS_FIRST_BLOCK}, 0, records_before + 1) as lines_before",
+            f"if({IS_FIRST_BLOCK}, null, array(new_header, get(new_lines, 0))) as opening_lines",
+            "problem",
+        )
     )
+
+
+def failed_files(parts: DataFrame) -> DataFrame:
+    """file_path and `reason` of the files of `key_files` that have a problem in any part."""
+    return parts.where("problem is not null").groupBy("file_path").agg(F.max("problem").alias("reason"))
+
+
+def sound_parts(parts: DataFrame) -> DataFrame:
+    """The parts of all other files, which read as contest files."""
+    return lookup(parts, failed_files(parts), ["file_path"], "left_anti").drop("problem")
+
+
+def whole_texts(parts: DataFrame) -> DataFrame:
+    """file_path, status and keyed_text of each file of `key_files`."""
     problem = F.max("problem")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block_no", "text"))).text, "")
-    return blocks.groupBy("file_path").agg(
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("lines_before", "file_text"))).file_text, "")
+    return parts.groupBy("file_path").agg(
         F.coalesce(problem, F.lit("keyed")).alias("status"),
         F.when(F.isnull(problem), text).alias("keyed_text"),
     )
@@ -108,7 +130,9 @@ def key_files(raw_files: DataFrame, drop_any_id: bool = False) -> DataFrame:
 
 def key_report(raw_files: DataFrame) -> DataFrame:
     """What keying would do to each file that it can key."""
-    first_ids = F.when(F.col("block_no") == 0, F.array_join(F.slice("new_ids", 1, SAMPLE_SIZE), ","))
+    ids = F.struct("records_before", F.slice("new_ids", 1, SAMPLE_SIZE).alias("ids"))
+    early = F.collect_list(F.when(F.col("records_before") < SAMPLE_SIZE, ids))
+    first_ids = F.slice(F.flatten(F.sort_array(early).ids), 1, SAMPLE_SIZE)
     return (
         _keyed_blocks(raw_files)
         .groupBy(
@@ -120,7 +144,7 @@ def key_report(raw_files: DataFrame) -> DataFrame:
         .agg(
             F.max(F.size(F.filter("header", _merely_contains_id))).alias("columns_at_risk"),
             F.expr("sum(size(new_ids) - size(array_remove(new_ids, '')))").alias("keyless_records"),
-            F.max(first_ids).alias("sample_ids"),
+            F.array_join(first_ids, ",").alias("sample_ids"),
             F.max("problem").alias("problem"),
         )
         .where("problem is null")

@@ -1,18 +1,35 @@
 """Delivered GeoJSON layers: their features, and what is wrong with them before they are loaded.
 
-`layers` have a row per file with file_path, valid_from_year, valid_to_year and file_text. Whatever is
-decided per file is worked out on that row before its features are exploded, and so needs no shuffle.
+`layers` have file_path, valid_from_year, valid_to_year and file_text, with a row per file. If they also have
+lines_before, a row may be one part of a file, after that many features. What is decided per file follows from
+small summaries of its rows, so it is the same however the file was cut.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.csv_text import without_byte_order_mark
-from tallyward.functions.json_text import is_json, quote_member_numbers, quote_number_list, read_json
-from tallyward.functions.shapes import GEOJSON_TYPES, all_points, if_shape, polygons_from_geojson
+from tallyward.functions.json_text import (
+    MARK,
+    as_written,
+    is_json,
+    quote_member_numbers,
+    quote_number_list,
+    read_json,
+)
+from tallyward.functions.shapes import (
+    GEOJSON_TYPES,
+    all_points,
+    geojson_positions,
+    if_shape,
+    point_count,
+    polygons_of_positions,
+    shape_to_wkt,
+)
 from tallyward.functions.sweeps import crosses_itself
 from tallyward.functions.text import ID_DIGITS, ZERO_ID, is_digits, join_precinct_id
-from tallyward.operators.common.relational import computed_once, fan_out
+from tallyward.operators.common.relational import computed_once, fan_out, first_rows, lookup
+from tallyward.runtime import stored
 
 # The properties that may hold a feature's precinct id, best first. "ward+precinct" needs both.
 ID_FIELDS = ("precinct_id", "PRECINCT_ID", "ward+precinct", "precinct", "PRECINCT", "ID")
@@ -42,35 +59,84 @@ def _read_feature(text: Column) -> Column:
     return read_json(text, _FEATURE_SCHEMA)
 
 
-def resolve_ids(layers: DataFrame) -> DataFrame:
-    """Each file's parsed `features`, id_field, raw_ids, commonest_length, will_pad and any `problem`."""
+def _features_before(layers: DataFrame) -> Column:
+    return F.zeroifnull("lines_before") if "lines_before" in layers.columns else F.lit(0)
 
-    def has(field: str) -> Column:
-        return F.size(F.array_except(F.lit(field.split("+")), "names")) == 0
 
-    def raw_id(feature: Column) -> Column:
-        ward, precinct = (F.try_element_at(feature.properties, F.lit(name)) for name in ("ward", "precinct"))
-        from_pair = F.when(F.expr("id_field = 'ward+precinct'"), join_precinct_id(ward, precinct))
-        return from_pair.otherwise(F.try_element_at(feature.properties, "id_field"))
-
-    names = F.expr("array_distinct(flatten(array_compact(transform(features, f -> map_keys(f.properties)))))")
-    commonest = """
-        array_min(transform(array_distinct(lengths),
-                            n -> struct(size(array_remove(lengths, n)) as others, n as length))).length"""
-    all_digits = F.forall("raw_ids", lambda raw: is_digits(raw))
-    will_pad = F.coalesce(all_digits & (F.col("commonest_length") == ID_DIGITS - 1), F.lit(False))
-    problem = F.when(F.isnull("features"), "unreadable").when(F.isnull("id_field"), "no_id_field")
+def _with_tallies(parts: DataFrame, tallies: Column) -> DataFrame:
+    """Set `tallies`, a short array of a `key` and a number `n`, summed over all parts of the row's file."""
+    parts = computed_once(parts.drop("tallies"), tallies=tallies)
+    if "lines_before" not in parts.columns:
+        return parts
+    parts = stored(parts, "layer-parts")
+    summed = parts.select("file_path", F.inline("tallies")).groupBy("file_path", "key").sum("n")
+    per_file = summed.toDF("file_path", "key", "n").groupBy("file_path")
+    totals = per_file.agg(F.collect_list(F.struct("key", "n")).alias("tallies"))
+    return lookup(parts.drop("tallies"), totals, ["file_path"])
+
+
+def _with_id_field(layers: DataFrame) -> DataFrame:
+    """The parsed `features`, null if any part of the file is unreadable, and the file's id_field."""
+
+    def has(*keys: str) -> Column:
+        return F.size(F.array_except(F.lit(list(keys)), "tallies.key")).eqNullSafe(0)
+
+    all_names = F.expr("flatten(array_compact(transform(features, f -> map_keys(f.properties))))")
+    id_names = F.array_intersect(F.lit([name for field in ID_FIELDS for name in field.split("+")]), all_names)
+    findings = (
+        F.when(F.isnull("features"), F.lit(["unreadable"]))
+        .when(F.size("features") > 0, F.array_append(id_names, "filled"))
+        .otherwise(F.array())
+    )
+    id_field = F.coalesce(*[F.when(has(*field.split("+")), field) for field in ID_FIELDS])
+    is_readable, is_first_part = ~has("unreadable"), F.col("features_before") == 0
     return (
         read_layers(layers)
         .withColumnRenamed("features", "texts")
+        .withColumn("features_before", _features_before(layers))
         .transform(computed_once, features=F.transform("texts", _read_feature))
-        .transform(computed_once, names=names)
-        .transform(computed_once, id_field=F.coalesce(*[F.when(has(field), field) for field in ID_FIELDS]))
-        .transform(computed_once, raw_ids=F.transform("features", raw_id))
+        .drop("texts")
+        .transform(_with_tallies, F.transform(findings, lambda key: _tally(key, F.lit(1))))
+        .where(F.when(is_readable & has("filled"), F.size("features") > 0).otherwise(is_first_part))
+        .withColumn("features", F.when(is_readable, F.col("features")))
+        .transform(computed_once, id_field=F.when(is_readable, id_field))
+    )
+
+
+def _tally(key: Column, n: Column) -> Column:
+    return F.named_struct(F.lit("key"), key, F.lit("n"), n)
+
+
+def resolve_ids(layers: DataFrame) -> DataFrame:
+    """`features` and their raw_ids, with the file's id_field, commonest_length, will_pad and any `problem`.
+
+    A file without features, as an unreadable one is, has one row.
+    """
+
+    def raw_id(feature: Column) -> Column:
+        def value(name: Column) -> Column:
+            return as_written(F.try_element_at(feature.properties, name))
+
+        from_pair = join_precinct_id(value(F.lit("ward")), value(F.lit("precinct")))
+        return F.when(F.expr("id_field = 'ward+precinct'"), from_pair).otherwise(value(F.col("id_field")))
+
+    def ids_of_length(length: Column) -> Column:
+        return _tally(length, F.size("lengths") - F.size(F.array_remove("lengths", length)))
+
+    # Ids are tallied by their length, and those that are no digits once more under the key -1.
+    not_digits = F.size("raw_ids") - F.size(F.filter("raw_ids", lambda raw: is_digits(raw)))
+    by_length = F.transform(F.array_distinct("lengths"), ids_of_length)
+    tallies = F.array_append(by_length, _tally(F.lit(-1), not_digits))
+    commonest = "array_min(transform(filter(tallies, t -> t.key >= 0), t -> struct(-t.n, t.key))).key"
+    will_pad = f"forall(tallies, t -> t.key >= 0 or t.n = 0) and commonest_length <=> {ID_DIGITS - 1}"
+    problem = F.when(F.isnull("features"), "unreadable").when(F.isnull("id_field"), "no_id_field")
+    return (
+        computed_once(_with_id_field(layers), raw_ids=F.transform("features", raw_id))
         .transform(computed_once, lengths=F.array_compact(F.transform("raw_ids", F.length)))
+        .transform(_with_tallies, tallies)
         .transform(computed_once, commonest_length=F.expr(commonest))
-        .transform(computed_once, will_pad=will_pad, problem=problem)
-        .drop("texts", "names", "lengths")
+        .transform(computed_once, will_pad=F.expr(will_pad), problem=problem)
+        .drop("lengths", "tallies", "lines_before")
     )
 
 
@@ -79,8 +145,8 @@ def explode_features(files: DataFrame, keep_empty_files: bool = False) -> DataFr
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     rows = files.select("*", explode(F.arrays_zip("features", "raw_ids")).alias("index", "feature"))
     return rows.selectExpr(
-        "* except (features, raw_ids, index, feature)",
-        "index + 1 as feature_position",
+        "* except (features, features_before, raw_ids, index, feature)",
+        "int(features_before) + index + 1 as feature_position",
         "feature.raw_ids as raw_id",
         "feature.features.*",
     )
@@ -91,16 +157,21 @@ def identified_features(layers: DataFrame) -> DataFrame:
     return explode_features(resolve_ids(layers).where("problem is null"))
 
 
-def with_shapes(features: DataFrame) -> DataFrame:
+def with_shapes(features: DataFrame, drop_heights: bool = False) -> DataFrame:
     """Replace geometry by `polygons` as written, `shape`, is_multi, and shape_problem if it is no shape.
 
+    A point with a height spoils its shape, unless `drop_heights` reduces it to its first two numbers.
+    raised_points counts such points.
+
     Reading coordinates is the costly part, and one file may hold a whole vintage, so its features are first
     dealt out to all tasks in lots.
     """
     lots = fan_out(features, "file_path", F.expr(f"feature_position div {_FEATURES_PER_LOT}"))
     typed = computed_once(lots, parts=read_json("geometry", _GEOMETRY_SCHEMA))
     kind = F.col("parts.type")
-    drawn = computed_once(typed, polygons=polygons_from_geojson(kind, F.col("parts.coordinates")))
+    coordinates = F.ltrim("parts.coordinates", F.lit(MARK))
+    placed = computed_once(typed, positions=geojson_positions(kind, coordinates))
+    drawn = computed_once(placed, polygons=polygons_of_positions("positions", drop_heights))
     problem = (
         F.when(F.isnull("geometry"), "no_geometry")
         .when(F.isnull(kind) | ~kind.isin(GEOJSON_TYPES), "wrong_type")
@@ -109,7 +180,23 @@ def with_shapes(features: DataFrame) -> DataFrame:
     return (
         computed_once(drawn, shape=if_shape(F.col("polygons")))
         .withColumns({"is_multi": kind == "MultiPolygon", "shape_problem": problem})
-        .drop("geometry", "parts")
+        .withColumn("raised_points", F.array_size(F.filter(all_points("positions"), lambda p: F.size(p) > 2)))
+        .drop("geometry", "parts", "positions")
+    )
+
+
+def flatten_heights(layers: DataFrame) -> DataFrame:
+    """Each feature's shape in two dimensions, with its point_count and how many of those lost a height.
+
+    All three are null for a feature that has no shape even without its heights.
+    """
+    flat = with_shapes(explode_features(resolve_ids(layers)), drop_heights=True)
+    return flat.select(
+        *FEATURE,
+        "valid_from_year",
+        shape_to_wkt("shape", F.col("is_multi")).alias("geometry_wkt"),
+        point_count("shape").alias("point_count"),
+        F.when(F.isnotnull("shape"), F.col("raised_points")).alias("flattened_points"),
     )
 
 
@@ -117,19 +204,22 @@ def property_text(properties: Column | str) -> Column:
     """`name=value; ...` in order of name; null without properties."""
     pairs = F.transform(
         F.sort_array(F.map_entries(properties)),
-        lambda entry: F.concat(entry.key, F.lit("="), F.coalesce(entry.value, F.lit("null"))),
+        lambda entry: F.concat(entry.key, F.lit("="), F.coalesce(as_written(entry.value), F.lit("null"))),
     )
     return F.when(F.size(properties) > 0, F.array_join(pairs, "; "))
 
 
 def profile(layers: DataFrame) -> DataFrame:
     """Each file's document type, feature count and first feature's properties."""
-    return read_layers(layers).select(
-        "file_path",
-        "geojson_type",
-        F.array_size("features").cast("bigint").alias("feature_count"),
-        property_text(_read_feature(F.get("features", 0)).properties).alias("first_properties"),
-    )
+    first_feature = F.when(_features_before(layers) == 0, F.get("features", 0))
+    about = {
+        "geojson_type": F.max("geojson_type"),
+        "feature_count": F.sum(F.size("features")),
+        "first_properties": F.max(property_text(_read_feature(first_feature).properties)),
+    }
+    is_readable = F.bool_and(F.isnotnull("features"))
+    per_file = read_layers(layers).groupBy("file_path")
+    return per_file.agg(*[F.when(is_readable, value).alias(name) for name, value in about.items()])
 
 
 def id_problem(precinct_id: str) -> Column:
@@ -199,16 +289,15 @@ def duplicate_ids(features: DataFrame) -> DataFrame:
 def duplicate_features(features: DataFrame, ids_per_file: int | None = None) -> DataFrame:
     """Every feature whose raw id recurs in its file, the first included, with that id's feature_count.
 
-    With `ids_per_file`, only each file's most repeated ids are kept, numbered in id_rank. No window spans
-    more than one file, which was a single row before.
+    With `ids_per_file`, only each file's most repeated ids are kept, numbered in id_rank.
     """
-    same_id = Window.partitionBy("file_path", "raw_id")
-    repeated = features.withColumn("feature_count", F.count("*").over(same_id)).where("feature_count > 1")
-    if ids_per_file is None:
-        return repeated
-    most_first = Window.partitionBy("file_path").orderBy(F.desc("feature_count"), F.asc_nulls_last("raw_id"))
-    ranked = repeated.withColumn("id_rank", F.dense_rank().over(most_first))
-    return ranked.where(F.col("id_rank") <= ids_per_file)
+    same_id = ["file_path", "raw_id"]
+    features = stored(features.select(*FEATURE, "raw_id", "properties"), "feature-ids")
+    repeated = features.groupBy(*same_id).agg(F.count("*").alias("feature_count")).where("feature_count > 1")
+    if ids_per_file is not None:
+        most_first = [F.desc("feature_count"), F.asc_nulls_last("raw_id")]
+        repeated = first_rows(repeated, ["file_path"], most_first, ids_per_file, "id_rank")
+    return lookup(features, repeated, same_id, "inner")
 
 
 def bad_ids(features: DataFrame, boundaries: DataFrame) -> DataFrame:

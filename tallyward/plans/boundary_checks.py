@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.geography import vintages
 from tallyward.operators.ingest import layers
+from tallyward.operators.ingest.boundary_load import LayerDelivery
 from tallyward.sources.archive import Archive
 
 
@@ -98,9 +99,10 @@ def replaced_vintage_samples(spark: SparkSession, data_dir: str, *, per_vintage:
     """Show the first five stored ids of each vintage that the delivered layers would replace.
 
     A load replaces a vintage whole, so stored_rows says how much is at stake and the ids show their format.
+    A vintage of which no feature can load is left alone, and so is not listed.
     """
     archive = Archive(spark, data_dir)
-    years = vintages.vintage_years(archive.layers())
+    years = vintages.vintage_years(LayerDelivery.of(archive.layers()).vintages())
     return vintages.sample_ids(vintages.stored_ids(archive.boundaries(), years), per_vintage)
 
 

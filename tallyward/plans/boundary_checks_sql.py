@@ -7,7 +7,8 @@ documents as (
     select * exclude (file_text), if(json_valid(file_text), file_text, '{{}}') as document
     from boundary_layers),
 any_features as (
-    select file_path, feature_position::int as feature_position, feature -> 'properties' as properties
+    select file_path, feature_position::int as feature_position, feature -> 'properties' as properties,
+           feature -> 'geometry' as geometry
     from documents, unnest(document -> '$.features[*]') with ordinality as f(feature, feature_position)),
 property_names as (select file_path, flatten(list(json_keys(properties))) as names from any_features
                    group by all),
@@ -21,7 +22,7 @@ files as (
                 when 'ID' in names then 'ID' end as id_field
     from documents left join property_names using (file_path)),
 features as (
-    select file_path, feature_position, valid_from_year,
+    select file_path, feature_position, valid_from_year, geometry,
            if(id_field = 'ward+precinct',
               {zero_filled("nullif(properties ->> 'ward', '')", 2)}
                   || {zero_filled("nullif(properties ->> 'precinct', '')", 3)},
@@ -108,11 +109,21 @@ select valid_from_year, valid_to_year,
        count(*) as precinct_count, count(*) filter (precinct_id = '00000') as zero_id_count
 from precinct_geometries group by all order by valid_from_year"""
 
-REPLACED_VINTAGE_SAMPLES = """
+REPLACED_VINTAGE_SAMPLES = f"""
+with {FEATURES},
+geometries as (
+    select valid_from_year, geometry ->> 'type' as kind,
+           try_cast(if(kind = 'Polygon', json_array(geometry -> 'coordinates'), geometry -> 'coordinates')
+                    as double[][][][]) as polygons
+    from features where kind in ('Polygon', 'MultiPolygon')),
+loadable as (
+    from geometries
+    where list_bool_and([len(ring) >= 4 and ring[1] = ring[-1] for ring in flatten(polygons)])
+      and list_bool_and([len(point) = 2 for point in flatten(flatten(polygons))]))
 select valid_from_year, precinct_geometry_id, precinct_id,
        row_number() over (partition by valid_from_year order by precinct_geometry_id)::int as sample_no,
        count(*) over (partition by valid_from_year) as stored_rows
-from precinct_geometries semi join boundary_layers using (valid_from_year)
+from precinct_geometries semi join loadable using (valid_from_year)
 qualify sample_no <= 5"""
 
 BOUNDARY_RANGE_CONFLICTS = """

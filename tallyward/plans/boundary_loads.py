@@ -3,28 +3,37 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.functions.shapes import point_count
 from tallyward.loads import boundaries as loads
 from tallyward.operators.common.relational import spread
 from tallyward.operators.geography.spatial import with_shape
-from tallyward.operators.ingest import turnout_sheet
-from tallyward.operators.ingest.boundary_load import LayerDelivery
-from tallyward.runtime import materialize, together
+from tallyward.operators.ingest import standard_layers, turnout_sheet
+from tallyward.operators.ingest.boundary_load import LayerDelivery, LoadRules
+from tallyward.operators.ingest.layers import resolve_ids
+from tallyward.runtime import materialize, stored, together
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
+from tallyward.sources.text_files import stays_inside
 
 logger = logging.getLogger(__name__)
 
 
 def load_precinct_boundaries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, always_pad: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    always_pad: bool = False,
+    drop_heights: bool = False,
 ) -> DataFrame:
     """Replace the delivered vintages of the boundary table, repairing their ids, and keep the others.
 
     Ids that lost their leading zero are padded, per file, or always with `always_pad`. Within a vintage,
     empty ids then become GEN001, GEN002 and so on, zero ids ZERO001 and so on, and only the first feature of
-    each id stays. New rows are numbered on from the greatest stored id.
+    each id stays. New rows are numbered on from the greatest stored id. A feature whose points carry a
+    height is quarantined, unless `drop_heights` reduces it to two dimensions.
 
     Each vintage is committed on its own, and a rerun after a failure commits the remaining ones. A database
     without boundaries starts from the archive's. Also writes boundary_quarantine, boundary_repairs and
@@ -33,7 +42,7 @@ def load_precinct_boundaries(
     archive, database = Archive(spark, data_dir), Database(spark, out_dir)
     if archive.has("precinct_geometries"):
         database.boundaries.seed(archive.boundaries)
-    loaded = with_shape(loads.load(database, archive.layers(), always_pad))
+    loaded = with_shape(loads.load(database, archive.layers(), LoadRules(always_pad, drop_heights)))
     return loaded.withColumn("point_count", point_count("shape")).drop("shape")
 
 
@@ -50,22 +59,52 @@ def rebuild_boundary_table(spark: SparkSession, data_dir: str, out_dir: str | No
     return database.boundaries.read()
 
 
-def vintage_reload_diff(spark: SparkSession, data_dir: str, *, always_pad: bool = False) -> DataFrame:
+def vintage_reload_diff(
+    spark: SparkSession, data_dir: str, *, always_pad: bool = False, drop_heights: bool = False
+) -> DataFrame:
     """Preview a boundary load: the precincts that it would add, remove, reshape or leave the same.
 
     There is a row per delivered vintage and precinct id, after the load's repairs. An outline is the same if
     it has the points of the newest stored row in the same order, however the numbers are written.
     """
     archive = Archive(spark, data_dir)
-    return LayerDelivery.of(archive.layers(), always_pad).changes_to(archive.boundaries())
+    delivery = LayerDelivery.of(archive.layers(), LoadRules(always_pad, drop_heights))
+    return delivery.changes_to(archive.boundaries())
 
 
-def boundary_id_repairs(spark: SparkSession, data_dir: str, *, always_pad: bool = False) -> DataFrame:
+def boundary_id_repairs(
+    spark: SparkSession, data_dir: str, *, always_pad: bool = False, drop_heights: bool = False
+) -> DataFrame:
     """Preview a boundary load: how many ids of each vintage it would pad, generate, rename and drop.
 
     Many dropped ids mostly mean that the wrong property serves as the id. Nothing is written.
     """
-    return LayerDelivery.of(Archive(spark, data_dir).layers(), always_pad).repair_counts()
+    archive = Archive(spark, data_dir)
+    return LayerDelivery.of(archive.layers(), LoadRules(always_pad, drop_heights)).repair_counts()
+
+
+def standardize_boundary_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a copy of each delivered layer in which every feature has the standard precinct_id property.
+
+    Other tools can then join any layer to the results by one field. An id of digits is zero-filled to five,
+    and nothing else changes: repeats and broken outlines stay. The copies keep their paths, in a new edition
+    of standard_layers. Files that are unreadable or have no id property go to standardizing_failures.
+    Returns each rewritten feature with its id before and after.
+    """
+    database = Database(spark, out_dir)
+    resolved = resolve_ids(standard_layers.with_members(Archive(spark, data_dir).layers())).drop("features")
+    files = stored(resolved, "layers")
+    usable = files.where("problem is null")
+    features = stored(standard_layers.standard_features(usable), "features")
+    pieces = standard_layers.layer_pieces(usable, features).where(stays_inside("file_path"))
+    reason = F.coalesce("problem", F.when(~stays_inside("file_path"), "unsafe_path"))
+    failures = files.select("file_path", reason.alias("reason")).dropna()
+    together(
+        spark,
+        lambda: database.publish_files("standard_layers", pieces),
+        lambda: database.save("standardizing_failures", failures.distinct()),
+    )
+    return features
 
 
 def load_turnout_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

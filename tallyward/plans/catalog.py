@@ -70,5 +70,6 @@ def catalog_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     not at all. Keyed files, raw files and stored results all count as data, and ids are compared as numbers.
     """
     archive = Archive(spark, data_dir)
-    paths = archive.contest_files().select("file_path").union(archive.raw_contest_files().select("file_path"))
+    parts = archive.contest_files().drop("modified_at").unionByName(archive.raw_contest_files())
+    paths = parts.where("coalesce(lines_before, 0) = 0").select("file_path")
     return catalog.delivery_gaps(archive.elections(), path_ids(paths), archive.results())

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.ingest import contest_files, keying, reshape, upkeep
-from tallyward.operators.ingest.delivery import Delivery
 from tallyward.sources.archive import Archive
 
 
@@ -47,8 +46,7 @@ def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     It is the results_quarantine table of a load, without the load. record_no is null where a whole file is
     meant, and option_name where a whole record is.
     """
-    archive = Archive(spark, data_dir)
-    return Delivery.of(archive.contest_files(), archive.elections()).quarantine()
+    return Archive(spark, data_dir).delivery().quarantine()
 
 
 def contest_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +73,7 @@ def repeated_delivery_precincts(spark: SparkSession, data_dir: str) -> DataFrame
     A full load keeps repeated records and second copies of a file, so these precincts would count twice.
     counts_differ tells a correction from a plain copy.
     """
-    archive = Archive(spark, data_dir)
-    return upkeep.repeated_precincts(Delivery.of(archive.contest_files(), archive.elections()).rows())
+    return upkeep.repeated_precincts(Archive(spark, data_dir).delivery().rows())
 
 
 def recount_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +84,5 @@ def recount_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     stored = archive.results().where("precinct_id is not null")
-    recounts = Delivery.of(archive.contest_files(), archive.elections()).of_contests_in(stored)
+    recounts = archive.delivery().of_contests_in(stored)
     return upkeep.recount_changes(stored, recounts.rows())

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.loads import boundaries as boundary_loads
 from tallyward.loads import results as result_loads
 from tallyward.loads.catalog import publish_patched
-from tallyward.operators.common.relational import rows_absent_from
+from tallyward.operators.common.relational import rows_absent_from, spread
 from tallyward.operators.geography import vintages
-from tallyward.operators.ingest import catalog
+from tallyward.operators.ingest import catalog, keying
 from tallyward.operators.ingest.delivery import Delivery
 from tallyward.runtime import together
 from tallyward.sources.archive import Archive
@@ -41,15 +41,13 @@ def build_election_database(spark: SparkSession, data_dir: str, out_dir: str | N
         return publish_patched(database, archive.elections(), archive.patches())
 
     def key_raw_files() -> DataFrame:
-        outcomes = result_loads.publish_keyed_files(database, archive.read_if_present("raw_contest_files"))
-        keyed = outcomes.where("status = 'keyed'")
-        # The load reads this packed copy, which is far cheaper than opening each published file.
-        return database.save("keyed_file_texts", keyed.selectExpr("file_path", "keyed_text as file_text"))
+        return result_loads.publish_keyed_files(database, archive.read_if_present("raw_contest_files"))
 
     def load_results() -> DataFrame:
-        delivered = archive.read_if_present("contest_files").select("file_path", "file_text")
-        keyed = rows_absent_from(database.table("keyed_file_texts").read(), delivered, ["file_path"])
-        delivery = Delivery.of(delivered.union(keyed), catalog.parse_entries(database.catalog()))
+        delivered = archive.read_if_present("contest_files").drop("modified_at")
+        keyed = keying.sound_parts(database.table(result_loads.KEYED_PARTS).read())
+        files = spread(delivered, "file_path").unionByName(rows_absent_from(keyed, delivered, ["file_path"]))
+        delivery = Delivery.of(files, catalog.parse_entries(database.catalog()))
         return result_loads.refresh(database, delivery.inspected())
 
     def load_boundaries() -> DataFrame:

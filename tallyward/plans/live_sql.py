@@ -3,7 +3,7 @@
 from tallyward.plans.common_sql import ELECTIONS, boundary_in_force
 from tallyward.plans.deliveries_sql import DELIVERED
 
-_REPORTS = """
+REPORTS = """
 usable as (
     select distinct * replace (make_timestamp(epoch_us(reported_at)) as reported_at),
            epoch_us(received_at) - epoch_us(reported_at) as delay
@@ -29,12 +29,12 @@ def _sole_leader(votes: str) -> str:
 STREAM_CONTEST_FILES = f"with {DELIVERED} select * exclude (modified_at, option_no) from delivered"
 
 STREAM_LATEST_REPORTS = f"""
-with {_REPORTS}
+with {REPORTS}
 select election_id, contest_id, precinct_id, option_name, option_votes, report_id, reported_at
 from latest join counts using (report_id)"""
 
 STREAM_LIVE_TOTALS = f"""
-with {_REPORTS},
+with {REPORTS},
 standing as (select * from latest join vote_counts using (report_id)),
 totals as (select election_id, contest_id, option_name, sum(option_votes)::bigint as votes from standing
            group by all),
@@ -48,7 +48,7 @@ select totals.*, if(all_votes > 0, votes / all_votes, null) as vote_share, preci
 from totals join contests using (election_id, contest_id) join reporting using (election_id, contest_id)"""
 
 STREAM_LIVE_MAP = f"""
-with {_REPORTS}, {ELECTIONS},
+with {REPORTS}, {ELECTIONS},
 precincts as (
     select election_id, contest_id, precinct_id, {_sole_leader("option_votes")} as leader,
            sum(option_votes)::bigint as precinct_votes
@@ -60,7 +60,7 @@ join elections e on e.election_key = election_id::varchar
 left join races r on r.election_key = e.election_key and race_key = contest_id::varchar"""
 
 STREAM_LEAD_CHANGES = f"""
-with {_REPORTS},
+with {REPORTS},
 judgements as (select distinct election_id, contest_id, quarter_hour + interval 15 minutes as as_of
                from reports),
 totals as (
@@ -77,7 +77,7 @@ select election_id, contest_id, as_of, leader,
 from leaders qualify leader is distinct from previous_leader"""
 
 STREAM_REPORT_CORRECTIONS = f"""
-with {_REPORTS},
+with {REPORTS},
 sides as (
     select r.report_id, option_name, option_votes as was, 0 as now
     from reports r join counts c on c.report_id = r.previous_report_id
@@ -90,14 +90,14 @@ where previous_report_id is not null
 group by all having sum(now) < sum(was)"""
 
 STREAM_REPORTING_WINDOWS = f"""
-with {_REPORTS}
+with {REPORTS}
 select election_id, quarter_hour as window_start, count(*) as report_count,
        count(distinct precinct_id) as precinct_count,
        count(*) filter (delay > 600e6) as late_count, floor(max(delay) / 1e6)::bigint as max_delay_seconds
 from reports group by all"""
 
 STREAM_OVERVOTE_ALERTS = f"""
-with {_REPORTS},
+with {REPORTS},
 cast_votes as (select report_id, sum(option_votes)::bigint as votes from vote_counts group by all),
 vote_reports as (select * from reports join cast_votes using (report_id)),
 turnout_reports as (select * from reports join counts using (report_id) where option_name = 'ballots')

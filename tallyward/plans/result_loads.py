@@ -1,32 +1,28 @@
 """Loading and maintaining the results table."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward import schemas
 from tallyward.loads import results as loads
 from tallyward.operators.analysis import views
-from tallyward.operators.ingest import upkeep
+from tallyward.operators.ingest import keying, upkeep
 from tallyward.operators.ingest.delivery import Delivery
 from tallyward.runtime import together
+from tallyward.sources import lasting_views
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
-from tallyward.sources.tables import no_rows
-
-
-def _delivery(archive: Archive) -> Delivery:
-    return Delivery.of(archive.contest_files(), archive.elections()).inspected()
 
 
 def _seeded(archive: Archive, out_dir: str | None) -> tuple[Database, Delivery]:
     """The database, given a copy of any results of the archive if it has none yet, and the delivery."""
-
-    def first_rows() -> DataFrame:
-        return archive.results() if archive.has("election_results") else no_rows(spark, schemas.RESULTS)
-
-    spark, database = archive.spark, Database(archive.spark, out_dir)
-    delivery, _ = together(spark, lambda: _delivery(archive), lambda: database.results.seed(first_rows))
+    database = Database(archive.spark, out_dir)
+    delivery, _ = together(
+        archive.spark,
+        lambda: archive.delivery().inspected(),
+        lambda: database.results.seed(archive.results_if_present),
+    )
     return database, delivery
 
 
@@ -42,7 +38,7 @@ def key_contest_files(
     that cannot be keyed, goes to keying_failures. Returns every file's status and new text.
     """
     raw_files = Archive(spark, data_dir).raw_contest_files()
-    return loads.publish_keyed_files(Database(spark, out_dir), raw_files, drop_any_id)
+    return keying.whole_texts(loads.publish_keyed_files(Database(spark, out_dir), raw_files, drop_any_id))
 
 
 def load_election_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,21 +51,30 @@ def load_election_results(spark: SparkSession, data_dir: str, out_dir: str | Non
     The new rows are checked before they replace the old ones, which a failed load leaves in place. Also
     writes results_quarantine and file_outcomes, and publishes the views. Returns the new table.
     """
-    return loads.refresh(Database(spark, out_dir), _delivery(Archive(spark, data_dir)))
+    return loads.refresh(Database(spark, out_dir), Archive(spark, data_dir).delivery().inspected())
 
 
 def resume_results_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_bytes: int = loads.BATCH_BYTES
 ) -> DataFrame:
     """Load results a batch of elections at a time, carrying on wherever an earlier run stopped.
 
-    The load stops after every batch and starts again from nothing but what the table has recorded, so a
-    restart is the ordinary path. Returns each election's rows and range of ids.
+    A batch holds about `batch_bytes` of delivered text, which is the most that a failure can cost. After its
+    first batch the load stops and starts again from nothing but the archive and what the table has recorded,
+    so a restart is the ordinary path. It refuses to go on if the files or their catalog data have changed.
+    Returns each election's rows and range of ids.
     """
-    root, delivery = Database(spark, out_dir).root, _delivery(Archive(spark, data_dir))
-    unfinished = True
+    root = Database(spark, out_dir).root
+
+    def start() -> Callable[[], bool]:
+        delivery = Archive(spark, data_dir).delivery().inspected()
+        return partial(loads.load_next_batch, Database(spark, root), delivery, batch_bytes)
+
+    load_next_batch = start()
+    if unfinished := load_next_batch():
+        load_next_batch = start()
     while unfinished:
-        unfinished = loads.load_next_batch(Database(spark, root), delivery, batches)
+        unfinished = load_next_batch()
     return views.id_ranges(Database(spark, root).results.read())
 
 
@@ -93,6 +98,42 @@ def upsert_delivered_results(spark: SparkSession, data_dir: str, out_dir: str |
     return loads.upsert(*_seeded(Archive(spark, data_dir), out_dir))
 
 
+def archive_election_night(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Close election night: add each precinct's latest report to the results table, with totals and percents.
+
+    A contest with even one stored row gets nothing, so a rerun adds nothing and official results stay as they
+    are. New ids follow the greatest stored one. Reports that cannot be placed, whose election is not in the
+    catalog or whose counts overflow go to reports_quarantine, and no earlier report stands in for them. A
+    database without results starts from the archive's. Returns the whole table.
+    """
+    archive, database = Archive(spark, data_dir), Database(spark, out_dir)
+    database.results.seed(archive.results_if_present)
+    return loads.append_final_reports(database, archive.reports(), archive.elections())
+
+
+def publish_lasting_views(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, schema: str = "elections"
+) -> DataFrame:
+    """Publish the three overviews in the SQL catalog, merge the delivery, and show that they follow it.
+
+    Any session of the same catalog can then read election_summary, contest_summary and mapping_data of
+    `schema` in plain SQL, and always sees exactly the committed rows. Returns what such a session finds in
+    each view per year, `before` and `after` the merge, which is that of `upsert_delivered_results`.
+    """
+    database, delivery = _seeded(Archive(spark, data_dir), out_dir)
+    lasting_views.publish(database, schema)
+    reader = Database(spark.newSession(), database.root)
+
+    def record(stage: str) -> DataFrame:
+        totals = reader.spark.sql(lasting_views.YEARLY_TOTALS.format(schema=schema))
+        reader.save(f"view_totals_{stage}", totals)
+        return database.table(f"view_totals_{stage}").read().selectExpr(f"'{stage}' as stage", "*")
+
+    before = record("before")
+    loads.upsert(database, delivery)
+    return before.union(record("after"))
+
+
 def repair_stored_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a copy of the results with leading zeros restored, reloaded rows dropped and names filled in.
 

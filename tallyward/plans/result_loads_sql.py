@@ -2,6 +2,7 @@
 
 from tallyward.plans.common_sql import ELECTIONS, csv_cell
 from tallyward.plans.deliveries_sql import DELIVERED, KEYED
+from tallyward.plans.live_sql import REPORTS
 
 _VALUES = """year, election_date, election_id, contest_id, contest_name, precinct_id, ward, precinct,
        total_votes, option_name, option_votes, option_percent"""
@@ -56,6 +57,48 @@ union all
 select {_GREATEST_ID} + row_number() over (order by {_KEY}), {_VALUES}, 'inserted'
 from newest anti join stored_keys using ({_KEY})"""
 
+ARCHIVE_ELECTION_NIGHT = f"""
+with {ELECTIONS}, {REPORTS},
+summed as (
+    select *, option_name not in ('registered', 'ballots') as is_vote,
+           sum(if(option_name in ('registered', 'ballots'), 0, option_votes)) over report as total,
+           max(option_votes) filter (option_name = 'registered') over report as registered,
+           try_cast(regexp_extract(precinct_id, '^[0-9]{{5,18}}$') as bigint) as number
+    from latest join counts using (report_id) anti join election_results using (election_id, contest_id)
+    window report as (partition by report_id)
+    qualify bool_and(try_cast(option_votes as int) is not null) over report)
+select result_id, {_VALUES} from election_results
+union all
+select {_GREATEST_ID} + row_number() over (order by {_KEY}), year, election_date, election_id, contest_id,
+       race_name, precinct_id, (number // 1000)::varchar, (number % 1000)::varchar,
+       if(is_vote, total, 0)::int, option_name, option_votes::int,
+       case when is_vote and total > 0 then 100 * option_votes / total
+            when option_name = 'ballots' and registered > 0 then 100 * option_votes / registered else 0 end
+from summed join elections e on e.election_key = election_id::varchar
+left join races r on r.election_key = e.election_key and race_key = contest_id::varchar
+where try_cast(total as int) is not null"""
+
+PUBLISH_LASTING_VIEWS = f"""
+with staged as materialized (
+    select 'before' as stage, {_VALUES} from election_results
+    union all
+    select 'after', {_VALUES} from ({UPSERT_DELIVERED_RESULTS}))
+select stage, 'election_summary' as view_name, year, count(distinct [election_date]) as row_count,
+       count(distinct (election_date, precinct_id)) filter (precinct_id is not null) as precincts,
+       null::bigint as votes
+from staged group by stage, year
+union all
+select stage, 'contest_summary', year, count(distinct (contest_id, contest_name, election_date)),
+       count(distinct (contest_id, contest_name, election_date, precinct_id))
+           filter (precinct_id is not null),
+       sum(total_votes)::bigint
+from staged group by stage, year
+union all
+select stage, 'mapping_data', year,
+       count(distinct (contest_id, contest_name, precinct_id, ward, precinct, option_name)),
+       count(distinct precinct_id), sum(option_votes)::bigint
+from staged group by stage, year"""
+
 REPAIR_STORED_RESULTS = f"""
 with {ELECTIONS},
 mended as (

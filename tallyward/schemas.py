@@ -7,11 +7,14 @@ CATALOG_PATCHES = (
     "patch_id bigint, election_key string, patch_kind string, race_key string, patch_text string"
 )
 
-RAW_CONTEST_FILES = "file_path string, file_text string"
-CONTEST_FILES = "file_path string, modified_at timestamp, file_text string"
+# A row is a whole file unless it has lines_before, which makes it a part; see `sources.loose_files`.
+_FILE_PART = "file_text string, lines_before bigint, opening_lines array<string>"
+RAW_CONTEST_FILES = f"file_path string, {_FILE_PART}"
+CONTEST_FILES = f"file_path string, modified_at timestamp, {_FILE_PART}"
 
 LAYER_YEARS = "file_path string, valid_from_year int, valid_to_year int"
-BOUNDARY_LAYERS = f"{LAYER_YEARS}, file_text string"
+BOUNDARY_LAYERS = f"{LAYER_YEARS}, file_text string, lines_before bigint"
+FEATURE_LINES_EXTENSION = ".geojsonl"
 
 PRECINCT_REPORTS = (
     "report_id bigint, election_id bigint, contest_id bigint, precinct_id string, reported_at timestamp, "

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward import schemas
 from tallyward.operators.common.relational import spread
 from tallyward.operators.ingest.catalog import parse_entries
+from tallyward.operators.ingest.delivery import Delivery
 from tallyward.sources import native
 from tallyward.sources.catalog_json import scan_catalog
 from tallyward.sources.database import Database
 from tallyward.sources.folders import Folder
-from tallyward.sources.large_files import scan_csv_files
+from tallyward.sources.loose_files import scan_csv_files, watch_files
 from tallyward.sources.replay import replay
 from tallyward.sources.tables import no_rows
-from tallyward.sources.text_files import watch_text_files
 
 
 class Input(NamedTuple):
@@ -45,8 +45,8 @@ INPUTS = {
 class Archive:
     """Each input is read from `<name>.parquet` if that exists, and otherwise from its native form.
 
-    Loose files are what offices deliver. Packed into Parquet, a row per file, millions of them can be read
-    without listing or opening each. The output folder of a job is an archive too, so reports can run
+    Loose files are what offices deliver. Packed into Parquet, a row per file or part, millions of them can
+    be read without listing or opening each. The output folder of a job is an archive too, so reports can run
     straight on a built database.
     """
 
@@ -77,6 +77,15 @@ class Archive:
             return self._packed("election_results", schemas.RESULTS)
         return Database(self.spark, self.root).results.read()
 
+    def results_if_present(self) -> DataFrame:
+        """The results that a new database starts from: the archive's, or else none."""
+        return self.results() if self.has("election_results") else no_rows(self.spark, schemas.RESULTS)
+
+    def boundaries_if_present(self) -> DataFrame:
+        """The boundaries that a new database starts from: the archive's, or else none."""
+        is_present = self.has("precinct_geometries")
+        return self.boundaries() if is_present else no_rows(self.spark, schemas.BOUNDARIES)
+
     def boundaries(self) -> DataFrame:
         """The stored boundaries: a row per precinct and vintage."""
         if self._is_packed("precinct_geometries"):
@@ -118,13 +127,19 @@ class Archive:
             return scan_csv_files(self.spark, Database(self.spark, self.root).edition("keyed_files"))
         return spread(self._read("contest_files"), "file_path")
 
+    def delivery(self) -> Delivery:
+        """`contest_files`, read against the catalog."""
+        return Delivery.of(self.contest_files(), self.elections())
+
     def raw_contest_files(self) -> DataFrame:
         """Wide CSV files that still lack the precinct key, laid out like `contest_files`."""
         return self._read("raw_contest_files").drop("modified_at")
 
     def layers(self) -> DataFrame:
         """GeoJSON files with their years. Native form: `boundary_layers/`, see `native.scan_layers`."""
-        return spread(self._read("boundary_layers"), "file_path")
+        layers = self._read("boundary_layers")
+        all_whole = layers.where("lines_before > 0").isEmpty()
+        return spread(layers.drop("lines_before") if all_whole else layers, "file_path")
 
     def turnout_sheet(self) -> DataFrame:
         """The merged turnout sheet. Native form: `turnout_sheet.csv`."""
@@ -138,7 +153,7 @@ class Archive:
         """`contest_files` as a stream. A folder is watched, and a packed table replayed through `inbox`."""
         if self._is_packed("contest_files"):
             return replay(self._read("contest_files"), "modified_at", inbox)
-        return watch_text_files(self.spark, f"{self.root}/contest_files")
+        return watch_files(self.spark, f"{self.root}/contest_files")
 
     def arriving_reports(self, inbox: str) -> DataFrame:
         """`reports` as a stream. A folder is watched, and a packed table replayed through `inbox`."""

@@ -1,6 +1,8 @@
 """Listing a folder and keeping small notes in it, on any file system that Spark is configured for."""
 
+import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,11 @@ class Folder:
         """The folder's full name, scheme included."""
         return self._root.toString()
 
+    @property
+    def uri(self) -> str:
+        """The folder as PyArrow's file systems name it, which is how tasks reach it."""
+        return quote(re.sub(r"\As3[an]:", "s3:", self.location), safe=":/@")
+
     @property
     def plain_path(self) -> str:
         """The folder's absolute path, without scheme or host."""

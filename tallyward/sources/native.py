@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward import schemas
+from tallyward.functions.csv_text import text_lines
+from tallyward.operators.common.relational import lookup
 from tallyward.sources.folders import Folder
-from tallyward.sources.large_files import scan_feature_lines
+from tallyward.sources.loose_files import ANY_FILE_AGE, list_files, read_in_parts, read_whole
 from tallyward.sources.tables import no_rows
-from tallyward.sources.text_files import ANY_FILE_AGE, scan_text_files
 
 LAYER_YEARS_FILE = "vintages.csv"
 PAGE_LABELS_FILE = "labels.csv"
@@ -22,26 +23,30 @@ def scan_layers(spark: SparkSession, root: str) -> DataFrame:
     """Every GeoJSON file under `root`, with its years if `vintages.csv` there lists it.
 
     A listed file that is missing has no text, and so counts as unreadable. A `.geojsonl` file has one
-    feature per line and may be of any size.
+    feature per line and may be of any size: it comes in parts, each wrapped as a FeatureCollection.
     """
     if Folder(spark, root).has(LAYER_YEARS_FILE):
         years = scan_list(spark, f"{root}/{LAYER_YEARS_FILE}", schemas.LAYER_YEARS)
     else:
         years = no_rows(spark, schemas.LAYER_YEARS)
-    files = scan_text_files(spark, root, "*json").withColumn("source_path", F.col("file_path"))
-    if (parts := scan_feature_lines(spark, root, "*.geojsonl")) is not None:
-        files = files.union(parts)
-    return files.join(years.withColumnRenamed("file_path", "source_path"), "source_path", "full").selectExpr(
-        "coalesce(file_path, source_path) as file_path", "valid_from_year", "valid_to_year", "file_text"
+    listing = list_files(spark, root)
+    features = F.array_join(text_lines("file_text"), ",")
+    collection = F.concat(F.lit('{"type":"FeatureCollection","features":['), features, F.lit("]}"))
+    parts = read_in_parts(listing.where(F.col("stored_path").endswith(schemas.FEATURE_LINES_EXTENSION)))
+    files = read_whole(listing.where("stored_path like '%json'")).unionByName(
+        parts.select("file_path", collection.alias("file_text"), "lines_before"), allowMissingColumns=True
     )
+    missing = years.join(listing.selectExpr("stored_path as file_path"), "file_path", "left_anti")
+    found = lookup(files, years, ["file_path"]).select(*years.columns, "file_text", "lines_before")
+    return found.unionByName(missing, allowMissingColumns=True)
 
 
 def scan_pages(spark: SparkSession, root: str) -> DataFrame:
     """The elections that `labels.csv` in `root` lists, each with the page `<election_key>.html` if any."""
     labels = scan_list(spark, f"{root}/{PAGE_LABELS_FILE}", schemas.PAGE_LABELS)
     key = F.regexp_replace("file_path", r"\.html\z", "").alias("election_key")
-    pages = scan_text_files(spark, root, "*.html").select(key, F.col("file_text").alias("html"))
-    return labels.join(pages, "election_key", "left")
+    pages = read_whole(list_files(spark, root).where("stored_path like '%.html'"))
+    return labels.join(pages.select(key, F.col("file_text").alias("html")), "election_key", "left")
 
 
 def scan_turnout_csv(spark: SparkSession, path: str) -> DataFrame:

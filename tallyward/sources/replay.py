@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.sources.folders import Folder
-from tallyward.sources.text_files import ANY_FILE_AGE
+from tallyward.sources.loose_files import ANY_FILE_AGE
 
 DELIVERIES = 3
 
@@ -32,6 +32,7 @@ def replay(recorded: DataFrame, arrived_at: str, inbox: str, deliveries: int = D
             recorded.where(delivery == number).write.parquet(f"{inbox}/rows/{number}", mode="append")
 
     options = {"schema": recorded.schema, "recursiveFileLookup": True}
-    files = spark.read.load(f"{inbox}/rows", "parquet", **options).inputFiles()
-    pace = {"maxFilesPerTrigger": ceil(len(files) / deliveries), "maxFileAge": ANY_FILE_AGE}
+    written = spark.read.load(f"{inbox}/rows", "parquet", **options)
+    files = written.select("_metadata.file_path").distinct().count()
+    pace = {"maxFilesPerTrigger": ceil(max(files, 1) / deliveries), "maxFileAge": ANY_FILE_AGE}
     return spark.readStream.load(f"{inbox}/rows", "parquet", **options, **pace)

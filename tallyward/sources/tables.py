@@ -65,6 +65,21 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return self.scan(self.version.folders, self.version.schema)
 
+    def as_sql(self) -> str:
+        """A query of a partitioned table for whatever is committed when it runs. Other folders are pruned."""
+        if not self.version.folders:
+            # Spark cannot query a path without a file that has the columns.
+            empty = f"{self.path}/data/write_id=empty/{self.partition_by}=0"
+            self.read().drop(self.partition_by).write.parquet(empty, mode="ignore")
+        root = self._folder.location.replace("`", "``")
+        columns = ", ".join(f"cast({name} as {kind}) as {name}" for name, kind in self.read().dtypes)
+        committed = "from_json(max_by(value, _metadata.file_name), 'folders array<string>').folders"
+        partition = f"'/{self.partition_by}=' || coalesce(string({self.partition_by}), '{_NULL_PARTITION}')"
+        return f"""
+            select {columns} from parquet.`{root}/data`
+            where array_contains((select {committed} from text.`{root}/versions`),
+                                 'write_id=' || write_id || {partition})"""
+
     def replace(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
         self.commit(self.stage(rows), rows.schema, **progress)

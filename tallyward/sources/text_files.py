@@ -1,17 +1,15 @@
-"""Folder trees of text files, read as a row per file and written from rows."""
+"""Writing rows as a folder tree of files with given names."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.common.relational import fan_out
@@ -20,66 +18,6 @@ from tallyward.sources.folders import Folder
 Frame = tuple[str, str, str]
 NO_FRAME = ("", "", "")
 
-# A stream takes a file however long before the newest one it was last modified.
-ANY_FILE_AGE = "36500d"
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def scan_text_files(
-    spark: SparkSession, root: str, pattern: str = "*", at_most_bytes: int | None = None
-) -> DataFrame:
-    """file_path (relative to `root`), modified_at and file_text of every file whose name fits `pattern`."""
-    found = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    file_path = _relative_path(spark, root)
-    # Spark lists zero-byte files but does not scan them, and an audit has to account for those too.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    paths = listed.select(_path_of("uri")).select(file_path)
-    empty = paths.join(found.select(file_path), "file_path", "left_anti")
-    wanted = found if at_most_bytes is None else found.where(F.col("length") <= at_most_bytes)
-    return _as_text(wanted, file_path).unionByName(
-        empty.withColumn("file_text", F.lit("")), allowMissingColumns=True
-    )
-
-
-def scan_lines(spark: SparkSession, root: str, pattern: str = "*", above_bytes: int = 0) -> DataFrame:
-    """file_path, modified_at and each non-empty `line` of the files, ordered by split_start and `place`."""
-    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return (
-        lines.where((F.col("_metadata.file_size") > above_bytes) & (F.col("value") != ""))
-        .select("value", "_metadata", _path_of("_metadata.file_path"))
-        .select(
-            _relative_path(spark, root),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("place"),
-            F.make_valid_utf8("value").alias("line"),
-        )
-    )
-
-
-def watch_text_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of non-empty files that arrive under `root`, with the columns of `scan_text_files`."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    arriving = spark.readStream.load(
-        root, "binaryFile", _BINARY_FILES, recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **limit
-    )
-    return _as_text(arriving, _relative_path(spark, root))
-
-
-def _path_of(uri: str) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path")
-
-
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    absolute = F.regexp_replace("path", r"\A[^:/]+:(?://[^/]*)?", "")
-    return F.substr(absolute, F.lit(len(Folder(spark, root).plain_path.rstrip("/")) + 2)).alias("file_path")
-
-
-def _as_text(found: DataFrame, file_path: Column) -> DataFrame:
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return found.select(file_path, F.col("modificationTime").alias("modified_at"), text.alias("file_text"))
-
 
 def stays_inside(file_path: Column | str) -> Column:
     """Whether a relative path names a file below its root: no part is empty, `.`, `..` or no file name."""
@@ -98,7 +36,7 @@ def write_text_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME) -> i
     folder = Folder(pieces.sparkSession, root)
     if folder.names_in("."):
         raise FileExistsError(f"{root} already holds files")
-    uri = quote(re.sub(r"\As3[an]:", "s3:", folder.location), safe=":/@")
+    uri = folder.uri
     opening, separator, closing = (part.encode() for part in frame)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

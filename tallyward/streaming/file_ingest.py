@@ -6,6 +6,7 @@ from tallyward import schemas
 from tallyward.operators.ingest.delivery import Delivery
 from tallyward.runtime import materialize, together
 from tallyward.sources.database import Database
+from tallyward.sources.loose_files import read_in_parts
 from tallyward.streaming.job import StreamJob
 
 _ROWS = "file_path string, record_no bigint," + schemas.RESULTS.partition(",")[2]
@@ -15,7 +16,7 @@ _QUARANTINE = "file_path string, record_no bigint, option_name string, reason st
 class FileIngest(StreamJob):
     """Appends each arriving file's rows once, under the rules of the batch load, and quarantines the rest.
 
-    It takes any stream with file_path and file_text, such as `Archive.arriving_contest_files`.
+    It takes a stream of files with file_path and file_text, or one from `watch_files` that only lists them.
     """
 
     name = "file_ingest"
@@ -27,7 +28,8 @@ class FileIngest(StreamJob):
         self.quarantine = self._table("quarantine", _QUARANTINE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = Delivery.of(batch, self._elections)
+        files = batch if "file_text" in batch.columns else read_in_parts(batch)
+        delivery = Delivery.of(files, self._elections)
         together(
             self.database.spark,
             lambda: self.quarantine.apply(delivery.quarantine(), batch_id),

@@ -12,7 +12,7 @@ from unittest.mock import Mock
 import pytest
 
 from tallyward.loads import boundaries as loads
-from tallyward.operators.ingest.boundary_load import LayerDelivery
+from tallyward.operators.ingest.boundary_load import LayerDelivery, LoadRules
 from tallyward.plans import boundary_checks, boundary_loads
 from tallyward.plans.boundary_checks_sql import FEATURES
 from tallyward.sources.archive import Archive
@@ -111,12 +111,13 @@ def test_shape_audit(spark, archive):
 
 
 def test_numbers_in_properties_read_as_written_and_odd_features_spoil_nothing(spark, build):
-    properties = '{"ID" : 1.50, "b": -0, "a": 1E3, "c": ": 2.0", "d": "\\": 3", "e": true}'
+    properties = '{"ID" : 1.50, "b": -0, "a": 1E3, "c": ": 2.0", "d": "\\": 3", "e": true, "f": {"b":1}}'
     text = f'{{"features": [{{"properties": {properties}}}, 5, null]}}'
     profile = boundary_checks.profile_boundary_layers(
         spark, build(boundary_layers=[("a.geojson", 2020, None, text)])
     )
-    assert tuples(profile) == [("a.geojson", None, 3, 'ID=1.50; a=1E3; b=-0; c=: 2.0; d=": 3; e=true')]
+    listed = 'ID=1.50; a=1E3; b=-0; c=: 2.0; d=": 3; e=true; f={"b":1}'
+    assert tuples(profile) == [("a.geojson", None, 3, listed)]
 
 
 def squares(year, *ids):
@@ -153,7 +154,7 @@ def test_first_load_repairs_ids_in_file_order_and_a_reload_renumbers(spark, buil
 def test_ids_of_mixed_length_are_padded_only_on_request(spark, build):
     layers = Archive(spark, build(boundary_layers=[squares(2014, "1001", "10001", "10002", "A1")])).layers()
     for always_pad, first_id in ((False, "1001"), (True, "01001")):
-        loaded = ids_of(LayerDelivery.of(layers, always_pad).new_rows(1))
+        loaded = ids_of(LayerDelivery.of(layers, LoadRules(always_pad)).new_rows(1))
         assert [row[1] for row in loaded] == [first_id, "10001", "10002", "A1"]
 
 

@@ -73,11 +73,15 @@ CASES = {
         json_text.is_json,
         {"{}": True, " [1] ": True, **dict.fromkeys(["", "{", "{} x", "{},{}", "{}] x", None], False)},
     ),
+    "strict json strings": (
+        json_text.is_json,
+        {'{"a":\n"it\'s\\n"}': True, '{"a": "line\nbreak"}': False, '["\t"]': False, "{'a': 1}": False},
+    ),
     "quoted coordinates": (
-        lambda value: json_text.quote_number_list(value, "xy"),
+        lambda value: F.replace(json_text.quote_number_list(value, "xy"), F.lit(json_text.MARK), F.lit("~")),
         {
-            '{"xy": [[1, 2],\n[3e1, -4]], "a": 1}': '{"xy": "[[1, 2],\n[3e1, -4]]", "a": 1}',
-            '[{"xy":[]}]': '[{"xy":"[]"}]',
+            '{"xy": [[1, 2],\n[3e1, -4]], "a": 1}': '{"xy": "~[[1, 2],\n[3e1, -4]]", "a": 1}',
+            '[{"xy":[]}]': '[{"xy":"~[]"}]',
             '{"xy": [[1], "a"]}': '{"xy": [[1], "a"]}',
             '{"xy": [[1], null]}': '{"xy": [[1], null]}',
         },

@@ -1,56 +1,104 @@
-"""Files that many tasks have to share load like small ones. All contents are made up."""
+"""A file that many tasks share is judged as one file. All contents, damaged ones included, are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from tallyward.operators.ingest.delivery import Delivery
-from tallyward.operators.ingest.layers import identified_features
-from tallyward.sources import large_files
+from tallyward.jobs import find_jobs
+from tallyward.sources import loose_files
 from tallyward.sources.archive import Archive
-from tests.support.archives import assert_same_rows, tuples, write_files
+from tests.support.archives import assert_same_rows, evening, tuples, write_archive, write_files
 from tests.support.geometry import box, feature
-from tests.support.jobs import settings
+from tests.support.jobs import run_selected
 
-HEADER = 'precinct_id,"Bo, Jr.",Émile'
-RECORDS = [f"{number:05d},{number},7" for number in range(250)]
+JOBS = find_jobs()
+RECORDS = [f"{number:05d},{number},7" for number in range(60)]
+RAW_RECORDS = [f"x{number},{number // 9},{number},5" for number in range(60)]
 
+CONTEST_FILES = {
+    "output/7/1.50% +.csv": "\ufeff\r\n" + "\r\n\r\n".join(['precinct_id,"Bo, Jr.",Émile', *RECORDS]),
+    "output/7/2.csv": "\n".join(["precinct_id,Yes,No", *RECORDS, "1,2,3,4", "2,99999999999,n/a", *RECORDS]),
+    "output/7/3.csv": "",
+    "output/7/4.csv": "\n" * 300,
+    "output/7/5.csv": "\n" * 200 + "precinct_id,Yes" + "\n" * 200,
+    "output/7/6.csv": "\n" * 200 + f"precinct_id,{'Long' * 80}" + "\n" * 200 + "\ufeff1,2\n" * 40,
+}
+RAW_FILES = {
+    "output/7/11.csv": "\n".join(["ward,precinct,Yes", *RAW_RECORDS]),
+    "output/7/12.csv": "\n".join(["id,ward,precinct,Yes", *RAW_RECORDS, ",Total,,300"]),
+    "output/7/13.csv": "\n".join(["id,ward,precinct,Yes", *(f"{'x' * 70},1,{n},5" for n in range(8))]),
+}
 
-@pytest.fixture
-def large(spark, tmp_path, monkeypatch):
-    """An archive in which a kilobyte counts as large."""
-    monkeypatch.setattr(large_files, "LARGEST_WHOLE_FILE", 1000)
-    monkeypatch.setattr(large_files, "RECORDS_PER_PART", 100)
-    monkeypatch.setattr(large_files, "FEATURES_PER_PART", 4)
-    features = [json.dumps(feature({"ID": 1001 + number}, box(number, 0))) for number in range(45)]
+
+def lines(*properties):
+    return [json.dumps(feature(about, box(x, 0))) for x, about in enumerate(properties)]
+
+
+LAYERS = {
+    "mostly short.geojsonl": lines(*({"ID": key} for key in [*range(1001, 1008), 10001, 10002, 10003, 1001])),
+    "mostly long.geojsonl": lines(*({"ID": key} for key in [2001, 2002, *range(20001, 20004), 0])),
+    "one word.geojsonl": lines({"ID": 3001}, {"ID": 3002}, {"ID": "park"}, {"ID": ""}),
+    "late.geojsonl": lines({"ID": 1}, {"ID": 2, "ward": 4}, {"precinct": 5}, {"ward": 4, "precinct": 6}),
+    "no field.geojsonl": lines({"a": 1}, {"b": 2}),
+    "cut off.geojsonl": [*lines({"ID": 1}, {"ID": 2}), '{"properties'],
+    "empty.geojsonl": [],
+}
+THAT_READ_FILES = """
+    classify_contest_files contest_header_inventory lossy_cell_audit delivery_quarantine catalog_delivery_gaps
+    raw_file_key_report key_contest_files load_election_results stream_contest_files build_election_database
+    profile_boundary_layers audit_boundary_keys boundary_id_lengths duplicate_boundary_ids
+    top_duplicate_features load_precinct_boundaries standardize_boundary_layers""".split()
+
+
+@pytest.fixture(scope="module")
+def loose(tmp_path_factory):
+    """An archive of loose files that are read a hundred bytes at a time."""
+    years = ["file_path,valid_from_year,valid_to_year", *(f"{name},2022," for name in LAYERS)]
     files = {
-        "election_catalog.json": '{"7": {}}',
-        "contest_files/output/7/1.50% +.csv": "\ufeff\r\n" + "\r\n\r\n".join([HEADER, *RECORDS]),
-        "contest_files/output/7/2.csv": "precinct_id,Yes\n00001,4",
-        "contest_files/output/7/3.csv": "",
-        "boundary_layers/vintages.csv": "file_path,valid_from_year,valid_to_year\nstate.geojsonl,2022,\n",
-        "boundary_layers/state.geojsonl": "\n".join(features),
+        "election_catalog.json": '{"7": {"year": 2022}}',
+        **{f"contest_files/{name}": text for name, text in CONTEST_FILES.items()},
+        **{f"raw_contest_files/{name}": text for name, text in RAW_FILES.items()},
+        **{f"boundary_layers/{name}": "\n\n".join(features) for name, features in LAYERS.items()},
+        "boundary_layers/vintages.csv": "\n".join(years),
     }
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        yield Archive(spark, write_files(tmp_path, files))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loose_files, "PART_BYTES", 100)
+        yield write_files(tmp_path_factory.mktemp("loose"), files)
+
+
+@pytest.fixture(scope="module")
+def both_ways(request, spark, loose, tmp_path_factory):
+    packed = write_archive(
+        tmp_path_factory.mktemp("packed"),
+        None,
+        election_catalog=[("7", '{"year": 2022}')],
+        contest_files=[(name, evening(0), text) for name, text in CONTEST_FILES.items()],
+        raw_contest_files=RAW_FILES.items(),
+        boundary_layers=[
+            (name, 2022, None, f'{{"type": "FeatureCollection", "features": [{",".join(features)}]}}')
+            for name, features in LAYERS.items()
+        ],
+    )
+    Path(loose, "election_results.parquet").write_bytes(Path(packed, "election_results.parquet").read_bytes())
+    return run_selected(
+        request, spark, lambda name: [tuples(JOBS[name](spark, root)) for root in (loose, packed)]
+    )
 
 
-def test_the_parts_of_a_csv_file_hold_its_header_and_its_lines_in_order(large):
-    *parts, small, empty = sorted(tuples(large.contest_files().select("file_path", "file_text")))
-    assert (small[0], empty) == ("output/7/2.csv", ("output/7/3.csv", ""))
-    assert [path for path, _ in parts] == [f"output/7/1.50% +.00000{part}.csv" for part in range(3)]
-    assert {text.split("\n")[0] for _, text in parts} == {HEADER}
-    assert [line for _, text in parts for line in text.split("\n")[1:]] == RECORDS
+@pytest.mark.parametrize("name", THAT_READ_FILES)
+def test_files_read_in_parts_give_the_rows_of_whole_files(both_ways, name):
+    in_parts, whole = both_ways[name].result()
+    assert whole
+    assert_same_rows(in_parts, whole)
 
 
-def test_the_parts_of_a_csv_file_load_as_one_contest(large):
-    rows = Delivery.of(large.contest_files(), large.elections()).rows()
-    expected = [(1, "Bo, Jr.", sum(range(250))), (1, "Émile", 7 * 250), (2, "Yes", 4)]
-    assert_same_rows(rows.groupBy("contest_id", "option_name").sum("option_votes"), expected)
+@pytest.mark.parametrize("name", ["key_contest_files"])
+def test_a_total_line_in_the_last_part_fails_the_whole_file(both_ways, name):
+    in_parts, _ = both_ways[name].result()
+    assert [status for _, status, _ in sorted(in_parts)] == ["keyed", "bad_record", "keyed"]
 
 
-def test_a_layer_with_a_feature_per_line_keeps_its_years_and_order(large):
-    features = identified_features(large.layers())
-    found = sorted(tuples(features.select("file_path", "feature_position", "valid_from_year", "raw_id")))
-    assert [row[2:] for row in found] == [(2022, str(1001 + number)) for number in range(45)]
-    assert len({row[0] for row in found}) == 12
+def test_parts_keep_their_files_path(spark, loose):
+    parts = dict(Archive(spark, loose).contest_files().groupBy("file_path").count().collect())
+    assert parts.keys() == CONTEST_FILES.keys() and parts["output/7/2.csv"] > 10

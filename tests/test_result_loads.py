@@ -8,7 +8,7 @@ from tallyward.loads import boundaries as boundary_loads
 from tallyward.loads import results as loads
 from tallyward.operators.ingest.contest_files import BLOCK_RECORDS
 from tallyward.operators.ingest.delivery import Delivery
-from tallyward.operators.ingest.keying import key_files
+from tallyward.operators.ingest.keying import key_files, whole_texts
 from tallyward.plans import boundary_loads as boundary_jobs
 from tallyward.plans import catalog, deliveries, deliveries_sql, full_build, result_loads, result_loads_sql
 from tallyward.plans.common_sql import boundary_in_force
@@ -98,31 +98,45 @@ def test_ids_have_no_gaps_across_the_blocks_of_a_long_file(spark, build):
 def test_a_resumed_load_equals_an_unbroken_one(spark, build, out, monkeypatch):
     archive = build(election_catalog=CATALOG, contest_files=files(e1_1=LEVY, e2_1=LEVY, e3_1=LEVY))
     delivery = delivery_of(spark, archive)
-    assert loads.load_next_batch(Database(spark, out), delivery, batches=3)
+    assert loads.load_next_batch(Database(spark, out), delivery, batch_bytes=1)
     committed = Database(spark, out).results.version
     assert (committed.progress["last_election_id"], committed.progress["next_result_id"]) == (1, 3)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "commit", fail)
-        loads.load_next_batch(Database(spark, out), delivery, batches=3)
+        loads.load_next_batch(Database(spark, out), delivery, batch_bytes=1)
     assert Database(spark, out).results.read().count() == 2
 
     result_loads.resume_results_load(spark, archive, out)
     finished = Database(spark, out).results
     assert_same_rows(finished.read(), query(archive, result_loads_sql.LOAD_ELECTION_RESULTS))
     assert set(committed.folders) < set(finished.version.folders) and len(finished.unused_folders()) == 1
-    assert not loads.load_next_batch(Database(spark, out), delivery, batches=3)
+    assert not loads.load_next_batch(Database(spark, out), delivery, batch_bytes=1)
     assert Database(spark, out).results.version == finished.version
 
 
-def test_a_load_is_not_resumed_with_other_files(spark, build, out):
-    before, after = (
-        delivery_of(spark, build(election_catalog=CATALOG, contest_files=texts))
-        for texts in (files(), files(e1_1=LEVY))
-    )
-    loads.load_next_batch(Database(spark, out), before, batches=2)
+@pytest.mark.parametrize(
+    "changed",
+    [
+        {"contest_files": files(e1_1=LEVY)},
+        {"contest_files": files(e1_1=LEVY, e2_1=LEVY.replace(",5,", ",9,"))},
+        {"contest_files": files(e1_1=LEVY, e2_1=LEVY.replace("No", "NO"))},
+        {"election_catalog": [(key, entry.replace("2021", "2031")) for key, entry in CATALOG]},
+    ],
+    ids=["file", "count", "header", "year"],
+)
+def test_a_load_is_not_resumed_with_another_delivery(spark, build, out, changed):
+    tables = {"election_catalog": CATALOG, "contest_files": files(e1_1=LEVY, e2_1=LEVY)}
+    assert loads.load_next_batch(Database(spark, out), delivery_of(spark, build(**tables)))
     with pytest.raises(ValidationError, match="other files"):
-        loads.load_next_batch(Database(spark, out), after, batches=2)
+        result_loads.resume_results_load(spark, build(**tables | changed), out)
+
+
+@pytest.mark.parametrize(("batch_bytes", "later_ends"), [(10**9, [3]), (20, [2, 3])])
+def test_batches_follow_the_size_of_the_delivery(spark, build, out, batch_bytes, later_ends):
+    archive = build(election_catalog=CATALOG, contest_files=files(e1_1=LEVY, e2_1=LEVY, e3_1=LEVY))
+    loads.load_next_batch(Database(spark, out), delivery_of(spark, archive), batch_bytes)
+    assert Database(spark, out).results.progress["batch_ends"] == later_ends
 
 
 def test_a_file_with_thousands_of_columns_is_audited_like_any_other(spark, build):
@@ -205,8 +219,8 @@ def test_keyed_files_are_written_under_a_new_root(spark, build, out):
         database.table("keying_failures").read(),
         [("output/1/2.csv", "no_key_columns"), ("../escape.csv", "unsafe_path")],
     )
-    loose = key_files(Archive(spark, archive).raw_contest_files(), drop_any_id=True).where("status = 'keyed'")
-    assert loose.first().keyed_text == "ward,precinct,precinct_id\n1,2,01002\n"
+    loose = whole_texts(key_files(Archive(spark, archive).raw_contest_files(), drop_any_id=True))
+    assert loose.where("status = 'keyed'").first().keyed_text == "ward,precinct,precinct_id\n1,2,01002\n"
 
 
 def test_a_very_wide_file_loses_only_its_bad_records_and_cells(spark, build):
