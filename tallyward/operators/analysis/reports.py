@@ -107,14 +107,11 @@ def precinct_activity(reports: DataFrame) -> DataFrame:
 
 
 def report_totals(usable: DataFrame) -> DataFrame:
-    """Each distinct report's summed `votes` and its `ballots`; either is null if it has no such count."""
+    """Each report's summed `votes` and its `ballots`; either is null if it has no such count."""
     ballots = F.expr(f"get(filter(counts, c -> c.option_name = '{BALLOTS}'), 0).option_votes")
     votes = "if(size(counts) > 0, precinct_votes, null) as votes"
-    return (
-        with_vote_counts(usable.withColumn("ballots", ballots))
-        .selectExpr(*CONTEST_PRECINCT, *REPORT_ORDER, votes, "ballots")
-        .transform(drop_copies, "report_id")
-    )
+    voted = with_vote_counts(usable.withColumn("ballots", ballots))
+    return voted.selectExpr(*CONTEST_PRECINCT, *REPORT_ORDER, votes, "ballots")
 
 
 def _new_and_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:

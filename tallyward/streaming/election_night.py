@@ -1,9 +1,12 @@
 """Live tables of election night. Their results do not depend on arrival order, redelivery or batch sizes.
 
 Spark's state store decides what is new in each batch: a first delivery, or a report that supersedes its
-precinct's last one. Tables that depend on it are then corrected for just the precincts that changed.
+precinct's last one. It also recalls a precinct's earlier reports for the jobs that compare with those. Tables
+are then corrected for just the precincts that changed.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,13 +19,13 @@ from tallyward.operators.ingest.contest_files import attach_contest_name, attach
 from tallyward.runtime import materialize
 from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, ELECTION_PRECINCT
 from tallyward.sources.database import Database
+from tallyward.streaming.history import with_history
 from tallyward.streaming.job import StreamJob
 from tallyward.streaming.live_table import LiveTable, StagedBatch, replaced_by, summed_by
 
 _CONTEST = "election_id bigint, contest_id bigint"
 _PRECINCT = f"{_CONTEST}, precinct_id string"
-_SENT = f"{_PRECINCT}, reported_at timestamp, report_id bigint"
-_REPORT = f"{_SENT}, counts {schemas.REPORT_COUNTS}"
+_REPORT = f"{_PRECINCT}, reported_at timestamp, report_id bigint, counts {schemas.REPORT_COUNTS}"
 
 
 class ReportJob(StreamJob):
@@ -54,6 +57,33 @@ class _LatestReportJob(ReportJob):
         return reports.latest_reports(reports.usable_reports(arrivals))
 
 
+class _HistoryJob(StreamJob):
+    """Compares new reports with their precincts' earlier ones. `log` holds those of crowded precincts."""
+
+    def __init__(self, database: Database) -> None:
+        super().__init__(database)
+        self.log = self._table("crowded_precincts", _REPORT)
+
+    def changes(self, arrivals: DataFrame) -> DataFrame:
+        return with_history(drop_copies(reports.usable_reports(arrivals).drop("received_at"), "report_id"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Even a repeated batch has to be run, or Spark would not commit its state.
+        rows = materialize(batch)
+        if not self.log.holds(batch_id):
+            new, recalled, crowded = (
+                rows.where(kind).drop("is_new", "is_crowded")
+                for kind in ("is_new", "not is_new", "is_crowded")
+            )
+            logged = self.log.read(only=crowded.select(*ELECTION_PRECINCT))
+            self.revise(new, recalled.unionByName(logged), batch_id)
+            self.log.commit(self.log.stage(crowded, batch_id))
+
+    @abstractmethod
+    def revise(self, new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        """Correct the job's tables for the `new` reports."""
+
+
 class LatestReports(_LatestReportJob):
     """Each precinct's current counts. Reports that cannot be placed go to `quarantine`."""
 
@@ -71,7 +101,7 @@ class LatestReports(_LatestReportJob):
         return self.log.read().selectExpr(*CONTEST_PRECINCT, "inline(counts)", "report_id", "reported_at")
 
 
-class LiveTotals(_LatestReportJob):
+class LiveTotals(_HistoryJob):
     """The scoreboard. A new report adds its votes and withdraws those of the report that it supersedes."""
 
     name = "live_totals"
@@ -81,10 +111,9 @@ class LiveTotals(_LatestReportJob):
         schema = f"{_CONTEST}, option_name string, votes bigint, precincts bigint"
         self._totals = self._table("totals", schema, summed_by(CONTEST_OPTION))
 
-    def publish(self, batch: StagedBatch) -> None:
-        superseded = self.log.read(only=batch.rows.select(*CONTEST_PRECINCT))
-        net = reports.contributions(batch.rows, 1).union(reports.contributions(superseded, -1))
-        self._totals.apply(net, batch.batch_id)
+    def revise(self, new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        before, after = reports.latest_reports(earlier), reports.latest_reports(earlier.unionByName(new))
+        self._totals.apply(reports.contributions(after, 1).union(reports.contributions(before, -1)), batch_id)
 
     def result(self) -> DataFrame:
         return reports.scoreboard(self._totals.read())
@@ -111,54 +140,43 @@ class LiveMap(_LatestReportJob):
         return self._map.read().where("precinct_votes is not null")
 
 
-class LeadChanges(ReportJob):
+class LeadChanges(_HistoryJob):
     """When the lead of each contest changed. A late report revises the timeline of its contest."""
 
     name = "lead_changes"
-    output_mode = "update"
 
     def __init__(self, database: Database) -> None:
         super().__init__(database)
-        self.log = self._table("quarter_hours", f"{_REPORT}, as_of timestamp")
         moves = f"{_CONTEST}, option_name string, as_of timestamp, votes bigint"
         self._moves = self._table("movements", moves, summed_by([*CONTEST_OPTION, "as_of"]))
         changes = "array<struct<as_of timestamp, leader string, previous_leader string, leader_votes bigint>>"
         self._timelines = self._table("timelines", f"{_CONTEST}, changes {changes}", replaced_by(CONTEST))
 
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        return reports.latest_by_quarter_hour(reports.usable_reports(arrivals))
-
-    def publish(self, batch: StagedBatch) -> None:
-        earlier = self.log.read(only=batch.rows.select(*CONTEST_PRECINCT))
-        self._moves.apply(reports.movements(batch.rows, earlier), batch.batch_id)
+    def revise(self, new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        self._moves.apply(reports.movements(*map(reports.latest_by_quarter_hour, (new, earlier))), batch_id)
 
-        leaders = reports.leaders_over_time(self._moves.read(only=batch.rows.select(*CONTEST)))
+        leaders = reports.leaders_over_time(self._moves.read(only=new.select(*CONTEST)))
         change = "if(leader <=> previous_leader, null, struct(as_of, leader, previous_leader, leader_votes))"
         timelines = leaders.groupBy(*CONTEST).agg(F.expr(f"collect_list({change}) as changes"))
-        self._timelines.apply(timelines, batch.batch_id)
+        self._timelines.apply(timelines, batch_id)
 
     def result(self) -> DataFrame:
         return self._timelines.read().selectExpr(*CONTEST, "inline(changes)")
 
 
-class Corrections(ReportJob):
+class Corrections(_HistoryJob):
     """Alerts for counts that went down. A late report takes its place and withdraws alerts it makes wrong."""
 
     name = "corrections"
 
     def __init__(self, database: Database) -> None:
         super().__init__(database)
-        self.log = self._table("history", _REPORT)
         drops = "array<struct<option_name string, previous_votes bigint, option_votes bigint>>"
         schema = f"report_id bigint, {_PRECINCT}, previous_report_id bigint, drops {drops}"
         self._alerts = self._table("alerts", schema, replaced_by(["report_id"]))
 
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        return drop_copies(reports.usable_reports(arrivals), "report_id")
-
-    def publish(self, batch: StagedBatch) -> None:
-        earlier = self.log.read(only=batch.rows.select(*CONTEST_PRECINCT))
-        self._alerts.apply(reports.count_drops(batch.rows, earlier), batch.batch_id)
+    def revise(self, new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        self._alerts.apply(reports.count_drops(new, earlier), batch_id)
 
     def result(self) -> DataFrame:
         drops = self._alerts.read().selectExpr("*", "inline(drops)")
@@ -187,23 +205,18 @@ class ReportingWindows(ReportJob):
         return reports.reporting_windows(self.log.read())
 
 
-class OvervoteAlerts(ReportJob):
+class OvervoteAlerts(_HistoryJob):
     """Alerts for more votes than ballots, each emitted once, when the second of its two reports arrives."""
 
     name = "overvote_alerts"
 
     def __init__(self, database: Database) -> None:
         super().__init__(database)
-        self.log = self._table("totals", f"{_SENT}, votes bigint, ballots bigint")
         schema = f"vote_report_id bigint, turnout_report_id bigint, {_PRECINCT}, votes bigint, ballots bigint"
         self._alerts = self._table("alerts", schema)
 
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        return reports.report_totals(reports.usable_reports(arrivals))
-
-    def publish(self, batch: StagedBatch) -> None:
-        earlier = self.log.read(only=batch.rows.select(*ELECTION_PRECINCT))
-        self._alerts.apply(reports.overvotes(batch.rows, earlier), batch.batch_id)
+    def revise(self, new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        self._alerts.apply(reports.overvotes(*map(reports.report_totals, (new, earlier))), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

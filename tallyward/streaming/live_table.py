@@ -64,9 +64,15 @@ class LiveTable:
         return self._table.progress.get("batch_id", -1) >= batch_id
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally `only` those that match a row of a frame."""
+        """The current rows, optionally `only` those that match a row of a frame without nulls.
+
+        The range of each of its columns is pushed down, so that unrelated files are skipped by their footers.
+        """
         changes = self._table.scan(self._table.version.folders, self._schema)
         if only is not None:
+            spans = only.agg(*[F.array(F.min(name), F.max(name)) for name in only.columns]).first()
+            for name, (least, greatest) in zip(only.columns, spans, strict=True):
+                changes = changes.where(F.col(name).between(least, greatest))
             changes = lookup(changes, only.distinct(), only.columns, "left_semi")
         return self._merge(changes).drop("batch_id")
 

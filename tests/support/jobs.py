@@ -1,6 +1,7 @@
 """Running many jobs side by side, which on small inputs saves minutes, and reading their plans."""
 
 import io
+import json
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from threading import Event
@@ -50,6 +51,30 @@ def losing_shuffle_output(spark, every_seconds: float):
         losing.result()
 
 
+@contextmanager
+def logging_events(spark, folder):
+    """Write Spark's event log to `folder` for a while; `logged_events` reads it afterwards."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().addToEventLogQueue(log)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(log)
+        log.stop()
+
+
+def logged_events(folder, kind: str):
+    with open(folder / "events") as lines:
+        yield from (json.loads(line) for line in lines if f'{kind}"' in line[:100])
+
+
 def plan_of(rows) -> str:
     """The physical plan of a DataFrame, as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -3,19 +3,23 @@
 import json
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyward import schemas
 from tallyward.operators.analysis import reports
+from tallyward.operators.common.groups import HOT_ROWS_SETTING
 from tallyward.plans import live, live_sql
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
 from tallyward.streaming import election_night
 from tallyward.streaming.live_table import LiveTable, replaced_by, summed_by
-from tests.support.archives import assert_same_rows, evening, query, read, tuples, write_files
-from tests.support.jobs import run_selected
+from tests.support.archives import arrow_table, assert_same_rows, evening, query, read, tuples, write_files
+from tests.support.jobs import logged_events, logging_events, run_selected
 
 JOBS = {
     "stream_latest_reports": election_night.LatestReports,
@@ -83,6 +87,57 @@ def test_reports_that_cannot_be_placed_are_quarantined(archive, after_a_rough_ni
     assert_same_rows(job.quarantine.read().select("report_id", "reason").distinct(), query(archive, unusable))
 
 
+WITH_HISTORY = [name for name, job in JOBS.items() if hasattr(job, "revise")]
+BATCHES = 5
+
+
+@pytest.fixture(scope="module")
+def with_crowded_precincts(request, spark, archive):
+    spark.conf.set(HOT_ROWS_SETTING, "4")
+    try:
+        return run_selected(request, spark, lambda name: getattr(live, name)(spark, archive).toArrow())
+    finally:
+        spark.conf.unset(HOT_ROWS_SETTING)
+
+
+@pytest.mark.parametrize("name", WITH_HISTORY)
+def test_precincts_that_outgrow_the_state_store_give_the_same_rows(archive, with_crowded_precincts, name):
+    assert_same_rows(with_crowded_precincts[name].result(), query(archive, getattr(live_sql, name.upper())))
+
+
+@pytest.fixture(scope="module")
+def rows_read(request, spark, tmp_path_factory):
+    """Per job, the rows that each of some equal batches reads. No batch shares a contest or a precinct."""
+    root = tmp_path_factory.mktemp("batches")
+    (root / "inbox").mkdir()
+    for batch in range(BATCHES):
+        rows = [(50 * batch + n, 9, batch, f"{batch}-{n}", *[evening(n)] * 2, [("A", n)]) for n in range(50)]
+        pq.write_table(arrow_table("precinct_reports", rows), root / "inbox" / f"{batch:02d}.parquet")
+        os.utime(root / "inbox" / f"{batch:02d}.parquet", (2e9 + batch,) * 2)
+
+    def run(name):
+        reader = spark.readStream.schema(schemas.PRECINCT_REPORTS).option("maxFilesPerTrigger", 1)
+        arrivals = reader.parquet(f"{root}/inbox")
+        (running,) = JOBS[name](Database(spark, root / name)).start(arrivals, availableNow=True)
+        running.awaitTermination()
+        return running.id
+
+    with logging_events(spark, root):
+        ids = run_selected(request, spark, run)
+    batch_of, counts = {}, Counter()
+    for job in logged_events(root, "JobStart"):
+        batch = tuple(map(job["Properties"].get, ["sql.streaming.queryId", "streaming.sql.batchId"]))
+        batch_of.update(dict.fromkeys(job["Stage IDs"], batch))
+    for task in logged_events(root, "TaskEnd"):
+        counts[batch_of[task["Stage ID"]]] += task["Task Metrics"]["Input Metrics"]["Records Read"]
+    return {name: [counts[ids[name].result(), str(batch)] for batch in range(BATCHES)] for name in ids}
+
+
+@pytest.mark.parametrize("name", WITH_HISTORY)
+def test_a_batch_does_not_read_unrelated_history(rows_read, name):
+    assert rows_read[name][0] >= 50 and len(set(rows_read[name][1:])) == 1
+
+
 def test_a_report_with_thousands_of_repeated_names_is_summed_by_name(spark, build):
     votes = [(f"Write-in {n % 2000}", n) for n in range(5000)] + [(None, 1), ("Uncounted", None), None]
     archive = build(precinct_reports=[(1, 9, 1, "01001", evening(0), evening(1), votes)])
