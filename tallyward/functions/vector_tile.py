@@ -1,14 +1,14 @@
-"""The bytes of a Mapbox Vector Tile, version 2.1: a feature's geometry, and a layer of features."""
-
-import json
-import struct
-from collections.abc import Sequence
+"""Column functions for the bytes of a Mapbox Vector Tile, version 2.1. Each works on whole batches."""
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyward.functions.arrow_arrays import as_complex, split_like
+from tallyward.functions.arrow_arrays import as_complex, as_points, cross, nest, unnest
+from tallyward.functions.shapes import RING_TYPE
 
 # A tile's side in its own units, and how far outlines reach past its edges so that strokes join up.
 EXTENT = 4096
@@ -23,128 +23,175 @@ _LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT, _LAYER_VER
 _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 2, 3, 4
 _VALUE_STRING, _VALUE_DOUBLE = 1, 3
 
-Point = tuple[float, float]
+_ROUNDING = 1e-6
+
+
+def clip_to_tile(web_polygon: Column | str, tile: Column) -> Column:
+    """The part of a polygon in a (zoom, x, y) tile and its margin, or null if nothing of it is there.
+
+    Coordinates are those of the web map, from 0 to 1. The returned rings need not repeat their first point.
+    """
+
+    @F.arrow_udf(f"array<{RING_TYPE}>")
+    def clip(polygons: pa.Array, tiles: pa.Array) -> pa.Array:
+        rings, polygon = unnest(polygons)
+        corners, ring = unnest(rings)
+        scale, origin = (of_tile[polygon] for of_tile in _tile_frames(tiles))
+        points = as_complex(corners) * scale[ring] - origin[ring] - EXTENT / 2 * (1 + 1j)
+        # A quarter turn brings each side of the tile to the east in turn.
+        for _ in range(4):
+            points, ring = _west_of(points * 1j, ring, EXTENT / 2 + MARGIN)
+
+        areas = np.abs(_ring_areas(points, ring, len(rings))) * np.where(_starts_run(polygon), 1, -1)
+        is_within = np.maximum(abs(points.real), abs(points.imag)) < EXTENT / 2 + MARGIN - _ROUNDING
+        is_seen = np.bincount(polygon, areas, len(polygons)) > _ROUNDING
+        is_seen[polygon[ring[is_within]]] = True
+        points = (points + EXTENT / 2 * (1 + 1j) + origin[ring]) / scale[ring]
+        clipped = _grouped(_grouped(as_points(points), ring, len(rings)), polygon, len(polygons))
+        return clipped.take(pa.array(np.arange(len(polygons)), mask=~is_seen))
+
+    return clip(web_polygon, tile)
 
 
 def encode_geometry(web_shape: Column | str, tile: Column) -> Column:
-    """The drawing commands of a shape in a (zoom, x, y) tile; empty if none of it is visible there.
+    """The drawing commands of a shape that is clipped to its tile; empty if it rounds to nothing."""
 
-    The shape's coordinates are those of the web map, from 0 to 1.
+    @F.arrow_udf("binary")
+    def encode(shapes: pa.Array, tiles: pa.Array) -> pa.Array:
+        polygons, shape = unnest(shapes)
+        rings, polygon = unnest(polygons)
+        corners, ring = unnest(rings)
+        shape = shape[polygon]
+        scale, origin = (of_tile[shape[ring]] for of_tile in _tile_frames(tiles))
+        points = np.round(as_complex(corners) * scale - origin)
+
+        area, is_outline = _ring_areas(points, ring, len(rings)), _starts_run(polygon)
+        is_drawn = (area != 0) & (area[is_outline] != 0)[np.cumsum(is_outline) - 1]
+        kept = np.flatnonzero(is_drawn[ring] & (points != points[_previous(ring)]))
+        # Outlines must have a positive area and holes a negative one.
+        direction = np.where((area > 0) == is_outline, 1, -1)[ring[kept]]
+        kept = kept[np.lexsort([direction * kept, ring[kept]])]
+        return _drawing_commands(points[kept], ring[kept], shape[ring[kept]], len(shapes))
+
+    return encode(web_shape, tile)
+
+
+def encode_features(features: Column | str, keys_before: Column, values_before: Column) -> Column:
+    """A stretch of a layer: some features, and the keys and values that they use.
+
+    A feature has a `geometry` from `encode_geometry`, and `properties` with a `name` and either a `text` or
+    a `number`. Features refer to keys and values by position, so a stretch has to know how many distinct
+    names and values the stretches before it listed.
     """
 
     @F.arrow_udf("binary")
-    def geometries(shapes: pa.Array, tiles: pa.Array) -> pa.Array:
-        polygons = shapes.flatten()
-        rings = polygons.flatten()
-        nested = as_complex(rings.flatten()).tolist()
-        for level in (rings, polygons, shapes):
-            nested = split_like(nested, level)
-        zooms, xs, ys = (part.to_numpy().tolist() for part in tiles.flatten())
-        return pa.array(map(_geometry, nested, zooms, xs, ys), pa.binary())
+    def encode(stretches: pa.Array, first_keys: pa.Array, first_values: pa.Array) -> pa.Array:
+        items, stretch = unnest(stretches)
+        properties, feature = unnest(items.field("properties"))
+        names, texts, numbers = properties.flatten()
+        doubles = pa.array(numbers.fill_null(0).to_numpy().astype("<f8").view("S8"), pa.binary(8))
+        values = pc.coalesce(_field(_VALUE_STRING, texts), _joined(bytes([_VALUE_DOUBLE << 3 | 1]), doubles))
+        key_numbers, keys = _listed(_field(_LAYER_KEY, names), stretch[feature], first_keys)
+        value_numbers, values = _listed(_field(_LAYER_VALUE, values), stretch[feature], first_values)
 
-    return geometries(web_shape, tile)
+        tags = _joined_by(_joined(_varints(key_numbers), _varints(value_numbers)), feature, len(items))
+        geometries = _field(_FEATURE_GEOMETRY, items.field("geometry"))
+        encoded = _joined(_field(_FEATURE_TAGS, tags), _number(_FEATURE_TYPE, _POLYGON), geometries)
+        return _joined(_joined_by(_field(_LAYER_FEATURE, encoded), stretch, len(stretches)), keys, values)
 
+    return encode(features, keys_before, values_before)
 
-def encode_properties(texts: Column, numbers: Column) -> Column:
-    """A feature's properties, given as two maps by name, in the compact form that `encode_layer` takes."""
-    return F.to_json(F.struct(texts.alias("texts"), numbers.alias("numbers")))
 
+def encode_tile(layer_name: str, stretches: Column | str) -> Column:
+    """A tile of one layer, from its stretches in order."""
 
-def encode_layer(name: Column | str, features: Column | str) -> Column:
-    """A tile of one layer. Tiles with different layer names can be concatenated into one.
+    @F.arrow_udf("binary")
+    def encode(layers: pa.Array) -> pa.Array:
+        name = _field(_LAYER_NAME, pa.array([layer_name]))[0].as_py()
+        about = _number(_LAYER_VERSION, _VERSION) + name + _number(_LAYER_EXTENT, EXTENT)
+        return _field(_TILE_LAYER, _joined(about, _joined_by(*unnest(layers), len(layers))))
 
-    A feature has a `geometry` from `encode_geometry`, and `properties` from `encode_properties`.
-    """
+    return encode(stretches)
 
-    @F.arrow_udf("binary")
-    def layers(names: pa.Array, feature_lists: pa.Array) -> pa.Array:
-        flat = feature_lists.flatten()
-        pairs = zip(*(flat.field(part).to_numpy(zero_copy_only=False) for part in ("geometry", "properties")))
-        return pa.array(map(_layer, names.to_pylist(), split_like(list(pairs), feature_lists)), pa.binary())
-
-    return layers(name, features)
-
-
-def _geometry(shape: list[list[list[complex]]], zoom: int, tile_x: int, tile_y: int) -> bytes:
-    scale, west, north = EXTENT << zoom, EXTENT * tile_x, EXTENT * tile_y
-    commands, cursor = [], (0, 0)
-    for polygon in shape:
-        for ring_no, points in enumerate(polygon):
-            clipped = _clip([(p.real * scale - west, p.imag * scale - north) for p in points])
-            rounded = [(round(x), round(y)) for x, y in clipped]
-            ring = [p for p, before in zip(rounded, rounded[-1:] + rounded) if p != before]
-            area = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(ring[-1:] + ring, ring))
-            if area == 0 and ring_no == 0:
-                break
-            if area == 0:
-                continue
-            # Outlines must have a positive area and holes a negative one.
-            steps = []
-            for p in ring if (area > 0) == (ring_no == 0) else reversed(ring):
-                steps += (p[0] - cursor[0], p[1] - cursor[1])
-                cursor = p
-            zigzag = [(step << 1) ^ (step >> 31) for step in steps]
-            commands += (_command(_MOVE_TO, 1), *zigzag[:2], _command(_LINE_TO, len(ring) - 1), *zigzag[2:])
-            commands.append(_command(_CLOSE_PATH, 1))
-    return _varints(commands)
-
-
-def _clip(ring: list[Point]) -> list[Point]:
-    """Sutherland-Hodgman against each side of the tile and its margin."""
-    for axis in (0, 1):
-        for limit, outward in ((-MARGIN, -1), (EXTENT + MARGIN, 1)):
-            beyond = [(p[axis] - limit) * outward for p in ring]
-            if max(beyond, default=0) <= 0:
-                continue
-            clipped = []
-            for i, (x, y) in enumerate(ring):
-                if (beyond[i] > 0) != (beyond[i - 1] > 0):
-                    part = beyond[i] / (beyond[i] - beyond[i - 1])
-                    clipped.append((x + part * (ring[i - 1][0] - x), y + part * (ring[i - 1][1] - y)))
-                if beyond[i] <= 0:
-                    clipped.append((x, y))
-            ring = clipped
-    return ring
-
-
-def _layer(name: str, features: list[tuple[bytes, str]]) -> bytes:
-    body = [_number(_LAYER_VERSION, _VERSION), _bytes(_LAYER_NAME, name.encode())]
-    keys, values, is_polygon = {}, {}, _number(_FEATURE_TYPE, _POLYGON)
-    for geometry, properties in features:
-        texts, numbers = json.loads(properties).values()
-        tags = []
-        for key, value in (texts | numbers).items():
-            tags += (keys.setdefault(key, len(keys)), values.setdefault(value, len(values)))
-        feature = _bytes(_FEATURE_TAGS, _varints(tags)) + is_polygon + _bytes(_FEATURE_GEOMETRY, geometry)
-        body.append(_bytes(_LAYER_FEATURE, feature))
-    body += (_bytes(_LAYER_KEY, key.encode()) for key in keys)
-    body += (_bytes(_LAYER_VALUE, _value(value)) for value in values)
-    return _bytes(_TILE_LAYER, b"".join([*body, _number(_LAYER_EXTENT, EXTENT)]))
-
-
-def _value(value: str | float) -> bytes:
-    if isinstance(value, str):
-        return _bytes(_VALUE_STRING, value.encode())
-    return struct.pack("<Bd", _VALUE_DOUBLE << 3 | 1, value)
-
-
-def _command(code: int, repeats: int) -> int:
-    return repeats << 3 | code
 
+def _tile_frames(tiles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each tile's units per unit of the web map, and its north-west corner in those."""
+    zoom, x, y = (part.to_numpy() for part in tiles.flatten())
+    return EXTENT * 2.0**zoom, EXTENT * (x + 1j * y)
+
+
+def _west_of(points: np.ndarray, ring: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """A step of Sutherland-Hodgman: each edge gives its crossing of the line, and its end if inside."""
+    before, beyond = points[_previous(ring)], points.real - limit
+    crosses = (beyond > 0) != (before.real > limit)
+    part = np.divide(beyond, points.real - before.real, where=crosses, out=np.zeros(len(points)))
+    given = np.column_stack([crosses, beyond <= 0])
+    return np.column_stack([points + part * (before - points), points])[given], np.repeat(ring, given.sum(1))
+
+
+def _drawing_commands(points: np.ndarray, ring: np.ndarray, shape: np.ndarray, shapes: int) -> pa.Array:
+    steps = points - np.where(_starts_run(shape), 0, np.roll(points, 1))
+    opens = _starts_run(ring)
+    # A point has four places: the command before it, its two steps, and the command after it.
+    numbers = np.empty((len(points), 4), np.int64)
+    numbers[:, 1], numbers[:, 2] = steps.real, steps.imag
+    numbers = (numbers << 1) ^ (numbers >> 63)
+    numbers[:, 0] = 1 << 3 | _MOVE_TO
+    numbers[:, 3] = np.where(opens, (np.bincount(ring)[ring] - 1) << 3 | _LINE_TO, 1 << 3 | _CLOSE_PATH)
+    used = np.ones(numbers.shape, bool)
+    used[:, 0], used[:, 3] = opens, opens | np.roll(opens, -1)
+    return _joined_by(_varints(numbers[used]), np.repeat(shape, used.sum(1)), shapes)
 
-def _number(field: int, number: int) -> bytes:
-    return _varints((field << 3, number))
 
+def _listed(entries: pa.Array, stretch: np.ndarray, firsts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each entry's number among its stretch's distinct ones, counted from `firsts`, and those joined."""
+    coded = entries.dictionary_encode()
+    position, distinct = pd.factorize(stretch * len(coded.dictionary) + coded.indices.to_numpy())
+    owner, code = np.divmod(distinct, len(coded.dictionary))
+    position += firsts.to_numpy()[stretch] - np.searchsorted(owner, stretch)
+    return position, _joined_by(coded.dictionary.take(code), owner, len(firsts))
 
-def _bytes(field: int, content: bytes) -> bytes:
-    return _varints((field << 3 | 2, len(content))) + content
+
+def _starts_run(owner: np.ndarray) -> np.ndarray:
+    return np.diff(owner, prepend=-1) != 0
+
+
+def _previous(ring: np.ndarray) -> np.ndarray:
+    """The index of the point before each one, going round its ring."""
+    opens, index = _starts_run(ring), np.arange(len(ring)) - 1
+    index[opens] = np.flatnonzero(np.roll(opens, -1))
+    return index
+
+
+def _ring_areas(points: np.ndarray, ring: np.ndarray, rings: int) -> np.ndarray:
+    return np.bincount(ring, cross(points[_previous(ring)], points), rings) / 2
+
+
+def _grouped(items: pa.Array, owner: np.ndarray, owners: int) -> pa.Array:
+    return nest(items, np.bincount(owner, minlength=owners))
+
+
+def _joined_by(parts: pa.Array, owner: np.ndarray, owners: int) -> pa.Array:
+    return pc.binary_join(_grouped(parts.cast(pa.binary()), owner, owners), b"")
+
+
+def _joined(*parts: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*(pc.cast(part, pa.binary()) for part in parts), b"")
+
+
+def _field(number: int, contents: pa.Array) -> pa.Array:
+    return _joined(bytes([number << 3 | 2]), _varints(pc.binary_length(contents).fill_null(0)), contents)
+
+
+def _number(field: int, number: int) -> bytes:
+    return b"".join(_varints([field << 3, number]).to_pylist())
 
 
-def _varints(numbers: Sequence[int]) -> bytes:
-    out = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            out.append(number & 0x7F | 0x80)
-            number >>= 7
-        out.append(number)
-    return bytes(out)
+def _varints(numbers: np.ndarray | pa.Array | list[int]) -> pa.Array:
+    """Each number below 2^35 in groups of seven bits, lowest first; the eighth bit says that more follow."""
+    rests = np.asarray(numbers, np.int64)[:, None] >> np.arange(0, 35, 7)
+    used = rests > 0
+    used[:, 0] = True
+    data = (rests & 0x7F | (rests > 0x7F) << 7)[used].astype(np.uint8)
+    offsets = np.append(0, np.cumsum(used.sum(1))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(rests), [None, pa.py_buffer(offsets), pa.py_buffer(data)])

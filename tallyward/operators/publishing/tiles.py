@@ -1,33 +1,42 @@
 """Boundaries and results by web map tile."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.measures import bounding_box, mercator_x, mercator_y
 from tallyward.functions.shapes import map_rings, point
-from tallyward.functions.vector_tile import encode_geometry, encode_layer, encode_properties
+from tallyward.functions.vector_tile import clip_to_tile, encode_features, encode_geometry, encode_tile
 from tallyward.operators.analysis.tallies import precinct_winners
 from tallyward.operators.analysis.turnout import election_years, precinct_counts
 from tallyward.operators.common.relational import computed_once, fan_out, lookup, never_broadcast
-from tallyward.operators.geography.spatial import shaped
+from tallyward.operators.geography.spatial import shaped, with_shape
 from tallyward.operators.geography.vintages import periods_in_force, with_boundary
 from tallyward.runtime import materialize, together
 from tallyward.schemas import ELECTION_PRECINCT
 
 INDEX_ZOOMS = (10, 12, 14)
 PYRAMID_ZOOMS = (10, 11, 12, 13)
-FEATURES_PER_LAYER = 20_000
+FEATURES_PER_STRETCH = 5_000
 LAYER_NAME = "precincts"
 
 TILE = ["zoom", "tile_x", "tile_y"]
 
+# A piece is cut into at most 4 ** _ZOOM_STEP tiles at a time.
+_ZOOM_STEP = 4
+_ON_WEB_MAP = "box.min_x > -180 and box.max_x < 180 and box.min_y > -85 and box.max_y < 85"
+_MAP_TILE = ["election_id", *TILE]
+_PROPERTY = ["name", "text", "number"]
+
 
 def on_web_map(boundaries: DataFrame) -> DataFrame:
     """The boundaries that lie wholly on the web map, with `shape` and `box`."""
     boxed = computed_once(shaped(boundaries), box=bounding_box("shape"))
-    return boxed.where("box.min_x > -180 and box.max_x < 180 and box.min_y > -85 and box.max_y < 85")
+    return boxed.where(_ON_WEB_MAP)
 
 
 def with_tiles(boxed: DataFrame, zooms: Sequence[int]) -> DataFrame:
@@ -49,80 +58,157 @@ def tile_index(boundaries: DataFrame, zooms: Sequence[int] = INDEX_ZOOMS) -> Dat
     return with_tiles(on_web_map(boundaries), zooms).select(*TILE, "precinct_geometry_id", "valid_from_year")
 
 
-def vector_tiles(
-    results: DataFrame,
-    boundaries: DataFrame,
-    zooms: Sequence[int] = PYRAMID_ZOOMS,
-    features_per_layer: int = FEATURES_PER_LAYER,
-) -> DataFrame:
-    """A row per election, tile and layer: its feature_count, its bytes as `tile_data`, and its file_path.
+@dataclass(frozen=True)
+class Pyramid:
+    """The `precincts` of each election with their properties, and each boundary's `geometries` by tile.
 
-    A boundary is cut and encoded once per tile, however many elections use it. A tile has one layer unless
-    it is too crowded for one task, and then has the further layers precincts_1, precincts_2 and so on.
+    A boundary is cut and encoded once per tile, however many elections use it.
     """
-    properties, geometries = together(
-        results.sparkSession,
-        lambda: materialize(_map_properties(results, boundaries)),
-        lambda: materialize(_tile_geometries(boundaries, zooms)),
-    )
-    crowding = geometries.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_layer).alias("layers"))
-    layer_no = F.nullif(F.pmod(F.xxhash64("precinct_geometry_id"), "layers"), F.lit(0))
-    layered = lookup(geometries, crowding.where("layers > 1"), TILE).withColumn(
-        "layer", F.concat_ws("_", F.lit(LAYER_NAME), layer_no)
-    )
-    layer = ["election_id", *TILE, "layer"]
-    feature = F.struct("precinct_geometry_id", "geometry", "properties")
-    return (
-        fan_out(lookup(properties, never_broadcast(layered), ["precinct_geometry_id"], "inner"), *layer)
-        .groupBy(*layer)
-        .agg(F.sort_array(F.collect_list(feature)).alias("features"))
-        .select(
-            *layer,
-            F.size("features").alias("feature_count"),
-            F.concat(F.concat_ws("/", "election_id", *TILE), F.lit(".mvt")).alias("file_path"),
-            encode_layer("layer", "features").alias("tile_data"),
+
+    precincts: DataFrame
+    geometries: DataFrame
+    boundaries: DataFrame
+    zooms: Sequence[int]
+
+    @classmethod
+    def of(cls, results: DataFrame, boundaries: DataFrame, zooms: Sequence[int] = PYRAMID_ZOOMS) -> Self:
+        precincts, geometries = together(
+            results.sparkSession,
+            lambda: materialize(_map_properties(results, boundaries)),
+            lambda: materialize(_tile_geometries(boundaries, zooms)),
+        )
+        return cls(precincts, geometries, boundaries, zooms)
+
+    def tiles(self, features_per_stretch: int = FEATURES_PER_STRETCH) -> DataFrame:
+        """A row per election and tile: its `layer`, feature_count, file_path and bytes, as `tile_data`.
+
+        Many tasks encode the features of a crowded tile in stretches, and only their bytes are joined.
+        """
+        stretches = materialize(self._stretches(features_per_stretch))
+        earlier = Window.partitionBy(*_MAP_TILE).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+        used = F.flatten("features.properties")
+        keys, texts, numbers = (F.size(F.array_compact(F.array_distinct(used[part]))) for part in _PROPERTY)
+        offsets = stretches.where("n > 1").select(
+            *_MAP_TILE,
+            "stretch",
+            F.sum(keys).over(earlier).alias("keys"),
+            F.sum(texts + numbers).over(earlier).alias("values"),
+        )
+        data = encode_features("features", F.zeroifnull("keys"), F.zeroifnull("values")).alias("data")
+        return (
+            stretches.join(offsets, [*_MAP_TILE, "stretch"], "left")
+            .select(*_MAP_TILE, F.size("features").alias("size"), F.struct("stretch", data).alias("part"))
+            .groupBy(*_MAP_TILE)
+            .agg(F.sum("size").alias("feature_count"), F.sort_array(F.collect_list("part")).alias("parts"))
+            .select(
+                *_MAP_TILE,
+                F.lit(LAYER_NAME).alias("layer"),
+                "feature_count",
+                F.concat(F.concat_ws("/", *_MAP_TILE), F.lit(".mvt")).alias("file_path"),
+                encode_tile(LAYER_NAME, "parts.data").alias("tile_data"),
+            )
         )
-    )
 
+    def omissions(self) -> DataFrame:
+        """How many `precincts` of each election no tile of a zoom shows, by `reason`."""
+        seen = self.geometries.groupBy("precinct_geometry_id").agg(F.collect_set("zoom").alias("zooms"))
+        reason = f"if(shape is null, 'no_shape', if({_ON_WEB_MAP}, 'too_small', 'off_map')) as reason"
+        unseen = (
+            self.boundaries.join(seen, "precinct_geometry_id", "left")
+            .withColumn("lost", F.array_except(F.lit(list(self.zooms)), F.coalesce("zooms", F.array())))
+            .where("size(lost) > 0")
+            .transform(with_shape)
+            .transform(computed_once, box=bounding_box("shape"))
+            .selectExpr("precinct_geometry_id", "lost", reason)
+        )
+        undrawn = self.precincts.join(unseen, "precinct_geometry_id")
+        unplaced = self.precincts.where("precinct_geometry_id is null").select(
+            "election_id", F.lit(list(self.zooms)).alias("lost"), F.lit("no_boundary").alias("reason")
+        )
+        left_out = unplaced.union(undrawn.select(*unplaced.columns)).withColumn("zoom", F.explode("lost"))
+        return left_out.groupBy("election_id", "zoom", "reason").agg(F.count("*").alias("precincts"))
+
+    def _stretches(self, features_per_stretch: int) -> DataFrame:
+        """The `features` of each election's tile by `stretch`. A crowded tile has `n` of those."""
+        crowding = self.geometries.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_stretch).alias("n"))
+        stretch = F.expr("pmod(xxhash64(precinct_geometry_id), coalesce(n, 1))")
+        dealt = lookup(self.geometries, crowding.where("n > 1"), TILE).withColumn("stretch", stretch)
+        mapped = self.precincts.where("precinct_geometry_id is not null")
+        feature = F.struct("precinct_geometry_id", "geometry", "properties")
+        return (
+            lookup(mapped, never_broadcast(dealt), ["precinct_geometry_id"], "inner")
+            .transform(fan_out, *_MAP_TILE, "stretch")
+            .groupBy(*_MAP_TILE, "stretch", "n")
+            .agg(F.sort_array(F.collect_list(feature)).alias("features"))
+        )
 
-def _tile_geometries(boundaries: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    """Each boundary's encoded `geometry` in each tile where some of it can be seen."""
+
+def tile_pieces(boundaries: DataFrame, zooms: Sequence[int]) -> DataFrame:
+    """Each `polygon` of each boundary, clipped to every tile of `zooms` that it touches.
+
+    Polygons descend from the whole map a few zooms at a time, and only clipped pieces that are not empty go
+    on. So the work follows the tiles that a shape touches, and not those of its bounding box.
+    """
 
     def projected(ring: Column) -> Column:
         return F.transform(ring, lambda p: point(mercator_x(p.x), mercator_y(p.y)))
 
-    shapes = computed_once(on_web_map(boundaries), web_shape=map_rings("shape", projected))
-    piece = [*TILE, "precinct_geometry_id"]
-    # A vast precinct lies in very many tiles, so its pieces are spread over the tasks.
-    pieces = fan_out(with_tiles(shapes, zooms).select(*piece, "web_shape"), *piece)
-    cut = computed_once(pieces, geometry=encode_geometry("web_shape", F.struct(*TILE)))
-    return cut.where("length(geometry) > 0").drop("web_shape")
+    def children(axis: str, zoom: int) -> Column:
+        """The columns or rows at `zoom` that lie in the piece's tile and reach its box."""
+        first = f"greatest(int(box.min_{axis} * {2**zoom}), shiftleft(tile_{axis}, {zoom} - zoom))"
+        last = f"least(int(box.max_{axis} * {2**zoom}), shiftleft(tile_{axis} + 1, {zoom} - zoom) - 1)"
+        return F.expr(f"explode(if({first} <= {last}, sequence({first}, {last}), null))")
+
+    polygons = F.posexplode(map_rings("shape", projected)).alias("polygon_no", "polygon")
+    whole_map = dict.fromkeys(TILE, F.lit(0))
+    pieces = on_web_map(boundaries).select("precinct_geometry_id", polygons).withColumns(whole_map)
+    wanted = []
+    for zoom in sorted({*zooms, *range(min(zooms) % _ZOOM_STEP, max(zooms), _ZOOM_STEP)}):
+        cut = (
+            computed_once(pieces, box=bounding_box(F.array("polygon")))
+            .withColumn("tile_x", children("x", zoom))
+            .withColumn("tile_y", children("y", zoom))
+            .withColumn("zoom", F.lit(zoom))
+            .transform(computed_once, clipped=clip_to_tile("polygon", F.struct(*TILE)))
+            .where("clipped is not null")
+            .selectExpr("precinct_geometry_id", "polygon_no", "clipped as polygon", *TILE)
+        )
+        # A vast precinct lies in very many tiles, so its pieces are spread over the tasks.
+        pieces = fan_out(cut, *TILE, "precinct_geometry_id")
+        if zoom in zooms:
+            wanted.append(pieces := materialize(pieces))
+    return reduce(DataFrame.union, wanted)
+
+
+def _tile_geometries(boundaries: DataFrame, zooms: Sequence[int]) -> DataFrame:
+    """Each boundary's encoded `geometry` in each tile where some of it can be seen."""
+    in_order = F.sort_array(F.collect_list(F.struct("polygon_no", "polygon"))).polygon
+    per_tile = tile_pieces(boundaries, zooms).groupBy(*TILE, "precinct_geometry_id")
+    shapes = per_tile.agg(in_order.alias("shape"))
+    encoded = computed_once(shapes, geometry=encode_geometry("shape", F.struct(*TILE)))
+    return encoded.where("length(geometry) > 0").drop("shape")
 
 
 def _map_properties(results: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Per election and mapped precinct: its id and turnout, and the winner and margin of each contest."""
-
-    def as_map(own: str, of_contest: str) -> Column:
-        return F.expr(f"""
-            map_from_entries(filter(
-                array_prepend(
-                    transform(coalesce(contests, array()),
-                              c -> struct('{of_contest}_' || c.contest_id as name, c.{of_contest} as value)),
-                    struct('{own}' as name, {own} as value)),
-                entry -> entry.value is not null))""")
-
-    outcome = F.expr("struct(contest_id, winner, rint(1000 * margin) / 1000 as margin)")
+    """Per election and precinct: any boundary, and as `properties` its id, turnout, winners and margins."""
+
+    def listed(text_name: str, text: str, number_name: str, number: str) -> str:
+        return f"""filter(
+            array(struct({text_name} as name, {text} as text, double(null) as number),
+                  struct({number_name} as name, string(null) as text, round({number}, 3) as number)),
+            entry -> isnotnull(entry.text) or isnotnull(entry.number))"""
+
+    outcome = listed("'winner_' || contest_id", "winner", "'margin_' || contest_id", "margin")
     contests = (
         precinct_winners(results)
         .repartition(*ELECTION_PRECINCT)
         .groupBy(*ELECTION_PRECINCT)
-        .agg(F.sort_array(F.collect_list(outcome)).alias("contests"))
+        .agg(F.expr(f"sort_array(flatten(collect_list({outcome}))) as outcomes"))
     )
+    own = listed("'precinct_id'", "precinct_id", "'turnout'", "turnout")
     precincts = lookup(precinct_counts(results), election_years(results), ["election_id"])
-    properties = encode_properties(as_map("precinct_id", "winner"), as_map("turnout", "margin"))
     return (
-        with_boundary(precincts, periods_in_force(boundaries), "inner")
+        with_boundary(precincts, periods_in_force(boundaries))
         .join(never_broadcast(contests), ELECTION_PRECINCT, "left")
-        .withColumn("turnout", F.round("turnout", 3))
-        .select("election_id", "precinct_geometry_id", properties.alias("properties"))
+        .selectExpr("election_id", "precinct_geometry_id", f"{own} || nvl(outcomes, array()) as properties")
     )

@@ -10,11 +10,11 @@ import pytest
 
 from tallyward.functions.vector_tile import EXTENT, MARGIN
 from tallyward.operators.publishing import exports, tiles
-from tallyward.plans import publishing, result_loads
+from tallyward.plans import deliveries, publishing, result_loads
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
 from tests.support import geometry
-from tests.support.archives import assert_same_rows, evening, grouped, read, tuples
+from tests.support.archives import assert_same_rows, grouped, read, tuples, write_files
 from tests.support.geometry import Map, box, wkt
 from tests.support.results import (
     latest_year,
@@ -38,7 +38,7 @@ def contents(root):
 def test_each_contest_becomes_a_csv_file(spark, archive, out):
     lines = grouped(sorted(tuples(publishing.export_contest_files(spark, archive, out))), lambda row: row[:2])
     expected = {
-        "output/{}/{}.csv".format(*key): "".join(f"{row[3]}\n" for row in rows).encode()
+        "output/{}/{}.csv/part-00000.csv".format(*key): "".join(f"{row[3]}\n" for row in rows).encode()
         for key, rows in lines.items()
     }
     assert contents(Database(spark, out).edition("contest_csv")) == expected
@@ -58,15 +58,14 @@ def strip(build):
     )
 
 
-def test_a_large_contest_continues_in_files_that_load_back(spark, strip, build, out):
+def test_a_large_contest_continues_in_parts_that_load_back_as_one_file(spark, strip, tmp_path, out):
     results = Archive(spark, strip).results()
     pieces = exports.csv_pieces(exports.contest_lines(results), per_file=3)
     written = contents(Database(spark, out).publish_files("csv", pieces))
-    assert set(written) == {"output/5/11.csv", "output/5/11.1.csv", "output/5/11.2.csv"}
-    again = build(
-        election_catalog=[("5", "{}")],
-        contest_files=[(path, evening(0), text.decode()) for path, text in written.items()],
-    )
+    assert set(written) == {f"output/5/11.csv/part-0000{part}.csv" for part in range(3)}
+    delivered = {f"contest_files/{path}": text.decode() for path, text in written.items()}
+    again = write_files(tmp_path / "again", {"election_catalog.json": '{"5": {}}', **delivered})
+    assert tuples(deliveries.classify_contest_files(spark, again)) == [("output/5/11.csv", "contest", 7, 2)]
     columns = ["election_id", "contest_id", "precinct_id", "ward", "option_name", "option_votes"]
     expected = results.where("option_name not in ('registered', 'ballots')").select(columns)
     assert_same_rows(result_loads.load_election_results(spark, again).select(columns), expected)
@@ -87,7 +86,7 @@ def test_geojson_features_and_files(spark, archive, out):
         assert drawn["properties"] == {"precinct_id": key[2], "votes": dict(votes)}
         assert geometry.from_geojson(drawn["geometry"]) == plan.shapes[boundary]
         assert plan.rows[boundary]["geometry_wkt"].startswith(drawn["geometry"]["type"].upper())
-        files[f"maps/{key[0]}/{key[1]}.geojson"].append(text)
+        files[f"maps/{key[0]}/{key[1]}/part-00000.geojson"].append(text)
     written = contents(Database(spark, out).edition("contest_geojson"))
     assert written.keys() == files.keys()
     for path, features in files.items():
@@ -97,11 +96,13 @@ def test_geojson_features_and_files(spark, archive, out):
 
 def test_a_large_contest_is_split_into_valid_geojson_files(spark, strip, out):
     archive = Archive(spark, strip)
-    pieces = exports.geojson_pieces(
-        exports.contest_features(archive.results(), archive.boundaries(), per_file=2)
-    )
+    features = exports.contest_features(archive.results(), archive.boundaries())
+    pieces = exports.geojson_pieces(features, per_file=3)
     written = contents(Database(spark, out).publish_files("maps", pieces, exports.FEATURE_COLLECTION))
-    assert len(written) > 1 and sum(len(json.loads(text)["features"]) for text in written.values()) == 7
+    parts = [json.loads(written.pop(f"maps/5/11/part-0000{part}.geojson"))["features"] for part in range(3)]
+    last_digits = ["".join(item["properties"]["precinct_id"][-1] for item in part) for part in parts]
+    assert last_digits == ["012", "345", "6"]
+    assert not written
 
 
 def varint(stream):
@@ -196,7 +197,7 @@ def test_vector_tiles_carry_every_mapped_precinct_with_its_turnout_and_winners(s
     source = Archive(spark, archive)
     found = {
         (layer.election_id, about.pop("precinct_id")): about
-        for layer in tiles.vector_tiles(source.results(), source.boundaries(), zooms=[11]).collect()
+        for layer in tiles.Pyramid.of(source.results(), source.boundaries(), zooms=[11]).tiles().collect()
         for _, about, _ in tile_features(layer.tile_data)
     }
     assert found.keys() == expected.keys()
@@ -205,9 +206,32 @@ def test_vector_tiles_carry_every_mapped_precinct_with_its_turnout_and_winners(s
         assert found[key] == pytest.approx(stated, abs=0.00051)
 
 
-def test_a_crowded_tile_keeps_every_feature_in_further_layers(spark, strip):
-    results, boundaries = Archive(spark, strip).results(), Archive(spark, strip).boundaries()
-    layers = tiles.vector_tiles(results, boundaries, zooms=[8], features_per_layer=2).collect()
-    features = list(tile_features(b"".join(row.tile_data for row in layers)))
-    assert len({name for name, _, _ in features}) == len(layers) > 1
-    assert sorted(about["precinct_id"] for _, about, _ in features) == [f"0100{n}" for n in range(7)]
+def test_a_crowded_tile_has_the_same_layer_and_features(spark, strip):
+    pyramid = tiles.Pyramid.of(Archive(spark, strip).results(), Archive(spark, strip).boundaries(), zooms=[8])
+    plain, crowded = (
+        sorted(tile_features(pyramid.tiles(size).first().tile_data), key=str) for size in (100, 2)
+    )
+    assert crowded == plain and [name for name, _, _ in crowded] == ["precincts"] * 7
+
+
+def test_a_far_exclave_or_a_long_diagonal_yields_only_the_tiles_that_it_touches(spark, build):
+    exclave = wkt([box(-87.6, 41.8, 0.001, 0.001)], [box(0.01, 0.01, 0.001, 0.001)])
+    diagonal = wkt([[(1, 1), (11, 11), (11, 11.001), (1, 1)]])
+    archive = build(precinct_geometries=[(1, "a", 2020, None, exclave), (2, "b", 2020, None, diagonal)])
+    pieces = tiles.tile_pieces(Archive(spark, archive).boundaries(), [13])
+    counts = dict(pieces.groupBy("precinct_geometry_id").count().collect())
+    # The diagonal's bounding box has 228 by 229 tiles.
+    assert counts[1] == 2 and 228 + 229 - 1 <= counts[2] < 500
+
+
+def test_precincts_that_no_tile_shows_are_counted(spark, build, out):
+    shapes = [wkt([box(1, 1, side, side)]) for side in (0.01, 0.00003)] + [wkt([box(0, 86)]), "POINT (1 1)"]
+    archive = build(
+        election_results=result_rows(*[(5, 1, str(n), "Yes", 1) for n in range(6)]),
+        precinct_geometries=[(n, str(n), 2020, None, shape) for n, shape in enumerate(shapes)],
+    )
+    manifest = publishing.export_vector_tiles(spark, archive, out, zooms=[6, 13])
+    assert dict(manifest.groupBy("zoom").max("feature_count").collect()) == {6: 1, 13: 2}
+    everywhere = [("off_map", 1), ("no_shape", 1), ("no_boundary", 2)]
+    expected = [(5, 6, "too_small", 1), *((5, zoom, *lost) for zoom in (6, 13) for lost in everywhere)]
+    assert_same_rows(Database(spark, out).table("vector_tile_omissions").read(), expected)
