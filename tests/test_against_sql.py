@@ -1,5 +1,6 @@
-"""Every job that SQL can state returns what that SQL returns."""
+"""Every job that SQL can state returns what that SQL returns, and no job runs a plan that cannot scale."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,7 +8,7 @@ import pytest
 
 from tallyward.jobs import find_jobs
 from tests.support.archives import assert_same_rows, query
-from tests.support.jobs import losing_shuffle_output, run_selected
+from tests.support.jobs import logged_events, logging_events, losing_shuffle_output, run_selected
 
 JOBS = find_jobs()
 WITH_A_PATH_FOR_HOT_GROUPS = {
@@ -43,8 +44,14 @@ def check(archive, name, actual):
 
 
 @pytest.fixture(scope="module")
-def outputs(request, spark, archive):
-    return run_selected(request, spark, lambda name: JOBS[name](spark, archive).toArrow())
+def event_log(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="module")
+def outputs(request, spark, archive, event_log):
+    with logging_events(spark, event_log):
+        return run_selected(request, spark, lambda name: JOBS[name](spark, archive).toArrow())
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_for(name)])
@@ -52,6 +59,18 @@ def test_job_matches_its_sql(archive, outputs, name):
     check(archive, name, outputs[name].result())
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if not sql_for(name)])
+def test_job_without_sql_has_rows_to_plan_for(outputs, name):
+    assert outputs[name].result().num_rows > 0
+
+
+@pytest.mark.parametrize("name", ["load_election_results"])
+def test_no_plan_that_those_jobs_ran_has_a_cross_join_or_row_by_row_python(outputs, event_log, name):
+    plans = [event["physicalPlanDescription"] for event in logged_events(event_log, "SQLExecutionStart")]
+    assert len(plans) > len(outputs) and any("InsertIntoHadoopFsRelation" in plan for plan in plans)
+    assert not [plan for plan in plans if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)]
+
+
 @pytest.mark.parametrize(("name", "hot_rows"), WITH_A_PATH_FOR_HOT_GROUPS.items())
 def test_hot_groups_give_the_same_rows(spark, archive, hot_above, name, hot_rows):
     hot_above(hot_rows)
