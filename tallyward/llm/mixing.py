@@ -111,6 +111,11 @@ def _rate(max_copies: int) -> Column:
     return F.when(exponent < log(max_copies), F.exp(exponent)).otherwise(float(max_copies))
 
 
+def _exact_sum(terms: Column) -> Column:
+    """A sum whose last digits do not depend on the order in which tasks finish."""
+    return F.sum(terms.cast("decimal(38, 12)")).cast("double")
+
+
 def _solve_dual(cells: DataFrame, targets: DataFrame, max_copies: int, parts: int) -> DataFrame:
     """Add each source's `tilt`. `low` and `high` bracket it, and a step that would leave them bisects."""
     tilt, low, high, gradient = (F.col(name) for name in ("tilt", "low", "high", "gradient"))
@@ -122,11 +127,12 @@ def _solve_dual(cells: DataFrame, targets: DataFrame, max_copies: int, parts: in
 
     supply = F.col("n") * F.col("size") * _rate(max_copies)
     curvature = F.when(_rate(max_copies) < max_copies, supply * F.col("size"))
-    is_solved = F.abs(gradient) <= _TOLERANCE * F.col("target")
+    excess = _exact_sum(supply) - F.col("target")
+    derivatives = [excess.alias("gradient"), _exact_sum(curvature).alias("hessian")]
+    is_solved = F.abs(gradient) <= _TOLERANCE * (F.col("target") + 1)
     newton = tilt - F.try_divide(gradient, "hessian")
     for _ in range(_MOST_ITERATIONS):
         tilted = lookup(cells, broadcast_if(parts == 1, dual.select(_DUAL)), ["source"], "inner")
-        derivatives = [(F.sum(supply) - F.col("target")).alias("gradient"), F.sum(curvature).alias("hessian")]
         dual = materialize(tilted.groupBy(_DUAL).agg(*derivatives).coalesce(parts))
         if dual.where(~is_solved).isEmpty():
             return dual

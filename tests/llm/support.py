@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "  Leading and trailing \x0b space\x0c ",
-    "no\xa0break here\x85 either  \n \xa0 　 end",
-    "é é ́ İstanbul ΟΔΟΣ ß 東京 🙂🙂 \x00 \x1c nul",
+    "no\xa0break\u2003here\x85 either\u2028 \n \xa0 \u3000 end",
+    "e\u0301 é \u0301 İstanbul ΟΔΟΣ ß 東京 🙂🙂 \x00 \x1c nul",
     "It's 12,345 o'clock <|endoftext|>and<|startoftext|> <|ENDOFTEXT|>  we'll see\r\n\r\n  \tok",
 ]
 

@@ -42,7 +42,7 @@ def test_rates_are_tilted_to_the_targets_and_rounded_the_same_way_every_time(spa
         sorted(mixing.mix_sources(dealt, weights, 0.6, 2, documents_per_task=1000).collect())
         for dealt in (sizes, sizes.repartition(7))
     )
-    assert [row.copies for row in mix] == [row.copies for row in rerun]
+    assert mix == rerun
     assert all(math.floor(row.rate) <= row.copies <= min(math.ceil(row.rate), 2) for row in mix)
 
     by_source = grouped(mix, lambda row: row.source)
