@@ -206,4 +206,5 @@ def test_a_large_splittable_file_keeps_its_parallelism(spark, out):
     spark.range(50_000, numPartitions=1).write.option("parquet.block.size", 10_000).parquet(out)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         scan = relational.spread(spark.read.parquet(out), "id")
-        assert scan.select(F.spark_partition_id()).distinct().count() > 3 * spark.sparkContext.defaultParallelism
+        tasks = scan.select(F.spark_partition_id()).distinct().count()
+    assert tasks > 3 * spark.sparkContext.defaultParallelism
