@@ -134,21 +134,23 @@ class Forest:
 
 
 def similar_documents(
-    documents: DataFrame, forest: Forest | None = None, block_words: int = 500_000
+    documents: DataFrame, forest: Forest | None = None, block_words: int = 500_000, link_blank: bool = False
 ) -> DataFrame:
     """Link the documents whose shingles have a Jaccard similarity of at least the forest's threshold.
 
     Reads `doc_id` and `text`. Returns per document `doc_id`, `n_links` (documents linked directly, exact
     copies included), `class_id` (the least id that links lead to) and `kept` (whether that is its own).
-    Words are compared as written. A text shorter than a shingle is one shingle, and a text without words
-    links with nothing. A task holds two blocks of about `block_words` words at a time.
+    Words are compared as written. A text shorter than a shingle is one shingle. Texts without words link
+    with nothing, or with `link_blank` count as copies of each other. A task holds two blocks of about
+    `block_words` words at a time.
     """
     forest = forest or Forest()
     texts = texts_by_id(documents).withColumnRenamed("doc_id", "id")
     signed = spread(texts).withColumn("fingerprint", fingerprint("text")).mapInArrow(
         forest.sign, "id long, fingerprint struct<high: long, low: long>, n_words long, signature binary"
     )
-    linkable = F.when(F.col("n_words") > 0, F.col("fingerprint"))
+    blank = fingerprint(F.lit("")) if link_blank else None
+    linkable = F.when(F.col("n_words") > 0, F.col("fingerprint")).otherwise(blank)
     items = stored(signed.withColumn("fingerprint", linkable), "signatures")
     distinct = collapse_copies(items)
 

@@ -47,9 +47,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each class of near duplicates the document with the least id. Texts without words all stay."""
+    """Keep of each class of near duplicates the document with the least id.
+
+    Null and blank texts, such as copies that have lost all their lines, make up one class.
+    """
     docs = _each_once(docs)
-    surplus = similar_documents(docs).where("not kept").select("doc_id")
+    surplus = similar_documents(docs, link_blank=True).where("not kept").select("doc_id")
     return _unfolded(rows_not_in(_folded(docs), materialize(surplus)))
 
 

@@ -101,6 +101,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
         10: f"Home | News\n{articles[10]}\n{footer}",
         11: f"{articles[11]}\n{footer}",
         40: articles[12] + " And a little more.",
+        **dict.fromkeys([42, 43], articles[13]),
         41: " | ".join(prose(41, 90).split()),
     }
     rows = [(key, text, [None, "a", "b"][key % 3], -1) for key, text in texts.items()]
@@ -112,12 +113,15 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
         docs = stored(stage(spark, docs, "unused"), name)
         seen[name] = docs.collect()
 
-    assert Counter(row.doc_id for row in seen["quality_rules"]) == Counter([*articles, 40, 15, None])
+    assert Counter(row.doc_id for row in seen["quality_rules"]) == Counter([*articles, 40, 42, 43, 15, None])
     remaining = {**articles, 10: f"{articles[10]}\n{footer}"}
-    assert sorted(row[:2] for row in seen["line_dedup"]) == [*remaining.items(), (40, texts[40])]
-    assert sorted(row[:2] for row in seen["near_duplicates"]) == list(remaining.items())
+    copies = [(40, texts[40]), (42, ""), (43, "")]
+    assert sorted(row[:2] for row in seen["line_dedup"]) == [*remaining.items(), *copies]
+    assert sorted(row[:2] for row in seen["near_duplicates"]) == [*remaining.items(), (42, "")]
     assert all((row.n_chars, row.kept) == (len(row.text), "x") for row in seen["source_mixing"])
-    assert Counter(row.source for row in seen["source_mixing"]) == {"a": 20, "b": 17, None: 8}
+    # Of the words of 45 articles "a" can take 20, and the others share the rest 2 to 1.
+    taken = Counter(row.source for row in seen["source_mixing"] if row.text)
+    assert taken == {"a": 20, "b": 17, None: 8}
 
     tokens = Counter()
     for row in seen["source_mixing"]:
