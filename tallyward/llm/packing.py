@@ -31,7 +31,7 @@ def cut_pieces(documents: DataFrame, vocabulary_path: str, end_id: int, capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 * SLICE_BYTES):
-            ids, counts = encode_with_end(vocabulary.value, batch["text"], end_id)
+            ids, counts = encode_with_end(vocabulary(), batch["text"], end_id)
             pieces = -(-counts // capacity)
             text, piece = owners(pieces), ranges(np.zeros_like(pieces), pieces)
             stop = counts[text] - (pieces[text] - 1 - piece) * capacity

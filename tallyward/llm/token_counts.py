@@ -6,12 +6,11 @@ corpus and joined to the frequencies. The commonest pre-tokens, which would be t
 broadcast and summed where the text is read; only the rare ones are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +32,15 @@ def count_tokens(documents: DataFrame, vocabulary_path: str, most_broadcast: int
     """
     spark = documents.sparkSession
     vocabulary = share_vocabulary(spark, vocabulary_path)
-    if not vocabulary.value.has_plain_added_tokens:
-        raise ValueError("Counting by pre-token needs added tokens that match verbatim and have no spaces")
+    if not vocabulary().has_plain_added_tokens:
+        raise ValueError("Counting by pre-token needs added tokens that are single words and match verbatim")
     texts = spread(texts_by_id(documents))
     pieces = stored(_pieces_per_pre_token(texts, vocabulary), "pre-tokens")
     common = spark.sparkContext.broadcast(_commonest(pieces, most_broadcast))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 * SLICE_BYTES):
-            yield from _frequencies(batch, vocabulary.value, common.value)
+            yield from _frequencies(batch, vocabulary(), common.value)
 
     schema = "doc_id long, n_bytes long, pre_token string, n long"
     terms = stored(texts.mapInArrow(frequencies, schema), "terms")
@@ -50,18 +49,18 @@ def count_tokens(documents: DataFrame, vocabulary_path: str, most_broadcast: int
     return summands.groupBy("doc_id").agg(F.max("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens"))
 
 
-def _pieces_per_pre_token(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+def _pieces_per_pre_token(texts: DataFrame, vocabulary: Callable[[], Vocabulary]) -> DataFrame:
     """`pre_token`, its `uses` in the whole corpus and its `pieces`."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 * SLICE_BYTES):
-            found, _ = vocabulary.value.pre_tokenize(batch["text"])
+            found, _ = vocabulary().pre_tokenize(batch["text"])
             uses = np.bincount(found.indices.to_numpy())
             yield pa.record_batch({"pre_token": found.dictionary, "uses": uses})
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("pieces", vocabulary.value.count_pieces(batch["pre_token"]))
+            yield batch.append_column("pieces", vocabulary().count_pieces(batch["pre_token"]))
 
     tallies = texts.select("text").mapInArrow(tally, "pre_token string, uses long")
     distinct = tallies.groupBy("pre_token").agg(F.sum("uses").alias("uses"))

@@ -40,7 +40,7 @@ def write_token_store(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in text_slices(batches, 2 * SLICE_BYTES):
-            ids, counts = encode_with_end(vocabulary.value, batch["text"], end_id)
+            ids, counts = encode_with_end(vocabulary(), batch["text"], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

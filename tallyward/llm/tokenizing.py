@@ -12,7 +12,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -31,9 +30,19 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
-def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Broadcast the `Vocabulary` in a file of a few megabytes, which only the submitting machine needs."""
-    return spark.sparkContext.broadcast(Vocabulary(Path(path).read_text(encoding="utf-8")))
+def share_vocabulary(spark: SparkSession, path: str) -> Callable[[], "Vocabulary"]:
+    """Broadcast a vocabulary file of a few megabytes, which only the submitting machine needs to have.
+
+    The returned function gives a worker its `Vocabulary`, which lives as long as the broadcast does.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def vocabulary() -> Vocabulary:
+        if "loaded" not in shared.value:
+            shared.value["loaded"] = Vocabulary(shared.value["definition"])
+        return shared.value["loaded"]
+
+    return vocabulary
 
 
 class Memo:
@@ -65,7 +74,6 @@ class Vocabulary:
     """
 
     def __init__(self, definition: str) -> None:
-        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -82,9 +90,6 @@ class Vocabulary:
         in_chunks = self._encode_chunks(_cut_after_words(pa.array([_PROBE]))[0].to_pylist()).flatten()
         self._may_cut = self.has_plain_added_tokens and in_chunks == self._encode_chunks([_PROBE]).flatten()
 
-    def __reduce__(self) -> tuple:
-        return Vocabulary, (self._definition,)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all `texts` end to end, and how many each text has."""
         chunks, counts = self._chunks(texts)
