@@ -95,6 +95,12 @@ def join_lines(lines: pa.Array, counts: np.ndarray, keep: np.ndarray) -> pa.Arra
     return pc.binary_join(lists_of(lines.filter(keep), sums(keep, bounds_of(counts))), "\n")
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spelled = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values, after which their order says nothing about them."""
     values = (values ^ (values >> np.uint64(32))) * _ODD_MULTIPLIER
@@ -141,9 +147,8 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word, which is the same in every task."""
-        coded = self.strings().cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[coded.indices.to_numpy()]
+        coded = self.strings().dictionary_encode()
+        return string_hashes(coded.dictionary)[coded.indices.to_numpy()]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of `width` words that lies within one text."""

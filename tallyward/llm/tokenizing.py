@@ -1,7 +1,7 @@
 """Running a `tokenizers` vocabulary over a corpus, while asking the library about each word only once.
 
-Tokenizers of the usual kinds never let a token reach from the end of a word into the white space after it.
-Texts are cut there into *chunks*, and what the library says of a chunk is remembered by the worker.
+Tokenizers of the usual kinds never let a token reach from the end of a word into the white space, comma or
+full stop after it. Texts are cut there into *chunks*, and a worker remembers what the library says of each.
 """
 
 import os
@@ -15,14 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyward.llm.batches import bounds_of, bytes_of, is_blank, lists_of, strings_of, sums
+from tallyward.llm.batches import bounds_of, bytes_of, is_blank, lists_of, string_hashes, strings_of, sums
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_MEMO_BYTES = 16_000_000
+_MEMO_BYTES = 48_000_000
 _CHUNKS_PER_CALL = 5_000
 # A tokenizer that encodes this differently when it is cut into chunks is given whole texts.
-_PROBE = "It's a  test,\n\n of 12 345 cuts.\n\tNew York été 東京 (x) !\r\n  end "
+_PROBE = "It's a  test,\n\n of 12 345 cuts.\n\tNew York été 東京 (x) e.g., a.b,c !\r\n  end "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -46,25 +46,43 @@ def share_vocabulary(spark: SparkSession, path: str) -> Callable[[], "Vocabulary
 
 
 class Memo:
-    """Remembers the list that a costly function gives for each string, in at most `limit` bytes."""
+    """Remembers the list that a costly function gives for each string, in at most `limit` bytes.
+
+    Entries are found through their sorted hashes, which take a fraction of the memory of a dictionary.
+    """
 
     def __init__(self, compute: Callable[[list[str]], pa.ListArray], limit: int = _MEMO_BYTES) -> None:
         self._compute, self._limit = compute, limit
-        self._keys, self._values = pa.array([], pa.string()), compute([])
+        self._keys, self._values = pa.array([""]), compute([""])
+        self._hashes, self._rows = string_hashes(self._keys), np.zeros(1, np.int32)
 
     def look_up(self, keys: pa.Array) -> pa.ListArray:
-        known = len(self._keys)
-        coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        new = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        calls = range(0, len(new), _CHUNKS_PER_CALL)
-        answers = [self._compute(new[first : first + _CHUNKS_PER_CALL]) for first in calls]
-        self._keys, self._values = coded.dictionary, pa.concat_arrays([self._values, *answers])
-        found = self._values.take(coded.indices[known:])
-        # Common strings turn up early, so the older entries are the ones worth keeping.
-        while len(self._keys) and self._keys.nbytes + self._values.nbytes > self._limit:
+        """The lists of some distinct strings."""
+        hashes = string_hashes(keys)
+        rows = self._rows.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._keys.take(rows), keys))
+        new = new[np.argsort(hashes[new])]
+        rows[new] = len(self._keys) + np.arange(len(new))
+        self._learn(keys.take(new), hashes[new], rows[new])
+        found = self._values.take(rows)
+        self._forget()
+        return found
+
+    def _learn(self, keys: pa.Array, hashes: np.ndarray, rows: np.ndarray) -> None:
+        calls = (keys[first : first + _CHUNKS_PER_CALL] for first in range(0, len(keys), _CHUNKS_PER_CALL))
+        answers = [self._compute(asked.to_numpy(zero_copy_only=False).tolist()) for asked in calls]
+        self._keys = pa.concat_arrays([self._keys, keys])
+        self._values = pa.concat_arrays([self._values, *answers])
+        places = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._rows = np.insert(self._rows, places, rows)
+
+    def _forget(self) -> None:
+        """Common strings turn up early, so the older entries are the ones worth keeping."""
+        while sum(part.nbytes for part in (self._keys, self._values, self._hashes, self._rows)) > self._limit:
             kept = len(self._keys) * 3 // 4
             self._keys, self._values = self._keys[:kept], self._values[:kept]
-        return found
+            self._hashes, self._rows = self._hashes[self._rows < kept], self._rows[self._rows < kept]
 
 
 class Vocabulary:
@@ -84,7 +102,7 @@ class Vocabulary:
 
         self.has_plain_added_tokens = not any(
             any([token.lstrip, token.rstrip, token.single_word, token.normalized])
-            or re.search(r"\s", token.content)
+            or re.search(r"[\s,.]", token.content)
             for token in added
         )
         in_chunks = self._encode_chunks(_cut_after_words(pa.array([_PROBE]))[0].to_pylist()).flatten()
@@ -93,13 +111,12 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all `texts` end to end, and how many each text has."""
         chunks, counts = self._chunks(texts)
-        ids = self._ids.look_up(chunks)
+        ids = self._ids.look_up(chunks.dictionary).take(chunks.indices)
         return ids.flatten().to_numpy(), sums(pc.list_value_length(ids).to_numpy(), bounds_of(counts))
 
     def pre_tokenize(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all `texts` end to end, and how many each text has. An added token is ''."""
         chunks, counts = self._chunks(texts)
-        chunks = chunks.dictionary_encode()
         split = self._pre_tokens.look_up(chunks.dictionary)
         coded = split.flatten().dictionary_encode()
         codes = lists_of(coded.indices, pc.list_value_length(split).to_numpy()).take(chunks.indices)
@@ -111,10 +128,9 @@ class Vocabulary:
         tokenize = self._tokenizer.model.tokenize
         return pa.array([len(tokenize(text)) if text else 1 for text in pre_tokens.to_pylist()], pa.int64())
 
-    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        if self._may_cut:
-            return _cut_after_words(texts)
-        return texts.cast(pa.string()), np.ones(len(texts), int)
+    def _chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        chunks, counts = _cut_after_words(texts) if self._may_cut else (texts, np.ones(len(texts), int))
+        return chunks.cast(pa.string()).dictionary_encode(), counts
 
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
@@ -150,6 +166,8 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     two_back, three_back = (data.take(cuts - distance, mode="clip") for distance in (2, 3))
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[cuts[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]] = True
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_edge[stops[(data[stops] >= ord("a")) & (data[stops] <= ord("z"))] + 1] = True
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     return strings_of(data, edges), np.diff(np.searchsorted(edges, bounds))

@@ -17,7 +17,7 @@ from tests.llm.support import ODD_TEXTS, by_id, prose, table, token_ids, with_od
 from tests.support import jobs
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　᠎́éèßΣİa1.'s東🙂", "  ", "<|endoftext|>", "'ll"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u180e\u0301éèßΣİa1.,'s東🙂", "  ", "<|endoftext|>", "'ll"]
 TEXTS = dict(enumerate([*(prose(seed, seed) for seed in range(1, 60)), *ODD_TEXTS, prose(0, 90_000)], -5))
 
 
@@ -51,10 +51,11 @@ def test_a_full_memo_forgets_its_newest_entries_and_still_answers_rightly():
         asked.extend(keys)
         return pa.array([list(key) for key in keys], pa.list_(pa.string()))
 
-    memo, keys = Memo(spell, limit=500), [str(number) for number in range(100)] * 2
-    for _ in range(2):
+    memo = Memo(spell, limit=500)
+    for count in (1, 100, 100):
+        keys = [str(number) for number in range(count)]
         assert memo.look_up(pa.array(keys)).to_pylist() == [list(key) for key in keys]
-    assert (asked.count("0"), asked.count("99")) == (1, 2)
+    assert asked.count("0") == 1 and 150 < len(asked) < 199
 
 
 @pytest.mark.parametrize(("name", "most_broadcast"), [(NAMES[1], 0), (NAMES[1], 12), (NAMES[0], 100_000)])
