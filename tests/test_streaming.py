@@ -17,7 +17,7 @@ from tallyward.plans import live, live_sql
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
 from tallyward.streaming import election_night
-from tallyward.streaming.live_table import LiveTable, replaced_by, summed_by
+from tallyward.streaming.live_table import COMPACT_AFTER, LiveTable, replaced_by, summed_by
 from tests.support.archives import arrow_table, assert_same_rows, evening, query, read, tuples, write_files
 from tests.support.jobs import logged_events, logging_events, run_selected
 
@@ -88,7 +88,7 @@ def test_reports_that_cannot_be_placed_are_quarantined(archive, after_a_rough_ni
 
 
 WITH_HISTORY = [name for name, job in JOBS.items() if hasattr(job, "revise")]
-BATCHES = 5
+BATCHES = 20
 
 
 @pytest.fixture(scope="module")
@@ -135,7 +135,9 @@ def rows_read(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", WITH_HISTORY)
 def test_a_batch_does_not_read_unrelated_history(rows_read, name):
-    assert rows_read[name][0] >= 50 and len(set(rows_read[name][1:])) == 1
+    # One batch also compacts the job's tables.
+    ordinary = [rows for number, rows in enumerate(rows_read[name], 1) if number != COMPACT_AFTER]
+    assert ordinary[0] >= 50 and len(set(ordinary)) == 1
 
 
 def test_a_report_with_thousands_of_repeated_names_is_summed_by_name(spark, build):
