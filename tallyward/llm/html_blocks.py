@@ -48,6 +48,7 @@ _REGION_NUMBER = {word: at for at, words in enumerate(REGION_WORDS.values()) for
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "tag-social" describe an element's layout or topic, not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\S*")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -79,8 +80,9 @@ class Block:
 def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks of a page that hold visible text, in page order. Markup may be broken in any way."""
     reader = _BlockReader()
-    # The parser raises on marked sections that it does not know, which browsers read as comments.
-    reader.feed((html or "").removeprefix("\ufeff").replace("<![", "<!_["))
+    # The parser raises on unknown marked sections and on endless numbers, so those are read as by a browser.
+    html = _ENDLESS_REFERENCE.sub("\ufffd", (html or "").replace("<![", "<!_["))
+    reader.feed(html.removeprefix("\ufeff"))
     # What the parser still holds of a page that is cut off within a tag or a comment is no text.
     if not re.match("<[!/a-zA-Z]", reader.rawdata):
         reader.close()
@@ -131,6 +133,15 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     return features
 
 
+def _region_of(tag: str, attributes: dict[str, str | None]) -> str | None:
+    words = [tag]
+    if attributes:
+        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+        words += [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))]
+    numbers = [_REGION_NUMBER[word] for word in words if word in _REGION_NUMBER]
+    return _REGIONS[min(numbers)] if numbers else None
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -144,8 +155,9 @@ class _BlockReader(HTMLParser):
         self._after_break = False
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCK_TAGS:
-            self._close_from(self._depth_of("p"))
+        paragraph = self._depth_of("p")
+        if tag in BLOCK_TAGS and self._open[paragraph].is_unread == self._open[-1].is_unread:
+            self._close_from(paragraph)
         if tag in _IMPLIED_ENDS:
             sibling, container = (max(map(self._depth_of, tags), default=0) for tags in _IMPLIED_ENDS[tag])
             self._close_from(sibling if sibling > container else 0)
@@ -173,7 +185,10 @@ class _BlockReader(HTMLParser):
         )
         if tag in BLOCK_TAGS and not element.is_unread:
             self.end_block()
-            self._enter_block(element, named)
+            self._enter_block(element, _region_of(tag, named))
+        elif "class" in named:
+            # An advert within a line of text is no block that the model could leave out.
+            element.is_unread |= _region_of(tag, named) == "advert"
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
 
@@ -199,22 +214,18 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, min(self._link_chars, len(text)), self._owner))
         self._parts, self._link_chars, self._owner, self._after_break = [], 0, None, False
 
-    def _enter_block(self, element: Element, attributes: dict[str, str | None]) -> None:
+    def _enter_block(self, element: Element, region: str | None) -> None:
         tag = element.block_tag = element.tag
         if tag in ("html", "body"):
             return
         if tag in ("div", "td", "section") or tag in _REGION_NUMBER:
             self._containers += 1
             element.outer_container, element.container = element.container, self._containers
-        words = [tag]
-        if attributes:
-            names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-            words += [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))]
         element.ancestors |= {f"in:{tag}"}
-        if numbers := [_REGION_NUMBER[word] for word in words if word in _REGION_NUMBER]:
-            outer, element.region = element.region, _REGIONS[min(numbers)]
-            element.is_nested |= element.region == "content" and outer not in _OPEN_REGIONS
-            element.ancestors |= {f"region:{element.region}"}
+        if region:
+            element.is_nested |= region == "content" and element.region not in _OPEN_REGIONS
+            element.region = region
+            element.ancestors |= {f"region:{region}"}
 
     def _depth_of(self, tag: str) -> int:
         """Where the innermost open `tag` is, or 0."""

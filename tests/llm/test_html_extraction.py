@@ -4,6 +4,8 @@ import itertools
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyward.llm.chain_crf import ChainModel, fit_chain
 from tallyward.llm.html_blocks import block_features, leaf_blocks
@@ -63,13 +65,22 @@ def texts(html):
         ("<p>a<span hidden>b</span><i style='display: none'>c</i><button>d</button>e</span></li>f", ["aef"]),
         ("<![if x]><![what[ ]]><p>a</p><p class='cut", ["a"]),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000, ["deep"]),
+        ("<p>a<noscript><div>b</div></noscript> <span class='ad'>c</span>d", ["a d"]),
+        (f"a&#{'9' * 5000};", ["a\ufffd"]),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_blocks_hold_the_visible_text(html, expected):
     assert texts(html) == expected
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"<>/![]-?=&#;'\" x9", *"<p <li <td <a <br </p </a <svg class".split()])))
+def test_no_markup_is_too_broken_to_read(fragments):
+    blocks = leaf_blocks("".join(fragments))
+    assert len(block_features(blocks)) == len(blocks) and all(block.text for block in blocks)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_hand_written_layouts(model, layout):
     blocks = leaf_blocks(f"<html><body>{LAYOUTS[layout]}</body></html>")
