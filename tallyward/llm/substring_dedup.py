@@ -85,7 +85,10 @@ def remove_repeated_passages(
 
 
 def _routes(anchors: DataFrame, shards: int, copies_per_shard: int) -> DataFrame:
-    """The `shard` of each recurring anchor of each block. Salted shards have odd numbers."""
+    """The `shard` of each recurring anchor of each block. Salted shards have odd numbers.
+
+    Anchors were summed per block, so even the commonest has just one of a block's tens of thousands of rows.
+    """
     everywhere = Window.partitionBy("anchor")
     totals = {"place": F.min("place").over(everywhere), "uses": F.sum("uses").over(everywhere)}
     # In powers of four, so that neighbouring anchors with nearly equal counts stay together.

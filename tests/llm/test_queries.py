@@ -4,6 +4,7 @@ import re
 import struct
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tallyward.llm import queries, queries_sql
 from tallyward.runtime import stored
 from tests.llm.support import ODD_TEXTS, prose, table, token_ids
 from tests.support.archives import assert_same_rows
-from tests.support.jobs import plan_of, run_selected
+from tests.support.jobs import losing_shuffle_output, plan_of, run_selected
 
 TABLES = ["documents", "embeddings", "pages"]
 COLUMNS = {
@@ -30,6 +31,14 @@ COLUMNS = {
     "source_mix": "doc_id size source_size target taken",
     "repeated_line_removal": "doc_id n_lines n_dropped kept_sha256",
 }
+THAT_SORT_OR_NUMBER_ROWS = [
+    "near_duplicate_classes",
+    "repeated_passage_removal",
+    "stored_token_digests",
+    "sequence_packing",
+    "source_mix",
+    "repeated_line_removal",
+]
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +80,23 @@ def test_checksums_are_those_of_the_little_endian_ids(corpus, outputs, name):
         assert row["ids_crc32"] == zlib.crc32(struct.pack(f"<{len(own)}I", *own))
 
 
+@pytest.fixture(scope="module")
+def outputs_despite_losses(request, spark, corpus):
+    """The queries' rows when all shuffle output is lost again and again during their first seconds."""
+    with ThreadPoolExecutor(1) as pool:
+        with losing_shuffle_output(spark, every_seconds=1.5):
+            running = pool.submit(
+                run_selected, request, spark, lambda name: getattr(queries, name)(spark, corpus).toArrow()
+            )
+            wait([running], timeout=15)
+        return running.result()
+
+
+@pytest.mark.parametrize("name", THAT_SORT_OR_NUMBER_ROWS)
+def test_stages_that_are_run_again_give_the_same_rows(outputs, outputs_despite_losses, name):
+    assert_same_rows(outputs_despite_losses[name].result(), outputs[name].result(), tolerance=0)
+
+
 @pytest.fixture(scope="module")
 def of_nothing(request, spark, corpus, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
