@@ -20,14 +20,15 @@ from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
 from tests.support.archives import assert_same_rows, evening, tuples
 from tests.support.geometry import box, feature, from_wkt, layer, wkt
+from tests.support.jobs import plan_of
 from tests.support.results import result_rows
 
 
 def test_standard_layers_change_nothing_but_the_precinct_id(spark, build, out):
     others = {"n": 1.5, "s": "1.5", "t": True, "z": None, 'q"\n': {"a": ["é", 1, {"b": "[x]"}]}, "e": ""}
     ids = {1001: "01001", 1234567: "1234567", " 12": " 12", "": None, None: None}
-    ring = list(map(list, box(0.1, 0)))
-    features = [{**feature({"ID": key, **others}, ring), "id": 7} for key in ids] + [feature(None), {}]
+    drawn = [{**feature({"ID": key, **others}, box(0.1, 0)), "id": 7} for key in ids]
+    features = json.loads(layer(*drawn, feature(None), {}))["features"]
     document = {"type": "FeatureCollection", "name": "town", "features": features}
     files = {"a/town.geojson": json.dumps(document), "cut.geojson": "{", "bare.geojson": layer(feature({}))}
     archive = build(boundary_layers=[(path, 2020, None, text) for path, text in files.items()])
@@ -87,6 +88,7 @@ def test_lasting_views_show_another_session_exactly_the_committed_rows(spark, ar
     database.results.replace(results.where("year < 2015"))
     database.results.replace(results)
     database.results.stage(results)
+    assert "PartitionFilters: [array_contains(" in plan_of(reader.table("lasting.election_results"))
     for name in lasting_views.VIEWS:
         found, expected = reader.table(f"lasting.{name}"), getattr(views, name)(results)
         assert_same_rows(found, expected)
