@@ -11,7 +11,7 @@ random directions, hardly any two boxes are apart and the work grows with the sq
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +31,32 @@ GRID_AXES = 8
 _MOST_COORDINATES = 1024
 _INTERVAL_PARTS = 16
 _LEAF_VECTORS = 512
+_FEWEST_BLOCK_VECTORS = 2**12
+# These bound a tile's time, and its matrix at 64 MB.
+_MOST_BLOCK_VECTORS = 2**16
+_MOST_BLOCK_COMPONENTS = 2**22
 # Far above any rounding error, so that nothing on the threshold is skipped.
 _SLACK = 1e-6
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.9, block_size: int = 4096
+    embeddings: DataFrame, threshold: float = 0.9, block_size: int | None = None
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least `threshold`.
 
     Reads `vec_id` and `embedding`. Returns per vector `vec_id`, `n_links` (vectors linked directly),
     `component_id` (the least id that links lead to) and `kept` (whether that is its own). A vector that is
     null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of different
-    lengths are not compared. A task holds two blocks of `block_size` vectors at a time.
+    lengths are not compared. A task holds two blocks of `block_size` vectors at a time, by default
+    `block_size_for` the input; the result does not depend on it.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
     is_usable = F.expr("forall(vector, x -> abs(x) < double('inf')) and exists(vector, x -> x != 0)")
     items = one_row_per_id(rows, "id").withColumn("fingerprint", F.when(is_usable, fingerprint("vector")))
     distinct = collapse_copies(items)
     count, longest = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_size = block_size or block_size_for(count, longest or 1, tasks)
 
     grid = Grid(_principal_axes(distinct, min(longest or 1, _MOST_COORDINATES)), threshold)
     ordered = _in_grid_order(distinct, grid).withColumn("block", F.expr(f"rank div {block_size}"))
@@ -60,6 +67,15 @@ def near_duplicate_vectors(
     return link_summary(items, distinct, verified).withColumnRenamed("id", "vec_id")
 
 
+def block_size_for(count: int, longest: int, tasks: int) -> int:
+    """The largest blocks that fit a task's memory and still give each of the `tasks` about two tiles.
+
+    A vector is shuffled once for each block within its reach, so larger blocks mean a smaller shuffle.
+    """
+    shared_out = max(ceil(count / (2 * sqrt(tasks))), _FEWEST_BLOCK_VECTORS)
+    return min(shared_out, _MOST_BLOCK_VECTORS, ceil(_MOST_BLOCK_COMPONENTS / longest))
+
+
 @dataclass(frozen=True)
 class Grid:
     """Orthonormal `axes`, one per column, and the cosine from which two vectors are linked."""
@@ -80,17 +96,22 @@ class Grid:
         return points
 
     def join_tile(self, tile: pa.Table, left: slice, right: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The linked rows of two intervals of the sorted sequence."""
+        """The linked rows of two intervals of the sorted sequence.
+
+        Single precision, with a margin of twice its worst error, rules out most rows at half the cost.
+        """
         vectors = tile["vector"].combine_chunks()
         points = self.points(vectors)
         for rows, matrix in _by_length(vectors):
-            norms, unit = np.linalg.norm(matrix, axis=1), _unit(matrix)
+            norms, coarse = np.linalg.norm(matrix, axis=1), _unit(matrix).astype(np.float32)
+            least = self.threshold - (matrix.shape[1] + 3) * np.finfo(np.float32).eps
             sides = [slice(*np.searchsorted(rows, [side.start, side.stop])) for side in (left, right)]
             for a, b in self._close_leaves(points[rows], *sides):
-                if (unit[a] @ unit[b].T).max() >= self.threshold - _SLACK:
-                    cosines = matrix[a] @ matrix[b].T / np.outer(norms[a], norms[b])
+                near = a.start + np.flatnonzero((coarse[a] @ coarse[b].T).max(axis=1) >= least)
+                if len(near):
+                    cosines = matrix[near] @ matrix[b].T / np.outer(norms[near], norms[b])
                     one, other = np.nonzero(cosines >= self.threshold)
-                    yield rows[a][one], rows[b][other]
+                    yield rows[near][one], rows[b][other]
 
     def _close_leaves(self, points: np.ndarray, a: slice, b: slice) -> Iterator[tuple[slice, slice]]:
         one, other = points[a], points[b]

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from tallyward.llm.embedding_dedup import Grid, close_blocks, near_duplicate_vectors
+from tallyward.llm.embedding_dedup import Grid, block_size_for, close_blocks, near_duplicate_vectors
 from tests.llm.support import by_id, summarize_links, table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -43,6 +43,22 @@ def test_links_and_components_equal_brute_force(spark):
     assert by_id(result, "n_links", "component_id", "kept") == brute_force(vectors)
 
 
+def test_pairs_closer_to_the_threshold_than_single_precision_are_told_apart():
+    axes = np.linalg.qr(np.random.default_rng(2).normal(size=(400, 400))).Q
+    cosines = 0.9 + np.tile([1e-11, -1e-11], 100)[:, None]
+    matrix = np.vstack([axes[:200], cosines * axes[:200] + np.sqrt(1 - cosines**2) * axes[200:]])
+    tile = pa.table({"vector": matrix.tolist()})
+    leaves = Grid(np.eye(400, 2), 0.9).join_tile(tile, slice(0, 200), slice(200, 400))
+    links = [pair for one, other in leaves for pair in zip(one, other, strict=True)]
+    assert links == [(row, 200 + row) for row in range(0, 200, 2)]
+
+
+def test_blocks_grow_with_the_input_until_they_fill_a_task():
+    sizes = [block_size_for(count, longest=64, tasks=100) for count in (0, 200_000, 10**10)]
+    assert sizes == [4096, 10_000, 65_536]
+    assert block_size_for(10**10, longest=8192, tasks=100) == 512
+
+
 def test_distant_intervals_are_skipped(spark):
     points = spark.range(40).selectExpr("id as block", "array(0d, id * 0.3d) as point")
     pairs = close_blocks(points, 40, Grid(np.eye(1), 0.9)).collect()
