@@ -6,8 +6,10 @@ leaves, shortening the prefix that others must match, until the forest reaches t
 through sparse branches, where further candidates cost next to nothing. Texts that end at the same node are
 then compared on their full sets of shingles.
 
-Exact copies are joined as one text. A large group of near copies is cut into blocks that are compared as
-matrices in many tasks; counting its links exactly takes time, but not rows, in the square of its size.
+Exact copies are joined as one text. In a large group of near copies, each text is compared once with the
+group's consensus. Those close to it, the *core*, are provably all linked, so their links are counted without
+comparing any two. The rest is cut into blocks that are compared as matrices in many tasks, with each other
+and with the core; that takes time, but not rows, in the product of the group's size and the rest's.
 """
 
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from tallyward.llm.batches import (
     Words,
     bounds_of,
     bytes_of,
+    lists_of,
     owners,
     ranges,
     scramble,
@@ -30,9 +33,9 @@ from tallyward.llm.batches import (
     text_slices,
     window_hashes,
 )
-from tallyward.llm.links import collapse_copies, link_summary, verify_tiles
+from tallyward.llm.links import clique_links, collapse_copies, link_summary, verify_tiles
 from tallyward.llm.tables import fingerprint, texts_by_id
-from tallyward.operators.common.relational import lookup, never_broadcast, rows_present_in, spread
+from tallyward.operators.common.relational import fan_out, lookup, never_broadcast, rows_present_in, spread
 from tallyward.runtime import materialize, stored
 
 # A short text weighs as much as one of so many words, which bounds the texts in a block.
@@ -77,6 +80,12 @@ class Forest:
         counts = np.maximum(slots - self.shingle_words + 1, 0)
         return window_hashes(padded, self.shingle_words)[ranges(firsts[:-1], counts)], counts
 
+    def shingle_sets(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct shingle hashes, and the sorted distinct pairs of a number among them and a text."""
+        shingles, counts = self.shingles(Words(texts))
+        numbers, hashes = pd.factorize(shingles.view(np.int64))
+        return hashes, *np.divmod(np.sort(pd.unique(numbers * len(texts) + owners(counts))), len(texts))
+
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace `text` by `n_words` and a `signature` of a 16-bit label per tree and level."""
         size = self.trees * self.depth
@@ -121,9 +130,7 @@ class Forest:
 
     def verify(self, tile: pa.Table, left: slice, right: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The rows of a tile whose sets of shingles are as similar as the threshold."""
-        shingles, counts = self.shingles(Words(tile["text"]))
-        distinct = pd.unique(pd.factorize(shingles)[0] * len(tile) + owners(counts))
-        shingle, text = np.divmod(np.sort(distinct), len(tile))
+        _, shingle, text = self.shingle_sets(tile["text"])
         sizes = np.bincount(text, minlength=len(tile))
         shared = _shared_counts(shingle, text, left, right)
         for start in range(0, len(shared), _MATRIX_ROWS):
@@ -132,6 +139,25 @@ class Forest:
             one, other = np.nonzero(shared[rows] / either >= self.threshold)
             yield one + start + left.start, other + right.start
 
+    def consensus(self, block: pa.Table) -> pa.Table:
+        """One row with the block's `leader` and `consensus`: the shingles that most of its texts have."""
+        hashes, shingle, _ = self.shingle_sets(block["text"])
+        usual = hashes[2 * np.bincount(shingle) > len(block)]
+        return pa.table({"leader": block["leader"][:1], "consensus": lists_of(usual, np.array([len(usual)]))})
+
+    def core(self, block: pa.Table, offer: pa.Table) -> pa.Table:
+        """The rows of a block that are so close to the offered consensus that any two such are linked.
+
+        If a text lacks r of its n shingles and has a others, two texts share at least n - r1 - r2 of at most
+        n + a1 + a2. That ratio is never below the lesser of their two values of (n - 2r) / (n + 2a).
+        """
+        usual = offer["consensus"].combine_chunks().flatten().to_numpy()
+        hashes, shingle, text = self.shingle_sets(block["text"])
+        is_usual = np.isin(hashes, usual)[shingle]
+        held, added = (np.bincount(text[kind], minlength=len(block)) for kind in (is_usual, ~is_usual))
+        assured = (2 * held - len(usual)) / np.maximum(len(usual) + 2 * added, 1)
+        return block.select(["id", "copies", "leader"]).filter(assured >= self.threshold)
+
 
 def similar_documents(
     documents: DataFrame, forest: Forest | None = None, block_words: int = 500_000, link_blank: bool = False
@@ -154,11 +180,15 @@ def similar_documents(
     items = stored(signed.withColumn("fingerprint", linkable), "signatures")
     distinct = collapse_copies(items)
 
-    seats = materialize(_seats(_blocks(_candidates(distinct, forest), distinct, block_words)))
+    followers = _followers(_candidates(distinct, forest), distinct)
+    cores = _cores(followers, texts, forest, block_words)
+    camps = followers.join(never_broadcast(cores.select("id", "core")), "id", "left")
+    seats = materialize(_seats(_in_blocks(camps, ["leader", "core"], block_words)))
     needed = rows_present_in(texts, seats.select("id"))
     copies = never_broadcast(distinct.select("id", "copies"))
     members = needed.join(copies, "id").join(never_broadcast(seats), "id")
-    summary = link_summary(items, distinct, verify_tiles(members, forest.verify))
+    verified = verify_tiles(members, forest.verify).unionByName(clique_links(cores, "core"))
+    summary = link_summary(items, distinct, verified)
     return summary.withColumnsRenamed({"id": "doc_id", "component_id": "class_id"})
 
 
@@ -174,30 +204,58 @@ def _candidates(distinct: DataFrame, forest: Forest) -> DataFrame:
     return materialize(in_order.mapInArrow(forest.climb, "id long, node long"))
 
 
-def _blocks(candidates: DataFrame, distinct: DataFrame, block_words: int) -> DataFrame:
-    """`id`, `nodes` and `block` of each candidate. Texts that share nodes tend to share a block.
-
-    A text follows the least id within two steps through its nodes, and a large following is split.
-    """
+def _followers(candidates: DataFrame, distinct: DataFrame) -> DataFrame:
+    """`id`, `n_words`, `copies`, `nodes` and `leader`, the least id within two steps, of each candidate."""
     offers = candidates.withColumn("leader", F.col("id"))
     for _ in range(2):
         best = offers.groupBy("node").agg(F.min("leader").alias("leader"), F.count("*").alias("texts"))
         heard = lookup(candidates, best.where("texts > 1"), ["node"], "inner")
         led = heard.groupBy("id").agg(F.min("leader").alias("leader"), F.collect_list("node").alias("nodes"))
         offers = led.select("leader", F.explode("nodes").alias("node"))
+    return materialize(led.join(never_broadcast(distinct.select("id", "n_words", "copies")), "id"))
+
 
-    led = materialize(led.join(never_broadcast(distinct.select("id", "n_words")), "id"))
+def _in_blocks(followers: DataFrame, group: list[str], block_words: int) -> DataFrame:
+    """Add each text's `block` within its `group`, and `parts`, their number, which is null if it is one."""
     weight = F.sum(F.greatest("n_words", F.lit(_LEAST_WEIGHT)))
-    followings = led.groupBy("leader").agg(F.ceil(weight / block_words).alias("parts")).where("parts > 1")
-    block = F.expr("xxhash64(leader, pmod(xxhash64(id), coalesce(parts, 1)))").alias("block")
-    return lookup(led, followings, ["leader"]).select("id", "nodes", block)
+    large = followers.groupBy(group).agg(F.ceil(weight / block_words).alias("parts")).where("parts > 1")
+    part = F.expr("pmod(xxhash64(id), coalesce(parts, 1))")
+    return lookup(followers, large, group).withColumn("block", F.xxhash64(*group, part))
+
+
+def _cores(followers: DataFrame, texts: DataFrame, forest: Forest, block_words: int) -> DataFrame:
+    """`id`, `copies` and `core` (its leader) of the texts near the consensus of a following of many blocks.
+
+    The consensus is taken from one block. A poor one leaves more to compare, but cannot change a link.
+    """
+    placed = _in_blocks(followers, ["leader"], block_words).where("parts > 1")
+    crowded = materialize(placed.select("id", "copies", "leader", "block"))
+    if crowded.isEmpty():
+        return crowded.selectExpr("id", "copies", "leader as core").limit(0)
+    needed = rows_present_in(texts, crowded.select("id"))
+    members = stored(needed.join(never_broadcast(crowded), "id"), "crowds")
+    blocks = crowded.select("leader", "block").distinct()
+    polled = rows_present_in(members, blocks.groupBy("leader").agg(F.min("block").alias("block")))
+    agreed = polled.groupBy("block").applyInArrow(
+        lambda block: forest.consensus(block), "leader long, consensus array<long>"
+    )
+    offers = lookup(blocks, never_broadcast(agreed), ["leader"], "inner")
+    judged = fan_out(members, "block").groupBy("block").cogroup(offers.groupBy("block"))
+    close = judged.applyInArrow(lambda block, offer: forest.core(block, offer), "id long, copies long, leader long")
+    return materialize(close.withColumnRenamed("leader", "core"))
 
 
 def _seats(blocks: DataFrame) -> DataFrame:
-    """`id`, `block` and `partner`: each block with which a text shares a node, its own included."""
-    at_nodes = blocks.select("id", "block", F.explode("nodes").alias("node"))
-    parties = materialize(at_nodes.groupBy("node", "block").agg(F.collect_list("id").alias("ids")))
-    met = parties.join(never_broadcast(parties.selectExpr("node", "block as partner")), "node")
+    """`id`, `block` and `partner`: each block with which a text shares a node, unless both are of one core.
+
+    A block first meets each core at its node as a whole, so the pairs within a core are never listed.
+    """
+    at_nodes = blocks.select("id", "block", "core", F.explode("nodes").alias("node"))
+    parties = materialize(at_nodes.groupBy("node", "core", "block").agg(F.collect_list("id").alias("ids")))
+    others = parties.selectExpr("node", "core as other_core", "block as partner")
+    facing = lookup(parties, never_broadcast(others.drop("partner").distinct()), ["node"], "inner")
+    unproven = facing.where("core is null or core is distinct from other_core")
+    met = lookup(unproven, never_broadcast(others), ["node", "other_core"], "inner")
     ids = F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
     sides = met.where("block != partner or size(ids) > 1").groupBy("block", "partner").agg(ids)
     return sides.select("block", "partner", F.explode("ids").alias("id"))

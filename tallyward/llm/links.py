@@ -53,6 +53,12 @@ def verify_tiles(members: DataFrame, verify: Verifier, order: str = "id") -> Dat
     return materialize(by_tile.applyInArrow(summarize, "id long, n_links long, root long"))
 
 
+def clique_links(members: DataFrame, clique: str) -> DataFrame:
+    """As `verify_tiles`, for rows of `id` and `copies` that are known to be linked within each `clique`."""
+    totals = members.groupBy(clique).agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    return lookup(members, totals, [clique], "inner").selectExpr("id", "total - copies as n_links", "root")
+
+
 def link_summary(items: DataFrame, distinct: DataFrame, verified: DataFrame) -> DataFrame:
     """`id`, `n_links`, `component_id` and `kept` for all `items`. Copies are linked with each other."""
     linked = verified.groupBy("id").agg(F.sum("n_links").alias("n_links"))

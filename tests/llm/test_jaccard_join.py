@@ -48,6 +48,26 @@ def test_links_and_classes_equal_brute_force(spark, block_words):
     assert by_id(result, "n_links", "class_id", "kept") == brute_force(texts)
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_members(spark):
+    class WithoutTiles(Forest):
+        def verify(self, tile, left, right):
+            raise AssertionError("Two members of the crowd were compared")
+
+    texts = [edited(prose("crowd", 200), seed % 900, 1) for seed in range(1000)]
+    result = similar_documents(table(spark, list(enumerate(texts))), WithoutTiles(), block_words=10_000)
+    assert by_id(result, "n_links", "class_id") == dict.fromkeys(range(1000), (999, 0))
+
+
+def test_any_two_texts_of_a_core_are_linked():
+    words = prose("crowd", 204, 10**9).split()
+    texts = [edited(" ".join(words[seed % 13 : 204 - seed % 7]), seed, seed % 4) for seed in range(150)]
+    block = pa.table({"id": range(150), "copies": [1] * 150, "leader": [0] * 150, "text": texts})
+    core = Forest().core(block, Forest().consensus(block))["id"].to_pylist()
+    assert 30 < len(core) < 150
+    among_them = brute_force({key: texts[key] for key in core})
+    assert {links for links, _, _ in among_them.values()} == {len(core) - 1}
+
+
 def test_labels_agree_as_often_as_the_texts_are_similar():
     stories = [prose(seed, 104, 10**9).split() for seed in range(400)]
     texts = [" ".join(words[:count]) for words in stories for count in (104, 84)]
