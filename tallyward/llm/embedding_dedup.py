@@ -49,6 +49,8 @@ def near_duplicate_vectors(
     null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of different
     lengths are not compared. A task holds two blocks of `block_size` vectors at a time, by default
     `block_size_for` the input; the result does not depend on it.
+
+    A row without an id is left out, and of rows that share one the greatest stands for all.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
     is_usable = F.expr("forall(vector, x -> abs(x) < double('inf')) and exists(vector, x -> x != 0)")

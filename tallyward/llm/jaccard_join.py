@@ -169,6 +169,8 @@ def similar_documents(
     Words are compared as written. A text shorter than a shingle is one shingle. Texts without words link
     with nothing, or with `link_blank` count as copies of each other. A task holds two blocks of about
     `block_words` words at a time.
+
+    A row without an id is left out, and of rows that share one the greatest stands for all.
     """
     forest = forest or Forest()
     texts = texts_by_id(documents).withColumnRenamed("doc_id", "id")

@@ -38,6 +38,8 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:
     there every time. Shorter lines always stay, and an empty text is one such line.
 
     `keep_runs` lists the line numbers at which the bit flips: [0, 2, 5, 6] keeps lines 0, 1 and 5.
+
+    A row without an id is left out, and of rows that share one the greatest stands for all.
     """
     hashed = spread(texts_by_id(documents)).mapInArrow(
         lambda batches: _hash_lines(batches, min_length),

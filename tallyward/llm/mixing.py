@@ -32,7 +32,10 @@ _DUAL = ["source", "source_size", "n_documents", "target", "tilt", "low", "high"
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
-    """`doc_id`, `source` and `size` in words of each document. The null source is a source like any other."""
+    """`doc_id`, `source` and `size` in words of each document. The null source is a source like any other.
+
+    A row without an id is left out, and of rows that share one the greatest stands for all.
+    """
     rows = texts_by_id(documents, F.col("source").cast("string"))
     size = F.regexp_count("text", F.lit(WORD)).cast("long")
     return stored(rows.select("doc_id", "source", size.alias("size")), "sizes")

@@ -61,6 +61,8 @@ def remove_repeated_passages(
     word numbers (from 0, half open), and the `text` without those words and the white space after them.
     A text shorter than a window stays whole. `block_bytes` of text are worked on at a time, and an anchor
     is salted above `copies_per_shard` occurrences; the result depends on neither.
+
+    A row without an id is left out, and of rows that share one the greatest stands for all.
     """
     texts = texts_by_id(documents)
     blocks = (texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1

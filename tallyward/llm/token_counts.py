@@ -29,6 +29,8 @@ def count_tokens(documents: DataFrame, vocabulary_path: str, most_broadcast: int
     Reads `doc_id` and `text`. No special tokens are added, but the string of one within a text counts as
     one token. An empty text has none. At most `most_broadcast` pre-tokens of up to 64 bytes are broadcast;
     the result does not depend on it.
+
+    A row without an id is left out, and of rows that share one the greatest stands for all.
     """
     spark = documents.sparkSession
     vocabulary = share_vocabulary(spark, vocabulary_path)

@@ -33,6 +33,8 @@ def write_token_store(
     """Encode each document, append `end_id`, and write a new store to `folder`. An existing one is an error.
 
     Reads `doc_id` and `text`. An empty text is stored as `end_id` alone, and a long one whole in one row.
+
+    A row without an id is left out, and of rows that share one the greatest stands for all.
     """
     spark = documents.sparkSession
     vocabulary = share_vocabulary(spark, vocabulary_path)
