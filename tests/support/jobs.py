@@ -75,6 +75,15 @@ def logged_events(folder, kind: str):
         yield from (json.loads(line) for line in lines if f'{kind}"' in line[:100])
 
 
+def shuffled_bytes(spark, folder, run) -> int:
+    """How much all tasks write to shuffles during `run()`. The event log goes to the new `folder`."""
+    folder.mkdir()
+    with logging_events(spark, folder):
+        run()
+    tasks = (event.get("Task Metrics") for event in logged_events(folder, "TaskEnd"))
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks if task)
+
+
 def plan_of(rows) -> str:
     """The physical plan of a DataFrame, as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

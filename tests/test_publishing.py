@@ -1,9 +1,11 @@
 """Exported files, read back the way their users would."""
 
+import gzip
 import json
 import math
 import struct
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,9 +15,11 @@ from tallyward.operators.publishing import exports, tiles
 from tallyward.plans import deliveries, publishing, result_loads
 from tallyward.sources.archive import Archive
 from tallyward.sources.database import Database
+from tallyward.sources.text_files import PLAIN_BYTES_SETTING
 from tests.support import geometry
 from tests.support.archives import assert_same_rows, grouped, read, tuples, write_files
 from tests.support.geometry import Map, box, wkt
+from tests.support.jobs import shuffled_bytes
 from tests.support.results import (
     latest_year,
     margin,
@@ -105,6 +109,34 @@ def test_a_large_contest_is_split_into_valid_geojson_files(spark, strip, out):
     assert not written
 
 
+@pytest.fixture
+def pack(spark):
+    """Has even the smallest maps published the way of large ones from now on."""
+    yield lambda: spark.conf.set(PLAIN_BYTES_SETTING, "0")
+    spark.conf.unset(PLAIN_BYTES_SETTING)
+
+
+def test_a_large_edition_has_the_same_geojson_files_gzipped(spark, strip, out, pack):
+    features = publishing.export_contest_geojson(spark, strip, out)
+    plain = contents(Database(spark, out).edition("contest_geojson"))
+    pack()
+    assert_same_rows(publishing.export_contest_geojson(spark, strip, out), features)
+    packed = contents(Database(spark, out).edition("contest_geojson"))
+    assert list(packed) == ["maps/5/11/part-00000.geojson.gz"]
+    assert {path.removesuffix(".gz"): gzip.decompress(data) for path, data in packed.items()} == plain
+
+
+def test_an_outline_is_not_shuffled_once_per_contest(spark, build, out, tmp_path):
+    outline = wkt([[(math.cos(n % 3000 / 478), math.sin(n % 3000 / 478)) for n in range(3001)]])
+    archive = build(
+        election_results=result_rows(*[(5, contest, "01001", "Yes", 1) for contest in range(200)]),
+        precinct_geometries=[(1, "01001", 2020, None, outline)],
+    )
+    export = partial(publishing.export_contest_geojson, spark, archive, out)
+    assert shuffled_bytes(spark, tmp_path / "log", export) < 20 * len(outline)
+    assert len(contents(Database(spark, out).edition("contest_geojson"))) == 200
+
+
 def varint(stream):
     number = shift = 0
     for byte in stream:
