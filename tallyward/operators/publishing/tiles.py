@@ -13,7 +13,7 @@ from tallyward.functions.shapes import map_rings, point
 from tallyward.functions.vector_tile import clip_to_tile, encode_features, encode_geometry, encode_tile
 from tallyward.operators.analysis.tallies import precinct_winners
 from tallyward.operators.analysis.turnout import election_years, precinct_counts
-from tallyward.operators.common.relational import computed_once, fan_out, lookup, never_broadcast
+from tallyward.operators.common.relational import computed_once, fan_out, lookup, never_broadcast, rows_not_in
 from tallyward.operators.geography.spatial import shaped, with_shape
 from tallyward.operators.geography.vintages import periods_in_force, with_boundary
 from tallyward.runtime import materialize, together
@@ -28,6 +28,7 @@ TILE = ["zoom", "tile_x", "tile_y"]
 
 # A piece is cut into at most 4 ** _ZOOM_STEP tiles at a time.
 _ZOOM_STEP = 4
+_ZOOMS_PER_ZIP = 8
 _ON_WEB_MAP = "box.min_x > -180 and box.max_x < 180 and box.min_y > -85 and box.max_y < 85"
 _MAP_TILE = ["election_id", *TILE]
 _PROPERTY = ["name", "text", "number"]
@@ -84,29 +85,25 @@ class Pyramid:
 
         Many tasks encode the features of a crowded tile in stretches, and only their bytes are joined.
         """
-        stretches = materialize(self._stretches(features_per_stretch))
-        earlier = Window.partitionBy(*_MAP_TILE).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-        used = F.flatten("features.properties")
-        keys, texts, numbers = (F.size(F.array_compact(F.array_distinct(used[part]))) for part in _PROPERTY)
-        offsets = stretches.where("n > 1").select(
+        crowding = self.geometries.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_stretch).alias("n"))
+        crowded = materialize(crowding.where("n > 1"))
+        zero = F.expr("0L")
+        undivided = rows_not_in(self.geometries, crowded.drop("n")).withColumn("stretch", zero)
+        layers = self._stretches(undivided).select(
             *_MAP_TILE,
-            "stretch",
-            F.sum(keys).over(earlier).alias("keys"),
-            F.sum(texts + numbers).over(earlier).alias("values"),
+            F.size("features").cast("bigint").alias("feature_count"),
+            F.array(encode_features("features", zero, zero)).alias("data"),
         )
-        data = encode_features("features", F.zeroifnull("keys"), F.zeroifnull("values")).alias("data")
-        return (
-            stretches.join(offsets, [*_MAP_TILE, "stretch"], "left")
-            .select(*_MAP_TILE, F.size("features").alias("size"), F.struct("stretch", data).alias("part"))
-            .groupBy(*_MAP_TILE)
-            .agg(F.sum("size").alias("feature_count"), F.sort_array(F.collect_list("part")).alias("parts"))
-            .select(
-                *_MAP_TILE,
-                F.lit(LAYER_NAME).alias("layer"),
-                "feature_count",
-                F.concat(F.concat_ws("/", *_MAP_TILE), F.lit(".mvt")).alias("file_path"),
-                encode_tile(LAYER_NAME, "parts.data").alias("tile_data"),
-            )
+        if not crowded.isEmpty():
+            stretch = F.expr("pmod(xxhash64(precinct_geometry_id), n)")
+            divided = lookup(self.geometries, crowded, TILE, "inner").withColumn("stretch", stretch)
+            layers = layers.union(_encode_stretches(materialize(self._stretches(divided))))
+        return layers.select(
+            *_MAP_TILE,
+            F.lit(LAYER_NAME).alias("layer"),
+            "feature_count",
+            F.concat(F.concat_ws("/", *_MAP_TILE), F.lit(".mvt")).alias("file_path"),
+            encode_tile(LAYER_NAME, "data").alias("tile_data"),
         )
 
     def omissions(self) -> DataFrame:
@@ -128,21 +125,66 @@ class Pyramid:
         left_out = unplaced.union(undrawn.select(*unplaced.columns)).withColumn("zoom", F.explode("lost"))
         return left_out.groupBy("election_id", "zoom", "reason").agg(F.count("*").alias("precincts"))
 
-    def _stretches(self, features_per_stretch: int) -> DataFrame:
-        """The `features` of each election's tile by `stretch`. A crowded tile has `n` of those."""
-        crowding = self.geometries.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_stretch).alias("n"))
-        stretch = F.expr("pmod(xxhash64(precinct_geometry_id), coalesce(n, 1))")
-        dealt = lookup(self.geometries, crowding.where("n > 1"), TILE).withColumn("stretch", stretch)
+    def _stretches(self, geometries: DataFrame) -> DataFrame:
+        """The `features` of each election's tile, by the `stretch` that `geometries` name.
+
+        A tile goes to one task with those a few zooms below it, so a precinct's properties are shuffled once
+        for them all.
+        """
+        ancestor = _ancestor(f"(zoom - {min(self.zooms)}) % {_ZOOM_STEP}")
+        branch = F.xxhash64(*ancestor, "stretch").alias("branch")
+        drawings = geometries.groupBy("precinct_geometry_id", branch).agg(
+            F.collect_list(F.struct(*TILE, "stretch", "geometry")).alias("drawings")
+        )
         mapped = self.precincts.where("precinct_geometry_id is not null")
         feature = F.struct("precinct_geometry_id", "geometry", "properties")
         return (
-            lookup(mapped, never_broadcast(dealt), ["precinct_geometry_id"], "inner")
-            .transform(fan_out, *_MAP_TILE, "stretch")
-            .groupBy(*_MAP_TILE, "stretch", "n")
+            lookup(mapped, never_broadcast(drawings), ["precinct_geometry_id"], "inner")
+            .transform(fan_out, "election_id", "branch")
+            .selectExpr("* except (drawings)", "inline(drawings)")
+            .groupBy(*_MAP_TILE, "stretch", "branch")
             .agg(F.sort_array(F.collect_list(feature)).alias("features"))
         )
 
 
+def zip_members(tiles: DataFrame) -> DataFrame:
+    """`Pyramid.tiles` as members of `<election>/<zoom>-<x>-<y>.zip`, named after a tile at zoom 0, 8 or 16.
+
+    That file has every tile of the election within the named one, down to seven zooms below it.
+    """
+    name = F.concat(F.concat_ws("-", *_ancestor(f"zoom % {_ZOOMS_PER_ZIP}")), F.lit(".zip"))
+    return tiles.select(
+        F.concat_ws("/", "election_id", name).alias("file_path"),
+        F.col("file_path").alias("name"),
+        F.col("tile_data").alias("data"),
+    )
+
+
+def _ancestor(zooms_up: str) -> list[Column]:
+    """The zoom, x and y of the tile that holds a row's tile, so many zooms further out."""
+    return [F.expr(f"zoom - {zooms_up}"), *(F.expr(f"shiftright(tile_{axis}, {zooms_up})") for axis in "xy")]
+
+
+def _encode_stretches(stretches: DataFrame) -> DataFrame:
+    """The feature_count of each crowded tile, and as `data` the bytes of its stretches in order."""
+    earlier = Window.partitionBy(*_MAP_TILE).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    used = F.flatten("features.properties")
+    keys, texts, numbers = (F.size(F.array_compact(F.array_distinct(used[part]))) for part in _PROPERTY)
+    offsets = stretches.select(
+        *_MAP_TILE,
+        "stretch",
+        F.sum(keys).over(earlier).alias("keys"),
+        F.sum(texts + numbers).over(earlier).alias("values"),
+    )
+    data = encode_features("features", F.zeroifnull("keys"), F.zeroifnull("values")).alias("data")
+    return (
+        stretches.join(offsets, [*_MAP_TILE, "stretch"], "left")
+        .select(*_MAP_TILE, F.size("features").alias("size"), F.struct("stretch", data).alias("part"))
+        .groupBy(*_MAP_TILE)
+        .agg(F.sum("size").alias("feature_count"), F.sort_array(F.collect_list("part")).data.alias("data"))
+    )
+
+
 def tile_pieces(boundaries: DataFrame, zooms: Sequence[int]) -> DataFrame:
     """Each `polygon` of each boundary, clipped to every tile of `zooms` that it touches.
 

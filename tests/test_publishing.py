@@ -7,6 +7,7 @@ import struct
 from collections import defaultdict
 from functools import partial
 from pathlib import Path
+from zipfile import ZipFile
 
 import pytest
 
@@ -238,6 +239,17 @@ def test_vector_tiles_carry_every_mapped_precinct_with_its_turnout_and_winners(s
         assert found[key] == pytest.approx(stated, abs=0.00051)
 
 
+def test_a_large_pyramid_has_the_same_tiles_in_few_zip_files(spark, strip, out, pack):
+    manifest = publishing.export_vector_tiles(spark, strip, out)
+    plain = contents(Database(spark, out).edition("vector_tiles"))
+    pack()
+    assert_same_rows(publishing.export_vector_tiles(spark, strip, out), manifest)
+    edition = Database(spark, out).edition("vector_tiles")
+    assert list(contents(edition)) == ["5/8-128-127.zip"]
+    with ZipFile(f"{edition}/5/8-128-127.zip") as packed:
+        assert {name: packed.read(name) for name in packed.namelist()} == plain
+
+
 def test_a_crowded_tile_has_the_same_layer_and_features(spark, strip):
     pyramid = tiles.Pyramid.of(Archive(spark, strip).results(), Archive(spark, strip).boundaries(), zooms=[8])
     plain, crowded = (
