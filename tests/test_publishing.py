@@ -127,6 +127,16 @@ def test_a_large_edition_has_the_same_geojson_files_gzipped(spark, strip, out, p
     assert {path.removesuffix(".gz"): gzip.decompress(data) for path, data in packed.items()} == plain
 
 
+def test_a_large_set_of_maps_is_refreshed_as_gzipped_files(spark, strip, out, pack):
+    features = sorted(publishing.export_contest_geojson(spark, strip).collect())
+    pack()
+    assert tuples(publishing.refresh_published_maps(spark, strip, out)) == [(5, 11, "kept", 7, 7, 0)]
+    folder = Database(spark, out).table("map_index").read().first().folder
+    ((path, data),) = contents(f"{out}/{folder}").items()
+    assert path == "maps/5/11/part-00000.geojson.gz"
+    assert json.loads(gzip.decompress(data))["features"] == [json.loads(row.feature_json) for row in features]
+
+
 def test_an_outline_is_not_shuffled_once_per_contest(spark, build, out, tmp_path):
     outline = wkt([[(math.cos(n % 3000 / 478), math.sin(n % 3000 / 478)) for n in range(3001)]])
     archive = build(
