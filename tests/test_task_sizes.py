@@ -15,6 +15,7 @@ from tests.support.jobs import logged_events, logging_events, settings
 JOBS = find_jobs()
 THAT_HOLD_RESULTS_IN_MEMORY = [
     "outlier_precinct_shares",
+    "winner_regions",
 ]
 
 
