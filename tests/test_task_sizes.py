@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyward.jobs import find_jobs
+from tallyward.operators.common.components import component_labels
 from tallyward.session import DEFAULT_TASK_BYTES, TASK_BYTES_SETTING, fitted_to
 from tests.support.archives import assert_same_rows
 from tests.support.jobs import logged_events, logging_events, settings
@@ -62,3 +63,14 @@ def test_large_results_are_shared_among_more_tasks_than_cores(spark, row_groups,
             stages[task["Stage ID"]].append(metrics["Input Metrics"]["Records Read"])
     largest = [max(read) for read in stages.values() if 0.8 * count <= sum(read) <= count]
     assert largest and max(largest) < count / spark.sparkContext.defaultParallelism
+
+
+def test_no_python_worker_is_sent_a_whole_cores_share_of_many_links(spark, tmp_path):
+    links = spark.range(1_500_000).selectExpr("id as a", "id - id % 100 + (id + 1) % 100 as b")
+    with logging_events(spark, tmp_path):
+        assert component_labels(links).select("label").distinct().count() == 15_000
+    tasks = logged_events(tmp_path, "TaskEnd")
+    measures = (item for task in tasks for item in task["Task Info"]["Accumulables"])
+    sent = [int(item["Update"]) for item in measures if item["Name"] == "data sent to Python workers"]
+    # A link is four numbers of eight bytes.
+    assert max(sent) < 32 * 490_000
