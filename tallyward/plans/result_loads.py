@@ -120,9 +120,9 @@ def publish_lasting_views(
     `schema` in plain SQL, and always sees exactly the committed rows. Returns what such a session finds in
     each view per year, `before` and `after` the merge, which is that of `upsert_delivered_results`.
     """
-    database, delivery = _seeded(Archive(spark, data_dir), out_dir)
+    database, delivery = _seeded(Archive.fitted(spark, data_dir, out_dir), out_dir)
     lasting_views.publish(database, schema)
-    reader = Database(spark.newSession(), database.root)
+    reader = Database(Archive.fitted(spark.newSession(), database.root).spark, database.root)
 
     def record(stage: str) -> DataFrame:
         totals = reader.spark.sql(lasting_views.YEARLY_TOTALS.format(schema=schema))

@@ -1,25 +1,32 @@
 """The standard overviews as views in the SQL catalog, for sessions that do not use this library."""
 
+from tallyward.operators.analysis.tallies import ID_BIT, ID_STEM
 from tallyward.operators.analysis.views import MAPPING_KEY
+from tallyward.operators.common.blocks import id_block
 from tallyward.sources.database import Database
 from tallyward.sources.folders import Folder
 
 _KEY = ", ".join(MAPPING_KEY)
+_CONTEST = "contest_id, contest_name, year, election_date"
+_BLOCK = f"nvl({id_block()}, hex(xxhash64({_KEY})))"
 
+# To shuffle little, contest_summary counts precinct ids as bits, and mapping_data moves them in blocks.
 VIEWS = {
     "election_summary": """
         select year, election_date,
                count(distinct contest_id) as contest_count, count(distinct precinct_id) as precinct_count
         from {results} group by year, election_date
         order by year nulls last, election_date nulls last""",
-    "contest_summary": """
-        select contest_id, contest_name, year, election_date,
-               count(distinct precinct_id) as precinct_count, sum(total_votes) as total_votes
-        from {results} group by contest_id, contest_name, year, election_date
+    "contest_summary": f"""
+        select {_CONTEST}, zeroifnull(sum(bit_count(bits))) as precinct_count, sum(votes) as total_votes
+        from (select {_CONTEST}, bit_or({ID_BIT}) as bits, sum(total_votes) as votes
+              from {{results}} group by {_CONTEST}, {ID_STEM})
+        group by {_CONTEST}
         order by year nulls last, contest_id nulls last, election_date nulls last, contest_name nulls last""",
     "mapping_data": f"""
         select {_KEY}, sum(option_votes) as total_option_votes, sum(total_votes) as precinct_total_votes
-        from {{results}} group by {_KEY}
+        from (select *, {_BLOCK} as id_block from {{results}} distribute by year, id_block)
+        group by {_KEY}, id_block
         order by year nulls last, contest_id nulls last, precinct_id nulls last, option_name nulls last""",
 }
 

@@ -18,6 +18,7 @@ WITH_A_PATH_FOR_HOT_GROUPS = {
     "stream_report_corrections": 3,
     "turnout_change": 5,
     "candidate_swing": 40,
+    "upsert_delivered_results": 20,
 }
 THAT_NUMBER_OR_WRITE_ROWS = [
     "load_election_results",
