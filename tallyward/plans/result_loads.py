@@ -85,7 +85,7 @@ def append_new_contests(spark: SparkSession, data_dir: str, out_dir: str | None
     stored one, and no stored file is rewritten. A database without results starts from the archive's. Returns
     the whole table.
     """
-    return loads.append_new_contests(*_seeded(Archive(spark, data_dir), out_dir))
+    return loads.append_new_contests(*_seeded(Archive.fitted(spark, data_dir, out_dir), out_dir))
 
 
 def upsert_delivered_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

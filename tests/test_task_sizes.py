@@ -17,6 +17,7 @@ JOBS = find_jobs()
 THAT_HOLD_RESULTS_IN_MEMORY = [
     "outlier_precinct_shares",
     "winner_regions",
+    "append_new_contests",
 ]
 
 
