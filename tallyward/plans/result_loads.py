@@ -95,7 +95,7 @@ def upsert_delivered_results(spark: SparkSession, data_dir: str, out_dir: str |
     or else gets a new id. Delivered rows without a precinct id are quarantined. A database without results
     starts from the archive's. Returns the whole table, each row marked as kept, updated or inserted.
     """
-    return loads.upsert(*_seeded(Archive(spark, data_dir), out_dir))
+    return loads.upsert(*_seeded(Archive.fitted(spark, data_dir, out_dir), out_dir))
 
 
 def archive_election_night(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
