@@ -19,6 +19,7 @@ THAT_HOLD_RESULTS_IN_MEMORY = [
     "winner_regions",
     "append_new_contests",
     "upsert_delivered_results",
+    "archive_election_night",
 ]
 
 
