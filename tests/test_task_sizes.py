@@ -20,6 +20,7 @@ THAT_HOLD_RESULTS_IN_MEMORY = [
     "append_new_contests",
     "upsert_delivered_results",
     "archive_election_night",
+    "mapping_data",
 ]
 
 
