@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.text import ZERO_ID
 from tallyward.operators.analysis.tallies import is_vote
 from tallyward.operators.analysis.views import MAPPING_KEY, in_order, mapping_totals
+from tallyward.operators.common.groups import by_group_size
 from tallyward.operators.common.relational import computed_once, first_rows, lookup, never_broadcast
 from tallyward.operators.geography.spatial import shaped
 
@@ -61,15 +62,24 @@ def with_boundary(rows: DataFrame, periods: DataFrame, how: str = "left") -> Dat
 def results_with_geometry(results: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Votes per precinct and option, with the boundary of their year if there is one.
 
-    Votes are summed first, so outlines are never shuffled along with them. Rows without a precinct id match
-    nothing, and go by a hash of their own so that they do not all meet in one task.
+    One shuffle by precinct serves both the sums and the join, and outlines are never shuffled along with the
+    votes. A hot precinct id is summed first, so that its join can be split. Where that is the missing id,
+    its rows match nothing, and go by a hash of their own so that they do not all meet in one task.
     """
     outlines = boundaries.select("precinct_geometry_id", "valid_from_year", "geometry_wkt")
     periods = periods_in_force(boundaries).join(never_broadcast(outlines), "precinct_geometry_id")
-    totals = mapping_totals(results).withColumn("lane", F.nvl("precinct_id", F.hex(F.xxhash64(*MAPPING_KEY))))
-    matches = F.expr(f"precinct_id is not null and {_IN_FORCE}")
-    joined = lookup(totals, periods.withColumnRenamed("precinct_id", "lane"), ["lane"], where=matches)
-    return joined.drop("lane", "first_year", "last_year")
+    periods = periods.withColumnRenamed("precinct_id", "lane")
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        totals = mapping_totals(rows.repartition("precinct_id"))
+        return totals.join(never_broadcast(periods), F.expr(f"precinct_id = lane and {_IN_FORCE}"), "left")
+
+    def hot(rows: DataFrame) -> DataFrame:
+        lane = F.nvl("precinct_id", F.hex(F.xxhash64(*MAPPING_KEY)))
+        matches = F.expr(f"precinct_id is not null and {_IN_FORCE}")
+        return lookup(mapping_totals(rows).withColumn("lane", lane), periods, ["lane"], where=matches)
+
+    return by_group_size(results, ["precinct_id"], ordinary, hot).drop("lane", "first_year", "last_year")
 
 
 def coverage(results: DataFrame, boundaries: DataFrame) -> DataFrame:

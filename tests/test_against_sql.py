@@ -19,6 +19,7 @@ WITH_A_PATH_FOR_HOT_GROUPS = {
     "turnout_change": 5,
     "candidate_swing": 40,
     "upsert_delivered_results": 20,
+    "results_with_geometry": 100,
 }
 THAT_NUMBER_OR_WRITE_ROWS = [
     "load_election_results",
