@@ -20,6 +20,7 @@ WITH_A_PATH_FOR_HOT_GROUPS = {
     "candidate_swing": 40,
     "upsert_delivered_results": 20,
     "results_with_geometry": 100,
+    "repair_stored_results": 20,
 }
 THAT_NUMBER_OR_WRITE_ROWS = [
     "load_election_results",

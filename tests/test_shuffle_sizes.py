@@ -5,6 +5,7 @@ from hashlib import sha256
 import pytest
 
 from tallyward.operators.analysis import views
+from tallyward.operators.ingest import upkeep
 from tallyward.sources import lasting_views
 from tallyward.sources.archive import Archive
 from tests.support.archives import write_archive
@@ -43,3 +44,8 @@ def shuffled(spark, tmp_path_factory):
 def test_a_lasting_view_keeps_neighbouring_precincts_together(spark, ward, shuffled, name):
     by_key = shuffled(lambda: getattr(views, name)(ward.results()))
     assert shuffled(lambda: spark.sql(lasting_views.VIEWS[name], results=ward.results())) < 0.7 * by_key
+
+
+def test_a_repair_keeps_neighbouring_precincts_together(ward, shuffled):
+    by_key = shuffled(lambda: upkeep.latest_stored(ward.results()))
+    assert shuffled(lambda: upkeep.repair_results(ward.results(), ward.elections())) < 0.7 * by_key
