@@ -23,6 +23,7 @@ THAT_HOLD_RESULTS_IN_MEMORY = [
     "mapping_data",
     "normalize_results",
     "results_with_geometry",
+    "candidate_swing",
 ]
 
 
