@@ -9,7 +9,9 @@ from tallyward.functions import measures
 from tallyward.functions.shapes import point
 from tallyward.functions.sweeps import common_area
 from tallyward.operators.analysis.tallies import located_vote_rows
+from tallyward.operators.common.blocks import id_block
 from tallyward.operators.common.components import with_component
+from tallyward.operators.common.groups import by_group_size
 from tallyward.operators.common.relational import computed_once, keep_first, lookup, never_broadcast
 from tallyward.operators.geography.spatial import Shapes, digest, join_boxes, measure, shapes_containing
 from tallyward.operators.geography.vintages import periods_in_force, vintage_years, with_boundary
@@ -150,14 +152,34 @@ def weights_to_latest(boundaries: DataFrame) -> DataFrame:
 
 
 def restate_on_latest(results: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Every contest's votes, shared out by area among the precincts of the newest vintage."""
+    """Every contest's votes, shared out by area among the precincts of the newest vintage.
+
+    A result travels once to each block of new precincts that has a share of it, and is divided only there.
+    """
     weights = periods_in_force(boundaries).join(weights_to_latest(boundaries), "precinct_geometry_id")
-    return (
-        with_boundary(located_vote_rows(results), weights, "inner")
-        .groupBy(*CONTEST, F.col("target").alias("precinct_id"), "option_name")
-        .agg(F.expr("sum(option_votes * weight)").alias("estimated_votes"))
+    shares = materialize(
+        weights.withColumn("target_block", F.expr(id_block("target")))
+        .groupBy("precinct_id", "first_year", "last_year", "target_block")
+        .agg(F.collect_list(F.struct("target", "weight")).alias("shares"))
     )
 
+    def summed(placed: DataFrame) -> DataFrame:
+        return (
+            placed.select("*", F.inline("shares"))
+            .groupBy(*CONTEST, "target_block", F.col("target").alias("precinct_id"), "option_name")
+            .agg(F.expr("sum(option_votes * weight)").alias("estimated_votes"))
+            .drop("target_block")
+        )
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return summed(with_boundary(rows, shares, "inner").repartition("election_id", "target_block"))
+
+    def hot(rows: DataFrame) -> DataFrame:
+        return summed(with_boundary(rows, shares, "inner"))
+
+    votes = located_vote_rows(results).withColumn("id_block", F.expr(id_block()))
+    return by_group_size(votes, ["election_id", "id_block"], ordinary, hot)
+
 
 def locate(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The rows that have an area, once per vintage, with any boundary that contains their centroid."""

@@ -1,16 +1,18 @@
 """Jobs that move every result shuffle less than grouping those by their whole key would."""
 
+import re
 from hashlib import sha256
 
 import pytest
 
 from tallyward.operators.analysis import views
+from tallyward.operators.geography.overlay import restate_on_latest
 from tallyward.operators.ingest import upkeep
 from tallyward.sources import lasting_views
 from tallyward.sources.archive import Archive
-from tests.support.archives import write_archive
+from tests.support.archives import assert_same_rows, write_archive
 from tests.support.geometry import box, wkt
-from tests.support.jobs import settings, shuffled_bytes
+from tests.support.jobs import plan_of, settings, shuffled_bytes
 from tests.support.results import result_rows
 
 
@@ -49,3 +51,11 @@ def test_a_lasting_view_keeps_neighbouring_precincts_together(spark, ward, shuff
 def test_a_repair_keeps_neighbouring_precincts_together(ward, shuffled):
     by_key = shuffled(lambda: upkeep.latest_stored(ward.results()))
     assert shuffled(lambda: upkeep.repair_results(ward.results(), ward.elections())) < 0.7 * by_key
+
+
+def test_votes_are_divided_among_new_precincts_after_their_last_shuffle(ward, hot_above):
+    restated = restate_on_latest(ward.results(), ward.boundaries())
+    assert re.findall(r"\(\d+\) (Exchange|Generate)", plan_of(restated))[-1] == "Generate"
+    assert restated.toArrow()["estimated_votes"].to_pylist() == pytest.approx([9.5] * 12_000)
+    hot_above(100)
+    assert_same_rows(restate_on_latest(ward.results(), ward.boundaries()), restated)
