@@ -24,6 +24,7 @@ THAT_HOLD_RESULTS_IN_MEMORY = [
     "normalize_results",
     "results_with_geometry",
     "candidate_swing",
+    "precinct_winners",
 ]
 
 
