@@ -155,7 +155,8 @@ def normalize_results(spark: SparkSession, data_dir: str, out_dir: str | None =
     This is the star schema that reporting tools expect. Keys count from 1 in the order of their values and
     are never null, so joining the four tables gives the results back exactly. Returns result_facts.
     """
-    results, database = Archive(spark, data_dir).results(), Database(spark, out_dir)
+    archive = Archive.fitted(spark, data_dir)
+    results, database = archive.results(), Database(archive.spark, out_dir)
 
     def save(name: str) -> DataFrame:
         return database.save(f"{name}_dimension", upkeep.dimension(results, name))
