@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.operators.common.relational import summing_tasks
+
 MAPPING_KEY = ["year", "contest_id", "contest_name", "precinct_id", "ward", "precinct", "option_name"]
 
 
@@ -40,8 +42,15 @@ def mapping_totals(results: DataFrame) -> DataFrame:
 
 
 def mapping_data(results: DataFrame) -> DataFrame:
-    """`mapping_totals` in reading order."""
-    return in_order(mapping_totals(results), "year", "contest_id", "precinct_id", "option_name")
+    """`mapping_totals` in reading order.
+
+    Large results are first cut into even ranges of their key. That one shuffle serves the sums and the order.
+    """
+    order = ["year", "contest_id", "precinct_id", "option_name"]
+    if (tasks := summing_tasks(results)) > 1:
+        rest = [column for column in MAPPING_KEY if column not in order]
+        results = results.repartitionByRange(tasks, *map(F.asc_nulls_last, order + rest))
+    return in_order(mapping_totals(results), *order)
 
 
 def load_stats(results: DataFrame, **summed: Column) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.session import bytes_per_task
+
 # About 50 MB as a hash table.
 MOST_BROADCAST_KEYS = 500_000
 MOST_BROADCAST_BYTES = 50_000_000
 
+# The size that Spark gives a table without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def lookup(
     facts: DataFrame,
@@ -113,6 +119,21 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows if len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores, *key)
 
 
+def summing_tasks(results: DataFrame) -> int:
+    """Among how many tasks to shuffle `results` before sums with nearly a key per row; 1 if they fit in one.
+
+    A row group is read by a single task however large it is. Summing there would keep all of it in a hash
+    table and save next to nothing. The number follows the size of the files that `results` are read from.
+    """
+    spark = results.sparkSession
+    leaves = results._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    sizes = [int(scan.stats().sizeInBytes()) for scan in scans]
+    tasks = ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / bytes_per_task(spark))
+    # After a shuffle, one task holds both the partial and the final sums.
+    return max(2 * tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
+
+
 def fan_out(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Shuffle to the full number of partitions, where rows are small in bytes but costly to work on.
 

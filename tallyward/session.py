@@ -62,6 +62,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**LOCAL_SETTINGS, **machine, **(settings or {})})
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """The Parquet bytes of results that one task should hold, which the session may set."""
+    return _in_bytes(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+
+
 def fitted_to(spark: SparkSession, result_bytes: int) -> SparkSession:
     """A session whose tasks stay small on results that take `result_bytes` as Parquet.
 
@@ -70,7 +75,7 @@ def fitted_to(spark: SparkSession, result_bytes: int) -> SparkSession:
     session with its other settings, and `spark` stays as it is.
     """
     setting, cores = spark.conf.get, spark.sparkContext.defaultParallelism
-    per_task = _in_bytes(setting(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    per_task = bytes_per_task(spark)
     tasks = ceil(result_bytes / per_task)
     counts = ["spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"]
     changes = {name: str(tasks) for name in counts if int(setting(name) or cores) < tasks}
