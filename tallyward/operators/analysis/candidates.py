@@ -7,6 +7,7 @@ from tallyward.functions.text import parse_day
 from tallyward.operators.analysis.tallies import (
     located_vote_rows,
     option_totals,
+    precinct_option_totals,
     vote_rows,
     with_places,
     with_vote_share,
@@ -50,7 +51,8 @@ def swings(results: DataFrame) -> DataFrame:
     run = [*CONTEST, "contest_name", "election_day", "precinct_id"]
     named = located_vote_rows(results).where("contest_name is not null")
     dated = computed_once(named, election_day=parse_day("election_date")).where("election_day is not null")
-    shares = with_vote_share(option_totals(dated, run), run).where("vote_share is not null").drop("votes")
+    totals = precinct_option_totals(dated, run, counted_in=named)
+    shares = with_vote_share(totals, run).where("vote_share is not null").drop("votes")
     same_office = ["precinct_id", "contest_name", "option_name"]
     runs = look_back(
         shares, same_office, ["election_day", *CONTEST], previous_run, sized_by=named.select("precinct_id")

@@ -1,7 +1,7 @@
 """Who won where: tallies of the results table by contest, ward and precinct.
 
-Every tally sums before it shuffles. Windows and lists then span only the options of one ballot question,
-so a contest with a third of all rows costs no more than its share.
+Tallies sum before they shuffle, but for those by precinct of a large table. Windows and lists span only the
+options of one ballot question, so a contest with a third of all rows costs no more than its share.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import share
-from tallyward.operators.common.relational import first_rows, lookup
+from tallyward.operators.common.groups import by_group_size
+from tallyward.operators.common.relational import first_rows, lookup, summing_tasks
 from tallyward.schemas import CONTEST, CONTEST_OPTION, CONTEST_PRECINCT, TURNOUT_OPTIONS
 
 # SQL for a precinct id as one bit of a number that it shares with the ids of the same stem.
@@ -38,6 +39,25 @@ def option_totals(rows: DataFrame, area: Sequence[str], *also: Column) -> DataFr
     return rows.groupBy(*area, "option_name").agg(F.sum("option_votes").alias("votes"), *also)
 
 
+def precinct_option_totals(
+    rows: DataFrame, area: Sequence[str], *also: Column, counted_in: DataFrame | None = None
+) -> DataFrame:
+    """`option_totals` for an `area` that includes precinct_id, where the sums leave nearly every row.
+
+    Large results are first shuffled by precinct, which also serves any later window within a precinct. Only
+    hot precincts, which are `counted_in` the rows or a cheaper superset, are summed where they are read.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return option_totals(rows, area, *also)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return summed(rows.repartition(tasks, "precinct_id"))
+
+    tasks = summing_tasks(rows)
+    return by_group_size(rows, ["precinct_id"], ordinary, summed, counted_in) if tasks > 1 else summed(rows)
+
+
 def with_vote_share(totals: DataFrame, area: Sequence[str]) -> DataFrame:
     """Add each option's share of its area's votes; null where the area has none."""
     return totals.withColumn("vote_share", share("votes", F.sum("votes").over(Window.partitionBy(*area))))

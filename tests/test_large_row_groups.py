@@ -6,18 +6,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyward.jobs import find_jobs
+from tallyward.operators.common.groups import HOT_ROWS_SETTING
 from tallyward.session import TASK_BYTES_SETTING
 from tests.support.archives import assert_same_rows, write_archive
-from tests.support.jobs import logged_events, logging_events
+from tests.support.jobs import logged_events, logging_events, plan_of
 from tests.support.results import result_rows
 
 JOBS = find_jobs()
-THAT_SUM_BY_PRECINCT = ["mapping_data"]
+THAT_SUM_BY_PRECINCT = ["mapping_data", "candidate_swing"]
+WITH_A_PATH_FOR_HOT_PRECINCTS = ["candidate_swing"]
 
 
 @pytest.fixture(scope="module")
 def one_row_group(tmp_path_factory):
-    """Made-up results with repeats, ties, precincts without votes, and missing years and precinct ids."""
+    """Made-up results with repeats, ties, missing years and precinct ids, an empty precinct and a hot one."""
     precincts = [None, *(f"01{place:03}" for place in range(40))]
     votes = [
         (election, contest, precinct, name, place * (election + contest * option) % 7)
@@ -26,7 +28,8 @@ def one_row_group(tmp_path_factory):
         for place, precinct in enumerate(precincts)
         for option, name in enumerate(["Yes", "YES", "No", "ballots"])
     ]
-    rows = result_rows(*votes, *votes[::5]) + result_rows(*votes[::9], year=None)
+    hot = [row for row in votes if row[2] == "01003"] * 10
+    rows = result_rows(*votes, *votes[::5], *hot) + result_rows(*votes[::9], year=None)
     numbered = [(number, *row[1:]) for number, row in enumerate(rows, 1)]
     folder = write_archive(tmp_path_factory.mktemp("archive"), None, election_results=numbered)
     assert pq.read_metadata(Path(folder, "election_results.parquet")).num_row_groups == 1
@@ -56,6 +59,15 @@ def test_a_large_row_group_is_shuffled_once_and_never_held(spark, small_tasks, o
     assert len(shuffles) == 1
 
 
+@pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_PRECINCTS)
+def test_a_hot_precinct_of_large_results_is_summed_apart(spark, small_tasks, one_row_group, name):
+    expected = JOBS[name](spark, one_row_group).toArrow()
+    small_tasks.conf.set(HOT_ROWS_SETTING, "200")
+    rows = JOBS[name](small_tasks, one_row_group)
+    assert expected.num_rows and "Union" in plan_of(rows)
+    assert_same_rows(rows.toArrow(), expected)
+
+
 def test_large_mapping_data_is_in_reading_order_with_nulls_last(small_tasks, one_row_group):
     order = ["year", "contest_id", "precinct_id", "option_name"]
     keys = JOBS["mapping_data"](small_tasks, one_row_group).toArrow().select(order)
