@@ -15,7 +15,7 @@ from tallyward.functions.text import (
 from tallyward.operators.analysis.tallies import (
     is_vote,
     located_vote_rows,
-    option_totals,
+    precinct_option_totals,
     precinct_shares,
     vote_rows,
     with_places,
@@ -36,7 +36,7 @@ OUTLIER_SCORE = 3.5
 def reconcile(results: DataFrame) -> DataFrame:
     """The precinct results that repeat an option, do not add up, or exceed the ballots cast."""
     percent_error = F.expr("abs(option_percent - if(total_votes > 0, 100d * option_votes / total_votes, 0))")
-    options = option_totals(
+    options = precinct_option_totals(
         located_vote_rows(results),
         CONTEST_PRECINCT,
         F.count("*").alias("copies"),
@@ -127,7 +127,7 @@ def double_counts(results: DataFrame) -> DataFrame:
     """The contests with results that were loaded more than once, and who wins with and without the copies."""
     padded = vote_rows(results).withColumn("precinct_id", restore_leading_zero("precinct_id"))
     last = F.max_by("option_votes", "result_id").alias("last")
-    cells = option_totals(padded, CONTEST_PRECINCT, F.count("*").alias("copies"), last)
+    cells = precinct_option_totals(padded, CONTEST_PRECINCT, F.count("*").alias("copies"), last)
     options = cells.groupBy(*CONTEST_OPTION).agg(
         F.expr("sum(votes) as votes"),
         F.expr("sum(if(precinct_id is null, 0, copies - 1)) as surplus_rows"),

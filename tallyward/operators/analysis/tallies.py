@@ -106,7 +106,8 @@ def standings(results: DataFrame) -> DataFrame:
 
 def precinct_winners(results: DataFrame) -> DataFrame:
     """Who carried each precinct in each contest, and by what margin."""
-    return top_two(option_totals(located_vote_rows(results), CONTEST_PRECINCT), CONTEST_PRECINCT).select(
+    totals = precinct_option_totals(located_vote_rows(results), CONTEST_PRECINCT)
+    return top_two(totals, CONTEST_PRECINCT).select(
         *CONTEST_PRECINCT,
         "winner",
         "top_votes",
@@ -191,8 +192,9 @@ def bellwethers(results: DataFrame) -> DataFrame:
         .where("runner_up is not null and top_votes > second_votes")
         .select(*CONTEST, "leader", F.try_divide("top_votes", "area_votes").alias("overall_share"))
     )
+    totals = precinct_option_totals(located_vote_rows(results), CONTEST_PRECINCT)
     local = (
-        lookup(option_totals(located_vote_rows(results), CONTEST_PRECINCT), decided, CONTEST, "inner")
+        lookup(totals, decided, CONTEST, "inner")
         .groupBy(*CONTEST_PRECINCT)
         .agg(
             F.expr("sum(if(option_name = leader, votes, 0))").alias("leader_votes"),

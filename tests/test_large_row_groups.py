@@ -1,5 +1,6 @@
 """The task that reads a large row group passes its results on, and does not hold them."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,8 +14,9 @@ from tests.support.jobs import logged_events, logging_events, plan_of
 from tests.support.results import result_rows
 
 JOBS = find_jobs()
-THAT_SUM_BY_PRECINCT = ["mapping_data", "candidate_swing"]
-WITH_A_PATH_FOR_HOT_PRECINCTS = ["candidate_swing"]
+THAT_SUM_BY_PRECINCT = ["mapping_data", "candidate_swing", "precinct_winners"]
+THAT_SUM_FURTHER = ["bellwether_precincts", "reconcile_precinct_totals", "double_counted_contests"]
+WITH_A_PATH_FOR_HOT_PRECINCTS = ["candidate_swing", "precinct_winners", *THAT_SUM_FURTHER]
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,13 @@ def test_a_large_row_group_is_shuffled_once_and_never_held(spark, small_tasks, o
     assert len(shuffles) == 1
 
 
+@pytest.mark.parametrize("name", THAT_SUM_FURTHER)
+def test_further_sums_start_from_results_shuffled_by_precinct(spark, small_tasks, one_row_group, name):
+    rows = JOBS[name](small_tasks, one_row_group)
+    assert re.search(r"hashpartitioning\(precinct_id#\d+, \d+\), REPARTITION_BY_NUM", plan_of(rows))
+    assert_same_rows(rows.toArrow(), JOBS[name](spark, one_row_group).toArrow())
+
+
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_PRECINCTS)
 def test_a_hot_precinct_of_large_results_is_summed_apart(spark, small_tasks, one_row_group, name):
     expected = JOBS[name](spark, one_row_group).toArrow()
